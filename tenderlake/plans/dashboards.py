@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tenderlake import schemas
 from tenderlake.functions.dates import calendar_day, month_of
+from tenderlake.functions.money import money_sum
 from tenderlake.functions.text import link_host, words
 from tenderlake.operators.keyed import current_notices, earliest_per_key
 from tenderlake.operators.ordering import top_per_group
@@ -86,7 +87,11 @@ def top_agencies(stored: DataFrame, n: int = 10) -> DataFrame:
         current_notices(stored, _uf(), CNPJ, schemas.AGENCY_NAME, VALUE)
         .dropna(subset=["uf", "cnpj", VALUE])
         .groupBy("uf", "cnpj")
-        .agg(F.max_by("razaoSocial", DOC_ID).alias("entidade"), _n_notices(), _total_value())
+        .agg(
+            F.max_by("razaoSocial", DOC_ID).alias("entidade"),
+            _n_notices(),
+            money_sum(F.col(VALUE)).alias("total_valor"),
+        )
     )
     order = [F.desc(F.round("total_valor", 2)), F.asc("cnpj")]
     return top_per_group(agencies, ["uf"], order, n, "rank").select(

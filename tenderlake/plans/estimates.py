@@ -78,17 +78,20 @@ def frequent_agencies(stored: DataFrame, share: float = 0.01) -> DataFrame:
     """
     if not 0.001 <= share <= 1:
         raise ValueError(f"share must be between 0.001 and 1, got {share}")
-    tracked, reported = math.ceil(20 / share), math.ceil(2 / share)
+    tracked = math.ceil(30 / share)
+    leaders = F.expr(f"approx_top_k(cnpj, {tracked}, {tracked})")
+    # The lists of the merge groups are added up here, because Spark's function for combining such
+    # sketches fails on an empty partition.
     return (
         stored.select(CNPJ, _merge_group())
         .where(F.isnotnull("cnpj"))
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(cnpj, {tracked}) AS sketch"), F.count("cnpj").alias("n"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("n_total"))
-        .where(F.col("n_total") > 0)
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")), "n_total")
-        .where(F.col("count") >= F.col("n_total") * (share * 0.75))
-        .toDF("cnpj", "approx_docs", "n_total")
+        .agg(leaders.alias("leaders"), F.count("cnpj").alias("n"))
+        .agg(F.flatten(F.collect_list("leaders")).alias("leaders"), F.sum("n").alias("n_total"))
+        .select(F.inline("leaders"), "n_total")
+        .groupBy(F.col("item").alias("cnpj"))
+        .agg(F.sum("count").alias("approx_docs"), F.max("n_total").alias("n_total"))
+        .where(F.col("approx_docs") >= F.col("n_total") * (share * 0.75))
     )
 
 

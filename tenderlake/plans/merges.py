@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tenderlake import schemas
 from tenderlake.functions import json_values as J
+from tenderlake.functions.money import exact_part, oversized_part, total_of
 from tenderlake.operators.joins import Lookup
 from tenderlake.operators.keyed import (
     current_notices,
@@ -178,17 +179,13 @@ def compact(collection: Table) -> dict[str, int]:
 
 
 def _contributions(notices: DataFrame, sign: int) -> DataFrame:
-    """What notices add to the totals of their state.
-
-    Sums are decimal, so that adding and later subtracting a value leaves no rounding error behind.
-    A value too large for that is summed apart.
-    """
-    exact = (F.col(VALUE) * sign).try_cast("decimal(28,10)")
+    """What notices add to the totals of their state. Subtracting it again leaves no residue."""
+    value = F.col(VALUE) * sign
     return notices.select(
         "uf",
         F.lit(sign).cast("long").alias("n_notices"),
-        exact.alias("exact_sum"),
-        F.when(exact.isNull(), F.col(VALUE) * sign).alias("oversized_sum"),
+        exact_part(value).alias("exact_sum"),
+        oversized_part(value).alias("oversized_sum"),
     )
 
 
@@ -218,5 +215,5 @@ def refresh_state_totals(totals: Table, stored: DataFrame, pages: DataFrame) ->
 
 def state_totals(saved: DataFrame) -> DataFrame:
     """Saved totals as ``uf``, ``n_notices`` and ``total_valor``."""
-    total = F.zeroifnull("exact_sum").cast("double") + F.zeroifnull("oversized_sum")
+    total = total_of("exact_sum", "oversized_sum")
     return saved.select("uf", "n_notices", total.alias("total_valor"))

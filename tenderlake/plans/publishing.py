@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,8 +19,8 @@ _WITH_NULLS = {"ignoreNullFields": "false"}
 _EXPORTED = [DOC_ID, *NOTICE.names]
 
 
-def export_documents(stored: DataFrame, folder: str) -> None:
-    """Write one complete JSON document per line to a new folder.
+def export_documents(stored: DataFrame, folder: str) -> int:
+    """Write one complete JSON document per line to a new folder, and return their number.
 
     The members of ``extra_json`` return to the top level, unless a column has their name.
     """
@@ -34,7 +34,10 @@ def export_documents(stored: DataFrame, folder: str) -> None:
         return F.nullif(F.substring(text, 2, F.length(text) - 2), F.lit(""))
 
     members = F.concat_ws(",", inside("typed"), inside("untyped"))
-    texts.select(F.concat(F.lit("{"), members, F.lit("}"))).write.text(folder)
+    written = Observation()
+    lines = texts.select(F.concat(F.lit("{"), members, F.lit("}")))
+    lines.observe(written, F.count(F.lit(1)).alias("n")).write.text(folder)
+    return written.get["n"]
 
 
 def read_export(spark: SparkSession, folder: str, *untyped: str) -> DataFrame:
