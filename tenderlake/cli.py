@@ -18,10 +18,11 @@ from tenderlake.operators.filters import NoticeSearch, read_documents
 from tenderlake.plans import changes, extraction, loads, merges, nightly, publishing
 from tenderlake.plans import universities as directory
 from tenderlake.plans import uploads as bulk
+from tenderlake.plans.collection import insert_notices
 from tenderlake.session import build_session
 from tenderlake.sources.files import read_notice_pages, read_universities
 from tenderlake.sources.http import Service
-from tenderlake.sources.landed import open_collection
+from tenderlake.sources.landed import read_collection
 from tenderlake.sources.table import Table
 
 Job = Callable[[SparkSession, Namespace], object]
@@ -89,13 +90,13 @@ def _pages(spark: SparkSession, given: Namespace) -> DataFrame:
 
 def _requests(spark: SparkSession, given: Namespace) -> tuple[DataFrame, DataFrame]:
     return (
-        open_collection(spark, given.patches, schemas.NOTICE_PATCHES),
-        open_collection(spark, given.deletions, schemas.NOTICE_DELETIONS),
+        read_collection(spark, given.patches, schemas.NOTICE_PATCHES),
+        read_collection(spark, given.deletions, schemas.NOTICE_DELETIONS),
     )
 
 
 def _collection(spark: SparkSession, given: Namespace) -> Table:
-    adopted = open_collection(spark, given.adopt, schemas.STORED_NOTICES) if given.adopt else None
+    adopted = read_collection(spark, given.adopt, schemas.STORED_NOTICES) if given.adopt else None
     return Table(spark, given.collection, adopted)
 
 
@@ -159,28 +160,34 @@ def load_universities(spark: SparkSession, given: Namespace) -> object:
 @_job("uploads", "target")
 def upload(spark: SparkSession, given: Namespace) -> object:
     """Insert the records of each upload into the collection that it names."""
-    uploads = open_collection(spark, given.uploads, schemas.UPLOAD_PAYLOADS)
+    uploads = read_collection(spark, given.uploads, schemas.UPLOAD_PAYLOADS)
     return bulk.store_uploads(uploads, Table(spark, given.target))
 
 
+@_job("collection", "pages", "--as-files", "--adopt")
+def insert(spark: SparkSession, given: Namespace) -> object:
+    """Append every landed record to the collection, without a check for duplicates."""
+    return insert_notices(_collection(spark, given), _pages(spark, given))
+
+
 @_job("collection", "target", "--where", "--limit")
 def find(spark: SparkSession, given: Namespace) -> object:
     """Write the documents that match a filter to a table."""
-    found = read_documents(open_collection(spark, given.collection), given.where, given.limit)
+    found = read_documents(read_collection(spark, given.collection), given.where, given.limit)
     return Table(spark, given.target).replace(found)
 
 
 @_job("collection", "patches", "--adopt")
 def update(spark: SparkSession, given: Namespace) -> object:
     """Apply a log of partial updates."""
-    patches = open_collection(spark, given.patches, schemas.NOTICE_PATCHES)
+    patches = read_collection(spark, given.patches, schemas.NOTICE_PATCHES)
     return changes.apply_updates(_collection(spark, given), patches)
 
 
 @_job("collection", "deletions", "--adopt")
 def delete(spark: SparkSession, given: Namespace) -> object:
     """Apply a log of deletions."""
-    deletions = open_collection(spark, given.deletions, schemas.NOTICE_DELETIONS)
+    deletions = read_collection(spark, given.deletions, schemas.NOTICE_DELETIONS)
     return changes.apply_deletions(_collection(spark, given), deletions)
 
 
@@ -212,7 +219,7 @@ def refresh(spark: SparkSession, given: Namespace) -> object:
 @_job("collection", "folder")
 def export(spark: SparkSession, given: Namespace) -> object:
     """Write the collection as JSON lines."""
-    return publishing.export_documents(open_collection(spark, given.collection), given.folder)
+    return publishing.export_documents(read_collection(spark, given.collection), given.folder)
 
 
 def _parser() -> ArgumentParser:

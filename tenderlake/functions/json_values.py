@@ -7,6 +7,9 @@ absent value; JSON null is a value like any other.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -24,11 +27,10 @@ from pyspark.sql.types import (
 # the first element of an array, and counts only if this marker arrives as the second.
 _END_MARKER = "end of text 5d1c8e0b74a2"
 
-# The first two letters of a variant's type name tell the JSON type of a scalar.
+# The first two letters of a variant's type name tell its JSON type.
 _NUMBER_PREFIXES = ("BI", "DE", "DO")
-_SCALAR_TYPES = {"ST": "string", "BO": "boolean", "VO": "null"} | dict.fromkeys(
-    _NUMBER_PREFIXES, "number"
-)
+_JSON_TYPES = {"OB": "object", "AR": "array", "ST": "string", "BO": "boolean", "VO": "null"}
+_JSON_TYPES |= dict.fromkeys(_NUMBER_PREFIXES, "number")
 
 
 def _parse_with_marker(text: Column | str) -> Column:
@@ -99,9 +101,8 @@ def _type_prefix(value: Column | str) -> Column:
 
 def json_type(value: Column | str) -> Column:
     """One of object, array, string, number, boolean and null."""
-    pairs = ", ".join(f"'{prefix}', '{name}'" for prefix, name in _SCALAR_TYPES.items())
-    scalar = F.try_element_at(F.expr(f"map({pairs})"), _type_prefix(value))
-    return F.when(is_object(value), "object").when(is_array(value), "array").otherwise(scalar)
+    pairs = ", ".join(f"'{prefix}', '{name}'" for prefix, name in _JSON_TYPES.items())
+    return F.try_element_at(F.expr(f"map({pairs})"), _type_prefix(value))
 
 
 def as_text(value: Column | str) -> Column:
@@ -173,11 +174,32 @@ def nested_field(value: Column | str, dotted_path: str, kind: DataType) -> Colum
 
 def fits(value: Column, kind: DataType) -> Column:
     """Whether a column of type ``kind`` can hold the value. Absent and null values fit all."""
-    if isinstance(kind, StructType):
-        return is_missing(value) | is_object(value)
-    if isinstance(kind, ArrayType):
-        return is_missing(value) | is_array(value)
-    return is_missing(value) | F.isnotnull(typed(value, kind))
+    match kind:
+        case StringType():
+            prefixes = ["ST"]
+        case DoubleType():
+            prefixes = _NUMBER_PREFIXES
+        case StructType():
+            return is_missing(value) | is_object(value)
+        case ArrayType():
+            return is_missing(value) | is_array(value)
+        case _:
+            return is_missing(value) | F.isnotnull(typed(value, kind))
+    return F.coalesce(_type_prefix(value).isin("VO", *prefixes), F.lit(True))
+
+
+def has_misfit(value: Column, schema: StructType) -> Column:
+    """Whether an object has a member, at any depth of ``schema``, that does not fit its field."""
+
+    def check(members: Column) -> Column:
+        misfits = [~fits(members[field.name], field.dataType) for field in schema]
+        for field in schema:
+            if isinstance(field.dataType, StructType):
+                misfits.append(has_misfit(members[field.name], field.dataType))
+        return reduce(or_, misfits)
+
+    shape = ",".join(f"`{name}`:variant" for name in schema.names)
+    return F.exists(F.array(F.try_variant_get(value, "$", f"struct<{shape}>")), check)
 
 
 def other_members(value: Column | str, schema: StructType) -> Column:

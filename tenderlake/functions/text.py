@@ -13,6 +13,13 @@ def join_list(items: Column | str) -> Column:
     return F.concat_ws(", ", items)
 
 
+def _bare_lower_case(text: Column | str) -> Column:
+    decomposed = F.java_method(
+        F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(False)
+    )
+    return F.lower(F.regexp_replace(F.when(F.isnotnull(text), decomposed), r"\p{M}+", ""))
+
+
 def fold_text(text: Column | str) -> Column:
     """Text without accents, in lower case, with single spaces and none at the ends.
 
@@ -20,16 +27,12 @@ def fold_text(text: Column | str) -> Column:
     for its collations. Spark allows such a call in a projection or filter only: name the result in
     a ``select`` before grouping or joining on it.
     """
-    decomposed = F.java_method(
-        F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(False)
-    )
-    bare = F.lower(F.regexp_replace(F.when(F.isnotnull(text), decomposed), r"\p{M}+", ""))
-    return F.trim(F.regexp_replace(bare, r"[ \t\r\n]{2,}|[\t\r\n]", " "))
+    return F.trim(F.regexp_replace(_bare_lower_case(text), r"[ \t\r\n]{2,}|[\t\r\n]", " "))
 
 
 def words(text: Column | str) -> Column:
-    """The runs of letters and digits in the folded text, in order."""
-    return F.regexp_extract_all(fold_text(text), F.lit(_WORD), 0)
+    """The runs of letters and digits in the text, in order, folded as by ``fold_text``."""
+    return F.regexp_extract_all(_bare_lower_case(text), F.lit(_WORD), 0)
 
 
 def is_blank(text: Column | str) -> Column:

@@ -92,7 +92,14 @@ class NoticeSearch:
 
 
 def search_notices(notices: DataFrame, search: NoticeSearch) -> DataFrame:
-    return notices.where(search.condition())
+    """The stored notices that the service would list for a search."""
+    return (
+        notices.transform(filter_publication_range, search.start, search.end)
+        .transform(filter_modality, search.modality)
+        .transform(filter_dispute_mode, search.dispute_mode)
+        .transform(filter_state, search.state)
+        .transform(filter_municipality, search.municipality)
+    )
 
 
 def publication_order(*tie_breakers: str) -> list[Column]:

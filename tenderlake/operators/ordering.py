@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderlake.session import checkpoint
+from tenderlake.session import checkpoint, checkpoint_measured
 
 # Up to this rank Spark cuts every group down in each map task, before the shuffle.
 MAX_PUSHED_RANK = 1000
@@ -77,7 +77,9 @@ def scan_groups(
     """
     running, total, previous, following = (x or {} for x in (running, total, previous, following))
     ranged = df.repartitionByRange(*keys, *order)
-    sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
+    sliced, measured = checkpoint_measured(
+        ranged.withColumn("_slice", F.spark_partition_id()), last_slice=F.max("_slice")
+    )
 
     inside = Window.partitionBy("_slice", *keys)
     inside_in_order = inside.orderBy(*order)
@@ -117,6 +119,9 @@ def scan_groups(
         )
         .where(F.col("_pieces") > 1)
     )
+    if not measured["last_slice"]:
+        # One slice has no borders. Saying so lets the optimizer drop the join.
+        split_groups = split_groups.limit(0)
     joined = sliced.join(F.broadcast(split_groups), piece == F.col("_piece"), "left")
     return joined.select(*df.columns, *[column.alias(name) for name, column in results.items()])
 

@@ -15,7 +15,7 @@ from tenderlake.functions.text import query_string
 from tenderlake.operators.filters import NoticeSearch
 from tenderlake.operators.joins import Lookup
 from tenderlake.operators.ordering import scan_groups, with_position
-from tenderlake.operators.payloads import count_records, envelope, open_payloads
+from tenderlake.operators.payloads import count_records, envelope, open_payloads, with_fields
 from tenderlake.plans.loads import SOURCE
 from tenderlake.schemas import KEY
 from tenderlake.sources.http import Service, fetch
@@ -104,25 +104,18 @@ def _declared(name: str) -> Column:
     return F.when(F.col("is_good"), J.nested_field("body", name, schemas.LONG))
 
 
-def _is_mistyped(record: Column) -> Column:
-    misfits = [
-        ~J.fits(J.member_at(record, path), kind)
-        for path, kind in schemas.typed_paths(schemas.NOTICE).items()
-    ]
-    return F.array_contains(F.array(*misfits), True)
-
-
 def check_pages(pages: DataFrame, report: Table) -> dict[str, int]:
     """Write a verdict and record counts for every answer, and the text of those that are refused."""
     n_elements = F.coalesce(F.array_size("elements"), F.lit(0))
     verdict = F.coalesce("reason", F.when(n_elements == 0, "empty"), F.lit("ok"))
+    mistyped = F.filter("elements", lambda record: J.has_misfit(record, schemas.NOTICE))
     is_refused = F.isnotnull("reason")
     checked = open_payloads(pages, envelope).select(
         "page_id",
         verdict.alias("verdict"),
         count_records("elements").alias("n_records"),
         (n_elements - F.col("n_records")).alias("n_bad_elements"),
-        F.zeroifnull(F.array_size(F.filter("elements", _is_mistyped))).cast("long").alias("n_mistyped"),
+        F.zeroifnull(F.array_size(mistyped)).cast("long").alias("n_mistyped"),
         F.lit(SOURCE).alias("source"),
         F.col("page_id").alias("source_id"),
         F.lit(None).cast("int").alias("pos"),
@@ -137,14 +130,16 @@ def check_pages(pages: DataFrame, report: Table) -> dict[str, int]:
 
 
 def summarize_answers(answers: DataFrame, report: Table) -> dict[str, int]:
-    """Write the size, record count and first key of every answer, keeping unreadable texts."""
+    """Write the size, totals and first key of every answer, and keep unreadable texts."""
+    declared = schemas.envelope_of(schemas.struct_of({KEY: schemas.TEXT}))
     is_refused = F.isnotnull("reason")
-    first_key = J.nested_field(F.get("elements", 0), KEY, schemas.TEXT)
-    summary = open_payloads(answers, envelope).select(
+    n_records = F.zeroifnull(F.array_size(F.array_compact("data"))).cast("long")
+    summary = with_fields(open_payloads(answers, envelope), declared, "body").select(
         "page_id",
         F.octet_length("payload").cast("long").alias("n_bytes"),
-        F.when(~is_refused, count_records("elements")).alias("n_records"),
-        first_key.alias("first_key"),
+        F.when(~is_refused, n_records).alias("n_records"),
+        F.get("data", 0)[KEY].alias("first_key"),
+        *declared.names[1:],
         "reason",
         F.when(is_refused, F.col("payload")).alias("unreadable_text"),
     )

@@ -21,18 +21,15 @@ from tenderlake.operators.keyed import (
     match_winners,
     require_unique,
 )
-from tenderlake.operators.ordering import with_position
 from tenderlake.operators.payloads import accepted, refuse, refused, unwrap_envelope, with_fields
 from tenderlake.operators.refine import refine_notices
+from tenderlake.plans.collection import ARRIVAL, CONTENT, IDENTITY, as_new_documents, with_extra
 from tenderlake.plans.loads import SOURCE, page_notices
-from tenderlake.schemas import DOC_ID, EXTRA, KEY, NOTICE, STATE, VALUE
+from tenderlake.schemas import DOC_ID, KEY, NOTICE, STATE, VALUE
 from tenderlake.session import checkpoint
 from tenderlake.sources.table import REJECTS, Table
 
-ARRIVAL = ["fetched_at", "page_id", "pos"]
 KEYLESS = "keyless"
-# What a document keeps when its content is replaced.
-_IDENTITY = [DOC_ID, "batch_id", "ingested_at"]
 _COMPARED = [schemas.DESCRIPTION, VALUE, schemas.STATUS, schemas.LINK, schemas.AGENCY_NAME]
 
 
@@ -60,8 +57,7 @@ def landed_notices(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = unwrap_envelope(pages).withColumn(KEY, J.nested_field("record", KEY, schemas.TEXT))
     winners, rejects = winners_and_rejects(rows, [KEY], ARRIVAL, SOURCE)
     others = schemas.struct_of({n: t for n, t in schemas.fields_of(NOTICE).items() if n != KEY})
-    unknown = F.to_json(J.other_members("record", NOTICE))
-    return with_fields(winners, others).select(*ARRIVAL, *NOTICE.names, unknown.alias(EXTRA)), rejects
+    return with_extra(with_fields(winners, others)).select(*ARRIVAL, *CONTENT), rejects
 
 
 def last_landed(pages: DataFrame, *columns: Column | str) -> DataFrame:
@@ -73,22 +69,15 @@ def last_landed(pages: DataFrame, *columns: Column | str) -> DataFrame:
 def merged_notices(stored: DataFrame, landed: DataFrame, used_ids: DataFrame) -> DataFrame:
     """``stored`` after merging the winners ``landed`` into it.
 
-    A winner takes over the identity of its key's first copy. New keys are numbered in order of
-    arrival, after the greatest ``doc_id`` and ``batch_id`` in ``used_ids``.
+    A winner takes over the identity of its key's first copy. New keys get ids beyond those in
+    ``used_ids``.
     """
-    kept, written = match_winners(stored, landed, [KEY], F.min(F.struct(*_IDENTITY)))
+    kept, written = match_winners(stored, landed, [KEY], F.min(F.struct(*IDENTITY)))
     written = checkpoint(written)
-    last = used_ids.agg(F.max(DOC_ID).alias("doc"), F.max("batch_id").alias("batch")).first()
-    content = [*NOTICE.names, EXTRA]
-    updated = written.where(F.isnotnull("replaced")).select("replaced.*", *content)
-    inserted = with_position(written.where(F.isnull("replaced")), ARRIVAL, "_number").select(
-        (F.col("_number") + (last.doc or 0)).alias(DOC_ID),
-        F.lit((last.batch or 0) + 1).cast("long").alias("batch_id"),
-        F.col("fetched_at").alias("ingested_at"),
-        *content,
-    )
+    updated = written.where(F.isnotnull("replaced")).select("replaced.*", *CONTENT)
+    inserted = as_new_documents(written.where(F.isnull("replaced")), used_ids)
     return (
-        kept.select(*_IDENTITY, *content, F.lit("kept").alias("action"))
+        kept.select(*IDENTITY, *CONTENT, F.lit("kept").alias("action"))
         .unionByName(updated.withColumn("action", F.lit("updated")))
         .unionByName(inserted.withColumn("action", F.lit("inserted")))
     )
@@ -96,7 +85,7 @@ def merged_notices(stored: DataFrame, landed: DataFrame, used_ids: DataFrame) ->
 
 def merge_raw(collection: Table, pages: DataFrame) -> dict[str, int]:
     """Merge pages into the raw collection, keeping unknown members. Returns the counts."""
-    stored = collection.read()
+    stored = collection.read(schemas.STORED_NOTICES)
     landed, rejects = landed_notices(pages)
     with collection.replacing() as draft:
         merged = merged_notices(stored, landed, stored)
@@ -160,12 +149,12 @@ def compact(collection: Table) -> dict[str, int]:
     result replaces the collection only after its keys have been checked. Returns the counts.
     """
     documents = collection.read().select(*schemas.STORED_NOTICES.names)
-    content = [name for name in documents.columns if name not in (*_IDENTITY, KEY)]
+    content = [name for name in CONTENT if name != KEY]
     compacted = (
         documents.where(F.isnotnull(KEY))
         .groupBy(KEY)
         .agg(
-            F.min(F.struct(*_IDENTITY)).alias("first"),
+            F.min(F.struct(*IDENTITY)).alias("first"),
             F.max_by(F.struct(*content), DOC_ID).alias("last"),
             (F.count(F.lit(1)) - 1).alias("n_removed"),
         )

@@ -60,7 +60,7 @@ def run_nightly(
         draft.write(refused(members, "notice_patches", "request_id"), REJECTS)
 
     def maintain(draft: Draft) -> None:
-        stored = raw.read().select(*schemas.STORED_NOTICES.names)
+        stored = raw.read(schemas.STORED_NOTICES).select(*schemas.STORED_NOTICES.names)
         merged = merged_notices(current_notices(stored), stages["pages"].read("landed"), stored)
         deleted = Lookup(stages["requests"].read("deleted"), [KEY])
         patched = Lookup(stages["requests"].read("patched"), [KEY])

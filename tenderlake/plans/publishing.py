@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tenderlake import schemas
 from tenderlake.functions import json_values as J
+from tenderlake.functions.text import is_blank
 from tenderlake.operators.filters import publication_order
 from tenderlake.operators.keyed import current_notices
 from tenderlake.operators.ordering import with_position
@@ -24,16 +25,22 @@ def export_documents(stored: DataFrame, folder: str) -> int:
 
     The members of ``extra_json`` return to the top level, unless a column has their name.
     """
-    others = F.map_filter(J.members_or_none("extra"), lambda name, _: ~name.isin(_EXPORTED))
+    # The stored text is spliced in as it is, unless a member has to be left out. Line breaks can
+    # only be white space in valid JSON.
+    verbatim = F.regexp_replace(F.regexp_replace(EXTRA, r"[\r\n]", " "), r"\A\s+|(?<=\})\s+\z", "")
+    is_shadowed = F.arrays_overlap(F.json_object_keys(EXTRA), F.lit(_EXPORTED))
+    others = F.map_filter(J.as_members("extra"), lambda name, _: ~name.isin(_EXPORTED))
+    untyped = F.when(is_shadowed, F.to_json(others)).otherwise(verbatim)
     texts = J.with_json(stored, EXTRA, "extra").select(
         F.to_json(F.struct(*_EXPORTED), _WITH_NULLS).alias("typed"),
-        F.to_json(others).alias("untyped"),
+        F.when(J.is_object("extra"), untyped).alias("untyped"),
     )
 
     def inside(text: str) -> Column:
-        return F.nullif(F.substring(text, 2, F.length(text) - 2), F.lit(""))
+        return F.substring(text, 2, F.length(text) - 2)
 
-    members = F.concat_ws(",", inside("typed"), inside("untyped"))
+    has_members = ~is_blank(inside("untyped"))
+    members = F.concat_ws(",", inside("typed"), F.when(has_members, inside("untyped")))
     written = Observation()
     lines = texts.select(F.concat(F.lit("{"), members, F.lit("}")))
     lines.observe(written, F.count(F.lit(1)).alias("n")).write.text(folder)

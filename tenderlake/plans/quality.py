@@ -62,24 +62,26 @@ def _inner_values(record: str) -> Column:
     """The path and JSON type of every value inside an object, found level by level."""
 
     def node(path: Column, value: Column) -> Column:
-        return F.struct(path.alias("path"), value.alias("value"))
+        found = F.struct(path.alias("path"), J.json_type(value).alias("json_type"))
+        return F.struct(found.alias("found"), value.alias("value"))
 
     def members(prefix: Column, value: Column) -> Column:
         entries = F.map_entries(J.as_members(value))
         return F.transform(entries, lambda e: node(F.concat(prefix, e["key"]), e["value"]))
 
     def children(parent: Column) -> Column:
-        path, value = parent["path"], parent["value"]
+        path, kind, value = parent["found"]["path"], parent["found"]["json_type"], parent["value"]
         elements = F.transform(J.as_elements(value), lambda e: node(F.concat(path, F.lit("[]")), e))
-        return F.coalesce(members(F.concat(path, F.lit(".")), value), elements, F.array())
-
-    def describe(found: Column) -> Column:
-        return F.struct(found["path"].alias("path"), J.json_type(found["value"]).alias("json_type"))
+        return (
+            F.when(kind == "object", members(F.concat(path, F.lit(".")), value))
+            .when(kind == "array", elements)
+            .otherwise(F.array())
+        )
 
     def descend(state: Column, _: Column) -> Column:
         deeper = F.struct(
             F.flatten(F.transform(state["level"], children)).alias("level"),
-            F.concat(state["seen"], F.transform(state["level"], describe)).alias("seen"),
+            F.concat(state["seen"], state["level"]["found"]).alias("seen"),
         )
         return F.when(F.size(state["level"]) > 0, deeper).otherwise(state)
 
@@ -87,8 +89,12 @@ def _inner_values(record: str) -> Column:
         members(F.lit(""), F.col(record)).alias("level"),
         F.expr("CAST(array() AS array<struct<path:string,json_type:string>>)").alias("seen"),
     )
-    # No record is deeper than its number of opening brackets.
-    levels = F.array_repeat(F.lit(0), F.regexp_count(F.to_json(record), F.lit(r"[\[{]")))
+    # A value is no deeper than the number of opening brackets in the member that holds it.
+    brackets = F.transform(
+        F.filter(F.map_values(J.as_members(record)), lambda v: J.is_object(v) | J.is_array(v)),
+        lambda value: F.regexp_count(F.to_json(value), F.lit(r"[\[{]")),
+    )
+    levels = F.array_repeat(F.lit(0), F.zeroifnull(F.array_max(brackets)) + 1)
     return F.aggregate(levels, start, descend)["seen"]
 
 

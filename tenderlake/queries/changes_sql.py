@@ -10,12 +10,10 @@ from tenderlake.queries.shared_sql import (
     PATCHES,
     REFINED,
     STORED,
-    body,
+    UNIVERSITY_RECORDS,
     changed_notices,
     joined,
-    joined_at,
     patched,
-    text_at,
 )
 
 _COPIES = """
@@ -93,18 +91,10 @@ UNION ALL SELECT *, 'unchanged' FROM (FROM incoming INTERSECT FROM before)
 UNION ALL SELECT *, 'updated' FROM (FROM incoming EXCEPT FROM before) SEMI JOIN before USING (id)"""
 
 MERGED_UNIVERSITIES = f"""
-WITH elements AS (
-    SELECT fetched_at, response_id, generate_subscripts(items, 1) AS pos, unnest(items) AS record
-    FROM (
-        SELECT *, json_extract({body("payload")}, '$[*]') AS items
-        FROM university_responses WHERE http_status = 200
-    )
-),
+WITH {UNIVERSITY_RECORDS},
 winners AS (
-    SELECT {text_at("record", ".name")} AS name, {text_at("record", ".country")} AS country,
-        {text_at("record", '."state-province"')} AS state_province,
-        {joined_at("record", ".web_pages")} AS web_pages, {joined_at("record", ".domains")} AS domains
-    FROM elements WHERE name IS NOT NULL AND country IS NOT NULL
+    SELECT name, country, state_province, web_pages, domains
+    FROM entries WHERE name IS NOT NULL AND country IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY country, name ORDER BY fetched_at DESC, response_id DESC, pos DESC) = 1
 )

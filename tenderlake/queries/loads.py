@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from tenderlake import schemas
 from tenderlake.functions import json_values as J
-from tenderlake.plans import extraction, loads, universities, uploads
+from tenderlake.operators.filters import find_documents
+from tenderlake.operators.payloads import decode_json
+from tenderlake.operators.refine import flatten_notices
+from tenderlake.plans import collection, extraction, loads, universities, uploads
 from tenderlake.schemas import KEY, REFINED
 from tenderlake.session import scratch_path
-from tenderlake.sources.files import read_answer_files, write_answer_files
+from tenderlake.sources.files import read_notice_pages, read_universities, write_answer_files
 from tenderlake.sources.landed import read_spread, read_table
 from tenderlake.sources.relational import create_database, read_catalog_table
 from tenderlake.sources.table import Table
@@ -48,6 +51,13 @@ def ingest_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def insert_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored collection with every landed record appended as a new document."""
+    stored = Table.scratch(spark, "collection", read_table(spark, data_dir, "stored_notices"))
+    collection.insert_notices(stored, read_spread(spark, data_dir, "notice_pages"))
+    return flatten_notices(stored.read(), *collection.IDENTITY)
+
+
 def refine_stored_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the refined layer from the whole raw collection."""
     target = Table.scratch(spark, "refined")
@@ -60,7 +70,7 @@ def read_page_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, report = scratch_path(spark, "page-files"), Table.scratch(spark, "page-file-report")
     answered = read_spread(spark, data_dir, "notice_pages").where(F.col("http_status") == 200)
     write_answer_files(answered, folder, "page_id")
-    extraction.summarize_answers(read_answer_files(spark, folder, "page_id"), report)
+    extraction.summarize_answers(read_notice_pages(spark, folder, as_files=True), report)
     return report.read().select("page_id", "n_bytes", "n_records", "first_key")
 
 
@@ -71,6 +81,16 @@ def upload_mixed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.upload_outcomes(store)
 
 
+def find_uploaded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the uploads, then find documents of one collection by a nested path, without a schema."""
+    store = Table.scratch(spark, "uploads")
+    uploads.store_uploads(read_spread(spark, data_dir, "upload_payloads"), store)
+    documents = uploads.read_uploaded(store, "compras", "avisos_bruto")
+    found = find_documents(documents, {schemas.STATE: "PE"}, extra="record_json")
+    shown = schemas.struct_of({KEY: schemas.TEXT, schemas.VALUE: schemas.DOUBLE})
+    return decode_json(found, "record_json", shown).select("upload_id", "pos", *shown.names)
+
+
 def unify_raw_and_refined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring raw and already flat uploads into one refined table."""
     target = Table.scratch(spark, "unified")
@@ -93,6 +113,17 @@ def ingest_universities(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.select("response_id", "pos", "id", *schemas.UNIVERSITIES.names)
 
 
+def load_country_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land each university list as a file, then load one country from that folder alone."""
+    folder, database = scratch_path(spark, "university-files"), _new_database(spark)
+    answers = read_spread(spark, data_dir, "university_responses")
+    write_answer_files(answers.where(F.col("http_status") == 200), folder, "response_id")
+    responses = read_universities(spark, folder, as_files=True)
+    quarantine = Table.scratch(spark, "quarantine")
+    universities.load_universities(responses, database, "universities", quarantine, "Brazil")
+    return read_catalog_table(spark, database, "universities").drop("id")
+
+
 def append_university_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the directory into a new relational table twice; the second load appends again."""
     database = _new_database(spark)

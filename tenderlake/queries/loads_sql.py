@@ -1,15 +1,19 @@
 """What the loads write, in DuckDB SQL."""
 
 from tenderlake.queries.shared_sql import (
+    FIELDS,
     IN_2025,
     LANDED,
     REFINED,
     STORED,
+    UNIVERSITY_RECORDS,
     UPLOADS,
     count_objects,
     notice_fields,
     number_at,
+    records_of,
     text_at,
+    with_elements,
 )
 
 _DEFAULT_SEARCH = f"codigoModalidadeContratacao = 6 AND ufSigla = 'PE' AND {IN_2025}"
@@ -24,6 +28,17 @@ SELECT (row_number() OVER (
     {REFINED}
 FROM records WHERE {_DEFAULT_SEARCH} QUALIFY row_no <= 50"""
 
+_LANDED_RECORDS = records_of(with_elements("(FROM notice_pages WHERE http_status = 200)"))
+
+DOCUMENTS_AFTER_INSERT = f"""
+WITH {STORED}
+SELECT doc_id, batch_id, ingested_at, {FIELDS} FROM stored
+UNION ALL
+SELECT (SELECT coalesce(max(doc_id), 0) FROM stored)
+        + row_number() OVER (ORDER BY fetched_at, page_id, pos),
+    (SELECT coalesce(max(batch_id), 0) + 1 FROM stored), fetched_at, {notice_fields("record")}
+FROM ({_LANDED_RECORDS})"""
+
 REFINED_DOCUMENTS = f"WITH {STORED} SELECT doc_id, {REFINED} FROM stored"
 
 PAGE_FILE_SUMMARIES = f"""
@@ -43,15 +58,18 @@ SELECT upload_id, db_name, collection_name,
     n AS n_inserted, coalesce(len(elements), 0) - n AS n_rejected
 FROM (SELECT *, {count_objects("elements")} AS n FROM uploads)"""
 
+UPLOADED_DOCUMENTS_OF_STATE = f"""
+WITH {UPLOADS}
+SELECT upload_id, pos, numeroControlePNCP, valorTotalEstimado
+FROM (SELECT *, {notice_fields("record")} FROM ({records_of("FROM uploads")}))
+WHERE db_name = 'compras' AND collection_name = 'avisos_bruto' AND ufSigla = 'PE'"""
+
+LANDED_UNIVERSITIES_OF_COUNTRY = f"""
+WITH {UNIVERSITY_RECORDS} SELECT * EXCLUDE (fetched_at) FROM entries WHERE country = 'Brazil'"""
+
 UNIFIED_UPLOADS = f"""
 WITH {UPLOADS},
-records AS (
-    SELECT * FROM (
-        SELECT upload_id, (generate_subscripts(elements, 1) - 1)::INT AS pos,
-            unnest(elements) AS record
-        FROM uploads
-    ) WHERE json_type(record) = 'OBJECT'
-)
+records AS ({records_of("FROM uploads")})
 SELECT upload_id, pos, 'raw' AS shape, {REFINED}
 FROM (SELECT *, {notice_fields("record")} FROM records WHERE NOT json_exists(record, '$.id'))
 UNION ALL

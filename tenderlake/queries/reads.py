@@ -11,7 +11,7 @@ from tenderlake.operators import filters
 from tenderlake.operators.filters import NoticeSearch, read_documents
 from tenderlake.operators.refine import flatten_notices, flatten_universities
 from tenderlake.operators.saved_filters import answer_filters, refused_filters
-from tenderlake.plans import dashboards, quality
+from tenderlake.plans import collection, dashboards, quality
 from tenderlake.schemas import DOC_ID, EXTRA, KEY, PUBLISHED, STATE, STATUS, VALUE
 from tenderlake.sources.landed import read_spread, read_table
 from tenderlake.sources.table import Table
@@ -23,10 +23,24 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_notices")
 
 
+def read_whole_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored document with all its fields: a read without a filter or a limit."""
+    found = read_documents(_stored(spark, data_dir))
+    return flatten_notices(found, *collection.IDENTITY, last=(EXTRA,))
+
+
+def look_up_notice_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the collection by business key, then read the copies of one notice from the index."""
+    index = Table.scratch(spark, "key-index")
+    collection.build_key_index(_stored(spark, data_dir), index)
+    copies = collection.look_up(index, "00900100000180-1-000000000/2024")
+    return flatten_notices(copies, *collection.IDENTITY, last=(EXTRA,))
+
+
 def read_notices_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents of one agency, found by the nested path of its tax number."""
     found = read_documents(_stored(spark, data_dir), {schemas.CNPJ: "00900100000180"})
-    return flatten_notices(found, DOC_ID, "batch_id", "ingested_at", last=(EXTRA,))
+    return flatten_notices(found, *collection.IDENTITY, last=(EXTRA,))
 
 
 def limit_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,10 +14,11 @@ from tenderlake.queries.shared_sql import (
 
 _LISTED = "doc_id, numeroControlePNCP, ufSigla, dataPublicacaoPncp, valorTotalEstimado"
 
-DOCUMENTS_OF_AGENCY = f"""
-WITH {STORED}
-SELECT doc_id, batch_id, ingested_at, {FIELDS}, extra_json FROM stored
-WHERE cnpj = '00900100000180'"""
+ALL_DOCUMENTS = f"WITH {STORED} SELECT doc_id, batch_id, ingested_at, {FIELDS}, extra_json FROM stored"
+
+COPIES_OF_NOTICE = f"{ALL_DOCUMENTS} WHERE numeroControlePNCP = '00900100000180-1-000000000/2024'"
+
+DOCUMENTS_OF_AGENCY = f"{ALL_DOCUMENTS} WHERE cnpj = '00900100000180'"
 
 FIRST_SUSPENDED_DOCUMENTS = f"""
 WITH {STORED}

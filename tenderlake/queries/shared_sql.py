@@ -108,16 +108,43 @@ winners AS (
         PARTITION BY numeroControlePNCP ORDER BY fetched_at DESC, page_id DESC, pos DESC) = 1
 )"""
 
-# Every upload with its elements, which are null if it is invalid.
-UPLOADS = f"""
-uploads AS (
+
+def with_elements(table: str) -> str:
+    """Rows with the elements of a payload of any shape, which are null if it is invalid."""
+    return f"""
     SELECT *, CASE
         WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]')
         WHEN json_type(body, '$.data') = 'ARRAY' THEN json_extract(body, '$.data[*]')
         WHEN json_type(body, '$.data') = 'NULL' THEN []::JSON[]
         WHEN json_type(body) = 'OBJECT' AND NOT json_exists(body, '$.data') THEN [body]
     END AS elements
-    FROM (SELECT *, {body("payload")} AS body FROM upload_payloads)
+    FROM (SELECT *, {body("payload")} AS body FROM {table})"""
+
+
+def records_of(rows: str) -> str:
+    """One row per object among the ``elements``, with its position."""
+    return f"""
+    SELECT * FROM (
+        SELECT *, (generate_subscripts(elements, 1) - 1)::INT AS pos, unnest(elements) AS record
+        FROM ({rows})
+    ) WHERE json_type(record) = 'OBJECT'"""
+
+
+UPLOADS = f"uploads AS ({with_elements('upload_payloads')})"
+
+# Every record of the landed university lists, in flat form.
+UNIVERSITY_RECORDS = f"""
+lists AS (
+    SELECT *, json_extract({body("payload")}, '$[*]') AS elements
+    FROM university_responses WHERE http_status = 200
+),
+entries AS (
+    SELECT fetched_at, response_id, pos, {text_at("record", ".name")} AS name,
+        {text_at("record", ".country")} AS country,
+        {text_at("record", '."state-province"')} AS state_province,
+        {joined_at("record", ".web_pages")} AS web_pages,
+        {joined_at("record", ".domains")} AS domains
+    FROM ({records_of("FROM lists")})
 )"""
 
 # Every distinct update request, with its patch if that is an object.

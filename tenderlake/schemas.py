@@ -79,6 +79,13 @@ NOTICE = struct_of(
     }
 )
 
+
+def envelope_of(record: StructType) -> StructType:
+    """An answer of the notice service, of whose records the given fields are read."""
+    totals = dict.fromkeys(["totalRegistros", "totalPaginas", "numeroPagina"], LONG)
+    return struct_of({"data": ArrayType(record)} | totals)
+
+
 # Each column of the refined layer, and the notice field that it comes from.
 REFINED_SOURCES = {
     "id": KEY,

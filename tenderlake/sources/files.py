@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tenderlake import schemas
 from tenderlake.session import send_with_tasks
 from tenderlake.sources import storage
-from tenderlake.sources.landed import open_collection
+from tenderlake.sources.landed import read_collection
 
 send_with_tasks(__name__)
 
@@ -25,11 +25,13 @@ def open_folder(qualified_path: str) -> tuple[FileSystem, str]:
 
 
 def write_answer_files(answers: DataFrame, folder: str, name_column: str) -> int:
-    """Write each non-empty ``payload`` unchanged to its own file, and return the number of files.
+    """Write each non-empty ``payload`` unchanged to its own file in a new folder; count them.
 
     Spark's own writers choose their file names and add line ends, so the tasks write the files.
     Each appears by a rename, which makes a lost or repeated task harmless.
     """
+    if storage.list_names(answers.sparkSession, folder):
+        raise FileExistsError(f"{folder} is not empty")
     storage.make_folder(answers.sparkSession, folder)
     location = storage.qualified(answers.sparkSession, folder)
 
@@ -50,8 +52,10 @@ def write_answer_files(answers: DataFrame, folder: str, name_column: str) -> int
 
 
 def read_answer_files(spark: SparkSession, folder: str, id_column: str) -> DataFrame:
-    """One row per file: its number as ``id_column``, its time as ``fetched_at``, and ``payload``."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
+    """One row per file below ``folder``: ``id_column``, ``fetched_at`` and ``payload``."""
+    files = spark.read.text(
+        folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
+    )
     number = F.regexp_extract("_metadata.file_name", r"^(-?\d+)\.json$", 1).try_cast("long")
     misnamed = F.raise_error(F.concat(F.lit("not named <number>.json: "), "_metadata.file_path"))
     written = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
@@ -66,11 +70,11 @@ def read_notice_pages(spark: SparkSession, location: str, as_files: bool = False
     """Landed answers of the notice service, from a table or from a folder of files."""
     if as_files:
         return read_answer_files(spark, location, "page_id")
-    return open_collection(spark, location, schemas.NOTICE_PAGES)
+    return read_collection(spark, location, schemas.NOTICE_PAGES)
 
 
 def read_universities(spark: SparkSession, location: str, as_files: bool = False) -> DataFrame:
     """Landed answers of the directory service, from a table or from a folder of files."""
     if as_files:
         return read_answer_files(spark, location, "response_id")
-    return open_collection(spark, location, schemas.UNIVERSITY_RESPONSES)
+    return read_collection(spark, location, schemas.UNIVERSITY_RESPONSES)

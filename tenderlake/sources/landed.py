@@ -16,7 +16,7 @@ _SMALL_INPUT_PER_CORE = 16 << 20
 _BYTES_PER_TASK = 256 << 10
 
 
-def open_collection(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_collection(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """All rows at ``path``, which is a ``Table`` or plain Parquet. A wrong path is an error."""
     table = Table(spark, path)
     if table.versions():

@@ -23,7 +23,7 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -80,13 +80,17 @@ class Draft(Version):
         self.parts = {}
 
     def write(
-        self, df: DataFrame, part: str = ROWS, count_by: Conditions | None = None
+        self,
+        df: DataFrame,
+        part: str = ROWS,
+        partition_by: Sequence[str] = (),
+        count_by: Conditions | None = None,
     ) -> dict[str, int]:
         """Write one part. Returns how many of its rows meet each condition in ``count_by``."""
         observed, observation = _counting(df, {PART: F.lit(True)} | (count_by or {}))
-        observed.write.parquet(f"{self.path}/{PART}={part}")
+        observed.write.partitionBy(*partition_by).parquet(f"{self.path}/{PART}={part}")
         counts = dict(observation.get)
-        self._record(part, df.schema, counts.pop(PART))
+        self._record(part, df.schema, partition_by, counts.pop(PART))
         return counts
 
     def write_split(
@@ -106,11 +110,13 @@ class Draft(Version):
         observed.write.mode("append").partitionBy(PART, *partition_by).parquet(self.path)
         counts = dict(observation.get)
         for part, names in columns.items():
-            self._record(part, StructType([df.schema[name] for name in names]), counts.pop(part))
+            schema = StructType([df.schema[name] for name in names])
+            self._record(part, schema, partition_by, counts.pop(part))
         return counts
 
-    def _record(self, part: str, schema: StructType, count: int) -> None:
-        self.parts[part] = {"schema": schema.toNullable().jsonValue(), "count": count}
+    def _record(self, part: str, schema: StructType, partition_by: Sequence[str], n: int) -> None:
+        described = schema.toNullable().jsonValue()
+        self.parts[part] = {"schema": described, "partition_by": list(partition_by), "count": n}
 
 
 class Table:
@@ -134,7 +140,8 @@ class Table:
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""
         names = storage.list_names(self.spark, f"{self.path}/_done")
-        return [self._known.setdefault(name, Version(self, name)) for name in names]
+        self._known |= {name: Version(self, name) for name in names if name not in self._known}
+        return [self._known[name] for name in names]
 
     def live_versions(self) -> list[Version]:
         """The last version that replaced the rows, and all versions since."""
@@ -171,11 +178,32 @@ class Table:
             raise FileNotFoundError(f"no {part} have been written to {self.path}")
         fields = {f["name"]: f for v in holders for f in v.parts[part]["schema"]["fields"]}
         schema = StructType.fromJson({"fields": list(fields.values())}) if holders else if_absent
-        folders = [f"{v.path}/{PART}={part}" for v in holders if v.counts[part]]
-        if not folders:
-            return empty_frame(self.spark, schema)
+        layouts: dict[tuple, list[str]] = {}
+        for version in holders:
+            if version.counts[part]:
+                layout = tuple(version.parts[part]["partition_by"])
+                layouts.setdefault(layout, []).append(f"{version.path}/{PART}={part}")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*[f"`{name}`" for name in schema.names])
+        names = [f"`{name}`" for name in schema.names]
+        scans = [reader.parquet(*folders).select(*names) for folders in layouts.values()]
+        return reduce(DataFrame.union, scans) if scans else empty_frame(self.spark, schema)
+
+    def obsolete_folders(self) -> list[str]:
+        """The replaced rows and the leftovers of failed writes, which no read opens any more.
+
+        Nothing here removes them, because a query that started earlier may still be reading them.
+        """
+        versions, live = self.versions(), self.live_versions()
+        finished, last = {version.name for version in versions}, self._next_number() - 1
+        abandoned = [
+            Version(self, name)
+            for name in storage.list_names(self.spark, self.path)
+            if name.startswith("version=") and name not in finished
+        ]
+        replaced = [v for v in versions[: len(versions) - len(live)] if v.counts.get(ROWS)]
+        return [f"{version.path}/{PART}={ROWS}" for version in replaced] + [
+            version.path for version in abandoned if version.number <= last
+        ]
 
     def appending(self, label: str = "") -> AbstractContextManager[Draft]:
         """A draft that adds to the table if the block ends without an error.

@@ -19,8 +19,9 @@ from tenderlake.operators.payloads import (
     unwrap_envelope,
 )
 from tenderlake.operators.refine import refine_notices
+from tenderlake.plans.collection import ARRIVAL
 from tenderlake.plans.loads import load_refined
-from tenderlake.plans.merges import ARRIVAL, landed_notices
+from tenderlake.plans.merges import landed_notices
 from tenderlake.plans.uploads import store_uploads
 from tenderlake.schemas import KEY
 from tenderlake.sources.table import REJECTS, Table

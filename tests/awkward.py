@@ -74,6 +74,7 @@ TEXTS = {
 }
 VALUES = [None, 0.0, -0.0, -5.5, 0.01, 100000.0, 100000.0, 250000.75, 5000000.0, 1e22]
 NOT_OBJECTS = [None, "", " ", "null", "7", '"text"', "[]", '[{"srp":true}]', '{"srp":tr', "{} x"]
+PADDED_OBJECTS = ["{}", "\t{\r\n} \n", ' {"processo": " } "}\t']
 MISFITS = [18, 6.5, "6", True, [], {}, [1], {"cnpj": 5}, 2**40]
 EXTRAS = {
     "processo": ["1/2025", "", 5, None, {"a": 1}],
@@ -252,7 +253,7 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
             "doc_id": doc_id,
             "batch_id": make.randrange(8),
             "ingested_at": datetime(2025, 3, 9, 2, 30) + timedelta(days=19 * make.randrange(-3, 12)),
-            "extra_json": make.choice([make.dump(make.extras())] * 30 + NOT_OBJECTS),
+            "extra_json": make.choice([make.dump(make.extras())] * 30 + PADDED_OBJECTS + NOT_OBJECTS),
             **make.notice(),
         }
         for doc_id in doc_ids
@@ -279,8 +280,8 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
         {
             "upload_id": upload_id,
             "received_at": at(upload_id),
-            "db_name": make.choice(["db", "DB", "a-b", "a", ""]),
-            "collection_name": make.choice(["c", "b-c", "revisão 1", "../x", "007", "", "n" * 300]),
+            "db_name": make.choice(["compras", "compras", "Compras", "a-b", "a", ""]),
+            "collection_name": make.choice(["avisos_bruto"] * 4 + ["c", "b-c", "revisão 1", "../x", "007", "", "n" * 300]),
             "payload": make.payload(
                 make.choice([make.raw_record, make.flat_record]), make.choice(["envelope", "array", "record"])
             ),

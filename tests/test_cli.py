@@ -3,7 +3,7 @@ import json
 import pytest
 
 from tenderlake import cli, schemas
-from tenderlake.sources.landed import open_collection
+from tenderlake.sources.landed import read_collection
 from tests import test_fetching
 
 
@@ -35,12 +35,13 @@ def test_a_collection_is_adopted_changed_searched_and_exported(spark, run, tmp_p
     deleted = run("delete {out}/notices {notice_deletions}")
     assert deleted["rows"] == 1200 - deleted["removed"]
     assert run("replay {out}/notices {notice_patches} {notice_deletions}") == {}
+    assert run("insert {out}/fresh {notice_pages}")["rows"] > 0
     assert run("merge {out}/notices {notice_pages}")["inserted"] > 0
     n_notices = run("compact {out}/notices")["rows"]
     assert run("export {out}/notices {out}/export") == {"rows": n_notices}
     assert run("find {out}/notices {out}/found --limit 3 --where", '{"srp": true}') == {"rows": 3}
     stages = run("refresh n1 {out}/notices {out}/refined {notice_pages} {notice_patches} {notice_deletions}")
-    assert open_collection(spark, f"{tmp_path}/refined").count() == stages["raw"]["rows"]
+    assert read_collection(spark, f"{tmp_path}/refined").count() == stages["raw"]["rows"]
 
 
 def test_fetching_then_loading(run, monkeypatch):

@@ -158,6 +158,8 @@ def test_answer_files_hold_the_payload_byte_for_byte(spark, table, tmp_path):
     answers = frame(spark, "notice_pages", [page(n, [], payload=text) for n, text in texts.items()])
     assert write_answer_files(answers, str(folder), "page_id") == 2
     assert {f.name: f.read_bytes().decode() for f in folder.iterdir()} == {"-1.json": texts[-1], "2.json": texts[2]}
+    with pytest.raises(FileExistsError):
+        write_answer_files(answers, str(folder), "page_id")
     extraction.summarize_answers(read_notice_pages(spark, str(folder), as_files=True), table)
     assert {row.page_id: row.unreadable_text for row in table.read().collect()} == {-1: None, 2: texts[2]}
 

@@ -21,10 +21,15 @@ from tests.support import assert_matches_sql
 STATEMENTS = {
     loads.ingest_refined: loads_sql.REFINED_SEARCH_RESULTS,
     loads.ingest_refined_first_page: loads_sql.FIRST_REFINED_PAGE,
+    loads.insert_notices: loads_sql.DOCUMENTS_AFTER_INSERT,
     loads.refine_stored_notices: loads_sql.REFINED_DOCUMENTS,
     loads.read_page_files: loads_sql.PAGE_FILE_SUMMARIES,
     loads.upload_mixed_payloads: loads_sql.UPLOAD_OUTCOMES,
+    loads.find_uploaded_documents: loads_sql.UPLOADED_DOCUMENTS_OF_STATE,
+    loads.load_country_from_files: loads_sql.LANDED_UNIVERSITIES_OF_COUNTRY,
     loads.unify_raw_and_refined: loads_sql.UNIFIED_UPLOADS,
+    reads.read_whole_collection: reads_sql.ALL_DOCUMENTS,
+    reads.look_up_notice_by_key: reads_sql.COPIES_OF_NOTICE,
     reads.read_notices_by_agency: reads_sql.DOCUMENTS_OF_AGENCY,
     reads.limit_documents: reads_sql.FIRST_SUSPENDED_DOCUMENTS,
     reads.filter_dispute_mode: reads_sql.DOCUMENTS_WITH_DISPUTE_MODE,

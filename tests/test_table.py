@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tenderlake import schemas
 from tenderlake.session import shared_folder
-from tenderlake.sources.landed import open_collection
+from tenderlake.sources.landed import read_collection
 from tenderlake.sources.table import Table
 
 
@@ -72,6 +72,27 @@ def test_later_appends_may_add_columns(spark, table):
     assert sorted(map(tuple, table.read().collect())) == [(0, None), (1, "new")]
 
 
+def test_versions_may_be_partitioned_differently(spark, table):
+    rows = spark.range(2).withColumn("group", F.lit("007"))
+    table.append(rows)
+    with table.appending() as draft:
+        draft.write(rows, partition_by=["group"])
+    assert [row.group for row in table.read().collect()] == ["007"] * 4
+
+
+def test_obsolete_folders_are_those_that_no_read_needs(spark, table):
+    with table.appending() as first:
+        first.write(spark.range(1))
+        first.write(spark.range(1), "outcomes")
+    with pytest.raises(OSError), table.replacing() as failed:
+        failed.write(spark.range(2))
+        raise OSError
+    table.replace(spark.range(3))
+    with table.appending() as running:
+        running.write(spark.range(1))
+        assert table.obsolete_folders() == [f"{first.path}/part=rows", failed.path]
+
+
 def test_a_second_writer_is_refused(spark, table):
     with pytest.raises(RuntimeError, match="another job"), table.replacing() as draft:
         draft.write(spark.range(1))
@@ -83,13 +104,13 @@ def test_reading_a_missing_collection_fails(spark, table):
     with pytest.raises(FileNotFoundError):
         table.read()
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        open_collection(spark, table.path, schemas.STORED_NOTICES)
+        read_collection(spark, table.path, schemas.STORED_NOTICES)
 
 
 def test_a_collection_may_be_a_table_or_plain_parquet(spark, table, tmp_path):
     table.append(spark.range(3))
     spark.range(2).write.parquet(str(tmp_path / "plain"))
-    assert [open_collection(spark, p).count() for p in (table.path, str(tmp_path / "plain"))] == [3, 2]
+    assert [read_collection(spark, p).count() for p in (table.path, str(tmp_path / "plain"))] == [3, 2]
 
 
 def test_a_cluster_must_name_a_shared_folder():
