@@ -100,7 +100,7 @@ def _collection(spark: SparkSession, given: Namespace) -> Table:
     return Table(spark, given.collection, adopted)
 
 
-@_job(*_SERVICE, "target", "run_id", *_SEARCH, "--page", "--last-page", "--size")
+@_job(*_SERVICE, "run_id", "target", *_SEARCH, "--page", "--last-page", "--size")
 def fetch_pages(spark: SparkSession, given: Namespace) -> object:
     """Fetch a page range of a notice search, and land the answers."""
     pages = given.page, given.last_page or given.page
@@ -116,7 +116,7 @@ def fetch_missing(spark: SparkSession, given: Namespace) -> object:
     return extraction.land_notice_pages(ranges, _service(given), landing)
 
 
-@_job(*_SERVICE, "target", "countries")
+@_job(*_SERVICE, "countries", "target")
 def fetch_universities(spark: SparkSession, given: Namespace) -> object:
     """Fetch the university lists of some countries, and land the answers."""
     countries = spark.createDataFrame([(name,) for name in given.countries], "asked_country string")
@@ -154,7 +154,9 @@ def load_universities(spark: SparkSession, given: Namespace) -> object:
     """Append landed university lists to a relational table."""
     responses = read_universities(spark, given.responses, given.as_files)
     quarantine = Table(spark, given.quarantine)
-    return directory.load_universities(responses, given.database, given.table, quarantine, given.country)
+    return directory.load_universities(
+        responses, given.database, given.table, quarantine, given.country
+    )
 
 
 @_job("uploads", "target")
@@ -164,7 +166,7 @@ def upload(spark: SparkSession, given: Namespace) -> object:
     return bulk.store_uploads(uploads, Table(spark, given.target))
 
 
-@_job("collection", "pages", "--as-files", "--adopt")
+@_job("pages", "collection", "--as-files", "--adopt")
 def insert(spark: SparkSession, given: Namespace) -> object:
     """Append every landed record to the collection, without a check for duplicates."""
     return insert_notices(_collection(spark, given), _pages(spark, given))
@@ -177,27 +179,27 @@ def find(spark: SparkSession, given: Namespace) -> object:
     return Table(spark, given.target).replace(found)
 
 
-@_job("collection", "patches", "--adopt")
+@_job("patches", "collection", "--adopt")
 def update(spark: SparkSession, given: Namespace) -> object:
     """Apply a log of partial updates."""
     patches = read_collection(spark, given.patches, schemas.NOTICE_PATCHES)
     return changes.apply_updates(_collection(spark, given), patches)
 
 
-@_job("collection", "deletions", "--adopt")
+@_job("deletions", "collection", "--adopt")
 def delete(spark: SparkSession, given: Namespace) -> object:
     """Apply a log of deletions."""
     deletions = read_collection(spark, given.deletions, schemas.NOTICE_DELETIONS)
     return changes.apply_deletions(_collection(spark, given), deletions)
 
 
-@_job("collection", "patches", "deletions", "--adopt")
+@_job("patches", "deletions", "collection", "--adopt")
 def replay(spark: SparkSession, given: Namespace) -> object:
     """Apply updates and deletions together, in request order."""
     return changes.apply_change_log(_collection(spark, given), *_requests(spark, given))
 
 
-@_job("collection", "pages", "--as-files", "--adopt")
+@_job("pages", "collection", "--as-files", "--adopt")
 def merge(spark: SparkSession, given: Namespace) -> object:
     """Merge landed pages into the collection by business key."""
     return merges.merge_raw(_collection(spark, given), _pages(spark, given))
@@ -209,7 +211,7 @@ def compact(spark: SparkSession, given: Namespace) -> object:
     return merges.compact(_collection(spark, given))
 
 
-@_job("run", "collection", "target", "pages", "patches", "deletions", "--as-files", "--adopt")
+@_job("run", "pages", "patches", "deletions", "collection", "target", "--as-files", "--adopt")
 def refresh(spark: SparkSession, given: Namespace) -> object:
     """The nightly run: merge, update, delete, and publish the refined table."""
     tables = _collection(spark, given), Table(spark, given.target)

@@ -45,7 +45,9 @@ def summarize_keys(keys: DataFrame, key: str, capacity: int) -> DataFrame:
 def add_keys(summary: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The summary with further keys, without reading the earlier ones again."""
     both = summary.unionByName(_summary(keys, key, _n_words(summary)))
-    return both.groupBy("word").agg(F.bit_or("bits").alias("bits"), F.max("n_words").alias("n_words"))
+    return both.groupBy("word").agg(
+        F.bit_or("bits").alias("bits"), F.max("n_words").alias("n_words")
+    )
 
 
 def with_maybe_stored(rows: DataFrame, key: str, summary: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ def current_notices(stored: DataFrame, *columns: Column | str) -> DataFrame:
     Without ``columns``, the whole row.
     """
     keyed = stored.where(F.isnotnull(KEY))
-    return latest_per_key(keyed.select(KEY, DOC_ID, *columns) if columns else keyed, [KEY], [DOC_ID])
+    narrowed = keyed.select(KEY, DOC_ID, *columns) if columns else keyed
+    return latest_per_key(narrowed, [KEY], [DOC_ID])
 
 
 def find_duplicate_keys(documents: DataFrame, key: str = KEY) -> DataFrame:

@@ -126,7 +126,9 @@ def scan_groups(
     return joined.select(*df.columns, *[column.alias(name) for name, column in results.items()])
 
 
-def quantiles(df: DataFrame, keys: Sequence[str], value: str, percents: dict[str, int]) -> DataFrame:
+def quantiles(
+    df: DataFrame, keys: Sequence[str], value: str, percents: dict[str, int]
+) -> DataFrame:
     """Exact percentiles of a column without nulls, per group. No task holds a group's values.
 
     ``percents`` maps each new column to a percentage p. It gets the value at rank p * n / 100,

@@ -82,7 +82,9 @@ def _writes_of_member(schema: StructType) -> Column:
     for field in schema:
         if isinstance(field.dataType, StructType):
             leaves = {f"{field.name}.{leaf}": leaf for leaf in field.dataType.names}
-            of_leaves = [write(F.lit(path), J.member("value", leaf)) for path, leaf in leaves.items()]
+            of_leaves = [
+                write(F.lit(path), J.member("value", leaf)) for path, leaf in leaves.items()
+            ]
             of_parent = write(F.lit(field.name), F.parse_json(F.lit("{}")))
             writes = (
                 F.when(F.col("path") == field.name, F.array(own, *of_leaves))
@@ -102,7 +104,9 @@ def fold_patches(members: DataFrame, by: Sequence[str], schema: StructType) -> D
     write = F.struct(*REQUEST_ORDER, "_member", "path", "value")
     last_writes = (
         members.where(F.isnull("reason"))
-        .select(*by, *REQUEST_ORDER, F.col("path").alias("_member"), F.inline(_writes_of_member(schema)))
+        .select(
+            *by, *REQUEST_ORDER, F.col("path").alias("_member"), F.inline(_writes_of_member(schema))
+        )
         .groupBy(*by, "path")
         .agg(F.max(write).alias("write"))
     )
@@ -114,9 +118,14 @@ def fold_patches(members: DataFrame, by: Sequence[str], schema: StructType) -> D
         F.array_sort(F.collect_list(F.when(~is_typed, F.col("write")))).alias("_untyped"),
     )
     by_path = schemas.struct_of(
-        {path: StructType() if isinstance(kind, StructType) else kind for path, kind in kinds.items()}
+        {
+            path: StructType() if isinstance(kind, StructType) else kind
+            for path, kind in kinds.items()
+        }
+    )
+    values = with_fields(
+        folded.withColumn("_flat", F.to_variant_object("_typed")), by_path, "_flat"
     )
-    values = with_fields(folded.withColumn("_flat", F.to_variant_object("_typed")), by_path, "_flat")
     set_values = [
         (F.isnotnull(f"`{path}`") if isinstance(kind, StructType) else F.col(f"`{path}`")).alias(
             _slot(path)
@@ -140,7 +149,9 @@ def _patched(path: str, unchanged: Column) -> Column:
     return F.when(is_set, F.col(f"set_values.{_slot(path)}")).otherwise(unchanged)
 
 
-def apply_patches(documents: DataFrame, schema: StructType, extra: str = schemas.EXTRA) -> DataFrame:
+def apply_patches(
+    documents: DataFrame, schema: StructType, extra: str = schemas.EXTRA
+) -> DataFrame:
     """Apply and drop the ``FOLDED`` columns, which are null for a document without changes.
 
     Paths outside ``schema`` are ignored if the documents have no column ``extra``.

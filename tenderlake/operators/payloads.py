@@ -58,8 +58,9 @@ def _delivery_problem(payloads: DataFrame) -> Column:
 def open_payloads(payloads: DataFrame, shape: Shape) -> DataFrame:
     """Parse the column ``payload``, heeding ``http_status`` if there is one.
 
-    Adds ``body`` (the parsed payload), ``elements`` and ``reason``. Either ``elements`` is an array,
-    or ``reason`` is the first of no_answer, http_error, no_content, bad_json and bad_shape to apply.
+    Adds ``body`` (the parsed payload), ``elements`` and ``reason``. Either ``elements`` is an
+    array, or ``reason`` is the first that applies of no_answer, http_error, no_content, bad_json
+    and bad_shape.
     """
     problem = _delivery_problem(payloads)
     parsed = J.with_json(payloads, F.when(problem.isNull(), F.col("payload")), "body")
@@ -116,7 +117,7 @@ def accepted(rows: DataFrame) -> DataFrame:
 
 
 def with_source(rows: DataFrame, source: str, id_column: str) -> DataFrame:
-    """Complete the reject columns of refused rows with the table and the row that they came from."""
+    """Give refused rows the name of the table and the id of the row that they came from."""
     is_refused = F.isnotnull("reason")
     return rows.withColumns(
         {"source": F.when(is_refused, source), "source_id": F.when(is_refused, F.col(id_column))}

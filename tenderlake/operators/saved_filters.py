@@ -88,14 +88,13 @@ def _probes(documents: DataFrame, path_sets: list[str]) -> DataFrame:
         slot: _column_token(F.col(path), kinds[path]) if path in kinds else _json_token(F.col(slot))
         for path, slot in slots.items()
     }
-    probes = [
-        F.struct(
-            F.lit(path_set).alias("paths"),
-            F.array(*[slots[p] for p in json.loads(path_set)]).cast("array<string>").alias("tokens"),
-        )
-        for path_set in path_sets
-    ]
-    return documents.withColumns(tokens).select(DOC_ID, KEY, F.inline(F.array(*probes)))
+
+    def probe(path_set: str) -> Column:
+        values = F.array(*[slots[path] for path in json.loads(path_set)]).cast("array<string>")
+        return F.struct(F.lit(path_set).alias("paths"), values.alias("tokens"))
+
+    probes = F.inline(F.array(*map(probe, path_sets)))
+    return documents.withColumns(tokens).select(DOC_ID, KEY, probes)
 
 
 def answer_filters(documents: DataFrame, filters: DataFrame) -> DataFrame:

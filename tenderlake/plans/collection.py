@@ -59,7 +59,9 @@ def _bucket(key: Column, n_buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")
 
 
-def build_key_index(stored: DataFrame, index: Table, per_bucket: int = _DOCUMENTS_PER_BUCKET) -> int:
+def build_key_index(
+    stored: DataFrame, index: Table, per_bucket: int = _DOCUMENTS_PER_BUCKET
+) -> int:
     """Write a copy of the documents in which one key can be found without a scan.
 
     Keys are hashed into folders and sorted within files, so a lookup opens one folder and Parquet
@@ -68,8 +70,9 @@ def build_key_index(stored: DataFrame, index: Table, per_bucket: int = _DOCUMENT
     order = [_BUCKET, KEY, DOC_ID]
     n_buckets = stored.count() // per_bucket + 1
     bucketed = stored.withColumn(_BUCKET, _bucket(F.col(KEY), n_buckets))
+    clustered = bucketed.repartitionByRange(*order).sortWithinPartitions(*order)
     with index.replacing(f"buckets-{n_buckets}") as draft:
-        draft.write(bucketed.repartitionByRange(*order).sortWithinPartitions(*order), partition_by=[_BUCKET])
+        draft.write(clustered, partition_by=[_BUCKET])
     return draft.counts[ROWS]
 
 

@@ -120,7 +120,9 @@ def daily_trend(stored: DataFrame, year: int) -> DataFrame:
         .agg(_n_notices(), _total_value())
     )
     # From here on a state has at most one entry per day of the calendar.
-    by_day = F.map_from_entries(F.collect_list(F.struct("day", F.struct("n_notices", "total_valor"))))
+    by_day = F.map_from_entries(
+        F.collect_list(F.struct("day", F.struct("n_notices", "total_valor")))
+    )
     calendar = F.explode(F.sequence(F.lit(lead_in), F.lit(last_day))).alias("day")
     entry = F.try_element_at("by_day", "day")
     in_year = F.col("day") >= new_year
@@ -188,6 +190,8 @@ def search_text(stored: DataFrame, search: str) -> DataFrame:
     if not wanted:
         raise ValueError(f"{search!r} has no word to search for")
     lacking = F.array_except(F.lit(wanted), words(schemas.DESCRIPTION))
-    shown = F.struct(_uf(), F.col(schemas.DESCRIPTION).alias("descricao"), F.col(VALUE).alias("valor"))
+    shown = F.struct(
+        _uf(), F.col(schemas.DESCRIPTION).alias("descricao"), F.col(VALUE).alias("valor")
+    )
     tested = stored.select(KEY, DOC_ID, F.when(F.array_size(lacking) == 0, shown).alias("match"))
     return current_notices(tested).where(F.isnotnull("match")).select(KEY, "match.*")

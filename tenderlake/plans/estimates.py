@@ -67,7 +67,9 @@ def value_quantiles(stored: DataFrame) -> DataFrame:
         .where(F.isnotnull(VALUE))
         .groupBy(MODALITY)
         .agg(F.count(F.lit(1)).alias("n_values"), estimates.alias("estimates"))
-        .select(MODALITY, "n_values", *[F.get("estimates", i).alias(p) for i, p in enumerate(shares)])
+        .select(
+            MODALITY, "n_values", *[F.get("estimates", i).alias(p) for i, p in enumerate(shares)]
+        )
     )
 
 
@@ -102,6 +104,8 @@ def save_key_summary(stored: DataFrame, summary: Table, headroom: float = 1.25)
 
 def prescreen_keys(pages: DataFrame, summary: Table) -> DataFrame:
     """Each landed key with its number of records, and whether it may be stored already."""
-    keys = accepted(unwrap_envelope(pages)).select(J.nested_field("record", KEY, schemas.TEXT).alias(KEY))
+    keys = accepted(unwrap_envelope(pages)).select(
+        J.nested_field("record", KEY, schemas.TEXT).alias(KEY)
+    )
     counted = keys.dropna().groupBy(KEY).agg(F.count(F.lit(1)).alias("n_records"))
     return with_maybe_stored(counted, KEY, summary.read())

@@ -60,7 +60,9 @@ def search_range(
         "last_page": last_page,
     }
     kinds = schemas.fields_of(schemas.NOTICE_PAGES)
-    columns = [F.lit(v).cast(kinds.get(name, schemas.INT)).alias(name) for name, v in values.items()]
+    columns = [
+        F.lit(v).cast(kinds.get(name, schemas.INT)).alias(name) for name, v in values.items()
+    ]
     return spark.range(1).select(*columns)
 
 
@@ -78,8 +80,8 @@ def _land(
 def land_notice_pages(ranges: DataFrame, service: Service, landing: Table) -> int:
     """Fetch pages and append the answers to ``landing``, all or none. Returns their number.
 
-    ``ranges`` has ``run_id``, the ``SEARCH_COLUMNS``, ``first_page`` and ``last_page``. The pages of
-    a long range are spread over all connections.
+    ``ranges`` has ``run_id``, the ``SEARCH_COLUMNS``, ``first_page`` and ``last_page``. The pages
+    of a long range are spread over all connections.
     """
     pages = F.explode(F.sequence("first_page", "last_page", F.lit(1)).cast("array<int>"))
     wanted = ranges.select("run_id", *SEARCH_COLUMNS, pages.alias("pagina"))
@@ -105,7 +107,7 @@ def _declared(name: str) -> Column:
 
 
 def check_pages(pages: DataFrame, report: Table) -> dict[str, int]:
-    """Write a verdict and record counts for every answer, and the text of those that are refused."""
+    """Write a verdict and record counts for every answer, and the text of the refused ones."""
     n_elements = F.coalesce(F.array_size("elements"), F.lit(0))
     verdict = F.coalesce("reason", F.when(n_elements == 0, "empty"), F.lit("ok"))
     mistyped = F.filter("elements", lambda record: J.has_misfit(record, schemas.NOTICE))

@@ -76,7 +76,7 @@ def load_refined_page(
 
 
 def load_raw(pages: DataFrame, target: Table) -> dict[str, int]:
-    """Append every record whole, as ``record_json``, beside its typed fields. Returns the counts."""
+    """Append every record whole, as ``record_json``, with its typed fields. Returns the counts."""
     rows = with_fields(normalize_payloads(pages), schemas.NOTICE)
     rows = rows.withColumn("record_json", F.when(F.isnull("reason"), F.to_json("record")))
     with target.appending() as draft:

@@ -45,7 +45,9 @@ def winners_and_rejects(
     ``arrival`` is the time, the id of the payload and ``pos``. Records without a key are rejected.
     """
     has_no_key = F.array_contains(F.array(*map(F.isnull, keys)), True)
-    checked = refuse(rows, has_no_key, "no_key").select(*keys, *arrival, "record", "reason", "content")
+    checked = refuse(rows, has_no_key, "no_key").select(
+        *keys, *arrival, "record", "reason", "content"
+    )
     # Each refused row is a group of its own, and so survives the reduction.
     grouped = checked.withColumn("_refused", F.when(F.isnotnull("reason"), F.struct(*arrival)))
     reduced = checkpoint(latest_per_key(grouped, [*keys, "_refused"], arrival).drop("_refused"))

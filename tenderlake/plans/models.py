@@ -52,7 +52,10 @@ def _log_value(value: str) -> Column:
 
 
 def _with_modality_terms(notices: DataFrame) -> DataFrame:
-    bands = [F.concat_ws(":", F.lit(f"band{n}"), F.floor(_log_value(VALUE) * n)) for n in _BANDS_PER_DECADE]
+    bands = [
+        F.concat_ws(":", F.lit(f"band{n}"), F.floor(_log_value(VALUE) * n))
+        for n in _BANDS_PER_DECADE
+    ]
     return notices.withColumn("terms", F.concat(_terms(), F.array(*bands)))
 
 
@@ -62,11 +65,15 @@ def _with_value_terms(notices: DataFrame) -> DataFrame:
 
 
 def _vectorizer(size: int, **options) -> CountVectorizer:
-    return CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=size, minDF=_MIN_WORD_SHARE, **options)
+    return CountVectorizer(
+        inputCol="terms", outputCol="counts", vocabSize=size, minDF=_MIN_WORD_SHARE, **options
+    )
 
 
 def _history(stored: DataFrame) -> DataFrame:
-    return current_notices(stored, DESCRIPTION, VALUE, MODALITY, calendar_day(schemas.PUBLISHED).alias("day"))
+    return current_notices(
+        stored, DESCRIPTION, VALUE, MODALITY, calendar_day(schemas.PUBLISHED).alias("day")
+    )
 
 
 def _split(
@@ -74,7 +81,9 @@ def _split(
 ) -> tuple[DataFrame | None, DataFrame]:
     """The usable notices published before ``cutoff``, or ``None`` without any; and all others."""
     is_training = F.coalesce(is_usable & (F.col("day") < cutoff), F.lit(False))
-    narrow = notices.select(KEY, F.col(actual).alias("actual"), "terms", is_training.alias("is_training"))
+    narrow = notices.select(
+        KEY, F.col(actual).alias("actual"), "terms", is_training.alias("is_training")
+    )
     examples, measured = checkpoint_measured(narrow, n=F.count_if("is_training"))
     training = examples.where("is_training") if measured["n"] else None
     return training, examples.where(~F.col("is_training"))
@@ -94,7 +103,8 @@ def load_model(folder: str) -> PipelineModel:
 def _predict_code(model: PipelineModel, examples: DataFrame) -> DataFrame:
     codes = F.lit([int(label) for label in model.stages[0].labels])
     predicted = F.get(codes, F.col("prediction").cast("int"))
-    return PipelineModel(model.stages[1:]).transform(examples).select(*examples.columns, predicted.alias("predicted"))
+    scored = PipelineModel(model.stages[1:]).transform(examples)
+    return scored.select(*examples.columns, predicted.alias("predicted"))
 
 
 def learn_modality(stored: DataFrame, cutoff: date, folder: str) -> DataFrame:
@@ -103,7 +113,9 @@ def learn_modality(stored: DataFrame, cutoff: date, folder: str) -> DataFrame:
     The new ``folder`` gets the model, and a report of its accuracy beside that of always guessing
     the commonest modality.
     """
-    training, others = _split(_with_modality_terms(_history(stored)), MODALITY, F.isnotnull(MODALITY), cutoff)
+    training, others = _split(
+        _with_modality_terms(_history(stored)), MODALITY, F.isnotnull(MODALITY), cutoff
+    )
     if training is None:
         return others.select(KEY, "actual", F.lit(None).cast("int").alias("predicted"))
     stages = [
@@ -132,7 +144,8 @@ def predict_modality(notices: DataFrame, model: PipelineModel) -> DataFrame:
 
 def _predict_value(model: PipelineModel, examples: DataFrame) -> DataFrame:
     exponent = F.least(F.greatest("prediction", F.lit(-300.0)), F.lit(300.0))
-    return model.transform(examples).select(*examples.columns, F.pow(10.0, exponent).alias("predicted"))
+    predicted = F.pow(10.0, exponent).alias("predicted")
+    return model.transform(examples).select(*examples.columns, predicted)
 
 
 def learn_value(stored: DataFrame, cutoff: date, folder: str) -> DataFrame:
@@ -204,7 +217,9 @@ def learn_topics(stored: DataFrame, folder: str, n_topics: int = 40, seed: int =
     described = examples.where(F.size("terms") > 0)
     if described.isEmpty():
         nothing = F.lit(None)
-        return examples.select(KEY, nothing.cast("int").alias("topic"), nothing.cast("string").alias("typical_words"))
+        return examples.select(
+            KEY, nothing.cast("int").alias("topic"), nothing.cast("string").alias("typical_words")
+        )
     stages = [
         _vectorizer(_VOCABULARY_SIZE),
         IDF(inputCol="counts", outputCol="weights"),

@@ -62,7 +62,9 @@ def write_pages(stored: DataFrame, folder: str, size: int = 50) -> int:
     """
     if size < 1:
         raise ValueError(f"a page needs room for a notice, got size {size}")
-    ordered = with_position(current_notices(stored, schemas.PUBLISHED), publication_order(), "row_no")
+    ordered = with_position(
+        current_notices(stored, schemas.PUBLISHED), publication_order(), "row_no"
+    )
     n_notices = ordered.count()
     page = F.expr(f"(row_no - 1) DIV {size} + 1")
     placed = F.struct("row_no", F.struct(*NOTICE.names).alias("notice"))

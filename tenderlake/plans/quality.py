@@ -199,4 +199,5 @@ def value_outliers(stored: DataFrame) -> DataFrame:
     current = current_notices(stored, MODALITY, F.col(VALUE).alias("valor"))
     valued = checkpoint(current.where(F.isnotnull(MODALITY) & (F.col("valor") > 0)).drop(DOC_ID))
     limits = quantiles(valued, [MODALITY], "valor", {"median_valor": 50, "p99_valor": 99})
-    return Lookup(limits, [MODALITY]).join(valued, "inner").where(F.col("valor") > F.col("p99_valor"))
+    compared = Lookup(limits, [MODALITY]).join(valued, "inner")
+    return compared.where(F.col("valor") > F.col("p99_valor"))

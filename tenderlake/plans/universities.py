@@ -39,7 +39,9 @@ def load_universities(
     """Append the records of landed answers to a relational table, and return their number."""
     rows = with_fields(split_payloads(responses, bare_array), schemas.UNIVERSITY_RECORD)
     flat = flatten_universities(rows, "response_id", "pos", "reason", "content")
-    is_wanted = F.isnull("reason") & (F.lit(True) if country is None else F.col("country") == country)
+    is_wanted = (
+        F.isnull("reason") & (F.lit(True) if country is None else F.col("country") == country)
+    )
     decoded, measured = checkpoint_measured(flat, n=F.count_if(is_wanted))
     with quarantine.appending() as draft:
         draft.write(refused(decoded, SOURCE, "response_id"), REJECTS)

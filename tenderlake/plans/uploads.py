@@ -53,7 +53,8 @@ def read_uploaded(store: Table, db_name: str, collection_name: str) -> DataFrame
     """The documents of one collection."""
     folder = _folder_name(F.lit(db_name), F.lit(collection_name))
     is_named = (F.col("db_name") == db_name) & (F.col("collection_name") == collection_name)
-    return store.read(DOCUMENTS).where((F.col("collection") == folder) & is_named).drop("collection")
+    in_folder = store.read(DOCUMENTS).where(F.col("collection") == folder)
+    return in_folder.where(is_named).drop("collection")
 
 
 def inserted_ids(store: Table) -> DataFrame:
@@ -110,7 +111,10 @@ def unify_uploads(uploads: DataFrame, target: Table) -> dict[str, int]:
     )
     is_flat = F.col("shape") == "refined"
     unified = rows.withColumns(
-        {name: F.when(is_flat, F.col(name)).otherwise(raw) for name, raw in refined_columns().items()}
+        {
+            name: F.when(is_flat, F.col(name)).otherwise(raw)
+            for name, raw in refined_columns().items()
+        }
     )
     with target.appending() as draft:
         write_records(draft, unified, ["shape", *schemas.REFINED.names], SOURCE, "upload_id")

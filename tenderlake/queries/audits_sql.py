@@ -9,6 +9,7 @@ from tenderlake.queries.shared_sql import (
     folded,
     whole_at,
 )
+from tenderlake.schemas import REFINED_SOURCES
 
 _LEAF_PARENTS = {
     "cnpj": "orgaoEntidade.",
@@ -41,8 +42,8 @@ SELECT page_id,
         WHEN json_type(body) <> 'OBJECT' OR json_type(body, '$.data') NOT IN ('ARRAY', 'NULL')
             THEN 'bad_shape'
         WHEN coalesce(len(elements), 0) = 0 THEN 'empty' ELSE 'ok' END AS verdict,
-    {count_objects("elements")} AS n_records, coalesce(len(elements), 0) - n_records AS n_bad_elements,
-    coalesce(n, 0) AS n_mistyped
+    {count_objects("elements")} AS n_records,
+    coalesce(len(elements), 0) - n_records AS n_bad_elements, coalesce(n, 0) AS n_mistyped
 FROM answers LEFT JOIN (
     SELECT page_id, count(*) AS n FROM records
     WHERE {_LOST_A_VALUE} OR json_type(record, '$.orgaoEntidade') NOT IN ('OBJECT', 'NULL')
@@ -128,17 +129,16 @@ SELECT *,
         AND other.json_type NOT IN (seen.json_type, 'null')) AS has_other_type
 FROM seen"""
 
-_REFINED_NAMES = (
-    "id entidade municipio uf descricao valor modalidade status linkOrigem data_publicacao".split()
-)
-FIELD_COMPLETENESS = f"WITH {STORED}, refined AS (SELECT {REFINED} FROM stored)" + " UNION ALL".join(
+_COMPLETENESS_PER_FIELD = " UNION ALL".join(
     f"""
 SELECT '{name}' AS field, count(*) AS n_rows, count(*) - count({name}) AS n_null,
     count(*) FILTER (regexp_full_match({name}::VARCHAR, '[ \\t\\r\\n]*')) AS n_blank,
     count(DISTINCT {name}) AS n_distinct
 FROM refined"""
-    for name in _REFINED_NAMES
+    for name in REFINED_SOURCES
 )
+FIELD_COMPLETENESS = f"""
+WITH {STORED}, refined AS (SELECT {REFINED} FROM stored) {_COMPLETENESS_PER_FIELD}"""
 
 DUPLICATE_KEYS = """
 SELECT numeroControlePNCP, count(*) AS n_copies, count(DISTINCT batch_id) AS n_batches,
@@ -172,5 +172,8 @@ valued AS (
 SELECT * FROM valued JOIN (
     SELECT codigoModalidadeContratacao, sorted[(len(sorted) + 1) // 2] AS median_valor,
         sorted[(99 * len(sorted) + 99) // 100] AS p99_valor
-    FROM (SELECT codigoModalidadeContratacao, list(valor ORDER BY valor) AS sorted FROM valued GROUP BY ALL)
+    FROM (
+        SELECT codigoModalidadeContratacao, list(valor ORDER BY valor) AS sorted
+        FROM valued GROUP BY ALL
+    )
 ) USING (codigoModalidadeContratacao) WHERE valor > p99_valor"""

@@ -79,7 +79,9 @@ def replay_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that survive updates and deletions run together in request order."""
     collection = _collection(spark, data_dir)
     changes.apply_change_log(collection, _patches(spark, data_dir), _deletions(spark, data_dir))
-    return changes.with_patch_counts(collection).select(DOC_ID, KEY, STATUS, VALUE, LINK, "n_patches")
+    return changes.with_patch_counts(collection).select(
+        DOC_ID, KEY, STATUS, VALUE, LINK, "n_patches"
+    )
 
 
 def upsert_raw_notices(spark: SparkSession, data_dir: str) -> DataFrame:

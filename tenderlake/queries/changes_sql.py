@@ -65,7 +65,8 @@ aimed AS (
         WHERE d.notice_key = p.notice_key AND d.requested_at < p.requested_at) AS target
     FROM patches p WHERE patch IS NOT NULL
 )
-SELECT doc_id, numeroControlePNCP, {patched("new_status", "situacaoCompraNome")} AS situacaoCompraNome,
+SELECT doc_id, numeroControlePNCP,
+    {patched("new_status", "situacaoCompraNome")} AS situacaoCompraNome,
     {patched("new_value", "valorTotalEstimado")} AS valorTotalEstimado,
     {patched("new_link", "linkSistemaOrigem")} AS linkSistemaOrigem, coalesce(n, 0) AS n_patches
 FROM survivors
@@ -120,7 +121,8 @@ FROM (
         if(w.valorTotalEstimado IS DISTINCT FROM c.valorTotalEstimado, 'valorTotalEstimado', NULL),
         if(w.situacaoCompraNome IS DISTINCT FROM c.situacaoCompraNome, 'situacaoCompraNome', NULL),
         if(w.linkSistemaOrigem IS DISTINCT FROM c.linkSistemaOrigem, 'linkSistemaOrigem', NULL),
-        if(w.razaoSocial IS DISTINCT FROM c.razaoSocial, 'orgaoEntidade.razaoSocial', NULL)) AS paths,
+        if(w.razaoSocial IS DISTINCT FROM c.razaoSocial, 'orgaoEntidade.razaoSocial', NULL)
+        ) AS paths,
         CASE WHEN c.doc_id IS NULL THEN 'only_landed' WHEN w.page_id IS NULL THEN 'only_stored'
             WHEN paths = '' THEN 'same' ELSE 'different' END AS state
     FROM winners w FULL JOIN current c USING (numeroControlePNCP)

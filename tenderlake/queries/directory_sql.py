@@ -37,9 +37,9 @@ reachable AS (
 ),
 grouped AS (
     SELECT country, name, min(target) AS group_domain
-    FROM (SELECT DISTINCT country, name FROM universities WHERE country IS NOT NULL AND name IS NOT NULL)
+    FROM universities
     LEFT JOIN listings USING (country, name) LEFT JOIN reachable ON source = domain
-    GROUP BY ALL
+    WHERE country IS NOT NULL AND name IS NOT NULL GROUP BY ALL
 )
 SELECT *, if(group_domain IS NULL, 1, count(*) OVER (PARTITION BY group_domain)) AS group_size
 FROM grouped"""

@@ -82,7 +82,7 @@ def upload_mixed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_uploaded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the uploads, then find documents of one collection by a nested path, without a schema."""
+    """Store the uploads, then search one collection by a nested path, without any schema."""
     store = Table.scratch(spark, "uploads")
     uploads.store_uploads(read_spread(spark, data_dir, "upload_payloads"), store)
     documents = uploads.read_uploaded(store, "compras", "avisos_bruto")

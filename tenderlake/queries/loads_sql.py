@@ -74,7 +74,8 @@ SELECT upload_id, pos, 'raw' AS shape, {REFINED}
 FROM (SELECT *, {notice_fields("record")} FROM records WHERE NOT json_exists(record, '$.id'))
 UNION ALL
 SELECT upload_id, pos, 'refined', {text_at("record", ".id")}, {text_at("record", ".entidade")},
-    {text_at("record", ".municipio")}, {text_at("record", ".uf")}, {text_at("record", ".descricao")},
+    {text_at("record", ".municipio")}, {text_at("record", ".uf")},
+    {text_at("record", ".descricao")},
     {number_at("record", ".valor")}, {text_at("record", ".modalidade")},
     {text_at("record", ".status")}, {text_at("record", ".linkOrigem")},
     {text_at("record", ".data_publicacao")}

@@ -91,9 +91,10 @@ def find_by_untyped_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_array_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that draw on funding source 2, or are tagged as urgent."""
+    funds, tags = J.member("extra", "fontesOrcamentarias"), J.member("extra", "etiquetas")
     fields = {
-        "n_matching_funds": filters.count_elements(J.member("extra", "fontesOrcamentarias"), 2, "codigo"),
-        "is_urgent": filters.count_elements(J.member("extra", "etiquetas"), "urgente") > 0,
+        "n_matching_funds": filters.count_elements(funds, 2, "codigo"),
+        "is_urgent": filters.count_elements(tags, "urgente") > 0,
     }
     stored = read_spread(spark, data_dir, "stored_notices")
     described = quality.promote_fields(stored, fields, DOC_ID, KEY)
@@ -124,7 +125,8 @@ def answer_saved_filters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current notices about school purchases, however they spell the two words."""
-    return dashboards.search_text(read_spread(spark, data_dir, "stored_notices"), "Aquisição escolar")
+    stored = read_spread(spark, data_dir, "stored_notices")
+    return dashboards.search_text(stored, "Aquisição escolar")
 
 
 def filter_universities_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ from tenderlake.queries.shared_sql import (
 
 _LISTED = "doc_id, numeroControlePNCP, ufSigla, dataPublicacaoPncp, valorTotalEstimado"
 
-ALL_DOCUMENTS = f"WITH {STORED} SELECT doc_id, batch_id, ingested_at, {FIELDS}, extra_json FROM stored"
+ALL_DOCUMENTS = (
+    f"WITH {STORED} SELECT doc_id, batch_id, ingested_at, {FIELDS}, extra_json FROM stored"
+)
 
 COPIES_OF_NOTICE = f"{ALL_DOCUMENTS} WHERE numeroControlePNCP = '00900100000180-1-000000000/2024'"
 

@@ -27,7 +27,8 @@ FROM current GROUP BY CUBE (modalidadeNome, situacaoCompraNome) HAVING count(*)
 
 TOP_AGENCIES = f"""
 WITH {STORED}
-SELECT uf, (row_number() OVER (PARTITION BY uf ORDER BY round(total_valor, 2) DESC, cnpj))::INT AS rank,
+SELECT uf,
+    (row_number() OVER (PARTITION BY uf ORDER BY round(total_valor, 2) DESC, cnpj))::INT AS rank,
     cnpj, entidade, n_notices, total_valor
 FROM (
     SELECT ufSigla AS uf, cnpj, last(razaoSocial ORDER BY doc_id) AS entidade,
@@ -49,7 +50,9 @@ calendar AS (
     SELECT uf, DATE '2025-01-01' + unnest(range(365))::INT AS day
     FROM (SELECT DISTINCT ufSigla AS uf FROM current WHERE year(day) = 2025 AND ufSigla IS NOT NULL)
 ),
-per_day AS (SELECT ufSigla, day, count(*) AS n, sum(valorTotalEstimado) AS valor FROM current GROUP BY ALL)
+per_day AS (
+    SELECT ufSigla, day, count(*) AS n, sum(valorTotalEstimado) AS valor FROM current GROUP BY ALL
+)
 SELECT uf, c.day, coalesce(sum(n) FILTER (p.day = c.day), 0)::BIGINT AS n_notices,
     coalesce(sum(n) FILTER (p.day > c.day - 7), 0)::BIGINT AS n_last_7_days,
     coalesce(sum(valor) FILTER (year(p.day) = 2025), 0) AS valor_year_to_date
@@ -105,9 +108,11 @@ WITH {STORED} SELECT doc_id, {FIELDS}, {text_at("extra", ".processo")} AS proces
 PAGE_INDEX = f"""
 WITH {STORED}
 SELECT (row_no - 1) // 50 + 1 AS pagina, count(*)::INT AS n_records,
-    arg_min(numeroControlePNCP, row_no) AS first_key, arg_max(numeroControlePNCP, row_no) AS last_key
+    arg_min(numeroControlePNCP, row_no) AS first_key,
+    arg_max(numeroControlePNCP, row_no) AS last_key
 FROM (
-    SELECT *, row_number() OVER (ORDER BY dataPublicacaoPncp NULLS LAST, numeroControlePNCP) AS row_no
+    SELECT *,
+        row_number() OVER (ORDER BY dataPublicacaoPncp NULLS LAST, numeroControlePNCP) AS row_no
     FROM current
 ) GROUP BY 1"""
 

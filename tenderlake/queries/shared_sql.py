@@ -92,7 +92,9 @@ answers AS (
     SELECT *, coalesce(json_type(body, '$.data') = 'ARRAY', false) AS is_good,
         CASE WHEN json_type(body, '$.data') = 'ARRAY' THEN json_extract(body, '$.data[*]') END
             AS elements
-    FROM (SELECT *, CASE WHEN http_status = 200 THEN {body("payload")} END AS body FROM notice_pages)
+    FROM (
+        SELECT *, CASE WHEN http_status = 200 THEN {body("payload")} END AS body FROM notice_pages
+    )
 ),
 records AS (
     SELECT page_id, run_id, pagina, fetched_at, pos, record, {notice_fields("record")}
@@ -156,7 +158,7 @@ patches AS (
 
 
 def last_set(path: str, value: str) -> str:
-    """Over a group of patches: a list of the last value that fits ``path``, or null if none does."""
+    """Over a group of patches: a list of the last value that fits ``path``; else null."""
     is_set = f"json_type(patch, '${path}') = 'NULL' OR {value} IS NOT NULL"
     return f"last([{value}] ORDER BY requested_at, request_id) FILTER ({is_set})"
 

@@ -25,13 +25,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    # Fetched as one text, "{path,path}", since Python would make a call for every entry.
     paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    if len(paths) == 0:
+        return []
+    # Fetched as one text, "{path,path}", since Python would make a call for every entry.
     listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    _, *names = f",{listing[1:-1]}".split(f",{qualified(spark, folder)}/")
-    if len(names) != len(paths):
-        names = [path.getName() for path in paths]
-    return sorted(names)
+    return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:])
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

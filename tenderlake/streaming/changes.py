@@ -39,17 +39,20 @@ def _complete(rows: DataFrame) -> DataFrame:
 
 
 def _latest_changes() -> list[Column]:
-    return [*[F.max(name).alias(name) for name in _LAST_SET], F.bool_or("is_deleted").alias("is_deleted")]
+    return [
+        *[F.max(name).alias(name) for name in _LAST_SET],
+        F.bool_or("is_deleted").alias("is_deleted"),
+    ]
 
 
 def _merge(rows: DataFrame) -> DataFrame:
     fields = REFINED.names[1:]
     whole = F.first(F.when(F.col("is_whole"), F.struct(*fields)), ignorenulls=True)
     merged = rows.groupBy("id").agg(whole.alias("whole"), *_latest_changes())
-    values = {name: F.col(f"whole.{name}") for name in fields} | {
-        name: F.when(F.isnull(f"{name}_set"), F.col(f"whole.{name}")).otherwise(F.col(f"{name}_set.value"))
-        for name in PATCHABLE
-    }
+    values = {name: F.col(f"whole.{name}") for name in fields}
+    for name in PATCHABLE:
+        last_set = F.col(f"{name}_set")
+        values[name] = F.when(last_set.isNull(), values[name]).otherwise(last_set["value"])
     kept = {name: F.when(~F.col("is_deleted"), value) for name, value in values.items()}
     return merged.withColumns(kept | {"is_whole": F.lit(True)}).select(*_SCHEMA.names)
 
@@ -82,7 +85,9 @@ def _apply_batch(requests: DataFrame, table: Table, label: str) -> None:
 
     changes = (
         members.select(NOTICE_KEY, "is_deleted", *map(set_by_member, PATCHABLE))
-        .unionByName(known.where("is_deleted").select(NOTICE_KEY, "is_deleted"), allowMissingColumns=True)
+        .unionByName(
+            known.where("is_deleted").select(NOTICE_KEY, "is_deleted"), allowMissingColumns=True
+        )
         .groupBy(F.col(NOTICE_KEY).alias("id"))
         .agg(*_latest_changes(), F.lit(False).alias("is_whole"))
     )
@@ -92,7 +97,9 @@ def _apply_batch(requests: DataFrame, table: Table, label: str) -> None:
     rejects = (
         members.where(F.isnotnull("reason"))
         .unionByName(unknown, allowMissingColumns=True)
-        .withColumn("source", F.when(F.col("is_deleted"), "notice_deletions").otherwise("notice_patches"))
+        .withColumn(
+            "source", F.when(F.col("is_deleted"), "notice_deletions").otherwise("notice_patches")
+        )
         .withColumnRenamed("request_id", "source_id")
     )
     with table.appending(label) as draft:

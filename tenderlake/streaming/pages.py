@@ -45,7 +45,9 @@ def start_refining(
     pages: DataFrame, target: Table, progress: Progress, search: NoticeSearch | None = None
 ) -> StreamingQuery:
     """Append the notices of each page to the refined table as it lands."""
-    return start(pages, target, progress, lambda batch, label: load_refined(batch, target, search, label))
+    return start(
+        pages, target, progress, lambda batch, label: load_refined(batch, target, search, label)
+    )
 
 
 def start_routing(uploads: DataFrame, store: Table, progress: Progress) -> StreamingQuery:

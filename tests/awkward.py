@@ -172,7 +172,10 @@ class _Maker(random.Random):
 
     def elements(self, record) -> list:
         strays = [None, 3, "text", [], [{}], {}]
-        return [record() if self.random() > 0.1 else self.choice(strays) for _ in range(self.randrange(16))]
+        return [
+            record() if self.random() > 0.1 else self.choice(strays)
+            for _ in range(self.randrange(16))
+        ]
 
     def raw_record(self) -> dict:
         record = self.notice() | self.extras()
@@ -191,15 +194,23 @@ class _Maker(random.Random):
         elements = self.elements(record)
         totals = [self.randrange(40), 7.0, 7.5, "9", None]
         shapes = {
-            "envelope": {"data": elements, "totalRegistros": self.choice(totals), "totalPaginas": self.choice(totals)},
+            "envelope": {
+                "data": elements,
+                "totalRegistros": self.choice(totals),
+                "totalPaginas": self.choice(totals),
+            },
             "array": elements,
             "record": record(),
         }
         if self.random() < 0.7:
             return self.dump(shapes[usual])
-        odd = [*shapes.values(), {}, {"data": None}, {"data": "[]"}, {"data": {}}, {"Data": elements}]
+        odd = [
+            *shapes.values(), {}, {"data": None}, {"data": "[]"}, {"data": {}}, {"Data": elements}
+        ]
         whole = self.dump(shapes[usual])
-        return self.choice([*map(self.dump, odd), *NOT_OBJECTS, whole[:-1], whole + "]", whole + whole])
+        return self.choice(
+            [*map(self.dump, odd), *NOT_OBJECTS, whole[:-1], whole + "]", whole + whole]
+        )
 
     def status(self) -> int | None:
         return self.choice([200] * 14 + [None, 204, 301, 400, 503])
@@ -220,14 +231,21 @@ class _Maker(random.Random):
 
     def requests(self, n: int) -> list[dict]:
         rows = [
-            {"request_id": i, "requested_at": at(self.randrange(60)), "notice_key": self.key(), "new_data": self.patch()}
+            {
+                "request_id": i,
+                "requested_at": at(self.randrange(60)),
+                "notice_key": self.key(),
+                "new_data": self.patch(),
+            }
             for i in self.sample(range(-50, 5000), n)
         ]
         return rows + self.choices(rows, k=n // 8)
 
     def university(self) -> dict:
         number = self.randrange(150)
-        names = [f"School {number}"] * 12 + ["universidade de são zé", "Universidade de Sao Ze", " ", None]
+        names = [f"School {number}"] * 12 + [
+            "universidade de são zé", "Universidade de Sao Ze", " ", None
+        ]
         chain = [f"d{number}.example", f" D{number + 1}.EXAMPLE"] if number < 90 else []
         strays = self.sample([None, "", " ", f"own{number}.example"], 2)
         hub = ["hub.example"] * 2 if number >= 100 else []
@@ -235,7 +253,9 @@ class _Maker(random.Random):
             "name": self.choice(names) if number >= 100 else names[0],
             "country": self.choice(["Brazil"] * 5 + ["brazil", "Chile", None]),
             "state_province": self.choice(["Sul", "", None]),
-            "web_pages": self.choice([["https://a.example", None, "", "https://a.example"], [], None]),
+            "web_pages": self.choice(
+                [["https://a.example", None, "", "https://a.example"], [], None]
+            ),
             "domains": self.choice([chain + strays + hub] * 8 + [[], None]),
         }
 
@@ -252,8 +272,12 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
         {
             "doc_id": doc_id,
             "batch_id": make.randrange(8),
-            "ingested_at": datetime(2025, 3, 9, 2, 30) + timedelta(days=19 * make.randrange(-3, 12)),
-            "extra_json": make.choice([make.dump(make.extras())] * 30 + PADDED_OBJECTS + NOT_OBJECTS),
+            "ingested_at": datetime(2025, 3, 9, 2, 30) + timedelta(
+                days=19 * make.randrange(-3, 12)
+            ),
+            "extra_json": make.choice(
+                [make.dump(make.extras())] * 30 + PADDED_OBJECTS + NOT_OBJECTS
+            ),
             **make.notice(),
         }
         for doc_id in doc_ids
@@ -281,9 +305,12 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
             "upload_id": upload_id,
             "received_at": at(upload_id),
             "db_name": make.choice(["compras", "compras", "Compras", "a-b", "a", ""]),
-            "collection_name": make.choice(["avisos_bruto"] * 4 + ["c", "b-c", "revisão 1", "../x", "007", "", "n" * 300]),
+            "collection_name": make.choice(
+                ["avisos_bruto"] * 4 + ["c", "b-c", "revisão 1", "../x", "007", "", "n" * 300]
+            ),
             "payload": make.payload(
-                make.choice([make.raw_record, make.flat_record]), make.choice(["envelope", "array", "record"])
+                make.choice([make.raw_record, make.flat_record]),
+                make.choice(["envelope", "array", "record"]),
             ),
         }
         for upload_id in range(100)
@@ -298,7 +325,11 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
         }
         for response_id in range(40)
     ]
-    filters = [(text, max_rows) for text in FILTERS for max_rows in (make.choice([0, None]), make.choice([1, 7]))]
+    filters = [
+        (text, max_rows)
+        for text in FILTERS
+        for max_rows in (make.choice([0, None]), make.choice([1, 7]))
+    ]
     filters += [("{}", -1), ("{}", 1100), ('{"srp":null}', 2**31 - 1)]
     universities = [make.university() for _ in range(400)]
     return {
@@ -308,7 +339,8 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
         "notice_patches": make.requests(900),
         "notice_deletions": make.requests(200),
         "saved_filters": [
-            {"filter_id": i, "filter_json": text, "max_rows": n} for i, (text, n) in enumerate(filters)
+            {"filter_id": i, "filter_json": text, "max_rows": n}
+            for i, (text, n) in enumerate(filters)
         ],
         "university_responses": responses,
         "universities": universities + universities[:30],

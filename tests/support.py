@@ -68,12 +68,16 @@ def document(doc_id: int, key: str | None, **fields) -> dict:
 
 def page(page_id: int, records: list, minute: float = 0, **columns) -> dict:
     answer = {"http_status": 200, "payload": json.dumps({"data": records})}
-    return {"page_id": page_id, "run_id": 1, "fetched_at": at(minute), "pagina": 1} | answer | columns
+    return (
+        {"page_id": page_id, "run_id": 1, "fetched_at": at(minute), "pagina": 1} | answer | columns
+    )
 
 
 def request(request_id: int, key: str | None, new_data: object = None, minute: float = 0) -> dict:
     text = json.dumps(new_data) if isinstance(new_data, dict) else new_data
-    return {"request_id": request_id, "requested_at": at(minute), "notice_key": key, "new_data": text}
+    return {
+        "request_id": request_id, "requested_at": at(minute), "notice_key": key, "new_data": text
+    }
 
 
 def rows_of(df: DataFrame) -> list[dict]:

@@ -34,7 +34,9 @@ def test_updates_equal_single_calls_in_every_column(spark, data_dir, collection)
     table = collection(read_table(spark, data_dir, "stored_notices"))
     patches = read_table(spark, data_dir, "notice_patches")
     changes.apply_updates(table, patches)
-    expected = brute_force.replay(table_rows(data_dir, "stored_notices"), table_rows(data_dir, "notice_patches"), [])
+    expected = brute_force.replay(
+        table_rows(data_dir, "stored_notices"), table_rows(data_dir, "notice_patches"), []
+    )
     assert comparable(rows_of(table.read())) == comparable(expected)
     assert comparable(rows_of(update_by_key(table.read(), patches))) == comparable(expected)
 
@@ -42,15 +44,21 @@ def test_updates_equal_single_calls_in_every_column(spark, data_dir, collection)
 def test_a_change_log_equals_single_calls_in_every_column(spark, data_dir, collection):
     table = collection(read_table(spark, data_dir, "stored_notices"))
     changes.apply_change_log(table, *[read_table(spark, data_dir, log) for log in LOGS])
-    expected = brute_force.replay(*[table_rows(data_dir, name) for name in ["stored_notices", *LOGS]])
+    expected = brute_force.replay(
+        *[table_rows(data_dir, name) for name in ["stored_notices", *LOGS]]
+    )
     assert comparable(rows_of(table.read())) == comparable(expected)
 
 
 def test_updated_notices_are_returned_flat(spark, awkward_dir):
-    expected = brute_force.replay(table_rows(awkward_dir, "stored_notices"), table_rows(awkward_dir, "notice_patches"), [])
+    expected = brute_force.replay(
+        table_rows(awkward_dir, "stored_notices"), table_rows(awkward_dir, "notice_patches"), []
+    )
     found = queries.update_notices(spark, awkward_dir)
     flat = [row | (row["orgaoEntidade"] or {}) | (row["unidadeOrgao"] or {}) for row in expected]
-    assert_same_rows(rows_of(found), [{name: row.get(name) for name in found.columns} for row in flat])
+    assert_same_rows(
+        rows_of(found), [{name: row.get(name) for name in found.columns} for row in flat]
+    )
 
 
 def test_untyped_updates_create_parents_and_keep_siblings(spark, data_dir):
@@ -86,13 +94,17 @@ def test_updates_report_outcomes_and_quarantine_what_they_skip(spark, collection
         request(4, "a", {}),
     ]
     counts = changes.apply_updates(table, frame(spark, "notice_patches", patches * 2))
-    assert counts == {"rows": 2, "rejects": 3, "patch_outcomes": 4, "found": 2, "not_found": 1, "invalid": 1}
+    assert counts == {
+        "rows": 2, "rejects": 3, "patch_outcomes": 4, "found": 2, "not_found": 1, "invalid": 1
+    }
     assert sorted((r.source_id, r.reason, r.content) for r in table.rejects().collect()) == [
         (1, "key_is_fixed", '{"numeroControlePNCP":"b"}'),
         (1, "mistyped", '{"situacaoCompraNome":7}'),
         (2, "not_an_object", "{broken"),
     ]
-    assert sorted((r.doc_id, r.objetoCompra) for r in table.read().collect()) == [(1, "new"), (2, None)]
+    assert sorted(
+        (r.doc_id, r.objetoCompra) for r in table.read().collect()
+    ) == [(1, "new"), (2, None)]
 
 
 def test_a_restart_applies_no_deletion_twice(spark, collection):
@@ -101,7 +113,9 @@ def test_a_restart_applies_no_deletion_twice(spark, collection):
     assert changes.apply_deletions(table, frame(spark, "notice_deletions", first))["removed"] == 1
     assert changes.apply_deletions(table, frame(spark, "notice_deletions", first)) == {}
     later = frame(spark, "notice_deletions", [*first, request(3, "a")])
-    assert changes.apply_change_log(table, frame(spark, "notice_patches", []), later)["removed"] == 1
+    assert changes.apply_change_log(
+        table, frame(spark, "notice_patches", []), later
+    )["removed"] == 1
     assert sorted(row.doc_id for row in table.read().collect()) == [2, 3]
     assert table.read().dtypes == table.initial.dtypes
 
@@ -115,7 +129,9 @@ def test_a_run_that_fails_at_the_end_leaves_the_collection_readable(spark, colle
         "update": lambda: changes.apply_updates(table, patches),
         "delete": lambda: changes.apply_deletions(table, deletions),
         "replay": lambda: changes.apply_change_log(table, patches, deletions),
-        "merge": lambda: merges.merge_raw(table, frame(spark, "notice_pages", [page(1, [{KEY: "a"}])])),
+        "merge": lambda: merges.merge_raw(
+            table, frame(spark, "notice_pages", [page(1, [{KEY: "a"}])])
+        ),
         "compact": lambda: merges.compact(table),
     }
     before = rows_of(table.read())
@@ -127,17 +143,27 @@ def test_a_run_that_fails_at_the_end_leaves_the_collection_readable(spark, colle
 
 
 def test_keyed_operators_work_on_a_refined_table_and_its_renamed_key(spark):
-    refined = refine_notices(frame(spark, "stored_notices", [document(1, "a"), document(2, "b")]), "doc_id")
-    requests = frame(spark, "notice_patches", [request(1, "a", {"status": "x", "other": 1}), request(2, "c")])
+    refined = refine_notices(
+        frame(spark, "stored_notices", [document(1, "a"), document(2, "b")]), "doc_id"
+    )
+    requests = frame(
+        spark, "notice_patches", [request(1, "a", {"status": "x", "other": 1}), request(2, "c")]
+    )
     updated = update_by_key(refined, requests, key="id", schema=schemas.REFINED)
     assert {row.id: row.status for row in updated.collect()} == {"a": "x", "b": None}
     assert [row.id for row in delete_by_key(refined, requests, key="id").collect()] == ["b"]
-    assert {r.notice_key: r.matched for r in change_outcomes(refined, requests, "id").collect()} == {"a": True, "c": False}
+    assert {
+        r.notice_key: r.matched for r in change_outcomes(refined, requests, "id").collect()
+    } == {"a": True, "c": False}
 
 
 def test_upserting_twice_equals_upserting_once(spark):
-    stored = spark.createDataFrame([("a", 0), ("a", 0), ("b", 0), ("b", 0), (None, 0)], "k string, v int")
-    incoming = spark.createDataFrame([("a", 1, 1), ("a", None, 2), ("c", 3, 3), (None, 4, 4)], "k string, v int, t int")
+    stored = spark.createDataFrame(
+        [("a", 0), ("a", 0), ("b", 0), ("b", 0), (None, 0)], "k string, v int"
+    )
+    incoming = spark.createDataFrame(
+        [("a", 1, 1), ("a", None, 2), ("c", 3, 3), (None, 4, 4)], "k string, v int, t int"
+    )
     once = upsert_by_key(stored, incoming, ["k"], ["t"])
     assert sorted(map(tuple, once.collect()), key=str) == [
         ("a", None, "updated"),
@@ -151,15 +177,26 @@ def test_upserting_twice_equals_upserting_once(spark):
 
 
 def test_a_raw_merge_keeps_unknown_members_and_numbers_new_rows(spark, crowded, collection):
-    table = collection([document(5, "a", extra_json='{"old":1}'), document(9, "a"), document(7, None)])
+    table = collection(
+        [document(5, "a", extra_json='{"old":1}'), document(9, "a"), document(7, None)]
+    )
     winner = {KEY: "a", "x": [1], "unidadeOrgao": {"ufSigla": "PE", "nomeUnidade": "U"}}
-    rows = [page(1, [winner, {KEY: "z"}, {KEY: 4}], minute=2), page(2, [{KEY: "a"}, {KEY: "y"}], minute=1)]
+    rows = [
+        page(1, [winner, {KEY: "z"}, {KEY: 4}], minute=2),
+        page(2, [{KEY: "a"}, {KEY: "y"}], minute=1),
+    ]
     pages = frame(spark, "notice_pages", rows)
-    assert merges.merge_raw(table, pages) == {"rows": 4, "rejects": 1, "inserted": 2, "updated": 1, "kept": 1}
+    assert merges.merge_raw(table, pages) == {
+        "rows": 4, "rejects": 1, "inserted": 2, "updated": 1, "kept": 1
+    }
     merged = comparable(rows_of(table.read().drop("action")))
-    assert {doc_id: row[KEY] for doc_id, row in merged.items()} == {5: "a", 7: None, 10: "y", 11: "z"}
+    assert {doc_id: row[KEY] for doc_id, row in merged.items()} == {
+        5: "a", 7: None, 10: "y", 11: "z"
+    }
     assert merged[5]["extra_json"] == {"x": [1], "unidadeOrgao": {"nomeUnidade": "U"}}
-    assert [(r.reason, json.loads(r.content)) for r in table.rejects().collect()] == [("no_key", {KEY: 4})]
+    assert [
+        (r.reason, json.loads(r.content)) for r in table.rejects().collect()
+    ] == [("no_key", {KEY: 4})]
     assert merges.merge_raw(table, pages)["inserted"] == 0
     assert comparable(rows_of(table.read().drop("action"))) == merged
 
@@ -174,7 +211,9 @@ def test_a_second_university_merge_changes_only_the_action(spark, awkward_dir, c
     table = collection(flatten_universities(read_table(spark, awkward_dir, "universities")))
     results = []
     for _ in range(2):
-        universities.merge_universities(table, read_table(spark, awkward_dir, "university_responses"))
+        universities.merge_universities(
+            table, read_table(spark, awkward_dir, "university_responses")
+        )
         results.append(rows_of(table.read().drop("action")))
     assert_same_rows(*results)
 
@@ -200,7 +239,9 @@ def test_every_checked_document_lands_in_exactly_one_part(spark, awkward_dir, ta
 def test_relational_tables_are_not_published_with_a_dangling_reference(spark, table):
     stored = frame(spark, "stored_notices", [document(1, "a", orgaoEntidade={"cnpj": "1"})])
     no_agencies = publishing.agency_table(stored).limit(0)
-    with mock.patch.object(publishing, "agency_table", return_value=no_agencies), pytest.raises(ValueError):
+    with mock.patch.object(
+        publishing, "agency_table", return_value=no_agencies
+    ), pytest.raises(ValueError):
         publishing.write_relational(stored, table)
     assert table.versions() == []
     assert publishing.write_relational(stored, table) == {"agencies": 1, "rows": 1}

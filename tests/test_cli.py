@@ -31,25 +31,27 @@ def test_loads(run):
 
 
 def test_a_collection_is_adopted_changed_searched_and_exported(spark, run, tmp_path):
-    assert run("update {out}/notices {notice_patches} --adopt {stored_notices}")["rows"] == 1200
-    deleted = run("delete {out}/notices {notice_deletions}")
+    assert run("update {notice_patches} {out}/notices --adopt {stored_notices}")["rows"] == 1200
+    deleted = run("delete {notice_deletions} {out}/notices")
     assert deleted["rows"] == 1200 - deleted["removed"]
-    assert run("replay {out}/notices {notice_patches} {notice_deletions}") == {}
-    assert run("insert {out}/fresh {notice_pages}")["rows"] > 0
-    assert run("merge {out}/notices {notice_pages}")["inserted"] > 0
+    assert run("replay {notice_patches} {notice_deletions} {out}/notices") == {}
+    assert run("insert {notice_pages} {out}/fresh")["rows"] > 0
+    assert run("merge {notice_pages} {out}/notices")["inserted"] > 0
     n_notices = run("compact {out}/notices")["rows"]
     assert run("export {out}/notices {out}/export") == {"rows": n_notices}
     assert run("find {out}/notices {out}/found --limit 3 --where", '{"srp": true}') == {"rows": 3}
-    stages = run("refresh n1 {out}/notices {out}/refined {notice_pages} {notice_patches} {notice_deletions}")
+    stages = run(
+        "refresh n1 {notice_pages} {notice_patches} {notice_deletions} {out}/notices {out}/refined"
+    )
     assert read_collection(spark, f"{tmp_path}/refined").count() == stages["raw"]["rows"]
 
 
 def test_fetching_then_loading(run, monkeypatch):
     monkeypatch.setattr(cli, "_service", lambda given: test_fetching.service())
-    assert run("fetch-pages https://service.invalid {out}/pages 1 --last-page 2") == {"rows": 2}
+    assert run("fetch-pages https://service.invalid 1 {out}/pages --last-page 2") == {"rows": 2}
     assert run("fetch-missing https://service.invalid {out}/pages") == {"rows": 3}
     assert run("load-raw {out}/pages {out}/raw") == {"rows": 0, "rejects": 0}
-    assert run("fetch-universities https://service.invalid {out}/lists Brazil Chile") == {"rows": 2}
+    assert run("fetch-universities https://service.invalid Brazil Chile {out}/lists") == {"rows": 2}
 
 
 def test_a_missing_source_fails_the_run(run):

@@ -20,7 +20,9 @@ from tests.support import document, frame, table_rows
 
 CUTOFF = date(2025, 10, 1)
 # Made-up purchases, each with its modality and typical value.
-PURCHASES = [("pneus de caminhão", 6, 1e5), ("merenda escolar", 8, 1e3), ("ponte de concreto", 4, 1e7)]
+PURCHASES = [
+    ("pneus de caminhão", 6, 1e5), ("merenda escolar", 8, 1e3), ("ponte de concreto", 4, 1e7)
+]
 
 
 def cnpj(row: dict) -> str | None:
@@ -32,12 +34,19 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
     for row in table_rows(data_dir, "stored_notices"):
         for group in [("state", (row["unidadeOrgao"] or {}).get("ufSigla")), ("all", None)]:
             groups.setdefault(group, []).append(row)
-    found = {(row.level, row.uf): row for row in queries.approx_distinct_counts(spark, data_dir).collect()}
+    found = {
+        (row.level, row.uf): row
+        for row in queries.approx_distinct_counts(spark, data_dir).collect()
+    }
     assert found.keys() == groups.keys()
     for group, rows in groups.items():
         assert found[group].n_docs == len(rows)
-        assert found[group].approx_notices == pytest.approx(len({r[KEY] for r in rows} - {None}), rel=0.05)
-        assert found[group].approx_agencies == pytest.approx(len(set(map(cnpj, rows)) - {None}), rel=0.05)
+        assert found[group].approx_notices == pytest.approx(
+            len({r[KEY] for r in rows} - {None}), rel=0.05
+        )
+        assert found[group].approx_agencies == pytest.approx(
+            len(set(map(cnpj, rows)) - {None}), rel=0.05
+        )
 
 
 def test_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
@@ -45,8 +54,12 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
     for row in brute_force.current(table_rows(data_dir, "stored_notices")):
         if row[VALUE] is not None:
             values.setdefault(row[MODALITY], []).append(row[VALUE])
-    found = {row[MODALITY]: row for row in queries.approx_value_quantiles(spark, data_dir).collect()}
-    assert {code: row.n_values for code, row in found.items()} == {code: len(v) for code, v in values.items()}
+    found = {
+        row[MODALITY]: row for row in queries.approx_value_quantiles(spark, data_dir).collect()
+    }
+    assert {code: row.n_values for code, row in found.items()} == {
+        code: len(v) for code, v in values.items()
+    }
     for code, group in values.items():
         group.sort()
         for name, share in [("p50", 0.5), ("p90", 0.9), ("p99", 0.99)]:
@@ -66,12 +79,19 @@ def assert_frequent(found, counts: Counter):
 
 def test_frequent_agencies(spark, data_dir):
     agencies = map(cnpj, table_rows(data_dir, "stored_notices"))
-    assert_frequent(queries.approx_frequent_agencies(spark, data_dir), Counter(a for a in agencies if a is not None))
+    assert_frequent(
+        queries.approx_frequent_agencies(spark, data_dir),
+        Counter(a for a in agencies if a is not None),
+    )
 
 
 def test_frequent_agencies_among_more_than_the_summary_can_hold(spark):
-    agency = F.expr("CASE WHEN id % 3 = 0 THEN 0 WHEN id % 66 = 1 THEN 1 WHEN id % 210 = 2 THEN 2 ELSE id END")
-    stored = spark.range(200_000).select(F.struct(agency.cast("string").alias("cnpj")).alias("orgaoEntidade"))
+    agency = F.expr(
+        "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 66 = 1 THEN 1 WHEN id % 210 = 2 THEN 2 ELSE id END"
+    )
+    stored = spark.range(200_000).select(
+        F.struct(agency.cast("string").alias("cnpj")).alias("orgaoEntidade")
+    )
     counts = Counter(dict(stored.groupBy("orgaoEntidade.cnpj").count().collect()))
     assert_frequent(estimates.frequent_agencies(stored), counts)
 
@@ -93,35 +113,50 @@ def test_a_full_key_summary_stays_below_one_percent_of_false_alarms(spark):
 
     summary = add_keys(summarize_keys(keys(0, 30_000), "key", 50_000), keys(30_000, 50_000), "key")
     assert with_maybe_stored(keys(0, 50_000), "key", summary).where("NOT maybe_stored").count() == 0
-    assert with_maybe_stored(keys(50_000, 100_000), "key", summary).where("maybe_stored").count() < 500
+    assert with_maybe_stored(
+        keys(50_000, 100_000), "key", summary
+    ).where("maybe_stored").count() < 500
 
 
 def made_up_notices(n: int = 300) -> list[dict]:
     chance, rows = random.Random(4), []
     for i in range(n):
         purchase, modality, value = PURCHASES[i % 3]
+        spelled = chance.choice([purchase, purchase.upper()])
         fields = {
-            DESCRIPTION: f"{chance.choice([purchase, purchase.upper()])} para o setor {chance.randrange(99)}",
+            DESCRIPTION: f"{spelled} para o setor {chance.randrange(99)}",
             MODALITY: modality,
             VALUE: value * chance.uniform(0.5, 2),
             PUBLISHED: "2025-09-30T23:59:00" if i < n * 0.8 else "2025-10-01T00:00:00",
         }
         rows.append(document(i, f"k{i}", **fields))
-    odd = [{}, {DESCRIPTION: " ", VALUE: -1.0, PUBLISHED: "2025-02-30"}, {DESCRIPTION: "9" * 400, VALUE: 0.0}]
+    odd = [
+        {},
+        {DESCRIPTION: " ", VALUE: -1.0, PUBLISHED: "2025-02-30"},
+        {DESCRIPTION: "9" * 400, VALUE: 0.0},
+    ]
     return rows + [document(n + i, f"odd{i}", **fields) for i, fields in enumerate(odd)]
 
 
 def test_modality_beats_the_commonest_code_on_held_out_notices(spark, sample_dir, tmp_path):
-    found = models.learn_modality(read_table(spark, sample_dir, "stored_notices"), CUTOFF, str(tmp_path)).collect()
-    accuracy = statistics.mean(row.actual == row.predicted for row in found if row.actual is not None)
+    found = models.learn_modality(
+        read_table(spark, sample_dir, "stored_notices"), CUTOFF, str(tmp_path)
+    ).collect()
+    accuracy = statistics.mean(
+        row.actual == row.predicted for row in found if row.actual is not None
+    )
     report = json.loads((tmp_path / "report.json").read_text())
     assert report["accuracy"] == pytest.approx(accuracy)
     assert accuracy >= report["baseline_accuracy"] + 0.2
 
 
 def test_value_beats_the_median_on_held_out_notices(spark, sample_dir, tmp_path):
-    found = models.learn_value(read_table(spark, sample_dir, "stored_notices"), CUTOFF, str(tmp_path)).collect()
-    error = statistics.mean(abs(math.log10(row.predicted / row.actual)) for row in found if (row.actual or 0) > 0)
+    found = models.learn_value(
+        read_table(spark, sample_dir, "stored_notices"), CUTOFF, str(tmp_path)
+    ).collect()
+    error = statistics.mean(
+        abs(math.log10(row.predicted / row.actual)) for row in found if (row.actual or 0) > 0
+    )
     report = json.loads((tmp_path / "report.json").read_text())
     assert report["error"] == pytest.approx(error)
     assert error <= report["baseline_error"] * 0.7
@@ -129,37 +164,56 @@ def test_value_beats_the_median_on_held_out_notices(spark, sample_dir, tmp_path)
 
 @pytest.mark.parametrize(
     ("learn", "predict", "target", "wrong"),
-    [(models.learn_modality, models.predict_modality, MODALITY, 99), (models.learn_value, models.estimate_value, VALUE, 1e-9)],
+    [
+        (models.learn_modality, models.predict_modality, MODALITY, 99),
+        (models.learn_value, models.estimate_value, VALUE, 1e-9),
+    ],
     ids=["modality", "value"],
 )
-def test_held_out_answers_are_unused_and_a_saved_model_repeats_itself(spark, tmp_path, learn, predict, target, wrong):
+def test_held_out_answers_are_unused_and_a_saved_model_repeats_itself(
+    spark, tmp_path, learn, predict, target, wrong
+):
     rows = made_up_notices()
     stored = frame(spark, "stored_notices", rows)
-    predicted = {row[KEY]: row.predicted for row in learn(stored, CUTOFF, str(tmp_path / "a")).collect()}
+    predicted = {
+        row[KEY]: row.predicted for row in learn(stored, CUTOFF, str(tmp_path / "a")).collect()
+    }
     assert predicted.keys() == {row[KEY] for row in rows[240:]}
     assert all(0 < value < math.inf for value in predicted.values())
     assert all(1 / 3 < predicted[row[KEY]] / row[target] < 3 for row in rows[240:300])
 
-    falsified = frame(spark, "stored_notices", rows[:240] + [row | {target: wrong} for row in rows[240:]])
+    falsified = frame(
+        spark, "stored_notices", rows[:240] + [row | {target: wrong} for row in rows[240:]]
+    )
     relearned = learn(falsified, CUTOFF, str(tmp_path / "b")).collect()
     assert {row[KEY]: row.predicted for row in relearned} == pytest.approx(predicted)
-    reloaded = predict(stored.where("doc_id >= 240"), models.load_model(str(tmp_path / "a"))).collect()
+    reloaded = predict(
+        stored.where("doc_id >= 240"), models.load_model(str(tmp_path / "a"))
+    ).collect()
     assert {row[KEY]: row.predicted for row in reloaded} == pytest.approx(predicted)
 
 
-@pytest.mark.parametrize("learn", [models.learn_modality, models.learn_value], ids=["modality", "value"])
+@pytest.mark.parametrize(
+    "learn", [models.learn_modality, models.learn_value], ids=["modality", "value"]
+)
 def test_predictions_are_null_only_without_training_rows(spark, tmp_path, learn):
     later = document(1, "later")
     bare = document(2, "bare", **{MODALITY: 6, VALUE: 6.0, PUBLISHED: "2025-01-01"})
-    assert learn(frame(spark, "stored_notices", [later]), CUTOFF, str(tmp_path)).first().predicted is None
-    assert learn(frame(spark, "stored_notices", [later, bare]), CUTOFF, str(tmp_path)).first().predicted == pytest.approx(6)
+    assert learn(
+        frame(spark, "stored_notices", [later]), CUTOFF, str(tmp_path)
+    ).first().predicted is None
+    assert learn(
+        frame(spark, "stored_notices", [later, bare]), CUTOFF, str(tmp_path)
+    ).first().predicted == pytest.approx(6)
 
 
 def test_topics_recover_the_purchases_also_for_unseen_notices(spark, tmp_path):
     stored = frame(spark, "stored_notices", made_up_notices())
     learned = models.learn_topics(stored.where("doc_id >= 60"), str(tmp_path), n_topics=3).collect()
     assert {row.topic for row in learned if row[KEY].startswith("odd")} == {None}
-    unseen = models.assign_topics(stored.where("doc_id < 60"), models.load_model(str(tmp_path))).collect()
+    unseen = models.assign_topics(
+        stored.where("doc_id < 60"), models.load_model(str(tmp_path))
+    ).collect()
     assert len({row.topic for row in unseen}) == 3
     for row in unseen:
         assert PURCHASES[int(row[KEY][1:]) % 3][0].split()[0] in row.typical_words.split(", ")

@@ -46,11 +46,15 @@ def service(is_well: bool = True, **options) -> Service:
         session.mount("https://", Echo(is_well))
         return session
 
-    return Service("https://service.invalid/search", connections=3, open_session=open_session, **options)
+    return Service(
+        "https://service.invalid/search", connections=3, open_session=open_session, **options
+    )
 
 
 def test_only_given_parameters_are_sent_with_a_timeout(spark, table):
-    assert extraction.land_notice_pages(extraction.search_range(spark, 7, SEARCH, 2, 4, 50), service(), table) == 3
+    assert extraction.land_notice_pages(
+        extraction.search_range(spark, 7, SEARCH, 2, 4, 50), service(), table
+    ) == 3
     for row in table.read().collect():
         sent = json.loads(row.payload)
         assert sent["query"] == (
@@ -63,21 +67,29 @@ def test_only_given_parameters_are_sent_with_a_timeout(spark, table):
 @pytest.mark.parametrize(("page", "error"), [(2, "HTTPError"), (3, "Timeout")])
 def test_errors_fail_the_job_and_land_nothing(spark, table, page, error):
     with pytest.raises(Exception, match=error):
-        extraction.land_notice_pages(extraction.search_range(spark, 1, SEARCH, page, page), service(False), table)
+        extraction.land_notice_pages(
+            extraction.search_range(spark, 1, SEARCH, page, page), service(False), table
+        )
     assert table.versions() == []
 
 
 def test_landed_failures_are_found_and_fetched_again(spark, table):
     first_try = extraction.search_range(spark, 1, SEARCH, 1, 4)
     extraction.land_notice_pages(first_try, service(False, raise_errors=False), table)
-    assert {row.pagina: row.http_status for row in table.read().collect()} == {1: 200, 2: 503, 3: None, 4: 200}
-    assert extraction.land_notice_pages(extraction.ranges_to_resume(table.read()), service(), table) == 3
+    assert {
+        row.pagina: row.http_status for row in table.read().collect()
+    } == {1: 200, 2: 503, 3: None, 4: 200}
+    assert extraction.land_notice_pages(
+        extraction.ranges_to_resume(table.read()), service(), table
+    ) == 3
     assert extraction.missing_pages(table.read()).count() == 0
     assert sorted(row.page_id for row in table.read().collect()) == list(range(1, 8))
 
 
 def test_each_country_is_asked_for_once_and_encoded(spark, table):
-    countries = spark.createDataFrame([("Côte d'Ivoire",), ("A & B",), ("A & B",), (None,)], "asked_country string")
+    countries = spark.createDataFrame(
+        [("Côte d'Ivoire",), ("A & B",), ("A & B",), (None,)], "asked_country string"
+    )
     assert extraction.land_university_lists(countries, service(), table) == 2
     queries = {json.loads(row.payload)["query"] for row in table.read().collect()}
     assert queries == {"country=C%C3%B4te+d%27Ivoire", "country=A+%26+B"}
@@ -89,4 +101,6 @@ def test_a_page_range_must_run_forward(spark):
 
 
 def test_the_default_session_retries_a_busy_service():
-    assert retrying_session().get_adapter("https://service.invalid").max_retries.is_retry("GET", 429)
+    assert retrying_session().get_adapter(
+        "https://service.invalid"
+    ).max_retries.is_retry("GET", 429)

@@ -15,7 +15,9 @@ from tests.support import rows_of
 
 NAMES = st.sampled_from(["a", "b", "A", "", "a b", 'q"', "é"])
 JSON_VALUES = st.recursive(
-    st.none() | st.booleans() | st.integers(-(2**62), 2**62) | st.floats(-1e9, 1e9) | st.text(max_size=4),
+    st.none() | st.booleans() | st.integers(-(2**62), 2**62) | st.floats(-1e9, 1e9) | st.text(
+        max_size=4
+    ),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(NAMES, inner, max_size=3),
     max_leaves=8,
 )
@@ -30,7 +32,9 @@ def test_only_exactly_one_valid_value_is_parsed(spark):
     invalid = [None, "", " ", "{} x", "{}{}", "{}]", "[1],[2]", "1 2", "1,2", "[1", '"a', "[1,]"]
     invalid += ["{'a':1}", '{"a":NaN}', '{"a":01}', '"line\nbreak"', "﻿{}", "{a:1}", "/**/1"]
     valid = ["{}", " [ ]\n", "null", "0", '""', '{"a":[1,{"b":null}]}']
-    assert evaluate(spark, invalid + valid, F.isnotnull("value")) == [False] * len(invalid) + [True] * len(valid)
+    assert evaluate(
+        spark, invalid + valid, F.isnotnull("value")
+    ) == [False] * len(invalid) + [True] * len(valid)
 
 
 @pytest.mark.parametrize(
@@ -67,13 +71,23 @@ def test_json_types(spark):
 
 
 def test_other_members_keep_unknown_leaves_under_their_parent(spark):
-    record = {"objetoCompra": 1, "x": None, "orgaoEntidade": {"cnpj": "1"}, "unidadeOrgao": {"n": [1]}}
-    [others] = evaluate(spark, [json.dumps(record)], F.to_json(J.other_members("value", schemas.NOTICE)))
+    record = {
+        "objetoCompra": 1, "x": None, "orgaoEntidade": {"cnpj": "1"}, "unidadeOrgao": {"n": [1]}
+    }
+    [others] = evaluate(
+        spark, [json.dumps(record)], F.to_json(J.other_members("value", schemas.NOTICE))
+    )
     assert json.loads(others) == {"x": None, "unidadeOrgao": {"n": [1]}}
 
 
 @settings(max_examples=8, deadline=None, database=None)
-@given(st.lists(st.tuples(JSON_VALUES, st.lists(NAMES, min_size=1, max_size=4), JSON_VALUES), min_size=30, max_size=30))
+@given(
+    st.lists(
+        st.tuples(JSON_VALUES, st.lists(NAMES, min_size=1, max_size=4), JSON_VALUES),
+        min_size=30,
+        max_size=30,
+    )
+)
 def test_set_member_agrees_with_editing_a_dict(spark, cases):
     rows = [(json.dumps(old), steps, json.dumps(new)) for old, steps, new in cases]
     df = spark.createDataFrame(rows, "old string, steps array<string>, new string")

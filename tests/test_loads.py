@@ -65,15 +65,21 @@ def test_loading_twice_appends_again_under_new_ids(spark, table):
 
 
 @pytest.mark.parametrize(("dispute_mode", "found"), [(None, 1), (0, 1), (1, 0)])
-def test_dispute_mode_zero_is_a_filter_and_an_empty_batch_writes_nothing(spark, table, dispute_mode, found):
+def test_dispute_mode_zero_is_a_filter_and_an_empty_batch_writes_nothing(
+    spark, table, dispute_mode, found
+):
     search = NoticeSearch("20251231", "20251231", 6, dispute_mode)
-    assert loads.load_refined(frame(spark, "notice_pages", [page(1, [NOTICE])]), table, search)["rows"] == found
+    assert loads.load_refined(
+        frame(spark, "notice_pages", [page(1, [NOTICE])]), table, search
+    )["rows"] == found
     assert bool(os.listdir(table.path)) == bool(found)
 
 
 def test_pages_of_a_search_are_disjoint_and_cover_it(spark, table):
     pages = frame(spark, "notice_pages", [page(n, [NOTICE] * 4) for n in range(2)])
-    assert [loads.load_refined_page(pages, table, page=n, size=3) for n in (1, 2, 3, 4)] == [3, 3, 2, 0]
+    assert [
+        loads.load_refined_page(pages, table, page=n, size=3) for n in (1, 2, 3, 4)
+    ] == [3, 3, 2, 0]
     assert table.read().select("page_id", "pos").distinct().count() == 8
 
 
@@ -117,7 +123,9 @@ def test_a_stopped_backfill_resumes_without_loss_or_doubles(spark, awkward_dir,
     at_once = Table(spark, f"{table.path}-at-once")
     loads.load_refined(pages, at_once)
     assert [version.name for version in restarted.versions()][: stop_at - 1] == finished
-    assert_same_rows(rows_of(restarted.read().drop("document_id")), rows_of(at_once.read().drop("document_id")))
+    assert_same_rows(
+        rows_of(restarted.read().drop("document_id")), rows_of(at_once.read().drop("document_id"))
+    )
     assert_same_rows(rows_of(restarted.rejects()), rows_of(at_once.rejects()))
 
 
@@ -145,7 +153,13 @@ def test_each_collection_holds_exactly_its_own_records(spark, awkward_dir, table
 def test_the_three_upload_shapes_store_the_same_record(spark, table):
     shapes = [{"data": [NOTICE]}, [NOTICE], NOTICE]
     rows = [
-        {"upload_id": n, "received_at": at(0), "db_name": "d", "collection_name": "c", "payload": json.dumps(shape)}
+        {
+            "upload_id": n,
+            "received_at": at(0),
+            "db_name": "d",
+            "collection_name": "c",
+            "payload": json.dumps(shape),
+        }
         for n, shape in enumerate(shapes)
     ]
     uploads.store_uploads(frame(spark, "upload_payloads", rows), table)
@@ -157,22 +171,32 @@ def test_answer_files_hold_the_payload_byte_for_byte(spark, table, tmp_path):
     folder = tmp_path / "landed pages"
     answers = frame(spark, "notice_pages", [page(n, [], payload=text) for n, text in texts.items()])
     assert write_answer_files(answers, str(folder), "page_id") == 2
-    assert {f.name: f.read_bytes().decode() for f in folder.iterdir()} == {"-1.json": texts[-1], "2.json": texts[2]}
+    assert {f.name: f.read_bytes().decode() for f in folder.iterdir()} == {
+        "-1.json": texts[-1], "2.json": texts[2]
+    }
     with pytest.raises(FileExistsError):
         write_answer_files(answers, str(folder), "page_id")
     extraction.summarize_answers(read_notice_pages(spark, str(folder), as_files=True), table)
-    assert {row.page_id: row.unreadable_text for row in table.read().collect()} == {-1: None, 2: texts[2]}
+    assert {
+        row.page_id: row.unreadable_text for row in table.read().collect()
+    } == {-1: None, 2: texts[2]}
 
 
 def test_refused_pages_keep_their_text_and_verdict(spark, table):
     pages = [page(1, [NOTICE]), page(2, []), page(3, [], payload="<html>")]
     extraction.check_pages(frame(spark, "notice_pages", pages), table)
-    assert [tuple(r) for r in table.rejects().collect()] == [("notice_pages", 3, None, "bad_json", "<html>")]
+    assert [tuple(r) for r in table.rejects().collect()] == [
+        ("notice_pages", 3, None, "bad_json", "<html>")
+    ]
 
 
 def test_exported_lines_are_the_complete_documents(spark, awkward_dir, tmp_path):
-    publishing.export_documents(read_table(spark, awkward_dir, "stored_notices"), str(tmp_path / "out"))
-    lines = [line for f in (tmp_path / "out").glob("part-*") for line in f.read_bytes().splitlines()]
+    publishing.export_documents(
+        read_table(spark, awkward_dir, "stored_notices"), str(tmp_path / "out")
+    )
+    lines = [
+        line for f in (tmp_path / "out").glob("part-*") for line in f.read_bytes().splitlines()
+    ]
     expected = {}
     for row in table_rows(awkward_dir, "stored_notices"):
         extra = brute_force.parse(row["extra_json"])
@@ -183,14 +207,24 @@ def test_exported_lines_are_the_complete_documents(spark, awkward_dir, tmp_path)
 
 
 def test_written_envelopes_hold_the_current_notices_in_order(spark, crowded, awkward_dir, tmp_path):
-    publishing.write_pages(read_table(spark, awkward_dir, "stored_notices"), str(tmp_path / "out"), size=7)
-    envelopes = [json.loads(line) for f in (tmp_path / "out").glob("part-*") for line in f.read_bytes().splitlines()]
+    publishing.write_pages(
+        read_table(spark, awkward_dir, "stored_notices"), str(tmp_path / "out"), size=7
+    )
+    envelopes = [
+        json.loads(line)
+        for f in (tmp_path / "out").glob("part-*")
+        for line in f.read_bytes().splitlines()
+    ]
     envelopes.sort(key=lambda envelope: envelope["numeroPagina"])
     current = brute_force.current(table_rows(awkward_dir, "stored_notices"))
-    current.sort(key=lambda row: (row[schemas.PUBLISHED] is None, row[schemas.PUBLISHED] or "", row[KEY]))
+    current.sort(
+        key=lambda row: (row[schemas.PUBLISHED] is None, row[schemas.PUBLISHED] or "", row[KEY])
+    )
     notices = [{name: row[name] for name in schemas.NOTICE.names} for row in current]
     assert [e["data"] for e in envelopes] == [notices[n : n + 7] for n in range(0, len(notices), 7)]
-    assert {(e["totalRegistros"], e["totalPaginas"]) for e in envelopes} == {(len(notices), len(envelopes))}
+    assert {
+        (e["totalRegistros"], e["totalPaginas"]) for e in envelopes
+    } == {(len(notices), len(envelopes))}
 
 
 def flat_university(entry: dict, state: str) -> dict:
@@ -202,9 +236,11 @@ def flat_university(entry: dict, state: str) -> dict:
 
 def test_landed_university_lists_are_loaded_record_by_record(spark, data_dir):
     expected = [
-        {"response_id": answer["response_id"], "pos": pos} | flat_university(record, "state-province")
+        {"response_id": answer["response_id"], "pos": pos}
+        | flat_university(record, "state-province")
         for answer in table_rows(data_dir, "university_responses")
-        if answer["http_status"] == 200 and isinstance(body := brute_force.parse(answer["payload"]), list)
+        if answer["http_status"] == 200
+        and isinstance(body := brute_force.parse(answer["payload"]), list)
         for pos, record in enumerate(body)
         if isinstance(record, dict)
     ]
@@ -214,7 +250,9 @@ def test_landed_university_lists_are_loaded_record_by_record(spark, data_dir):
 
 
 def test_appending_universities_twice_doubles_every_row(spark, data_dir):
-    expected = [flat_university(row, "state_province") for row in table_rows(data_dir, "universities")] * 2
+    expected = [
+        flat_university(row, "state_province") for row in table_rows(data_dir, "universities")
+    ] * 2
     loaded = queries.append_university_table(spark, data_dir)
     assert_same_rows(rows_of(loaded.drop("id")), expected)
     assert loaded.select("id").dropna().distinct().count() == len(expected)
@@ -222,12 +260,16 @@ def test_appending_universities_twice_doubles_every_row(spark, data_dir):
 
 def test_a_load_without_rows_still_creates_the_relational_table(spark, awkward_dir, table):
     responses = read_table(spark, awkward_dir, "university_responses")
-    assert universities.load_universities(responses, "by_country", "entries", table, "Atlantis") == 0
+    assert universities.load_universities(
+        responses, "by_country", "entries", table, "Atlantis"
+    ) == 0
     assert read_catalog_table(spark, "by_country", "entries").count() == 0
     assert table.rejects().count() > 0
     n_loaded = universities.load_universities(responses, "by_country", "entries", table, "Chile")
     loaded = read_catalog_table(spark, "by_country", "entries")
-    assert [tuple(row) for row in loaded.groupBy("country").count().collect()] == [("Chile", n_loaded)]
+    assert [
+        tuple(row) for row in loaded.groupBy("country").count().collect()
+    ] == [("Chile", n_loaded)]
 
 
 def test_an_external_database_is_appended_to(spark):

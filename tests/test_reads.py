@@ -63,7 +63,13 @@ def test_finding_documents(stored, equals, expected):
 
 @pytest.mark.parametrize(
     "equals",
-    [{"orgaoEntidade.cnpj": 180}, {"codigoModoDisputa": "0"}, {"codigoModoDisputa": False}, {"codigoModoDisputa": 0.5}, {"n": [18]}],
+    [
+        {"orgaoEntidade.cnpj": 180},
+        {"codigoModoDisputa": "0"},
+        {"codigoModoDisputa": False},
+        {"codigoModoDisputa": 0.5},
+        {"n": [18]},
+    ],
     ids=str,
 )
 def test_a_value_of_the_wrong_type_is_refused(stored, equals):
@@ -72,7 +78,11 @@ def test_a_value_of_the_wrong_type_is_refused(stored, equals):
 
 
 def test_optional_search_parameters_test_nothing_when_absent(stored):
-    for optional, value in [(filters.filter_dispute_mode, 0), (filters.filter_state, "PE"), (filters.filter_municipality, "1")]:
+    for optional, value in [
+        (filters.filter_dispute_mode, 0),
+        (filters.filter_state, "PE"),
+        (filters.filter_municipality, "1"),
+    ]:
         assert [ids(optional(stored, None)), ids(optional(stored, value))] == [[1, 2, 3], [1]]
     assert ids(filters.filter_modality(stored, 6)) == [1]
     assert ids(filters.filter_publication_range(stored, "20251231", "20251231")) == [1]
@@ -86,35 +96,52 @@ def test_a_search_is_checked_when_it_is_made():
 
 
 def test_limit_zero_means_all_and_a_negative_limit_is_refused(stored):
-    assert [ids(filters.limit_documents(stored, n)) for n in (0, 2, 10**6)] == [[1, 2, 3], [1, 2], [1, 2, 3]]
+    assert [
+        ids(filters.limit_documents(stored, n)) for n in (0, 2, 10**6)
+    ] == [[1, 2, 3], [1, 2], [1, 2, 3]]
     with pytest.raises(ValueError):
         filters.limit_documents(stored, -1)
 
 
 def test_pages_default_to_the_first_ten_and_count_from_one(spark):
-    assert sorted(row.id for row in filters.select_page(spark.range(25), ["id"]).collect()) == list(range(10))
+    assert sorted(
+        row.id for row in filters.select_page(spark.range(25), ["id"]).collect()
+    ) == list(range(10))
     for wrong in ({"page": 0}, {"size": 0}):
         with pytest.raises(ValueError):
             filters.select_page(spark.range(25), ["id"], **wrong)
 
 
 def saved(spark, *rows):
-    listed = [{"filter_id": n, "filter_json": text, "max_rows": limit} for n, (text, limit) in enumerate(rows)]
+    listed = [
+        {"filter_id": n, "filter_json": text, "max_rows": limit}
+        for n, (text, limit) in enumerate(rows)
+    ]
     return frame(spark, "saved_filters", listed)
 
 
 def test_refused_filters_are_listed_with_a_reason(spark, stored):
     refused = saved(spark, ("{}", -1), ("[]", 0), ("{", 0), ('{"n":[18]}', 0))
-    reasons = [row.reason for row in saved_filters.refused_filters(refused).orderBy("filter_id").collect()]
+    reasons = [
+        row.reason for row in saved_filters.refused_filters(refused).orderBy("filter_id").collect()
+    ]
     assert reasons == ["negative_limit", "not_an_object", "not_an_object", "nested_value"]
     assert saved_filters.answer_filters(stored, refused).count() == 0
 
 
 def test_saved_filters_with_more_path_sets_than_one_scan_takes(spark, stored, monkeypatch):
     monkeypatch.setattr(saved_filters, "_PATH_SETS_PER_SCAN", 2)
-    texts = ['{"n":18}', '{"big":9007199254740992}', '{"a\\"b":true}', '{"numeroControlePNCP":null}', "{}"]
+    texts = [
+        '{"n":18}',
+        '{"big":9007199254740992}',
+        '{"a\\"b":true}',
+        '{"numeroControlePNCP":null}',
+        "{}",
+    ]
     answers = saved_filters.answer_filters(stored, saved(spark, *[(text, 1) for text in texts]))
-    assert sorted((row.filter_id, row.doc_id) for row in answers.collect()) == [(0, 1), (1, 2), (2, 1), (3, 3), (4, 1)]
+    assert sorted((row.filter_id, row.doc_id) for row in answers.collect()) == [
+        (0, 1), (1, 2), (2, 1), (3, 3), (4, 1)
+    ]
 
 
 def test_a_search_needs_a_word(stored):
@@ -123,13 +150,25 @@ def test_a_search_needs_a_word(stored):
 
 
 def test_search_parameters_reach_the_parquet_scan(spark, sample_dir):
-    [pushed] = [line for line in plan_of(reads.filter_municipality(spark, sample_dir)).splitlines() if "PushedFilters" in line]
-    for test in ("LessThan(dataPublicacaoPncp,2025-12-32)", "EqualTo(unidadeOrgao.ufSigla,PE)", "EqualTo(codigoModalidadeContratacao,8)"):
+    [pushed] = [
+        line
+        for line in plan_of(reads.filter_municipality(spark, sample_dir)).splitlines()
+        if "PushedFilters" in line
+    ]
+    for test in (
+        "LessThan(dataPublicacaoPncp,2025-12-32)",
+        "EqualTo(unidadeOrgao.ufSigla,PE)",
+        "EqualTo(codigoModalidadeContratacao,8)",
+    ):
         assert test in pushed
 
 
 def test_dashboards_read_only_the_leaves_that_they_use(spark, sample_dir):
-    [read] = [line for line in plan_of(reports.rollup_by_place(spark, sample_dir)).splitlines() if "ReadSchema" in line]
+    [read] = [
+        line
+        for line in plan_of(reports.rollup_by_place(spark, sample_dir)).splitlines()
+        if "ReadSchema" in line
+    ]
     assert "orgaoEntidade:struct<cnpj:string>" in read
     assert schemas.DESCRIPTION not in read
 

@@ -55,12 +55,20 @@ def test_scanning_groups_equals_a_plain_window(spark, skewed, slices):
 
 
 def tasks_with_hot_key(df) -> int:
-    return len({row.task for row in df.withColumn("task", F.spark_partition_id()).collect() if row.key == "hot"})
+    return len(
+        {
+            row.task
+            for row in df.withColumn("task", F.spark_partition_id()).collect()
+            if row.key == "hot"
+        }
+    )
 
 
 def test_a_scanned_hot_key_spans_several_tasks(spark, skewed):
     with configured(spark, {"spark.sql.shuffle.partitions": "16"}):
-        assert tasks_with_hot_key(scan_groups(skewed, ["key"], ["n"], running={"rank": F.lit(1)})) > 3
+        assert tasks_with_hot_key(
+            scan_groups(skewed, ["key"], ["n"], running={"rank": F.lit(1)})
+        ) > 3
 
 
 def test_positions_are_dense_across_slices_and_empty_slices(spark, skewed):
@@ -71,10 +79,14 @@ def test_positions_are_dense_across_slices_and_empty_slices(spark, skewed):
             assert len(numbered) == rows.count()
 
 
-@pytest.mark.parametrize(("first", "last"), [(1, 3), (9_999, 10_000), (10_000, 10_002), (19_999, 30_000)])
+@pytest.mark.parametrize(
+    ("first", "last"), [(1, 3), (9_999, 10_000), (10_000, 10_002), (19_999, 30_000)]
+)
 def test_shallow_and_deep_pages_agree(spark, first, last):
     found = rows_between(spark.range(1, 20_001), ["id"], first, last, "position")
-    assert sorted(map(tuple, found.collect())) == [(n, n) for n in range(first, min(last, 20_000) + 1)]
+    assert sorted(map(tuple, found.collect())) == [
+        (n, n) for n in range(first, min(last, 20_000) + 1)
+    ]
 
 
 def test_top_rows_are_cut_down_before_the_shuffle(skewed):
@@ -90,7 +102,11 @@ def test_quantiles_take_the_value_at_the_rank_rounded_up(skewed):
     for key, value in values.collect():
         groups.setdefault(key, []).append(value)
     expected = [
-        {"key": key, "p50": sorted(v)[-(-len(v) // 2) - 1], "p99": sorted(v)[-(-99 * len(v) // 100) - 1]}
+        {
+            "key": key,
+            "p50": sorted(v)[-(-len(v) // 2) - 1],
+            "p99": sorted(v)[-(-99 * len(v) // 100) - 1],
+        }
         for key, v in groups.items()
     ]
     assert_same_rows(rows_of(quantiles(values, ["key"], "value", {"p50": 50, "p99": 99})), expected)
@@ -98,7 +114,12 @@ def test_quantiles_take_the_value_at_the_rank_rounded_up(skewed):
 
 def test_outliers_need_a_hundred_values(spark):
     rows = [
-        document(1000 * size + n, f"{size}-{n}", codigoModalidadeContratacao=size, valorTotalEstimado=float(n))
+        document(
+            1000 * size + n,
+            f"{size}-{n}",
+            codigoModalidadeContratacao=size,
+            valorTotalEstimado=float(n),
+        )
         for size in (99, 100)
         for n in range(-1, size + 1)
     ]
@@ -108,7 +129,9 @@ def test_outliers_need_a_hundred_values(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, skewed, how):
-    table = spark.createDataFrame([("hot", 1), ("k3", 2), ("absent", 3), (None, 4)], "key string, x int")
+    table = spark.createDataFrame(
+        [("hot", 1), ("k3", 2), ("absent", 3), (None, 4)], "key string, x int"
+    )
     lookup = Lookup(table, ["key"])
     assert not lookup.is_small
     assert_same_rows(rows_of(lookup.join(skewed, how)), rows_of(skewed.join(table, "key", how)))
@@ -131,8 +154,12 @@ def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
     chance = random.Random(5)
     chain = [f"c{n}" for n in chance.sample(range(400), 400)]
     groups = [chain, ["hub"] + [f"h{n}" for n in range(200)], ["x\x00a", "y"], ["x\x00b", "z"]]
-    edges = [*zip(chain, chain[1:]), *[(leaf, group[0]) for group in groups[1:] for leaf in group[1:]]]
+    edges = [
+        *zip(chain, chain[1:]), *[(leaf, group[0]) for group in groups[1:] for leaf in group[1:]]
+    ]
     found = {}
-    for vertex, component in connected_components(spark.createDataFrame(edges * 2, "a string, b string")).collect():
+    for vertex, component in connected_components(
+        spark.createDataFrame(edges * 2, "a string, b string")
+    ).collect():
         found.setdefault(component, []).append(vertex)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups))

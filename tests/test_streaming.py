@@ -34,7 +34,9 @@ def run(spark, awkward_dir, tmp_path, table):
 
         def run_once():
             streams = [read_arrivals(spark, str(tmp_path / name), name, 1) for name in names]
-            start(*streams, *arguments, table, Progress(str(tmp_path / "progress"))).awaitTermination()
+            start(
+                *streams, *arguments, table, Progress(str(tmp_path / "progress"))
+            ).awaitTermination()
 
         publish = table.publish
 
@@ -60,15 +62,21 @@ def at_once(spark, tmp_path):
 def test_refining_equals_one_batch_load(spark, awkward_dir, run, table, at_once):
     run(pages.start_refining, ["notice_pages"])
     loads.load_refined(read_table(spark, awkward_dir, "notice_pages"), at_once)
-    assert_same_rows(rows_of(table.read().drop("document_id")), rows_of(at_once.read().drop("document_id")))
+    assert_same_rows(
+        rows_of(table.read().drop("document_id")), rows_of(at_once.read().drop("document_id"))
+    )
     assert_same_rows(rows_of(table.rejects()), rows_of(at_once.rejects()))
 
 
 def test_routing_equals_one_bulk_upload(spark, awkward_dir, run, table, at_once):
     run(pages.start_routing, ["upload_payloads"])
     uploads.store_uploads(read_table(spark, awkward_dir, "upload_payloads"), at_once)
-    assert_same_rows(rows_of(table.read().drop("document_id")), rows_of(at_once.read().drop("document_id")))
-    assert_same_rows(rows_of(uploads.collection_totals(table)), rows_of(uploads.collection_totals(at_once)))
+    assert_same_rows(
+        rows_of(table.read().drop("document_id")), rows_of(at_once.read().drop("document_id"))
+    )
+    assert_same_rows(
+        rows_of(uploads.collection_totals(table)), rows_of(uploads.collection_totals(at_once))
+    )
 
 
 def test_upserting_equals_one_merge(spark, awkward_dir, run, table, at_once):
@@ -82,8 +90,14 @@ def test_upserting_equals_one_merge(spark, awkward_dir, run, table, at_once):
 def test_each_new_key_is_announced_once(spark, crowded, awkward_dir, run, table):
     run(pages.start_announcing, ["notice_pages"], read_table(spark, awkward_dir, "stored_notices"))
     records = brute_force.page_records(table_rows(awkward_dir, "notice_pages"))
-    seen = {(record[KEY], page["page_id"]) for page, _, record in records if isinstance(record.get(KEY), str)}
-    new_keys = {key for key, _ in seen} - {row[KEY] for row in table_rows(awkward_dir, "stored_notices")}
+    seen = {
+        (record[KEY], page["page_id"])
+        for page, _, record in records
+        if isinstance(record.get(KEY), str)
+    }
+    new_keys = {key for key, _ in seen} - {
+        row[KEY] for row in table_rows(awkward_dir, "stored_notices")
+    }
     announced = [tuple(row) for row in table.read().collect()]
     assert sorted(key for key, _ in announced) == sorted(new_keys)
     assert set(announced) <= seen
@@ -91,26 +105,39 @@ def test_each_new_key_is_announced_once(spark, crowded, awkward_dir, run, table)
 
 def test_late_attempts_count_in_their_own_hour(spark, awkward_dir, run, table):
     run(pages.start_monitoring, ["notice_pages"])
-    assert_same_rows(rows_of(table.read()), rows_of(pages.hourly_health(read_table(spark, awkward_dir, "notice_pages"))))
-    hours = Counter(row["fetched_at"].replace(minute=0) for row in table_rows(awkward_dir, "notice_pages"))
+    assert_same_rows(
+        rows_of(table.read()),
+        rows_of(pages.hourly_health(read_table(spark, awkward_dir, "notice_pages"))),
+    )
+    hours = Counter(
+        row["fetched_at"].replace(minute=0) for row in table_rows(awkward_dir, "notice_pages")
+    )
     assert {row.hour_start: row.n_attempts for row in table.read().collect()} == hours
 
 
 def test_late_patches_lose_and_deletions_are_for_good(spark, crowded, awkward_dir, run, table):
-    changes.create_changing_table(merges.current_refined(read_table(spark, awkward_dir, "stored_notices")), table)
+    changes.create_changing_table(
+        merges.current_refined(read_table(spark, awkward_dir, "stored_notices")), table
+    )
     run(changes.start_applying, ["notice_patches", "notice_deletions"])
     current = brute_force.current(table_rows(awkward_dir, "stored_notices"))
-    patches, deletions = (table_rows(awkward_dir, log) for log in ("notice_patches", "notice_deletions"))
+    patches, deletions = (
+        table_rows(awkward_dir, log) for log in ("notice_patches", "notice_deletions")
+    )
     deleted = {row["notice_key"] for row in deletions}
     expected = [
         {name: row[schemas.REFINED_SOURCES[name]] for name in ["id", *changes.PATCHABLE]}
         for row in brute_force.replay(current, patches, [])
         if row[KEY] not in deleted
     ]
-    assert_same_rows(rows_of(changes.read_changing_table(table).select("id", *changes.PATCHABLE)), expected)
+    assert_same_rows(
+        rows_of(changes.read_changing_table(table).select("id", *changes.PATCHABLE)), expected
+    )
     keys = {row[KEY] for row in current}
     unknown = table.rejects().where("reason = 'unknown_key' AND source = 'notice_patches'")
-    assert {row.source_id for row in unknown.collect()} == {r["request_id"] for r in patches if r["notice_key"] not in keys}
+    assert {row.source_id for row in unknown.collect()} == {
+        r["request_id"] for r in patches if r["notice_key"] not in keys
+    }
 
 
 def test_status_changes_are_corrected_for_late_copies(crowded, awkward_dir, run, table):

@@ -16,7 +16,9 @@ def ids(table: Table) -> list[int]:
 
 def failing(spark):
     """Rows of which the last task fails, when the others have written their files."""
-    return spark.range(0, 40, numPartitions=4).withColumn("id", F.when(F.col("id") < 39, F.col("id")).otherwise(F.raise_error("made-up failure")))
+    return spark.range(0, 40, numPartitions=4).withColumn(
+        "id", F.when(F.col("id") < 39, F.col("id")).otherwise(F.raise_error("made-up failure"))
+    )
 
 
 def test_appends_add_up_and_a_replacement_may_read_its_own_table(spark, table):
@@ -110,7 +112,9 @@ def test_reading_a_missing_collection_fails(spark, table):
 def test_a_collection_may_be_a_table_or_plain_parquet(spark, table, tmp_path):
     table.append(spark.range(3))
     spark.range(2).write.parquet(str(tmp_path / "plain"))
-    assert [read_collection(spark, p).count() for p in (table.path, str(tmp_path / "plain"))] == [3, 2]
+    assert [
+        read_collection(spark, p).count() for p in (table.path, str(tmp_path / "plain"))
+    ] == [3, 2]
 
 
 def test_a_cluster_must_name_a_shared_folder():

@@ -27,7 +27,9 @@ def test_folding_agrees_with_the_unicode_database(spark):
 
 
 def test_words_are_runs_of_letters_and_digits(spark):
-    assert evaluate(spark, ["Pré-escolar_2ª, 大学!"], words("value")) == [["pre", "escolar", "2ª", "大学"]]
+    assert evaluate(spark, ["Pré-escolar_2ª, 大学!"], words("value")) == [
+        ["pre", "escolar", "2ª", "大学"]
+    ]
 
 
 def test_form_encoding_agrees_with_the_standard_library(spark):
@@ -47,9 +49,19 @@ def test_an_offset_never_moves_the_day(spark):
 
 
 def test_a_range_on_the_column_equals_a_range_on_its_prefix(spark):
-    times = ["2025-01-08T23", "2025-01-09", "2025-01-19T23:59", "2025-01-19\U0001f600", "2025-01-1:", "2025-01-2", "2025-01-1"]
+    times = [
+        "2025-01-08T23",
+        "2025-01-09",
+        "2025-01-19T23:59",
+        "2025-01-19\U0001f600",
+        "2025-01-1:",
+        "2025-01-2",
+        "2025-01-1",
+    ]
     expected = ["2025-01-09" <= time[:10] <= "2025-01-19" for time in times]
-    assert evaluate(spark, times, prefix_between(F.col("value"), "2025-01-09", "2025-01-19")) == expected
+    assert evaluate(
+        spark, times, prefix_between(F.col("value"), "2025-01-09", "2025-01-19")
+    ) == expected
 
 
 @pytest.mark.parametrize("text", ["2025-01-01", "20250230", "2025011", "２０２５０１０１"])
@@ -59,4 +71,6 @@ def test_search_dates_must_be_real(text):
 
 
 def test_money_sums_are_exact_in_any_order(spark):
-    assert evaluate(spark, [0.1, 1e300, 0.2, None, -1e300], money_sum(F.col("value")), "double") == [0.3]
+    assert evaluate(
+        spark, [0.1, 1e300, 0.2, None, -1e300], money_sum(F.col("value")), "double"
+    ) == [0.3]
