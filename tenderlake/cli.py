@@ -9,7 +9,6 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -131,10 +130,9 @@ def load_refined(spark: SparkSession, given: Namespace) -> object:
 
 @_job("pages", "target", "--as-files", *_SEARCH, "--page", "--size")
 def load_page(spark: SparkSession, given: Namespace) -> object:
-    """Append one page of a search to the refined table; without --state, of the default state."""
-    search = replace(_search(given), state=given.state or loads.DEFAULT_SEARCH.state)
-    target = Table(spark, given.target)
-    return loads.load_refined_page(_pages(spark, given), target, search, given.page, given.size)
+    """Append one page of a search to the refined table."""
+    pages, target = _pages(spark, given), Table(spark, given.target)
+    return loads.load_refined_page(pages, target, _search(given), given.page, given.size)
 
 
 @_job("pages", "target", "--as-files")

@@ -88,17 +88,25 @@ def count_inserted(documents: DataFrame, key: str = KEY) -> DataFrame:
 
 
 def match_winners(
-    stored: DataFrame, winners: DataFrame, keys: Sequence[str], replaced: Column
+    stored: DataFrame,
+    winners: DataFrame,
+    keys: Sequence[str],
+    replaced: Column,
+    *,
+    unique: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Split a merge into the stored rows that stay and the winners that are written.
 
     ``winners`` has one row per key. Each gets the column ``replaced``: that aggregate, which must
     not be null, over the stored rows with its key, or null if there are none. While the winners'
-    keys can be broadcast, the stored rows that stay are never shuffled.
+    keys can be broadcast, the stored rows that stay are never shuffled. ``unique`` promises that
+    ``stored`` has one row per key.
     """
     incoming = Lookup(winners.select(*keys), keys)
-    hit = incoming.join(stored, "left_semi").groupBy(*keys).agg(replaced.alias("replaced"))
-    return incoming.join(stored, "left_anti"), winners.join(hit, list(keys), "left")
+    hit = incoming.join(stored, "left_semi", unique=unique)
+    before = hit.groupBy(*keys).agg(replaced.alias("replaced"))
+    kept = incoming.join(stored, "left_anti", unique=unique)
+    return kept, winners.join(before, list(keys), "left")
 
 
 def upsert_by_key(

@@ -76,25 +76,33 @@ def refused_filters(filters: DataFrame) -> DataFrame:
 
 
 def _probes(documents: DataFrame, path_sets: list[str]) -> DataFrame:
-    """One row per document and path set, with the document's tokens at those paths."""
+    """One row per document and path set, with the document's tokens at those paths.
+
+    The path sets are data and not expressions, which keeps the generated code small enough for the
+    JVM to compile.
+    """
     kinds = schemas.typed_paths(schemas.NOTICE)
-    paths = sorted({path for path_set in path_sets for path in json.loads(path_set)})
-    if not kinds.keys() >= set(paths):
+    paths = {path for path_set in path_sets for path in json.loads(path_set)}
+    typed, untyped = sorted(paths & kinds.keys()), sorted(paths - kinds.keys())
+    tokens = F.array(*[_column_token(F.col(path), kinds[path]) for path in typed])
+    if untyped:
         documents = J.with_json(documents, EXTRA, "_extra")
-    slots = {path: f"_value{number}" for number, path in enumerate(paths)}
-    found = {path: J.member_at("_extra", path) for path in paths if path not in kinds}
-    documents = documents.withColumns({slots[path]: value for path, value in found.items()})
-    tokens = {
-        slot: _column_token(F.col(path), kinds[path]) if path in kinds else _json_token(F.col(slot))
-        for path, slot in slots.items()
-    }
-
-    def probe(path_set: str) -> Column:
-        values = F.array(*[slots[path] for path in json.loads(path_set)]).cast("array<string>")
-        return F.struct(F.lit(path_set).alias("paths"), values.alias("tokens"))
-
-    probes = F.inline(F.array(*map(probe, path_sets)))
-    return documents.withColumns(tokens).select(DOC_ID, KEY, probes)
+        found = F.array(*[J.member_at("_extra", path) for path in untyped])
+        tokens = F.concat(tokens, F.transform(found, _json_token))
+
+    slots = {path: slot for slot, path in enumerate(typed + untyped)}
+    layouts = [{"paths": text, "slots": [slots[p] for p in json.loads(text)]} for text in path_sets]
+    listed = F.from_json(F.lit(json.dumps(layouts)), "array<struct<paths:string,slots:array<int>>>")
+    return (
+        J.with_once(documents, "_tokens", tokens.cast("array<string>"))
+        .select(DOC_ID, KEY, "_tokens", F.inline(listed))
+        .select(
+            DOC_ID,
+            KEY,
+            "paths",
+            F.transform("slots", lambda n: F.get("_tokens", n)).alias("tokens"),
+        )
+    )
 
 
 def answer_filters(documents: DataFrame, filters: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tenderlake import schemas
 from tenderlake.functions import json_values as J
-from tenderlake.operators.key_summary import summarize_keys, with_maybe_stored
+from tenderlake.operators.key_summary import add_keys, summarize_keys, with_maybe_stored
 from tenderlake.operators.keyed import current_notices
 from tenderlake.operators.payloads import accepted, unwrap_envelope
 from tenderlake.schemas import CNPJ, KEY, MODALITY, STATE, VALUE
@@ -19,7 +19,7 @@ from tenderlake.sources.table import Table
 # 2^14 registers give a standard error below 1%.
 _HLL_BITS = 14
 # Ranks are off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2000
 # Summaries are first merged in this many groups, so that no task merges those of all map tasks.
 _MERGE_GROUPS = 64
 
@@ -102,10 +102,17 @@ def save_key_summary(stored: DataFrame, summary: Table, headroom: float = 1.25)
     return summary.replace(summarize_keys(stored, KEY, math.ceil(stored.count() * headroom)))
 
 
+def _landed_keys(pages: DataFrame) -> DataFrame:
+    key = J.nested_field("record", KEY, schemas.TEXT).alias(KEY)
+    return accepted(unwrap_envelope(pages)).select(key).dropna()
+
+
+def extend_key_summary(pages: DataFrame, summary: Table) -> int:
+    """Add the keys of pages that have been loaded, without reading the collection again."""
+    return summary.replace(add_keys(summary.read(), _landed_keys(pages), KEY))
+
+
 def prescreen_keys(pages: DataFrame, summary: Table) -> DataFrame:
     """Each landed key with its number of records, and whether it may be stored already."""
-    keys = accepted(unwrap_envelope(pages)).select(
-        J.nested_field("record", KEY, schemas.TEXT).alias(KEY)
-    )
-    counted = keys.dropna().groupBy(KEY).agg(F.count(F.lit(1)).alias("n_records"))
+    counted = _landed_keys(pages).groupBy(KEY).agg(F.count(F.lit(1)).alias("n_records"))
     return with_maybe_stored(counted, KEY, summary.read())

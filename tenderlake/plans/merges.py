@@ -68,29 +68,23 @@ def last_landed(pages: DataFrame, *columns: Column | str) -> DataFrame:
     return latest_per_key(keyed.select(KEY, *ARRIVAL, *columns), [KEY], ARRIVAL).drop(*ARRIVAL)
 
 
-def merged_notices(stored: DataFrame, landed: DataFrame, used_ids: DataFrame) -> DataFrame:
-    """``stored`` after merging the winners ``landed`` into it.
+def merge_raw(collection: Table, pages: DataFrame) -> dict[str, int]:
+    """Merge pages into the raw collection, keeping unknown members. Returns the counts.
 
-    A winner takes over the identity of its key's first copy. New keys get ids beyond those in
-    ``used_ids``.
+    A winner takes over the identity of its key's first copy; a new key gets a new id.
     """
+    stored = collection.read(schemas.STORED_NOTICES)
+    landed, rejects = landed_notices(pages)
     kept, written = match_winners(stored, landed, [KEY], F.min(F.struct(*IDENTITY)))
     written = checkpoint(written)
     updated = written.where(F.isnotnull("replaced")).select("replaced.*", *CONTENT)
-    inserted = as_new_documents(written.where(F.isnull("replaced")), used_ids)
-    return (
+    inserted = as_new_documents(written.where(F.isnull("replaced")), stored)
+    merged = (
         kept.select(*IDENTITY, *CONTENT, F.lit("kept").alias("action"))
         .unionByName(updated.withColumn("action", F.lit("updated")))
         .unionByName(inserted.withColumn("action", F.lit("inserted")))
     )
-
-
-def merge_raw(collection: Table, pages: DataFrame) -> dict[str, int]:
-    """Merge pages into the raw collection, keeping unknown members. Returns the counts."""
-    stored = collection.read(schemas.STORED_NOTICES)
-    landed, rejects = landed_notices(pages)
     with collection.replacing() as draft:
-        merged = merged_notices(stored, landed, stored)
         actions = draft.write(merged, count_by=count_actions("inserted", "updated", "kept"))
         draft.write(rejects, REJECTS)
     return draft.counts | actions
@@ -107,7 +101,9 @@ def merge_refined(table: Table, pages: DataFrame) -> dict[str, int]:
     names = schemas.REFINED.names
     landed, rejects = landed_notices(pages)
     stored = table.read(schemas.REFINED).select(*names)
-    kept, written = match_winners(stored, refine_notices(landed), ["id"], F.first(F.struct(*names)))
+    kept, written = match_winners(
+        stored, refine_notices(landed), ["id"], F.first(F.struct(*names)), unique=True
+    )
     action = (
         F.when(F.isnull("replaced"), "inserted")
         .when(F.col("replaced") == F.struct(*names), "unchanged")
@@ -144,15 +140,10 @@ def reconcile(stored: DataFrame, pages: DataFrame) -> DataFrame:
     return both.withColumn("changed", changed).select(KEY, state.alias("state"), "changed")
 
 
-def compact(collection: Table) -> dict[str, int]:
-    """Leave one row per key: the first copy's identity, with the last copy's content.
-
-    ``n_removed`` counts the copies dropped. Rows without a key move to the part ``keyless``. The
-    result replaces the collection only after its keys have been checked. Returns the counts.
-    """
-    documents = collection.read().select(*schemas.STORED_NOTICES.names)
+def compacted(documents: DataFrame) -> DataFrame:
+    """One row per key: the first copy's identity, the last copy's content, and ``n_removed``."""
     content = [name for name in CONTENT if name != KEY]
-    compacted = (
+    return (
         documents.where(F.isnotnull(KEY))
         .groupBy(KEY)
         .agg(
@@ -162,8 +153,16 @@ def compact(collection: Table) -> dict[str, int]:
         )
         .select("first.*", KEY, "last.*", "n_removed")
     )
+
+
+def compact(collection: Table) -> dict[str, int]:
+    """Leave one row per key, and move the rows without a key to the part ``keyless``.
+
+    The result replaces the collection only after its keys have been checked. Returns the counts.
+    """
+    documents = collection.read().select(*IDENTITY, *CONTENT)
     with collection.replacing() as draft:
-        draft.write(compacted)
+        draft.write(compacted(documents))
         draft.write(documents.where(F.isnull(KEY)), KEYLESS)
         require_unique(draft.read(), [KEY])
     return draft.counts
@@ -191,17 +190,20 @@ def save_state_totals(stored: DataFrame, totals: Table) -> int:
     return totals.replace(_add_up(_contributions(current, 1)))
 
 
-def refresh_state_totals(totals: Table, stored: DataFrame, pages: DataFrame) -> int:
+def refresh_state_totals(totals: Table, stored: DataFrame, pages: DataFrame, merge: str) -> None:
     """Bring saved totals up to date with a merge of ``pages``, from the landed keys alone.
 
-    ``stored`` is the collection as it was before that merge.
+    ``stored`` is the collection as it was before that merge. ``merge`` names it, so that a restart
+    does not count it twice.
     """
+    if totals.find(merge) is not None:
+        return
     fields = [F.col(STATE).alias("uf"), VALUE]
     landed = checkpoint(last_landed(pages, *fields))
     narrow = stored.select(KEY, DOC_ID, *fields)
     replaced = current_notices(Lookup(landed.select(KEY), [KEY]).join(narrow, "left_semi"))
     changes = _contributions(landed, 1).unionByName(_contributions(replaced, -1))
-    return totals.replace(_add_up(totals.read().unionByName(changes)))
+    totals.replace(_add_up(totals.read().unionByName(changes)), merge)
 
 
 def state_totals(saved: DataFrame) -> DataFrame:

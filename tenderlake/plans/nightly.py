@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from tenderlake import schemas
 from tenderlake.operators.changes import NOTICE_KEY
-from tenderlake.operators.joins import Lookup
-from tenderlake.operators.keyed import current_notices
 from tenderlake.operators.patches import apply_patches, fold_patches, parse_patches, patch_members
 from tenderlake.operators.payloads import refused
 from tenderlake.operators.refine import refine_notices
-from tenderlake.plans.merges import KEYLESS, landed_notices, merged_notices
+from tenderlake.plans.collection import as_new_documents
+from tenderlake.plans.merges import KEYLESS, compacted, landed_notices
 from tenderlake.schemas import KEY, NOTICE
 from tenderlake.sources.table import REJECTS, Draft, Table, Version
 
@@ -61,11 +60,16 @@ def run_nightly(
 
     def maintain(draft: Draft) -> None:
         stored = raw.read(schemas.STORED_NOTICES).select(*schemas.STORED_NOTICES.names)
-        merged = merged_notices(current_notices(stored), stages["pages"].read("landed"), stored)
-        deleted = Lookup(stages["requests"].read("deleted"), [KEY])
-        patched = Lookup(stages["requests"].read("patched"), [KEY])
-        remaining = deleted.join(merged, "left_anti", unique=True)
-        draft.write(apply_patches(patched.join(remaining, "left", unique=True), NOTICE))
+        # Landed notices are numbered as the newest copies, so compacting merges them. The joins
+        # reuse its partitioning by key, and the collection is shuffled just this once.
+        landed = as_new_documents(stages["pages"].read("landed"), stored)
+        changed = (
+            compacted(stored.unionByName(landed))
+            .drop("n_removed")
+            .join(stages["requests"].read("deleted"), KEY, "left_anti")
+            .join(stages["requests"].read("patched"), KEY, "left")
+        )
+        draft.write(apply_patches(changed, NOTICE).select(*stored.columns))
         draft.write(stored.where(F.isnull(KEY)), KEYLESS)
 
     def publish(draft: Draft) -> None:

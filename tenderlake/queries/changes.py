@@ -126,7 +126,7 @@ def refresh_totals_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame
     stored, totals = _stored(spark, data_dir), Table.scratch(spark, "state-totals")
     merges.save_state_totals(stored, totals)
     before = merges.state_totals(totals.read()).toDF("uf", "n_before", "total_before")
-    merges.refresh_state_totals(totals, stored, _pages(spark, data_dir))
+    merges.refresh_state_totals(totals, stored, _pages(spark, data_dir), merge="landed-pages")
     after = merges.state_totals(totals.read()).toDF("uf", "n_after", "total_after")
     figures = ["n_before", "n_after", "total_before", "total_after"]
     side_by_side = before.unionByName(after, allowMissingColumns=True).groupBy("uf")

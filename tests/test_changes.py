@@ -218,6 +218,20 @@ def test_a_second_university_merge_changes_only_the_action(spark, awkward_dir, c
     assert_same_rows(*results)
 
 
+def test_refreshed_totals_follow_moved_notices_and_count_a_merge_once(spark, table):
+    def notice(state, value):
+        return {"unidadeOrgao": {"ufSigla": state}, "valorTotalEstimado": value}
+
+    rows = [document(1, "a", **notice("PE", 1e17)), document(2, "b", **notice("PE", 0.01))]
+    stored = frame(spark, "stored_notices", rows)
+    pages = frame(spark, "notice_pages", [page(1, [{KEY: "a"} | notice("SP", None)])])
+    merges.save_state_totals(stored, table)
+    for _ in range(2):
+        merges.refresh_state_totals(table, stored, pages, "monday")
+    totals = merges.state_totals(table.read()).collect()
+    assert sorted(map(tuple, totals)) == [("PE", 1, 0.01), ("SP", 1, 0.0)]
+
+
 def test_compacting_sets_keyless_rows_aside_and_is_stable(spark, collection):
     table = collection([document(1, "a"), document(2, "a", objetoCompra="new"), document(3, None)])
     assert merges.compact(table) == {"rows": 1, "keyless": 1}

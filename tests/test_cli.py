@@ -22,7 +22,7 @@ def run(spark, awkward_dir, tmp_path, capsys):
 def test_loads(run):
     in_state = run("load-refined {notice_pages} {out}/refined --state PE")["rows"]
     assert run("load-refined {notice_pages} {out}/refined")["rows"] > in_state > 5
-    assert run("load-page {notice_pages} {out}/page") == {"rows": min(in_state, 50)}
+    assert run("load-page {notice_pages} {out}/page --state PE") == {"rows": min(in_state, 50)}
     assert run("load-page {notice_pages} {out}/page --page 2 --size 2") == {"rows": 2}
     assert run("load-raw {notice_pages} {out}/raw")["rows"] > in_state
     assert len(run("backfill {notice_pages} {out}/all --increment 100")) == 2

@@ -107,6 +107,14 @@ def test_prescreening_never_misses_a_stored_key(spark, data_dir):
     assert sum(new) <= len(new) * 0.02 + 3
 
 
+def test_a_saved_summary_learns_the_keys_of_a_load(spark, awkward_dir, table):
+    pages = read_table(spark, awkward_dir, "notice_pages")
+    estimates.save_key_summary(read_table(spark, awkward_dir, "stored_notices"), table)
+    assert not all(row.maybe_stored for row in estimates.prescreen_keys(pages, table).collect())
+    estimates.extend_key_summary(pages, table)
+    assert all(row.maybe_stored for row in estimates.prescreen_keys(pages, table).collect())
+
+
 def test_a_full_key_summary_stays_below_one_percent_of_false_alarms(spark):
     def keys(first, last):
         return spark.range(first, last).select(F.col("id").cast("string").alias("key"))
