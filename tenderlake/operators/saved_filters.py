@@ -27,11 +27,17 @@ _PATH_SETS_PER_SCAN = 100
 _NESTED = "nested"
 
 
+def _text_token(text: Column) -> Column:
+    """Quoted as in CSV, so that tokens joined by commas can still be told apart."""
+    quote = F.lit('"')
+    return F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
+
+
 def _json_token(value: Column) -> Column:
     """Text that is equal for two values just if they have the same JSON type and value."""
     return F.when(J.is_missing(value), "null").otherwise(
         F.coalesce(
-            F.concat(F.lit('"'), J.as_text(value)),
+            _text_token(J.as_text(value)),
             J.as_whole(value).cast("string"),
             J.as_number(value).cast("string"),
             J.as_boolean(value).cast("string"),
@@ -44,7 +50,7 @@ def _column_token(value: Column, kind: DataType) -> Column:
     """``_json_token`` for the value of a typed column."""
     match kind:
         case StringType():
-            token = F.concat(F.lit('"'), value)
+            token = _text_token(value)
         case DoubleType():
             whole = value.try_cast("bigint")
             token = F.when(value == whole, whole.cast("string")).otherwise(value.cast("string"))
@@ -56,7 +62,7 @@ def _column_token(value: Column, kind: DataType) -> Column:
 
 
 def check_filters(filters: DataFrame) -> DataFrame:
-    """Add ``reason``, why a filter is refused, and the sorted ``paths`` and ``tokens`` it tests."""
+    """Add ``reason``, why a filter is refused, and the sorted ``paths`` and ``values`` it tests."""
     parsed = J.with_json(filters, F.coalesce("filter_json", F.lit("{}")), "_filter")
     members = J.as_members("_filter")
     paths = F.array_sort(F.map_keys(members))
@@ -67,7 +73,8 @@ def check_filters(filters: DataFrame) -> DataFrame:
         .when(F.array_contains("tokens", _NESTED), "nested_value")
     )
     described = parsed.withColumns({"paths": F.to_json(paths), "tokens": tokens})
-    return described.withColumn("reason", reason).drop("_filter")
+    checked = described.withColumns({"values": F.array_join("tokens", ","), "reason": reason})
+    return checked.drop("_filter", "tokens")
 
 
 def refused_filters(filters: DataFrame) -> DataFrame:
@@ -76,7 +83,7 @@ def refused_filters(filters: DataFrame) -> DataFrame:
 
 
 def _probes(documents: DataFrame, path_sets: list[str]) -> DataFrame:
-    """One row per document and path set, with the document's tokens at those paths.
+    """One row per document and path set, with the document's values at those paths.
 
     The path sets are data and not expressions, which keeps the generated code small enough for the
     JVM to compile.
@@ -93,15 +100,12 @@ def _probes(documents: DataFrame, path_sets: list[str]) -> DataFrame:
     slots = {path: slot for slot, path in enumerate(typed + untyped)}
     layouts = [{"paths": text, "slots": [slots[p] for p in json.loads(text)]} for text in path_sets]
     listed = F.from_json(F.lit(json.dumps(layouts)), "array<struct<paths:string,slots:array<int>>>")
+    longest = max(len(layout["slots"]) for layout in layouts)
+    values = [F.get("_tokens", F.get("slots", n)) for n in range(longest)]
     return (
         J.with_once(documents, "_tokens", tokens.cast("array<string>"))
         .select(DOC_ID, KEY, "_tokens", F.inline(listed))
-        .select(
-            DOC_ID,
-            KEY,
-            "paths",
-            F.transform("slots", lambda n: F.get("_tokens", n)).alias("tokens"),
-        )
+        .select(DOC_ID, KEY, "paths", F.concat_ws(",", *values).alias("values"))
     )
 
 
@@ -115,7 +119,7 @@ def answer_filters(documents: DataFrame, filters: DataFrame) -> DataFrame:
     usable, limits = checkpoint_measured(
         check_filters(filters)
         .where(F.isnull("reason"))
-        .select("filter_id", "max_rows", "paths", "tokens"),
+        .select("filter_id", "max_rows", "paths", "values"),
         longest_short=F.max(F.when(is_short, max_rows)),
         n_long=F.count_if(is_long),
     )
@@ -125,7 +129,7 @@ def answer_filters(documents: DataFrame, filters: DataFrame) -> DataFrame:
         for chunk in iter(lambda: list(islice(path_sets, _PATH_SETS_PER_SCAN)), [])
     ]
     probes = reduce(DataFrame.union, scans) if scans else _probes(documents.limit(0), ["[]"])
-    matches = Lookup(usable, ["paths", "tokens"]).join(probes, "inner").drop("paths", "tokens")
+    matches = Lookup(usable, ["paths", "values"]).join(probes, "inner").drop("paths", "values")
 
     if limits["longest_short"]:
         # Every match of the other filters is a group of its own, and so passes.

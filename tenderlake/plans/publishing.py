@@ -25,15 +25,18 @@ def export_documents(stored: DataFrame, folder: str) -> int:
 
     The members of ``extra_json`` return to the top level, unless a column has their name.
     """
-    # The stored text is spliced in as it is, unless a member has to be left out. Line breaks can
-    # only be white space in valid JSON.
-    verbatim = F.regexp_replace(F.regexp_replace(EXTRA, r"[\r\n]", " "), r"\A\s+|(?<=\})\s+\z", "")
-    is_shadowed = F.arrays_overlap(F.json_object_keys(EXTRA), F.lit(_EXPORTED))
+    namesakes = schemas.struct_of(dict.fromkeys(_EXPORTED, schemas.TEXT))
+    parsed = J.with_json(stored, EXTRA, "extra")
+    probed = J.with_once(parsed, "namesakes", J.take_apart("extra", namesakes))
+    is_shadowed = F.isnotnull(F.coalesce(*[f"namesakes.{name}" for name in _EXPORTED]))
     others = F.map_filter(J.as_members("extra"), lambda name, _: ~name.isin(_EXPORTED))
-    untyped = F.when(is_shadowed, F.to_json(others)).otherwise(verbatim)
-    texts = J.with_json(stored, EXTRA, "extra").select(
+    # The stored text is spliced in as it is, unless a member has to be left out. In valid JSON a
+    # line break can only be white space.
+    one_line = F.replace(F.replace(EXTRA, F.lit("\r")), F.lit("\n"))
+    untyped = F.when(is_shadowed, F.to_json(others)).otherwise(F.btrim(one_line, F.lit(" \t")))
+    texts = probed.select(
         F.to_json(F.struct(*_EXPORTED), _WITH_NULLS).alias("typed"),
-        F.when(J.is_object("extra"), untyped).alias("untyped"),
+        F.when(F.isnotnull("namesakes"), untyped).alias("untyped"),
     )
 
     def inside(text: str) -> Column:

@@ -14,7 +14,8 @@ from tenderlake.functions.text import fold_text, is_blank, matches_whole
 from tenderlake.operators.joins import Lookup
 from tenderlake.operators.keyed import current_notices
 from tenderlake.operators.ordering import quantiles
-from tenderlake.operators.payloads import accepted, unwrap_envelope
+from tenderlake.operators.paths import count_paths
+from tenderlake.operators.payloads import envelope, open_payloads
 from tenderlake.operators.refine import refined_columns
 from tenderlake.schemas import CNPJ, DESCRIPTION, DOC_ID, EXTRA, KEY, MODALITY, VALUE
 from tenderlake.session import checkpoint
@@ -58,67 +59,10 @@ def violations(target: Table) -> DataFrame:
     return quarantined.select(DOC_ID, F.explode(F.split("broken_rules", ",")).alias("rule"))
 
 
-def _inner_values(record: str) -> Column:
-    """The path and JSON type of every value inside an object, found level by level."""
-
-    def node(path: Column, value: Column) -> Column:
-        found = F.struct(path.alias("path"), J.json_type(value).alias("json_type"))
-        return F.struct(found.alias("found"), value.alias("value"))
-
-    def members(prefix: Column, value: Column) -> Column:
-        entries = F.map_entries(J.as_members(value))
-        return F.transform(entries, lambda e: node(F.concat(prefix, e["key"]), e["value"]))
-
-    def children(parent: Column) -> Column:
-        path, kind, value = parent["found"]["path"], parent["found"]["json_type"], parent["value"]
-        elements = F.transform(J.as_elements(value), lambda e: node(F.concat(path, F.lit("[]")), e))
-        return (
-            F.when(kind == "object", members(F.concat(path, F.lit(".")), value))
-            .when(kind == "array", elements)
-            .otherwise(F.array())
-        )
-
-    def descend(state: Column, _: Column) -> Column:
-        deeper = F.struct(
-            F.flatten(F.transform(state["level"], children)).alias("level"),
-            F.concat(state["seen"], state["level"]["found"]).alias("seen"),
-        )
-        return F.when(F.size(state["level"]) > 0, deeper).otherwise(state)
-
-    start = F.struct(
-        members(F.lit(""), F.col(record)).alias("level"),
-        F.expr("CAST(array() AS array<struct<path:string,json_type:string>>)").alias("seen"),
-    )
-    # A value is no deeper than the number of opening brackets in the member that holds it.
-    brackets = F.transform(
-        F.filter(F.map_values(J.as_members(record)), lambda v: J.is_object(v) | J.is_array(v)),
-        lambda value: F.regexp_count(F.to_json(value), F.lit(r"[\[{]")),
-    )
-    levels = F.array_repeat(F.lit(0), F.zeroifnull(F.array_max(brackets)) + 1)
-    return F.aggregate(levels, start, descend)["seen"]
-
-
 def profile_paths(pages: DataFrame) -> DataFrame:
     """Every path and JSON type in the landed records, with its number of values and of records."""
-    layouts = (
-        accepted(unwrap_envelope(pages))
-        .groupBy(_inner_values("record").alias("values"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-
-    def weighted(values: Column, in_values: int, in_records: int) -> Column:
-        weights = [F.lit(in_values).alias("in_values"), F.lit(in_records).alias("in_records")]
-        return F.transform(values, lambda value: F.struct(value.alias("value"), *weights))
-
-    both = F.concat(weighted(F.col("values"), 1, 0), weighted(F.array_distinct("values"), 0, 1))
-    return (
-        layouts.select("n", F.inline(both))
-        .groupBy("value.path", "value.json_type")
-        .agg(
-            F.sum(F.col("n") * F.col("in_values")).alias("n_values"),
-            F.sum(F.col("n") * F.col("in_records")).alias("n_records"),
-        )
-    )
+    readable = open_payloads(pages, envelope).where(F.array_size("elements") > 0)
+    return count_paths(readable.select("payload"))
 
 
 def schema_drift(stored: DataFrame) -> DataFrame:

@@ -53,16 +53,16 @@ def write_answer_files(answers: DataFrame, folder: str, name_column: str) -> int
 
 def read_answer_files(spark: SparkSession, folder: str, id_column: str) -> DataFrame:
     """One row per file below ``folder``: ``id_column``, ``fetched_at`` and ``payload``."""
-    files = spark.read.text(
-        folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
-    )
-    number = F.regexp_extract("_metadata.file_name", r"^(-?\d+)\.json$", 1).try_cast("long")
-    misnamed = F.raise_error(F.concat(F.lit("not named <number>.json: "), "_metadata.file_path"))
-    written = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    # Reading the bytes is several times faster per file than Spark's whole-text reader.
+    reader = spark.read.format("binaryFile")
+    files = reader.load(folder, pathGlobFilter="*.json", recursiveFileLookup=True)
+    number = F.regexp_extract("path", r"/(-?\d+)\.json$", 1).try_cast("long")
+    misnamed = F.raise_error(F.concat(F.lit("not named <number>.json: "), "path"))
+    written = F.col("modificationTime").cast("timestamp_ntz")
     return files.select(
         F.coalesce(number, misnamed).alias(id_column),
         F.convert_timezone(None, F.lit("UTC"), written).alias("fetched_at"),
-        F.col("value").alias("payload"),
+        F.col("content").cast("string").alias("payload"),
     )
 
 

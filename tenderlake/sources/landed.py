@@ -12,7 +12,7 @@ from tenderlake.sources import storage
 from tenderlake.sources.table import Table
 
 # Compressed bytes per core below which an input is spread out, and the least that is worth a task.
-_SMALL_INPUT_PER_CORE = 16 << 20
+_SMALL_INPUT_PER_CORE = 4 << 20
 _BYTES_PER_TASK = 256 << 10
 
 

@@ -1,5 +1,7 @@
 """Filters, limits and pages, and the plans that they give."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,6 +146,14 @@ def test_saved_filters_with_more_path_sets_than_one_scan_takes(spark, stored, mo
     ]
 
 
+def test_text_that_looks_like_two_values_matches_only_itself(spark):
+    members = [{"a": 'x","y', "b": "z"}, {"a": "x", "b": 'y","z'}]
+    rows = [document(n, "k", extra_json=json.dumps(extra)) for n, extra in enumerate(members)]
+    wanted = saved(spark, *[(json.dumps(extra), 0) for extra in members])
+    answers = saved_filters.answer_filters(frame(spark, "stored_notices", rows), wanted)
+    assert sorted((row.filter_id, row.doc_id) for row in answers.collect()) == [(0, 0), (1, 1)]
+
+
 def test_a_search_needs_a_word(stored):
     with pytest.raises(ValueError):
         dashboards.search_text(stored, " ?! ")
