@@ -7,15 +7,15 @@ one row, and the collection is then rewritten in a single pass.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from tenderlake import schemas
 from tenderlake.functions import json_values as J
-from tenderlake.operators.payloads import with_fields
 
 REQUEST_ORDER = ["requested_at", "request_id"]
 # The columns that ``fold_patches`` gives and ``apply_patches`` takes.
@@ -29,11 +29,11 @@ def parse_patches(requests: DataFrame) -> DataFrame:
 
 
 def _is_mistyped(schema: StructType) -> Column:
-    by_kind: dict[str, tuple] = {}
+    paths_by_kind = defaultdict(list)
     for path, kind in schemas.typed_paths(schema).items():
-        by_kind.setdefault(kind.typeName(), (kind, []))[1].append(path)
+        paths_by_kind[kind].append(path)
     mistyped = F.lit(False)
-    for kind, paths in by_kind.values():
+    for kind, paths in paths_by_kind.items():
         mistyped |= F.col("path").isin(paths) & ~J.fits(F.col("value"), kind)
     return mistyped
 
@@ -94,56 +94,45 @@ def _writes_of_member(schema: StructType) -> Column:
     return writes
 
 
+def _slot(path: str) -> str:
+    return path.replace(".", "__")
+
+
+def _typed_value(path: str, kind: DataType) -> Column:
+    """The value that ``_typed`` holds for a path; for a struct, only whether it exists."""
+    value = F.try_element_at("_typed", F.lit(path))
+    typed = J.is_object(value) if isinstance(kind, StructType) else J.typed(value, kind)
+    return typed.alias(_slot(path))
+
+
 def fold_patches(members: DataFrame, by: Sequence[str], schema: StructType) -> DataFrame:
     """Reduce the applicable members to one row per ``by``, with the columns ``FOLDED``.
 
     ``schema`` may nest structs one level deep. A row holds one write per path, so it is no larger
     than the document that it produces.
     """
-    # Within a request the member's name decides, which puts a struct before its dotted leaves.
-    write = F.struct(*REQUEST_ORDER, "_member", "path", "value")
-    last_writes = (
-        members.where(F.isnull("reason"))
-        .select(
-            *by, *REQUEST_ORDER, F.col("path").alias("_member"), F.inline(_writes_of_member(schema))
-        )
-        .groupBy(*by, "path")
-        .agg(F.max(write).alias("write"))
+    writes = members.where(F.isnull("reason")).select(
+        *by, *REQUEST_ORDER, F.col("path").alias("member"), F.inline(_writes_of_member(schema))
     )
+    # Within a request the member's name decides, which puts a struct before its dotted leaves.
+    write = F.struct(*REQUEST_ORDER, "member", "path", "value")
+    last_writes = writes.groupBy(*by, "path").agg(F.max(write).alias("write"))
+
     kinds = schemas.typed_paths(schema)
     is_typed = F.col("path").isin(*kinds)
     entry = F.struct("path", F.parse_json("write.value"))
     folded = last_writes.groupBy(*by).agg(
         F.map_from_entries(F.collect_list(F.when(is_typed, entry))).alias("_typed"),
-        F.array_sort(F.collect_list(F.when(~is_typed, F.col("write")))).alias("_untyped"),
-    )
-    by_path = schemas.struct_of(
-        {
-            path: StructType() if isinstance(kind, StructType) else kind
-            for path, kind in kinds.items()
-        }
+        F.sort_array(F.collect_list(F.when(~is_typed, F.col("write")))).alias("_untyped"),
     )
-    values = with_fields(
-        folded.withColumn("_flat", F.to_variant_object("_typed")), by_path, "_flat"
-    )
-    set_values = [
-        (F.isnotnull(f"`{path}`") if isinstance(kind, StructType) else F.col(f"`{path}`")).alias(
-            _slot(path)
-        )
-        for path, kind in kinds.items()
-    ]
-    return values.select(
+    return folded.select(
         *by,
         F.map_keys("_typed").alias("set_paths"),
-        F.struct(*set_values).alias("set_values"),
+        F.struct(*[_typed_value(path, kind) for path, kind in kinds.items()]).alias("set_values"),
         F.transform("_untyped", lambda w: F.struct(w["path"], w["value"])).alias("set_extra"),
     )
 
 
-def _slot(path: str) -> str:
-    return path.replace(".", "__")
-
-
 def _patched(path: str, unchanged: Column) -> Column:
     is_set = F.array_contains("set_paths", path)
     return F.when(is_set, F.col(f"set_values.{_slot(path)}")).otherwise(unchanged)

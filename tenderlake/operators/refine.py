@@ -9,8 +9,6 @@ from tenderlake import schemas
 from tenderlake.functions.dates import date_prefix
 from tenderlake.functions.text import join_list
 
-UNIVERSITY_COLUMNS = schemas.UNIVERSITIES.names
-
 
 def refined_columns() -> dict[str, Column]:
     """The ten refined columns, from the fields of a notice. Text is copied unchanged."""

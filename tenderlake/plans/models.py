@@ -60,13 +60,14 @@ def _with_modality_terms(notices: DataFrame) -> DataFrame:
 
 
 def _with_value_terms(notices: DataFrame) -> DataFrame:
+    """Every notice also gets one common term, so that the vocabulary is never empty."""
     modality = F.concat_ws(":", F.lit("modality"), MODALITY)
     return notices.withColumn("terms", F.concat(_terms(), F.array(modality, F.lit("notice:"))))
 
 
-def _vectorizer(size: int, **options) -> CountVectorizer:
+def _vectorizer(size: int) -> CountVectorizer:
     return CountVectorizer(
-        inputCol="terms", outputCol="counts", vocabSize=size, minDF=_MIN_WORD_SHARE, **options
+        inputCol="terms", outputCol="counts", vocabSize=size, minDF=_MIN_WORD_SHARE
     )
 
 
@@ -200,7 +201,8 @@ def _label_topics(model: PipelineModel, examples: DataFrame) -> DataFrame:
         ", ".join(vocabulary[i] for i in (-center).argsort()[:5] if center[i] > 0)
         for center in model.stages[-1].clusterCenters()
     ]
-    topic = F.when(F.size("terms") > 0, F.col("prediction"))
+    has_known_word = F.size(F.unwrap_udt("counts")["values"]) > 0
+    topic = F.when(has_known_word, F.col("prediction"))
     return model.transform(examples).select(
         KEY, topic.alias("topic"), F.get(F.lit(typical), topic).alias("typical_words")
     )
@@ -210,18 +212,16 @@ def learn_topics(stored: DataFrame, folder: str, n_topics: int = 40, seed: int =
     """Cluster the current notices by description, and save the model in the new ``folder``.
 
     Gives each notice its ``topic`` and that topic's ``typical_words``; both are null for a notice
-    whose description has no telling word.
+    whose description has no word that the model knows.
     """
     current = current_notices(stored, DESCRIPTION, "unidadeOrgao.municipioNome")
     examples = checkpoint(_with_topic_terms(current).select(KEY, "terms"))
     described = examples.where(F.size("terms") > 0)
-    if described.isEmpty():
-        nothing = F.lit(None)
-        return examples.select(
-            KEY, nothing.cast("int").alias("topic"), nothing.cast("string").alias("typical_words")
-        )
+    vectorizer = _vectorizer(_VOCABULARY_SIZE).fit(described)
+    if not vectorizer.vocabulary:
+        return examples.selectExpr(KEY, "int(NULL) AS topic", "string(NULL) AS typical_words")
     stages = [
-        _vectorizer(_VOCABULARY_SIZE),
+        vectorizer,
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
         KMeans(k=n_topics, seed=seed, maxIter=10),

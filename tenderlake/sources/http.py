@@ -9,7 +9,6 @@ from datetime import datetime, timezone
 import pyarrow as pa
 import requests
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from requests.adapters import HTTPAdapter
 from urllib3.util import Retry

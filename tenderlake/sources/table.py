@@ -139,7 +139,7 @@ class Table:
 
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""
-        names = storage.list_names(self.spark, f"{self.path}/_done")
+        names = self._version_names(f"{self.path}/_done")
         self._known |= {name: Version(self, name) for name in names if name not in self._known}
         return [self._known[name] for name in names]
 
@@ -195,11 +195,7 @@ class Table:
         """
         versions, live = self.versions(), self.live_versions()
         finished, last = {version.name for version in versions}, self._next_number() - 1
-        abandoned = [
-            Version(self, name)
-            for name in storage.list_names(self.spark, self.path)
-            if name.startswith("version=") and name not in finished
-        ]
+        abandoned = [Version(self, n) for n in self._version_names(self.path) if n not in finished]
         replaced = [v for v in versions[: len(versions) - len(live)] if v.counts.get(ROWS)]
         return [f"{version.path}/{PART}={ROWS}" for version in replaced] + [
             version.path for version in abandoned if version.number <= last
@@ -236,6 +232,9 @@ class Table:
         storage.create_file(self.spark, f"{self.path}/_done/{draft.name}")
         log.info("wrote %s: %s", draft.path, draft.counts)
 
+    def _version_names(self, folder: str) -> list[str]:
+        return [n for n in storage.list_names(self.spark, folder) if n.startswith("version=")]
+
     def _next_number(self) -> int:
         return max((version.number for version in self.versions()), default=0) + 1
 

@@ -1,5 +1,6 @@
 """Estimates against exact counts, and models against notices that they did not learn from."""
 
+import itertools
 import json
 import math
 import random
@@ -225,3 +226,10 @@ def test_topics_recover_the_purchases_also_for_unseen_notices(spark, tmp_path):
     assert len({row.topic for row in unseen}) == 3
     for row in unseen:
         assert PURCHASES[int(row[KEY][1:]) % 3][0].split()[0] in row.typical_words.split(", ")
+
+
+def test_descriptions_without_a_common_word_get_no_topic(spark, tmp_path):
+    unique_words = map("".join, itertools.product("abcdefghi", repeat=3))
+    rows = [document(n, word, objetoCompra=word) for n, word in enumerate(unique_words)]
+    topics = models.learn_topics(frame(spark, "stored_notices", rows), str(tmp_path)).collect()
+    assert [row.topic for row in topics] == [None] * len(rows)
