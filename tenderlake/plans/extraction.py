@@ -71,14 +71,18 @@ def _land(
 ) -> int:
     id_column = schema.names[0]
     last_id = landing.read(schema).agg(F.max(id_column)).first()[0] or 0
-    numbered = with_position(wanted, wanted.columns, id_column).select(
-        (F.col(id_column) + last_id).alias(id_column), *wanted.columns
-    )
-    return landing.append(fetch(numbered, query_string(parameters), service).select(*schema.names))
+    numbered = with_position(wanted, wanted.columns, "_number")
+    n_requests, step = numbered.count(), service.answers_per_commit
+    for done in range(0, n_requests, step):
+        share = numbered.where(F.col("_number").between(done + 1, done + step)).select(
+            (F.col("_number") + last_id).alias(id_column), *wanted.columns
+        )
+        landing.append(fetch(share, query_string(parameters), service).select(*schema.names))
+    return n_requests
 
 
 def land_notice_pages(ranges: DataFrame, service: Service, landing: Table) -> int:
-    """Fetch pages and append the answers to ``landing``, all or none. Returns their number.
+    """Fetch pages and append the answers to ``landing``. Returns their number.
 
     ``ranges`` has ``run_id``, the ``SEARCH_COLUMNS``, ``first_page`` and ``last_page``. The pages
     of a long range are spread over all connections.

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +13,9 @@ from tenderlake.operators.refine import flatten_notices
 from tenderlake.plans import collection, extraction, loads, universities, uploads
 from tenderlake.schemas import KEY, REFINED
 from tenderlake.session import scratch_path
-from tenderlake.sources.files import read_notice_pages, read_universities, write_answer_files
+from tenderlake.sources.files import read_notice_pages, write_answer_files
 from tenderlake.sources.landed import read_spread, read_table
-from tenderlake.sources.relational import create_database, read_catalog_table
+from tenderlake.sources.relational import read_catalog_table, scratch_database
 from tenderlake.sources.table import Table
 
 
@@ -98,35 +96,18 @@ def unify_raw_and_refined(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read(uploads.UNIFIED).drop("document_id")
 
 
-def _new_database(spark: SparkSession) -> str:
-    database = f"directory_{uuid.uuid4().hex}"
-    create_database(spark, database, scratch_path(spark, "database"))
-    return database
-
-
 def ingest_universities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed university lists of all countries into a relational table."""
-    database, quarantine = _new_database(spark), Table.scratch(spark, "quarantine")
+    database, quarantine = scratch_database(spark), Table.scratch(spark, "quarantine")
     responses = read_spread(spark, data_dir, "university_responses")
     universities.load_universities(responses, database, "universities", quarantine)
     loaded = read_catalog_table(spark, database, "universities")
     return loaded.select("response_id", "pos", "id", *schemas.UNIVERSITIES.names)
 
 
-def load_country_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land each university list as a file, then load one country from that folder alone."""
-    folder, database = scratch_path(spark, "university-files"), _new_database(spark)
-    answers = read_spread(spark, data_dir, "university_responses")
-    write_answer_files(answers.where(F.col("http_status") == 200), folder, "response_id")
-    responses = read_universities(spark, folder, as_files=True)
-    quarantine = Table.scratch(spark, "quarantine")
-    universities.load_universities(responses, database, "universities", quarantine, "Brazil")
-    return read_catalog_table(spark, database, "universities").drop("id")
-
-
 def append_university_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the directory into a new relational table twice; the second load appends again."""
-    database = _new_database(spark)
+    database = scratch_database(spark)
     for _ in range(2):
         entries = read_table(spark, data_dir, "universities")
         universities.append_universities(entries, database, "universities")

@@ -6,7 +6,6 @@ from tenderlake.queries.shared_sql import (
     LANDED,
     REFINED,
     STORED,
-    UNIVERSITY_RECORDS,
     UPLOADS,
     count_objects,
     notice_fields,
@@ -64,9 +63,6 @@ SELECT upload_id, pos, numeroControlePNCP, valorTotalEstimado
 FROM (SELECT *, {notice_fields("record")} FROM ({records_of("FROM uploads")}))
 WHERE db_name = 'compras' AND collection_name = 'avisos_bruto' AND ufSigla = 'PE'"""
 
-LANDED_UNIVERSITIES_OF_COUNTRY = f"""
-WITH {UNIVERSITY_RECORDS} SELECT * EXCLUDE (fetched_at) FROM entries WHERE country = 'Brazil'"""
-
 UNIFIED_UPLOADS = f"""
 WITH {UPLOADS},
 records AS ({records_of("FROM uploads")})

@@ -40,13 +40,15 @@ class Service:
     """A remote service, and how to treat it.
 
     By default a timeout or an error status fails the job. With ``raise_errors`` off it is landed
-    like any other answer, to be found and sent again later.
+    like any other answer, to be found and sent again later. A job that fails keeps the answers
+    that it has committed.
     """
 
     url: str
     connections: int = 8
     timeout: float = 30
     raise_errors: bool = True
+    answers_per_commit: int = 100_000
     open_session: Callable[[], requests.Session] = retrying_session
 
     def get(self, session: requests.Session, query: str) -> tuple[datetime, int | None, str | None]:

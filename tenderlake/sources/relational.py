@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderlake.session import scratch_path
+
 
 def _quoted(*names: str) -> str:
     return ".".join("`" + name.replace("`", "``") + "`" for name in names)
@@ -24,6 +28,13 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
         spark.sql(f"{statement} LOCATION :location", {"location": location})
 
 
+def scratch_database(spark: SparkSession) -> str:
+    """Create a database in the shared folder, and return its name."""
+    database = f"tenderlake_{uuid.uuid4().hex}"
+    create_database(spark, database, scratch_path(spark, "database"))
+    return database
+
+
 def append_table(df: DataFrame, database: str, table: str) -> None:
     """Append to a catalog table in one job commit. Even an empty input creates the table."""
     create_database(df.sparkSession, database)

@@ -73,6 +73,17 @@ def test_errors_fail_the_job_and_land_nothing(spark, table, page, error):
     assert table.versions() == []
 
 
+def test_a_failed_job_keeps_what_it_has_committed(spark, table):
+    ranges = extraction.search_range(spark, 1, SEARCH, 1, 5)
+    with pytest.raises(Exception, match="HTTPError"):
+        extraction.land_notice_pages(ranges, service(False, answers_per_commit=1), table)
+    rest = extraction.ranges_to_resume(table.read())
+    assert extraction.land_notice_pages(rest, service(answers_per_commit=3), table) == 4
+    assert sorted((row.page_id, row.pagina) for row in table.read().collect()) == [
+        (n, n) for n in range(1, 6)
+    ]
+
+
 def test_landed_failures_are_found_and_fetched_again(spark, table):
     first_try = extraction.search_range(spark, 1, SEARCH, 1, 4)
     extraction.land_notice_pages(first_try, service(False, raise_errors=False), table)

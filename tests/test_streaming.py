@@ -17,7 +17,7 @@ from tenderlake.streaming import changes, pages, status
 from tenderlake.streaming.merging import MergingTable
 from tenderlake.streaming.runner import Progress, read_arrivals
 from tests import brute_force
-from tests.support import arrow_table, assert_same_rows, rows_of, table_rows
+from tests.support import arrow_table, assert_same_rows, page, rows_of, table_rows
 
 
 @pytest.fixture
@@ -160,6 +160,20 @@ def test_status_changes_are_corrected_for_late_copies(crowded, awkward_dir, run,
     assert_same_rows(rows_of(status.status_changes(table)), expected)
 
 
+def test_a_stream_with_an_interval_waits_for_more(spark, table, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    arrivals = read_arrivals(spark, str(tmp_path / "inbox"), "notice_pages")
+    query = pages.start_refining(arrivals, table, Progress(str(tmp_path / "progress"), "1 second"))
+    try:
+        for n in (1, 2):
+            pq.write_table(arrow_table("notice_pages", [page(n, [{}])]), tmp_path / "next.parquet")
+            (tmp_path / "next.parquet").rename(tmp_path / "inbox" / f"{n}.parquet")
+            query.processAllAvailable()
+            assert table.read().count() == n
+    finally:
+        query.stop()
+
+
 def test_small_batches_do_not_rewrite_a_large_table(spark, table):
     merging = MergingTable(table, spark.range(0).schema, lambda rows: rows.distinct())
     table.replace(spark.range(100))
