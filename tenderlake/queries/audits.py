@@ -40,7 +40,7 @@ def profile_json_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write clean and failing documents apart, and list the rules that each failing one breaks."""
     target = Table.scratch(spark, "checked")
-    quality.check_notices(read_table(spark, data_dir, "stored_notices"), target)
+    quality.check_notices(read_spread(spark, data_dir, "stored_notices"), target)
     return quality.violations(target)
 
 

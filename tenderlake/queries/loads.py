@@ -59,7 +59,7 @@ def insert_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def refine_stored_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the refined layer from the whole raw collection."""
     target = Table.scratch(spark, "refined")
-    loads.rebuild_refined(read_table(spark, data_dir, "stored_notices"), target)
+    loads.rebuild_refined(read_spread(spark, data_dir, "stored_notices"), target)
     return target.read()
 
 

@@ -83,12 +83,12 @@ def export_collection_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def paginate_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the current notices as ordered page envelopes, and list the pages."""
     folder = scratch_path(spark, "envelopes")
-    publishing.write_pages(_stored(spark, data_dir), folder)
+    publishing.write_pages(read_spread(spark, data_dir, "stored_notices"), folder)
     return publishing.read_page_index(spark, folder)
 
 
 def split_agency_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write agencies and notices as two related tables, and return the agencies."""
     target = Table.scratch(spark, "relational")
-    publishing.write_relational(_stored(spark, data_dir), target)
+    publishing.write_relational(read_spread(spark, data_dir, "stored_notices"), target)
     return target.versions()[-1].read(publishing.AGENCIES)
