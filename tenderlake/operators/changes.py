@@ -104,14 +104,28 @@ def change_outcomes(documents: DataFrame, requests: DataFrame, key: str = KEY) -
     return known.join(requests.distinct(), "left").fillna({"matched": False})
 
 
-def patch_documents(documents: DataFrame, members: DataFrame, schema: StructType) -> DataFrame:
-    """Apply the ``patch_members`` of matched requests."""
-    folded = fold_patches(members.where(F.isnotnull(DOC_ID)), [DOC_ID], schema)
-    return apply_patches(Lookup(folded, [DOC_ID]).join(documents, "left", unique=True), schema)
+def _removed_ids(matched_deletions: DataFrame) -> DataFrame:
+    return matched_deletions.where("removed").select(DOC_ID, "removed")
+
+
+def patch_documents(
+    documents: DataFrame,
+    members: DataFrame,
+    schema: StructType,
+    matched_deletions: DataFrame | None = None,
+) -> DataFrame:
+    """Apply the ``patch_members`` of matched requests, and any deletions in the same pass."""
+    changes = fold_patches(members.where(F.isnotnull(DOC_ID)), [DOC_ID], schema)
+    if matched_deletions is not None:
+        changes = changes.join(_removed_ids(matched_deletions), DOC_ID, "full")
+    joined = Lookup(changes, [DOC_ID]).join(documents, "left", unique=True)
+    if matched_deletions is not None:
+        joined = joined.where(F.isnull("removed")).drop("removed")
+    return apply_patches(joined, schema)
 
 
 def remove_documents(documents: DataFrame, matched_deletions: DataFrame) -> DataFrame:
-    removed = Lookup(matched_deletions.where("removed").select(DOC_ID), [DOC_ID])
+    removed = Lookup(_removed_ids(matched_deletions).select(DOC_ID), [DOC_ID])
     return removed.join(documents, "left_anti", unique=True)
 
 

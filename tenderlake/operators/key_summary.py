@@ -1,27 +1,30 @@
 """A Bloom filter of keys, held as a table so that no machine ever needs all of it.
 
 A key sets a few bits in one 64-bit word. The summary has a row per word in use, and a test is an
-ordinary join on the word number. It takes about three bytes per key, never misses a key that it
-holds, and wrongly accepts about one in 250 others.
+ordinary join on the word number. It takes about three bytes per key on disk, never misses a key
+that it holds, and wrongly accepts about one in 250 others. Keys are hashed, so they must be tested
+with the column types that they were summarized with.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_KEYS_PER_WORD = 4
+KEYS_PER_WORD = 4
 _BITS_PER_KEY = 6
 
 
-def _word(key: str, n_words: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(n_words)).alias("word")
+def _word(keys: Sequence[str], n_words: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(n_words))
 
 
-def _bits(key: str) -> Column:
-    picks = [f"int((xxhash64(1, `{key}`) >> {6 * i}) & 63)" for i in range(_BITS_PER_KEY)]
+def _bits(keys: Sequence[str]) -> Column:
+    second_hash = f"xxhash64(1, {', '.join(f'`{key}`' for key in keys)})"
+    picks = [f"int(({second_hash} >> {6 * i}) & 63)" for i in range(_BITS_PER_KEY)]
     return F.expr(" | ".join(f"shiftleft(1L, {pick})" for pick in picks))
 
 
@@ -30,28 +33,34 @@ def _n_words(summary: DataFrame) -> int:
     return row.n_words if row else 1
 
 
-def _summary(keys: DataFrame, key: str, n_words: int) -> DataFrame:
-    words = keys.where(F.isnotnull(key)).groupBy(_word(key, n_words))
-    return words.agg(F.bit_or(_bits(key)).alias("bits")).withColumn(
-        "n_words", F.lit(n_words).cast("long")
-    )
+def _words(rows: DataFrame, keys: Sequence[str], n_words: int) -> DataFrame:
+    word, size = _word(keys, n_words), F.lit(n_words).cast("long")
+    return rows.select(word.alias("word"), _bits(keys).alias("bits"), size.alias("n_words"))
+
+
+def _merged(words: DataFrame) -> DataFrame:
+    bits, size = F.bit_or("bits").alias("bits"), F.max("n_words").alias("n_words")
+    return words.groupBy("word").agg(bits, size)
 
 
-def summarize_keys(keys: DataFrame, key: str, capacity: int) -> DataFrame:
-    """The summary of a column, accurate for up to ``capacity`` distinct keys."""
-    return _summary(keys, key, max(1, math.ceil(capacity / _KEYS_PER_WORD)))
+def summarize_keys(rows: DataFrame, keys: Sequence[str], capacity: int) -> DataFrame:
+    """The summary of the keys of ``rows``, accurate for up to ``capacity`` distinct ones."""
+    return _merged(_words(rows, keys, max(1, math.ceil(capacity / KEYS_PER_WORD))))
 
 
-def add_keys(summary: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def add_keys(summary: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The summary with further keys, without reading the earlier ones again."""
-    both = summary.unionByName(_summary(keys, key, _n_words(summary)))
-    return both.groupBy("word").agg(
-        F.bit_or("bits").alias("bits"), F.max("n_words").alias("n_words")
-    )
+    return _merged(summary.unionByName(_words(rows, keys, _n_words(summary))))
+
 
+def with_maybe_stored(rows: DataFrame, keys: Sequence[str], summary: DataFrame) -> DataFrame:
+    """Add ``maybe_stored``. False means that the summary surely does not hold the row's key.
 
-def with_maybe_stored(rows: DataFrame, key: str, summary: DataFrame) -> DataFrame:
-    """Add ``maybe_stored`` to rows with distinct keys. False means that the key is surely new."""
-    probes = rows.select("*", _word(key, _n_words(summary)), _bits(key).alias("_wanted"))
-    has_all = F.col("bits").bitwiseAND(F.col("_wanted")).eqNullSafe(F.col("_wanted"))
-    return probes.join(summary, "word", "left").select(*rows.columns, has_all.alias("maybe_stored"))
+    Unless the summary is broadcast, reduce the rows to distinct keys first.
+    """
+    words = summary.select(F.col("word").alias("_word"), F.col("bits").alias("_bits"))
+    probes = rows.withColumn("_word", _word(keys, _n_words(summary)))
+    has_all = F.col("_bits").bitwiseOR(_bits(keys)) == F.col("_bits")
+    return probes.join(words, "_word", "left").select(
+        *rows.columns, F.coalesce(has_all, F.lit(False)).alias("maybe_stored")
+    )

@@ -105,7 +105,7 @@ def apply_change_log(collection: Table, patches: DataFrame, deletions: DataFrame
     )
     members = patch_members(patched, NOTICE, KEY)
     with collection.replacing() as draft:
-        draft.write(patch_documents(remove_documents(documents, deleted), members, NOTICE))
+        draft.write(patch_documents(documents, members, NOTICE, deleted))
         outcomes = _log_patches(draft, patched, members) | _log_deletions(draft, deleted)
     return draft.counts | outcomes
 

@@ -99,7 +99,8 @@ def frequent_agencies(stored: DataFrame, share: float = 0.01) -> DataFrame:
 
 def save_key_summary(stored: DataFrame, summary: Table, headroom: float = 1.25) -> int:
     """Summarize the stored keys for later loads, leaving room for the collection to grow."""
-    return summary.replace(summarize_keys(stored, KEY, math.ceil(stored.count() * headroom)))
+    capacity = math.ceil(stored.count() * headroom)
+    return summary.replace(summarize_keys(stored.where(F.isnotnull(KEY)), [KEY], capacity))
 
 
 def _landed_keys(pages: DataFrame) -> DataFrame:
@@ -109,10 +110,10 @@ def _landed_keys(pages: DataFrame) -> DataFrame:
 
 def extend_key_summary(pages: DataFrame, summary: Table) -> int:
     """Add the keys of pages that have been loaded, without reading the collection again."""
-    return summary.replace(add_keys(summary.read(), _landed_keys(pages), KEY))
+    return summary.replace(add_keys(summary.read(), _landed_keys(pages), [KEY]))
 
 
 def prescreen_keys(pages: DataFrame, summary: Table) -> DataFrame:
     """Each landed key with its number of records, and whether it may be stored already."""
     counted = _landed_keys(pages).groupBy(KEY).agg(F.count(F.lit(1)).alias("n_records"))
-    return with_maybe_stored(counted, KEY, summary.read())
+    return with_maybe_stored(counted, [KEY], summary.read())

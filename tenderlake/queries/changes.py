@@ -20,7 +20,9 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _collection(spark: SparkSession, data_dir: str) -> Table:
-    return Table.scratch(spark, "collection", initial=read_spread(spark, data_dir, "stored_notices"))
+    return Table.scratch(
+        spark, "collection", initial=read_spread(spark, data_dir, "stored_notices")
+    )
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:

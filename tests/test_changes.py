@@ -16,7 +16,17 @@ from tenderlake.sources.landed import read_table
 from tenderlake.sources.table import Table
 from tests import brute_force
 from tests.brute_force import comparable
-from tests.support import assert_same_rows, document, frame, page, request, rows_of, table_rows
+from tests.support import (
+    CROWDED,
+    assert_same_rows,
+    configured,
+    document,
+    frame,
+    page,
+    request,
+    rows_of,
+    table_rows,
+)
 
 LOGS = ["notice_patches", "notice_deletions"]
 
@@ -50,6 +60,22 @@ def test_a_change_log_equals_single_calls_in_every_column(spark, data_dir, colle
     assert comparable(rows_of(table.read())) == comparable(expected)
 
 
+def test_change_sets_of_medium_size_give_the_same_collections(spark, awkward_dir, tmp_path):
+    stored, pages, *logs = (
+        read_table(spark, awkward_dir, name) for name in ["stored_notices", "notice_pages", *LOGS]
+    )
+
+    def collections(name):
+        replayed, maintained = (Table(spark, f"{tmp_path}/{name}{n}", stored) for n in (1, 2))
+        changes.apply_change_log(replayed, *logs)
+        nightly.run_nightly("n", maintained, Table(spark, f"{tmp_path}/{name}"), pages, *logs)
+        return [comparable(rows_of(table.read())) for table in (replayed, maintained)]
+
+    with configured(spark, CROWDED | {"spark.tenderlake.broadcastBytes": "9000"}):
+        screened = collections("medium")
+    assert screened == collections("small")
+
+
 def test_updated_notices_are_returned_flat(spark, awkward_dir):
     expected = brute_force.replay(
         table_rows(awkward_dir, "stored_notices"), table_rows(awkward_dir, "notice_patches"), []

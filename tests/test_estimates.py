@@ -120,10 +120,14 @@ def test_a_full_key_summary_stays_below_one_percent_of_false_alarms(spark):
     def keys(first, last):
         return spark.range(first, last).select(F.col("id").cast("string").alias("key"))
 
-    summary = add_keys(summarize_keys(keys(0, 30_000), "key", 50_000), keys(30_000, 50_000), "key")
-    assert with_maybe_stored(keys(0, 50_000), "key", summary).where("NOT maybe_stored").count() == 0
+    summary = add_keys(
+        summarize_keys(keys(0, 30_000), ["key"], 50_000), keys(30_000, 50_000), ["key"]
+    )
+    assert with_maybe_stored(
+        keys(0, 50_000), ["key"], summary
+    ).where("NOT maybe_stored").count() == 0
     assert with_maybe_stored(
-        keys(50_000, 100_000), "key", summary
+        keys(50_000, 100_000), ["key"], summary
     ).where("maybe_stored").count() < 500
 
 

@@ -137,6 +137,27 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed, how):
     assert_same_rows(rows_of(lookup.join(skewed, how)), rows_of(skewed.join(table, "key", how)))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("key_type", ["long", "int"])
+def test_a_screened_lookup_equals_a_plain_join(spark, skewed, how, key_type):
+    rows = skewed.withColumn("n", F.col("n") % 40)
+    wide = rows.where("n % 7 = 0").select("key", F.col("n").cast(key_type)).distinct()
+    table = wide.withColumn("text", F.lit("x" * 500))
+    with configured(spark, {"spark.tenderlake.broadcastBytes": "2000"}):
+        lookup = Lookup(table, ["key", "n"])
+    assert not lookup.is_small
+    assert_same_rows(rows_of(lookup.join(rows, how)), rows_of(rows.join(table, ["key", "n"], how)))
+
+
+def test_screening_keeps_most_rows_out_of_the_shuffle(spark):
+    rows = spark.range(100_000)
+    with configured(spark, {"spark.tenderlake.broadcastBytes": "20000"}):
+        misses, candidates = Lookup(rows.where("id < 1000"), ["id"]).screen(rows)
+        assert Lookup(rows.where("id < 2000"), ["id"]).screen(rows)[0].count() == 0
+    assert 1000 <= candidates.count() == 100_000 - misses.count() < 2000
+    assert "hashpartitioning" not in plan_of(misses).split("Scan ExistingRDD")[0]
+
+
 def test_a_salted_hot_key_spans_several_tasks(spark, skewed):
     table = spark.createDataFrame([("hot", 1)], "key string, x int")
     assert tasks_with_hot_key(Lookup(table, ["key"]).join(skewed, "left")) > 2
@@ -147,7 +168,8 @@ def test_a_lookup_is_broadcast_only_below_the_size_limit(spark, skewed):
     wide = narrow.withColumn("text", F.repeat("text", 5000))
     with configured(spark, {"spark.tenderlake.broadcastBytes": "1000"}):
         assert Lookup(narrow, ["key"]).is_small
-        assert "Broadcast" not in plan_of(Lookup(wide, ["key"]).join(skewed, "left", unique=True))
+        assert not Lookup(wide, ["key"]).is_small
+    assert "Broadcast" not in plan_of(Lookup(narrow, ["key"]).join(skewed, "left", unique=True))
 
 
 def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
