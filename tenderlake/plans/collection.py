@@ -42,7 +42,7 @@ def as_new_documents(landed: DataFrame, used_ids: DataFrame) -> DataFrame:
     )
 
 
-def insert_notices(collection: Table, pages: DataFrame) -> dict[str, int]:
+def insert_notices(collection: Table, pages: DataFrame, source: str = SOURCE) -> dict[str, int]:
     """Append every landed record as a document, without a check for duplicates.
 
     The collection is created if absent, and what it holds is not rewritten. Returns the counts.
@@ -51,7 +51,7 @@ def insert_notices(collection: Table, pages: DataFrame) -> dict[str, int]:
     rows = checkpoint(decoded.select(*ARRIVAL, *CONTENT, "reason", "content"))
     with collection.appending() as draft:
         draft.write(as_new_documents(accepted(rows), collection.read(schemas.STORED_NOTICES)))
-        draft.write(refused(rows, SOURCE, "page_id"), REJECTS)
+        draft.write(refused(rows, source, "page_id"), REJECTS)
     return draft.counts
 
 

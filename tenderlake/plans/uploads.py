@@ -13,6 +13,7 @@ from tenderlake import schemas
 from tenderlake.functions import json_values as J
 from tenderlake.operators.payloads import normalize_payloads, with_fields
 from tenderlake.operators.refine import refined_columns
+from tenderlake.plans.collection import insert_notices
 from tenderlake.sources.sinks import DOCUMENT_ID, write_records
 from tenderlake.sources.table import Table
 
@@ -49,12 +50,24 @@ def store_uploads(uploads: DataFrame, store: Table, label: str = "") -> dict[str
     return draft.counts
 
 
+def _is_named(db_name: str, collection_name: str) -> Column:
+    return (F.col("db_name") == db_name) & (F.col("collection_name") == collection_name)
+
+
+def insert_uploads(
+    collection: Table, uploads: DataFrame, db_name: str, collection_name: str
+) -> dict[str, int]:
+    """Insert the uploads for one name as notices, which can then be updated and deleted by key."""
+    named = uploads.where(_is_named(db_name, collection_name))
+    as_pages = named.withColumnsRenamed({"upload_id": "page_id", "received_at": "fetched_at"})
+    return insert_notices(collection, as_pages, SOURCE)
+
+
 def read_uploaded(store: Table, db_name: str, collection_name: str) -> DataFrame:
     """The documents of one collection."""
     folder = _folder_name(F.lit(db_name), F.lit(collection_name))
-    is_named = (F.col("db_name") == db_name) & (F.col("collection_name") == collection_name)
     in_folder = store.read(DOCUMENTS).where(F.col("collection") == folder)
-    return in_folder.where(is_named).drop("collection")
+    return in_folder.where(_is_named(db_name, collection_name)).drop("collection")
 
 
 def inserted_ids(store: Table) -> DataFrame:

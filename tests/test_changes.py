@@ -1,4 +1,7 @@
-"""Updates, deletions and merges: their whole result, their reports, failures and reruns."""
+"""Updates, deletions and merges: their whole result, their reports, failures and reruns.
+
+The broken requests and payloads are made up for the tests.
+"""
 
 import json
 from unittest import mock

@@ -5,10 +5,10 @@ import json
 from pyspark.sql import functions as F
 
 from tenderlake.operators.filters import read_documents
-from tenderlake.plans import changes, collection
+from tenderlake.plans import changes, collection, uploads
 from tenderlake.schemas import KEY
 from tenderlake.sources.landed import read_table
-from tests.support import assert_same_rows, frame, page, plan_of, request, rows_of
+from tests.support import assert_same_rows, at, frame, page, plan_of, request, rows_of
 
 
 def test_inserted_documents_can_be_found_updated_and_deleted(spark, table):
@@ -27,6 +27,26 @@ def test_inserted_documents_can_be_found_updated_and_deleted(spark, table):
     assert json.loads(left.extra_json) == {"lote": {"numero": 3, "nota": None}}
 
 
+def test_the_uploads_for_one_name_become_a_collection_in_order_of_receipt(spark, table):
+    sent = [("c", 2, {KEY: "a"}), ("c", 1, [{KEY: "b"}, 7]), ("C", 0, {KEY: "elsewhere"})]
+    rows = [
+        {
+            "upload_id": n,
+            "received_at": at(minute),
+            "db_name": "d",
+            "collection_name": name,
+            "payload": json.dumps(payload),
+        }
+        for n, (name, minute, payload) in enumerate(sent)
+    ]
+    uploads.insert_uploads(table, frame(spark, "upload_payloads", rows), "d", "c")
+    assert {row.doc_id: row[KEY] for row in table.read().collect()} == {1: "b", 2: "a"}
+    assert [tuple(row)[:3] for row in table.rejects().collect()] == [("upload_payloads", 1, 1)]
+    assert changes.apply_deletions(
+        table, frame(spark, "notice_deletions", [request(1, "b")])
+    )["rows"] == 1
+
+
 def test_a_lookup_opens_one_folder_and_finds_every_copy(spark, crowded, awkward_dir, table):
     stored = read_table(spark, awkward_dir, "stored_notices")
     assert collection.build_key_index(stored, table, per_bucket=100) == stored.count()

@@ -1,4 +1,4 @@
-"""Filters, limits and pages, and the plans that they give."""
+"""Filters, limits and pages, and their plans. The broken JSON is made up for the tests."""
 
 import json
 
