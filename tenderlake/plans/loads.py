@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tenderlake import schemas
 from tenderlake.operators.filters import NoticeSearch, publication_order, select_page
+from tenderlake.operators.joins import Lookup
 from tenderlake.operators.payloads import (
     accepted,
     normalize_payloads,
@@ -107,11 +108,11 @@ def backfill_refined(pages: DataFrame, target: Table, pages_per_increment: int)
     for low, high in pairwise([None, *sorted(set(cuts)), None]):
         above = F.lit(True) if low is None else F.col("page_id") > low
         in_range = above if high is None else above & (F.col("page_id") <= high)
-        ids = pending.where(in_range)
-        increment = pages.where(in_range).join(done.where(in_range), "page_id", "left_anti")
+        loaded = Lookup(done.where(in_range), ["page_id"])
+        increment = loaded.join(pages.where(in_range), "left_anti", unique=True)
         with target.appending() as draft:
             _write_refined(draft, increment, None)
-            draft.write(ids, LOADED_PAGES)
+            draft.write(pending.where(in_range), LOADED_PAGES)
         counts.append(draft.counts)
     return counts
 
