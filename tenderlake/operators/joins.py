@@ -1,13 +1,21 @@
-"""Joins that move as little as they can, and stay balanced when one key holds many rows."""
+"""Joins that stay balanced when one key holds many rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    StringType,
+    StructType,
+    VariantType,
+)
 
-from tenderlake.operators.key_summary import KEYS_PER_WORD, summarize_keys, with_maybe_stored
 from tenderlake.session import checkpoint, checkpoint_measured, limit
 
 # What a row of a broadcast table takes beside its values.
@@ -16,43 +24,32 @@ _ROW_OVERHEAD_BYTES = 48
 _MAX_HOT_KEYS = 1000
 
 
-class Lookup:
-    """A table with few rows per key, computed and measured once, for other rows to be joined to.
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About what a value takes in a row."""
+    if isinstance(kind, StructType):
+        inner = sum((_bytes(value[f.name], f.dataType) for f in kind), F.lit(0))
+    elif isinstance(kind, (StringType, BinaryType)):
+        inner = F.octet_length(value)
+    elif isinstance(kind, (ArrayType, MapType, VariantType)):
+        inner = F.octet_length(F.to_json(value))
+    else:
+        return F.lit(8)
+    return F.zeroifnull(inner).cast("long") + 8
 
-    Its size decides how much of the other side has to move:
 
-    - A small table is broadcast, and nothing is shuffled.
-    - Of a larger one only a summary of the keys is broadcast, as long as that is small. Just the
-      rows that may have a partner are shuffled.
-    - Otherwise all rows are shuffled.
+class Lookup:
+    """A table with few rows per key, computed and measured once, for other rows to be joined to.
 
-    In a shuffle, the rows of each hot key are dealt out over several tasks.
+    A small table is broadcast, and nothing is shuffled. Otherwise both sides are, and the rows of
+    each hot key are dealt out over several tasks.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-        self.table, measured = checkpoint_measured(
-            table, size=F.zeroifnull(F.sum(row_bytes)), n_rows=F.count(F.lit(1))
-        )
-        budget = limit(table.sparkSession, "broadcastBytes")
-        self.is_small = measured["size"] <= budget
-        self._summary = None
-        if not self.is_small and measured["n_rows"] / KEYS_PER_WORD * _ROW_OVERHEAD_BYTES <= budget:
-            self._summary = checkpoint(summarize_keys(self.table, self.keys, measured["n_rows"]))
-
-    def screen(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Split ``rows``, without a shuffle, into those that surely have no partner and the rest.
-
-        Rows with equal keys stay together.
-        """
-        if self.is_small:
-            return self.join(rows, "left_anti"), self.join(rows, "left_semi")
-        if self._summary is None or rows[self.keys].dtypes != self.table[self.keys].dtypes:
-            return rows.limit(0), rows
-        tested = with_maybe_stored(rows, self.keys, F.broadcast(self._summary))
-        misses, candidates = tested.where("NOT maybe_stored"), tested.where("maybe_stored")
-        return misses.select(*rows.columns), candidates.select(*rows.columns)
+        row_bytes = sum((_bytes(F.col(f"`{f.name}`"), f.dataType) for f in table.schema), F.lit(0))
+        size = F.zeroifnull(F.sum(row_bytes + _ROW_OVERHEAD_BYTES))
+        self.table, measured = checkpoint_measured(table, size=size)
+        self.is_small = measured["size"] <= limit(table.sparkSession, "broadcastBytes")
 
     def join(self, rows: DataFrame, how: str, *, unique: bool = False) -> DataFrame:
         """Join ``rows`` (left) to the table. Null keys match nothing.
@@ -62,14 +59,10 @@ class Lookup:
         """
         if self.is_small:
             joined = rows.join(F.broadcast(self.table), self.keys, how)
+        elif unique:
+            joined = rows.join(self.table, self.keys, how)
         else:
-            misses, candidates = self.screen(rows)
-            if unique:
-                joined = candidates.join(self.table, self.keys, how)
-            else:
-                joined = self._salted_join(candidates, how)
-            if how in ("left", "left_anti"):
-                joined = joined.unionByName(misses, allowMissingColumns=True)
+            joined = self._salted_join(rows, how)
         added = [name for name in joined.columns if name not in rows.columns]
         return joined.select(*rows.columns, *added)
 

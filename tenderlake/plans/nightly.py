@@ -8,14 +8,12 @@ run is started again.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake import schemas
 from tenderlake.operators.changes import NOTICE_KEY
-from tenderlake.operators.joins import Lookup
 from tenderlake.operators.patches import apply_patches, fold_patches, parse_patches, patch_members
 from tenderlake.operators.payloads import refused
 from tenderlake.operators.refine import refine_notices
@@ -37,19 +35,16 @@ def _stage(table: Table, label: str, replaces: bool, work: Callable[[Draft], obj
 def _maintained(
     stored: DataFrame, landed: DataFrame, patched: DataFrame, deleted: DataFrame
 ) -> DataFrame:
-    """The notices after the night. Those that it does not touch pass by the shuffle if they can."""
+    """The notices after the night."""
     keyed = stored.where(F.isnotnull(KEY))
-    repeated = keyed.groupBy(KEY).count().where(F.col("count") > 1)
-    keys = [rows.select(KEY) for rows in (repeated, landed, patched, deleted)]
-    untouched, touched = Lookup(reduce(DataFrame.union, keys).distinct(), [KEY]).screen(keyed)
     # Landed notices are numbered as the newest copies, so compacting merges them. The joins reuse
     # its partitioning by key.
     changed = (
-        compacted(touched.unionByName(as_new_documents(landed, stored)))
+        compacted(keyed.unionByName(as_new_documents(landed, stored)))
         .join(deleted, KEY, "left_anti")
         .join(patched, KEY, "left")
     )
-    return untouched.unionByName(apply_patches(changed, NOTICE).select(*stored.columns))
+    return apply_patches(changed, NOTICE).select(*stored.columns)
 
 
 def run_nightly(

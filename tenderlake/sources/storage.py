@@ -43,12 +43,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+def create_file(spark: SparkSession, path: str, content: str | bytes = "") -> None:
     """Write a small file. Fails if it exists already."""
     system, location = _resolve(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
 
