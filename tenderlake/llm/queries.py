@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.llm import decontamination, jaccard_join, pii
+from tenderlake.llm import bpe, decontamination, jaccard_join, language_id, lm_scoring, pii
+from tenderlake.llm.batches import in_fold
+from tenderlake.llm.subwords import default_tokenizer_file
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,3 +43,33 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its component of near copies, and its number of links."""
     return jaccard_join.link_documents(read(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its probability under models that learned from six sevenths of the corpus."""
+    docs, held_out = read(spark, data_dir, "documents"), in_fold("doc_id", 7, 2)
+    scorer = lm_scoring.fit_scorer(docs.where(~held_out), default_tokenizer_file())
+    return _marked(lm_scoring.score_documents(docs, scorer), held_out)
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the number and digest of its BPE ids, and the digest of their decoding."""
+    docs = read(spark, data_dir, "documents")
+    lexicon = bpe.compile_lexicon(docs, default_tokenizer_file())
+    return bpe.encode_documents(docs, lexicon, decode=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its language, by a model that learned from three quarters of the corpus."""
+    docs, held_out = read(spark, data_dir, "documents"), in_fold("doc_id", 4, 2)
+    model = language_id.fit_languages(docs.where(~held_out))
+    return _marked(language_id.identify_languages(docs, model), held_out)
+
+
+def _marked(results: DataFrame, held_out: Column) -> DataFrame:
+    return results.select("doc_id", held_out.alias("held_out"), *results.columns[1:])
