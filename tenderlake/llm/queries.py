@@ -5,9 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.llm import bpe, decontamination, jaccard_join, language_id, lm_scoring, pii
+from tenderlake.llm import (
+    bpe,
+    decontamination,
+    jaccard_join,
+    language_id,
+    lm_scoring,
+    pii,
+    toxicity,
+    url_filter,
+    vector_search,
+    warc,
+)
 from tenderlake.llm.batches import in_fold
 from tenderlake.llm.subwords import default_tokenizer_file
+from tenderlake.session import scratch_path
+
+TOXIC_FROM = 0.7
+URL_RULES = {
+    "net/": url_filter.BLOCK,
+    "example.net/en/": url_filter.ALLOW,
+    "example.com/de/": url_filter.BLOCK,
+    "org/fr/": url_filter.ALLOW,
+}
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,5 +91,35 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _marked(language_id.identify_languages(docs, model), held_out)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its toxicity, by a lexicon that learned from two thirds of the labels."""
+    docs, held_out = read(spark, data_dir, "documents"), in_fold("doc_id", 3, 1)
+    lexicon = toxicity.fit_lexicon(docs, read(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    scores = toxicity.score_toxicity(docs, lexicon).select("doc_id", "score", predicted, "n_hits")
+    return _marked(scores, held_out)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: what comes back of it after all pages were written to WARC archives."""
+    folder = scratch_path(spark, "warc")
+    warc.write_archives(read(spark, data_dir, "pages"), folder)
+    return warc.index_payloads(warc.read_archives(spark, folder))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector, the ten others with the highest inner product."""
+    embeddings = read(spark, data_dir, "embeddings")
+    index = vector_search.build_index(vector_search.quantize(embeddings))
+    return vector_search.search(index, vector_search.quantize(embeddings.where("vec_id % 100 = 0")))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: whether to allow its url, by four rules and else by how its host's pages fared."""
+    pages = read(spark, data_dir, "pages")
+    reputation = url_filter.fit_reputation(url_filter.label_pages(pages))
+    return url_filter.judge_urls(pages, reputation, URL_RULES)
+
+
 def _marked(results: DataFrame, held_out: Column) -> DataFrame:
     return results.select("doc_id", held_out.alias("held_out"), *results.columns[1:])
