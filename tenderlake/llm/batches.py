@@ -59,7 +59,8 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     offsets = offsets_of(byte_lengths(texts))
     if not offsets[-1]:
         return np.empty(0, np.uint8), offsets
-    _, stored, data = texts.cast(pa.large_binary()).buffers()
+    texts = texts.cast(pa.large_binary())
+    _, stored, data = texts.buffers()
     first = np.frombuffer(stored, np.int64)[texts.offset]
     return np.frombuffer(data, np.uint8)[first : first + offsets[-1]], offsets
 
