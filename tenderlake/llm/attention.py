@@ -22,7 +22,8 @@ WIDTH = 16
 _HIDDEN = 32
 _SCORE_LIMIT = 30
 _WINDOWS_PER_STEP = 128
-_WINDOWS_PER_CALL = 1024
+# Few enough that all intermediate arrays stay in the processor's cache.
+_WINDOWS_PER_CALL = 256
 # How far each query of a stride lies after each key of its window.
 _DISTANCE = STRIDE + np.arange(STRIDE)[:, None] - np.arange(2 * STRIDE)
 
@@ -172,7 +173,7 @@ class AttentionModel:
         x = w["embedding"].take(inputs, axis=0)
         own = x[:, STRIDE:].reshape(-1, WIDTH)
         probe = (own @ (w["query"] @ w["key"].T)).reshape(-1, STRIDE, WIDTH)
-        raw = probe @ x.transpose(0, 2, 1)
+        raw = probe @ x.transpose(0, 2, 1).copy()
         np.exp(np.clip(raw, -_SCORE_LIMIT, _SCORE_LIMIT, out=raw), out=raw)
         raw *= np.exp(w["distance"])[_DISTANCE] * (_DISTANCE >= 0)
         raw[inputs[:, 0] < 0, :, :STRIDE] = 0

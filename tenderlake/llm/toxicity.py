@@ -10,7 +10,6 @@ language, that mark toxic texts, and they fit the curve.
 
 from __future__ import annotations
 
-import math
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
@@ -42,9 +41,12 @@ _SUBSTITUTIONS = str.maketrans("0134578@$!", "oieastbasi")
 # Digits count as letters next to a letter, and signs only between letters or before one.
 _SUBSTITUTED = regex.compile(r"[0134578@$!](?:(?<=\p{L}\d)\d*|[0134578@$!]{0,3}+(?=\p{L})(?<!(?<!\p{L})!))")
 _STEM_LENGTHS = range(4, 9)
+# What a learned term needs: toxic documents, and the log of the likelihood ratio in its favour.
+_MIN_DOCUMENTS, _MIN_NEW_DOCUMENTS, _MIN_EVIDENCE = 3, 2.5, 6.0
 # Added to every length, so that a single word does not condemn a short text.
 _LENGTH_PRIOR = 100
-_HIT_PRIOR = 0.25
+# The density of a text without hits, which keeps its logarithm finite.
+_LEAST_DENSITY = 1e-3
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -148,7 +150,7 @@ def fit_lexicon(
     if not classes["toxic"] or not classes["clean"]:
         return start
     candidates = _candidates(examples, classes["toxic"], classes["clean"], max_terms)
-    lexicon = replace(start, terms=_uncovered(examples, candidates, start) | dict(start.terms))
+    lexicon = replace(start, terms=_uncovered(examples, candidates) | dict(start.terms))
     points = _measure(examples.select(F.col("toxic").alias("doc_id"), "text"), lexicon).toArrow()
     intercept, slope = _logistic(np.log(points["density"]), points["doc_id"].to_numpy(), start)
     return replace(lexicon, intercept=intercept, slope=slope)
@@ -160,14 +162,12 @@ def _measure(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
         for batch in slices(batches):
             found, lengths = zip(*map(matcher.hits, batch["text"].to_pylist()))
             weights = np.array([sum(weight for weight, _ in hits) for hits in found], float)
-            # Without the bound, a short clean text would score above a long one with a few hits.
-            floor = _HIT_PRIOR / 1000
             terms = [sorted({term for _, term in hits}) for hits in found]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].cast(pa.int64()),
                     "n_hits": pa.array(map(len, found), pa.int64()),
-                    "density": floor + weights / (np.array(lengths) + _LENGTH_PRIOR),
+                    "density": _LEAST_DENSITY + weights / (np.array(lengths) + _LENGTH_PRIOR),
                     "terms": pa.array(terms, pa.list_(pa.string())),
                 }
             )
@@ -203,17 +203,19 @@ def _candidates(examples: DataFrame, n_toxic: int, n_clean: int, at_most: int) -
         for row in examples.mapInArrow(count, "term string, toxic long, clean long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((toxic >= 3) & (share >= (1 + base) / 2 - 0.1) & (evidence >= 6))
-        .orderBy(evidence.desc(), F.length("term").desc(), "term")
+        .where((toxic >= _MIN_DOCUMENTS) & (evidence >= _MIN_EVIDENCE))
+        .where(share >= base + (1 - base) / 3)
+        .orderBy(evidence.desc(), F.col("term").endswith("*"), F.length("term").desc(), "term")
         .limit(at_most)
         .collect()
     ]
 
 
-def _uncovered(examples: DataFrame, candidates: list[tuple], start: Lexicon) -> dict[str, float]:
+def _uncovered(examples: DataFrame, candidates: list[tuple]) -> dict[str, float]:
     """The weights of the candidates that explain toxic documents which stronger ones do not.
 
-    This drops the ordinary words of a toxic text that was labelled in several versions.
+    A document counts half as much with each term that it has already. This drops the ordinary words
+    of a toxic text that was labelled in several versions, and stems that add nothing to a word.
     """
     wanted = {term for term, _, _ in candidates}
 
@@ -233,12 +235,13 @@ def _uncovered(examples: DataFrame, candidates: list[tuple], start: Lexicon) ->
         .agg(F.collect_list("doc_id"))
         .collect()
     )
-    covered, weights = Counter(), {}
+    covered, weights, taken = Counter(), {}, set()
     for term, toxic, clean in candidates:
-        fresh = sum(0.5 ** covered[doc] for doc in holders[term])
-        if fresh >= 2.5:
+        docs = frozenset(holders[term])
+        if docs not in taken and sum(0.5 ** covered[doc] for doc in docs) >= _MIN_NEW_DOCUMENTS:
             weights[term] = toxic / (toxic + clean + 1)
-            covered.update(holders[term])
+            covered.update(docs)
+            taken.add(docs)
     return weights
 
 
