@@ -1,4 +1,4 @@
-"""Strict reading and editing of JSON values, held as Spark variants.
+"""Strict reading of JSON values, held as Spark variants.
 
 Spark's JSON functions convert freely: ``"18"`` becomes a number and ``18`` becomes text. Here a
 value is only ever read as its own JSON type, and anything else gives null. SQL null stands for an
@@ -10,7 +10,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -33,7 +33,9 @@ _JSON_TYPES = {"OB": "object", "AR": "array", "ST": "string", "BO": "boolean", "
 _JSON_TYPES |= dict.fromkeys(_NUMBER_PREFIXES, "number")
 
 
-def _parse_with_marker(text: Column | str) -> Column:
+def _parse_with_marker(text: Column | str, spark: SparkSession) -> Column:
+    # JSON allows a member name to repeat, and the last value counts. Spark refuses that by default.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
 
 
@@ -47,7 +49,7 @@ def parse_strict(text: Column | str) -> Column:
 
     Use ``with_json`` for a whole table: it parses each text only once.
     """
-    return _before_marker(_parse_with_marker(text))
+    return _before_marker(_parse_with_marker(text, SparkSession.active()))
 
 
 def with_once(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -61,7 +63,8 @@ def with_once(df: DataFrame, name: str, value: Column) -> DataFrame:
 
 def with_json(df: DataFrame, text: Column | str, name: str) -> DataFrame:
     """Add the column ``name``: ``text`` parsed as by ``parse_strict``."""
-    return with_once(df.withColumn(name, _parse_with_marker(text)), name, _before_marker(name))
+    pairs = df.withColumn(name, _parse_with_marker(text, df.sparkSession))
+    return with_once(pairs, name, _before_marker(name))
 
 
 def member(value: Column | str, *steps: str | int) -> Column:
@@ -223,26 +226,3 @@ def _no_members() -> Column:
 def members_or_none(value: Column | str) -> Column:
     """The members of an object; any other value has none."""
     return F.coalesce(as_members(value), _no_members())
-
-
-def set_member(value: Column, steps: Column, new_value: Column) -> Column:
-    """``value`` with ``new_value`` at the path ``steps`` (an array of names), siblings kept.
-
-    Anything on the way that is no object, ``value`` included, first becomes ``{}``.
-    """
-
-    def descend(parents: Column, step: Column) -> Column:
-        child = F.try_element_at(F.element_at(parents, -1), step)
-        return F.array_append(parents, members_or_none(child))
-
-    def rebuild(child: Column, level: Column) -> Column:
-        siblings = F.map_filter(level["parent"], lambda name, _: name != level["step"])
-        return F.to_variant_object(F.map_concat(siblings, F.create_map(level["step"], child)))
-
-    parents = F.aggregate(
-        F.slice(steps, 1, F.size(steps) - 1), F.array(members_or_none(value)), descend
-    )
-    levels = F.zip_with(
-        parents, steps, lambda parent, step: F.struct(parent.alias("parent"), step.alias("step"))
-    )
-    return F.aggregate(F.reverse(levels), new_value, rebuild)

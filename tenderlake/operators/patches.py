@@ -2,7 +2,7 @@
 
 A path of the typed schema sets that column, and any other path sets a member of ``extra_json``.
 Only the last write to a path matters, so any number of requests for a document is first reduced to
-one row, and the collection is then rewritten in a single pass.
+one row, which is then applied in a single pass.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tenderlake import schemas
+from tenderlake.functions import json_text
 from tenderlake.functions import json_values as J
 
 REQUEST_ORDER = ["requested_at", "request_id"]
@@ -155,10 +156,8 @@ def apply_patches(
         else:
             changed[field.name] = _patched(field.name, F.col(field.name))
 
-    def set_path(document: Column, write: Column) -> Column:
-        return J.set_member(document, F.split(write["path"], r"\."), F.parse_json(write["value"]))
-
     if extra in documents.columns:
-        edited = F.to_json(F.aggregate("set_extra", J.parse_strict(extra), set_path))
+        valid = F.when(F.isnotnull(J.parse_strict(extra)), F.col(extra))
+        edited = json_text.set_members(valid, F.col("set_extra"))
         changed[extra] = F.when(F.array_size("set_extra") > 0, edited).otherwise(F.col(extra))
     return documents.withColumns(changed).drop(*FOLDED)

@@ -13,10 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenderlake import schemas
+from tenderlake.functions import json_text
 from tenderlake.functions import json_values as J
 
 Shape = Callable[[Column], Column]
 
+# No text below this size can exceed the limit of one variant.
+_MAY_OVERFLOW_BYTES = 8 << 20
+
+
+def _has_data(body: Column) -> Column:
+    return F.isnotnull(F.try_variant_get(body, "$", "struct<data:variant>")["data"])
+
 
 def _data_elements(body: Column) -> Column:
     none = F.when(J.is_missing(J.member(body, "data")), F.expr("CAST(array() AS array<variant>)"))
@@ -35,15 +43,15 @@ def bare_array(body: Column) -> Column:
 
 def any_shape(body: Column) -> Column:
     """An envelope, an array of records, or a single record."""
-    is_envelope = F.isnotnull(F.try_variant_get(body, "$", "struct<data:variant>")["data"])
     return (
-        F.when(is_envelope, _data_elements(body))
+        F.when(_has_data(body), _data_elements(body))
         .when(J.is_object(body), F.array(body))
         .otherwise(J.as_elements(body))
     )
 
 
-def _delivery_problem(payloads: DataFrame) -> Column:
+def delivery_problem(payloads: DataFrame) -> Column:
+    """Why there is nothing to parse: no_answer, http_error or no_content; else null."""
     is_empty = F.coalesce(F.octet_length("payload"), F.lit(0)) == 0
     if "http_status" not in payloads.columns:
         return F.when(is_empty, "no_content")
@@ -55,18 +63,47 @@ def _delivery_problem(payloads: DataFrame) -> Column:
     )
 
 
+def _array_text(payload: Column) -> Column:
+    """The payload if it starts as an array, else what it has under ``data``."""
+    is_bare = payload.rlike(r"\A[ \t\r\n]*+\[")
+    return F.when(is_bare, payload).otherwise(json_text.member_text(payload, "data"))
+
+
+def _parse_in_pieces(payload: Column) -> Column:
+    """``elements``, parsed one by one, and ``body`` without them; null if any part is invalid.
+
+    An element that is itself too large to parse is null, and so costs the others nothing.
+    """
+
+    def parse(array: Column) -> Column:
+        texts = json_text.element_texts(array)
+        is_valid = json_text.is_array_text(array) & F.forall(
+            texts, lambda t: (F.octet_length(t) > _MAY_OVERFLOW_BYTES) | J.parse_strict(t).isNotNull()
+        )
+        body = J.parse_strict(F.replace(payload, array, F.lit("[]"))).alias("body")
+        return F.when(is_valid, F.struct(body, F.transform(texts, J.parse_strict).alias("elements")))
+
+    return F.transform(F.array(_array_text(payload)), parse)[0]
+
+
 def open_payloads(payloads: DataFrame, shape: Shape) -> DataFrame:
     """Parse the column ``payload``, heeding ``http_status`` if there is one.
 
     Adds ``body`` (the parsed payload), ``elements`` and ``reason``. Either ``elements`` is an
     array, or ``reason`` is the first that applies of no_answer, http_error, no_content, bad_json
-    and bad_shape.
+    and bad_shape. A payload that is too large for one variant is parsed element by element, and its
+    ``body`` has an empty array in their place.
     """
-    problem = _delivery_problem(payloads)
-    parsed = J.with_json(payloads, F.when(problem.isNull(), F.col("payload")), "body")
-    opened = J.with_once(parsed, "elements", shape(F.col("body")))
+    problem, payload = delivery_problem(payloads), F.col("payload")
+    parsed = J.with_json(payloads, F.when(problem.isNull(), payload), "body")
+    may_overflow = problem.isNull() & (F.octet_length(payload) > _MAY_OVERFLOW_BYTES)
+    parsed = parsed.withColumn("_pieces", F.when(F.isnull("body") & may_overflow, _parse_in_pieces(payload)))
+    parsed = parsed.withColumn("body", F.coalesce("body", "_pieces.body"))
+    elements = shape(F.col("body"))
+    in_pieces = F.when(F.isnotnull(elements), F.col("_pieces.elements"))
+    opened = J.with_once(parsed, "elements", F.when(F.isnull("_pieces"), elements).otherwise(in_pieces))
     unreadable = F.when(F.isnull("body"), "bad_json").when(F.isnull("elements"), "bad_shape")
-    return opened.withColumn("reason", F.coalesce(problem, unreadable))
+    return opened.drop("_pieces").withColumn("reason", F.coalesce(problem, unreadable))
 
 
 def count_records(elements: Column | str) -> Column:
@@ -74,21 +111,29 @@ def count_records(elements: Column | str) -> Column:
     return F.coalesce(F.array_size(F.filter(elements, J.is_object)), F.lit(0)).cast("long")
 
 
-def split_payloads(payloads: DataFrame, shape: Shape) -> DataFrame:
+def split_payloads(payloads: DataFrame, shape: Shape, keep_text: bool = False) -> DataFrame:
     """One row per element, and one per payload that cannot be read.
 
     ``payload`` gives way to ``pos`` (counted from 0 over all elements) and either ``record``, an
     object, or ``reason`` and ``content``, the refused text. A bad element never costs the others.
+    With ``keep_text``, ``record_json`` has each record as it was sent.
     """
-    kept = [name for name in payloads.columns if name != "payload"]
-    is_refused = F.isnotnull("reason")
-    exploded = (
-        open_payloads(payloads, shape)
-        .withColumn("content", F.when(is_refused, F.col("payload")))
-        .select(*kept, "reason", "content", F.posexplode_outer("elements").alias("pos", "record"))
-        .where(is_refused | F.isnotnull("pos"))
-    )
-    return refuse(exploded, ~J.is_object("record"), "not_an_object")
+    kept = [*(name for name in payloads.columns if name != "payload"), "reason", "content"]
+    is_refused, payload, body = F.isnotnull("reason"), F.col("payload"), F.col("body")
+    opened = open_payloads(payloads, shape).withColumn("content", F.when(is_refused, payload))
+    if keep_text:
+        texts = F.when(J.is_object(body) & ~_has_data(body), F.array(payload)).otherwise(
+            json_text.element_texts(_array_text(payload))
+        )
+        pairs = F.arrays_zip(F.col("elements").alias("record"), F.coalesce(texts, F.array()).alias("text"))
+        text = F.coalesce("pair.text", F.to_json("pair.record"))
+        exploded = opened.select(*kept, F.posexplode_outer(pairs).alias("pos", "pair")).select(
+            *kept, "pos", "pair.record", F.when(J.is_object("pair.record"), text).alias("record_json")
+        )
+    else:
+        exploded = opened.select(*kept, F.posexplode_outer("elements").alias("pos", "record"))
+    rows = exploded.where(is_refused | F.isnotnull("pos"))
+    return refuse(rows, ~J.is_object("record"), "not_an_object")
 
 
 def unwrap_envelope(pages: DataFrame) -> DataFrame:
@@ -96,9 +141,9 @@ def unwrap_envelope(pages: DataFrame) -> DataFrame:
     return split_payloads(pages, envelope)
 
 
-def normalize_payloads(payloads: DataFrame) -> DataFrame:
+def normalize_payloads(payloads: DataFrame, keep_text: bool = False) -> DataFrame:
     """``split_payloads`` for envelopes, arrays and single records alike."""
-    return split_payloads(payloads, any_shape)
+    return split_payloads(payloads, any_shape, keep_text)
 
 
 def refuse(rows: DataFrame, condition: Column, reason: str) -> DataFrame:

@@ -139,12 +139,11 @@ def summarize_answers(answers: DataFrame, report: Table) -> dict[str, int]:
     """Write the size, totals and first key of every answer, and keep unreadable texts."""
     declared = schemas.envelope_of(schemas.struct_of({KEY: schemas.TEXT}))
     is_refused = F.isnotnull("reason")
-    n_records = F.zeroifnull(F.array_size(F.array_compact("data"))).cast("long")
     summary = with_fields(open_payloads(answers, envelope), declared, "body").select(
         "page_id",
         F.octet_length("payload").cast("long").alias("n_bytes"),
-        F.when(~is_refused, n_records).alias("n_records"),
-        F.get("data", 0)[KEY].alias("first_key"),
+        F.when(~is_refused, count_records("elements")).alias("n_records"),
+        J.nested_field(F.get("elements", 0), KEY, schemas.TEXT).alias("first_key"),
         *declared.names[1:],
         "reason",
         F.when(is_refused, F.col("payload")).alias("unreadable_text"),

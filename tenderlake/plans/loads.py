@@ -77,9 +77,8 @@ def load_refined_page(
 
 
 def load_raw(pages: DataFrame, target: Table) -> dict[str, int]:
-    """Append every record whole, as ``record_json``, with its typed fields. Returns the counts."""
-    rows = with_fields(normalize_payloads(pages), schemas.NOTICE)
-    rows = rows.withColumn("record_json", F.when(F.isnull("reason"), F.to_json("record")))
+    """Append every record's own text, as ``record_json``, and typed fields. Returns the counts."""
+    rows = with_fields(normalize_payloads(pages, keep_text=True), schemas.NOTICE)
     with target.appending() as draft:
         write_records(draft, rows, [*schemas.NOTICE.names, "record_json"], SOURCE, "page_id")
     return draft.counts

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tenderlake import schemas
+from tenderlake.functions import json_text
 from tenderlake.functions import json_values as J
 from tenderlake.operators.payloads import decode_json
 from tests import brute_force
@@ -91,13 +92,24 @@ def test_other_members_keep_unknown_leaves_under_their_parent(spark):
 def test_set_member_agrees_with_editing_a_dict(spark, cases):
     rows = [(json.dumps(old), steps, json.dumps(new)) for old, steps, new in cases]
     df = spark.createDataFrame(rows, "old string, steps array<string>, new string")
-    edited = J.set_member(F.parse_json("old"), F.col("steps"), F.parse_json("new"))
-    for (old, steps, new), [text] in zip(cases, df.select(F.to_json(edited)).collect()):
+    edited = json_text.set_member(F.col("old"), F.col("steps"), F.col("new"))
+    for (old, steps, new), [text] in zip(cases, df.select(edited).collect()):
         expected = {"extra_json": json.dumps(old)}
         brute_force.set_untyped(expected, ".".join(steps), new)
         assert json.loads(text) == json.loads(expected["extra_json"])
 
 
+def test_an_edit_keeps_the_spelling_and_depth_of_other_members(spark):
+    deep = "[" * 50 + "]" * 50
+    texts = [' { "n" : 1e400, "\\u0061":{"b":1,"c":0.10,"b":2} } ', f'{{"deep":{deep},"a":null}}']
+    edited = json_text.set_member(F.col("old"), F.lit(["a", "b"]), F.lit("[ ]"))
+    df = spark.createDataFrame([(text,) for text in texts], "old string")
+    assert [text for text, in df.select(edited).collect()] == [
+        '{"n":1e400,"a":{"c":0.10,"b":[ ]}}',
+        f'{{"deep":{deep},"a":{{"b":[ ]}}}}',
+    ]
+
+
 def test_decode_json_keeps_corrupt_text_and_spares_the_other_fields(spark):
     schema = schemas.struct_of({"n": schemas.INT, "tags": schemas.TEXTS})
     df = spark.createDataFrame([('{"n":"1","tags":["a",2]}',), ('{"n":1',), (None,)], "text string")
