@@ -1,8 +1,8 @@
 """Models that learn from descriptions: a notice's modality, its typical value, and its topic.
 
-Each is an MLlib pipeline over a bounded vocabulary, saved so that later loads can apply it without
-training. The two predictors train in one pass over the data, and are scored on notices that were
-published after those they learned from.
+Each is an MLlib pipeline over hashed words, so that every word counts however large the vocabulary
+grows. It is saved so that later loads can apply it without training. The two predictors are scored
+on notices that were published after those they learned from.
 """
 
 from __future__ import annotations
@@ -11,34 +11,38 @@ import json
 import logging
 from datetime import date
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StringIndexer
+from pyspark.ml.feature import (
+    IDF,
+    ElementwiseProduct,
+    HashingTF,
+    IndexToString,
+    Normalizer,
+    StringIndexer,
+)
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlake import schemas
 from tenderlake.functions.dates import calendar_day
 from tenderlake.functions.text import words
 from tenderlake.operators.keyed import current_notices
+from tenderlake.operators.ordering import top_per_group
 from tenderlake.schemas import DESCRIPTION, KEY, MODALITY, VALUE
-from tenderlake.session import checkpoint, checkpoint_measured
+from tenderlake.session import checkpoint_measured
 from tenderlake.sources import storage
 
 log = logging.getLogger(__name__)
 
-_VOCABULARY_SIZE = 4000
-# The regression solves a system whose size is the square of its vocabulary.
-_REGRESSION_VOCABULARY_SIZE = 1000
-# A word is learned only if this share of the notices has it.
-_MIN_WORD_SHARE = 0.002
+_N_FEATURES = 1 << 15
+# A word that this share of the notices has gets half its weight in a topic; rarer ones get less.
+_HALF_WEIGHT_SHARE = 0.002
 # Values are put in bands of several widths: so many bands per power of ten.
 _BANDS_PER_DECADE = (1, 2, 4, 10)
-# A description names the purchase first, and the buyer and the terms after it.
-_LEADING_WORDS = 5
-_LEADING_WEIGHT = 4
 
 
 def _terms() -> Column:
@@ -60,15 +64,12 @@ def _with_modality_terms(notices: DataFrame) -> DataFrame:
 
 
 def _with_value_terms(notices: DataFrame) -> DataFrame:
-    """Every notice also gets one common term, so that the vocabulary is never empty."""
     modality = F.concat_ws(":", F.lit("modality"), MODALITY)
-    return notices.withColumn("terms", F.concat(_terms(), F.array(modality, F.lit("notice:"))))
+    return notices.withColumn("terms", F.concat(_terms(), F.array(modality)))
 
 
-def _vectorizer(size: int) -> CountVectorizer:
-    return CountVectorizer(
-        inputCol="terms", outputCol="counts", vocabSize=size, minDF=_MIN_WORD_SHARE
-    )
+def _vectorizer() -> HashingTF:
+    return HashingTF(inputCol="terms", outputCol="counts", numFeatures=_N_FEATURES)
 
 
 def _history(stored: DataFrame) -> DataFrame:
@@ -121,8 +122,8 @@ def learn_modality(stored: DataFrame, cutoff: date, folder: str) -> DataFrame:
         return others.select(KEY, "actual", F.lit(None).cast("int").alias("predicted"))
     stages = [
         StringIndexer(inputCol="actual", outputCol="label"),
-        _vectorizer(_VOCABULARY_SIZE),
-        NaiveBayes(featuresCol="counts"),
+        _vectorizer(),
+        NaiveBayes(featuresCol="counts", smoothing=0.05),
     ]
     model = Pipeline(stages=stages).fit(training)
     scored = _predict_code(model, others).select(KEY, "actual", "predicted")
@@ -160,8 +161,8 @@ def learn_value(stored: DataFrame, cutoff: date, folder: str) -> DataFrame:
         return others.select(KEY, "actual", F.lit(None).cast("double").alias("predicted"))
     training = training.withColumn("label", F.log10("actual"))
     stages = [
-        _vectorizer(_REGRESSION_VOCABULARY_SIZE),
-        LinearRegression(featuresCol="counts", solver="normal", regParam=0.05),
+        _vectorizer(),
+        LinearRegression(featuresCol="counts", regParam=0.002, standardization=False, maxIter=25),
     ]
     model = Pipeline(stages=stages).fit(training)
     scored = _predict_value(model, others).select(KEY, "actual", "predicted")
@@ -182,57 +183,92 @@ def estimate_value(notices: DataFrame, model: PipelineModel) -> DataFrame:
     return _predict_value(model, _with_value_terms(notices)).drop("terms")
 
 
-def _with_topic_terms(notices: DataFrame) -> DataFrame:
-    """Topics are about what is bought: numbers, short words and the buyer's town do not count."""
+def _with_topic_terms(notices: DataFrame, leading_words: int, leading_weight: int) -> DataFrame:
+    """Topics are about what is bought, so numbers, short words and the buyer's town are left out.
+
+    A description that has nothing else is placed by those.
+    """
     split = notices.withColumns({"terms": words(DESCRIPTION), "_town": words("municipioNome")})
 
     def is_telling(word: Column) -> Column:
         in_town = F.coalesce(F.array_contains("_town", word), F.lit(False))
         return word.rlike(r"\A\p{L}{3}") & ~in_town
 
-    telling = split.withColumn("terms", F.coalesce(F.filter("terms", is_telling), F.array()))
-    leading = F.flatten(F.array_repeat(F.slice("terms", 1, _LEADING_WORDS), _LEADING_WEIGHT - 1))
+    chosen = F.when(F.exists("terms", is_telling), F.filter("terms", is_telling))
+    telling = split.withColumn("terms", F.coalesce(chosen, "terms", F.array()))
+    leading = F.flatten(F.array_repeat(F.slice("terms", 1, leading_words), leading_weight - 1))
     return telling.withColumn("terms", F.concat(leading, F.array_distinct("terms"))).drop("_town")
 
 
+def _word_weights(described: DataFrame) -> np.ndarray:
+    """Inverse document frequencies, damped so that one rare word does not outweigh all others."""
+    counted = IDF(inputCol="counts", outputCol="weights").fit(_vectorizer().transform(described))
+    n_holders = np.array(counted.docFreq) + 1
+    return counted.idf.toArray() * n_holders / (n_holders + _HALF_WEIGHT_SHARE * counted.numDocs)
+
+
+def _typical_words(clustered: DataFrame, n_topics: int) -> list[str]:
+    """Per topic, the five words that are most frequent in it and least outside it."""
+    uses = clustered.select("prediction", F.explode("terms").alias("word"))
+    counts = uses.groupBy("prediction", "word").count()
+    # A word has at most one row per topic.
+    merit = F.col("count") ** 2 / F.sum("count").over(Window.partitionBy("word"))
+    best = top_per_group(
+        counts.withColumn("merit", merit), ["prediction"], [F.desc("merit"), "word"], 5, "rank"
+    )
+    found = sorted(best.select("prediction", "rank", "word").collect())
+    return [", ".join(word for own, _, word in found if own == topic) for topic in range(n_topics)]
+
+
 def _label_topics(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    vocabulary = model.stages[0].vocabulary
-    typical = [
-        ", ".join(vocabulary[i] for i in (-center).argsort()[:5] if center[i] > 0)
-        for center in model.stages[-1].clusterCenters()
-    ]
-    has_known_word = F.size(F.unwrap_udt("counts")["values"]) > 0
-    topic = F.when(has_known_word, F.col("prediction"))
+    has_word = F.size("terms") > 0
     return model.transform(examples).select(
-        KEY, topic.alias("topic"), F.get(F.lit(typical), topic).alias("typical_words")
+        KEY,
+        F.when(has_word, F.col("prediction")).alias("topic"),
+        F.when(has_word, F.col("typical_words")).alias("typical_words"),
     )
 
 
-def learn_topics(stored: DataFrame, folder: str, n_topics: int = 40, seed: int = 1) -> DataFrame:
+def learn_topics(
+    stored: DataFrame,
+    folder: str,
+    n_topics: int = 40,
+    seed: int = 1,
+    leading_words: int = 5,
+    leading_weight: int = 4,
+) -> DataFrame:
     """Cluster the current notices by description, and save the model in the new ``folder``.
 
-    Gives each notice its ``topic`` and that topic's ``typical_words``; both are null for a notice
-    whose description has no word that the model knows.
+    Gives each notice its ``topic`` and that topic's ``typical_words``; both are null only for a
+    notice without any word. A description names the purchase first, and the buyer and the terms
+    after it, so its ``leading_words`` count ``leading_weight`` times.
     """
     current = current_notices(stored, DESCRIPTION, "unidadeOrgao.municipioNome")
-    examples = checkpoint(_with_topic_terms(current).select(KEY, "terms"))
-    described = examples.where(F.size("terms") > 0)
-    vectorizer = _vectorizer(_VOCABULARY_SIZE).fit(described)
-    if not vectorizer.vocabulary:
+    examples, measured = checkpoint_measured(
+        _with_topic_terms(current, leading_words, leading_weight).select(KEY, "terms"),
+        n=F.count_if(F.size("terms") > 0),
+    )
+    if not measured["n"]:
         return examples.selectExpr(KEY, "int(NULL) AS topic", "string(NULL) AS typical_words")
+    described = examples.where(F.size("terms") > 0)
     stages = [
-        vectorizer,
-        IDF(inputCol="counts", outputCol="weights"),
+        _vectorizer(),
+        ElementwiseProduct(scalingVec=_word_weights(described), inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
         KMeans(k=n_topics, seed=seed, maxIter=10),
     ]
-    model = Pipeline(stages=stages).fit(described)
+    clusters = Pipeline(stages=stages).fit(described)
+    typical = _typical_words(clusters.transform(described), n_topics)
+    naming = IndexToString(inputCol="prediction", outputCol="typical_words", labels=typical)
+    model = PipelineModel([*clusters.stages, naming])
     topics = _label_topics(model, examples)
     _save(model, folder, topics, n_described=F.count("topic"), n_topics=F.count_distinct("topic"))
     return topics
 
 
-def assign_topics(notices: DataFrame, model: PipelineModel) -> DataFrame:
+def assign_topics(
+    notices: DataFrame, model: PipelineModel, leading_words: int = 5, leading_weight: int = 4
+) -> DataFrame:
     """The key of each notice with its ``topic`` and ``typical_words``, from a saved model."""
     described = notices.select(KEY, DESCRIPTION, "unidadeOrgao.municipioNome")
-    return _label_topics(model, _with_topic_terms(described))
+    return _label_topics(model, _with_topic_terms(described, leading_words, leading_weight))

@@ -223,7 +223,7 @@ def test_predictions_are_null_only_without_training_rows(spark, tmp_path, learn)
 def test_topics_recover_the_purchases_also_for_unseen_notices(spark, tmp_path):
     stored = frame(spark, "stored_notices", made_up_notices())
     learned = models.learn_topics(stored.where("doc_id >= 60"), str(tmp_path), n_topics=3).collect()
-    assert {row.topic for row in learned if row[KEY].startswith("odd")} == {None}
+    assert {row[KEY] for row in learned if row.topic is None} == {"odd0", "odd1"}
     unseen = models.assign_topics(
         stored.where("doc_id < 60"), models.load_model(str(tmp_path))
     ).collect()
@@ -232,8 +232,10 @@ def test_topics_recover_the_purchases_also_for_unseen_notices(spark, tmp_path):
         assert PURCHASES[int(row[KEY][1:]) % 3][0].split()[0] in row.typical_words.split(", ")
 
 
-def test_descriptions_without_a_common_word_get_no_topic(spark, tmp_path):
+def test_every_description_with_a_word_gets_a_topic(spark, tmp_path):
     unique_words = map("".join, itertools.product("abcdefghi", repeat=3))
     rows = [document(n, word, objetoCompra=word) for n, word in enumerate(unique_words)]
+    rows += [document(-1, "number", objetoCompra="12"), document(-2, "none", objetoCompra=" - ")]
     topics = models.learn_topics(frame(spark, "stored_notices", rows), str(tmp_path)).collect()
-    assert [row.topic for row in topics] == [None] * len(rows)
+    assert len(topics) == len(rows)
+    assert [row[KEY] for row in topics if not row.typical_words or row.topic is None] == ["none"]
