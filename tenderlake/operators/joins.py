@@ -41,11 +41,12 @@ class Lookup:
     """A table with few rows per key, computed and measured once, for other rows to be joined to.
 
     A small table is broadcast, and nothing is shuffled. Otherwise both sides are, and the rows of
-    each hot key are dealt out over several tasks.
+    each hot key are dealt out over several tasks. With ``fans_out`` the table may have many rows
+    per key, and a key is hot by the number of pairs that it gives.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self.keys = list(keys)
+    def __init__(self, table: DataFrame, keys: Sequence[str], fans_out: bool = False):
+        self.keys, self.fans_out = list(keys), fans_out
         row_bytes = sum((_bytes(F.col(f"`{f.name}`"), f.dataType) for f in table.schema), F.lit(0))
         size = F.zeroifnull(F.sum(row_bytes + _ROW_OVERHEAD_BYTES))
         self.table, measured = checkpoint_measured(table, size=size)
@@ -69,13 +70,15 @@ class Lookup:
     def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
         per_task = limit(rows.sparkSession, "rowsPerTask")
         key = F.struct(*self.keys)
+        loads = rows.groupBy(key.alias("_hot")).count().withColumn("_load", F.col("count"))
+        if self.fans_out:
+            partners = self.table.groupBy(key.alias("_hot")).agg(F.count(F.lit(1)).alias("_partners"))
+            loads = loads.join(partners, "_hot").withColumn("_load", F.expr("count * _partners"))
         hot_keys = checkpoint(
-            rows.groupBy(key.alias("_hot"))
-            .count()
-            .where(F.col("count") > per_task)
-            .orderBy(F.desc("count"))
+            loads.where(F.col("_load") > per_task)
+            .orderBy(F.desc("_load"))
             .limit(_MAX_HOT_KEYS)
-            .select("_hot", F.ceil(F.col("count") / per_task).alias("_shares"))
+            .select("_hot", F.least("count", F.ceil(F.col("_load") / per_task)).alias("_shares"))
         )
 
         def with_shares(df: DataFrame) -> DataFrame:

@@ -50,19 +50,23 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``n`` rows of each group, with their rank as ``name``.
 
-    No task receives more than ``n`` rows of a group from each map task. Use ``scan_groups`` to go
-    beyond ``MAX_PUSHED_RANK``.
+    Up to ``MAX_PUSHED_RANK``, no task receives more than ``n`` rows of a group from each map task.
+    Beyond it, the groups are numbered in slices.
     """
-    if not 1 <= n <= MAX_PUSHED_RANK:
-        raise ValueError(f"n must be between 1 and {MAX_PUSHED_RANK}, got {n}")
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn(name, rank).where(F.col(name) <= n)
+    if n < 1:
+        raise ValueError(f"n must be positive, got {n}")
+    if n <= MAX_PUSHED_RANK:
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return df.withColumn(name, rank).where(F.col(name) <= n)
+    grouped = df.withColumn("_group", F.struct(*keys))
+    ranked = scan_groups(grouped, ["_group"], order, running={name: F.lit(1)}).drop("_group")
+    return ranked.where(F.col(name) <= n).withColumn(name, F.col(name).cast("int"))
 
 
 def scan_groups(
     df: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[Column | str],
     *,
     running: dict[str, Column] | None = None,
     total: dict[str, Column] | None = None,
@@ -71,9 +75,10 @@ def scan_groups(
 ) -> DataFrame:
     """Add columns that depend on a row's place in its group. Null is a key like any other.
 
-    ``order`` is ascending and should leave no ties. The other arguments map the name of each new
-    column to an expression: ``running`` sums it up to and including the row, ``total`` sums it over
-    the group, and ``previous`` and ``following`` take it from the neighbouring row, if any.
+    ``order`` should leave no ties. The other arguments map the name of each new column to an
+    expression: ``running`` sums it up to and including the row, ``total`` sums it over the group,
+    and ``previous`` and ``following``, which need an ascending order, take it from the neighbouring
+    row, if any.
     """
     running, total, previous, following = (x or {} for x in (running, total, previous, following))
     ranged = df.repartitionByRange(*keys, *order)

@@ -1,16 +1,12 @@
 """Answer a table of equality filters in one scan of the documents.
 
-Filters that test the same paths differ only in their values. Each document is therefore reduced to
-its values at each *set of paths* in use, and joined to the filters on those values. The work grows
-with the number of path sets, not with the number of filters.
+Each document is taken apart into its paths and values, and joined on those to one condition of each
+filter. The other conditions are then tested on the pair. So the plan is the same for any number of
+filters and paths, and equal filters are answered once.
 """
 
 from __future__ import annotations
 
-import json
-from functools import reduce
-from itertools import islice
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructType
@@ -22,20 +18,20 @@ from tenderlake.operators.ordering import MAX_PUSHED_RANK, scan_groups, top_per_
 from tenderlake.schemas import DOC_ID, EXTRA, KEY
 from tenderlake.session import checkpoint, checkpoint_measured
 
-_PATH_SETS_PER_SCAN = 100
+_NULL = "null"
+# A path and value that every document has, for the filters that ask for no particular value.
+_ANY = "any"
 # Stands for any object or array, and so equals no value that a filter may hold.
 _NESTED = "nested"
 
 
 def _text_token(text: Column) -> Column:
-    """Quoted as in CSV, so that tokens joined by commas can still be told apart."""
-    quote = F.lit('"')
-    return F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
+    return F.concat(F.lit('"'), text)
 
 
 def _json_token(value: Column) -> Column:
     """Text that is equal for two values just if they have the same JSON type and value."""
-    return F.when(J.is_missing(value), "null").otherwise(
+    return F.when(J.is_missing(value), _NULL).otherwise(
         F.coalesce(
             _text_token(J.as_text(value)),
             J.as_whole(value).cast("string"),
@@ -58,23 +54,25 @@ def _column_token(value: Column, kind: DataType) -> Column:
             token = F.when(value.isNotNull(), _NESTED)
         case _:
             token = value.cast("string")
-    return F.coalesce(token, F.lit("null"))
+    return F.coalesce(token, F.lit(_NULL))
+
+
+def _condition(path: Column, token: Column) -> Column:
+    return F.struct(path.alias("path"), token.alias("token"))
 
 
 def check_filters(filters: DataFrame) -> DataFrame:
-    """Add ``reason``, why a filter is refused, and the sorted ``paths`` and ``values`` it tests."""
+    """Add ``reason``, why a filter is refused, and its sorted ``conditions``: path and token."""
     parsed = J.with_json(filters, F.coalesce("filter_json", F.lit("{}")), "_filter")
-    members = J.as_members("_filter")
-    paths = F.array_sort(F.map_keys(members))
-    tokens = F.transform(paths, lambda path: _json_token(F.element_at(members, path)))
+    members = F.map_entries(J.as_members("_filter"))
+    conditions = F.transform(members, lambda m: _condition(m["key"], _json_token(m["value"])))
     reason = (
         F.when(F.col("max_rows") < 0, "negative_limit")
-        .when(F.isnull("tokens"), "not_an_object")
-        .when(F.array_contains("tokens", _NESTED), "nested_value")
+        .when(F.isnull("conditions"), "not_an_object")
+        .when(F.array_contains("conditions.token", _NESTED), "nested_value")
     )
-    described = parsed.withColumns({"paths": F.to_json(paths), "tokens": tokens})
-    checked = described.withColumns({"values": F.array_join("tokens", ","), "reason": reason})
-    return checked.drop("_filter", "tokens")
+    described = parsed.withColumn("conditions", F.sort_array(conditions))
+    return described.withColumn("reason", reason).drop("_filter")
 
 
 def refused_filters(filters: DataFrame) -> DataFrame:
@@ -82,31 +80,43 @@ def refused_filters(filters: DataFrame) -> DataFrame:
     return check_filters(filters).where(F.isnotnull("reason")).select(*filters.columns, "reason")
 
 
-def _probes(documents: DataFrame, path_sets: list[str]) -> DataFrame:
-    """One row per document and path set, with the document's values at those paths.
+def _untyped_values(extra: Column, depth: int) -> Column:
+    """The path and token of every member of ``extra``, through ``depth`` levels of objects."""
 
-    The path sets are data and not expressions, which keeps the generated code small enough for the
-    JVM to compile.
-    """
+    def node(steps: Column, value: Column) -> Column:
+        return F.struct(steps.alias("steps"), value.alias("value"))
+
+    def children(parent: Column) -> Column:
+        members = F.map_entries(J.members_or_none(parent["value"]))
+        # No dotted path can name a member that has a dot in its own name.
+        reachable = F.filter(members, lambda member: ~member["key"].contains("."))
+        return F.transform(
+            reachable, lambda m: node(F.array_append(parent["steps"], m["key"]), m["value"])
+        )
+
+    def deepen(nodes: Column, level: Column) -> Column:
+        parents = F.filter(nodes, lambda each: F.size(each["steps"]) == level)
+        return F.concat(nodes, F.flatten(F.transform(parents, children)))
+
+    root = F.array(node(F.array().cast("array<string>"), extra))
+    nodes = F.aggregate(F.sequence(F.lit(0), F.lit(depth - 1)), root, deepen)
+    return F.transform(
+        F.filter(nodes, lambda each: F.size(each["steps"]) > 0),
+        lambda each: _condition(F.array_join(each["steps"], "."), _json_token(each["value"])),
+    )
+
+
+def _probes(documents: DataFrame, untyped_depth: int) -> DataFrame:
+    """A row for each ``path`` and ``token`` of each document, with all of them as ``held``."""
     kinds = schemas.typed_paths(schemas.NOTICE)
-    paths = {path for path_set in path_sets for path in json.loads(path_set)}
-    typed, untyped = sorted(paths & kinds.keys()), sorted(paths - kinds.keys())
-    tokens = F.array(*[_column_token(F.col(path), kinds[path]) for path in typed])
-    if untyped:
+    values = F.array(*[_condition(F.lit(p), _column_token(F.col(p), k)) for p, k in kinds.items()])
+    if untyped_depth:
         documents = J.with_json(documents, EXTRA, "_extra")
-        found = F.array(*[J.member_at("_extra", path) for path in untyped])
-        tokens = F.concat(tokens, F.transform(found, _json_token))
-
-    slots = {path: slot for slot, path in enumerate(typed + untyped)}
-    layouts = [{"paths": text, "slots": [slots[p] for p in json.loads(text)]} for text in path_sets]
-    listed = F.from_json(F.lit(json.dumps(layouts)), "array<struct<paths:string,slots:array<int>>>")
-    longest = max(len(layout["slots"]) for layout in layouts)
-    values = [F.get("_tokens", F.get("slots", n)) for n in range(longest)]
-    return (
-        J.with_once(documents, "_tokens", tokens.cast("array<string>"))
-        .select(DOC_ID, KEY, "_tokens", F.inline(listed))
-        .select(DOC_ID, KEY, "paths", F.concat_ws(",", *values).alias("values"))
-    )
+        untyped = _untyped_values(F.col("_extra"), untyped_depth)
+        values = F.concat(values, F.filter(untyped, lambda value: ~value["path"].isin(*kinds)))
+    described = J.with_once(documents, "held", F.map_from_entries(values))
+    every = F.array_append(F.map_entries("held"), F.struct(F.lit("").alias("key"), F.lit(_ANY).alias("value")))
+    return described.select(DOC_ID, KEY, "held", F.inline(every).alias("path", "token"))
 
 
 def answer_filters(documents: DataFrame, filters: DataFrame) -> DataFrame:
@@ -114,33 +124,53 @@ def answer_filters(documents: DataFrame, filters: DataFrame) -> DataFrame:
 
     A positive ``max_rows`` keeps that many matches, the earliest stored.
     """
-    max_rows = F.coalesce("max_rows", F.lit(0))
+    max_rows = F.col("max_rows")
     is_short, is_long = max_rows.between(1, MAX_PUSHED_RANK), max_rows > MAX_PUSHED_RANK
-    usable, limits = checkpoint_measured(
-        check_filters(filters)
+    untyped = F.filter("conditions.path", lambda p: ~p.isin(*schemas.typed_paths(schemas.NOTICE)))
+    usable, extent = checkpoint_measured(
+        check_filters(filters.fillna(0, ["max_rows"]))
         .where(F.isnull("reason"))
-        .select("filter_id", "max_rows", "paths", "values"),
+        .withColumn("question", F.unhex(F.sha2(F.to_json(F.struct("conditions", max_rows)), 256)))
+        .select("filter_id", "question", "conditions", max_rows),
         longest_short=F.max(F.when(is_short, max_rows)),
         n_long=F.count_if(is_long),
+        depth=F.max(F.array_max(F.transform(untyped, lambda path: F.size(F.split(path, r"\."))))),
+    )
+    # Long values, such as keys and tax numbers, tend to be the most selective.
+    wanted = F.filter("conditions", lambda condition: condition["token"] != _NULL)
+    longest = F.array_max(F.transform(wanted, lambda c: F.struct(F.length(c["token"]), c.alias("c"))))
+    questions = (
+        usable.drop("filter_id")
+        .distinct()
+        .withColumn("anchor", F.coalesce(longest["c"], _condition(F.lit(""), F.lit(_ANY))))
+        .select("question", "conditions", max_rows, "anchor.*")
     )
-    path_sets = (row.paths for row in usable.select("paths").distinct().toLocalIterator())
-    scans = [
-        _probes(documents, chunk)
-        for chunk in iter(lambda: list(islice(path_sets, _PATH_SETS_PER_SCAN)), [])
-    ]
-    probes = reduce(DataFrame.union, scans) if scans else _probes(documents.limit(0), ["[]"])
-    matches = Lookup(usable, ["paths", "values"]).join(probes, "inner").drop("paths", "values")
-
-    if limits["longest_short"]:
+
+    def holds(condition: Column) -> Column:
+        held = F.try_element_at("held", condition["path"])
+        return F.coalesce(held, F.lit(_NULL)) == condition["token"]
+
+    matches = (
+        Lookup(questions, ["path", "token"], fans_out=True)
+        .join(_probes(documents, extent["depth"] or 0), "inner")
+        .where(F.forall("conditions", holds))
+        .select("question", max_rows, DOC_ID, KEY)
+    )
+    if extent["longest_short"]:
         # Every match of the other filters is a group of its own, and so passes.
-        group = ["filter_id", F.when(~is_short, F.col(DOC_ID))]
-        ranked = top_per_group(matches, group, [DOC_ID], limits["longest_short"], "_rank")
+        group = ["question", F.when(~is_short, F.col(DOC_ID))]
+        ranked = top_per_group(matches, group, [DOC_ID], extent["longest_short"], "_rank")
         matches = ranked.where(~is_short | (F.col("_rank") <= max_rows)).drop("_rank")
-    if limits["n_long"]:
+    if extent["n_long"]:
         matches = checkpoint(matches)
         ranked = scan_groups(
-            matches.where(is_long), ["filter_id"], [DOC_ID], running={"_rank": F.lit(1)}
+            matches.where(is_long), ["question"], [DOC_ID], running={"_rank": F.lit(1)}
         )
         within = ranked.where(F.col("_rank") <= max_rows).drop("_rank")
         matches = matches.where(~is_long).unionByName(within)
-    return matches.select("filter_id", DOC_ID, KEY)
+
+    # A fixed number of tasks keeps the few rows of a much-repeated filter from being gathered in one.
+    n_tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    askers = Lookup(usable.select("question", "filter_id"), ["question"], fans_out=True)
+    answers = askers.join(matches.repartition(n_tasks, "question", DOC_ID), "inner")
+    return answers.select("filter_id", DOC_ID, KEY)

@@ -131,8 +131,25 @@ def test_refused_filters_are_listed_with_a_reason(spark, stored):
     assert saved_filters.answer_filters(stored, refused).count() == 0
 
 
-def test_saved_filters_with_more_path_sets_than_one_scan_takes(spark, stored, monkeypatch):
-    monkeypatch.setattr(saved_filters, "_PATH_SETS_PER_SCAN", 2)
+def test_thousands_of_path_sets_take_one_scan(spark, tmp_path):
+    rows = [document(n, "k", extra_json=json.dumps({f"p{n}": {"q": n}, "r": 1})) for n in range(50)]
+    frame(spark, "stored_notices", rows).write.parquet(str(tmp_path / "stored"))
+    texts = [json.dumps({f"p{n}.q": n, f"absent{n}": None, "r": n % 2}) for n in range(3000)]
+    answers = saved_filters.answer_filters(
+        spark.read.parquet(str(tmp_path / "stored")), saved(spark, *[(text, 0) for text in texts])
+    )
+    assert plan_of(answers).count("Location: ") == 1
+    assert sorted(row[:2] for row in answers.collect()) == [(n, n) for n in range(1, 50, 2)]
+
+
+def test_many_equal_filters_are_spread_over_tasks(spark):
+    documents = frame(spark, "stored_notices", [document(n, "k") for n in range(40)]).coalesce(1)
+    answers = saved_filters.answer_filters(documents, saved(spark, *[("{}", 30)] * 200))
+    sizes = [row["count"] for row in answers.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6000 and max(sizes) < 3000
+
+
+def test_saved_filters_with_different_path_sets(spark, stored):
     texts = [
         '{"n":18}',
         '{"big":9007199254740992}',

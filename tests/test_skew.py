@@ -139,7 +139,7 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed, how):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("key_type", ["long", "int"])
-def test_a_screened_lookup_equals_a_plain_join(spark, skewed, how, key_type):
+def test_a_lookup_on_two_columns_equals_a_plain_join(spark, skewed, how, key_type):
     rows = skewed.withColumn("n", F.col("n") % 40)
     wide = rows.where("n % 7 = 0").select("key", F.col("n").cast(key_type)).distinct()
     table = wide.withColumn("text", F.lit("x" * 500))
@@ -149,13 +149,18 @@ def test_a_screened_lookup_equals_a_plain_join(spark, skewed, how, key_type):
     assert_same_rows(rows_of(lookup.join(rows, how)), rows_of(rows.join(table, ["key", "n"], how)))
 
 
-def test_screening_keeps_most_rows_out_of_the_shuffle(spark):
-    rows = spark.range(100_000)
-    with configured(spark, {"spark.tenderlake.broadcastBytes": "20000"}):
-        misses, candidates = Lookup(rows.where("id < 1000"), ["id"]).screen(rows)
-        assert Lookup(rows.where("id < 2000"), ["id"]).screen(rows)[0].count() == 0
-    assert 1000 <= candidates.count() == 100_000 - misses.count() < 2000
-    assert "hashpartitioning" not in plan_of(misses).split("Scan ExistingRDD")[0]
+def test_a_key_with_many_partners_spans_several_tasks(spark, crowded):
+    rows = spark.range(15).withColumn("key", F.lit("hot"))
+    table = spark.range(50).select(F.lit("hot").alias("key"), F.col("id").alias("partner"))
+    joined = Lookup(table, ["key"], fans_out=True).join(rows, "inner")
+    assert joined.distinct().count() == joined.count() == 750
+    assert tasks_with_hot_key(joined) > 2
+
+
+def test_any_number_of_top_rows_can_be_asked_for(spark, crowded):
+    rows = spark.range(4000).withColumn("key", F.when(F.col("id") % 2 == 0, "even"))
+    top = top_per_group(rows, ["key"], [F.desc("id")], 1500, "rank")
+    assert sorted(row[::2] for row in top.collect()) == [(n, 2000 - n // 2) for n in range(1000, 4000)]
 
 
 def test_a_salted_hot_key_spans_several_tasks(spark, skewed):
