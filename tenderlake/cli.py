@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenderlake import schemas
 from tenderlake.operators.filters import NoticeSearch, read_documents
-from tenderlake.plans import changes, extraction, loads, merges, nightly, publishing
+from tenderlake.plans import changes, extraction, loads, merges, nightly, publishing, upload_changes
 from tenderlake.plans import universities as directory
 from tenderlake.plans import uploads as bulk
 from tenderlake.plans.collection import insert_notices
@@ -35,6 +35,8 @@ _ARGUMENTS = {
     "uploads": {"help": "table of upload payloads"},
     "patches": {"help": "table of update requests"},
     "deletions": {"help": "table of deletion requests"},
+    "requests": {"help": "table of updates and deletions that name their collection"},
+    "store": {"help": "the uploaded collections"},
     "collection": {"help": "the stored notices"},
     "target": {"help": "table to write; created if absent"},
     "quarantine": {"help": "table for what cannot be loaded"},
@@ -44,7 +46,7 @@ _ARGUMENTS = {
     "run": {"help": "name of this night; give it again to resume"},
     "countries": {"nargs": "+", "help": "English names of countries"},
     "run_id": {"type": int, "help": "number under which the search is landed"},
-    "--as-files": {"action": "store_true", "help": "the answers are files named <id>.json"},
+    "--as-files": {"action": "store_true", "help": "the answers are files named <id>[@<time>].json"},
     "--adopt": {"metavar": "PARQUET", "help": "existing data that a new collection starts from"},
     "--start": {"metavar": "YYYYMMDD", "default": loads.DEFAULT_SEARCH.start},
     "--end": {"metavar": "YYYYMMDD", "default": loads.DEFAULT_SEARCH.end},
@@ -164,6 +166,13 @@ def upload(spark: SparkSession, given: Namespace) -> object:
     return bulk.store_uploads(uploads, Table(spark, given.target))
 
 
+@_job("requests", "store")
+def change_uploads(spark: SparkSession, given: Namespace) -> object:
+    """Update and delete uploaded documents, in the collection that each request names."""
+    requests = read_collection(spark, given.requests, schemas.COLLECTION_CHANGES)
+    return upload_changes.apply_changes(Table(spark, given.store), requests)
+
+
 @_job("pages", "collection", "--as-files", "--adopt")
 def insert(spark: SparkSession, given: Namespace) -> object:
     """Append every landed record to the collection, without a check for duplicates."""

@@ -17,15 +17,17 @@ def _bare_lower_case(text: Column | str) -> Column:
     decomposed = F.java_method(
         F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(False)
     )
-    return F.lower(F.regexp_replace(F.when(F.isnotnull(text), decomposed), r"\p{M}+", ""))
+    is_ascii = F.coalesce(F.octet_length(text) == F.length(text), F.lit(True))
+    plain = F.col(text) if isinstance(text, str) else text
+    return F.lower(F.when(is_ascii, plain).otherwise(F.regexp_replace(decomposed, r"\p{M}+", "")))
 
 
 def fold_text(text: Column | str) -> Column:
     """Text without accents, in lower case, with single spaces and none at the ends.
 
     Spark has no function for Unicode decomposition, so this calls the ICU library that Spark ships
-    for its collations. Spark allows such a call in a projection or filter only: name the result in
-    a ``select`` before grouping or joining on it.
+    for its collations, unless the text is ASCII. Spark allows such a call in a projection or filter
+    only: name the result in a ``select`` before grouping or joining on it.
     """
     return F.trim(F.regexp_replace(_bare_lower_case(text), r"[ \t\r\n]{2,}|[\t\r\n]", " "))
 

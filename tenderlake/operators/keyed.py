@@ -99,8 +99,8 @@ def match_winners(
 
     ``winners`` has one row per key. Each gets the column ``replaced``: that aggregate, which must
     not be null, over the stored rows with its key, or null if there are none. While the winners'
-    keys or their summary can be broadcast, the rows that stay are not shuffled. ``unique`` promises
-    that ``stored`` has one row per key.
+    keys can be broadcast, the rows that stay are not shuffled. ``unique`` promises that
+    ``stored`` has one row per key.
     """
     incoming = Lookup(winners.select(*keys), keys)
     hit = incoming.join(stored, "left_semi", unique=unique)

@@ -18,8 +18,21 @@ from tenderlake.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-_JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean"}
-_JSON_TYPES |= {int: "number", float: "number"}
+_JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", float: "number"}
+
+
+def _refuse_constant(name: str) -> None:
+    raise ValueError(f"{name} is no JSON")
+
+
+def _records(payload: bytes) -> list[dict]:
+    try:
+        text = payload.decode(errors="replace")
+        body = json.loads(text, parse_int=float, parse_constant=_refuse_constant)
+    except (ValueError, RecursionError):
+        return []
+    data = body.get("data") if isinstance(body, dict) else None
+    return [item for item in data if isinstance(item, dict)] if isinstance(data, list) else []
 
 
 def _inner_values(record: dict) -> list[tuple[str, str]]:
@@ -39,11 +52,9 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         values, records = Counter(), Counter()
         for envelope in batch.column(0):
-            for record in json.loads(envelope.as_py())["data"]:
-                if isinstance(record, dict):
-                    found = _inner_values(record)
-                    values.update(found)
-                    records.update(set(found))
+            for found in map(_inner_values, _records(envelope.as_buffer().to_pybytes())):
+                values.update(found)
+                records.update(set(found))
         yield pa.record_batch(
             {
                 "path": pa.array(
@@ -59,8 +70,9 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def count_paths(envelopes: DataFrame) -> DataFrame:
     """Per path and JSON type: how many values there are, and how many records have one.
 
-    The only column of ``envelopes`` holds valid JSON objects with an array under ``data``. A nested
-    member adds ``.`` and its name to the path, and an array element adds ``[]``.
+    The only column of ``envelopes`` holds texts, which are parsed here and nowhere else. Records
+    are the objects under ``data``; any other text has none. A nested member adds ``.`` and its name
+    to the path, and an array element adds ``[]``.
     """
     schema = "path string, json_type string, n_values long, n_records long"
     return (

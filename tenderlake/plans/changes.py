@@ -1,8 +1,8 @@
 """Apply logs of updates and deletions to a stored collection.
 
-Each run writes a new version of the collection together with the outcome of every request. A failed
-run therefore leaves the previous collection as it was, and a restart skips the requests that have
-an outcome already.
+A run reads the buckets of the requested keys, and rewrites those in which a request found a document.
+They are committed together with the outcome of every request. A failed run therefore leaves the
+previous collection as it was, and a restart skips the requests that have an outcome already.
 """
 
 from __future__ import annotations
@@ -23,9 +23,10 @@ from tenderlake.operators.changes import (
 )
 from tenderlake.operators.patches import patch_members
 from tenderlake.operators.payloads import refused
+from tenderlake.plans.collection import by_key
 from tenderlake.schemas import DOC_ID, KEY, NOTICE
 from tenderlake.session import checkpoint
-from tenderlake.sources.table import REJECTS, Draft, Table
+from tenderlake.sources.table import REJECTS, ROWS, Draft, Table
 
 PATCH_OUTCOMES = "patch_outcomes"
 DELETION_OUTCOMES = "deletion_outcomes"
@@ -39,7 +40,7 @@ def deletion_report(matched: DataFrame) -> DataFrame:
     return matched.select("request_id", NOTICE_KEY, "removed", DOC_ID)
 
 
-def _pending(requests: DataFrame, collection: Table, part: str) -> DataFrame | None:
+def pending_requests(requests: DataFrame, collection: Table, part: str) -> DataFrame | None:
     """The requests that have no outcome yet, or ``None`` if earlier runs have dealt with all."""
     if not any(part in version.parts for version in collection.versions()):
         return requests
@@ -48,6 +49,10 @@ def _pending(requests: DataFrame, collection: Table, part: str) -> DataFrame | N
     return None if pending.isEmpty() else pending
 
 
+def _found_keys(matched: DataFrame) -> DataFrame:
+    return matched.where(F.isnotnull(DOC_ID)).select(NOTICE_KEY)
+
+
 def _log_patches(draft: Draft, matched: DataFrame, members: DataFrame) -> dict[str, int]:
     draft.write(refused(members, "notice_patches", "request_id"), REJECTS)
     outcomes = {name: F.col("outcome") == name for name in ("found", "not_found", "invalid")}
@@ -61,53 +66,55 @@ def _log_deletions(draft: Draft, matched: DataFrame) -> dict[str, int]:
 
 def apply_updates(collection: Table, patches: DataFrame) -> dict[str, int]:
     """Apply partial updates, each to the earliest copy of its key. Returns the counts."""
-    pending = _pending(patches, collection, PATCH_OUTCOMES)
+    pending = pending_requests(patches, collection, PATCH_OUTCOMES)
     if pending is None:
         return {}
-    documents = collection.read()
-    matched = checkpoint(match_patches(documents, pending))
+    store = by_key(collection)
+    matched = checkpoint(match_patches(store.holding(pending.select(NOTICE_KEY)), pending))
     members = patch_members(matched, NOTICE, KEY)
-    with collection.replacing() as draft:
-        draft.write(patch_documents(documents, members, NOTICE))
-        outcomes = _log_patches(draft, matched, members)
-    return draft.counts | outcomes
+    with store.changing(_found_keys(matched)) as change:
+        change.write(patch_documents(change.rows, members, NOTICE))
+        outcomes = _log_patches(change.draft, matched, members)
+    return change.counts | outcomes
 
 
 def apply_updates_to_paths(collection: Table, patches: DataFrame, paths: Collection[str]) -> int:
     """Apply only the members named in ``paths``. The requests stay open for ``apply_updates``."""
-    return collection.replace(update_by_key(collection.read(), patches, paths=paths))
+    with by_key(collection).changing(patches.select(NOTICE_KEY)) as change:
+        change.write(update_by_key(change.rows, patches, paths=paths))
+    return change.counts[ROWS]
 
 
 def apply_deletions(collection: Table, deletions: DataFrame) -> dict[str, int]:
     """Remove one copy of its key per request, the earliest. Returns the counts."""
-    pending = _pending(deletions, collection, DELETION_OUTCOMES)
+    pending = pending_requests(deletions, collection, DELETION_OUTCOMES)
     if pending is None:
         return {}
-    documents = collection.read()
-    matched = match_deletions(documents, pending)
-    with collection.replacing() as draft:
-        outcomes = _log_deletions(draft, matched)
-        draft.write(remove_documents(documents, draft.read(DELETION_OUTCOMES)))
-    return draft.counts | outcomes
+    store = by_key(collection)
+    matched = checkpoint(match_deletions(store.holding(pending.select(NOTICE_KEY)), pending))
+    with store.changing(_found_keys(matched)) as change:
+        change.write(remove_documents(change.rows, matched))
+        outcomes = _log_deletions(change.draft, matched)
+    return change.counts | outcomes
 
 
 def apply_change_log(collection: Table, patches: DataFrame, deletions: DataFrame) -> dict[str, int]:
     """Apply updates and deletions together, in request order. Returns the counts."""
-    new_patches = _pending(patches, collection, PATCH_OUTCOMES)
-    new_deletions = _pending(deletions, collection, DELETION_OUTCOMES)
+    new_patches = pending_requests(patches, collection, PATCH_OUTCOMES)
+    new_deletions = pending_requests(deletions, collection, DELETION_OUTCOMES)
     if new_patches is None and new_deletions is None:
         return {}
-    documents = collection.read()
-    patched, deleted = match_in_order(
-        documents,
-        patches.limit(0) if new_patches is None else new_patches,
-        deletions.limit(0) if new_deletions is None else new_deletions,
-    )
+    patches = patches.limit(0) if new_patches is None else new_patches
+    deletions = deletions.limit(0) if new_deletions is None else new_deletions
+    store = by_key(collection)
+    documents = store.holding(patches.select(NOTICE_KEY).union(deletions.select(NOTICE_KEY)))
+    patched, deleted = match_in_order(documents, patches, deletions)
     members = patch_members(patched, NOTICE, KEY)
-    with collection.replacing() as draft:
-        draft.write(patch_documents(documents, members, NOTICE, deleted))
-        outcomes = _log_patches(draft, patched, members) | _log_deletions(draft, deleted)
-    return draft.counts | outcomes
+    with store.changing(_found_keys(patched).union(_found_keys(deleted))) as change:
+        change.write(patch_documents(change.rows, members, NOTICE, deleted))
+        outcomes = _log_patches(change.draft, patched, members)
+        outcomes |= _log_deletions(change.draft, deleted)
+    return change.counts | outcomes
 
 
 def with_patch_counts(collection: Table) -> DataFrame:

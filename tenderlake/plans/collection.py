@@ -1,12 +1,13 @@
-"""The collection of stored notices: insert into it, and index it by business key.
+"""The collection of stored notices: its layout by business key, its ids, and inserts.
 
 A stored document has an identity, the typed notice fields, and all its other members in
-``extra_json``. Its ``doc_id`` defines the order of insertion, on which keyed changes rely.
+``extra_json``. Its ``doc_id`` defines the order of insertion, on which keyed changes rely, and
+is never given out twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake import schemas
@@ -16,14 +17,18 @@ from tenderlake.operators.payloads import accepted, normalize_payloads, refused,
 from tenderlake.plans.loads import SOURCE
 from tenderlake.schemas import DOC_ID, EXTRA, KEY, NOTICE
 from tenderlake.session import checkpoint
-from tenderlake.sources.table import REJECTS, ROWS, Table
+from tenderlake.sources.keyed_table import KeyedTable
+from tenderlake.sources.table import REJECTS, Table
 
 ARRIVAL = ["fetched_at", "page_id", "pos"]
 IDENTITY = [DOC_ID, "batch_id", "ingested_at"]
 CONTENT = [*NOTICE.names, EXTRA]
 
-_BUCKET = "key_bucket"
-_DOCUMENTS_PER_BUCKET = 5_000_000
+
+def by_key(collection: Table, create: bool = False) -> KeyedTable:
+    """The collection in its buckets. With ``create``, one that does not exist yet is empty."""
+    schema = schemas.STORED_NOTICES if create else None
+    return KeyedTable(collection, KEY, schema, counters=[DOC_ID, "batch_id"])
 
 
 def with_extra(rows: DataFrame) -> DataFrame:
@@ -31,12 +36,11 @@ def with_extra(rows: DataFrame) -> DataFrame:
     return rows.withColumn(EXTRA, F.to_json(J.other_members("record", NOTICE)))
 
 
-def as_new_documents(landed: DataFrame, used_ids: DataFrame) -> DataFrame:
-    """Number landed notices in order of arrival, as one batch beyond all ids in ``used_ids``."""
-    last = used_ids.agg(F.max(DOC_ID).alias("doc"), F.max("batch_id").alias("batch")).first()
+def as_new_documents(landed: DataFrame, store: KeyedTable) -> DataFrame:
+    """Number landed notices in order of arrival, as one batch beyond all ids ever given out."""
     return with_position(landed, ARRIVAL, "_number").select(
-        (F.col("_number") + (last.doc or 0)).alias(DOC_ID),
-        F.lit((last.batch or 0) + 1).cast("long").alias("batch_id"),
+        (F.col("_number") + store.marks[DOC_ID]).alias(DOC_ID),
+        F.lit(store.marks["batch_id"] + 1).cast("long").alias("batch_id"),
         F.col("fetched_at").alias("ingested_at"),
         *CONTENT,
     )
@@ -49,35 +53,8 @@ def insert_notices(collection: Table, pages: DataFrame, source: str = SOURCE) ->
     """
     decoded = with_extra(with_fields(normalize_payloads(pages), NOTICE))
     rows = checkpoint(decoded.select(*ARRIVAL, *CONTENT, "reason", "content"))
+    store = by_key(collection, create=True)
     with collection.appending() as draft:
-        draft.write(as_new_documents(accepted(rows), collection.read(schemas.STORED_NOTICES)))
+        store.add(draft, as_new_documents(accepted(rows), store))
         draft.write(refused(rows, source, "page_id"), REJECTS)
     return draft.counts
-
-
-def _bucket(key: Column, n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")
-
-
-def build_key_index(
-    stored: DataFrame, index: Table, per_bucket: int = _DOCUMENTS_PER_BUCKET
-) -> int:
-    """Write a copy of the documents in which one key can be found without a scan.
-
-    Keys are hashed into folders and sorted within files, so a lookup opens one folder and Parquet
-    skips all but the key's row groups. The copies of a hot key are spread over several tasks.
-    """
-    order = [_BUCKET, KEY, DOC_ID]
-    n_buckets = stored.count() // per_bucket + 1
-    bucketed = stored.withColumn(_BUCKET, _bucket(F.col(KEY), n_buckets))
-    clustered = bucketed.repartitionByRange(*order).sortWithinPartitions(*order)
-    with index.replacing(f"buckets-{n_buckets}") as draft:
-        draft.write(clustered, partition_by=[_BUCKET])
-    return draft.counts[ROWS]
-
-
-def look_up(index: Table, key: str) -> DataFrame:
-    """All copies of one notice, from a table that ``build_key_index`` wrote."""
-    version = index.versions()[-1]
-    in_bucket = F.col(_BUCKET) == _bucket(F.lit(key), int(version.label.removeprefix("buckets-")))
-    return version.read().where(in_bucket & (F.col(KEY) == key)).drop(_BUCKET)

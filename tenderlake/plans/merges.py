@@ -1,7 +1,7 @@
 """Merge landed pages into stored notices by business key, so that reprocessing adds no duplicates.
 
-Per key, the last landed record wins and replaces what is stored, whole. The merged tables have a
-column ``action`` that says what the last merge did to each row.
+Per key, the last landed record wins and replaces what is stored, whole. Only the buckets of the
+landed keys are rewritten. What a merge did to each row is committed beside the rows, as ``actions``.
 """
 
 from __future__ import annotations
@@ -23,18 +23,41 @@ from tenderlake.operators.keyed import (
 )
 from tenderlake.operators.payloads import accepted, refuse, refused, unwrap_envelope, with_fields
 from tenderlake.operators.refine import refine_notices
-from tenderlake.plans.collection import ARRIVAL, CONTENT, IDENTITY, as_new_documents, with_extra
+from tenderlake.plans.collection import (
+    ARRIVAL,
+    CONTENT,
+    IDENTITY,
+    as_new_documents,
+    by_key,
+    with_extra,
+)
 from tenderlake.plans.loads import SOURCE, page_notices
 from tenderlake.schemas import DOC_ID, KEY, NOTICE, STATE, VALUE
 from tenderlake.session import checkpoint
-from tenderlake.sources.table import REJECTS, Table
+from tenderlake.sources.keyed_table import KeyedTable
+from tenderlake.sources.table import REJECTS, ROWS, Draft, Table
 
 KEYLESS = "keyless"
+ACTIONS = "actions"
+REMOVED = "removed"
 _COMPARED = [schemas.DESCRIPTION, VALUE, schemas.STATUS, schemas.LINK, schemas.AGENCY_NAME]
 
 
-def count_actions(*actions: str) -> dict[str, Column]:
-    return {action: F.col("action") == action for action in actions}
+def log_merge(
+    draft: Draft, actions: DataFrame, rejects: DataFrame, n_rows: int, *names: str
+) -> dict[str, int]:
+    """Write a merge's actions and rejects. Returns their counts; all other rows were kept."""
+    counts = draft.write(actions, ACTIONS, count_by={n: F.col("action") == n for n in names})
+    draft.write(rejects, REJECTS)
+    totals = {ROWS: n_rows, REJECTS: draft.counts[REJECTS], "kept": n_rows - sum(counts.values())}
+    return totals | counts
+
+
+def with_actions(table: Table) -> DataFrame:
+    """The rows of a table that was just merged into, with the ``action`` taken on each."""
+    actions = table.latest().read(ACTIONS)
+    ids = [name for name in actions.columns if name != "action"]
+    return Lookup(actions, ids).join(table.read(), "left").fillna({"action": "kept"})
 
 
 def winners_and_rejects(
@@ -73,21 +96,18 @@ def merge_raw(collection: Table, pages: DataFrame) -> dict[str, int]:
 
     A winner takes over the identity of its key's first copy; a new key gets a new id.
     """
-    stored = collection.read(schemas.STORED_NOTICES)
+    store = by_key(collection, create=True)
     landed, rejects = landed_notices(pages)
-    kept, written = match_winners(stored, landed, [KEY], F.min(F.struct(*IDENTITY)))
-    written = checkpoint(written)
-    updated = written.where(F.isnotnull("replaced")).select("replaced.*", *CONTENT)
-    inserted = as_new_documents(written.where(F.isnull("replaced")), stored)
-    merged = (
-        kept.select(*IDENTITY, *CONTENT, F.lit("kept").alias("action"))
-        .unionByName(updated.withColumn("action", F.lit("updated")))
-        .unionByName(inserted.withColumn("action", F.lit("inserted")))
-    )
-    with collection.replacing() as draft:
-        actions = draft.write(merged, count_by=count_actions("inserted", "updated", "kept"))
-        draft.write(rejects, REJECTS)
-    return draft.counts | actions
+    with store.changing(landed.select(KEY)) as change:
+        kept, written = match_winners(change.rows, landed, [KEY], F.min(F.struct(*IDENTITY)))
+        written = checkpoint(written)
+        updated = written.where(F.isnotnull("replaced")).select("replaced.*", *CONTENT)
+        inserted = as_new_documents(written.where(F.isnull("replaced")), store)
+        change.write(kept.select(*IDENTITY, *CONTENT).unionByName(updated).unionByName(inserted))
+        actions = updated.select(DOC_ID, F.lit("updated").alias("action")).union(
+            inserted.select(DOC_ID, F.lit("inserted"))
+        )
+        return log_merge(change.draft, actions, rejects, change.counts[ROWS], "inserted", "updated")
 
 
 def current_refined(stored: DataFrame, *kept: str) -> DataFrame:
@@ -100,23 +120,18 @@ def merge_refined(table: Table, pages: DataFrame) -> dict[str, int]:
     """Merge pages into a refined table that has one row per ``id``. Returns the counts."""
     names = schemas.REFINED.names
     landed, rejects = landed_notices(pages)
-    stored = table.read(schemas.REFINED).select(*names)
-    kept, written = match_winners(
-        stored, refine_notices(landed), ["id"], F.first(F.struct(*names)), unique=True
-    )
     action = (
         F.when(F.isnull("replaced"), "inserted")
         .when(F.col("replaced") == F.struct(*names), "unchanged")
         .otherwise("updated")
     )
-    merged = kept.withColumn("action", F.lit("kept")).unionByName(
-        written.select(*names, action.alias("action"))
-    )
-    with table.replacing() as draft:
-        counted = count_actions("inserted", "updated", "unchanged", "kept")
-        actions = draft.write(merged, count_by=counted)
-        draft.write(rejects, REJECTS)
-    return draft.counts | actions
+    with KeyedTable(table, "id", schemas.REFINED).changing(landed.select(KEY)) as change:
+        stored, before = change.rows.select(*names), F.first(F.struct(*names))
+        kept, written = match_winners(stored, refine_notices(landed), ["id"], before, unique=True)
+        written = checkpoint(written.select(*names, action.alias("action")))
+        change.write(kept.unionByName(written.drop("action")))
+        actions, n_rows = written.select("id", "action"), change.counts[ROWS]
+        return log_merge(change.draft, actions, rejects, n_rows, "inserted", "updated", "unchanged")
 
 
 def reconcile(stored: DataFrame, pages: DataFrame) -> DataFrame:
@@ -141,7 +156,7 @@ def reconcile(stored: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def compacted(documents: DataFrame) -> DataFrame:
-    """One row per key: the first copy's identity, the last copy's content, and ``n_removed``."""
+    """One row per key: the first copy's identity and the last copy's content."""
     content = [name for name in CONTENT if name != KEY]
     return (
         documents.where(F.isnotnull(KEY))
@@ -149,25 +164,34 @@ def compacted(documents: DataFrame) -> DataFrame:
         .agg(
             F.min(F.struct(*IDENTITY)).alias("first"),
             F.max_by(F.struct(*content), DOC_ID).alias("last"),
-            (F.count(F.lit(1)) - 1).alias("n_removed"),
         )
-        .select("first.*", KEY, "last.*", "n_removed")
+        .select("first.*", KEY, "last.*")
     )
 
 
 def compact(collection: Table) -> dict[str, int]:
     """Leave one row per key, and move the rows without a key to the part ``keyless``.
 
-    The result replaces the collection only after its keys have been checked. Returns the counts.
+    The part ``removed`` says how many copies each remaining document has lost. The result replaces
+    the collection only after its keys have been checked. Returns the counts.
     """
     documents = collection.read().select(*IDENTITY, *CONTENT)
+    copies = documents.where(F.isnotnull(KEY)).groupBy(KEY)
+    removed = copies.agg(F.min(DOC_ID).alias(DOC_ID), (F.count(F.lit(1)) - 1).alias("n_removed"))
     with collection.replacing() as draft:
-        draft.write(compacted(documents))
+        by_key(collection).lay_out(draft, compacted(documents))
+        draft.write(removed.where("n_removed > 0").drop(KEY), REMOVED)
         draft.write(documents.where(F.isnull(KEY)), KEYLESS)
         require_unique(draft.read(), [KEY])
     return draft.counts
 
 
+def with_removed_counts(collection: Table) -> DataFrame:
+    """The documents of a collection that was just compacted, with ``n_removed``."""
+    removed = Lookup(collection.latest().read(REMOVED), [DOC_ID])
+    return removed.join(collection.read(), "left", unique=True).fillna(0, ["n_removed"])
+
+
 def _contributions(notices: DataFrame, sign: int) -> DataFrame:
     """What notices add to the totals of their state. Subtracting it again leaves no residue."""
     value = F.col(VALUE) * sign

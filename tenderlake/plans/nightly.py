@@ -17,10 +17,10 @@ from tenderlake.operators.changes import NOTICE_KEY
 from tenderlake.operators.patches import apply_patches, fold_patches, parse_patches, patch_members
 from tenderlake.operators.payloads import refused
 from tenderlake.operators.refine import refine_notices
-from tenderlake.plans.collection import as_new_documents
+from tenderlake.plans.collection import as_new_documents, by_key
 from tenderlake.plans.merges import KEYLESS, compacted, landed_notices
 from tenderlake.schemas import KEY, NOTICE
-from tenderlake.sources.table import REJECTS, Draft, Table, Version
+from tenderlake.sources.table import REJECTS, ROWS, Draft, Table, Version
 
 
 def _stage(table: Table, label: str, replaces: bool, work: Callable[[Draft], object]) -> Version:
@@ -35,12 +35,12 @@ def _stage(table: Table, label: str, replaces: bool, work: Callable[[Draft], obj
 def _maintained(
     stored: DataFrame, landed: DataFrame, patched: DataFrame, deleted: DataFrame
 ) -> DataFrame:
-    """The notices after the night."""
+    """The notices after the night; ``landed`` are documents already."""
     keyed = stored.where(F.isnotnull(KEY))
     # Landed notices are numbered as the newest copies, so compacting merges them. The joins reuse
     # its partitioning by key.
     changed = (
-        compacted(keyed.unionByName(as_new_documents(landed, stored)))
+        compacted(keyed.unionByName(landed))
         .join(deleted, KEY, "left_anti")
         .join(patched, KEY, "left")
     )
@@ -74,10 +74,12 @@ def run_nightly(
         draft.write(refused(members, "notice_patches", "request_id"), REJECTS)
 
     def maintain(draft: Draft) -> None:
-        stored = raw.read(schemas.STORED_NOTICES).select(*schemas.STORED_NOTICES.names)
-        landed = stages["pages"].read("landed")
+        store = by_key(raw, create=True)
+        stored = store.read().select(*schemas.STORED_NOTICES.names)
+        landed = as_new_documents(stages["pages"].read("landed"), store)
         patched, deleted = stages["requests"].read("patched"), stages["requests"].read("deleted")
-        draft.write(_maintained(stored, landed, patched, deleted))
+        at_most = store.marks[ROWS] + stages["pages"].counts["landed"]
+        store.lay_out(draft, _maintained(stored, landed, patched, deleted), at_most)
         draft.write(stored.where(F.isnull(KEY)), KEYLESS)
 
     def publish(draft: Draft) -> None:

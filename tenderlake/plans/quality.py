@@ -15,7 +15,7 @@ from tenderlake.operators.joins import Lookup
 from tenderlake.operators.keyed import current_notices
 from tenderlake.operators.ordering import quantiles
 from tenderlake.operators.paths import count_paths
-from tenderlake.operators.payloads import envelope, open_payloads
+from tenderlake.operators.payloads import delivery_problem
 from tenderlake.operators.refine import refined_columns
 from tenderlake.schemas import CNPJ, DESCRIPTION, DOC_ID, EXTRA, KEY, MODALITY, VALUE
 from tenderlake.session import checkpoint
@@ -55,14 +55,13 @@ def check_notices(stored: DataFrame, target: Table) -> dict[str, int]:
 
 def violations(target: Table) -> DataFrame:
     """One row per document and ``rule`` that it broke in the last ``check_notices``."""
-    quarantined = target.versions()[-1].read(QUARANTINED)
+    quarantined = target.latest().read(QUARANTINED)
     return quarantined.select(DOC_ID, F.explode(F.split("broken_rules", ",")).alias("rule"))
 
 
 def profile_paths(pages: DataFrame) -> DataFrame:
     """Every path and JSON type in the landed records, with its number of values and of records."""
-    readable = open_payloads(pages, envelope).where(F.array_size("elements") > 0)
-    return count_paths(readable.select("payload"))
+    return count_paths(pages.where(delivery_problem(pages).isNull()).select("payload"))
 
 
 def schema_drift(stored: DataFrame) -> DataFrame:

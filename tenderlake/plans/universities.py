@@ -17,11 +17,11 @@ from tenderlake.operators.joins import Lookup
 from tenderlake.operators.keyed import current_notices, upsert_by_key
 from tenderlake.operators.payloads import accepted, bare_array, refused, split_payloads, with_fields
 from tenderlake.operators.refine import flatten_universities
-from tenderlake.plans.merges import count_actions, winners_and_rejects
+from tenderlake.plans.merges import log_merge, winners_and_rejects
 from tenderlake.schemas import AGENCY_NAME, CNPJ, VALUE
 from tenderlake.session import checkpoint, checkpoint_measured
 from tenderlake.sources.relational import append_table, with_row_ids
-from tenderlake.sources.table import REJECTS, Table
+from tenderlake.sources.table import REJECTS, ROWS, Table
 
 SOURCE = "university_responses"
 INSTITUTION = ["country", "name"]
@@ -55,11 +55,11 @@ def merge_universities(table: Table, responses: DataFrame) -> dict[str, int]:
     rows = with_fields(split_payloads(responses, bare_array), key_fields)
     winners, rejects = winners_and_rejects(rows, INSTITUTION, _ARRIVAL, SOURCE)
     incoming = flatten_universities(with_fields(winners, schemas.UNIVERSITY_RECORD), *_ARRIVAL)
-    merged = upsert_by_key(table.read(), incoming, INSTITUTION, _ARRIVAL)
+    merged = checkpoint(upsert_by_key(table.read(), incoming, INSTITUTION, _ARRIVAL))
+    actions = merged.where(F.col("action") != "kept").select(*INSTITUTION, "action")
     with table.replacing() as draft:
-        actions = draft.write(merged, count_by=count_actions("inserted", "updated", "kept"))
-        draft.write(rejects, REJECTS)
-    return draft.counts | actions
+        draft.write(merged.drop("action"))
+        return log_merge(draft, actions, rejects, draft.counts[ROWS], "inserted", "updated")
 
 
 def _listings(universities: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Bulk uploads: envelopes, lists and single records, each for the collection that it names.
 
-All collections share one table, partitioned by collection. An upload is thus stored in one pass and
-one commit however many collections there are, and reading a collection opens only its own files.
+All collections share one table, partitioned by collection and by range of upload ids. Uploads are
+thus stored in one pass and one commit, without a shuffle, however many collections there are. A
+read opens only its collection's files, and a change rewrites only the ranges that it touches.
 """
 
 from __future__ import annotations
@@ -14,23 +15,30 @@ from tenderlake.functions import json_values as J
 from tenderlake.operators.payloads import normalize_payloads, with_fields
 from tenderlake.operators.refine import refined_columns
 from tenderlake.plans.collection import insert_notices
+from tenderlake.session import limit
 from tenderlake.sources.sinks import DOCUMENT_ID, write_records
 from tenderlake.sources.table import Table
 
 SOURCE = "upload_payloads"
 RECEIPTS = "receipts"
 TARGET = ["db_name", "collection_name"]
+LAYOUT = ["collection", "id_range"]
 
 _PLACE = {DOCUMENT_ID: schemas.TEXT, "upload_id": schemas.LONG, "pos": schemas.INT}
 _TARGET = dict.fromkeys(TARGET, schemas.TEXT)
 _RECEIPT = schemas.struct_of({"upload_id": schemas.LONG} | _TARGET)
-DOCUMENTS = schemas.struct_of(
-    _PLACE | _TARGET | {"record_json": schemas.TEXT, "collection": schemas.TEXT}
-)
+_STORED = _TARGET | {
+    "received_at": schemas.TIME,
+    "notice_key": schemas.TEXT,
+    "record_json": schemas.TEXT,
+    "collection": schemas.TEXT,
+    "id_range": schemas.LONG,
+}
+DOCUMENTS = schemas.struct_of(_PLACE | _STORED)
 UNIFIED = schemas.struct_of(_PLACE | {"shape": schemas.TEXT} | schemas.fields_of(schemas.REFINED))
 
 
-def _folder_name(db_name: Column, collection_name: Column) -> Column:
+def folder_name(db_name: Column, collection_name: Column) -> Column:
     """A name that is safe on any file system, and differs even for names that differ in case."""
     readable = F.regexp_replace(F.concat_ws("-", db_name, collection_name), r"[^A-Za-z0-9_-]", "_")
     digest = F.hex(F.xxhash64(db_name, collection_name))
@@ -38,14 +46,13 @@ def _folder_name(db_name: Column, collection_name: Column) -> Column:
 
 
 def store_uploads(uploads: DataFrame, store: Table, label: str = "") -> dict[str, int]:
-    """Append every record, whole, to the collection that its upload names. Returns the counts."""
-    routed = uploads.withColumn("collection", _folder_name(*map(F.col, TARGET)))
-    rows = normalize_payloads(routed).withColumn(
-        "record_json", F.when(F.isnull("reason"), F.to_json("record"))
-    )
-    columns = [*TARGET, "record_json", "collection"]
+    """Append every record, as sent, to the collection that its upload names. Returns the counts."""
+    id_range = F.floor(F.col("upload_id") / limit(uploads.sparkSession, "uploadIdsPerPart"))
+    routed = uploads.withColumns({"collection": folder_name(*map(F.col, TARGET)), "id_range": id_range})
+    key = J.nested_field("record", schemas.KEY, schemas.TEXT)
+    rows = normalize_payloads(routed, keep_text=True).withColumn("notice_key", key)
     with store.appending(label) as draft:
-        write_records(draft, rows, columns, SOURCE, "upload_id", partition_by=["collection"])
+        write_records(draft, rows, list(_STORED), SOURCE, "upload_id", partition_by=LAYOUT)
         draft.write(uploads.select(*_RECEIPT.names), RECEIPTS)
     return draft.counts
 
@@ -65,9 +72,9 @@ def insert_uploads(
 
 def read_uploaded(store: Table, db_name: str, collection_name: str) -> DataFrame:
     """The documents of one collection."""
-    folder = _folder_name(F.lit(db_name), F.lit(collection_name))
+    folder = folder_name(F.lit(db_name), F.lit(collection_name))
     in_folder = store.read(DOCUMENTS).where(F.col("collection") == folder)
-    return in_folder.where(_is_named(db_name, collection_name)).drop("collection")
+    return in_folder.where(_is_named(db_name, collection_name)).drop(*LAYOUT, "notice_key")
 
 
 def inserted_ids(store: Table) -> DataFrame:

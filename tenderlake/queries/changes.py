@@ -9,7 +9,7 @@ from tenderlake import schemas
 from tenderlake.functions import json_values as J
 from tenderlake.operators.changes import match_deletions, match_patches
 from tenderlake.operators.refine import flatten_notices, flatten_universities
-from tenderlake.plans import changes, merges, nightly, quality, universities
+from tenderlake.plans import changes, merges, nightly, quality, universities, upload_changes, uploads
 from tenderlake.schemas import CNPJ, DOC_ID, EXTRA, KEY, LINK, STATUS, VALUE
 from tenderlake.sources.landed import read_spread, read_table
 from tenderlake.sources.table import Table
@@ -86,12 +86,29 @@ def replay_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def change_uploaded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the uploads, then update and delete documents in the collections that requests name."""
+    store = Table.scratch(spark, "uploads")
+    uploads.store_uploads(read_spread(spark, data_dir, "upload_payloads"), store)
+    upload_changes.apply_changes(store, read_table(spark, data_dir, "collection_changes"))
+    documents = J.with_json(upload_changes.with_update_counts(store), "record_json", "record")
+    return documents.select(
+        *uploads.TARGET,
+        "upload_id",
+        "pos",
+        J.nested_field("record", STATUS, schemas.TEXT).alias("status"),
+        J.nested_field("record", schemas.AGENCY_NAME, schemas.TEXT).alias("entidade"),
+        "n_updates",
+        "record_json",
+    )
+
+
 def upsert_raw_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw collection after merging the landed pages into it."""
     collection = _collection(spark, data_dir)
     merges.merge_raw(collection, _pages(spark, data_dir))
     stored_id = F.when(F.col("action") != "inserted", F.col(DOC_ID))
-    merged = collection.read().withColumn("stored_doc_id", stored_id)
+    merged = merges.with_actions(collection).withColumn("stored_doc_id", stored_id)
     return flatten_notices(merged, "stored_doc_id", "action")
 
 
@@ -100,7 +117,7 @@ def upsert_refined_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Table.scratch(spark, "refined")
     table.replace(merges.current_refined(_stored(spark, data_dir)))
     merges.merge_refined(table, _pages(spark, data_dir))
-    return table.read()
+    return merges.with_actions(table)
 
 
 def upsert_universities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,14 +125,14 @@ def upsert_universities(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = flatten_universities(read_table(spark, data_dir, "universities"))
     table = Table.scratch(spark, "universities", initial=entries)
     universities.merge_universities(table, read_spread(spark, data_dir, "university_responses"))
-    return table.read()
+    return merges.with_actions(table)
 
 
 def compact_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection with one row per key."""
     collection = _collection(spark, data_dir)
     merges.compact(collection)
-    return flatten_notices(collection.read(), DOC_ID, last=(EXTRA, "n_removed"))
+    return flatten_notices(merges.with_removed_counts(collection), DOC_ID, last=(EXTRA, "n_removed"))
 
 
 def reconcile_pages_with_store(spark: SparkSession, data_dir: str) -> DataFrame:

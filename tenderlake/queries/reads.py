@@ -30,10 +30,9 @@ def read_whole_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def look_up_notice_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index the collection by business key, then read the copies of one notice from the index."""
-    index = Table.scratch(spark, "key-index")
-    collection.build_key_index(_stored(spark, data_dir), index)
-    copies = collection.look_up(index, "00900100000180-1-000000000/2024")
+    """All copies of one notice. Once the collection is laid out by key, that opens one bucket."""
+    stored = Table.scratch(spark, "collection", initial=_stored(spark, data_dir))
+    copies = collection.by_key(stored).look_up("00900100000180-1-000000000/2024")
     return flatten_notices(copies, *collection.IDENTITY, last=(EXTRA,))
 
 

@@ -91,4 +91,4 @@ def split_agency_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write agencies and notices as two related tables, and return the agencies."""
     target = Table.scratch(spark, "relational")
     publishing.write_relational(read_spread(spark, data_dir, "stored_notices"), target)
-    return target.versions()[-1].read(publishing.AGENCIES)
+    return target.latest().read(publishing.AGENCIES)

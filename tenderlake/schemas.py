@@ -142,6 +142,17 @@ UPLOAD_PAYLOADS = struct_of(
 )
 NOTICE_DELETIONS = struct_of({"request_id": LONG, "requested_at": TIME, "notice_key": TEXT})
 NOTICE_PATCHES = struct_of({**fields_of(NOTICE_DELETIONS), "new_data": TEXT})
+COLLECTION_CHANGES = struct_of(
+    {
+        "request_id": LONG,
+        "requested_at": TIME,
+        "db_name": TEXT,
+        "collection_name": TEXT,
+        "notice_key": TEXT,
+        "action": TEXT,
+        "new_data": TEXT,
+    }
+)
 SAVED_FILTERS = struct_of({"filter_id": LONG, "filter_json": TEXT, "max_rows": INT})
 UNIVERSITY_RESPONSES = struct_of(
     {
@@ -162,6 +173,7 @@ TABLES = {
     "upload_payloads": UPLOAD_PAYLOADS,
     "notice_patches": NOTICE_PATCHES,
     "notice_deletions": NOTICE_DELETIONS,
+    "collection_changes": COLLECTION_CHANGES,
     "saved_filters": SAVED_FILTERS,
     "university_responses": UNIVERSITY_RESPONSES,
     "universities": UNIVERSITIES,

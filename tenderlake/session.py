@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 LIMITS = {
     "broadcastBytes": 32 << 20,
     "rowsPerTask": 1_000_000,
+    "uploadIdsPerPart": 1_000_000,
 }
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 

@@ -1,4 +1,8 @@
-"""Folders that hold one answer of a service per file, named ``<id>.json``."""
+"""Folders that hold one answer of a service per file, named ``<id>.json``.
+
+A name like ``<id>@20260202T101500000000.json`` also says when the answer was fetched, in UTC to the
+microsecond. Unlike a file's modification time, that survives a copy of the folder.
+"""
 
 from __future__ import annotations
 
@@ -18,13 +22,17 @@ from tenderlake.sources.landed import read_collection
 
 send_with_tasks(__name__)
 
+_TIME_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
+
 
 def open_folder(qualified_path: str) -> tuple[FileSystem, str]:
     """A folder as Python code in a task can use it."""
     return FileSystem.from_uri(quote(qualified_path.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
-def write_answer_files(answers: DataFrame, folder: str, name_column: str) -> int:
+def write_answer_files(
+    answers: DataFrame, folder: str, name_column: str, time_column: str | None = None
+) -> int:
     """Write each non-empty ``payload`` unchanged to its own file in a new folder; count them.
 
     Spark's own writers choose their file names and add line ends, so the tasks write the files.
@@ -45,23 +53,28 @@ def write_answer_files(answers: DataFrame, folder: str, name_column: str) -> int
                 system.move(unfinished, f"{root}/{name.as_py()}.json")
             yield pa.record_batch({"n_files": [batch.num_rows]})
 
-    files = answers.where(F.octet_length("payload") > 0).select(
-        F.col(name_column).cast("string").alias("name"), "payload"
-    )
+    # Built from the text form, since formatting would pass through the session's time zone.
+    digits = F.translate(F.col(time_column or name_column).cast("string"), " -:.", "T")
+    time = [F.rpad(digits, len("yyyyMMddTHHmmssSSSSSS"), "0")] if time_column else []
+    name = F.concat_ws("@", F.col(name_column).cast("string"), *time)
+    files = answers.where(F.octet_length("payload") > 0).select(name.alias("name"), "payload")
     return files.mapInArrow(write, "n_files long").agg(F.sum("n_files")).first()[0] or 0
 
 
 def read_answer_files(spark: SparkSession, folder: str, id_column: str) -> DataFrame:
-    """One row per file below ``folder``: ``id_column``, ``fetched_at`` and ``payload``."""
+    """One row per file below ``folder``: ``id_column``, ``fetched_at`` and ``payload``.
+
+    Files whose names have no time count as fetched at the start of 1970, so their ids order them.
+    """
     # Reading the bytes is several times faster per file than Spark's whole-text reader.
     reader = spark.read.format("binaryFile")
     files = reader.load(folder, pathGlobFilter="*.json", recursiveFileLookup=True)
-    number = F.regexp_extract("path", r"/(-?\d+)\.json$", 1).try_cast("long")
+    number, time = (F.regexp_extract("path", r"/(-?\d+)(?:@(\d{8}T\d{12}))?\.json$", n) for n in (1, 2))
     misnamed = F.raise_error(F.concat(F.lit("not named <number>.json: "), "path"))
-    written = F.col("modificationTime").cast("timestamp_ntz")
+    fetched = F.when(time != "", F.to_timestamp_ntz(time, F.lit(_TIME_FORMAT)))
     return files.select(
-        F.coalesce(number, misnamed).alias(id_column),
-        F.convert_timezone(None, F.lit("UTC"), written).alias("fetched_at"),
+        F.coalesce(number.try_cast("long"), misnamed).alias(id_column),
+        F.coalesce(fetched, F.lit("1970-01-01").cast("timestamp_ntz")).alias("fetched_at"),
         F.col("content").cast("string").alias("payload"),
     )
 

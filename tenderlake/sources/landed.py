@@ -19,7 +19,7 @@ _BYTES_PER_TASK = 256 << 10
 def read_collection(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """All rows at ``path``, which is a ``Table`` or plain Parquet. A wrong path is an error."""
     table = Table(spark, path)
-    if table.versions():
+    if table.latest():
         return table.read()
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 

@@ -33,6 +33,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:])
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    system, location = _resolve(spark, path)
+    system.rename(location, _resolve(spark, new_path)[1])
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     system, location = _resolve(spark, path)
     return system.getContentSummary(location).getLength()

@@ -4,15 +4,17 @@ Overwriting a Parquet folder empties it first, and an append that fails can leav
 behind. So every write goes to a new folder, and readers use only folders that have a marker::
 
     notices/
-      version=00000001.replace..3f9a61c2/part=rows/...
-      version=00000002.append.day-7.b41e09d5/part=rows/...
-      version=00000002.append.day-7.b41e09d5/part=rejects/...
-      _done/version=00000001.replace..3f9a61c2
-      _done/version=00000002.append.day-7.b41e09d5
-
-A version either replaces the rows or adds to them. Its other parts, such as rejects and request
-outcomes, appear together with its rows or not at all. A label names the work that a version did, so
-that a restarted job can skip it. Tables have one writer at a time, and old versions are kept.
+      version=00000001.3f9a61c2/part=rows/...
+      version=00000002.b41e09d5/part=rows/...
+      version=00000002.b41e09d5/part=rejects/...
+      _done/00000001/version.json
+      _done/00000002/version.json
+      _labels/day-7/00000002
+
+A version adds to the rows, replaces them, or replaces some of their partitions. Its other parts,
+such as rejects and request outcomes, appear together with its rows or not at all. A label names the
+work that a version did, so that a restarted job can skip it. Of two writers that race for a number,
+one is refused. Old versions are kept, but a commit neither lists nor reads them.
 """
 
 from __future__ import annotations
@@ -21,9 +23,9 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +40,7 @@ log = logging.getLogger(__name__)
 PART = "part"
 ROWS = "rows"
 REJECTS = "rejects"
+_RECORD = "version.json"
 
 Conditions = dict[str, Column]
 
@@ -49,36 +52,35 @@ def _counting(df: DataFrame, conditions: Conditions) -> tuple[DataFrame, Observa
 
 
 class Version:
-    """The folder of one write."""
+    """The folder of one write, and what its marker says.
 
-    def __init__(self, table: Table, name: str):
-        self.table = table
-        self.name = name
-        self.path = f"{table.path}/{name}"
-        number, mode, self.label, _ = name.removeprefix("version=").split(".")
-        self.number = int(number)
-        self.replaces = mode == "replace"
+    ``base`` is the number of the last version that replaced any rows, and ``kept`` has the
+    partitions of earlier versions that this one left in place. ``marks`` are figures that each
+    version inherits and may change.
+    """
 
-    @cached_property
-    def parts(self) -> dict[str, dict]:
-        return json.loads(storage.read_file(self.table.spark, f"{self.path}/_parts.json"))
+    def __init__(self, table: Table, record: dict):
+        self.table, self.record = table, record
+        self.name, self.number, self.label = record["name"], record["number"], record["label"]
+        self.base, self.kept = record["base"], record["kept"]
+        self.parts, self.marks = record["parts"], record["marks"]
+        self.path = f"{table.path}/{self.name}"
 
     @property
     def counts(self) -> dict[str, int]:
         """The number of rows in each part."""
         return {name: part["count"] for name, part in self.parts.items()}
 
+    def folder(self, part: str, partition: str = "") -> str:
+        return f"{self.path}/{PART}={part}/{partition}".rstrip("/")
+
     def read(self, part: str = ROWS) -> DataFrame:
-        return self.table.read_part([self], part)
+        return self.table._scan([(self, [""])], part)
 
 
 class Draft(Version):
     """A version that is being written. Only its writer can read it."""
 
-    def __init__(self, table: Table, name: str):
-        super().__init__(table, name)
-        self.parts = {}
-
     def write(
         self,
         df: DataFrame,
@@ -86,9 +88,12 @@ class Draft(Version):
         partition_by: Sequence[str] = (),
         count_by: Conditions | None = None,
     ) -> dict[str, int]:
-        """Write one part. Returns how many of its rows meet each condition in ``count_by``."""
+        """Write one part. Returns how many of its rows meet each condition in ``count_by``.
+
+        A partition column whose name starts with ``_`` only lays the rows out, and is not read back.
+        """
         observed, observation = _counting(df, {PART: F.lit(True)} | (count_by or {}))
-        observed.write.partitionBy(*partition_by).parquet(f"{self.path}/{PART}={part}")
+        observed.write.partitionBy(*partition_by).parquet(self.folder(part))
         counts = dict(observation.get)
         self._record(part, df.schema, partition_by, counts.pop(PART))
         return counts
@@ -104,7 +109,7 @@ class Draft(Version):
 
         ``columns`` lists the columns of each part. Returns counts as ``write`` does.
         """
-        written = dict.fromkeys(name for names in columns.values() for name in names)
+        written = dict.fromkeys(name for names in (*columns.values(), partition_by) for name in names)
         per_part = {part: F.col(PART) == part for part in columns}
         observed, observation = _counting(df.select(PART, *written), per_part | (count_by or {}))
         observed.write.mode("append").partitionBy(PART, *partition_by).parquet(self.path)
@@ -115,8 +120,24 @@ class Draft(Version):
         return counts
 
     def _record(self, part: str, schema: StructType, partition_by: Sequence[str], n: int) -> None:
-        described = schema.toNullable().jsonValue()
-        self.parts[part] = {"schema": described, "partition_by": list(partition_by), "count": n}
+        shown = [f for f in schema if not (f.name in partition_by and f.name.startswith("_"))]
+        self.parts[part] = {
+            "schema": StructType(shown).toNullable().jsonValue(),
+            "partition_by": list(partition_by),
+            "partitions": self._partitions(len(partition_by)) if part == ROWS and n else [""],
+            "count": n,
+        }
+
+    def _partitions(self, depth: int) -> list[str]:
+        found = [""]
+        for _ in range(depth):
+            found = [
+                f"{parent}/{name}".removeprefix("/")
+                for parent in found
+                for name in storage.list_names(self.table.spark, self.folder(ROWS, parent))
+                if "=" in name
+            ]
+        return found
 
 
 class Table:
@@ -130,87 +151,115 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.initial = initial
-        self._known: dict[str, Version] = {}
+        self._known: dict[int, Version] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str, initial: DataFrame | None = None) -> Table:
         """A new table in the shared folder."""
         return cls(spark, scratch_path(spark, purpose), initial)
 
+    def latest(self) -> Version | None:
+        """The newest finished version. Numbers have no gaps, so it is found by bisection."""
+        low, step = max(self._known, default=0), 1
+        while storage.exists(self.spark, self._marker(low + step)):
+            low, step = low + step, step * 2
+        while (step := step // 2) > 0:
+            if storage.exists(self.spark, self._marker(low + step)):
+                low += step
+        return self._version(low) if low else None
+
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""
-        names = self._version_names(f"{self.path}/_done")
-        self._known |= {name: Version(self, name) for name in names if name not in self._known}
-        return [self._known[name] for name in names]
+        latest = self.latest()
+        return [self._version(n) for n in range(1, latest.number + 1)] if latest else []
 
     def live_versions(self) -> list[Version]:
-        """The last version that replaced the rows, and all versions since."""
-        versions = self.versions()
-        start = max((i for i, version in enumerate(versions) if version.replaces), default=0)
-        return versions[start:]
+        """The last version that replaced any rows, and all versions since."""
+        latest = self.latest()
+        return [self._version(n) for n in range(latest.base or 1, latest.number + 1)] if latest else []
+
+    def live_rows(self) -> list[tuple[Version, list[str]]]:
+        """Each version that holds current rows, with the partitions that do."""
+        live = self.live_versions()
+        kept = [(self._version(int(n)), names) for v in live[:1] for n, names in v.kept.items()]
+        return kept + [(v, v.parts[ROWS]["partitions"]) for v in live if v.counts.get(ROWS)]
+
+    def reads_initial(self) -> bool:
+        latest = self.latest()
+        return self.initial is not None and not (latest and latest.base)
 
     def find(self, label: str) -> Version | None:
-        return next((version for version in self.versions() if version.label == label), None)
+        tried = storage.list_names(self.spark, f"{self.path}/_labels/{label}")
+        finished = (int(n) for n in tried if storage.exists(self.spark, self._marker(int(n))))
+        return next((v for v in map(self._version, finished) if v.label == label), None)
 
-    def read(self, if_absent: StructType | None = None) -> DataFrame:
-        """The current rows. A table that was never written is an error, unless given a schema."""
-        live = self.live_versions()
-        if self.initial is None or (live and live[0].replaces):
-            return self.read_part(live, ROWS, if_absent)
-        if not any(version.counts.get(ROWS) for version in live):
+    def read(
+        self, if_absent: StructType | None = None, partitions: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The current rows, or those in some ``partitions``, which are named like ``a=1/b=2``.
+
+        A table that was never written is an error, unless given a schema.
+        """
+        live = self.live_rows()
+        if partitions is not None:
+            wanted = set(partitions)
+            live = [(version, [n for n in names if n in wanted]) for version, names in live]
+        if not self.reads_initial():
+            emptied = [(v, []) for v in self.live_versions() if v.counts.get(ROWS) == 0]
+            return self._scan(emptied + live, ROWS, if_absent)
+        if not live:
             return self.initial
-        return self.initial.unionByName(self.read_part(live, ROWS), allowMissingColumns=True)
+        return self.initial.unionByName(self._scan(live, ROWS), allowMissingColumns=True)
 
     def read_log(self, part: str, if_absent: StructType | None = None) -> DataFrame:
         """One part of all versions, replaced or not."""
-        return self.read_part(self.versions(), part, if_absent)
+        return self._scan([(version, [""]) for version in self.versions()], part, if_absent)
 
     def rejects(self) -> DataFrame:
         """Everything that writes to this table have set aside."""
         return self.read_log(REJECTS, schemas.REJECTS)
 
-    def read_part(
-        self, versions: list[Version], part: str, if_absent: StructType | None = None
-    ) -> DataFrame:
-        """One part of the given versions, with every column that any of them has."""
-        holders = [version for version in versions if part in version.parts]
-        if not holders and if_absent is None:
-            raise FileNotFoundError(f"no {part} have been written to {self.path}")
-        fields = {f["name"]: f for v in holders for f in v.parts[part]["schema"]["fields"]}
-        schema = StructType.fromJson({"fields": list(fields.values())}) if holders else if_absent
-        layouts: dict[tuple, list[str]] = {}
-        for version in holders:
-            if version.counts[part]:
-                layout = tuple(version.parts[part]["partition_by"])
-                layouts.setdefault(layout, []).append(f"{version.path}/{PART}={part}")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        names = [f"`{name}`" for name in schema.names]
-        scans = [reader.parquet(*folders).select(*names) for folders in layouts.values()]
-        return reduce(DataFrame.union, scans) if scans else empty_frame(self.spark, schema)
-
     def obsolete_folders(self) -> list[str]:
         """The replaced rows and the leftovers of failed writes, which no read opens any more.
 
         Nothing here removes them, because a query that started earlier may still be reading them.
         """
-        versions, live = self.versions(), self.live_versions()
-        finished, last = {version.name for version in versions}, self._next_number() - 1
-        abandoned = [Version(self, n) for n in self._version_names(self.path) if n not in finished]
-        replaced = [v for v in versions[: len(versions) - len(live)] if v.counts.get(ROWS)]
-        return [f"{version.path}/{PART}={ROWS}" for version in replaced] + [
-            version.path for version in abandoned if version.number <= last
+        versions = self.versions()
+        live = {(version.number, name) for version, names in self.live_rows() for name in names}
+        replaced = [
+            version.folder(ROWS, name)
+            for version in versions
+            if version.counts.get(ROWS)
+            for name in version.parts[ROWS]["partitions"]
+            if (version.number, name) not in live
         ]
+        unfinished = set(storage.list_names(self.spark, self.path)) - {v.name for v in versions}
+        numbers = {name: re.match(r"version=(\d+)\.", name) for name in sorted(unfinished)}
+        abandoned = [name for name, n in numbers.items() if n and int(n[1]) <= len(versions)]
+        return replaced + [f"{self.path}/{name}" for name in abandoned]
 
     def appending(self, label: str = "") -> AbstractContextManager[Draft]:
         """A draft that adds to the table if the block ends without an error.
 
         Nothing is kept of an empty draft without a label.
         """
-        return self._drafting("append", label)
+        return self._drafting(label, None)
 
     def replacing(self, label: str = "") -> AbstractContextManager[Draft]:
         """A draft that replaces the table's rows if the block ends without an error."""
-        return self._drafting("replace", label)
+        return self._drafting(label, lambda: {})
+
+    def rewriting(self, partitions: Sequence[str], label: str = "") -> AbstractContextManager[Draft]:
+        """A draft that replaces the rows of some partitions, and leaves all other files in use."""
+        if self.reads_initial():
+            raise ValueError("adopted data has no partitions; replace it as a whole first")
+        replaced = set(partitions)
+
+        def kept() -> dict[int, list[str]]:
+            left = {v.number: [n for n in names if n not in replaced] for v, names in self.live_rows()}
+            return {number: names for number, names in left.items() if names}
+
+        return self._drafting(label, kept)
 
     def append(self, df: DataFrame, label: str = "") -> int:
         """Add rows, all or none, and return their number."""
@@ -225,27 +274,69 @@ class Table:
         return draft.counts[ROWS]
 
     def publish(self, draft: Draft) -> None:
-        """Make a draft visible, by creating its marker."""
-        if draft.number != self._next_number():
+        """Make a draft visible, by moving its marker into place.
+
+        The marker is a folder, because no file system lets one folder that has a file take the place
+        of another. So whoever reads back their own record has won the number.
+        """
+        own, marker = f"{draft.path}/_marker", self._marker(draft.number)
+        storage.create_file(self.spark, f"{own}/{_RECORD}", json.dumps(draft.record))
+        if draft.label:
+            storage.make_folder(self.spark, f"{self.path}/_labels/{draft.label}/{draft.number:08d}")
+        storage.make_folder(self.spark, f"{self.path}/_done")
+        storage.rename(self.spark, own, marker)
+        if self._version(draft.number).name != draft.name:
             raise RuntimeError(f"another job wrote to {self.path} in the meantime")
-        storage.create_file(self.spark, f"{draft.path}/_parts.json", json.dumps(draft.parts))
-        storage.create_file(self.spark, f"{self.path}/_done/{draft.name}")
         log.info("wrote %s: %s", draft.path, draft.counts)
 
-    def _version_names(self, folder: str) -> list[str]:
-        return [n for n in storage.list_names(self.spark, folder) if n.startswith("version=")]
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/_done/{number:08d}"
+
+    def _version(self, number: int) -> Version:
+        if number not in self._known:
+            record = storage.read_file(self.spark, f"{self._marker(number)}/{_RECORD}")
+            self._known[number] = Version(self, json.loads(record))
+        return self._known[number]
 
-    def _next_number(self) -> int:
-        return max((version.number for version in self.versions()), default=0) + 1
+    def _scan(
+        self, folders: list[tuple[Version, list[str]]], part: str, if_absent: StructType | None = None
+    ) -> DataFrame:
+        """Some partitions of one part, with every column that any of their versions has."""
+        holders = [(version, names) for version, names in folders if part in version.parts]
+        if not holders and if_absent is None:
+            raise FileNotFoundError(f"no {part} have been written to {self.path}")
+        fields = {f["name"]: f for v, _ in holders for f in v.parts[part]["schema"]["fields"]}
+        schema = StructType.fromJson({"fields": list(fields.values())}) if holders else if_absent
+        layouts: dict[tuple, list[str]] = {}
+        for version, names in holders:
+            if version.counts[part] and names:
+                is_whole = names == version.parts[part]["partitions"]
+                paths = [version.folder(part, name) for name in ([""] if is_whole else names)]
+                layouts.setdefault(tuple(version.parts[part]["partition_by"]), []).extend(paths)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        columns = [f"`{name}`" for name in schema.names]
+        scans = [reader.parquet(*paths).select(*columns) for paths in layouts.values()]
+        return reduce(DataFrame.union, scans) if scans else empty_frame(self.spark, schema)
 
     @contextmanager
-    def _drafting(self, mode: str, label: str) -> Iterator[Draft]:
+    def _drafting(self, label: str, kept: Callable[[], dict] | None) -> Iterator[Draft]:
+        """``kept`` gives what stays of the current rows; without it the draft only adds."""
         if not re.fullmatch(r"[A-Za-z0-9_-]*", label):
             raise ValueError(f"a label may hold letters, digits, '_' and '-', not {label!r}")
-        name = f"version={self._next_number():08d}.{mode}.{label}.{uuid.uuid4().hex[:12]}"
-        draft = Draft(self, name)
+        latest = self.latest()
+        number, base, marks = (latest.number + 1, latest.base, latest.marks) if latest else (1, 0, {})
+        record = {
+            "name": f"version={number:08d}.{uuid.uuid4().hex[:12]}",
+            "number": number,
+            "label": label,
+            "base": number if kept else base,
+            "kept": kept() if kept else {},
+            "parts": {},
+            "marks": dict(marks),
+        }
+        draft = Draft(self, record)
         yield draft
-        if draft.replaces or label or any(draft.counts.values()):
+        if kept or label or any(draft.counts.values()):
             self.publish(draft)
         else:
             storage.remove_folder(self.spark, draft.path)

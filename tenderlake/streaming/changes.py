@@ -1,7 +1,8 @@
 """Carry streams of updates and deletions into a refined table with one row per notice.
 
 Every patched field remembers the request that set it, so a request that arrives late loses to a
-newer one. A deleted notice leaves its id behind, so no patch can bring it back.
+newer one. A deleted notice leaves its id behind, so no patch can bring it back. The table is laid
+out by id, and a batch reads only the buckets of its own keys.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from tenderlake.operators.changes import NOTICE_KEY, change_outcomes
 from tenderlake.operators.patches import REQUEST_ORDER, parse_patches, patch_members
 from tenderlake.schemas import KEY, NOTICE, REFINED
 from tenderlake.session import checkpoint
+from tenderlake.sources.keyed_table import KeyedTable
 from tenderlake.sources.table import REJECTS, Table
 from tenderlake.streaming.merging import MergingTable
 from tenderlake.streaming.runner import Progress, start
@@ -58,12 +60,12 @@ def _merge(rows: DataFrame) -> DataFrame:
 
 
 def _merging(table: Table) -> MergingTable:
-    return MergingTable(table, _SCHEMA, _merge)
+    return MergingTable(table, _SCHEMA, _merge, key="id")
 
 
 def create_changing_table(refined: DataFrame, table: Table) -> int:
     """Fill the table from refined rows with distinct ids, before its first stream."""
-    return table.replace(
+    return KeyedTable(table, "id", _SCHEMA).replace(
         _complete(refined.withColumns({"is_whole": F.lit(True), "is_deleted": F.lit(False)}))
     )
 
@@ -74,7 +76,9 @@ def read_changing_table(table: Table) -> DataFrame:
 
 
 def _apply_batch(requests: DataFrame, table: Table, label: str) -> None:
-    requests = checkpoint(change_outcomes(table.read(), requests, key="id"))
+    store = KeyedTable(table, "id")
+    stored = store.holding(requests.select(NOTICE_KEY))
+    requests = checkpoint(change_outcomes(stored, requests, key="id"))
     known = requests.where("matched")
     members = patch_members(parse_patches(known.where(~F.col("is_deleted"))), NOTICE, KEY)
 
@@ -103,7 +107,7 @@ def _apply_batch(requests: DataFrame, table: Table, label: str) -> None:
         .withColumnRenamed("request_id", "source_id")
     )
     with table.appending(label) as draft:
-        draft.write(_complete(changes))
+        store.add(draft, _complete(changes))
         draft.write(rejects.select(*schemas.REJECTS.names), REJECTS)
     _merging(table).rewrite_if_due()
 

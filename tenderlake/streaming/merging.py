@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tenderlake.sources.keyed_table import KeyedTable
 from tenderlake.sources.table import ROWS, Table
 
 _MAX_UNMERGED_BATCHES = 100
@@ -19,12 +20,14 @@ class MergingTable:
 
     Rewriting a large table for every small batch would never keep up. It is rewritten only when the
     changes amount to half its size, or to many batches; until then, reads merge them on the fly.
-    ``merge`` must give the same result however the rows are grouped and ordered.
+    ``merge`` must give the same result however the rows are grouped and ordered. With a ``key``,
+    a rewrite lays the table out by it.
     """
 
     table: Table
     schema: StructType
     merge: Callable[[DataFrame], DataFrame]
+    key: str | None = None
 
     def _sizes(self) -> list[int]:
         return [size for v in self.table.live_versions() if (size := v.counts.get(ROWS))]
@@ -36,4 +39,8 @@ class MergingTable:
     def rewrite_if_due(self) -> None:
         merged, *changes = self._sizes() or [0]
         if changes and (2 * sum(changes) >= merged or len(changes) >= _MAX_UNMERGED_BATCHES):
-            self.table.replace(self.read())
+            with self.table.replacing() as draft:
+                if self.key:
+                    KeyedTable(self.table, self.key).lay_out(draft, self.read())
+                else:
+                    draft.write(self.read())

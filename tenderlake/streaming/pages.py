@@ -19,11 +19,13 @@ from tenderlake.operators.payloads import (
     unwrap_envelope,
 )
 from tenderlake.operators.refine import refine_notices
-from tenderlake.plans.collection import ARRIVAL
+from tenderlake.plans.collection import ARRIVAL, by_key
 from tenderlake.plans.loads import load_refined
 from tenderlake.plans.merges import landed_notices
 from tenderlake.plans.uploads import store_uploads
 from tenderlake.schemas import KEY
+from tenderlake.session import checkpoint
+from tenderlake.sources.keyed_table import KeyedTable
 from tenderlake.sources.table import REJECTS, Table
 from tenderlake.streaming.merging import MergingTable
 from tenderlake.streaming.runner import Progress, start
@@ -74,21 +76,25 @@ def start_upserting(pages: DataFrame, target: Table, progress: Progress) -> Stre
 
 
 def start_announcing(
-    pages: DataFrame, stored: DataFrame, target: Table, progress: Progress
+    pages: DataFrame, stored: Table, target: Table, progress: Progress
 ) -> StreamingQuery:
     """Append each key that ``stored`` lacks, once, with a page that holds it.
 
-    The announcements are their own memory, so there is no state to expire. A batch reads only the
-    key column of the store, and does not shuffle it while the batch's keys can be broadcast.
+    The announcements are their own memory, so there is no state to expire. Of them and of the
+    store, a batch reads only the key column in the buckets of its own keys.
     """
 
     def announce(batch: DataFrame, label: str) -> None:
         key = J.nested_field("record", KEY, schemas.TEXT).alias(KEY)
         seen = accepted(unwrap_envelope(batch)).select(key, "page_id").dropna()
         landed = Lookup(seen.groupBy(KEY).agg(F.min("page_id").alias("page_id")), [KEY])
-        keys = stored.select(KEY).union(target.read(ANNOUNCEMENTS).select(KEY))
+        announced, wanted = KeyedTable(target, KEY, ANNOUNCEMENTS), landed.table.select(KEY)
+        keys = by_key(stored).holding(wanted).select(KEY).union(announced.holding(wanted).select(KEY))
         known = landed.join(keys, "left_semi").distinct()
-        target.append(landed.table.join(known, KEY, "left_anti"), label)
+        with target.appending(label) as draft:
+            announced.add(draft, checkpoint(landed.table.join(known, KEY, "left_anti")))
+        if (announced := KeyedTable(target, KEY, ANNOUNCEMENTS)).is_outgrown:
+            announced.replace(announced.read())
 
     return start(pages, target, progress, announce)
 

@@ -218,7 +218,7 @@ def test_a_raw_merge_keeps_unknown_members_and_numbers_new_rows(spark, crowded,
     assert merges.merge_raw(table, pages) == {
         "rows": 4, "rejects": 1, "inserted": 2, "updated": 1, "kept": 1
     }
-    merged = comparable(rows_of(table.read().drop("action")))
+    merged = comparable(rows_of(table.read()))
     assert {doc_id: row[KEY] for doc_id, row in merged.items()} == {
         5: "a", 7: None, 10: "y", 11: "z"
     }
@@ -226,8 +226,9 @@ def test_a_raw_merge_keeps_unknown_members_and_numbers_new_rows(spark, crowded,
     assert [
         (r.reason, json.loads(r.content)) for r in table.rejects().collect()
     ] == [("no_key", {KEY: 4})]
+    assert table.read().columns == schemas.STORED_NOTICES.names
     assert merges.merge_raw(table, pages)["inserted"] == 0
-    assert comparable(rows_of(table.read().drop("action"))) == merged
+    assert comparable(rows_of(table.read())) == merged
 
 
 def test_a_second_refined_merge_finds_everything_unchanged(spark, awkward_dir, table):
@@ -236,14 +237,14 @@ def test_a_second_refined_merge_finds_everything_unchanged(spark, awkward_dir, t
     assert first["inserted"] == second["unchanged"] == second["rows"] > 0
 
 
-def test_a_second_university_merge_changes_only_the_action(spark, awkward_dir, collection):
+def test_a_second_university_merge_changes_nothing(spark, awkward_dir, collection):
     table = collection(flatten_universities(read_table(spark, awkward_dir, "universities")))
     results = []
     for _ in range(2):
         universities.merge_universities(
             table, read_table(spark, awkward_dir, "university_responses")
         )
-        results.append(rows_of(table.read().drop("action")))
+        results.append(rows_of(table.read()))
     assert_same_rows(*results)
 
 
@@ -263,10 +264,12 @@ def test_refreshed_totals_follow_moved_notices_and_count_a_merge_once(spark, tab
 
 def test_compacting_sets_keyless_rows_aside_and_is_stable(spark, collection):
     table = collection([document(1, "a"), document(2, "a", objetoCompra="new"), document(3, None)])
-    assert merges.compact(table) == {"rows": 1, "keyless": 1}
+    assert merges.compact(table) == {"rows": 1, "removed": 1, "keyless": 1}
+    assert [row.n_removed for row in merges.with_removed_counts(table).collect()] == [1]
     once = rows_of(table.read())
     merges.compact(table)
-    assert rows_of(table.read()) == [once[0] | {"n_removed": 0}]
+    assert rows_of(merges.with_removed_counts(table)) == [once[0] | {"n_removed": 0}]
+    assert table.read().columns == schemas.STORED_NOTICES.names
     assert [row.doc_id for row in table.read_log(merges.KEYLESS).collect()] == [3]
 
 

@@ -1,14 +1,26 @@
-"""Inserting into the collection, and finding a key without a scan."""
+"""Inserting into the collection, its ids, and reads and changes that open one bucket."""
 
 import json
+from unittest import mock
 
+import pytest
 from pyspark.sql import functions as F
 
 from tenderlake.operators.filters import read_documents
-from tenderlake.plans import changes, collection, uploads
-from tenderlake.schemas import KEY
+from tenderlake.plans import changes, collection, merges, uploads
+from tenderlake.schemas import KEY, STATUS
 from tenderlake.sources.landed import read_table
-from tests.support import assert_same_rows, at, frame, page, plan_of, request, rows_of
+from tenderlake.sources.table import Table
+from tests.support import (
+    assert_same_rows,
+    at,
+    configured,
+    document,
+    frame,
+    page,
+    request,
+    rows_of,
+)
 
 
 def test_inserted_documents_can_be_found_updated_and_deleted(spark, table):
@@ -47,11 +59,76 @@ def test_the_uploads_for_one_name_become_a_collection_in_order_of_receipt(spark,
     )["rows"] == 1
 
 
+def folders(df):
+    return {path.rpartition("/")[0] for path in df.inputFiles()}
+
+
+@pytest.fixture
+def bucketed(spark, table):
+    """Sixty documents in six buckets."""
+    with configured(spark, {"spark.tenderlake.rowsPerTask": "10"}):
+        rows = [document(n, f"k{n}") for n in range(1, 61)]
+        collection.by_key(table, create=True).replace(frame(spark, "stored_notices", rows))
+        yield table
+
+
 def test_a_lookup_opens_one_folder_and_finds_every_copy(spark, crowded, awkward_dir, table):
     stored = read_table(spark, awkward_dir, "stored_notices")
-    assert collection.build_key_index(stored, table, per_bucket=100) == stored.count()
+    assert collection.by_key(table, create=True).replace(stored) == stored.count()
     for key in ["00900100000180-1-000000000/2024", "", "a", "unknown"]:
-        copies = collection.look_up(table, key)
+        copies = collection.by_key(table).look_up(key)
         assert_same_rows(rows_of(copies), rows_of(stored.where(F.col(KEY) == key)))
-    [pruning] = [line for line in plan_of(copies).splitlines() if "PartitionFilters" in line]
-    assert "key_bucket" in pruning
+        assert len(folders(copies)) <= 1 < len(folders(table.read()))
+
+
+@pytest.mark.parametrize("job, n_left", [("update", 60), ("delete", 59), ("merge", 60)])
+def test_a_change_to_one_key_rewrites_one_bucket(spark, bucketed, job, n_left):
+    def run(key):
+        if job == "merge":
+            landed = frame(spark, "notice_pages", [page(1, [{KEY: key, STATUS: "new"}])])
+            return merges.merge_raw(bucketed, landed)
+        if job == "update":
+            patches = frame(spark, "notice_patches", [request(1, key, {STATUS: "new"})])
+            return changes.apply_updates(bucketed, patches)
+        return changes.apply_deletions(bucketed, frame(spark, "notice_deletions", [request(1, key)]))
+
+    before, files = rows_of(bucketed.read()), folders(bucketed.read())
+    with mock.patch.object(bucketed, "publish", side_effect=OSError), pytest.raises(OSError):
+        run("k7")
+    assert_same_rows(rows_of(Table(spark, bucketed.path).read()), before)
+
+    assert run("k7")["rows"] == n_left
+    after = bucketed.read()
+    assert len(files) == 6 and len(folders(after) - files) == len(files - folders(after)) == 1
+    changed = [row | {STATUS: "new"} for row in before if row[KEY] == "k7" and job != "delete"]
+    expected = [row for row in before if row[KEY] != "k7"] + changed
+    assert_same_rows(
+        rows_of(after.drop("extra_json")),
+        [{name: v for name, v in row.items() if name != "extra_json"} for row in expected],
+    )
+
+
+def test_a_deletion_that_finds_nothing_writes_no_rows(spark, bucketed):
+    files = folders(bucketed.read())
+    counts = changes.apply_deletions(bucketed, frame(spark, "notice_deletions", [request(1, "x")]))
+    assert (counts["rows"], counts["not_removed"]) == (60, 1)
+    assert folders(bucketed.read()) == files
+
+
+def test_an_outgrown_layout_is_renewed_by_the_next_change(spark, bucketed):
+    records = [{KEY: f"new{n}"} for n in range(200)]
+    collection.insert_notices(bucketed, frame(spark, "notice_pages", [page(1, records)]))
+    assert collection.by_key(bucketed).n_buckets == 6
+    changes.apply_deletions(bucketed, frame(spark, "notice_deletions", [request(1, "new5")]))
+    assert (collection.by_key(bucketed).n_buckets, bucketed.read().count()) == (26, 259)
+
+
+def test_the_id_of_a_deleted_document_is_not_given_out_again(spark, tmp_path):
+    adopted = frame(spark, "stored_notices", [document(1, "a"), document(2, "b")])
+    table = Table(spark, str(tmp_path), initial=adopted)
+    changes.apply_updates(table, frame(spark, "notice_patches", [request(1, "b", {STATUS: "x"})]))
+    for n, key in enumerate("bc"):
+        changes.apply_deletions(table, frame(spark, "notice_deletions", [request(n, key)]))
+        collection.insert_notices(table, frame(spark, "notice_pages", [page(1, [{KEY: "c"}])]))
+    found = changes.with_patch_counts(table).collect()
+    assert sorted((row.doc_id, row.batch_id, row.n_patches) for row in found) == [(1, 1, 0), (4, 3, 0)]

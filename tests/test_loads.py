@@ -2,14 +2,16 @@
 
 import json
 import os
+import shutil
 from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tenderlake import schemas
 from tenderlake.operators.filters import NoticeSearch
-from tenderlake.plans import extraction, loads, publishing, universities, uploads
+from tenderlake.plans import extraction, loads, merges, publishing, universities, uploads
 from tenderlake.queries import loads as queries
 from tenderlake.schemas import KEY
 from tenderlake.sources.files import read_notice_pages, write_answer_files
@@ -182,6 +184,48 @@ def test_answer_files_hold_the_payload_byte_for_byte(spark, table, tmp_path):
     } == {-1: None, 2: texts[2]}
 
 
+def test_a_copied_folder_merges_to_the_same_winners(spark, table, tmp_path):
+    pages = [page(n, [{KEY: "a", "objetoCompra": str(n)}], minute=0.0001 * (3 - n)) for n in (1, 2, 3)]
+    write_answer_files(frame(spark, "notice_pages", pages), str(tmp_path / "a"), "page_id", "fetched_at")
+    shutil.copytree(tmp_path / "a", tmp_path / "b", copy_function=shutil.copyfile)
+    copied = read_notice_pages(spark, str(tmp_path / "b"), as_files=True)
+    assert {row.page_id: row.fetched_at for row in copied.collect()} == {
+        each["page_id"]: each["fetched_at"] for each in pages
+    }
+    merges.merge_raw(table, copied)
+    assert [row.objetoCompra for row in table.read().collect()] == ["1"]
+
+
+def test_raw_records_keep_their_own_text(spark, table):
+    records = [
+        '{"b":1,"objetoCompra":"first","objetoCompra":"last"}',
+        '{ "n": 1234567890123456789012345678901234567890123, "x": [1e400, "],\\"{"] }',
+    ]
+    deep = '{"deep":' + "[" * 50 + "]" * 50 + "}"
+    payloads = [
+        f'{{"data":[{{}}],"d\\u0061ta":\n[{records[0]} , "{{}}",\n{records[1]}],"more":{{"data":1}}}}',
+        f"[{records[1]},{deep}]",
+        records[0],
+        f'{{"data":[{deep}]}}',
+    ]
+    pages = [page(n, [], payload=text) for n, text in enumerate(payloads)]
+    assert loads.load_raw(frame(spark, "notice_pages", pages), table) == {"rows": 6, "rejects": 1}
+    stored = sorted(table.read().select("page_id", "pos", "record_json", "objetoCompra").collect())
+    assert [row.record_json for row in stored] == [*records, records[1], deep, records[0], deep]
+    assert stored[0].objetoCompra == "last"
+
+
+def test_a_payload_beyond_the_size_of_a_variant_is_loaded_whole(spark, table):
+    record = F.concat(F.lit('{"objetoCompra":"'), F.repeat(F.lit("x"), F.col("id") + (1 << 20)), F.lit('"},'))
+    ending = F.when(F.col("id") == 0, '7],"totalPaginas":1}').otherwise("{broken}]}")
+    payload = F.concat(F.lit('{"data":['), F.repeat(record, 130 - F.col("id") * 120), ending)
+    pages = spark.range(2).select(F.col("id").alias("page_id"), payload.alias("payload"))
+    rows = loads.page_notices(pages).groupBy("page_id", "reason", F.length("objetoCompra")).count()
+    assert {tuple(row) for row in rows.collect()} == {
+        (0, None, 1 << 20, 130), (0, "not_an_object", None, 1), (1, "bad_json", None, 1)
+    }
+
+
 def test_refused_pages_keep_their_text_and_verdict(spark, table):
     pages = [page(1, [NOTICE]), page(2, []), page(3, [], payload="<html>")]
     extraction.check_pages(frame(spark, "notice_pages", pages), table)

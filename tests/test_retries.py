@@ -40,7 +40,7 @@ def test_a_job_survives_failed_tasks(spark, awkward_dir, tmp_path, job, inputs):
         )
         table = Table(spark, str(tmp_path / name), stored)
         counts = job(table, *given)
-        return counts, rows_of(table.versions()[-1].read()), rows_of(table.rejects())
+        return counts, rows_of(table.latest().read()), rows_of(table.rejects())
 
     counts, rows, rejects = run("disturbed", flaky)
     calm_counts, calm_rows, calm_rejects = run("calm", lambda df: df)

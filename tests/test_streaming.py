@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tenderlake import schemas
 from tenderlake.plans import loads, merges, uploads
+from tenderlake.plans.collection import by_key
 from tenderlake.schemas import KEY, STATUS
 from tenderlake.sources.landed import read_table
 from tenderlake.sources.table import Table
@@ -83,12 +84,14 @@ def test_upserting_equals_one_merge(spark, awkward_dir, run, table, at_once):
     run(pages.start_upserting, ["notice_pages"])
     merges.merge_refined(at_once, read_table(spark, awkward_dir, "notice_pages"))
     streamed = pages.latest_notices(table).read().select(*schemas.REFINED.names)
-    assert_same_rows(rows_of(streamed), rows_of(at_once.read().drop("action")))
+    assert_same_rows(rows_of(streamed), rows_of(at_once.read()))
     assert_same_rows(rows_of(table.rejects()), rows_of(at_once.rejects()))
 
 
 def test_each_new_key_is_announced_once(spark, crowded, awkward_dir, run, table):
-    run(pages.start_announcing, ["notice_pages"], read_table(spark, awkward_dir, "stored_notices"))
+    stored = Table.scratch(spark, "collection")
+    by_key(stored, create=True).replace(read_table(spark, awkward_dir, "stored_notices"))
+    run(pages.start_announcing, ["notice_pages"], stored)
     records = brute_force.page_records(table_rows(awkward_dir, "notice_pages"))
     seen = {
         (record[KEY], page["page_id"])

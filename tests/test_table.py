@@ -1,11 +1,13 @@
 import os
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tenderlake import schemas
 from tenderlake.session import shared_folder
+from tenderlake.sources import storage
 from tenderlake.sources.landed import read_collection
 from tenderlake.sources.table import Table
 
@@ -102,6 +104,54 @@ def test_a_second_writer_is_refused(spark, table):
     assert ids(table) == [5]
 
 
+def test_of_two_writers_that_both_reach_the_marker_one_is_refused(spark, table):
+    other, rename = Table(spark, table.path), storage.rename
+
+    def let_the_other_win(*arguments):
+        with mock.patch.object(storage, "rename", rename):
+            other.append(spark.range(5, 6), "other")
+        rename(*arguments)
+
+    with mock.patch.object(storage, "rename", let_the_other_win):
+        with pytest.raises(RuntimeError, match="another job"):
+            table.replace(spark.range(1), "own")
+    assert ids(table) == ids(Table(spark, table.path)) == [5]
+    assert table.find("own") is None and table.find("other").number == 1
+
+
+def test_a_commit_does_not_look_at_old_versions(spark, table):
+    for n in range(70):
+        with table.appending(f"batch-{n}") as draft:
+            draft.marks["last"] = n
+    fresh = Table(spark, table.path)
+    with mock.patch.object(storage, "_resolve", wraps=storage._resolve) as file_operations:
+        assert fresh.find("batch-70") is None
+        with fresh.appending("batch-70") as draft:
+            assert (draft.number, draft.marks) == (71, {"last": 69})
+    assert file_operations.call_count < 30
+    assert [fresh.find(f"batch-{n}").number for n in (0, 70)] == [1, 71]
+
+
+def test_rewriting_a_partition_leaves_the_files_of_the_others_in_use(spark, table):
+    def write(draft, numbers):
+        rows = spark.createDataFrame([(n, n % 3) for n in numbers], "id long, _third int")
+        draft.write(rows, partition_by=["_third"])
+
+    for numbers in (range(6), [6, 7]):
+        with table.appending() as draft:
+            write(draft, numbers)
+    with table.rewriting(["_third=0", "_third=2"]) as draft:
+        write(draft, [30])
+    assert table.read().columns == ["id"]
+    assert ids(Table(spark, table.path)) == [1, 4, 7, 30]
+    assert [path.rpartition("/")[2] for path in table.obsolete_folders()] == [
+        "_third=0", "_third=2", "_third=0"
+    ]
+    with table.rewriting(["_third=1"]) as draft:
+        write(draft, [])
+    assert ids(table) == [30]
+
+
 def test_reading_a_missing_collection_fails(spark, table):
     with pytest.raises(FileNotFoundError):
         table.read()
