@@ -16,7 +16,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session that retries failed tasks, in a time zone on which no result may depend."""
     session = (
         SparkSession.builder.master("local[8,2]")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "10g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "4")
