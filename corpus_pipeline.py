@@ -46,7 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     linked = jaccard_join.link_documents(docs)
     kept = _without(docs, linked.where(F.col("doc_id") != F.col("component_id")))
     # Only the rows with a repeated id need to be shuffled.
-    repeated = Lookup(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), ["doc_id"])
+    repeated = Lookup(docs.groupBy("doc_id").count().where("count > 1").drop("count"), ["doc_id"])
     if repeated.table.isEmpty():
         return kept
     once = repeated.join(kept, "left_semi").dropDuplicates(["doc_id"])
@@ -68,7 +68,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and the packed ``ids`` of every row; none for a null or empty text."""
+    """``doc_id``, ``n_tokens`` and packed ``ids`` of every row; a null or empty text has none."""
     return bpe.encode_documents(docs, bpe.compile_lexicon(docs, default_tokenizer_file()))
 
 

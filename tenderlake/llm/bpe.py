@@ -85,7 +85,9 @@ def encode_documents(docs: DataFrame, lexicon: Lexicon, decode: bool = False) ->
                 "n_tokens": np.diff(offsets),
                 "ids": binary_array(ids.astype("<u4"), offsets),
             }
-            yield pa.record_batch(columns | ({"decoded": model.decode(ids, offsets)} if decode else {}))
+            if decode:
+                columns["decoded"] = model.decode(ids, offsets)
+            yield pa.record_batch(columns)
 
     schema = "doc_id long, n_tokens long, ids binary" + (", decoded string" if decode else "")
     return whole_texts(docs).mapInArrow(encode, schema)

@@ -60,7 +60,8 @@ class Chains:
 def word_features(words: pa.Array, lexicon: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     """Lists of weight rows for each word: its byte n-grams, and its affixes and lexicon entry.
 
-    N-grams and affixes are hashed. Each lexicon word has a row of its own, and all others share one.
+    N-grams and affixes are hashed. Each lexicon word has a row of its own, and all others share
+    one.
     """
     data, offsets = bytes_of(words)
     ends = offsets + 2 * np.arange(len(offsets))

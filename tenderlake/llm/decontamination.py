@@ -89,7 +89,7 @@ def _windows(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray, width:
 
 
 class _Partition:
-    """The min-hashes of the items that have more than ``width / 2`` and at most ``width`` shingles."""
+    """The min-hashes of the items with over ``width / 2`` and at most ``width`` shingles."""
 
     def __init__(self, index: _ItemIndex, items: np.ndarray, width: int, miss_rate: float):
         self.width = width

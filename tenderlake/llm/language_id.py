@@ -113,7 +113,9 @@ def identify_languages(
             yield pa.record_batch(columns)
 
     schema = "doc_id long, lang_pred string, score double, n_switches long"
-    return whole_texts(docs).mapInArrow(identify, schema + ", word_langs array<string>" * word_labels)
+    if word_labels:
+        schema += ", word_langs array<string>"
+    return whole_texts(docs).mapInArrow(identify, schema)
 
 
 def _letter_words(texts: pa.Array) -> Words:
@@ -127,7 +129,8 @@ def _chains(offsets: np.ndarray) -> np.ndarray:
     lengths = np.diff(offsets)
     counts = -(-lengths // _CHAIN_WORDS)
     texts = owners_of(offsets_of(counts))
-    starts = offsets[texts] + ranges(np.zeros_like(counts), counts) * lengths[texts] // counts[texts]
+    numbers = ranges(np.zeros_like(counts), counts)
+    starts = offsets[texts] + numbers * lengths[texts] // counts[texts]
     return np.append(starts, offsets[-1])
 
 

@@ -56,8 +56,8 @@ class BytePairModel:
             raise ValueError(f"{tokenizer_file} is no plain byte-level BPE")
         ids, alphabet = spec["model"]["vocab"], _byte_alphabet()
         self.special = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
-        spelled = {i: text for text, i in self.special.items()}
-        spelled = {i: bytes(map(alphabet.get, t)) for t, i in ids.items() if i not in spelled} | spelled
+        added = {i: text for text, i in self.special.items()}
+        spelled = {i: bytes(map(alphabet.get, t)) for t, i in ids.items() if i not in added} | added
         self.size = max(spelled) + 1
         self.spellings = pa.array([spelled.get(i, b"") for i in range(self.size)], pa.binary())
         self.byte_ids = np.array([ids[c] for c in sorted(alphabet, key=alphabet.get)], np.int32)
@@ -136,7 +136,7 @@ class BytePairModel:
         return np.array(spans, np.int64).reshape(-1, 2)
 
     def _classes_of(self, chars: np.ndarray) -> np.ndarray:
-        """Each character's class, asked of the library, whose Unicode version is the one to match."""
+        """Each character's class, asked of the library so as to match its Unicode version."""
         if self._classes is None:
             self._classes = np.full(0x110000, _UNKNOWN, np.uint8)
         classes = self._classes[chars]

@@ -26,10 +26,11 @@ from tenderlake.llm.batches import slices, uniform, whole_texts
 from tenderlake.session import checkpoint_measured
 
 # Common English insults. A term that ends in * stands for every word that begins so.
-SEED_TERMS = dict.fromkeys(
-    ["asshole*", "bastard*", "bitch*", "dumbass*", "fuck*", "idiot*", "imbecile*", "moron", "morons",
-     "scum", "scumbag*", "shit", "stupid"], 1.0,
+_INSULTS = (
+    "asshole*", "bastard*", "bitch*", "dumbass*", "fuck*", "idiot*", "imbecile*", "moron", "morons",
+    "scum", "scumbag*", "shit", "stupid",
 )
+SEED_TERMS = dict.fromkeys(_INSULTS, 1.0)
 # Harmless phrases that hold such a word.
 EXCEPTIONS = (
     "bastard file", "bastard sword", "clown fish", "idiot proof", "no stupid questions",
@@ -38,8 +39,10 @@ EXCEPTIONS = (
 # Cyrillic and Greek letters, and the Latin ones that they look like.
 _HOMOGLYPHS = dict(zip("авекмнорстухѕіјԁαβεικνορτυχ", "abekmhopctyxsijdabeikvoptux"))
 _SUBSTITUTIONS = str.maketrans("0134578@$!", "oieastbasi")
-# Digits count as letters next to a letter, and signs only between letters or before one.
-_SUBSTITUTED = regex.compile(r"[0134578@$!](?:(?<=\p{L}\d)\d*|[0134578@$!]{0,3}+(?=\p{L})(?<!(?<!\p{L})!))")
+# Digits stand for letters next to a letter; signs only before one, and ! only inside a word.
+_SUBSTITUTED = regex.compile(
+    r"[0134578@$!](?:(?<=\p{L}\d)\d*|[0134578@$!]{0,3}+(?=\p{L})(?<!(?<!\p{L})!))"
+)
 _STEM_LENGTHS = range(4, 9)
 # What a learned term needs: toxic documents, and the log of the likelihood ratio in its favour.
 _MIN_DOCUMENTS, _MIN_NEW_DOCUMENTS, _MIN_EVIDENCE = 3, 2.5, 6.0
@@ -120,7 +123,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     """
     measured = _measure(whole_texts(docs), lexicon)
     logit = lexicon.intercept + lexicon.slope * F.log("density")
-    return measured.select("doc_id", (1 / (1 + F.exp(-logit))).alias("score"), *measured.columns[1:])
+    score = (1 / (1 + F.exp(-logit))).alias("score")
+    return measured.select("doc_id", score, "n_hits", "density", "terms")
 
 
 def fit_lexicon(
@@ -172,7 +176,9 @@ def _measure(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(measure, "doc_id long, n_hits long, density double, terms array<string>")
+    return texts.mapInArrow(
+        measure, "doc_id long, n_hits long, density double, terms array<string>"
+    )
 
 
 def _terms_of(words: list[str]) -> set[str]:

@@ -27,7 +27,9 @@ TWO_LABEL_SUFFIXES = (
     "com.cn", "com.mx", "com.tr", "edu.br", "gov.br", "gov.uk", "org.br", "org.uk",
 )
 # Words of gambling, pharmacy, adult and link spam.
-SPAM_WORDS = ("adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
+SPAM_WORDS = (
+    "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx"
+)
 _LEVELS = ("suffix", "domain", "site")
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 2.0, 1000.0
 
@@ -100,8 +102,8 @@ def judge_urls(
 ) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` and its ``lower_bound``.
 
-    ``rules`` maps texts like ``example.net/en/`` to ``allow`` or ``block``. A rule fits its host and
-    all subdomains if the path starts with its own; the longest wins, then the first in the
+    ``rules`` maps texts like ``example.net/en/`` to ``allow`` or ``block``. A rule fits its host
+    and all subdomains if the path starts with its own; the longest wins, then the first in the
     alphabet. Without one, a page is blocked if its host's rate is above ``max_bad_rate`` with the
     given ``credibility``.
 
@@ -133,18 +135,15 @@ def judge_urls(
 
 
 def _with_levels(hosts: DataFrame, suffixes: Sequence[str]) -> DataFrame:
-    """Add the ``site`` (the host without user, port or final dot), its ``domain`` and ``suffix``."""
+    """Add ``site`` (the host without user, port or final dot), ``domain`` and ``suffix``."""
     site = F.col("site")
     last_labels = {n: F.substring_index(site, ".", -n) for n in (1, 2, 3)}
     is_address = site.rlike(r"^(\[.*|[0-9.]+)$")
     has_two = last_labels[2].isin(list(suffixes))
     bare = F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:[0-9]*+)?\z", "")
-    return hosts.withColumn("site", bare).withColumns(
-        {
-            "domain": F.when(is_address, site).when(has_two, last_labels[3]).otherwise(last_labels[2]),
-            "suffix": F.when(is_address, "ip").when(has_two, last_labels[2]).otherwise(last_labels[1]),
-        }
-    )
+    domain = F.when(is_address, site).when(has_two, last_labels[3]).otherwise(last_labels[2])
+    suffix = F.when(is_address, "ip").when(has_two, last_labels[2]).otherwise(last_labels[1])
+    return hosts.withColumn("site", bare).withColumns({"domain": domain, "suffix": suffix})
 
 
 def _strength(members: DataFrame, parent: Sequence[str]) -> float:
@@ -187,7 +186,8 @@ def _posteriors(hosts: DataFrame, reputation: Reputation, credibility: float) ->
         n, bad = (seen(level, field) - seen(child, field) for field in ("n", "bad"))
         rate = (bad + strength * F.col("rate")) / (n + strength)
         inherited = F.col("variance") * (strength / (n + strength)) ** 2
-        rows = rows.withColumns({"rate": rate, "variance": rate * (1 - rate) / (n + strength + 1) + inherited})
+        variance = rate * (1 - rate) / (n + strength + 1) + inherited
+        rows = rows.withColumns({"rate": rate, "variance": variance})
 
     # The quantile of the beta distribution, through a normal one on the log-odds scale.
     rate = F.col("rate")

@@ -17,10 +17,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.llm.batches import flat_lists, list_array, owners_of, ranges, uniform
+from tenderlake.operators.ordering import top_per_group
 from tenderlake.session import checkpoint, checkpoint_measured
 
 _ANNULUS_ROWS = 256
@@ -28,6 +29,7 @@ _QUERIES_PER_BLOCK = 512
 _NO_SCORE = np.iinfo(np.int64).min
 # Bounds are computed in floating point, and widened by this share to stay on the safe side.
 _SLACK = 1e-6
+_KEYED = "pivot long, distance double, norm double, vec_id long, vector array<long>"
 _BLOCK = "pivot long, share long, query_ids array<long>, queries array<long>, floors array<long>"
 
 Batches = Iterator[pa.RecordBatch]
@@ -40,9 +42,9 @@ def quantize(vectors: DataFrame, scale: int = 1024) -> DataFrame:
     scores could overflow 64 bits. Of the rows that share an id, the smallest vector is kept.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
+    squares = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) ** 2)
     # Null, infinite and NaN components all make this test fail.
-    fits = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) * (F.abs(x) + 1)) < 2.0**62
-    usable = vectors.where(F.col("vec_id").isNotNull() & fits)
+    usable = vectors.where(F.col("vec_id").isNotNull() & (squares < 2.0**62))
     return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(
         F.min(F.transform(scaled, lambda x: F.floor(x))).alias("vector")
     )
@@ -93,9 +95,7 @@ def build_index(
                 keys | {"norm": _squares(rows), "vec_id": batch["vec_id"], "vector": _lists(rows)}
             )
 
-    keyed = checkpoint(
-        vectors.mapInArrow(key, "pivot long, distance double, norm double, vec_id long, vector array<long>")
-    )
+    keyed = checkpoint(vectors.mapInArrow(key, _KEYED))
     summary = np.zeros((4, len(points)))
     extent = F.ceil(F.count("*") / cell_rows), F.min("distance"), F.max("distance"), F.max("norm")
     for pivot, *values in keyed.groupBy("pivot").agg(*extent).collect():
@@ -136,20 +136,22 @@ def search(index: PivotIndex, queries: DataFrame, k: int = 10) -> DataFrame:
             floors, distances = batch["floor"].to_numpy(), _distances(rows, pivots.points)
             home = np.where(pivots.shares > 0, distances, np.inf).argmin(axis=1)
             home_share = ids % np.maximum(pivots.shares[home], 1)
-            reach = _best_score(_squares(rows)[:, None], distances, pivots.inner, pivots.outer, pivots.norms)
+            reach = _best_score(
+                _squares(rows)[:, None], distances, pivots.inner, pivots.outer, pivots.norms
+            )
+            block = {"query_ids": ids, "queries": rows, "floors": floors}
             for pivot, n_shares in enumerate(pivots.shares):
                 for share in range(n_shares):
                     is_home = (home == pivot) & (home_share == share)
                     chosen = is_home if at_home else ~is_home & (reach[:, pivot] >= floors)
                     if chosen.any():
-                        block = {"query_ids": ids, "queries": rows, "floors": floors}
-                        lists = {name: _lists(v[chosen].reshape(1, -1)) for name, v in block.items()}
+                        lists = {n: _lists(v[chosen].reshape(1, -1)) for n, v in block.items()}
                         yield pa.record_batch({"pivot": [pivot], "share": [share], **lists})
 
     def visit(batches: Batches) -> Batches:
         for batch in batches:
             for row in range(batch.num_rows):
-                arrays = {name: batch[name][row].values.to_numpy() for name in batch.schema.names[2:]}
+                arrays = {n: batch[n][row].values.to_numpy() for n in batch.schema.names[2:]}
                 yield _search_cell(pivots.points[batch["pivot"][row].as_py()], k, **arrays)
 
     def candidates(asking: DataFrame, at_home: bool) -> DataFrame:
@@ -162,13 +164,11 @@ def search(index: PivotIndex, queries: DataFrame, k: int = 10) -> DataFrame:
     floors = first.groupBy(F.col("query_id").alias("vec_id")).agg(
         F.when(F.count("*") >= k, F.min("score")).alias("floor")
     )
-    bounded = queries.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", no_floor))
+    floor = F.coalesce("floor", no_floor)
+    bounded = queries.join(floors, "vec_id", "left").withColumn("floor", floor)
     found = first.union(candidates(bounded, at_home=False))
-    return found.select("query_id", _rank().alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _rank() -> Column:
-    return F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def _blocks(batches: Batches) -> Batches:
@@ -251,7 +251,8 @@ def _search_cell(
         for annulus in np.unique(annuli[going]):
             asking = np.flatnonzero(going & (annuli == annulus))
             ring = slice(starts[annulus], starts[annulus] + _ANNULUS_ROWS)
-            scores = (queries[asking].astype(exact) @ vectors[ring].astype(exact).T).astype(np.int64)
+            products = queries[asking].astype(exact) @ vectors[ring].astype(exact).T
+            scores = products.astype(np.int64)
             scores[query_ids[asking, None] == ids[ring]] = _NO_SCORE
             better = scores.max(axis=1) >= np.maximum(floors, best[:, -1])[asking]
             asking, scores = asking[better], scores[better]

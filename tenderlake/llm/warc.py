@@ -8,6 +8,7 @@ orders them by number, verifies the total length, and then decodes the chunked H
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -24,7 +25,9 @@ from tenderlake.session import checkpoint
 _CRLF = b"\r\n"
 _BLANK_LINE = b"\r\n\r\n"
 _HTTP_HEAD = (
-    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
+    b"HTTP/1.1 200 OK\r\n"
+    b"Content-Type: text/html; charset=utf-8\r\n"
+    b"Transfer-Encoding: chunked\r\n\r\n"
 )
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The extension field that carries a page's id.
@@ -123,15 +126,14 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def index_payloads(records: DataFrame) -> DataFrame:
-    """One row per record: the length and SHA-256 of its payload, found through the revisit if need be.
+    """One row per record, with the length and SHA-256 of its payload or of the one it revisits.
 
     ``refers_to`` is the page of the response that a revisit points to. ``problem`` may also be
     ``wrong_digest``, or ``missing_response`` for a revisit that leads nowhere.
     """
     measured = checkpoint(
-        records.withColumns(
-            {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)}
-        )
+        records.withColumn("payload_bytes", F.length("payload").cast("long"))
+        .withColumn("payload_digest", F.sha2("payload", 256))
         .drop("payload")
         .distinct()
     )
@@ -201,12 +203,13 @@ def _records(
         return
     for number, at in enumerate(range(0, len(block), segment_bytes), 1):
         if number > 1:
+            is_last = at + segment_bytes >= len(block)
             fields = {
                 "WARC-Type": "continuation",
                 "WARC-Record-ID": _record_id(page_id, digest, number),
                 **common,
                 "WARC-Segment-Origin-ID": origin,
-                "WARC-Segment-Total-Length": len(block) if at + segment_bytes >= len(block) else None,
+                "WARC-Segment-Total-Length": len(block) if is_last else None,
             }
         yield _framed(fields | {"WARC-Segment-Number": number}, block[at : at + segment_bytes])
 
@@ -277,7 +280,8 @@ def _dechunked(body: bytes) -> bytes:
 
 def _decoded(fields: dict[str, str], block: bytes | None, problem: str | None = None) -> tuple:
     """The row of a logical record."""
-    kind, digest = fields.get("warc-type"), fields.get("warc-payload-digest", "")
+    kind = fields.get("warc-type")
+    digest = re.fullmatch("sha256:([0-9a-f]{64})", fields.get("warc-payload-digest", ""))
     payload = None if kind == "revisit" else block
     if payload is not None and fields.get("content-type", "").startswith("application/http"):
         head, _, payload = block.partition(_BLANK_LINE)
@@ -291,7 +295,7 @@ def _decoded(fields: dict[str, str], block: bytes | None, problem: str | None =
         kind,
         _number(fields.get(_PAGE_ID.lower())),
         fields.get("warc-target-uri"),
-        digest.removeprefix("sha256:") if digest.startswith("sha256:") and len(digest) == 71 else None,
+        digest and digest[1],
         fields.get("warc-refers-to"),
         payload,
         problem,
@@ -332,7 +336,9 @@ def _reassemble(batches: Batches) -> Batches:
         if total is None or list(by_number) != list(range(1, len(by_number) + 1)):
             return _decoded(first, None, "missing_segment")
         block = b"".join(segment["block"] for segment in by_number.values())
-        return _decoded(first, block) if len(block) == total else _decoded(first, None, "wrong_total_length")
+        if len(block) != total:
+            return _decoded(first, None, "wrong_total_length")
+        return _decoded(first, block)
 
     groups = (pair for batch in batches for pair in zip(batch["origin"], batch["segments"]))
     return _batched((joined(origin.as_py(), parts.as_py()) for origin, parts in groups), _RECORD)

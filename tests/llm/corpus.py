@@ -34,7 +34,8 @@ def with_clashes(df: DataFrame, *names: str) -> DataFrame:
 def documents(spark: SparkSession, rows: list, *clashes: str) -> DataFrame:
     """Documents from ``(doc_id, text)`` pairs, or from texts, which are numbered from 0."""
     pairs = [row if isinstance(row, tuple) else (i, row) for i, row in enumerate(rows)]
-    return with_clashes(spark.createDataFrame(pairs, "doc_id long, text string"), *clashes).coalesce(3)
+    docs = spark.createDataFrame(pairs, "doc_id long, text string")
+    return with_clashes(docs, *clashes).coalesce(3)
 
 
 def by_id(df: DataFrame, key: str = "doc_id") -> dict:

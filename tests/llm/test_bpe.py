@@ -14,7 +14,9 @@ from tenderlake.llm.subwords import BytePairModel, default_tokenizer_file
 from tenderlake.llm.transducer import Transducer, compile_transducer
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample
 
-PIECES = [*"'stredvml aA1!\n\t\u00a0\u3000\x1c\x85é½日😀\u0301", "  ", "'ll", "<|endoftext|>", "<|", "the"]
+PIECES = [
+    *"'stredvml aA1!\n\t\u00a0\u3000\x1c\x85é½日😀\u0301", "  ", "'ll", "<|endoftext|>", "<|", "the"
+]
 TEXT = st.one_of(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), st.text(max_size=20))
 
 
@@ -66,7 +68,9 @@ def test_a_transducer_is_its_lexicon(tmp_path_factory, entries, others):
 
 def test_suffixes_are_shared(tmp_path):
     stems = {b"walk": 1, b"talk": 2, b"stalk": 3}
-    entries = {s + end: (i, *more) for s, i in stems.items() for end, more in ((b"", ()), (b"ing", (9,)))}
+    entries = {
+        s + end: (i, *more) for s, i in stems.items() for end, more in ((b"", ()), (b"ing", (9,)))
+    }
     (tmp_path / "words").write_bytes(compile_transducer(entries))
     # The start and the end, one state after "s", four along "alk" and three along "ing".
     assert Transducer(str(tmp_path / "words")).n_states == 10

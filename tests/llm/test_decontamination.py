@@ -46,7 +46,8 @@ def test_matches_equal_brute_force(spark, shard_bytes):
 
 def test_repeated_rows_and_empty_tables(spark):
     text = prose(1, 20)
-    docs, items = documents(spark, [(1, text), (1, text), (None, text)]), benchmark(spark, [(5, text)] * 2)
+    docs = documents(spark, [(1, text), (1, text), (None, text)])
+    items = benchmark(spark, [(5, text)] * 2)
     assert [row.item_id for row in find_contamination(docs, items).collect()] == [5, 5, 5]
     assert find_contamination(docs.limit(0), items).collect() == []
     assert find_contamination(docs, items.limit(0)).collect() == []

@@ -14,9 +14,10 @@ def brute_force(texts, percent):
         [j for j, b in enumerate(sets) if j != i and a and 100 * len(a & b) >= percent * len(a | b)]
         for i, a in enumerate(sets)
     ]
-    component = list(range(len(texts)))
-    while (lower := [min(component[j] for j in [i, *own]) for i, own in enumerate(links)]) != component:
-        component = lower
+    component, before = list(range(len(texts))), None
+    while component != before:
+        before = component
+        component = [min(before[j] for j in [i, *own]) for i, own in enumerate(links)]
     return [(i, len(sets[i]), component[i], len(links[i])) for i in range(len(texts))]
 
 
@@ -29,7 +30,9 @@ def edited(draw, text, n_edits):
 
 def corpus():
     draw, footer, chain = random.Random(5), prose(1, 40), prose(2, 400).split()
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE\n", "a b c d", "a b c d e", "a b c d e f g", "a b c d e f g h"]
+    texts = [
+        *ODD_TEXTS, *ODD_TEXTS, "ONE\n", "a b c d", "a b c d e", "a b c d e f g", "a b c d e f g h"
+    ]
     texts += [edited(draw, prose(3, 80), draw.randrange(5)) for _ in range(120)]
     texts += [edited(draw, prose(100 + i // 3, 60), draw.randrange(3)) for i in range(90)]
     texts += [f"{prose(200 + i, draw.randrange(30))} {footer}" for i in range(60)]
@@ -53,7 +56,9 @@ def test_repeated_and_missing_ids(spark):
     text = prose(1, 50)
     rows = [(-4, text), (-4, text), (None, text), (2**62, f"{text} more"), (3, None)]
     found = link_documents(documents(spark, rows))
-    assert sorted(map(tuple, found.collect())) == [(-4, 46, -4, 1), (3, 0, 3, 0), (2**62, 47, -4, 1)]
+    assert sorted(map(tuple, found.collect())) == [
+        (-4, 46, -4, 1), (3, 0, 3, 0), (2**62, 47, -4, 1)
+    ]
 
 
 def test_an_empty_table(spark):

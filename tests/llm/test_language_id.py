@@ -19,7 +19,9 @@ def labelled(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(prose(i, 120, parts), lang) for lang, parts in SYLLABLES.items() for i in range(30)]
-    return fit_languages(labelled(spark, [*rows, rows[0], (None, "cc"), ("123", "dd"), ("x", None)]))
+    return fit_languages(
+        labelled(spark, [*rows, rows[0], (None, "cc"), ("123", "dd"), ("x", None)])
+    )
 
 
 def test_forward_backward_equals_enumeration():

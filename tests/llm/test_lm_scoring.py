@@ -59,7 +59,8 @@ def test_gradients_equal_finite_differences(model):
             model.weights[name][rows] += step * direction
             losses.append(-model.log_probabilities(cut).sum(dtype=float))
         model.weights[name][rows] += 1e-3 * direction
-        assert (losses[0] - losses[1]) / 2e-3 == pytest.approx((slope * direction).sum(), 0.05), name
+        expected = pytest.approx((slope * direction).sum(), 0.05)
+        assert (losses[0] - losses[1]) / 2e-3 == expected, name
 
 
 def assert_unigram_scores(found, training, texts):

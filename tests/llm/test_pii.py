@@ -23,7 +23,9 @@ def is_valid(kind, value):
     luhn = sum(sum(divmod(d * (1 + i % 2), 10)) for i, d in enumerate(digits)) % 10 == 0
     if kind == "ip":
         return all(int(part) <= 255 for part in value.split("."))
-    return {"card": 14 <= len(digits) <= 19 and luhn, "phone": 10 <= len(digits) <= 15}.get(kind, True)
+    if kind == "card":
+        return 14 <= len(digits) <= 19 and luhn
+    return kind == "email" or 10 <= len(digits) <= 15
 
 
 def plain_search(text):
@@ -42,7 +44,7 @@ def spans(row, seed):
 
 def test_seeds_equal_a_plain_search(spark, crowded):
     draw = random.Random(1)
-    parts = [*CARDS, "a@b.c", "_d@e.f", "1.2.3.4", ".256", "+1 (017) 555-7713", "😀", "é", " ", "-", "+", "7"]
+    parts = [*CARDS, "a@b.c", "_d@e.f", "1.2.3.4", ".256", "+1 (017) 555-7713", *"😀é -+7"]
     texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=draw.randint(1, 12))) for _ in range(300))]
     found = by_id(find_personal_data(documents(spark, texts, "spans", "_id", "kind", "start")))
     assert [spans(found[i], True) for i in range(len(texts))] == list(map(plain_search, texts))
@@ -112,5 +114,7 @@ def test_the_query_on_the_sample(spark, sample_dir):
         row, expected = found[doc["doc_id"]], plain_search(doc["text"])
         listed = [f"{kind}:{start}:{end}" for kind, start, end in expected]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert [row[f"n_{k}"] for k in FORMATS] == [sum(s[0] == k for s in expected) for k in FORMATS]
+        assert [row[f"n_{k}"] for k in FORMATS] == [
+            sum(s[0] == k for s in expected) for k in FORMATS
+        ]
         assert set(listed) <= set(row.spans.split(","))

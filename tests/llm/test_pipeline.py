@@ -20,9 +20,12 @@ def data_dir(spark, tmp_path):
 
 def test_each_stage_takes_effect_and_clean_documents_stay(spark, data_dir, tmp_path):
     clean = [(i, prose(i, 80), "aa") for i in range(15)]
-    clean += [(i, prose(i, 80, OTHER), "bb") for i in range(15, 30)] + [(30, prose(30, 40_000), None)]
+    clean += [(i, prose(i, 80, OTHER), "bb") for i in range(15, 30)]
+    clean += [(30, prose(30, 40_000), None)]
     planted = {
-        "language_id": [(40, None, "aa"), (41, "", None), (42, f"{prose(42, 50)} {prose(42, 50, OTHER)}", None)],
+        "language_id": [
+            (40, None, "aa"), (41, "", None), (42, f"{prose(42, 50)} {prose(42, 50, OTHER)}", None)
+        ],
         "near_duplicates": [(50, prose(1, 80), "aa"), (51, f"{prose(2, 80)} mi", "aa")],
         "decontamination": [(60, f"{prose(60, 300)} {prose(900, 25)}", "aa")],
     }
@@ -43,7 +46,8 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, data_dir, tmp_p
 
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir)
     expected = [row[:2] for row in clean] + [(70, f"{prose(70, 60)} <EMAIL>")]
-    assert sorted(map(tuple, decode_documents(encoded, default_tokenizer_file()).collect())) == expected
+    decoded = decode_documents(encoded, default_tokenizer_file())
+    assert sorted(map(tuple, decoded.collect())) == expected
 
 
 @pytest.mark.parametrize("rows, kept", [([], []), ([(1, None), (2, "some words"), (3, "4")], [2])])

@@ -11,7 +11,9 @@ from tests.llm.corpus import by_id, sample, with_clashes
 def reputation(spark, hosts):
     rows = [(f"http://{host}/", i < bad) for host, (bad, n) in hosts.items() for i in range(n)]
     unusable = [(None, True), ("no host", True), ("http://unlabelled.org/", None)]
-    return fit_reputation(spark.createDataFrame(rows + unusable, "url string, bad boolean").coalesce(2))
+    return fit_reputation(
+        spark.createDataFrame(rows + unusable, "url string, bad boolean").coalesce(2)
+    )
 
 
 def judged(spark, urls, known, rules):
@@ -41,7 +43,13 @@ def test_the_longest_fitting_rule_wins(spark):
 def test_hosts_are_shrunk_towards_their_domain(spark, crowded):
     hosts = {f"h{h}.good{d}.co.uk": ((h + d) % 3, 20) for d in range(8) for h in range(4)}
     hosts |= {f"h{h}.farm.co.uk": (19 + h % 2, 20) for h in range(4)} | {"once.good0.co.uk": (1, 1)}
-    asked = ["h0.farm.co.uk", "u@NEW.farm.co.uk.:8080", "once.good0.co.uk", "new.co.uk", "new.good1.co.uk"]
+    asked = [
+        "h0.farm.co.uk",
+        "u@NEW.farm.co.uk.:8080",
+        "once.good0.co.uk",
+        "new.co.uk",
+        "new.good1.co.uk",
+    ]
     found = judged(spark, [f"http://{host}/" for host in asked], reputation(spark, hosts), {})
     assert [row.verdict for row in found] == ["block", "block", "allow", "allow", "allow"]
     assert found[3].bad_rate > found[4].bad_rate
@@ -67,7 +75,9 @@ def test_weak_labels(spark):
 
 
 def test_repeated_rows_and_an_empty_table(spark):
-    pages = spark.createDataFrame([(1, "a://b/"), (1, "a://b/"), (None, "")], "page_id long, url string")
+    pages = spark.createDataFrame(
+        [(1, "a://b/"), (1, "a://b/"), (None, "")], "page_id long, url string"
+    )
     known = reputation(spark, {"b": (1, 1)})
     assert [judge_urls(table, known, {}).count() for table in (pages, pages.limit(0))] == [3, 0]
 

@@ -17,7 +17,8 @@ def brute_force(vectors, asking, k):
     whole = {i: [math.floor(1024 * x) for x in vector] for i, vector in vectors.items()}
     results = []
     for query in asking:
-        scores = [(-sum(a * b for a, b in zip(whole[query], v)), i) for i, v in whole.items() if i != query]
+        products = {i: sum(a * b for a, b in zip(whole[query], v)) for i, v in whole.items()}
+        scores = [(-product, i) for i, product in products.items() if i != query]
         results += [(query, rank, i, -s) for rank, (s, i) in enumerate(sorted(scores)[:k], 1)]
     return sorted(results)
 
@@ -49,13 +50,17 @@ def test_far_annuli_are_never_opened():
     vectors = np.round(1e5 * np.stack([np.cos(angles), np.sin(angles)], axis=1)).astype(np.int64)
     distances = np.linalg.norm(vectors - vectors[0], axis=1)
     asking = np.array([1000]), vectors[1000], np.array([np.iinfo(np.int64).min])
-    found = vector_search._search_cell(vectors[0], 2, *asking, distances, np.arange(5000), vectors.view(Watched))
+    found = vector_search._search_cell(
+        vectors[0], 2, *asking, distances, np.arange(5000), vectors.view(Watched)
+    )
     assert len(found) == 2 and 0 < sum(opened) < 1000
 
 
 def test_fewer_rows_than_asked_for_and_none(spark):
     table = embeddings(spark, [(0, [1.0]), (1, [-1.0])])
-    assert search(build_index(table), table.where("vec_id = 0")).collect() == [(0, 1, 1, -(1024**2))]
+    assert search(build_index(table), table.where("vec_id = 0")).collect() == [
+        (0, 1, 1, -(1024**2))
+    ]
     assert search(build_index(table), table.limit(0)).collect() == []
     assert search(build_index(table.limit(0)), table).collect() == []
 

@@ -13,8 +13,8 @@ HTTP = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
 
 def record(block, **fields):
     named = "".join(f"WARC-{name.replace('_', '-')}: {value}\r\n" for name, value in fields.items())
-    head = f"WARC/1.1\r\n{named}Content-Type: application/http\r\nContent-Length: {len(block)}\r\n\r\n"
-    return head.encode() + block + b"\r\n\r\n"
+    content = f"Content-Type: application/http\r\nContent-Length: {len(block)}\r\n"
+    return f"WARC/1.1\r\n{named}{content}\r\n".encode() + block + b"\r\n\r\n"
 
 
 def segments(name, block, total=None):
@@ -32,7 +32,9 @@ def test_pages_come_back_byte_for_byte(spark, crowded, tmp_path):
     rows = [(i, None if i == 1 else f"http://e.org/{i}\r\nX: é", h) for i, h in enumerate(htmls)]
     pages = spark.createDataFrame([*rows, rows[8], rows[2], (None, "u", "y" * 100)], PAGE)
     folder = str(tmp_path / "warc")
-    write_archives(with_clashes(pages, "digest", "first", "text"), folder, segment_bytes=301, chunk_bytes=7)
+    write_archives(
+        with_clashes(pages, "digest", "first", "text"), folder, segment_bytes=301, chunk_bytes=7
+    )
 
     records = read_archives(spark, folder)
     payloads = {r.page_id: r.payload for r in records.where("record_type = 'response'").collect()}
@@ -40,7 +42,9 @@ def test_pages_come_back_byte_for_byte(spark, crowded, tmp_path):
     indexed = index_payloads(records).collect()
     assert len(indexed) == 10 and {row.problem for row in indexed} == {None}
     found = {row.page_id: row for row in indexed}
-    assert {i: row.refers_to for i, row in found.items() if row.record_type == "revisit"} == {5: 4, 7: 6}
+    assert {
+        i: row.refers_to for i, row in found.items() if row.record_type == "revisit"
+    } == {5: 4, 7: 6}
     for i, html in enumerate(htmls):
         data = (html or "").encode()
         assert found[i][1:3] == (len(data), hashlib.sha256(data).hexdigest())
