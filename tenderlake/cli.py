@@ -46,7 +46,7 @@ _ARGUMENTS = {
     "run": {"help": "name of this night; give it again to resume"},
     "countries": {"nargs": "+", "help": "English names of countries"},
     "run_id": {"type": int, "help": "number under which the search is landed"},
-    "--as-files": {"action": "store_true", "help": "the answers are files named <id>[@<time>].json"},
+    "--as-files": {"action": "store_true", "help": "answers are files named <id>[@<time>].json"},
     "--adopt": {"metavar": "PARQUET", "help": "existing data that a new collection starts from"},
     "--start": {"metavar": "YYYYMMDD", "default": loads.DEFAULT_SEARCH.start},
     "--end": {"metavar": "YYYYMMDD", "default": loads.DEFAULT_SEARCH.end},

@@ -21,7 +21,10 @@ MAX_DEPTH = 32
 _S = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NESTED = reduce(
-    lambda inner, _: rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{inner})*+[\]}}]', range(MAX_DEPTH), "(?!)"
+    lambda inner,
+    _: rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{inner})*+[\]}}]',
+    range(MAX_DEPTH),
+    "(?!)",
 )
 _VALUE = rf'(?:{_STRING}|{_NESTED}|[^ \t\r\n,"\[\]{{}}]++)'
 _MEMBER = rf"(?:\A{_S}\{{|\G(?!\A),){_S}({_STRING}){_S}:{_S}({_VALUE}){_S}"
@@ -59,7 +62,9 @@ def member_texts(text: Column) -> Column:
         return F.struct(name.alias("name"), value.alias("text"))
 
     names, values = (F.regexp_extract_all(text, F.lit(_MEMBER), group) for group in (1, 2))
-    own = F.zip_with(names, values, lambda name, value: pair(F.parse_json(name).cast("string"), value))
+    own = F.zip_with(
+        names, values, lambda name, value: pair(F.parse_json(name).cast("string"), value)
+    )
     parsed = F.transform(
         F.map_entries(J.members_or_none(J.parse_strict(text))),
         lambda entry: pair(entry["key"], F.coalesce(F.to_json(entry["value"]), F.lit("null"))),
@@ -84,9 +89,12 @@ def set_member(text: Column, steps: Column, new_text: Column) -> Column:
     def rebuild(child: Column, level: Column) -> Column:
         siblings = F.filter(level["members"], lambda member: member["name"] != level["step"])
         members = F.transform(siblings, lambda member: written(member["name"], member["text"]))
-        return F.concat(F.lit("{"), F.concat_ws(",", members, written(level["step"], child)), F.lit("}"))
+        listed = F.concat_ws(",", members, written(level["step"], child))
+        return F.concat(F.lit("{"), listed, F.lit("}"))
 
-    parents = F.aggregate(F.slice(steps, 1, F.size(steps) - 1), F.array(member_texts(text)), descend)
+    parents = F.aggregate(
+        F.slice(steps, 1, F.size(steps) - 1), F.array(member_texts(text)), descend
+    )
     levels = F.zip_with(
         parents, steps, lambda members, step: F.struct(members.alias("members"), step.alias("step"))
     )
@@ -94,7 +102,7 @@ def set_member(text: Column, steps: Column, new_text: Column) -> Column:
 
 
 def set_members(text: Column, writes: Column) -> Column:
-    """``text`` after an array of writes, each a dotted ``path`` and the JSON text of its ``value``."""
+    """``text`` after an array of writes, each a dotted ``path`` and a JSON text as ``value``."""
 
     def apply(document: Column, write: Column) -> Column:
         return set_member(document, F.split(write["path"], r"\."), write["value"])

@@ -72,7 +72,7 @@ class Lookup:
         key = F.struct(*self.keys)
         loads = rows.groupBy(key.alias("_hot")).count().withColumn("_load", F.col("count"))
         if self.fans_out:
-            partners = self.table.groupBy(key.alias("_hot")).agg(F.count(F.lit(1)).alias("_partners"))
+            partners = self.table.groupBy(key.alias("_hot")).agg(F.count("*").alias("_partners"))
             loads = loads.join(partners, "_hot").withColumn("_load", F.expr("count * _partners"))
         hot_keys = checkpoint(
             loads.where(F.col("_load") > per_task)

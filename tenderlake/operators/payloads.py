@@ -75,13 +75,15 @@ def _parse_in_pieces(payload: Column) -> Column:
     An element that is itself too large to parse is null, and so costs the others nothing.
     """
 
+    def is_tolerated(text: Column) -> Column:
+        return (F.octet_length(text) > _MAY_OVERFLOW_BYTES) | J.parse_strict(text).isNotNull()
+
     def parse(array: Column) -> Column:
         texts = json_text.element_texts(array)
-        is_valid = json_text.is_array_text(array) & F.forall(
-            texts, lambda t: (F.octet_length(t) > _MAY_OVERFLOW_BYTES) | J.parse_strict(t).isNotNull()
-        )
+        is_valid = json_text.is_array_text(array) & F.forall(texts, is_tolerated)
         body = J.parse_strict(F.replace(payload, array, F.lit("[]"))).alias("body")
-        return F.when(is_valid, F.struct(body, F.transform(texts, J.parse_strict).alias("elements")))
+        elements = F.transform(texts, J.parse_strict).alias("elements")
+        return F.when(is_valid, F.struct(body, elements))
 
     return F.transform(F.array(_array_text(payload)), parse)[0]
 
@@ -97,11 +99,13 @@ def open_payloads(payloads: DataFrame, shape: Shape) -> DataFrame:
     problem, payload = delivery_problem(payloads), F.col("payload")
     parsed = J.with_json(payloads, F.when(problem.isNull(), payload), "body")
     may_overflow = problem.isNull() & (F.octet_length(payload) > _MAY_OVERFLOW_BYTES)
-    parsed = parsed.withColumn("_pieces", F.when(F.isnull("body") & may_overflow, _parse_in_pieces(payload)))
+    pieces = F.when(F.isnull("body") & may_overflow, _parse_in_pieces(payload))
+    parsed = parsed.withColumn("_pieces", pieces)
     parsed = parsed.withColumn("body", F.coalesce("body", "_pieces.body"))
     elements = shape(F.col("body"))
     in_pieces = F.when(F.isnotnull(elements), F.col("_pieces.elements"))
-    opened = J.with_once(parsed, "elements", F.when(F.isnull("_pieces"), elements).otherwise(in_pieces))
+    elements = F.when(F.isnull("_pieces"), elements).otherwise(in_pieces)
+    opened = J.with_once(parsed, "elements", elements)
     unreadable = F.when(F.isnull("body"), "bad_json").when(F.isnull("elements"), "bad_shape")
     return opened.drop("_pieces").withColumn("reason", F.coalesce(problem, unreadable))
 
@@ -125,10 +129,12 @@ def split_payloads(payloads: DataFrame, shape: Shape, keep_text: bool = False) -
         texts = F.when(J.is_object(body) & ~_has_data(body), F.array(payload)).otherwise(
             json_text.element_texts(_array_text(payload))
         )
-        pairs = F.arrays_zip(F.col("elements").alias("record"), F.coalesce(texts, F.array()).alias("text"))
-        text = F.coalesce("pair.text", F.to_json("pair.record"))
+        pairs = F.arrays_zip(
+            F.col("elements").alias("record"), F.coalesce(texts, F.array()).alias("text")
+        )
+        text = F.when(J.is_object("pair.record"), F.coalesce("pair.text", F.to_json("pair.record")))
         exploded = opened.select(*kept, F.posexplode_outer(pairs).alias("pos", "pair")).select(
-            *kept, "pos", "pair.record", F.when(J.is_object("pair.record"), text).alias("record_json")
+            *kept, "pos", "pair.record", text.alias("record_json")
         )
     else:
         exploded = opened.select(*kept, F.posexplode_outer("elements").alias("pos", "record"))

@@ -115,7 +115,8 @@ def _probes(documents: DataFrame, untyped_depth: int) -> DataFrame:
         untyped = _untyped_values(F.col("_extra"), untyped_depth)
         values = F.concat(values, F.filter(untyped, lambda value: ~value["path"].isin(*kinds)))
     described = J.with_once(documents, "held", F.map_from_entries(values))
-    every = F.array_append(F.map_entries("held"), F.struct(F.lit("").alias("key"), F.lit(_ANY).alias("value")))
+    any_value = F.struct(F.lit("").alias("key"), F.lit(_ANY).alias("value"))
+    every = F.array_append(F.map_entries("held"), any_value)
     return described.select(DOC_ID, KEY, "held", F.inline(every).alias("path", "token"))
 
 
@@ -138,7 +139,9 @@ def answer_filters(documents: DataFrame, filters: DataFrame) -> DataFrame:
     )
     # Long values, such as keys and tax numbers, tend to be the most selective.
     wanted = F.filter("conditions", lambda condition: condition["token"] != _NULL)
-    longest = F.array_max(F.transform(wanted, lambda c: F.struct(F.length(c["token"]), c.alias("c"))))
+    longest = F.array_max(
+        F.transform(wanted, lambda c: F.struct(F.length(c["token"]), c.alias("c")))
+    )
     questions = (
         usable.drop("filter_id")
         .distinct()
@@ -169,7 +172,7 @@ def answer_filters(documents: DataFrame, filters: DataFrame) -> DataFrame:
         within = ranked.where(F.col("_rank") <= max_rows).drop("_rank")
         matches = matches.where(~is_long).unionByName(within)
 
-    # A fixed number of tasks keeps the few rows of a much-repeated filter from being gathered in one.
+    # A fixed number of tasks keeps the few rows of a much-repeated filter from meeting in one.
     n_tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     askers = Lookup(usable.select("question", "filter_id"), ["question"], fans_out=True)
     answers = askers.join(matches.repartition(n_tasks, "question", DOC_ID), "inner")

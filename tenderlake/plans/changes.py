@@ -1,8 +1,9 @@
 """Apply logs of updates and deletions to a stored collection.
 
-A run reads the buckets of the requested keys, and rewrites those in which a request found a document.
-They are committed together with the outcome of every request. A failed run therefore leaves the
-previous collection as it was, and a restart skips the requests that have an outcome already.
+A run reads the buckets of the requested keys, and rewrites those in which a request found a
+document. They are committed together with the outcome of every request. A failed run therefore
+leaves the previous collection as it was, and a restart skips the requests that have an outcome
+already.
 """
 
 from __future__ import annotations

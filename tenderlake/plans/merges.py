@@ -1,7 +1,8 @@
 """Merge landed pages into stored notices by business key, so that reprocessing adds no duplicates.
 
 Per key, the last landed record wins and replaces what is stored, whole. Only the buckets of the
-landed keys are rewritten. What a merge did to each row is committed beside the rows, as ``actions``.
+landed keys are rewritten. What a merge did to each row is committed beside the rows, as
+``actions``.
 """
 
 from __future__ import annotations

@@ -253,7 +253,9 @@ def learn_topics(
     described = examples.where(F.size("terms") > 0)
     stages = [
         _vectorizer(),
-        ElementwiseProduct(scalingVec=_word_weights(described), inputCol="counts", outputCol="weights"),
+        ElementwiseProduct(
+            scalingVec=_word_weights(described), inputCol="counts", outputCol="weights"
+        ),
         Normalizer(inputCol="weights", outputCol="features"),
         KMeans(k=n_topics, seed=seed, maxIter=10),
     ]

@@ -1,9 +1,9 @@
 """Update and delete uploaded documents by business key, in the collection that a request names.
 
-Requests run in the order of their time and id. Each reaches the earliest remaining document with its
-key. Matching reads only the key columns of the named collections, and only the partitions that hold
-a changed document are rewritten. They are committed together with every request's outcome, so a
-failed run changes nothing and a restart applies no request twice.
+Requests run in the order of their time and id. Each reaches the earliest remaining document with
+its key. Matching reads only the key columns of the named collections, and only the partitions that
+hold a changed document are rewritten. They are committed together with every request's outcome, so
+a failed run changes nothing and a restart applies no request twice.
 """
 
 from __future__ import annotations
@@ -43,8 +43,9 @@ _OUTCOME = schemas.struct_of(
 def apply_changes(store: Table, requests: DataFrame) -> dict[str, int]:
     """Apply requests shaped like ``schemas.COLLECTION_CHANGES``. Returns the counts.
 
-    An update sets each dotted path of ``new_data``, shorter paths first, and keeps all other members
-    as they were sent. It cannot change the key. Unusable requests and skipped members are rejects.
+    An update sets each dotted path of ``new_data``, shorter paths first, and keeps all other
+    members as they were sent. It cannot change the key. Unusable requests and skipped members are
+    rejects.
     """
     pending = pending_requests(requests, store, OUTCOMES)
     if pending is None:
@@ -68,9 +69,10 @@ def apply_changes(store: Table, requests: DataFrame) -> dict[str, int]:
             .when(F.isnull(DOCUMENT_ID), "not_found")
             .otherwise("found")
         )
-        reports = matched.unionByName(unusable, allowMissingColumns=True).withColumn("outcome", outcome)
+        every = matched.unionByName(unusable, allowMissingColumns=True)
+        reports = every.withColumn("outcome", outcome).select(*_OUTCOME.names)
         counted = {name: F.col("outcome") == name for name in ("found", "not_found", "invalid")}
-        outcomes = draft.write(reports.select(*_OUTCOME.names), OUTCOMES, count_by=counted)
+        outcomes = draft.write(reports, OUTCOMES, count_by=counted)
     return draft.counts | outcomes
 
 
@@ -90,7 +92,9 @@ def with_update_counts(store: Table) -> DataFrame:
     """The documents of all collections, each with ``n_updates``: how many have reached it."""
     outcomes = store.read_log(OUTCOMES, _OUTCOME)
     updates = outcomes.where((F.col("action") == UPDATE) & F.isnotnull(DOCUMENT_ID))
-    counts = Lookup(updates.groupBy(DOCUMENT_ID).agg(F.count("*").alias("n_updates")), [DOCUMENT_ID])
+    counts = Lookup(
+        updates.groupBy(DOCUMENT_ID).agg(F.count("*").alias("n_updates")), [DOCUMENT_ID]
+    )
     return counts.join(store.read(DOCUMENTS), "left", unique=True).fillna(0, ["n_updates"])
 
 

@@ -48,7 +48,8 @@ def folder_name(db_name: Column, collection_name: Column) -> Column:
 def store_uploads(uploads: DataFrame, store: Table, label: str = "") -> dict[str, int]:
     """Append every record, as sent, to the collection that its upload names. Returns the counts."""
     id_range = F.floor(F.col("upload_id") / limit(uploads.sparkSession, "uploadIdsPerPart"))
-    routed = uploads.withColumns({"collection": folder_name(*map(F.col, TARGET)), "id_range": id_range})
+    folder = folder_name(*map(F.col, TARGET))
+    routed = uploads.withColumns({"collection": folder, "id_range": id_range})
     key = J.nested_field("record", schemas.KEY, schemas.TEXT)
     rows = normalize_payloads(routed, keep_text=True).withColumn("notice_key", key)
     with store.appending(label) as draft:

@@ -9,7 +9,15 @@ from tenderlake import schemas
 from tenderlake.functions import json_values as J
 from tenderlake.operators.changes import match_deletions, match_patches
 from tenderlake.operators.refine import flatten_notices, flatten_universities
-from tenderlake.plans import changes, merges, nightly, quality, universities, upload_changes, uploads
+from tenderlake.plans import (
+    changes,
+    merges,
+    nightly,
+    quality,
+    universities,
+    upload_changes,
+    uploads,
+)
 from tenderlake.schemas import CNPJ, DOC_ID, EXTRA, KEY, LINK, STATUS, VALUE
 from tenderlake.sources.landed import read_spread, read_table
 from tenderlake.sources.table import Table
@@ -132,7 +140,8 @@ def compact_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection with one row per key."""
     collection = _collection(spark, data_dir)
     merges.compact(collection)
-    return flatten_notices(merges.with_removed_counts(collection), DOC_ID, last=(EXTRA, "n_removed"))
+    documents = merges.with_removed_counts(collection)
+    return flatten_notices(documents, DOC_ID, last=(EXTRA, "n_removed"))
 
 
 def reconcile_pages_with_store(spark: SparkSession, data_dir: str) -> DataFrame:

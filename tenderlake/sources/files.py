@@ -22,6 +22,7 @@ from tenderlake.sources.landed import read_collection
 
 send_with_tasks(__name__)
 
+_FILE_NAME = r"/(-?\d+)(?:@(\d{8}T\d{12}))?\.json$"
 _TIME_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
 
 
@@ -69,7 +70,7 @@ def read_answer_files(spark: SparkSession, folder: str, id_column: str) -> DataF
     # Reading the bytes is several times faster per file than Spark's whole-text reader.
     reader = spark.read.format("binaryFile")
     files = reader.load(folder, pathGlobFilter="*.json", recursiveFileLookup=True)
-    number, time = (F.regexp_extract("path", r"/(-?\d+)(?:@(\d{8}T\d{12}))?\.json$", n) for n in (1, 2))
+    number, time = (F.regexp_extract("path", _FILE_NAME, n) for n in (1, 2))
     misnamed = F.raise_error(F.concat(F.lit("not named <number>.json: "), "path"))
     fetched = F.when(time != "", F.to_timestamp_ntz(time, F.lit(_TIME_FORMAT)))
     return files.select(

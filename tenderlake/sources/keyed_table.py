@@ -61,7 +61,8 @@ class KeyedTable:
         self.table, self.key, self.schema, self.counters = table, key, schema, list(counters)
         latest = table.latest()
         self._marks = latest.marks if latest else {}
-        self._is_new = table.initial is None and not any(ROWS in v.parts for v in table.live_versions())
+        was_written = any(ROWS in version.parts for version in table.live_versions())
+        self._is_new = table.initial is None and not was_written
         layouts = {tuple(version.parts[ROWS]["partition_by"]) for version, _ in table.live_rows()}
         is_laid_out = layouts <= {(BUCKET,)} and not table.reads_initial()
         self.n_buckets: int | None = self._marks.get("buckets") if is_laid_out else None
@@ -100,7 +101,8 @@ class KeyedTable:
 
     def lay_out(self, draft: Draft, rows: DataFrame, n_rows: int | None = None) -> None:
         """Write the rows of a replacing draft, in buckets for ``n_rows`` or for as many as now."""
-        self._write(draft, rows, self._buckets_for(self.marks[ROWS] if n_rows is None else n_rows), 0)
+        n_buckets = self._buckets_for(self.marks[ROWS] if n_rows is None else n_rows)
+        self._write(draft, rows, n_buckets, 0)
 
     def replace(self, rows: DataFrame) -> int:
         """Replace all rows, and return their number."""

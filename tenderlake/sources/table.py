@@ -90,7 +90,8 @@ class Draft(Version):
     ) -> dict[str, int]:
         """Write one part. Returns how many of its rows meet each condition in ``count_by``.
 
-        A partition column whose name starts with ``_`` only lays the rows out, and is not read back.
+        A partition column whose name starts with ``_`` only lays the rows out, and is not read
+        back.
         """
         observed, observation = _counting(df, {PART: F.lit(True)} | (count_by or {}))
         observed.write.partitionBy(*partition_by).parquet(self.folder(part))
@@ -109,7 +110,7 @@ class Draft(Version):
 
         ``columns`` lists the columns of each part. Returns counts as ``write`` does.
         """
-        written = dict.fromkeys(name for names in (*columns.values(), partition_by) for name in names)
+        written = dict.fromkeys(n for names in (*columns.values(), partition_by) for n in names)
         per_part = {part: F.col(PART) == part for part in columns}
         observed, observation = _counting(df.select(PART, *written), per_part | (count_by or {}))
         observed.write.mode("append").partitionBy(PART, *partition_by).parquet(self.path)
@@ -176,7 +177,8 @@ class Table:
     def live_versions(self) -> list[Version]:
         """The last version that replaced any rows, and all versions since."""
         latest = self.latest()
-        return [self._version(n) for n in range(latest.base or 1, latest.number + 1)] if latest else []
+        numbers = range(latest.base or 1, latest.number + 1) if latest else []
+        return [self._version(number) for number in numbers]
 
     def live_rows(self) -> list[tuple[Version, list[str]]]:
         """Each version that holds current rows, with the partitions that do."""
@@ -249,14 +251,16 @@ class Table:
         """A draft that replaces the table's rows if the block ends without an error."""
         return self._drafting(label, lambda: {})
 
-    def rewriting(self, partitions: Sequence[str], label: str = "") -> AbstractContextManager[Draft]:
+    def rewriting(
+        self, partitions: Sequence[str], label: str = ""
+    ) -> AbstractContextManager[Draft]:
         """A draft that replaces the rows of some partitions, and leaves all other files in use."""
         if self.reads_initial():
             raise ValueError("adopted data has no partitions; replace it as a whole first")
         replaced = set(partitions)
 
         def kept() -> dict[int, list[str]]:
-            left = {v.number: [n for n in names if n not in replaced] for v, names in self.live_rows()}
+            left = {v.number: sorted(set(names) - replaced) for v, names in self.live_rows()}
             return {number: names for number, names in left.items() if names}
 
         return self._drafting(label, kept)
@@ -276,8 +280,8 @@ class Table:
     def publish(self, draft: Draft) -> None:
         """Make a draft visible, by moving its marker into place.
 
-        The marker is a folder, because no file system lets one folder that has a file take the place
-        of another. So whoever reads back their own record has won the number.
+        The marker is a folder, because no file system lets one folder that has a file take the
+        place of another. So whoever reads back their own record has won the number.
         """
         own, marker = f"{draft.path}/_marker", self._marker(draft.number)
         storage.create_file(self.spark, f"{own}/{_RECORD}", json.dumps(draft.record))
@@ -299,7 +303,10 @@ class Table:
         return self._known[number]
 
     def _scan(
-        self, folders: list[tuple[Version, list[str]]], part: str, if_absent: StructType | None = None
+        self,
+        folders: list[tuple[Version, list[str]]],
+        part: str,
+        if_absent: StructType | None = None,
     ) -> DataFrame:
         """Some partitions of one part, with every column that any of their versions has."""
         holders = [(version, names) for version, names in folders if part in version.parts]
@@ -324,7 +331,8 @@ class Table:
         if not re.fullmatch(r"[A-Za-z0-9_-]*", label):
             raise ValueError(f"a label may hold letters, digits, '_' and '-', not {label!r}")
         latest = self.latest()
-        number, base, marks = (latest.number + 1, latest.base, latest.marks) if latest else (1, 0, {})
+        last, base, marks = (latest.number, latest.base, latest.marks) if latest else (0, 0, {})
+        number = last + 1
         record = {
             "name": f"version={number:08d}.{uuid.uuid4().hex[:12]}",
             "number": number,

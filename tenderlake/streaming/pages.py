@@ -89,8 +89,8 @@ def start_announcing(
         seen = accepted(unwrap_envelope(batch)).select(key, "page_id").dropna()
         landed = Lookup(seen.groupBy(KEY).agg(F.min("page_id").alias("page_id")), [KEY])
         announced, wanted = KeyedTable(target, KEY, ANNOUNCEMENTS), landed.table.select(KEY)
-        keys = by_key(stored).holding(wanted).select(KEY).union(announced.holding(wanted).select(KEY))
-        known = landed.join(keys, "left_semi").distinct()
+        keys, earlier = (store.holding(wanted).select(KEY) for store in (by_key(stored), announced))
+        known = landed.join(keys.union(earlier), "left_semi").distinct()
         with target.appending(label) as draft:
             announced.add(draft, checkpoint(landed.table.join(known, KEY, "left_anti")))
         if (announced := KeyedTable(target, KEY, ANNOUNCEMENTS)).is_outgrown:

@@ -90,7 +90,9 @@ def test_a_change_to_one_key_rewrites_one_bucket(spark, bucketed, job, n_left):
         if job == "update":
             patches = frame(spark, "notice_patches", [request(1, key, {STATUS: "new"})])
             return changes.apply_updates(bucketed, patches)
-        return changes.apply_deletions(bucketed, frame(spark, "notice_deletions", [request(1, key)]))
+        return changes.apply_deletions(
+            bucketed, frame(spark, "notice_deletions", [request(1, key)])
+        )
 
     before, files = rows_of(bucketed.read()), folders(bucketed.read())
     with mock.patch.object(bucketed, "publish", side_effect=OSError), pytest.raises(OSError):
@@ -131,4 +133,6 @@ def test_the_id_of_a_deleted_document_is_not_given_out_again(spark, tmp_path):
         changes.apply_deletions(table, frame(spark, "notice_deletions", [request(n, key)]))
         collection.insert_notices(table, frame(spark, "notice_pages", [page(1, [{KEY: "c"}])]))
     found = changes.with_patch_counts(table).collect()
-    assert sorted((row.doc_id, row.batch_id, row.n_patches) for row in found) == [(1, 1, 0), (4, 3, 0)]
+    assert sorted((row.doc_id, row.batch_id, row.n_patches) for row in found) == [
+        (1, 1, 0), (4, 3, 0)
+    ]

@@ -185,8 +185,12 @@ def test_answer_files_hold_the_payload_byte_for_byte(spark, table, tmp_path):
 
 
 def test_a_copied_folder_merges_to_the_same_winners(spark, table, tmp_path):
-    pages = [page(n, [{KEY: "a", "objetoCompra": str(n)}], minute=0.0001 * (3 - n)) for n in (1, 2, 3)]
-    write_answer_files(frame(spark, "notice_pages", pages), str(tmp_path / "a"), "page_id", "fetched_at")
+    pages = [
+        page(n, [{KEY: "a", "objetoCompra": str(n)}], minute=0.0001 * (3 - n)) for n in (1, 2, 3)
+    ]
+    write_answer_files(
+        frame(spark, "notice_pages", pages), str(tmp_path / "a"), "page_id", "fetched_at"
+    )
     shutil.copytree(tmp_path / "a", tmp_path / "b", copy_function=shutil.copyfile)
     copied = read_notice_pages(spark, str(tmp_path / "b"), as_files=True)
     assert {row.page_id: row.fetched_at for row in copied.collect()} == {
@@ -203,7 +207,7 @@ def test_raw_records_keep_their_own_text(spark, table):
     ]
     deep = '{"deep":' + "[" * 50 + "]" * 50 + "}"
     payloads = [
-        f'{{"data":[{{}}],"d\\u0061ta":\n[{records[0]} , "{{}}",\n{records[1]}],"more":{{"data":1}}}}',
+        f'{{"data":[{{}}],"d\\u0061ta":\n[{records[0]} , "{{}}",\n{records[1]}],"x":{{"data":1}}}}',
         f"[{records[1]},{deep}]",
         records[0],
         f'{{"data":[{deep}]}}',
@@ -216,7 +220,9 @@ def test_raw_records_keep_their_own_text(spark, table):
 
 
 def test_a_payload_beyond_the_size_of_a_variant_is_loaded_whole(spark, table):
-    record = F.concat(F.lit('{"objetoCompra":"'), F.repeat(F.lit("x"), F.col("id") + (1 << 20)), F.lit('"},'))
+    record = F.concat(
+        F.lit('{"objetoCompra":"'), F.repeat(F.lit("x"), F.col("id") + (1 << 20)), F.lit('"},')
+    )
     ending = F.when(F.col("id") == 0, '7],"totalPaginas":1}').otherwise("{broken}]}")
     payload = F.concat(F.lit('{"data":['), F.repeat(record, 130 - F.col("id") * 120), ending)
     pages = spark.range(2).select(F.col("id").alias("page_id"), payload.alias("payload"))

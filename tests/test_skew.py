@@ -160,7 +160,9 @@ def test_a_key_with_many_partners_spans_several_tasks(spark, crowded):
 def test_any_number_of_top_rows_can_be_asked_for(spark, crowded):
     rows = spark.range(4000).withColumn("key", F.when(F.col("id") % 2 == 0, "even"))
     top = top_per_group(rows, ["key"], [F.desc("id")], 1500, "rank")
-    assert sorted(row[::2] for row in top.collect()) == [(n, 2000 - n // 2) for n in range(1000, 4000)]
+    assert sorted(row[::2] for row in top.collect()) == [
+        (n, 2000 - n // 2) for n in range(1000, 4000)
+    ]
 
 
 def test_a_salted_hot_key_spans_several_tasks(spark, skewed):

@@ -1,4 +1,4 @@
-"""Updates and deletions in uploaded collections, against a replay of one request after the other."""
+"""Updates and deletions in uploaded collections, against a replay of the requests one by one."""
 
 import json
 import random
@@ -74,7 +74,9 @@ def made_up_tables():
     ]
     actions = ["update"] * 6 + ["delete", "delete", "DELETE", None]
     requests = [
-        change(n, draw.choice([*names, "x"]), draw.choice(keys), draw.choice(actions), patch(), n % 7)
+        change(
+            n, draw.choice([*names, "x"]), draw.choice(keys), draw.choice(actions), patch(), n % 7
+        )
         for n in range(400)
     ]
     return {"upload_payloads": sent, "collection_changes": requests + requests[:20]}
@@ -88,9 +90,13 @@ def test_the_result_equals_a_replay(spark, request, tmp_path, tables):
     else:
         folder = request.getfixturevalue(f"{tables}_dir")
     found = change_uploaded_documents(spark, folder).collect()
-    expected = replayed(table_rows(folder, "upload_payloads"), table_rows(folder, "collection_changes"))
+    expected = replayed(
+        table_rows(folder, "upload_payloads"), table_rows(folder, "collection_changes")
+    )
     assert len(found) == len(expected)
-    assert {(r.upload_id, r.pos): (json.loads(r.record_json), r.n_updates) for r in found} == expected
+    assert {
+        (r.upload_id, r.pos): (json.loads(r.record_json), r.n_updates) for r in found
+    } == expected
 
 
 def test_only_the_partition_of_a_changed_document_is_rewritten(spark, table):
@@ -104,14 +110,18 @@ def test_only_the_partition_of_a_changed_document_is_rewritten(spark, table):
     assert len(files - set(table.read().inputFiles())) == 1
     assert sorted(uploads.inserted_ids(table).collect()) == ids
     changed = f'{{"{KEY}":"a","n":1e400,"lote":{{"nota":null}}}}'
-    assert {r.upload_id: r.record_json for r in table.read().collect()} == {1: changed, 11: record, 2: record}
+    assert {r.upload_id: r.record_json for r in table.read().collect()} == {
+        1: changed, 11: record, 2: record
+    }
 
     assert [upload_changes.delete_document(table, "d", "C", "a") for _ in range(2)] == [True, False]
     assert sorted(row.upload_id for row in table.read().collect()) == [1, 11]
 
 
 def test_a_failed_run_changes_nothing_and_a_restart_applies_each_request_once(spark, table):
-    uploads.store_uploads(frame(spark, "upload_payloads", [upload(1, "c", [{KEY: "a"}] * 3)]), table)
+    uploads.store_uploads(
+        frame(spark, "upload_payloads", [upload(1, "c", [{KEY: "a"}] * 3)]), table
+    )
     rows = [
         change(1, "c", "a", "delete"),
         change(2, "c", "a", "update", {KEY: "b"}),
