@@ -84,7 +84,7 @@ def inserted_ids(store: Table) -> DataFrame:
 
 
 def upload_outcomes(store: Table) -> DataFrame:
-    """What became of each upload, counted from what was written."""
+    """What became of each upload, counted from what was written. Deletions lower the count."""
     is_element = F.isnotnull("pos")
     stored = inserted_ids(store).groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_inserted"))
     refused = store.rejects().groupBy(F.col("source_id").alias("upload_id"))

@@ -116,7 +116,7 @@ class KeyedTable:
         """A change to the buckets of ``keys``, committed if the block ends without an error."""
         touched, n_rows = self._partitions_of(keys), self.marks[ROWS]
         if not touched and not self._is_new:
-            with self.table.appending() as draft:
+            with self.table.appending(keep_empty=True) as draft:
                 yield Change(self, draft, self.read().limit(0), None, n_rows)
         elif not self.n_buckets or self.is_outgrown or len(touched) == self.n_buckets:
             n_buckets = self._buckets_for(max(n_rows, sum(touched.values())))

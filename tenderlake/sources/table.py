@@ -240,12 +240,12 @@ class Table:
         abandoned = [name for name, n in numbers.items() if n and int(n[1]) <= len(versions)]
         return replaced + [f"{self.path}/{name}" for name in abandoned]
 
-    def appending(self, label: str = "") -> AbstractContextManager[Draft]:
+    def appending(self, label: str = "", keep_empty: bool = False) -> AbstractContextManager[Draft]:
         """A draft that adds to the table if the block ends without an error.
 
-        Nothing is kept of an empty draft without a label.
+        Nothing is kept of an empty draft, unless it has a label or ``keep_empty`` says so.
         """
-        return self._drafting(label, None)
+        return self._drafting(label, None, keep_empty)
 
     def replacing(self, label: str = "") -> AbstractContextManager[Draft]:
         """A draft that replaces the table's rows if the block ends without an error."""
@@ -326,7 +326,9 @@ class Table:
         return reduce(DataFrame.union, scans) if scans else empty_frame(self.spark, schema)
 
     @contextmanager
-    def _drafting(self, label: str, kept: Callable[[], dict] | None) -> Iterator[Draft]:
+    def _drafting(
+        self, label: str, kept: Callable[[], dict] | None, keep_empty: bool = True
+    ) -> Iterator[Draft]:
         """``kept`` gives what stays of the current rows; without it the draft only adds."""
         if not re.fullmatch(r"[A-Za-z0-9_-]*", label):
             raise ValueError(f"a label may hold letters, digits, '_' and '-', not {label!r}")
@@ -344,7 +346,7 @@ class Table:
         }
         draft = Draft(self, record)
         yield draft
-        if kept or label or any(draft.counts.values()):
+        if keep_empty or label or any(draft.counts.values()):
             self.publish(draft)
         else:
             storage.remove_folder(self.spark, draft.path)

@@ -117,6 +117,11 @@ def test_a_deletion_that_finds_nothing_writes_no_rows(spark, bucketed):
     assert folders(bucketed.read()) == files
 
 
+def test_a_merge_of_nothing_keeps_every_row(spark, bucketed):
+    assert merges.merge_raw(bucketed, frame(spark, "notice_pages", []))["kept"] == 60
+    assert [row.action for row in merges.with_actions(bucketed).collect()] == ["kept"] * 60
+
+
 def test_an_outgrown_layout_is_renewed_by_the_next_change(spark, bucketed):
     records = [{KEY: f"new{n}"} for n in range(200)]
     collection.insert_notices(bucketed, frame(spark, "notice_pages", [page(1, records)]))
