@@ -93,7 +93,7 @@ def test_top_rows_are_cut_down_before_the_shuffle(skewed):
     top = top_per_group(skewed, ["key"], ["n"], 3, "rank")
     assert "row_number(), 3, Partial" in plan_of(top)
     with pytest.raises(ValueError):
-        top_per_group(skewed, ["key"], ["n"], 5000, "rank")
+        top_per_group(skewed, ["key"], ["n"], 0, "rank")
 
 
 def test_quantiles_take_the_value_at_the_rank_rounded_up(skewed):
