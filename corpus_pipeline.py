@@ -3,10 +3,14 @@
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept. All but
 the last return the columns of ``docs``. ``run`` stores each result as Parquet in the shared folder
 and reads it back, so that a lost executor costs part of one stage at most.
+
+From the command line: ``spark-submit corpus_pipeline.py <data folder> <new output folder>``.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,7 @@ from tenderlake.llm import bpe, decontamination, jaccard_join, language_id, pii
 from tenderlake.llm.queries import read
 from tenderlake.llm.subwords import default_tokenizer_file
 from tenderlake.operators.joins import Lookup
-from tenderlake.session import scratch_path
+from tenderlake.session import build_session, scratch_path
 
 MIN_LANGUAGE_SHARE = 0.6
 
@@ -88,3 +92,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    given = parser.parse_args()
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    run(spark, given.data).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -121,7 +121,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     searched whole. Every row gives one row, also a repeated one or one without an id; other columns
     are ignored, and an empty table gives no rows.
     """
-    measured = _measure(whole_texts(docs), lexicon)
+    measured = _measure(whole_texts(docs), "doc_id", lexicon)
     logit = lexicon.intercept + lexicon.slope * F.log("density")
     score = (1 / (1 + F.exp(-logit))).alias("score")
     return measured.select("doc_id", score, "n_hits", "density", "terms")
@@ -155,12 +155,14 @@ def fit_lexicon(
         return start
     candidates = _candidates(examples, classes["toxic"], classes["clean"], max_terms)
     lexicon = replace(start, terms=_uncovered(examples, candidates) | dict(start.terms))
-    points = _measure(examples.select(F.col("toxic").alias("doc_id"), "text"), lexicon).toArrow()
-    intercept, slope = _logistic(np.log(points["density"]), points["doc_id"].to_numpy(), start)
+    points = _measure(examples, "toxic", lexicon).select("density", "toxic").toArrow()
+    intercept, slope = _logistic(np.log(points["density"]), points["toxic"].to_numpy(), start)
     return replace(lexicon, intercept=intercept, slope=slope)
 
 
-def _measure(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+def _measure(texts: DataFrame, carried: str, lexicon: Lexicon) -> DataFrame:
+    """The hits in each text, beside its whole-number column ``carried``."""
+
     def measure(batches: Batches) -> Batches:
         matcher = _Matcher(lexicon)
         for batch in slices(batches):
@@ -169,16 +171,15 @@ def _measure(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
             terms = [sorted({term for _, term in hits}) for hits in found]
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"].cast(pa.int64()),
+                    carried: batch[carried].cast(pa.int64()),
                     "n_hits": pa.array(map(len, found), pa.int64()),
                     "density": _LEAST_DENSITY + weights / (np.array(lengths) + _LENGTH_PRIOR),
                     "terms": pa.array(terms, pa.list_(pa.string())),
                 }
             )
 
-    return texts.mapInArrow(
-        measure, "doc_id long, n_hits long, density double, terms array<string>"
-    )
+    schema = f"{carried} long, n_hits long, density double, terms array<string>"
+    return texts.mapInArrow(measure, schema)
 
 
 def _terms_of(words: list[str]) -> set[str]:

@@ -51,7 +51,9 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, data_dir, tmp_p
 
 
 @pytest.mark.parametrize("rows, kept", [([], []), ([(1, None), (2, "some words"), (3, "4")], [2])])
-def test_a_run_without_documents_or_without_labels(spark, data_dir, rows, kept):
+def test_a_run_without_documents_or_without_labels(spark, data_dir, monkeypatch, rows, kept):
     docs = spark.createDataFrame([(*row, None, None, None) for row in rows], DOCUMENT)
     docs.write.parquet(f"{data_dir}/documents.parquet")
-    assert [row.doc_id for row in corpus_pipeline.run(spark, data_dir).collect()] == kept
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", data_dir, f"{data_dir}/ids"])
+    corpus_pipeline.main()
+    assert [row.doc_id for row in spark.read.parquet(f"{data_dir}/ids").collect()] == kept
