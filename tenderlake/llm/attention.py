@@ -23,7 +23,9 @@ _HIDDEN = 32
 _SCORE_LIMIT = 30
 _WINDOWS_PER_STEP = 128
 # Few enough that all intermediate arrays stay in the processor's cache.
-_WINDOWS_PER_CALL = 256
+_WINDOWS_PER_CALL = _BLOCKS_PER_CALL = 512
+_WINDOWS_PER_ROUND = 1 << 15
+_BLOCK = 16
 # How far each query of a stride lies after each key of its window.
 _DISTANCE = STRIDE + np.arange(STRIDE)[:, None] - np.arange(2 * STRIDE)
 
@@ -59,7 +61,7 @@ def windows_of(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[Windo
 
 
 class Tree:
-    """The path of each token: the inner nodes that it passes, and +1 or -1 for the turn it takes."""
+    """Each token's path: the inner nodes that it passes, and +1 or -1 for the turn it takes."""
 
     def __init__(self, counts: np.ndarray):
         n = len(counts)
@@ -111,12 +113,12 @@ class AttentionModel:
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural log probability of each target; 0 where there is none."""
         result = np.zeros(windows.targets.shape, np.float32)
-        for first in range(0, len(result), _WINDOWS_PER_CALL):
-            part = windows.take(slice(first, first + _WINDOWS_PER_CALL))
-            states = self._states(part.inputs)["state"]
-            margins, bounds = self._margins(states, part.targets.ravel())[:2]
-            losses = np.log(1 + np.exp(-np.maximum(margins, -80)))
-            result[first : first + len(part.targets)] = -sum_lists(losses, bounds).reshape(-1, STRIDE)
+        for first in range(0, len(result), _WINDOWS_PER_ROUND):
+            part = windows.take(slice(first, first + _WINDOWS_PER_ROUND))
+            calls = range(0, len(part.inputs), _WINDOWS_PER_CALL)
+            states = [self._states(part.inputs[i : i + _WINDOWS_PER_CALL])["state"] for i in calls]
+            losses = self._losses(np.concatenate(states), part.targets.ravel())
+            result[first : first + len(part.targets)] = -losses.reshape(-1, STRIDE)
         return result
 
     def train(self, windows: Windows, squares: Weights, rate: float = 0.1) -> None:
@@ -177,14 +179,45 @@ class AttentionModel:
         np.exp(np.clip(raw, -_SCORE_LIMIT, _SCORE_LIMIT, out=raw), out=raw)
         raw *= np.exp(w["distance"])[_DISTANCE] * (_DISTANCE >= 0)
         raw[inputs[:, 0] < 0, :, :STRIDE] = 0
-        total = (raw.reshape(-1, 2 * STRIDE) @ np.ones(2 * STRIDE, raw.dtype)).reshape(-1, STRIDE, 1)
-        attended = (raw @ x / total).reshape(-1, WIDTH)
+        ones = np.ones(2 * STRIDE, raw.dtype)
+        total = (raw.reshape(-1, 2 * STRIDE) @ ones).reshape(-1, STRIDE, 1)
+        attended = (raw @ x * (1 / total)).reshape(-1, WIDTH)
         mixed = own + attended @ w["value"]
-        hidden = np.maximum(mixed @ w["up"], 0)
+        hidden = np.clip(mixed @ w["up"], 0, np.inf)
         steps = {"x": x, "own": own, "probe": probe, "raw": raw, "total": total}
         later = {"attended": attended, "mixed": mixed, "hidden": hidden}
         return steps | later | {"state": mixed + hidden @ w["down"]}
 
+    def _losses(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The loss of each target, as ``_margins`` would give it but several times faster.
+
+        States with equal targets share a path, so a block of them is one small matrix product.
+        """
+        counts = np.bincount(targets + 1, minlength=len(self.tree.depths) + 1)
+        order = np.argsort((targets + 1).astype(np.min_scalar_type(len(counts))), kind="stable")
+        ends, n_blocks = np.cumsum(counts)[1:], -(-counts[1:] // _BLOCK)
+        tokens = owners_of(offsets_of(n_blocks))
+        firsts = (ends - counts[1:])[tokens] + ranges(np.zeros_like(n_blocks), n_blocks) * _BLOCK
+
+        losses, depths = np.zeros(len(targets), np.float32), self.tree.depths[tokens]
+        for depth in np.unique(depths):
+            equally_deep = np.flatnonzero(depths == depth)
+            for blocks in np.array_split(equally_deep, -(-len(equally_deep) // _BLOCKS_PER_CALL)):
+                # A token's last block is filled up with repeats of its last state.
+                places = firsts[blocks, None] + np.arange(_BLOCK)
+                rows = order[np.minimum(places, ends[tokens[blocks], None] - 1)]
+                distinct, own = np.unique(tokens[blocks], return_inverse=True)
+                path = self.tree.offsets[distinct, None] + np.arange(depth)
+                nodes, against = self.tree.nodes[path], -self.tree.turns[path][:, None]
+                vectors = self.weights["node"][nodes].transpose(0, 2, 1) * against
+                logits = states.take(rows, axis=0) @ np.ascontiguousarray(vectors)[own]
+                logits += (self.weights["node_bias"][nodes][:, None] * against)[own]
+                np.exp(np.clip(logits, -80, 80, out=logits), out=logits)
+                logits += 1
+                by_node = np.log(logits, out=logits).reshape(-1, depth)
+                losses[rows.ravel()] = by_node @ np.ones(depth, by_node.dtype)
+        return losses
+
     def _margins(self, states: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
         """The logit of the right turn at every node on the targets' paths."""
         depths = np.where(targets >= 0, self.tree.depths[targets], 0)

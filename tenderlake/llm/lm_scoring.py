@@ -44,8 +44,9 @@ from tenderlake.session import checkpoint, checkpoint_measured
 
 _MAX_WORD_BYTES = 64
 _PASSAGE_WORDS = 32
+_PASSAGES_PER_DRAWN = 16
 _SLICE_BYTES = 4 << 20
-_WEIGHTS_PER_BLOCK = 1 << 15
+_WEIGHTS_PER_BLOCK = 1 << 12
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -112,13 +113,14 @@ def fit_scorer(
     """Learn from the ``text`` of ``docs``; a null one is empty, and a repeated one counts again.
 
     All counts cover every word. The gradient pass takes ``training_share`` of the passages, from
-    anywhere in any text, after a warm-up on about ``warm_up_words``. At most ``table_words`` frequent
-    words travel with the tasks, which changes the work but no result. Without any training text, all
-    subwords are equally likely.
+    anywhere in any text, after a warm-up on about ``warm_up_words``. At most ``table_words``
+    frequent words travel with the tasks, which changes the work but no result. Without any training
+    text, all subwords are equally likely.
     """
     texts = whole_texts(docs, uniform("doc_id").alias("draw")).drop("doc_id")
+    partial_counts = texts.mapInArrow(_count_words, "word string, n long")
     counts, totals = checkpoint_measured(
-        texts.mapInArrow(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")),
+        partial_counts.groupBy("word").agg(F.sum("n").alias("n")),
         tokens=F.zeroifnull(F.sum("n")),
         distinct=F.count(F.lit(1)),
         documents=F.zeroifnull(F.sum(F.when(F.col("word") == "", F.col("n")))),
@@ -228,13 +230,17 @@ def _warm_up(
 ) -> Weights:
     """Train on about ``n_words`` words, going over a smaller corpus several times."""
     share = n_words / n_tokens
+    # Only the texts that are drawn from need to be split into words.
+    of_texts = min(1, share * _PASSAGES_PER_DRAWN)
+    drawn_from = texts.where(F.col("draw") < of_texts).withColumn("draw", F.col("draw") / of_texts)
 
     def draw(batches: Batches) -> Batches:
         for batch in slices(batches, _SLICE_BYTES):
-            rows = np.hstack(speller.passages(batch, share))
-            yield pa.record_batch({"ids": list_array(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])})
+            rows = np.hstack(speller.passages(batch, share / of_texts))
+            offsets = np.arange(len(rows) + 1) * rows.shape[1]
+            yield pa.record_batch({"ids": list_array(rows.ravel(), offsets)})
 
-    drawn = texts.mapInArrow(draw, "ids array<int>").toArrow()["ids"].combine_chunks()
+    drawn = drawn_from.mapInArrow(draw, "ids array<int>").toArrow()["ids"].combine_chunks()
     squares = {name: np.ones_like(values) for name, values in model.weights.items()}
     if len(drawn):
         rows = drawn.flatten().to_numpy().reshape(len(drawn), -1)
