@@ -19,13 +19,21 @@ from pyspark.sql import functions as F
 # A task works on this much text at a time, which bounds its memory whatever the Arrow batch size.
 SLICE_BYTES = 2 << 20
 _ROW_BYTES = 64
+# Spark's own limit is 64 MiB, and both the JVM and Python hold several copies of a batch.
+_BATCH_BYTES = 8 << 20
 # Odd 64-bit multipliers: the golden ratio, and the first of the SplitMix64 finaliser.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
 def whole_texts(docs: DataFrame, *others: Column | str) -> DataFrame:
-    """``doc_id``, ``text`` and the given columns only. A null text is empty."""
+    """``doc_id``, ``text`` and the given columns only, for an Arrow task. A null text is empty.
+
+    Lowers the size of Arrow batches in a session that has not chosen one.
+    """
+    settings, batch_bytes = docs.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if settings.get(batch_bytes, None) is None:
+        settings.set(batch_bytes, str(_BATCH_BYTES))
     text = F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *others)
 
@@ -44,10 +52,13 @@ def uniform(*columns: Column | str) -> Column:
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in runs of about ``size`` bytes of ``text``. No text is ever cut."""
     for batch in batches:
-        starts = offsets_of(byte_lengths(batch["text"]) + _ROW_BYTES)[:-1]
-        cuts = [*np.flatnonzero(np.diff(starts // size, prepend=-1)), batch.num_rows]
+        ends = offsets_of(byte_lengths(batch["text"]) + _ROW_BYTES)
+        runs = ends[:-1] * round(ends[-1] / size) // max(ends[-1], 1)
+        cuts = [*np.flatnonzero(np.diff(runs, prepend=-1)), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
+    # The worker lives on, and would otherwise keep its peak while it is idle.
+    pa.default_memory_pool().release_unused()
 
 
 def byte_lengths(texts: pa.Array) -> np.ndarray:
