@@ -249,7 +249,7 @@ def _tiles(members: DataFrame, percent: int) -> DataFrame:
     rarest = F.explode(F.slice("shingles", 1, "n_rarest")).alias("shingle")
     matrix = checkpoint(
         members.select("group", "class_id", "size", rarest)
-        .repartition("group")
+        .repartition("group", "shingle")
         .groupBy("group", "shingle")
         .agg(
             F.collect_list("class_id").alias("ids"),
