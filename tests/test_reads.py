@@ -203,6 +203,11 @@ def test_dashboards_read_only_the_leaves_that_they_use(spark, sample_dir):
 def test_a_filtered_load_parses_each_page_once_without_shuffle_or_python(spark, sample_dir):
     rows = loads.page_notices(read_table(spark, sample_dir, "notice_pages"))
     plan = plan_of(rows.where(F.isnotnull("reason") | loads.DEFAULT_SEARCH.condition()))
-    assert plan.count("parseJson") == 1
+    # The pieces of an oversized page are parsed inside lambdas, behind a test of its size.
+    parsed = [call.partition("end of text")[0] for call in plan.split("parseJson")[1:]]
+    assert sum("lambda" not in text for text in parsed) == 1
+    for line in plan.splitlines():
+        if "parseJson" in line and "lambda" in line:
+            assert "> 8388608" in line.partition("lambda")[0]
     assert "Exchange" not in plan
     assert "Python" not in plan
