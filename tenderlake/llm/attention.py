@@ -11,17 +11,17 @@ overlap by half, and every token is predicted once, from up to ``2 * STRIDE`` to
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from tenderlake.llm.batches import offsets_of, owners_of, ranges, run_starts, sum_lists
+from tenderlake.llm.batches import offsets_of, ranges, run_starts
 
 STRIDE = 8
 WIDTH = 16
 _HIDDEN = 32
 _SCORE_LIMIT = 30
-_WINDOWS_PER_STEP = 128
 # Few enough that all intermediate arrays stay in the processor's cache.
 _WINDOWS_PER_CALL = _BLOCKS_PER_CALL = 512
 _WINDOWS_PER_ROUND = 1 << 15
@@ -42,6 +42,17 @@ class Windows(NamedTuple):
         return Windows(self.inputs[chosen], self.targets[chosen])
 
 
+class _Turns(NamedTuple):
+    """Blocks of states whose targets are equal within a block, and equally deep in all blocks."""
+
+    rows: np.ndarray
+    states: np.ndarray
+    nodes: np.ndarray
+    against: np.ndarray
+    vectors: np.ndarray
+    odds: np.ndarray
+
+
 def windows_of(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[Windows, np.ndarray]:
     """The windows of some texts, and the offsets of each text's windows.
 
@@ -115,54 +126,74 @@ class AttentionModel:
         result = np.zeros(windows.targets.shape, np.float32)
         for first in range(0, len(result), _WINDOWS_PER_ROUND):
             part = windows.take(slice(first, first + _WINDOWS_PER_ROUND))
-            calls = range(0, len(part.inputs), _WINDOWS_PER_CALL)
-            states = [self._states(part.inputs[i : i + _WINDOWS_PER_CALL])["state"] for i in calls]
-            losses = self._losses(np.concatenate(states), part.targets.ravel())
-            result[first : first + len(part.targets)] = -losses.reshape(-1, STRIDE)
+            states = _padded([self._states(inputs)["state"] for inputs in _calls(part.inputs)])
+            losses = np.zeros(len(states), np.float32)
+            for turns in self._turns(states, part.targets.ravel()):
+                by_node = np.log(np.add(turns.odds, 1, out=turns.odds), out=turns.odds)
+                losses[turns.rows.ravel()] = _row_sums(by_node).ravel()
+            result[first : first + len(part.targets)] = -losses[:-1].reshape(-1, STRIDE)
         return result
 
-    def train(self, windows: Windows, squares: Weights, rate: float = 0.1) -> None:
+    def train(self, windows: Windows, squares: Weights, per_step: int, rate: float = 0.1) -> None:
         """One pass of AdaGrad in random order. ``squares`` holds its sums, and is updated too."""
         order = np.random.default_rng(len(windows.inputs)).permutation(len(windows.inputs))
-        for first in range(0, len(order), _WINDOWS_PER_STEP):
-            step = windows.take(order[first : first + _WINDOWS_PER_STEP])
+        for first in range(0, len(order), per_step):
+            step = windows.take(order[first : first + per_step])
             for name, (rows, slope) in self.gradients(step).items():
                 squares[name][rows] += slope**2
                 self.weights[name][rows] -= rate * slope / np.sqrt(squares[name][rows])
 
     def gradients(self, windows: Windows) -> dict[str, tuple]:
         """For each weight: the rows that the windows touch, and the slope of their summed loss."""
-        w, a = self.weights, self._states(windows.inputs)
-        margins, bounds, nodes, turns = self._margins(a["state"], windows.targets.ravel())
-        d_logit = (-turns / (1 + np.exp(np.minimum(margins, 80))))[:, None]
-        d_state = sum_lists(d_logit * w["node"].take(nodes, axis=0), bounds)
-        inputs = np.hstack([a["state"], np.ones_like(a["state"][:, :1])])
-        used, d_node = _sum_by(nodes, d_logit * inputs.take(owners_of(bounds), axis=0))
-
-        d_hidden = d_state @ w["down"].T * (a["hidden"] > 0)
+        passes = [self._states(inputs) for inputs in _calls(windows.inputs)]
+        states = _padded([steps["state"] for steps in passes])
+        d_states, slopes = self._output_slopes(states, windows.targets.ravel())
+        by_call = _calls(d_states.reshape(-1, STRIDE, WIDTH))
+        d_inputs, dense = zip(*map(self._block_slopes, passes, by_call))
+        slopes["embedding"] = _sum_by(windows.inputs.ravel(), d_inputs)
+        return slopes | {name: (slice(None), sum(d[name] for d in dense)) for name in dense[0]}
+
+    def _output_slopes(self, states: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, dict]:
+        """The slope of the loss at each state, and at the nodes on the targets' paths."""
+        d_states = np.zeros_like(states)
+        nodes, d_nodes, d_biases = [targets[:0]], [states[:0]], [states[:0, 0]]
+        for turns in self._turns(states, targets):
+            d_logits = turns.odds / (turns.odds + 1)
+            d_states[turns.rows] = d_logits @ turns.vectors.transpose(0, 2, 1)
+            d_logits *= turns.against
+            is_real = (turns.rows < len(targets)).astype(states.dtype)
+            nodes.append(turns.nodes.ravel())
+            d_nodes.append((d_logits.transpose(0, 2, 1) @ turns.states).reshape(-1, WIDTH))
+            d_biases.append((is_real[:, None] @ d_logits).ravel())
+        nodes = np.concatenate(nodes)
+        used, d_node = _sum_by(nodes, d_nodes)
+        d_bias = np.bincount(nodes, np.concatenate(d_biases))[used]
+        return d_states[:-1], {"node": (used, d_node), "node_bias": (used, d_bias)}
+
+    def _block_slopes(self, a: Weights, d_state: np.ndarray) -> tuple[np.ndarray, Weights]:
+        """Back through the steps of ``_states``: the slopes at its inputs and its own weights."""
+        w, d_state = self.weights, d_state.reshape(-1, WIDTH)
+        d_hidden = d_state @ w["down"].T
+        d_hidden *= a["hidden"] > 0
         d_mixed = d_state + d_hidden @ w["up"].T
         d_attended = (d_mixed @ w["value"].T).reshape(-1, STRIDE, WIDTH)
-        x, shares = a["x"], a["raw"] / a["total"]
-        d_shares = d_attended @ x.transpose(0, 2, 1)
-        d_scores = shares * (d_shares - (d_shares * shares).sum(axis=2, keepdims=True))
-        d_probe = (d_scores @ x).reshape(-1, WIDTH)
+        shares = a["raw"] * (1 / a["total"])
+        d_scores = d_attended @ a["keys"]
+        d_scores -= _row_sums(d_scores * shares)
+        d_scores *= shares
+        d_probe = (d_scores @ a["x"]).reshape(-1, WIDTH)
         d_product = a["own"].T @ d_probe
-        d_x = shares.transpose(0, 2, 1) @ d_attended + d_scores.transpose(0, 2, 1) @ a["probe"]
-        d_x[:, STRIDE:] += (d_mixed + d_probe @ w["key"] @ w["query"].T).reshape(-1, STRIDE, WIDTH)
-        real = windows.inputs >= 0
-        d_distance = np.bincount(_DISTANCE.clip(0).ravel(), d_scores.sum(axis=0).ravel())
-
-        every = slice(None)
-        return {
-            "embedding": _sum_by(windows.inputs[real], d_x[real]),
-            "query": (every, d_product @ w["key"]),
-            "key": (every, d_product.T @ w["query"]),
-            "value": (every, a["attended"].T @ d_mixed),
-            "distance": (every, d_distance),
-            "up": (every, a["mixed"].T @ d_hidden),
-            "down": (every, a["hidden"].T @ d_state),
-            "node": (used, d_node[:, :-1]),
-            "node_bias": (used, d_node[:, -1]),
+        d_x = shares.transpose(0, 2, 1) @ d_attended
+        d_x += d_scores.transpose(0, 2, 1) @ a["probe"]
+        d_own = d_mixed + d_probe @ (w["key"] @ w["query"].T)
+        d_x[:, STRIDE:] += d_own.reshape(-1, STRIDE, WIDTH)
+        return d_x.reshape(-1, WIDTH), {
+            "query": d_product @ w["key"],
+            "key": d_product.T @ w["query"],
+            "value": a["attended"].T @ d_mixed,
+            "distance": np.bincount(_DISTANCE.clip(0).ravel(), d_scores.sum(axis=0).ravel()),
+            "up": a["mixed"].T @ d_hidden,
+            "down": a["hidden"].T @ d_state,
         }
 
     def _states(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
@@ -175,61 +206,75 @@ class AttentionModel:
         x = w["embedding"].take(inputs, axis=0)
         own = x[:, STRIDE:].reshape(-1, WIDTH)
         probe = (own @ (w["query"] @ w["key"].T)).reshape(-1, STRIDE, WIDTH)
-        raw = probe @ x.transpose(0, 2, 1).copy()
+        keys = x.transpose(0, 2, 1).copy()
+        raw = probe @ keys
         np.exp(np.clip(raw, -_SCORE_LIMIT, _SCORE_LIMIT, out=raw), out=raw)
         raw *= np.exp(w["distance"])[_DISTANCE] * (_DISTANCE >= 0)
         raw[inputs[:, 0] < 0, :, :STRIDE] = 0
-        ones = np.ones(2 * STRIDE, raw.dtype)
-        total = (raw.reshape(-1, 2 * STRIDE) @ ones).reshape(-1, STRIDE, 1)
+        total = _row_sums(raw)
         attended = (raw @ x * (1 / total)).reshape(-1, WIDTH)
         mixed = own + attended @ w["value"]
         hidden = np.clip(mixed @ w["up"], 0, np.inf)
-        steps = {"x": x, "own": own, "probe": probe, "raw": raw, "total": total}
+        steps = {"x": x, "keys": keys, "own": own, "probe": probe, "raw": raw, "total": total}
         later = {"attended": attended, "mixed": mixed, "hidden": hidden}
         return steps | later | {"state": mixed + hidden @ w["down"]}
 
-    def _losses(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The loss of each target, as ``_margins`` would give it but several times faster.
+    def _turns(self, states: np.ndarray, targets: np.ndarray) -> Iterator[_Turns]:
+        """The odds of the wrong turn at every node on the targets' paths.
 
         States with equal targets share a path, so a block of them is one small matrix product.
         """
-        counts = np.bincount(targets + 1, minlength=len(self.tree.depths) + 1)
-        order = np.argsort((targets + 1).astype(np.min_scalar_type(len(counts))), kind="stable")
-        ends, n_blocks = np.cumsum(counts)[1:], -(-counts[1:] // _BLOCK)
-        tokens = owners_of(offsets_of(n_blocks))
-        firsts = (ends - counts[1:])[tokens] + ranges(np.zeros_like(n_blocks), n_blocks) * _BLOCK
-
-        losses, depths = np.zeros(len(targets), np.float32), self.tree.depths[tokens]
+        tokens, rows = _blocks_of(targets)
+        depths = self.tree.depths[tokens]
         for depth in np.unique(depths):
             equally_deep = np.flatnonzero(depths == depth)
             for blocks in np.array_split(equally_deep, -(-len(equally_deep) // _BLOCKS_PER_CALL)):
-                # A token's last block is filled up with repeats of its last state.
-                places = firsts[blocks, None] + np.arange(_BLOCK)
-                rows = order[np.minimum(places, ends[tokens[blocks], None] - 1)]
                 distinct, own = np.unique(tokens[blocks], return_inverse=True)
                 path = self.tree.offsets[distinct, None] + np.arange(depth)
-                nodes, against = self.tree.nodes[path], -self.tree.turns[path][:, None]
+                nodes = self.tree.nodes[path]
+                against = -self.tree.turns[path][:, None].astype(states.dtype)
                 vectors = self.weights["node"][nodes].transpose(0, 2, 1) * against
-                logits = states.take(rows, axis=0) @ np.ascontiguousarray(vectors)[own]
-                logits += (self.weights["node_bias"][nodes][:, None] * against)[own]
-                np.exp(np.clip(logits, -80, 80, out=logits), out=logits)
-                logits += 1
-                by_node = np.log(logits, out=logits).reshape(-1, depth)
-                losses[rows.ravel()] = by_node @ np.ones(depth, by_node.dtype)
-        return losses
-
-    def _margins(self, states: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The logit of the right turn at every node on the targets' paths."""
-        depths = np.where(targets >= 0, self.tree.depths[targets], 0)
-        path = ranges(self.tree.offsets[targets], depths)
-        nodes, turns = self.tree.nodes[path], self.tree.turns[path]
-        vectors = self.weights["node"].take(nodes, axis=0)
-        logits = np.einsum("ij,ij->i", vectors, np.repeat(states, depths, axis=0))
-        logits += self.weights["node_bias"][nodes]
-        return logits * turns, offsets_of(depths), nodes, turns
-
-
-def _sum_by(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    return keys[order[starts]], np.add.reduceat(rows.take(order, axis=0), starts, axis=0)
+                vectors = np.ascontiguousarray(vectors)[own]
+                taken = states.take(rows[blocks], axis=0)
+                odds = taken @ vectors
+                odds += (self.weights["node_bias"][nodes][:, None] * against)[own]
+                np.exp(np.clip(odds, -80, 80, out=odds), out=odds)
+                yield _Turns(rows[blocks], taken, nodes[own], against[own], vectors, odds)
+
+
+def _calls(windows: np.ndarray) -> list[np.ndarray]:
+    return np.split(windows, range(_WINDOWS_PER_CALL, len(windows), _WINDOWS_PER_CALL))
+
+
+def _padded(parts: list[np.ndarray]) -> np.ndarray:
+    """The rows of all parts, and then the row of zeros that fills up blocks."""
+    return np.concatenate([*parts, np.zeros((1, WIDTH), parts[0].dtype)])
+
+
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    """Sums over a short last axis, for which a product is much faster than ``sum``."""
+    width = values.shape[-1]
+    return (values.reshape(-1, width) @ np.ones(width, values.dtype)).reshape(*values.shape[:-1], 1)
+
+
+def _blocks_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of equal keys in blocks, and each block's key, in order. The key -1 is left out.
+
+    A key's last block is filled up with ``len(keys)``.
+    """
+    counts = np.bincount(keys + 1, minlength=1)
+    order = np.argsort((keys + 1).astype(np.min_scalar_type(len(counts))), kind="stable")
+    present = np.flatnonzero(counts[1:])
+    n_blocks = -(-counts[present + 1] // _BLOCK)
+    starts = offsets_of(n_blocks) * _BLOCK
+    places = np.full(starts[-1], len(keys))
+    places[ranges(starts[:-1], counts[present + 1])] = order[counts[0] :]
+    return np.repeat(present, n_blocks), places.reshape(-1, _BLOCK)
+
+
+def _sum_by(keys: np.ndarray, parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each key but -1, and the sum of its rows, which come in ``parts``."""
+    keys, places = _blocks_of(keys)
+    rows, starts = _padded(parts), run_starts(keys)
+    by_block = np.ones(_BLOCK, rows.dtype) @ rows.take(places, axis=0)
+    return keys[starts], np.add.reduceat(by_block, starts, axis=0)

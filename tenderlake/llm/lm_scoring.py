@@ -6,8 +6,8 @@ subword ids of each word with a space before it. It is built in three steps:
 1. The words of all training texts are counted. That is the baseline, and the subword counts that
    follow from it give the model its output tree and its starting point.
 2. A short warm-up on a fixed number of words brings the weights to a common region.
-3. Every partition goes on from there with a share of the passages of all its texts, and the changes
-   are averaged. So what the model learns from grows with the corpus.
+3. Every partition goes on from there with one pass over every token of its texts, and the changes
+   are averaged.
 """
 
 from __future__ import annotations
@@ -47,6 +47,8 @@ _PASSAGE_WORDS = 32
 _PASSAGES_PER_DRAWN = 16
 _SLICE_BYTES = 4 << 20
 _WEIGHTS_PER_BLOCK = 1 << 12
+# Windows per step. Small steps learn more from few words; large ones cost far less per token.
+_WARM_UP_STEP, _PASS_STEP = 256, 4096
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -93,7 +95,10 @@ class _Speller:
 
 @dataclass(frozen=True)
 class LanguageScorer:
-    """The trained model and the word counts, which stay a table since they grow with the corpus."""
+    """The trained model and the word counts, which stay a table since they grow with the corpus.
+
+    ``n_trained`` is the number of subwords and ends that the gradient pass has learned to predict.
+    """
 
     model: AttentionModel
     speller: _Speller
@@ -101,21 +106,21 @@ class LanguageScorer:
     n_documents: int
     n_tokens: int
     n_distinct: int
+    n_trained: int
 
 
 def fit_scorer(
     docs: DataFrame,
     tokenizer_file: str,
-    training_share: float = 1 / 32,
     warm_up_words: int = 200_000,
     table_words: int = 250_000,
 ) -> LanguageScorer:
     """Learn from the ``text`` of ``docs``; a null one is empty, and a repeated one counts again.
 
-    All counts cover every word. The gradient pass takes ``training_share`` of the passages, from
-    anywhere in any text, after a warm-up on about ``warm_up_words``. At most ``table_words``
-    frequent words travel with the tasks, which changes the work but no result. Without any training
-    text, all subwords are equally likely.
+    The counts and the gradient pass both cover every token of every text. The pass starts from a
+    warm-up on about ``warm_up_words``. At most ``table_words`` frequent words travel with the
+    tasks, which changes the work but no result. Without any training text, all subwords are equally
+    likely.
     """
     texts = whole_texts(docs, uniform("doc_id").alias("draw")).drop("doc_id")
     partial_counts = texts.mapInArrow(_count_words, "word string, n long")
@@ -130,12 +135,12 @@ def fit_scorer(
     speller = _Speller(BytePairModel(tokenizer_file), frequent.toArrow())
 
     subwords = np.append(_count_subwords(words, speller), totals["documents"])
-    model = AttentionModel(subwords + 0.5)
+    model, n_trained = AttentionModel(subwords + 0.5), 0
     if totals["documents"]:
         squares = _warm_up(model, speller, texts, warm_up_words, totals["tokens"])
-        _train_on_partitions(model, squares, speller, texts, training_share)
+        n_trained = _train_on_partitions(model, squares, speller, texts.select("text"))
     return LanguageScorer(
-        model, speller, counts, totals["documents"], totals["tokens"], totals["distinct"]
+        model, speller, counts, totals["documents"], totals["tokens"], totals["distinct"], n_trained
     )
 
 
@@ -246,14 +251,14 @@ def _warm_up(
         rows = drawn.flatten().to_numpy().reshape(len(drawn), -1)
         windows = Windows(*np.split(rows[np.lexsort(rows.T)], [2 * rows.shape[1] // 3], axis=1))
         for _ in range(min(math.ceil(share), 8)):
-            model.train(windows, squares)
+            model.train(windows, squares, _WARM_UP_STEP)
     return squares
 
 
 def _train_on_partitions(
-    model: AttentionModel, squares: Weights, speller: _Speller, texts: DataFrame, share: float
-) -> None:
-    """Add the mean of the partitions' changes, weighted by how many windows each has seen."""
+    model: AttentionModel, squares: Weights, speller: _Speller, texts: DataFrame
+) -> int:
+    """Add the mean of the partitions' changes, weighted by their targets. Returns those in all."""
 
     def flat(weights: Weights) -> np.ndarray:
         return np.concatenate([values.ravel() for values in weights.values()])
@@ -262,9 +267,10 @@ def _train_on_partitions(
         own, own_squares, seen = copy.copy(model), copy.deepcopy(squares), 0
         own.weights = copy.deepcopy(model.weights)
         for batch in slices(batches, _SLICE_BYTES):
-            windows = speller.passages(batch, share)
-            own.train(windows, own_squares)
-            seen += len(windows.inputs)
+            ids, offsets, _ = speller.spell(split_words(batch["text"]))
+            windows, _ = windows_of(ids, offsets, speller.end_id)
+            own.train(windows, own_squares, _PASS_STEP)
+            seen += np.count_nonzero(windows.targets >= 0)
         # The last slot carries the weight of this partition.
         change = np.append(flat(own.weights) - flat(model.weights), 1) * seen
         slots = np.flatnonzero(change)
@@ -274,7 +280,7 @@ def _train_on_partitions(
             {
                 "block": slots[starts] // _WEIGHTS_PER_BLOCK,
                 "slots": list_array(slots.astype(np.int32), bounds),
-                "change": list_array(change[slots].astype(np.float32), bounds),
+                "change": list_array(change[slots], bounds),
             }
         )
 
@@ -287,7 +293,7 @@ def _train_on_partitions(
         yield pa.record_batch({"slot": first + np.flatnonzero(total), "change": total[total != 0]})
 
     summed = (
-        texts.mapInArrow(train, "block long, slots array<int>, change array<float>")
+        texts.mapInArrow(train, "block long, slots array<int>, change array<double>")
         .groupBy("block")
         .applyInArrow(add_up, "slot long, change double")
         .toArrow()
@@ -297,3 +303,4 @@ def _train_on_partitions(
     parts = np.split(change[:-1] / max(change[-1], 1), np.cumsum(sizes)[:-1])
     for values, part in zip(model.weights.values(), parts):
         values += part.reshape(values.shape).astype(np.float32)
+    return round(change[-1])

@@ -77,7 +77,7 @@ def assert_unigram_scores(found, training, texts):
 
 def test_odd_rows_and_words_outside_the_table(spark, crowded):
     training = [*ODD_TEXTS, *(prose(i, 300) for i in range(20)), prose(0, 300), "x" * 5000]
-    scorer = fit_scorer(documents(spark, training, "draw"), default_tokenizer_file(), 0.5, 4000, 20)
+    scorer = fit_scorer(documents(spark, training, "draw"), default_tokenizer_file(), 4000, 20)
     texts = dict(enumerate([*training, "Unseen WORDS", prose(99, 60_000)])) | {None: "no id"}
     rows = [*texts.items(), (0, None)]
     scored = score_documents(documents(spark, rows, "score", "key", "others"), scorer)
@@ -87,13 +87,35 @@ def test_odd_rows_and_words_outside_the_table(spark, crowded):
 
 def test_word_order_is_learned(spark):
     rhyme = "the cat sat on a mat and then it ran off to bed "
-    scorer = fit_scorer(documents(spark, [rhyme * 20] * 40), default_tokenizer_file(), 0.5)
+    scorer = fit_scorer(documents(spark, [rhyme * 20] * 40), default_tokenizer_file())
     backwards = " ".join(reversed(rhyme.split()))
     found = by_id(score_documents(documents(spark, [rhyme, backwards]), scorer))
     assert found[0].base_score == pytest.approx(found[1].base_score)
     assert found[0].score > found[1].score + 10
 
 
+def test_training_covers_every_token_and_not_only_the_warm_up(spark):
+    rhyme = "the cat sat on a mat and then it ran off to bed "
+    texts = [*ODD_TEXTS, prose(1, 3000) + " " + rhyme * 20_000]
+    docs = documents(spark, texts)
+    scorer = fit_scorer(docs, default_tokenizer_file(), warm_up_words=0)
+    scored = score_documents(docs, scorer).collect()
+    assert scorer.n_trained == sum(row.n_subwords for row in scored)
+    backwards = " ".join(reversed(rhyme.split()))
+    found = by_id(score_documents(documents(spark, [rhyme, backwards]), scorer))
+    assert found[0].score > found[1].score + 10
+
+
+def test_gradients_of_many_windows_are_the_sum_of_their_parts(model):
+    cut = windows(random.Random(2).choices(range(END), k=700 * STRIDE))
+    summed = {name: np.zeros_like(values) for name, values in model.weights.items()}
+    for part in (slice(300), slice(300, None)):
+        for name, (rows, slope) in model.gradients(cut.take(part)).items():
+            summed[name][rows] += slope
+    for name, (rows, slope) in model.gradients(cut).items():
+        assert np.allclose(slope, summed[name][rows]), name
+
+
 def test_empty_tables(spark):
     scorer = fit_scorer(documents(spark, []), default_tokenizer_file())
     assert score_documents(documents(spark, []), scorer).collect() == []
