@@ -70,18 +70,26 @@ def write_archives(
     commits the files, so a retried task changes nothing.
 
     Null html is an empty payload, and a null url an empty one. Payloads are written whole. A
-    repeated row is written again under the same record id. A row without an id is always a
-    response. Other columns are ignored, and an empty table gives an archive without records.
+    repeated row is written again under the same record id; rows that differ, if only in their url,
+    get ids of their own. A row without an id is always a response. Other columns are ignored, and
+    an empty table gives an archive without records.
     """
     rows = pages.select(
         F.col("page_id").cast("long"),
         F.coalesce(F.make_valid_utf8("url"), F.lit("")).alias("url"),
         F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("text"),
-    ).withColumn("digest", F.sha2("text", 256))
+    ).withColumns({"digest": F.sha2("text", 256), "url_hash": F.xxhash64("url")})
     eligible = F.col("page_id").isNotNull() & (F.length("text") >= min_revisit_bytes)
-    digests = checkpoint(rows.where(eligible).select("page_id", "digest").distinct())
-    firsts = digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
-    copies = Lookup(firsts.where("n > 1").drop("n"), ["digest"]).join(digests, "inner")
+    digests = checkpoint(
+        rows.where(eligible).groupBy("page_id", "digest").agg(F.min("url_hash").alias("url_hash"))
+    )
+    firsts = digests.groupBy("digest").agg(
+        F.min("page_id").alias("first"),
+        F.min_by("url_hash", "page_id").alias("first_url_hash"),
+        F.count("*").alias("n"),
+    )
+    repeated = Lookup(firsts.where("n > 1").drop("n"), ["digest"])
+    copies = repeated.join(digests.drop("url_hash"), "inner")
     revisits = Lookup(copies.where("page_id != first"), ["page_id", "digest"])
 
     def serialize(batches: Batches) -> Batches:
@@ -112,7 +120,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     of the problems ``missing_segment``, ``wrong_total_length`` and ``bad_chunking``. A file that
     breaks off ends in a row with the problem ``truncated_file``. Repeated segments count once.
 
-    Only segments are shuffled; whole records are decoded where they lie.
+    Only segments are shuffled; whole records are decoded where they lie. Copies of a segment are
+    merged before the shuffle, so a group is one record however often that was archived.
     """
     files = spark.read.format("binaryFile").load(folder).select("content")
     whole = files.mapInArrow(partial(_scan, segmented=False), _RECORD_DDL)
@@ -120,7 +129,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         partial(_scan, segmented=True), "origin string, number long, head binary, block binary"
     )
     gathered = segments.groupBy("origin").agg(
-        F.sort_array(F.collect_list(F.struct("number", "head", "block"))).alias("segments")
+        F.sort_array(F.collect_set(F.struct("number", "head", "block"))).alias("segments")
     )
     return whole.union(gathered.mapInArrow(_reassemble, _RECORD_DDL))
 
@@ -166,8 +175,8 @@ def index_payloads(records: DataFrame) -> DataFrame:
     )
 
 
-def _record_id(page_id: int | None, digest: str, segment: int = 1) -> str:
-    name = hashlib.sha256(f"{page_id} {digest} {segment}".encode()).digest()
+def _record_id(page_id: int | None, url_hash: int, digest: str, segment: int = 1) -> str:
+    name = hashlib.sha256(f"{page_id} {url_hash} {digest} {segment}".encode()).digest()
     return f"<urn:uuid:{uuid.UUID(bytes=name[:16], version=4)}>"
 
 
@@ -176,13 +185,15 @@ def _records(
     url: str,
     payload: bytes,
     digest: str,
+    url_hash: int,
     first: int | None,
+    first_url_hash: int | None,
     date: str,
     segment_bytes: int,
     chunk_bytes: int,
 ) -> Iterator[bytes]:
     """The records of one page, each without the blank line that ends it."""
-    origin = _record_id(page_id, digest)
+    origin = _record_id(page_id, url_hash, digest)
     common = {"WARC-Date": date, "WARC-Target-URI": url.replace("\r", "%0D").replace("\n", "%0A")}
     fields = {
         "WARC-Type": "response",
@@ -193,7 +204,8 @@ def _records(
         "Content-Type": "application/http; msgtype=response",
     }
     if first is not None:
-        revisit = {"WARC-Profile": _IDENTICAL_PAYLOAD, "WARC-Refers-To": _record_id(first, digest)}
+        response = _record_id(first, first_url_hash, digest)
+        revisit = {"WARC-Profile": _IDENTICAL_PAYLOAD, "WARC-Refers-To": response}
         yield _framed(fields | revisit | {"WARC-Type": "revisit"}, _HTTP_HEAD)
         return
     chunks = (payload[at : at + chunk_bytes] for at in range(0, len(payload), chunk_bytes))
@@ -206,7 +218,7 @@ def _records(
             is_last = at + segment_bytes >= len(block)
             fields = {
                 "WARC-Type": "continuation",
-                "WARC-Record-ID": _record_id(page_id, digest, number),
+                "WARC-Record-ID": _record_id(page_id, url_hash, digest, number),
                 **common,
                 "WARC-Segment-Origin-ID": origin,
                 "WARC-Segment-Total-Length": len(block) if is_last else None,

@@ -73,6 +73,17 @@ def test_segments_are_gathered_across_files_and_verified(spark, tmp_path):
     assert by_id(index_payloads(records), "page_id")[7].problem == "missing_response"
 
 
+def test_segments_of_pages_that_differ_only_in_their_url_stay_apart(spark, tmp_path):
+    html = prose(2, 500)
+    pages = [(None, "a"), (None, "b"), (4, "c"), (4, "d"), (5, "e"), (5, "f")]
+    rows = [(*page, html) for page in pages] + [(None, "a", html)] * 300
+    write_archives(spark.createDataFrame(rows, PAGE), str(tmp_path / "warc"), segment_bytes=301)
+    indexed = index_payloads(read_archives(spark, str(tmp_path / "warc"))).orderBy("url").collect()
+    assert [(row.page_id, row.url) for row in indexed] == pages
+    assert [row.refers_to for row in indexed] == [None, None, None, None, 4, 4]
+    assert {(row.payload_bytes, row.problem) for row in indexed} == {(len(html.encode()), None)}
+
+
 def test_an_empty_table(spark, tmp_path):
     write_archives(spark.createDataFrame([], PAGE), str(tmp_path / "warc"))
     assert index_payloads(read_archives(spark, str(tmp_path / "warc"))).collect() == []
