@@ -13,12 +13,13 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.llm.batches import slices
+from tenderlake.llm.batches import SLICE_BYTES, slices
 from tenderlake.operators.joins import Lookup
 from tenderlake.session import checkpoint
 
@@ -315,7 +316,17 @@ def _decoded(fields: dict[str, str], block: bytes | None, problem: str | None =
 
 
 def _batched(rows: Iterator[tuple], schema: pa.Schema) -> Batches:
-    while chunk := [row for _, row in zip(range(_ROWS_PER_BATCH), rows)]:
+    """Batches that end with the row that fills them, so that long payloads never pile up."""
+
+    def next_chunk() -> Iterator[tuple]:
+        size = 0
+        for row in islice(rows, _ROWS_PER_BATCH):
+            yield row
+            size += sum(len(value) for value in row if isinstance(value, bytes))
+            if size >= SLICE_BYTES:
+                return
+
+    while chunk := list(next_chunk()):
         yield pa.record_batch(list(map(list, zip(*chunk))), schema=schema)
 
 

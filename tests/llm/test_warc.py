@@ -3,8 +3,11 @@
 import gzip
 import hashlib
 
+import pyarrow as pa
+
 from tenderlake.llm import queries, queries_sql
-from tenderlake.llm.warc import index_payloads, read_archives, write_archives
+from tenderlake.llm.batches import SLICE_BYTES
+from tenderlake.llm.warc import _scan, index_payloads, read_archives, write_archives
 from tests.llm.corpus import assert_matches_sql, by_id, prose, with_clashes
 
 PAGE = "page_id long, url string, html string"
@@ -84,6 +87,14 @@ def test_segments_of_pages_that_differ_only_in_their_url_stay_apart(spark, tmp_p
     assert {(row.payload_bytes, row.problem) for row in indexed} == {(len(html.encode()), None)}
 
 
+def test_long_payloads_are_read_in_small_batches():
+    payloads = [bytes([i]) * (SLICE_BYTES // 2) for i in range(7)]
+    content = b"".join(record(b"HTTP/1.1 200 OK\r\n\r\n" + p, Type="response") for p in payloads)
+    batches = list(_scan(iter([pa.record_batch({"content": [content]})]), segmented=False))
+    assert [batch.num_rows for batch in batches] == [2, 2, 2, 1]
+    assert pa.Table.from_batches(batches)["payload"].to_pylist() == payloads
+
+
 def test_an_empty_table(spark, tmp_path):
     write_archives(spark.createDataFrame([], PAGE), str(tmp_path / "warc"))
     assert index_payloads(read_archives(spark, str(tmp_path / "warc"))).collect() == []
