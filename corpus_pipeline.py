@@ -20,7 +20,7 @@ from tenderlake.llm.subwords import default_tokenizer_file
 from tenderlake.operators.joins import Lookup
 from tenderlake.session import build_session, scratch_path
 
-MIN_LANGUAGE_SHARE = 0.6
+MIN_LANGUAGE_CONFIDENCE = 0.6
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -30,16 +30,17 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents in which no language has ``MIN_LANGUAGE_SHARE`` of the words.
+    """Drop the documents whose words cannot be placed with ``MIN_LANGUAGE_CONFIDENCE``.
 
-    That includes null texts and texts without a letter. The model learns from the documents that
-    have a ``lang``; if none has, there is nothing to judge by and only those texts go.
+    That includes texts in an unknown script, null texts and texts without a letter. A text that
+    switches between known languages stays. The model learns from the documents that have a
+    ``lang``; if none has, there is nothing to judge by and only texts without a letter go.
     """
     model = language_id.fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
     found = language_id.identify_languages(docs, model)
-    return _without(docs, found.where(F.col("score") < MIN_LANGUAGE_SHARE))
+    return _without(docs, found.where(F.col("confidence") < MIN_LANGUAGE_CONFIDENCE))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -43,6 +43,13 @@ _RUN_WORDS, _RUNS_PER_SEQUENCE, _SEQUENCES_PER_BATCH = 12, 4, 128
 class LanguageModel:
     languages: list[str]
     crf: WordCrf
+    letters: str
+
+    def can_read(self, words: pa.Array) -> np.ndarray:
+        """Whether each word has a letter that occurred in training."""
+        if not self.letters:
+            return np.zeros(len(words), bool)
+        return pc.match_substring_regex(words, f"[{self.letters}]").to_numpy(zero_copy_only=False)
 
 
 def fit_languages(
@@ -77,16 +84,18 @@ def fit_languages(
 def identify_languages(
     docs: DataFrame, model: LanguageModel, word_labels: bool = False
 ) -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` and ``n_switches`` for each row.
+    """``doc_id``, ``lang_pred``, ``score``, ``n_switches`` and ``confidence`` for each row.
 
     ``lang_pred`` has the highest probability summed over the words, with ties going to the first in
     the alphabet, and ``score`` is its share of the words. ``n_switches`` counts the changes of
-    language between neighbours. With ``word_labels``, ``word_langs`` lists the language of every
-    word that has a letter.
-
-    A text that is null or has no letter gets ``und`` and the score 0, as does every text if the
-    model knows no language. Texts are labelled whole. Every row gives one row, also a repeated one
-    or one without an id; other columns are ignored, and an empty table gives no rows.
+    language between neighbours. ``confidence`` is the mean probability of each word's own language,
+    so it stays high where known languages alternate; a word whose letters never occurred in
+    training counts as 0. With ``word_labels``, ``word_langs`` lists the language of every word that
+    has a letter.
+
+    A text that is null or has no letter gets ``und`` and zeros, as does every text if the model
+    knows no language. Texts are labelled whole. Every row gives one row, also a repeated one or one
+    without an id; other columns are ignored, and an empty table gives no rows.
     """
     names = pa.array([*model.languages, UNDETERMINED])
 
@@ -100,6 +109,8 @@ def identify_languages(
                 posterior = np.zeros((0, 1))
             totals, labels = sum_lists(posterior, words.offsets, np.float64), posterior.argmax(1)
             lengths = np.diff(words.offsets)
+            sure = posterior[np.arange(len(labels)), labels].clip(max=1)
+            sure *= model.can_read(words.vocabulary)[words.codes]
             switches = np.diff(labels, prepend=0) != 0
             switches[words.offsets[:-1][lengths > 0]] = False
             columns = {
@@ -107,12 +118,13 @@ def identify_languages(
                 "lang_pred": names.take(np.where(lengths, totals.argmax(1), len(names) - 1)),
                 "score": np.minimum(totals.max(1) / np.maximum(lengths, 1), 1),
                 "n_switches": sum_lists(switches, words.offsets, np.int64),
+                "confidence": sum_lists(sure, words.offsets, np.float64) / np.maximum(lengths, 1),
             }
             if word_labels:
                 columns["word_langs"] = list_array(names.take(labels), words.offsets)
             yield pa.record_batch(columns)
 
-    schema = "doc_id long, lang_pred string, score double, n_switches long"
+    schema = "doc_id long, lang_pred string, score double, n_switches long, confidence double"
     if word_labels:
         schema += ", word_langs array<string>"
     return whole_texts(docs).mapInArrow(identify, schema)
@@ -152,7 +164,8 @@ def _train(texts: pa.Array, langs: list[str], epochs: int) -> LanguageModel:
         batches = list(_spliced(words, labels))
         # A small sample is gone through more often, to take as many steps as the weights need.
         crf.fit(batches, max(epochs, -(-40 // len(batches))))
-    return LanguageModel(languages, crf)
+    letters = sorted(set("".join(words.vocabulary.to_pylist())))
+    return LanguageModel(languages, crf, "".join(letters))
 
 
 def _spliced(words: Words, labels: np.ndarray) -> Iterator[tuple]:

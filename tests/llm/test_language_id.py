@@ -47,6 +47,16 @@ def test_words_of_switched_text_are_labelled_by_their_context(spark, model):
     assert (row.lang_pred, row.n_switches) == ("aa", 1) and 0.6 < row.score < 0.8
 
 
+def test_confidence_tells_a_change_of_language_from_an_unknown_script(spark, model):
+    first, second = prose(92, 40, SYLLABLES["aa"]), prose(93, 40, SYLLABLES["bb"])
+    unknown = prose(94, 40, "κα λο θη ψυ ξε")
+    texts = [f"{first} {second}", unknown, f"{first} {unknown}", None, "12 !?"]
+    found = by_id(identify_languages(documents(spark, texts, "confidence"), model))
+    assert found[0].score == pytest.approx(0.5, abs=0.05) and 0.9 < found[0].confidence <= 1
+    assert found[2].confidence == pytest.approx(0.5, abs=0.05)
+    assert [found[i].confidence for i in (1, 3, 4)] == [0, 0, 0]
+
+
 def test_odd_rows(spark, model):
     late = f"{prose(1, 30_000, SYLLABLES['aa'])} {prose(2, 70_000, SYLLABLES['bb'])}"
     rows = [*enumerate([None, "", "12 !? 😀", "日本語", "x" * 50_000, late]), (0, None), (None, "miso")]
@@ -61,7 +71,8 @@ def test_odd_rows(spark, model):
 def test_empty_tables(spark, model):
     assert identify_languages(documents(spark, []), model).collect() == []
     nothing = fit_languages(labelled(spark, []))
-    assert identify_languages(documents(spark, ["text"]), nothing).collect() == [(0, "und", 0.0, 0)]
+    found = identify_languages(documents(spark, ["text"]), nothing)
+    assert found.collect() == [(0, "und", 0.0, 0, 0.0)]
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):

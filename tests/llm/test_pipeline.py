@@ -9,6 +9,7 @@ from tests.llm.corpus import documents, prose, with_clashes
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 OTHER = "zhö wrin gux ёл pfä"
+UNKNOWN = "κα λο θη ψυ ξε"
 
 
 @pytest.fixture
@@ -21,18 +22,16 @@ def data_dir(spark, tmp_path):
 def test_each_stage_takes_effect_and_clean_documents_stay(spark, data_dir, tmp_path):
     clean = [(i, prose(i, 80), "aa") for i in range(15)]
     clean += [(i, prose(i, 80, OTHER), "bb") for i in range(15, 30)]
-    clean += [(30, prose(30, 40_000), None)]
+    clean += [(30, prose(30, 40_000), None), (31, f"{prose(31, 50)} {prose(31, 50, OTHER)}", None)]
     planted = {
-        "language_id": [
-            (40, None, "aa"), (41, "", None), (42, f"{prose(42, 50)} {prose(42, 50, OTHER)}", None)
-        ],
+        "language_id": [(40, None, "aa"), (41, "", None), (42, prose(42, 100, UNKNOWN), None)],
         "near_duplicates": [(50, prose(1, 80), "aa"), (51, f"{prose(2, 80)} mi", "aa")],
         "decontamination": [(60, f"{prose(60, 300)} {prose(900, 25)}", "aa")],
     }
     private = (70, f"{prose(70, 60)} me@example.org", "aa")
     rows = [*clean, clean[3], private, (None, prose(80, 50), "aa"), *sum(planted.values(), [])]
     docs = spark.createDataFrame([(*row, None, None) for row in rows], DOCUMENT).coalesce(2)
-    docs = with_clashes(docs, "score", "component_id", "item_id", "_spans", "ids", "count")
+    docs = with_clashes(docs, "confidence", "component_id", "item_id", "_spans", "ids", "count")
 
     left = {row[0] for row in rows} - {None}
     for name, stage in corpus_pipeline.STAGES[:-1]:
