@@ -80,7 +80,7 @@ def test_copies_of_one_seed_make_no_pattern(spark):
     assert by_id(find_personal_data(documents(spark, texts)))[50].spans == []
 
 
-def test_masking_keeps_all_rows_and_other_columns(spark):
+def test_masking_keeps_all_rows_and_other_columns(spark, tmp_path):
     rows = [
         (1, "é a@b.co, +4111111111111111 or +49 340000000000009."),
         (2, None),
@@ -89,7 +89,9 @@ def test_masking_keeps_all_rows_and_other_columns(spark):
         (3, "other text 10.0.0.1"),
         (None, "+340000000000009!"),
     ]
-    docs = documents(spark, rows, "_spans", "_original", "row", "_id")
+    # Rows handed over from Python would put that word into the plan themselves.
+    documents(spark, rows, "_spans", "_original", "row", "_id").write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
     masked = mask_personal_data(docs)
     assert masked.dtypes == docs.dtypes
     assert sorted((row.doc_id or 0, row.text or "", row._spans) for row in masked.collect()) == [
