@@ -11,7 +11,7 @@ language, that mark toxic texts, and they fit the curve.
 from __future__ import annotations
 
 import unicodedata
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -132,13 +132,12 @@ def fit_lexicon(
     labels: DataFrame,
     start: Lexicon = Lexicon(),
     max_examples: int = 20_000,
-    max_terms: int = 5000,
 ) -> Lexicon:
     """Extend ``start`` from the documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
-    The fit uses at most ``max_examples`` labelled rows, chosen by a hash of their ids, and keeps at
-    most ``max_terms`` terms. Null labels are ignored, and copies of a text count once. Unless both
-    classes occur, ``start`` is returned as it is.
+    The fit uses at most ``max_examples`` labelled rows, chosen by a hash of their ids, and weighs
+    every term that leans to toxic in them. Null labels are ignored, and copies of a text count
+    once. Unless both classes occur, ``start`` is returned as it is.
     """
     known = labels.where(F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int"))
     share = max_examples / max(known.count(), 1)
@@ -153,8 +152,8 @@ def fit_lexicon(
     )
     if not classes["toxic"] or not classes["clean"]:
         return start
-    candidates = _candidates(examples, classes["toxic"], classes["clean"], max_terms)
-    lexicon = replace(start, terms=_uncovered(examples, candidates) | dict(start.terms))
+    candidates = _candidates(examples, classes["toxic"], classes["clean"])
+    lexicon = replace(start, terms=_uncovered(candidates) | dict(start.terms))
     points = _measure(examples, "toxic", lexicon).select("density", "toxic").toArrow()
     intercept, slope = _logistic(np.log(points["density"]), points["toxic"].to_numpy(), start)
     return replace(lexicon, intercept=intercept, slope=slope)
@@ -187,66 +186,59 @@ def _terms_of(words: list[str]) -> set[str]:
     return distinct.union(*({w[:n] + "*" for w in distinct if len(w) >= n} for n in _STEM_LENGTHS))
 
 
-def _candidates(examples: DataFrame, n_toxic: int, n_clean: int, at_most: int) -> list[tuple]:
-    """``(term, toxic, clean)`` document counts of the terms that lean to toxic, strongest first."""
+def _candidates(examples: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
+    """Every ``term`` that leans to toxic, strongest first.
+
+    ``holders`` are the toxic documents that have it, and ``clean`` counts the others.
+    """
 
     def count(batches: Batches) -> Batches:
         fold = Folder()
         for batch in slices(batches):
-            counters = {0: Counter(), 1: Counter()}
-            for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                counters[int(toxic == 1)].update(_terms_of(fold(text)))
-            for toxic, counter in counters.items():
-                n = np.fromiter(counter.values(), np.int64, len(counter))
-                terms = pa.array(list(counter), pa.string())
-                yield pa.record_batch({"term": terms, "toxic": n * toxic, "clean": n * (1 - toxic)})
-
-    toxic, clean, base = F.col("toxic"), F.col("clean"), n_toxic / (n_toxic + n_clean)
+            holders, clean = defaultdict(list), Counter()
+            for row in batch.to_pylist():
+                terms = _terms_of(fold(row["text"]))
+                if row["toxic"] == 1:
+                    for term in terms:
+                        holders[term].append(row["doc_id"])
+                else:
+                    clean.update(terms)
+            terms = list(holders.keys() | clean.keys())
+            yield pa.record_batch(
+                {
+                    "term": pa.array(terms, pa.string()),
+                    "holders": pa.array([holders.get(t, ()) for t in terms], pa.list_(pa.int64())),
+                    "clean": pa.array([clean[t] for t in terms], pa.int64()),
+                }
+            )
+
+    toxic, clean, base = F.size("holders"), F.col("clean"), n_toxic / (n_toxic + n_clean)
     share = toxic / (toxic + clean)
     # The log of how much likelier the counts are at their own toxic share than at the general one.
     evidence = toxic * F.log(share / base) + F.zeroifnull(clean * F.log((1 - share) / (1 - base)))
-    return [
-        tuple(row)
-        for row in examples.mapInArrow(count, "term string, toxic long, clean long")
+    return (
+        examples.mapInArrow(count, "term string, holders array<long>, clean long")
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .agg(F.flatten(F.collect_list("holders")).alias("holders"), F.sum("clean").alias("clean"))
         .where((toxic >= _MIN_DOCUMENTS) & (evidence >= _MIN_EVIDENCE))
         .where(share >= base + (1 - base) / 3)
         .orderBy(evidence.desc(), F.col("term").endswith("*"), F.length("term").desc(), "term")
-        .limit(at_most)
-        .collect()
-    ]
+    )
 
 
-def _uncovered(examples: DataFrame, candidates: list[tuple]) -> dict[str, float]:
+def _uncovered(candidates: DataFrame) -> dict[str, float]:
     """The weights of the candidates that explain toxic documents which stronger ones do not.
 
     A document counts half as much with each term that it has already. This drops the ordinary words
-    of a toxic text that was labelled in several versions, and stems that add nothing to a word.
+    of a toxic text that was labelled in several versions, and stems that add nothing to a word. It
+    also leaves fewer terms than there are toxic documents, however many candidates there are; these
+    are read one partition at a time.
     """
-    wanted = {term for term, _, _ in candidates}
-
-    def occurrences(batches: Batches) -> Batches:
-        fold = Folder()
-        for batch in slices(batches):
-            terms = [sorted(_terms_of(fold(text)) & wanted) for text in batch["text"].to_pylist()]
-            yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "terms": pa.array(terms, pa.list_(pa.string()))}
-            )
-
-    holders = dict(
-        examples.where("toxic = 1")
-        .mapInArrow(occurrences, "doc_id long, terms array<string>")
-        .select("doc_id", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(F.collect_list("doc_id"))
-        .collect()
-    )
     covered, weights, taken = Counter(), {}, set()
-    for term, toxic, clean in candidates:
-        docs = frozenset(holders[term])
+    for term, holders, clean in candidates.toLocalIterator(prefetchPartitions=True):
+        docs = frozenset(holders)
         if docs not in taken and sum(0.5 ** covered[doc] for doc in docs) >= _MIN_NEW_DOCUMENTS:
-            weights[term] = toxic / (toxic + clean + 1)
+            weights[term] = len(holders) / (len(holders) + clean + 1)
             covered.update(docs)
             taken.add(docs)
     return weights

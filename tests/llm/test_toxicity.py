@@ -48,6 +48,21 @@ def test_labels_teach_words_and_stems(spark):
     assert found[0].score > 0.7 and found[1].score < 0.1
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_rarer_words(spark):
+    long = prose(1, 12_000, "ba ce di fo gu ha je ki lu mo ny po qua ri sy tu vo wa xe zi")
+    family = [f"{long} idiot {prose(i, 3)}" for i in range(20)]
+    rude = [f"{prose(i, 60)} grobnak" for i in range(20, 26)]
+    texts = [*family, *rude, *(prose(i, 60) for i in range(100, 300))]
+    labels = [(i, int(i < 26)) for i in range(len(texts))]
+    lexicon = fit_lexicon(
+        documents(spark, texts), spark.createDataFrame(labels, "doc_id long, toxic int")
+    )
+    assert "grobnak" in lexicon.terms and len(lexicon.terms) < len(Lexicon().terms) + 26
+    unseen = [f"{prose(500, 60)} grobnak", prose(501, 60)]
+    found = by_id(score_toxicity(documents(spark, unseen), lexicon))
+    assert found[0].score > 0.7 and found[1].score < 0.1
+
+
 def test_without_labels_or_rows(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert fit_lexicon(documents(spark, ["a"]), none) == Lexicon()
