@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.llm.batches import (
+    Words,
     offsets_of,
     owners_of,
     ranges,
@@ -55,10 +56,10 @@ def find_contamination(
     Documents are scanned where they lie, without a shuffle. The benchmark (``item_id``, ``text``)
     is measured and sent to the tasks in shards of about ``shard_bytes``, with one scan for each.
 
-    A null or blank text matches nothing. An item of fewer than ``shingle_words`` words matches only
-    a document of just those words. Texts are used whole. A repeated document is reported as often
-    as it is given, a repeated item once. Null ids are passed through, other columns are ignored,
-    and an empty table gives no rows.
+    A null or blank text matches nothing. An item of fewer than ``shingle_words`` words is one
+    shingle, and matches every document that has those words in a row. Texts are used whole. A
+    repeated document is reported as often as it is given, a repeated item once. Null ids are passed
+    through, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must lie in (0, 1], not {threshold}")
@@ -68,18 +69,36 @@ def find_contamination(
 
     def scan(shard: int) -> DataFrame:
         chosen = items.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards)) == shard)
-        index = _ItemIndex(chosen.distinct().toArrow(), shingle_words, threshold, miss_rate)
-        matches = whole_texts(docs).mapInArrow(index.search, _MATCHES)
+        indexes = _index_items(chosen.distinct().toArrow(), shingle_words, threshold, miss_rate)
+        matches = whole_texts(docs).mapInArrow(partial(_search, indexes), _MATCHES)
         return checkpoint(matches) if n_shards > 1 else matches
 
     matches = reduce(DataFrame.union, map(scan, range(n_shards)))
     return matches.withColumn("containment", F.col("n_shared") / F.col("n_item_shingles"))
 
 
-def _folded_shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
+def _folded_words(texts: pa.Array) -> Words:
     words = split_words(texts)
     bare = pc.replace_substring_regex(words.vocabulary, r"[^\pL\pN]+", "")
-    return shingles_of(words.respelled(pc.utf8_lower(bare)), n)
+    return words.respelled(pc.utf8_lower(bare))
+
+
+def _index_items(items: pa.Table, n: int, threshold: float, miss_rate: float) -> list[_ItemIndex]:
+    """An index for the items of ``n`` words or more, and one for each smaller number of words."""
+    lengths = np.minimum(np.diff(_folded_words(items["text"].combine_chunks()).offsets), n)
+    return [
+        _ItemIndex(items.filter(lengths == length), int(length), threshold, miss_rate)
+        for length in np.unique(lengths[lengths > 0])
+    ]
+
+
+def _search(
+    indexes: list[_ItemIndex], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches):
+        words = _folded_words(batch["text"])
+        for index in indexes:
+            yield from index.search(batch["doc_id"], words)
 
 
 def _windows(shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
@@ -96,6 +115,8 @@ class _Partition:
         smallest = int(np.diff(index.offsets)[items].min())
         self.least_overlap = index.threshold * smallest
         n_hashes = math.ceil(math.log(miss_rate, 1 - self.least_overlap / (smallest + width)))
+        # An item of one shingle equals the window that holds it, so any one function finds it.
+        n_hashes = n_hashes if width > 1 else 1
         self.multipliers = np.random.default_rng(width).integers(1 << 32, size=n_hashes) | 1
 
         windows = _windows(index.shingles, index.offsets[items], index.offsets[items + 1], width)
@@ -127,12 +148,12 @@ class _Partition:
 
 
 class _ItemIndex:
-    """One shard of the benchmark: the items' shingle sets, and a partition for each size."""
+    """Some items' sets of ``n``-word shingles, and a partition for each size."""
 
     def __init__(self, items: pa.Table, n: int, threshold: float, miss_rate: float):
         self.n, self.threshold = n, threshold
         self.ids = items["doc_id"].combine_chunks()
-        shingles, offsets = _folded_shingles(items["text"].combine_chunks(), n)
+        shingles, offsets = shingles_of(_folded_words(items["text"].combine_chunks()), n)
         sets = [sorted_set(shingles[start:end]) for start, end in zip(offsets, offsets[1:])]
         sizes = np.array([len(each) for each in sets], np.int64)
         self.shingles, self.offsets = np.concatenate([shingles[:0], *sets]), offsets_of(sizes)
@@ -142,21 +163,20 @@ class _ItemIndex:
             for width in np.unique(widths[widths > 0])
         ]
 
-    def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            shingles, offsets = _folded_shingles(batch["text"], self.n)
-            for partition in self.partitions:
-                pairs = partition.candidates(shingles, offsets)
-                texts, items = pairs >> 32, pairs & 0xFFFFFFFF
-                sizes = np.diff(self.offsets)[items]
-                shared = self._count_shared(shingles, offsets, texts, items)
-                matches = {
-                    "doc_id": batch["doc_id"].take(texts),
-                    "item_id": self.ids.take(items),
-                    "n_item_shingles": sizes,
-                    "n_shared": shared,
-                }
-                yield pa.record_batch(matches).filter(shared / sizes >= self.threshold)
+    def search(self, doc_ids: pa.Array, words: Words) -> Iterator[pa.RecordBatch]:
+        shingles, offsets = shingles_of(words, self.n)
+        for partition in self.partitions:
+            pairs = partition.candidates(shingles, offsets)
+            texts, items = pairs >> 32, pairs & 0xFFFFFFFF
+            sizes = np.diff(self.offsets)[items]
+            shared = self._count_shared(shingles, offsets, texts, items)
+            matches = {
+                "doc_id": doc_ids.take(texts),
+                "item_id": self.ids.take(items),
+                "n_item_shingles": sizes,
+                "n_shared": shared,
+            }
+            yield pa.record_batch(matches).filter(shared / sizes >= self.threshold)
 
     def _count_shared(
         self, shingles: np.ndarray, offsets: np.ndarray, texts: np.ndarray, items: np.ndarray

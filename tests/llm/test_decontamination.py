@@ -8,19 +8,27 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, sample, words_of
 from tests.support import plan_of
 
 
-def shingles(text):
-    words = [w for word in words_of(text) if (w := "".join(filter(str.isalnum, word)).lower())]
-    return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, bool(words)))}
+def folded(text):
+    return [w for word in words_of(text) if (w := "".join(filter(str.isalnum, word)).lower())]
+
+
+def shingles(words, n):
+    return {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}
 
 
 def brute_force(texts, items):
-    wanted = {item: own for item, text in items.items() if (own := shingles(text))}
-    return sorted(
-        (doc, item, len(own), len(own & held))
-        for doc, held in ((doc, shingles(text)) for doc, text in texts.items())
-        for item, own in wanted.items()
-        if len(own & held) >= 0.75 * len(own)
-    )
+    lengths = {item: n for item, text in items.items() if (n := min(len(folded(text)), 5))}
+    wanted = {item: shingles(folded(items[item]), n) for item, n in lengths.items()}
+    found = []
+    for doc, text in texts.items():
+        words = folded(text)
+        held = set().union(*(shingles(words, n) for n in set(lengths.values())))
+        found += [
+            (doc, item, len(own), len(own & held))
+            for item, own in wanted.items()
+            if len(own & held) >= 0.75 * len(own)
+        ]
+    return sorted(found)
 
 
 def benchmark(spark, items):
@@ -44,6 +52,23 @@ def test_matches_equal_brute_force(spark, shard_bytes):
     assert 30 < len(expected) < 140 and "Exchange" not in plan_of(found)
 
 
+def test_short_items_are_found_inside_documents(spark):
+    items = ["Zebra", "red fox", "old grey owl", "two big brown bears", prose(1, 20), "?!"]
+    texts = [
+        f"{prose(2, 50)} ZEBRA, {prose(3, 50)} zebra",
+        f"Red - fox! {prose(4, 50)} old grey owl",
+        f"{items[4]} two big brown bears {prose(5, 50)}",
+        "red fox",
+        "zebras, fox red, old grey old owl, two big brown",
+        "bears red",
+        "fox",
+    ]
+    found = find_contamination(documents(spark, texts), benchmark(spark, items))
+    assert sorted(row[:4] for row in found.collect()) == [
+        (0, 0, 1, 1), (1, 1, 1, 1), (1, 2, 1, 1), (2, 3, 1, 1), (2, 4, 16, 16), (3, 1, 1, 1)
+    ]
+
+
 def test_repeated_rows_and_empty_tables(spark):
     text = prose(1, 20)
     docs = documents(spark, [(1, text), (1, text), (None, text)])
