@@ -3,11 +3,12 @@
 A parsed value does not always survive being written again: a 43-digit integer is rounded, and
 ``1e400`` becomes the string ``"Infinity"``. The patterns here only find where values begin and end,
 and leave it to the parser to say whether these are valid. They follow ``MAX_DEPTH`` levels of
-nesting; each function says what it does beyond that.
+nesting. In a deeper text, a running count of the brackets tells which ones to hide from them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -20,36 +21,96 @@ MAX_DEPTH = 32
 # Every loop is possessive, so a search takes linear time and no stack however long the text is.
 _S = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NESTED = reduce(
-    lambda inner,
-    _: rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{inner})*+[\]}}]',
-    range(MAX_DEPTH),
-    "(?!)",
+_PLAIN = rf'[^"\[\]{{}}]++|{_STRING}'
+_SHALLOW = reduce(
+    lambda inner, _: rf"[\[{{](?:{_PLAIN}|{inner})*+[\]}}]", range(MAX_DEPTH - 1), "(?!)"
 )
+_NESTED = rf"[\[{{](?:{_PLAIN}|{_SHALLOW})*+[\]}}]"
 _VALUE = rf'(?:{_STRING}|{_NESTED}|[^ \t\r\n,"\[\]{{}}]++)'
 _MEMBER = rf"(?:\A{_S}\{{|\G(?!\A),){_S}({_STRING}){_S}:{_S}({_VALUE}){_S}"
+# Up to the next bracket of a value that is not shallow, or else to the end.
+_PIECE = rf"(?:{_PLAIN}|{_SHALLOW})*+(?:[\[\]{{}}]|(?s:.*+))"
+# Control characters stand in for hidden brackets, since valid JSON has none of them.
+_BRACKETS, _HIDDEN = "[]{}", "\x01\x02\x03\x04"
 
 
 def _object_of(member: str) -> str:
     return rf"\A{_S}\{{(?:{_S}(?:{member}){_S},?)*+{_S}\}}{_S}\z"
 
 
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed only once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _swapped(text: Column, old: str, new: str) -> Column:
+    """``text`` with each character of ``old`` replaced by its partner in ``new``."""
+    for before, after in zip(old, new):
+        text = F.replace(text, F.lit(before), F.lit(after))
+    return text
+
+
+def _is_shallow(text: Column) -> Column:
+    return text.rlike(rf"\A(?:{_PLAIN}|{_NESTED})*+\z")
+
+
+def _flattened(text: Column) -> Column:
+    """``text`` without deep nesting; its own brackets and those of its direct parts stay.
+
+    Each piece ends in one bracket. If ``k`` of the ``i`` pieces before it end in the same kind, it
+    lies at depth ``2k - i`` (opening) or ``i - 2k`` (closing), so no sum has to be carried along.
+    """
+
+    def numbered(piece: Column, i: Column) -> Column:
+        opens = F.endswith(piece, F.lit("[")) | F.endswith(piece, F.lit("{"))
+        return F.struct(i.alias("i"), piece.alias("text"), opens.alias("opens"))
+
+    def hidden(piece: Column, k: Column) -> Column:
+        outside = F.when(piece["opens"], 2 * k - piece["i"]).otherwise(piece["i"] - 2 * k - 1)
+        shown = F.when(outside >= 2, _swapped(piece["text"], _BRACKETS, _HIDDEN))
+        return F.struct(piece["i"].alias("i"), shown.otherwise(piece["text"]).alias("text"))
+
+    def joined(pieces: Column) -> Column:
+        opening = F.transform(F.filter(pieces, lambda piece: piece["opens"]), hidden)
+        closing = F.transform(F.filter(pieces, lambda piece: ~piece["opens"]), hidden)
+        return F.array_join(F.sort_array(F.concat(opening, closing))["text"], "")
+
+    # A stand-in that was there already makes the text invalid, and must not become a bracket.
+    guarded = F.regexp_replace(text, f"[{_HIDDEN}]", "\x05")
+    return _given(F.transform(F.regexp_extract_all(guarded, F.lit(_PIECE), 0), numbered), joined)
+
+
+def _restored(text: Column) -> Column:
+    return _swapped(text, _HIDDEN, _BRACKETS)
+
+
 def is_array_text(text: Column) -> Column:
-    """Whether brackets and commas are those of one array; false if it is nested too deeply."""
-    return text.rlike(rf"\A{_S}\[{_S}(?:{_VALUE}{_S}(?:,{_S}{_VALUE}{_S})*+)?\]{_S}\z")
+    """Whether brackets and commas are those of one array."""
+    array = rf"\A{_S}\[{_S}(?:{_VALUE}{_S}(?:,{_S}{_VALUE}{_S})*+)?\]{_S}\z"
+    return text.rlike(array) | _flattened(text).rlike(array)
 
 
 def element_texts(array: Column) -> Column:
-    """The text of each element, up to the first that is nested too deeply."""
-    element = rf"(?:\A{_S}\[|\G(?!\A),){_S}({_VALUE}){_S}"
-    return F.regexp_extract_all(array, F.lit(element), 1)
+    """The text of each element."""
+    element = F.lit(rf"(?:\A{_S}\[|\G(?!\A),){_S}({_VALUE}){_S}")
+
+    def split(text: Column) -> Column:
+        deep = F.transform(F.regexp_extract_all(_flattened(text), element, 1), _restored)
+        return F.when(_is_shallow(text), F.regexp_extract_all(text, element, 1)).otherwise(deep)
+
+    return _given(array, split)
 
 
 def member_text(text: Column, name: str) -> Column:
-    """The text of the last member with a name of ASCII letters; null if absent or too deep."""
+    """The text of the last member with a name of ASCII letters; null if absent."""
     spelled = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
     member = rf'"{spelled}"{_S}:{_S}({_VALUE})|{_STRING}{_S}:{_S}{_VALUE}'
-    return F.nullif(F.regexp_extract(text, _object_of(member), 1), F.lit(""))
+
+    def find(within: Column) -> Column:
+        found = F.regexp_extract(within, _object_of(member), 1)
+        return _given(found, lambda value: F.when(value != "", value))
+
+    return F.coalesce(find(text), F.when(~_is_shallow(text), _restored(find(_flattened(text)))))
 
 
 def member_texts(text: Column) -> Column:

@@ -232,6 +232,30 @@ def test_a_payload_beyond_the_size_of_a_variant_is_loaded_whole(spark, table):
     }
 
 
+def test_a_deep_record_and_its_neighbours_keep_their_own_text(spark, table):
+    exact = '{ "n": 1234567890123456789012345678901234567890123 }'
+    deep = ['{"a": [1e400, "]\\"{", ' * n + "{}" + "] }" * n for n in (15, 16, 17, 400)]
+    records = [exact, *deep, exact]
+    array = f"[{' , '.join(records)}]"
+    payloads = [array, f'{{"data":{array}}}', f'{{"x":{deep[-1]},"data":{array},"y":{deep[-1]}}}']
+    pages = [page(n, [], payload=text) for n, text in enumerate(payloads)]
+    assert loads.load_raw(frame(spark, "notice_pages", pages), table) == {"rows": 18, "rejects": 0}
+    stored = sorted(table.read().select("page_id", "pos", "record_json").collect())
+    assert [row.record_json for row in stored] == records * 3
+
+
+def test_a_deep_record_does_not_spoil_a_payload_beyond_the_size_of_a_variant(spark):
+    record = F.concat(F.lit('{"objetoCompra":"'), F.repeat(F.lit("x"), 1 << 20), F.lit('"},'))
+    deep = '{"objetoCompra":"deep","a":' + "[" * 50 + "%s" + "]" * 50 + "}]}"
+    ending = F.when(F.col("id") == 0, deep % "").otherwise(deep % "\x01\x02")
+    payload = F.concat(F.lit('{"data":['), F.repeat(record, 130 - F.col("id") * 120), ending)
+    pages = spark.range(2).select(F.col("id").alias("page_id"), payload.alias("payload"))
+    rows = loads.page_notices(pages).groupBy("page_id", "reason", F.length("objetoCompra")).count()
+    assert {tuple(row) for row in rows.collect()} == {
+        (0, None, 1 << 20, 130), (0, None, 4, 1), (1, "bad_json", None, 1)
+    }
+
+
 def test_refused_pages_keep_their_text_and_verdict(spark, table):
     pages = [page(1, [NOTICE]), page(2, []), page(3, [], payload="<html>")]
     extraction.check_pages(frame(spark, "notice_pages", pages), table)
