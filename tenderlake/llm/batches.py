@@ -49,10 +49,12 @@ def uniform(*columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 52)) / float(1 << 52)
 
 
-def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in runs of about ``size`` bytes of ``text``. No text is ever cut."""
+def slices(
+    batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in runs of about ``size`` bytes of ``column``. No value is ever cut."""
     for batch in batches:
-        ends = offsets_of(byte_lengths(batch["text"]) + _ROW_BYTES)
+        ends = offsets_of(byte_lengths(batch[column]) + _ROW_BYTES)
         runs = ends[:-1] * round(ends[-1] / size) // max(ends[-1], 1)
         cuts = [*np.flatnonzero(np.diff(runs, prepend=-1)), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
@@ -154,9 +156,9 @@ class Words(NamedTuple):
         return self._replace(vocabulary=vocabulary).where(byte_lengths(vocabulary) > 0)
 
 
-def split_words(texts: pa.Array) -> Words:
-    """The runs between ASCII white space, with A to Z in lower case."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+def split_words(texts: pa.Array, keep_case: bool = False) -> Words:
+    """The runs between ASCII white space, with A to Z in lower case unless ``keep_case``."""
+    pieces = pc.ascii_split_whitespace(texts if keep_case else pc.ascii_lower(texts))
     encoded = pieces.flatten().dictionary_encode()
     offsets = pieces.offsets.to_numpy().astype(np.int64)
     words = Words(encoded.dictionary, encoded.indices.to_numpy(), offsets)
