@@ -12,12 +12,15 @@ from tenderlake.llm import (
     language_id,
     lm_scoring,
     pii,
+    simhash,
+    token_alignment,
     toxicity,
     url_filter,
     vector_search,
     warc,
 )
 from tenderlake.llm.batches import in_fold
+from tenderlake.llm.pieces import default_piece_file
 from tenderlake.llm.subwords import default_tokenizer_file
 from tenderlake.session import scratch_path
 
@@ -121,5 +124,25 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_filter.judge_urls(pages, reputation, URL_RULES)
 
 
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how its byte-level tokens and its pieces line up, and how usual that is."""
+    docs = read(spark, data_dir, "documents")
+    aligned = token_alignment.align_texts(docs, default_tokenizer_file(), default_piece_file())
+    support = token_alignment.weigh_links(aligned, token_alignment.count_pairs(aligned))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    groups = token_alignment.spell_groups(aligned).withColumn("groups_sha256", digest)
+    per_text = groups.join(support.hint("merge"), "text_key").select(
+        *token_alignment.TEXT, *token_alignment.SIZES, "n_best", "count_sum", "groups_sha256"
+    )
+    return token_alignment.per_document(docs, per_text)
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its fingerprint, and its component of fingerprints within four bits."""
+    fingerprints = simhash.fingerprint_documents(read(spark, data_dir, "documents"))
+    in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return simhash.group_fingerprints(fingerprints).withColumn("fingerprint", in_hex)
+
+
 def _marked(results: DataFrame, held_out: Column) -> DataFrame:
     return results.select("doc_id", held_out.alias("held_out"), *results.columns[1:])

@@ -45,18 +45,19 @@ def _byte_alphabet() -> dict[str, int]:
 class BytePairModel:
     """The vocabulary and merges of a byte-level BPE file of the tokenizers library.
 
-    The file is read once, where the job is planned; the model travels with the tasks.
+    The file is read once, where the job is planned; the model travels with the tasks. Without
+    ``special_tokens``, their strings inside a text are ordinary text.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, special_tokens: bool = True):
         with open(tokenizer_file, encoding="utf-8") as file:
             spec = json.load(file)
         split = spec.get("pre_tokenizer") or {}
         if split.get("type") != "ByteLevel" or split["add_prefix_space"] or spec.get("normalizer"):
             raise ValueError(f"{tokenizer_file} is no plain byte-level BPE")
         ids, alphabet = spec["model"]["vocab"], _byte_alphabet()
-        self.special = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
-        added = {i: text for text, i in self.special.items()}
+        added = {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
+        self.special = {text: i for i, text in added.items()} if special_tokens else {}
         spelled = {i: bytes(map(alphabet.get, t)) for t, i in ids.items() if i not in added} | added
         self.size = max(spelled) + 1
         self.spellings = pa.array([spelled.get(i, b"") for i in range(self.size)], pa.binary())
