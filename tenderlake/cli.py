@@ -13,16 +13,27 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlake import schemas
-from tenderlake.operators.filters import NoticeSearch, read_documents
-from tenderlake.plans import changes, extraction, loads, merges, nightly, publishing, upload_changes
+from tenderlake.operators.filters import NoticeSearch
+from tenderlake.operators.paging import ROW_NO
+from tenderlake.plans import (
+    changes,
+    collection,
+    date_search,
+    extraction,
+    journal,
+    loads,
+    merges,
+    nightly,
+    publishing,
+    upload_changes,
+)
 from tenderlake.plans import universities as directory
 from tenderlake.plans import uploads as bulk
-from tenderlake.plans.collection import insert_notices
 from tenderlake.session import build_session
 from tenderlake.sources.files import read_notice_pages, read_universities
 from tenderlake.sources.http import Service
 from tenderlake.sources.landed import read_collection
-from tenderlake.sources.table import Table
+from tenderlake.sources.table import Table, retrying
 
 Job = Callable[[SparkSession, Namespace], object]
 
@@ -39,10 +50,13 @@ _ARGUMENTS = {
     "store": {"help": "the uploaded collections"},
     "collection": {"help": "the stored notices"},
     "target": {"help": "table to write; created if absent"},
+    "dated": {"help": "the notices by publication month"},
+    "db_name": {"help": "database that the uploads named"},
+    "collection_name": {"help": "collection that the uploads named"},
     "quarantine": {"help": "table for what cannot be loaded"},
     "folder": {"help": "new folder to write"},
-    "database": {"help": "catalog database; created if absent"},
-    "table": {"help": "catalog table; created if absent"},
+    "database": {"help": "catalog database, created if absent; or a JDBC URL"},
+    "table": {"help": "relational table; created if absent"},
     "run": {"help": "name of this night; give it again to resume"},
     "countries": {"nargs": "+", "help": "English names of countries"},
     "run_id": {"type": int, "help": "number under which the search is landed"},
@@ -58,11 +72,15 @@ _ARGUMENTS = {
     "--page": {"type": int, "default": 1},
     "--last-page": {"type": int, "help": "default: the same as --page"},
     "--size": {"type": int, "default": loads.DEFAULT_PAGE_SIZE, "help": "records per page"},
-    "--increment": {"type": int, "default": 1_000_000, "help": "pages per commit"},
+    "--increment": {"type": int, "default": 1_000_000, "help": "pages or requests per commit"},
     "--connections": {"type": int, "default": Service.connections},
     "--keep-errors": {"action": "store_true", "help": "land failed attempts instead of failing"},
     "--where": {"type": json.loads, "metavar": "JSON", "help": "dotted paths and their values"},
     "--limit": {"type": int, "default": 0, "help": "0 means all"},
+    "--after": {"type": json.loads, "metavar": "JSON", "help": "the 'last' of the page before"},
+    "--watch": {"nargs": "+", "default": journal.WATCHED, "help": "fields that the journal shows"},
+    "--since": {"type": int, "default": 0, "help": "the last version that was read before"},
+    "--buckets": {"type": int, "default": 1, "help": "at least this many"},
 }
 _JOBS: dict[str, tuple[Job, Sequence[str]]] = {}
 
@@ -97,8 +115,11 @@ def _requests(spark: SparkSession, given: Namespace) -> tuple[DataFrame, DataFra
 
 
 def _collection(spark: SparkSession, given: Namespace) -> Table:
-    adopted = read_collection(spark, given.adopt, schemas.STORED_NOTICES) if given.adopt else None
-    return Table(spark, given.collection, adopted)
+    """Adopted data is copied into buckets at once, so that later commands need not name it."""
+    if given.adopt and not Table(spark, given.collection).latest():
+        adopted = read_collection(spark, given.adopt, schemas.STORED_NOTICES)
+        collection.by_key(Table(spark, given.collection, adopted)).fold()
+    return Table(spark, given.collection)
 
 
 @_job(*_SERVICE, "run_id", "target", *_SEARCH, "--page", "--last-page", "--size")
@@ -176,14 +197,49 @@ def change_uploads(spark: SparkSession, given: Namespace) -> object:
 @_job("pages", "collection", "--as-files", "--adopt")
 def insert(spark: SparkSession, given: Namespace) -> object:
     """Append every landed record to the collection, without a check for duplicates."""
-    return insert_notices(_collection(spark, given), _pages(spark, given))
+    return collection.insert_notices(_collection(spark, given), _pages(spark, given))
 
 
 @_job("collection", "target", "--where", "--limit")
 def find(spark: SparkSession, given: Namespace) -> object:
     """Write the documents that match a filter to a table."""
-    found = read_documents(read_collection(spark, given.collection), given.where, given.limit)
-    return Table(spark, given.target).replace(found)
+    stored = Table(spark, given.collection)
+    if not stored.latest():
+        stored = Table(spark, given.collection, read_collection(spark, given.collection))
+    return Table(spark, given.target).replace(collection.find(stored, given.where, given.limit))
+
+
+@_job("store", "db_name", "collection_name", "target", "--where", "--limit")
+def find_uploaded(spark: SparkSession, given: Namespace) -> object:
+    """Write the documents of an uploaded collection that match a filter to a table."""
+    named = Table(spark, given.store), given.db_name, given.collection_name
+    found = bulk.find_uploaded(*named, given.where, given.limit)
+    return Table(spark, given.target).replace(found.drop(schemas.MEMBERS))
+
+
+@_job("collection", "dated")
+def date_stored(spark: SparkSession, given: Namespace) -> object:
+    """Append the stored notices to the table by publication month."""
+    stored = read_collection(spark, given.collection, schemas.STORED_NOTICES)
+    return date_search.append_stored(stored, Table(spark, given.dated))
+
+
+@_job("pages", "dated", "--as-files")
+def date_landed(spark: SparkSession, given: Namespace) -> object:
+    """Append every landed record to the table by publication month."""
+    return date_search.append_landed(_pages(spark, given), Table(spark, given.dated))
+
+
+@_job("dated", "target", *_SEARCH, "--page", "--size", "--after")
+def search(spark: SparkSession, given: Namespace) -> object:
+    """Write one page of a date search to a table: by its number, or after a given row."""
+    asked, target = (Table(spark, given.dated), _search(given)), Table(spark, given.target)
+    if given.after:
+        n_rows = target.replace(date_search.next_page(*asked, given.after, given.size))
+    else:
+        n_rows = target.replace(date_search.search_page(*asked, given.page, given.size))
+    last = target.read().select(ROW_NO, *date_search.ORDER).orderBy(ROW_NO, ascending=False).first()
+    return {"rows": n_rows, "last": last and last.asDict()}
 
 
 @_job("patches", "collection", "--adopt")
@@ -206,6 +262,28 @@ def replay(spark: SparkSession, given: Namespace) -> object:
     return changes.apply_change_log(_collection(spark, given), *_requests(spark, given))
 
 
+@_job("pages", "patches", "deletions", "collection", "--as-files", "--adopt", "--increment", "--watch")
+def apply_events(spark: SparkSession, given: Namespace) -> object:
+    """Apply inserts, updates and deletions by their time, and keep a journal of every change."""
+    events = _pages(spark, given), *_requests(spark, given)
+    stored = _collection(spark, given)
+    return journal.apply_events(stored, *events, given.increment, watched=given.watch)
+
+
+@_job("collection", "target", "--since")
+def read_journal(spark: SparkSession, given: Namespace) -> object:
+    """Write the changes since a version to a table, and print the version that they reach."""
+    stored = Table(spark, given.collection).pinned()
+    n_rows = Table(spark, given.target).replace(journal.read_journal(stored, given.since))
+    return {"rows": n_rows, "version": stored.next_number() - 1}
+
+
+@_job("collection", "--adopt", "--buckets")
+def fold(spark: SparkSession, given: Namespace) -> object:
+    """Fold all changes into the collection's buckets, so that reads open fewer files."""
+    return collection.by_key(_collection(spark, given)).fold(given.buckets)
+
+
 @_job("pages", "collection", "--as-files", "--adopt")
 def merge(spark: SparkSession, given: Namespace) -> object:
     """Merge landed pages into the collection by business key."""
@@ -233,6 +311,9 @@ def export(spark: SparkSession, given: Namespace) -> object:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tenderlake", description=__doc__)
+    parser.add_argument(
+        "--retries", type=int, default=0, help="start over this often if another job wrote first"
+    )
     jobs = parser.add_subparsers(required=True, metavar="job")
     for name, (run, arguments) in _JOBS.items():
         job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -246,5 +327,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     given = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tenderlake").setLevel(logging.INFO)
-    report = given.job(SparkSession.getActiveSession() or build_session(), given)
+    spark = SparkSession.getActiveSession() or build_session()
+    report = retrying(lambda: given.job(spark, given), given.retries)
     print(json.dumps({"rows": report} if isinstance(report, int) else report))

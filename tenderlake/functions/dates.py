@@ -41,3 +41,8 @@ def prefix_between(text: Column, first_day: str, last_day: str) -> Column:
     """
     beyond = last_day[:-1] + chr(ord(last_day[-1]) + 1)
     return (text >= first_day) & (text < beyond)
+
+
+def microseconds(column: str) -> Column:
+    """A time without a zone as a whole number, which the session's zone does not change."""
+    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {column})")

@@ -13,21 +13,24 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-
-from tenderlake.functions import json_values as J
+from pyspark.sql.types import StructType
 
 MAX_DEPTH = 32
+# Well within what the parser takes: 1,000 levels, numbers of 1,000 digits and names of 50,000.
+_PARSED_DEPTH, _PARSED_DIGITS, _PARSED_NAME = 500, 320, 10_000
 
 # Every loop is possessive, so a search takes linear time and no stack however long the text is.
 _S = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
 _PLAIN = rf'[^"\[\]{{}}]++|{_STRING}'
 _SHALLOW = reduce(
     lambda inner, _: rf"[\[{{](?:{_PLAIN}|{inner})*+[\]}}]", range(MAX_DEPTH - 1), "(?!)"
 )
 _NESTED = rf"[\[{{](?:{_PLAIN}|{_SHALLOW})*+[\]}}]"
 _VALUE = rf'(?:{_STRING}|{_NESTED}|[^ \t\r\n,"\[\]{{}}]++)'
-_MEMBER = rf"(?:\A{_S}\{{|\G(?!\A),){_S}({_STRING}){_S}:{_S}({_VALUE}){_S}"
+_PAIR = rf"{_STRING}{_S}:{_S}{_VALUE}"
+_NEXT_MEMBER = rf"(?:\A{_S}\{{|\G(?!\A),){_S}"
 # Up to the next bracket of a value that is not shallow, or else to the end.
 _PIECE = rf"(?:{_PLAIN}|{_SHALLOW})*+(?:[\[\]{{}}]|(?s:.*+))"
 # Control characters stand in for hidden brackets, since valid JSON has none of them.
@@ -38,50 +41,101 @@ def _object_of(member: str) -> str:
     return rf"\A{_S}\{{(?:{_S}(?:{member}){_S},?)*+{_S}\}}{_S}\z"
 
 
-def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed only once."""
     return F.transform(F.array(value), use)[0]
 
 
-def _swapped(text: Column, old: str, new: str) -> Column:
-    """``text`` with each character of ``old`` replaced by its partner in ``new``."""
-    for before, after in zip(old, new):
-        text = F.replace(text, F.lit(before), F.lit(after))
-    return text
+def _sql(body: str, text: Column) -> Column:
+    """An SQL expression over ``text``. Nested functions are much cheaper to build in this way."""
+    return F.call_function("transform", F.array(text), F.expr(f"text -> {body}"))[0]
 
 
-def _is_shallow(text: Column) -> Column:
-    return text.rlike(rf"\A(?:{_PLAIN}|{_NESTED})*+\z")
+def _swapped(text: str, old: str, new: str) -> str:
+    """SQL for ``text`` with each character of ``old`` replaced by its partner in ``new``."""
+    return reduce(lambda inner, pair: "replace({}, '{}', '{}')".format(inner, *pair), zip(old, new), text)
 
 
-def _flattened(text: Column) -> Column:
-    """``text`` without deep nesting; its own brackets and those of its direct parts stay.
+def _rearranged(opening: str, closing: str) -> str:
+    """SQL that cuts a deep text into pieces, and joins what two expressions make of each.
 
-    Each piece ends in one bracket. If ``k`` of the ``i`` pieces before it end in the same kind, it
-    lies at depth ``2k - i`` (opening) or ``i - 2k`` (closing), so no sum has to be carried along.
+    They see a ``piece`` with its number ``i`` and ``text``, and give an array of ``(level, i,
+    text)``, by which the result is ordered. Each piece ends in one bracket. If ``k`` of those before
+    it end in the same kind, ``{depth}`` is ``2k - i`` (opening) or ``i - 2k - 1`` brackets around
+    that one, so no sum has to be carried along.
     """
+    opens = "(endswith(piece.text, '[') OR endswith(piece.text, '{'))"
+    return f"""array_join(sort_array(flatten(transform(
+        array(transform(
+            regexp_extract_all(text, r'{_PIECE}', 0),
+            (found, i) -> named_struct('i', i, 'text', found))),
+        pieces -> concat(
+            transform(filter(pieces, piece -> {opens}),
+                (piece, k) -> {opening.replace("{depth}", "(2 * k - piece.i)")}),
+            transform(filter(pieces, piece -> NOT {opens}),
+                (piece, k) -> {closing.replace("{depth}", "(piece.i - 2 * k - 1)")}))
+    )[0])).text, '')"""
 
-    def numbered(piece: Column, i: Column) -> Column:
-        opens = F.endswith(piece, F.lit("[")) | F.endswith(piece, F.lit("{"))
-        return F.struct(i.alias("i"), piece.alias("text"), opens.alias("opens"))
 
-    def hidden(piece: Column, k: Column) -> Column:
-        outside = F.when(piece["opens"], 2 * k - piece["i"]).otherwise(piece["i"] - 2 * k - 1)
-        shown = F.when(outside >= 2, _swapped(piece["text"], _BRACKETS, _HIDDEN))
-        return F.struct(piece["i"].alias("i"), shown.otherwise(piece["text"]).alias("text"))
+def _placed(level: str, text: str) -> str:
+    return f"named_struct('level', {level}, 'i', piece.i, 'text', {text})"
 
-    def joined(pieces: Column) -> Column:
-        opening = F.transform(F.filter(pieces, lambda piece: piece["opens"]), hidden)
-        closing = F.transform(F.filter(pieces, lambda piece: ~piece["opens"]), hidden)
-        return F.array_join(F.sort_array(F.concat(opening, closing))["text"], "")
 
+def _is_shallow(text: Column) -> Column:
+    unopened = F.replace(F.replace(text, F.lit("[")), F.lit("{"))
+    has_few_brackets = F.octet_length(text) - F.octet_length(unopened) <= MAX_DEPTH
+    return has_few_brackets | text.rlike(rf"\A(?:{_PLAIN}|{_NESTED})*+\z")
+
+
+def _flattened(text: Column) -> Column:
+    """``text`` without deep nesting; its own brackets and those of its direct parts stay."""
+    shown = f"IF({{depth}} >= 2, {_swapped('piece.text', _BRACKETS, _HIDDEN)}, piece.text)"
+    in_place = f"array({_placed('0', shown)})"
     # A stand-in that was there already makes the text invalid, and must not become a bracket.
-    guarded = F.regexp_replace(text, f"[{_HIDDEN}]", "\x05")
-    return _given(F.transform(F.regexp_extract_all(guarded, F.lit(_PIECE), 0), numbered), joined)
+    return _sql(_rearranged(in_place, in_place), F.regexp_replace(text, f"[{_HIDDEN}]", "\x05"))
 
 
 def _restored(text: Column) -> Column:
-    return _swapped(text, _HIDDEN, _BRACKETS)
+    return _sql(_swapped("text", _HIDDEN, _BRACKETS), text)
+
+
+def _matches(text: Column, pattern: str) -> Column:
+    """The first group of every match of a pattern that is made of values, at any depth."""
+
+    def find(own: Column) -> Column:
+        shallow = F.regexp_extract_all(own, F.lit(pattern), 1)
+        deep = F.transform(F.regexp_extract_all(_flattened(own), F.lit(pattern), 1), _restored)
+        return F.when(_is_shallow(own), shallow).otherwise(deep)
+
+    return given(text, find)
+
+
+def within_limits(text: Column, after: str = "") -> Column:
+    """A list of values that the parser takes exactly if ``text`` is valid, whatever its limits.
+
+    The first stands for ``text``, with very long names and runs of digits cut short, and ``[]`` in
+    the place of very deep values. Then come ``after`` and those deep values, level by level.
+    """
+    long_name = rf'("{_CHARACTER}{{{_PARSED_NAME}}}+){_CHARACTER}++(")(?={_S}:)'
+    long_number = rf"([0-9]{{{_PARSED_DIGITS}}})[0-9]++"
+    short = F.regexp_replace(text, f"{long_name}|({_STRING}?)|{long_number}", "$1$2$3$4")
+
+    outer = _placed("{depth}", "concat(left(piece.text, length(piece.text) - 1), '[]')")
+    inner = _placed("{depth} + 1", "concat(',', right(piece.text, 1))")
+    whole = _placed(str(_PARSED_DEPTH), "piece.text")
+    opening = f"IF({{depth}} < {_PARSED_DEPTH}, array({whole}), array({outer}, {inner}))"
+    # Only the last piece is empty.
+    ending = f"IF(piece.text = '', '{after}', piece.text)"
+    closing = _placed(f"greatest({{depth}} + 1, {_PARSED_DEPTH})", ending)
+    return _sql(_rearranged(opening, f"array({closing})"), short)
+
+
+def is_valid(value: Column) -> Column:
+    """Whether the text of one element is valid. It is read as a stream, so may have any size."""
+    # The streaming parser would let control characters and single quotes pass.
+    is_strict = value.rlike(rf"""\A(?:[^"']++|"(?:[ !#-\[\]-~]++|{_CHARACTER})*+")*+\z""")
+    listed = F.concat(F.lit("["), within_limits(value), F.lit("]"))
+    return is_strict & F.json_array_length(listed).isNotNull()
 
 
 def is_array_text(text: Column) -> Column:
@@ -92,45 +146,56 @@ def is_array_text(text: Column) -> Column:
 
 def element_texts(array: Column) -> Column:
     """The text of each element."""
-    element = F.lit(rf"(?:\A{_S}\[|\G(?!\A),){_S}({_VALUE}){_S}")
+    return _matches(array, rf"(?:\A{_S}\[|\G(?!\A),){_S}({_VALUE}){_S}")
 
-    def split(text: Column) -> Column:
-        deep = F.transform(F.regexp_extract_all(_flattened(text), element, 1), _restored)
-        return F.when(_is_shallow(text), F.regexp_extract_all(text, element, 1)).otherwise(deep)
 
-    return _given(array, split)
+def _named(*names: str) -> str:
+    """A pattern for the names, which are ASCII letters, however they are escaped."""
+    spelled = ("".join(rf"(?:{c}|\\u(?i:{ord(c):04x}))" for c in name) for name in names)
+    return rf'"(?:{"|".join(names)}|(?=[^"\\]*+\\)(?:{"|".join(spelled)}))"'
 
 
 def member_text(text: Column, name: str) -> Column:
     """The text of the last member with a name of ASCII letters; null if absent."""
-    spelled = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
-    member = rf'"{spelled}"{_S}:{_S}({_VALUE})|{_STRING}{_S}:{_S}{_VALUE}'
+    member = rf"{_named(name)}{_S}:{_S}({_VALUE})|{_STRING}{_S}:{_S}{_VALUE}"
 
     def find(within: Column) -> Column:
         found = F.regexp_extract(within, _object_of(member), 1)
-        return _given(found, lambda value: F.when(value != "", value))
+        return given(found, lambda value: F.when(value != "", value))
 
     return F.coalesce(find(text), F.when(~_is_shallow(text), _restored(find(_flattened(text)))))
 
 
 def member_texts(text: Column) -> Column:
-    """``name`` and ``text`` of each member of a valid value, in order; none unless it is an object.
-
-    Members of an object that is nested too deeply are parsed and written again.
-    """
+    """``name`` and ``text`` of each member of a valid value, in order; only an object has any."""
 
-    def pair(name: Column, value: Column) -> Column:
+    def apart(member: Column) -> Column:
+        name = F.parse_json(F.regexp_extract(member, rf"\A{_STRING}", 0)).cast("string")
+        value = F.regexp_extract(member, rf"\A{_STRING}{_S}:{_S}((?s:.*+))", 1)
         return F.struct(name.alias("name"), value.alias("text"))
 
-    names, values = (F.regexp_extract_all(text, F.lit(_MEMBER), group) for group in (1, 2))
-    own = F.zip_with(
-        names, values, lambda name, value: pair(F.parse_json(name).cast("string"), value)
-    )
-    parsed = F.transform(
-        F.map_entries(J.members_or_none(J.parse_strict(text))),
-        lambda entry: pair(entry["key"], F.coalesce(F.to_json(entry["value"]), F.lit("null"))),
-    )
-    return F.when(text.rlike(_object_of(rf"{_STRING}{_S}:{_S}{_VALUE}")), own).otherwise(parsed)
+    members = _matches(F.coalesce(text, F.lit("")), rf"{_NEXT_MEMBER}({_PAIR}){_S}")
+    return F.transform(members, apart)
+
+
+def other_members(text: Column, schema: StructType) -> Column:
+    """An object of those members of a valid object that ``schema`` has no place for.
+
+    Unknown members of a known nested object are kept under that object's name.
+    """
+    nested = {f.name: f.dataType for f in schema if isinstance(f.dataType, StructType)}
+    leaves = rf"{_named(*(name for name in schema.names if name not in nested))}{_S}:{_S}{_VALUE}"
+
+    def written(members: Column) -> Column:
+        starts = {name: rf"\A{_named(name)}{_S}:" for name in nested}
+        parts = [F.filter(members, lambda member: ~member.rlike("|".join([*starts.values(), r"\A\z"])))]
+        for name, start in starts.items():
+            last = F.try_element_at(F.filter(members, lambda member: member.rlike(start)), F.lit(-1))
+            inner = other_members(F.regexp_replace(last, start, ""), nested[name])
+            parts.append(F.array_remove(F.array(F.concat(F.lit(f'"{name}":'), inner)), f'"{name}":{{}}'))
+        return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
+
+    return given(_matches(text, rf"{_NEXT_MEMBER}(?:{leaves}|({_PAIR})){_S}"), written)
 
 
 def set_member(text: Column, steps: Column, new_text: Column) -> Column:

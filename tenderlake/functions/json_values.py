@@ -23,9 +23,13 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from tenderlake.functions import json_text
+
 # Spark's parser stops after the first value and ignores what follows. Text is therefore parsed as
 # the first element of an array, and counts only if this marker arrives as the second.
 _END_MARKER = "end of text 5d1c8e0b74a2"
+# No shorter text reaches a limit of the parser, and the most that one variant holds.
+_LEAST_LIMIT_BYTES, _VARIANT_BYTES = 1000, 128 << 20
 
 # The first two letters of a variant's type name tell its JSON type.
 _NUMBER_PREFIXES = ("BI", "DE", "DO")
@@ -36,7 +40,15 @@ _JSON_TYPES |= dict.fromkeys(_NUMBER_PREFIXES, "number")
 def _parse_with_marker(text: Column | str, spark: SparkSession) -> Column:
     # JSON allows a member name to repeat, and the last value counts. Spark refuses that by default.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
+    text = F.col(text) if isinstance(text, str) else text
+
+    def parse(*parts: Column) -> Column:
+        return F.try_parse_json(F.concat(F.lit("["), *parts, F.lit("]")))
+
+    marker = f',"{_END_MARKER}"'
+    may_exceed_limits = F.octet_length(text).between(_LEAST_LIMIT_BYTES, _VARIANT_BYTES)
+    second_try = F.when(may_exceed_limits, parse(json_text.within_limits(text, marker)))
+    return F.coalesce(parse(text, F.lit(marker)), second_try)
 
 
 def _before_marker(pair: Column | str) -> Column:
@@ -47,9 +59,10 @@ def _before_marker(pair: Column | str) -> Column:
 def parse_strict(text: Column | str) -> Column:
     """The value of a text that is exactly one valid JSON value, else null.
 
+    A valid text that exceeds a limit of the parser is read as ``json_text.within_limits`` gives it.
     Use ``with_json`` for a whole table: it parses each text only once.
     """
-    return _before_marker(_parse_with_marker(text, SparkSession.active()))
+    return json_text.given(_parse_with_marker(text, SparkSession.active()), _before_marker)
 
 
 def with_once(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -205,20 +218,6 @@ def has_misfit(value: Column, schema: StructType) -> Column:
     return F.exists(F.array(F.try_variant_get(value, "$", f"struct<{shape}>")), check)
 
 
-def other_members(value: Column | str, schema: StructType) -> Column:
-    """The members of an object that ``schema`` has no place for, as a map.
-
-    Unknown members of a known nested object are kept under that object's name.
-    """
-    parts = [F.map_filter(as_members(value), lambda name, _: ~name.isin(schema.names))]
-    for field in schema:
-        if isinstance(field.dataType, StructType):
-            nested = other_members(member(value, field.name), field.dataType)
-            entry = F.create_map(F.lit(field.name), F.to_variant_object(nested))
-            parts.append(F.when(F.size(nested) > 0, entry).otherwise(_no_members()))
-    return F.map_concat(*parts)
-
-
 def _no_members() -> Column:
     return F.expr("CAST(map() AS map<string,variant>)")
 

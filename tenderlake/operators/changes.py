@@ -8,6 +8,7 @@ unique id, so a key with many copies or many requests never piles up in one task
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,19 @@ def _numbered_copies(documents: DataFrame, requests: DataFrame, key: str) -> Dat
     return scan_groups(copies, [NOTICE_KEY], [DOC_ID], running={"_copy": F.lit(1)})
 
 
-def _with_patch_outcome(matched: DataFrame) -> DataFrame:
+def copies_in_reach(patches: DataFrame | None, deletions: DataFrame | None) -> DataFrame:
+    """Each requested key, and how many of its first copies the requests can reach at most."""
+    logs = [
+        requests.select(NOTICE_KEY, F.lit(takes).alias("takes"))
+        for takes, requests in enumerate([patches, deletions])
+        if requests is not None
+    ]
+    n = F.sum("takes") + 1 - F.min("takes")
+    return reduce(DataFrame.union, logs).dropna().groupBy(NOTICE_KEY).agg(n.alias("n"))
+
+
+def with_patch_outcome(matched: DataFrame) -> DataFrame:
+    """Add ``outcome`` to parsed updates that have the ``doc_id`` of their key's first copy."""
     is_valid = F.isnotnull("patch")
     outcome = F.when(~is_valid, "invalid").when(F.isnull(DOC_ID), "not_found").otherwise("found")
     return matched.withColumns({"outcome": outcome, DOC_ID: F.when(is_valid, F.col(DOC_ID))})
@@ -51,7 +64,7 @@ def match_patches(documents: DataFrame, patches: DataFrame, key: str = KEY) -> D
     """
     copies = _requested(documents, patches, key, DOC_ID)
     firsts = Lookup(copies.groupBy(NOTICE_KEY).agg(F.min(DOC_ID).alias(DOC_ID)), [NOTICE_KEY])
-    return _with_patch_outcome(parse_patches(firsts.join(patches.distinct(), "left")))
+    return with_patch_outcome(parse_patches(firsts.join(patches.distinct(), "left")))
 
 
 def match_deletions(documents: DataFrame, deletions: DataFrame, key: str = KEY) -> DataFrame:
@@ -88,7 +101,7 @@ def match_in_order(
     copies = Lookup(_numbered_copies(documents, keys, key), [NOTICE_KEY, "_copy"])
     matched = checkpoint(copies.join(turns, "left"))
     return (
-        _with_patch_outcome(
+        with_patch_outcome(
             parse_patches(matched.where(~is_deletion).select(*patches.columns, DOC_ID))
         ),
         matched.where(is_deletion).select(
@@ -104,29 +117,10 @@ def change_outcomes(documents: DataFrame, requests: DataFrame, key: str = KEY) -
     return known.join(requests.distinct(), "left").fillna({"matched": False})
 
 
-def _removed_ids(matched_deletions: DataFrame) -> DataFrame:
-    return matched_deletions.where("removed").select(DOC_ID, "removed")
-
-
-def patch_documents(
-    documents: DataFrame,
-    members: DataFrame,
-    schema: StructType,
-    matched_deletions: DataFrame | None = None,
-) -> DataFrame:
-    """Apply the ``patch_members`` of matched requests, and any deletions in the same pass."""
+def patch_documents(documents: DataFrame, members: DataFrame, schema: StructType) -> DataFrame:
+    """Apply the ``patch_members`` of matched requests."""
     changes = fold_patches(members.where(F.isnotnull(DOC_ID)), [DOC_ID], schema)
-    if matched_deletions is not None:
-        changes = changes.join(_removed_ids(matched_deletions), DOC_ID, "full")
-    joined = Lookup(changes, [DOC_ID]).join(documents, "left", unique=True)
-    if matched_deletions is not None:
-        joined = joined.where(F.isnull("removed")).drop("removed")
-    return apply_patches(joined, schema)
-
-
-def remove_documents(documents: DataFrame, matched_deletions: DataFrame) -> DataFrame:
-    removed = Lookup(_removed_ids(matched_deletions).select(DOC_ID), [DOC_ID])
-    return removed.join(documents, "left_anti", unique=True)
+    return apply_patches(Lookup(changes, [DOC_ID]).join(documents, "left", unique=True), schema)
 
 
 def update_by_key(
@@ -148,4 +142,5 @@ def update_by_key(
 
 def delete_by_key(documents: DataFrame, deletions: DataFrame, key: str = KEY) -> DataFrame:
     """The documents after a log of deletions. Later copies of a key survive."""
-    return remove_documents(documents, match_deletions(documents, deletions, key))
+    removed = match_deletions(documents, deletions, key).where("removed").select(DOC_ID)
+    return Lookup(removed, [DOC_ID]).join(documents, "left_anti", unique=True)

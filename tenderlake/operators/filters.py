@@ -1,4 +1,4 @@
-"""Searches, document filters, limits and pages. Filters on typed fields reach the Parquet scan."""
+"""Searches, document filters and limits. Filters on typed fields reach the Parquet scan."""
 
 from __future__ import annotations
 
@@ -102,10 +102,9 @@ def search_notices(notices: DataFrame, search: NoticeSearch) -> DataFrame:
     )
 
 
-def publication_order(*tie_breakers: str) -> list[Column]:
-    """The order of search results: publication time as text, then key, nulls last."""
-    leading = [F.asc_nulls_last(schemas.PUBLISHED), F.asc_nulls_last(schemas.KEY)]
-    return leading + [F.asc(name) for name in tie_breakers]
+def publication_order(*tie_breakers: str) -> list[str]:
+    """The order of search results, for ``paging``: publication time as text, then key."""
+    return [schemas.PUBLISHED, schemas.KEY, *tie_breakers]
 
 
 def _check_fits(path: str, kind: DataType, value: object) -> None:
@@ -142,14 +141,30 @@ def json_equals(value: Column, wanted: Scalar) -> Column:
     raise TypeError(f"a filter value must be text, a number, a boolean or None, not {wanted!r}")
 
 
+def with_members(documents: DataFrame, extra: str = schemas.EXTRA) -> DataFrame:
+    """The documents with ``MEMBERS``: as stored, or else parsed from the JSON column ``extra``."""
+    if schemas.MEMBERS in documents.columns:
+        return documents
+    text = extra if extra in documents.columns else F.lit(None).cast("string")
+    return J.with_json(documents, text, schemas.MEMBERS)
+
+
+def has_members(equals: Mapping[str, Scalar]) -> Column:
+    """Whether ``MEMBERS`` has all the given values at their dotted paths."""
+    has_all = F.lit(True)
+    for path, wanted in equals.items():
+        has_all &= json_equals(J.member_at(schemas.MEMBERS, path), wanted)
+    return has_all
+
+
 def find_documents(
     documents: DataFrame, equals: Mapping[str, Scalar] | None = None, extra: str = schemas.EXTRA
 ) -> DataFrame:
     """The documents that have all the given values at their dotted paths.
 
-    No filter keeps everything. A path outside the schema is looked up in the JSON column ``extra``,
-    which is parsed only for rows that pass the typed tests. A value of the wrong type for a typed
-    field raises TypeError.
+    No filter keeps everything. A path outside the schema is looked up in the variant ``MEMBERS``.
+    Documents that lack it have the JSON column ``extra`` parsed, if they pass the typed tests. A
+    value of the wrong type for a typed field raises TypeError.
     """
     kinds = schemas.typed_paths(documents.schema)
     untyped = {}
@@ -161,11 +176,8 @@ def find_documents(
             untyped[path] = wanted
     if not untyped:
         return documents
-    text = F.col(extra) if extra in documents.columns else F.lit(None).cast("string")
-    documents = J.with_json(documents, text, "_extra")
-    for path, wanted in untyped.items():
-        documents = documents.where(json_equals(J.member_at("_extra", path), wanted))
-    return documents.drop("_extra")
+    found = with_members(documents, extra).where(has_members(untyped))
+    return found if schemas.MEMBERS in documents.columns else found.drop(schemas.MEMBERS)
 
 
 def filter_documents(documents: DataFrame, *conditions: Column | str) -> DataFrame:
@@ -205,12 +217,3 @@ def read_documents(
 ) -> DataFrame:
     """The first ``limit`` documents, or all, that match a filter of dotted paths and values."""
     return limit_documents(find_documents(collection, equals), limit)
-
-
-def select_page(
-    df: DataFrame, order_by: Sequence[Column | str], page: int = 1, size: int = 10
-) -> DataFrame:
-    """One page of an ordered result, with each row's position in the whole order as ``row_no``."""
-    if page < 1 or size < 1:
-        raise ValueError(f"page number and size count from 1, got page {page} of size {size}")
-    return rows_between(df, order_by, (page - 1) * size + 1, page * size, "row_no")

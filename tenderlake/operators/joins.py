@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -37,37 +38,70 @@ def _bytes(value: Column, kind: DataType) -> Column:
     return F.zeroifnull(inner).cast("long") + 8
 
 
+def size_of(table: DataFrame) -> Column:
+    """An aggregate: about how many bytes ``table`` takes when it is broadcast."""
+    row_bytes = sum((_bytes(F.col(f"`{f.name}`"), f.dataType) for f in table.schema), F.lit(0))
+    return F.zeroifnull(F.sum(row_bytes + _ROW_OVERHEAD_BYTES))
+
+
+def join_on(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, where: Column | None = None
+) -> DataFrame:
+    """Join on equal ``keys``, and on a further condition if there is one."""
+    if where is None:
+        return rows.join(table, list(keys), how)
+    theirs = {key: f"_their_{key}" for key in keys}
+    equal = [F.col(key) == F.col(name) for key, name in theirs.items()]
+    return rows.join(table.withColumnsRenamed(theirs), [*equal, where], how).drop(*theirs.values())
+
+
 class Lookup:
     """A table with few rows per key, computed and measured once, for other rows to be joined to.
 
     A small table is broadcast, and nothing is shuffled. Otherwise both sides are, and the rows of
     each hot key are dealt out over several tasks. With ``fans_out`` the table may have many rows
-    per key, and a key is hot by the number of pairs that it gives.
+    per key, and a key is hot by the number of pairs that it gives. Further aggregates of the table
+    become ``measured``. A stored table whose ``size`` is known is not computed again.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], fans_out: bool = False):
+    def __init__(
+        self,
+        table: DataFrame,
+        keys: Sequence[str],
+        fans_out: bool = False,
+        size: int | None = None,
+        **measures: Column,
+    ):
         self.keys, self.fans_out = list(keys), fans_out
-        row_bytes = sum((_bytes(F.col(f"`{f.name}`"), f.dataType) for f in table.schema), F.lit(0))
-        size = F.zeroifnull(F.sum(row_bytes + _ROW_OVERHEAD_BYTES))
-        self.table, measured = checkpoint_measured(table, size=size)
-        self.is_small = measured["size"] <= limit(table.sparkSession, "broadcastBytes")
-
-    def join(self, rows: DataFrame, how: str, *, unique: bool = False) -> DataFrame:
+        self.table, self.measured = table, {"size": size}
+        if size is None:
+            self.table, self.measured = checkpoint_measured(table, size=size_of(table), **measures)
+        self.is_small = self.measured["size"] <= limit(table.sparkSession, "broadcastBytes")
+
+    def narrowed(self, table: DataFrame, keys: Sequence[str] | None = None) -> Lookup:
+        """A lookup of some rows and columns of this one's table, whose measures bound them."""
+        narrowed = copy.copy(self)
+        narrowed.table, narrowed.keys = table, list(keys or self.keys)
+        return narrowed
+
+    def join(
+        self, rows: DataFrame, how: str, *, unique: bool = False, where: Column | None = None
+    ) -> DataFrame:
         """Join ``rows`` (left) to the table. Null keys match nothing.
 
         ``how`` is inner, left, left_semi or left_anti. ``unique`` promises that ``rows`` has one
-        row per key, which saves the search for hot keys.
+        row per key, which saves the search for hot keys. ``where`` must hold for a match too.
         """
         if self.is_small:
-            joined = rows.join(F.broadcast(self.table), self.keys, how)
+            joined = join_on(rows, F.broadcast(self.table), self.keys, how, where)
         elif unique:
-            joined = rows.join(self.table, self.keys, how)
+            joined = join_on(rows, self.table, self.keys, how, where)
         else:
-            joined = self._salted_join(rows, how)
+            joined = self._salted_join(rows, how, where)
         added = [name for name in joined.columns if name not in rows.columns]
         return joined.select(*rows.columns, *added)
 
-    def _salted_join(self, rows: DataFrame, how: str) -> DataFrame:
+    def _salted_join(self, rows: DataFrame, how: str, where: Column | None) -> DataFrame:
         per_task = limit(rows.sparkSession, "rowsPerTask")
         key = F.struct(*self.keys)
         loads = rows.groupBy(key.alias("_hot")).count().withColumn("_load", F.col("count"))
@@ -92,4 +126,4 @@ class Lookup:
         left = with_shares(rows).withColumn("_salt", salt).drop("_shares")
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))
         right = with_shares(self.table).withColumn("_salt", every_salt).drop("_shares")
-        return left.join(right, [*self.keys, "_salt"], how).drop("_salt")
+        return join_on(left, right, [*self.keys, "_salt"], how, where).drop("_salt")

@@ -72,15 +72,20 @@ def scan_groups(
     total: dict[str, Column] | None = None,
     previous: dict[str, Column] | None = None,
     following: dict[str, Column] | None = None,
+    latest: dict[str, Column] | None = None,
+    peak: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Add columns that depend on a row's place in its group. Null is a key like any other.
 
     ``order`` should leave no ties. The other arguments map the name of each new column to an
     expression: ``running`` sums it up to and including the row, ``total`` sums it over the group,
-    and ``previous`` and ``following``, which need an ascending order, take it from the neighbouring
-    row, if any.
+    and ``peak`` is the highest that its running sum has been before the row, at least 0. With an
+    ascending order, ``previous`` and ``following`` take it from the neighbouring row, if any, and
+    ``latest`` from the last earlier row in which it is not null.
     """
-    running, total, previous, following = (x or {} for x in (running, total, previous, following))
+    running, total, previous, following, latest, peak = (
+        x or {} for x in (running, total, previous, following, latest, peak)
+    )
     ranged = df.repartitionByRange(*keys, *order)
     sliced, measured = checkpoint_measured(
         ranged.withColumn("_slice", F.spark_partition_id()), last_slice=F.max("_slice")
@@ -90,16 +95,31 @@ def scan_groups(
     inside_in_order = inside.orderBy(*order)
     across = Window.partitionBy(*keys)
     across_in_order = across.orderBy("_slice")
+    earlier_rows = inside_in_order.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_slices = across_in_order.rowsBetween(Window.unboundedPreceding, -1)
+    up_to_row = inside_in_order.rowsBetween(Window.unboundedPreceding, 0)
     place = F.struct(*order)
 
     # For each new column: what a slice contributes, what reaches it from others, and the result.
-    edges, carried, results = [], [], {}
+    edges, starts, carried, results = [], {}, [], {}
     for name, amount in running.items():
         edges.append(F.sum(amount).alias(name))
-        earlier = across_in_order.rowsBetween(Window.unboundedPreceding, -1)
-        carried.append(F.sum(name).over(earlier).alias(name))
-        so_far = F.sum(amount).over(inside_in_order.rowsBetween(Window.unboundedPreceding, 0))
-        results[name] = so_far + F.coalesce(F.col("_carried")[name], F.lit(0))
+        carried.append(F.sum(name).over(earlier_slices).alias(name))
+        results[name] = F.sum(amount).over(up_to_row) + F.zeroifnull(F.col("_carried")[name])
+    for name, amount in peak.items():
+        sliced = sliced.withColumn(f"{name}_level", F.sum(amount).over(up_to_row))
+        edges += [F.sum(amount).alias(f"{name}_sum"), F.max(f"{name}_level").alias(name)]
+        starts[f"{name}_start"] = F.zeroifnull(F.sum(f"{name}_sum").over(earlier_slices))
+        highest = F.max(F.col(f"{name}_start") + F.col(name)).over(earlier_slices)
+        carried += [F.col(f"{name}_start"), highest.alias(name)]
+        in_slice = F.max(f"{name}_level").over(earlier_rows)
+        in_group = in_slice + F.zeroifnull(F.col("_carried")[f"{name}_start"])
+        results[name] = F.greatest(in_group, F.col("_carried")[name], F.lit(0))
+    for name, value in latest.items():
+        edges.append(F.max_by(value, F.when(value.isNotNull(), place)).alias(name))
+        carried.append(F.last(name, ignorenulls=True).over(earlier_slices).alias(name))
+        in_slice = F.last(value, ignorenulls=True).over(earlier_rows)
+        results[name] = F.coalesce(in_slice, F.col("_carried")[name])
     for name, amount in total.items():
         edges.append(F.sum(amount).alias(name))
         carried.append(F.sum(name).over(across).alias(name))
@@ -117,6 +137,7 @@ def scan_groups(
     split_groups = (
         sliced.groupBy("_slice", *keys)
         .agg(*edges)
+        .withColumns(starts)
         .select(
             piece.alias("_piece"),
             F.struct(*carried).alias("_carried"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,20 +40,43 @@ def _is_mistyped(schema: StructType) -> Column:
     return mistyped
 
 
+@cache
+def _sent_members() -> Column:
+    """``name`` and own ``text`` of the members of ``new_data``; of one name only the last."""
+
+    def last_of_each(members: Column) -> Column:
+        names = members["name"]
+
+        def is_last(member: Column, i: Column) -> Column:
+            return F.array_position(F.reverse(names), member["name"]) == F.size(members) - i
+
+        are_distinct = F.size(F.array_distinct(names)) == F.size(members)
+        return F.when(are_distinct, members).otherwise(F.filter(members, is_last))
+
+    return json_text.given(json_text.member_texts(F.col("new_data")), last_of_each)
+
+
 def patch_members(parsed: DataFrame, schema: StructType, key: str) -> DataFrame:
-    """One row per member of a patch, as ``path`` and ``value``, and one per unreadable request.
+    """One row per member of a patch, and one per unreadable request.
 
-    ``reason`` is null for a member that applies. Otherwise it is not_an_object, key_is_fixed or
-    mistyped, and ``content`` holds the refused text.
+    A member has its ``path``, its parsed ``value`` and that value's own ``text``. ``reason`` is null
+    if it applies. Otherwise it is not_an_object, key_is_fixed or mistyped, and ``content`` holds the
+    refused text.
     """
     kept = [name for name in parsed.columns if name not in ("patch", "new_data")]
     is_unreadable = F.isnull("patch")
-    members = parsed.select(
-        *kept,
-        is_unreadable.alias("_unreadable"),
-        F.when(is_unreadable, F.col("new_data")).alias("_text"),
-        F.posexplode_outer(J.as_members("patch")).alias("pos", "path", "value"),
-    ).where(F.col("_unreadable") | F.isnotnull("path"))
+    members = (
+        parsed.select(
+            *kept,
+            is_unreadable.alias("_unreadable"),
+            F.when(is_unreadable, F.col("new_data")).alias("_text"),
+            F.posexplode_outer(F.when(~is_unreadable, _sent_members())).alias("pos", "_member"),
+        )
+        .where(F.col("_unreadable") | F.isnotnull("_member"))
+        .withColumns({"path": F.col("_member.name"), "text": F.col("_member.text")})
+        .drop("_member")
+        .transform(J.with_json, "text", "value")
+    )
     reason = (
         F.when(F.col("_unreadable"), "not_an_object")
         .when(F.col("path") == key, "key_is_fixed")
@@ -79,7 +103,9 @@ def _writes_of_member(schema: StructType) -> Column:
         return F.struct(path.alias("path"), text.alias("value"))
 
     own = write(F.col("path"), F.col("value"))
-    writes = F.array(own)
+    as_sent = F.struct("path", F.col("text").alias("value"))
+    is_typed = F.col("path").isin(*schemas.typed_paths(schema))
+    writes = F.array(F.when(is_typed, own).otherwise(as_sent))
     for field in schema:
         if isinstance(field.dataType, StructType):
             leaves = {f"{field.name}.{leaf}": leaf for leaf in field.dataType.names}
@@ -139,6 +165,25 @@ def _patched(path: str, unchanged: Column) -> Column:
     return F.when(is_set, F.col(f"set_values.{_slot(path)}")).otherwise(unchanged)
 
 
+@cache
+def _edited(extra: str) -> Column:
+    valid = F.when(F.isnotnull(J.parse_strict(extra)), F.col(extra))
+    edited = json_text.set_members(valid, F.col("set_extra"))
+    return F.when(F.array_size("set_extra") > 0, edited).otherwise(F.col(extra))
+
+
+def value_set_by(patch: Column, path: str, schema: StructType) -> Column:
+    """What a parsed patch sets a typed leaf to, in a struct as ``value``; null if it leaves it."""
+    kinds, (parent, _, leaf) = schemas.typed_paths(schema), path.rpartition(".")
+
+    def set_by(name: str, *below: str) -> Column:
+        sent = J.member(patch, name)
+        value = J.typed(J.member(sent, *below), kinds[path]).alias("value")
+        return F.when(sent.isNotNull() & J.fits(sent, kinds[name]), F.struct(value))
+
+    return F.coalesce(set_by(path), set_by(parent, leaf)) if parent else set_by(path)
+
+
 def apply_patches(
     documents: DataFrame, schema: StructType, extra: str = schemas.EXTRA
 ) -> DataFrame:
@@ -157,7 +202,5 @@ def apply_patches(
             changed[field.name] = _patched(field.name, F.col(field.name))
 
     if extra in documents.columns:
-        valid = F.when(F.isnotnull(J.parse_strict(extra)), F.col(extra))
-        edited = json_text.set_members(valid, F.col("set_extra"))
-        changed[extra] = F.when(F.array_size("set_extra") > 0, edited).otherwise(F.col(extra))
+        changed[extra] = _edited(extra)
     return documents.withColumns(changed).drop(*FOLDED)

@@ -7,6 +7,7 @@ elements, or to null if the payload does not have that shape.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,29 +64,43 @@ def delivery_problem(payloads: DataFrame) -> Column:
     )
 
 
-def _array_text(payload: Column) -> Column:
+@cache
+def _array_text() -> Column:
     """The payload if it starts as an array, else what it has under ``data``."""
+    payload = F.col("payload")
     is_bare = payload.rlike(r"\A[ \t\r\n]*+\[")
     return F.when(is_bare, payload).otherwise(json_text.member_text(payload, "data"))
 
 
-def _parse_in_pieces(payload: Column) -> Column:
+@cache
+def _element_texts() -> Column:
+    return json_text.element_texts(_array_text())
+
+
+@cache
+def _parsed_in_pieces() -> Column:
     """``elements``, parsed one by one, and ``body`` without them; null if any part is invalid.
 
-    An element that is itself too large to parse is null, and so costs the others nothing.
+    A valid element that is itself too large to parse is null, and so costs the others nothing.
     """
 
-    def is_tolerated(text: Column) -> Column:
-        return (F.octet_length(text) > _MAY_OVERFLOW_BYTES) | J.parse_strict(text).isNotNull()
-
     def parse(array: Column) -> Column:
-        texts = json_text.element_texts(array)
-        is_valid = json_text.is_array_text(array) & F.forall(texts, is_tolerated)
-        body = J.parse_strict(F.replace(payload, array, F.lit("[]"))).alias("body")
-        elements = F.transform(texts, J.parse_strict).alias("elements")
-        return F.when(is_valid, F.struct(body, elements))
+        def checked(text: Column) -> Column:
+            def with_verdict(value: Column) -> Column:
+                return F.struct(value.alias("value"), (value.isNotNull() | json_text.is_valid(text)).alias("ok"))
+
+            return json_text.given(J.parse_strict(text), with_verdict)
 
-    return F.transform(F.array(_array_text(payload)), parse)[0]
+        def apart(parts: Column) -> Column:
+            values, is_valid = parts["value"], json_text.is_array_text(array) & F.array_min(parts["ok"])
+            elements = F.slice(values, 2, F.size(values)).alias("elements")
+            return F.when(is_valid, F.struct(values[0].alias("body"), elements))
+
+        emptied = F.replace(F.col("payload"), array, F.lit("[]"))
+        texts = F.concat(F.array(emptied), json_text.element_texts(array))
+        return json_text.given(F.transform(texts, checked), apart)
+
+    return json_text.given(_array_text(), parse)
 
 
 def open_payloads(payloads: DataFrame, shape: Shape) -> DataFrame:
@@ -99,7 +114,7 @@ def open_payloads(payloads: DataFrame, shape: Shape) -> DataFrame:
     problem, payload = delivery_problem(payloads), F.col("payload")
     parsed = J.with_json(payloads, F.when(problem.isNull(), payload), "body")
     may_overflow = problem.isNull() & (F.octet_length(payload) > _MAY_OVERFLOW_BYTES)
-    pieces = F.when(F.isnull("body") & may_overflow, _parse_in_pieces(payload))
+    pieces = F.when(F.isnull("body") & may_overflow, _parsed_in_pieces())
     parsed = parsed.withColumn("_pieces", pieces)
     parsed = parsed.withColumn("body", F.coalesce("body", "_pieces.body"))
     elements = shape(F.col("body"))
@@ -126,9 +141,8 @@ def split_payloads(payloads: DataFrame, shape: Shape, keep_text: bool = False) -
     is_refused, payload, body = F.isnotnull("reason"), F.col("payload"), F.col("body")
     opened = open_payloads(payloads, shape).withColumn("content", F.when(is_refused, payload))
     if keep_text:
-        texts = F.when(J.is_object(body) & ~_has_data(body), F.array(payload)).otherwise(
-            json_text.element_texts(_array_text(payload))
-        )
+        is_record = J.is_object(body) & ~_has_data(body)
+        texts = F.when(is_record, F.array(payload)).otherwise(_element_texts())
         pairs = F.arrays_zip(
             F.col("elements").alias("record"), F.coalesce(texts, F.array()).alias("text")
         )
@@ -142,9 +156,9 @@ def split_payloads(payloads: DataFrame, shape: Shape, keep_text: bool = False) -
     return refuse(rows, ~J.is_object("record"), "not_an_object")
 
 
-def unwrap_envelope(pages: DataFrame) -> DataFrame:
+def unwrap_envelope(pages: DataFrame, keep_text: bool = False) -> DataFrame:
     """``split_payloads`` for the answers of a paged service."""
-    return split_payloads(pages, envelope)
+    return split_payloads(pages, envelope, keep_text)
 
 
 def normalize_payloads(payloads: DataFrame, keep_text: bool = False) -> DataFrame:

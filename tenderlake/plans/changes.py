@@ -1,9 +1,10 @@
 """Apply logs of updates and deletions to a stored collection.
 
-A run reads the buckets of the requested keys, and rewrites those in which a request found a
-document. They are committed together with the outcome of every request. A failed run therefore
-leaves the previous collection as it was, and a restart skips the requests that have an outcome
-already.
+A run reads the buckets of the requested keys where they lie. It writes the updated documents and a
+short row for each changed key, however large the collection is. These are committed together with
+the outcome of every request, and only if no other job has written in the meantime. A failed run
+therefore leaves the previous collection as it was, and a restart skips the requests that have an
+outcome already.
 """
 
 from __future__ import annotations
@@ -15,111 +16,152 @@ from pyspark.sql import functions as F
 
 from tenderlake.operators.changes import (
     NOTICE_KEY,
+    copies_in_reach,
     match_deletions,
     match_in_order,
     match_patches,
-    patch_documents,
-    remove_documents,
-    update_by_key,
 )
-from tenderlake.operators.patches import patch_members
+from tenderlake.operators.patches import FOLDED, apply_patches, fold_patches, patch_members
 from tenderlake.operators.payloads import refused
 from tenderlake.plans.collection import by_key
 from tenderlake.schemas import DOC_ID, KEY, NOTICE
-from tenderlake.session import checkpoint
+from tenderlake.session import checkpoint, together
+from tenderlake.sources.keyed_table import KeyedTable
+from tenderlake.sources.outcomes import OutcomeLog
 from tenderlake.sources.table import REJECTS, ROWS, Draft, Table
 
-PATCH_OUTCOMES = "patch_outcomes"
-DELETION_OUTCOMES = "deletion_outcomes"
+PATCHES = OutcomeLog("patch_outcomes", ["request_id", NOTICE_KEY, "outcome", DOC_ID])
+DELETIONS = OutcomeLog("deletion_outcomes", ["request_id", NOTICE_KEY, "removed", DOC_ID])
 
 
-def patch_report(matched: DataFrame) -> DataFrame:
-    return matched.select("request_id", NOTICE_KEY, "outcome", DOC_ID)
+def refused_members(members: DataFrame) -> DataFrame:
+    return refused(members, "notice_patches", "request_id")
 
 
-def deletion_report(matched: DataFrame) -> DataFrame:
-    return matched.select("request_id", NOTICE_KEY, "removed", DOC_ID)
+def log_patches(draft: Draft, matched: DataFrame) -> dict[str, int]:
+    outcomes = {name: F.col("outcome") == name for name in ("found", "not_found", "invalid")}
+    return PATCHES.write(draft, matched, outcomes)
 
 
-def pending_requests(requests: DataFrame, collection: Table, part: str) -> DataFrame | None:
-    """The requests that have no outcome yet, or ``None`` if earlier runs have dealt with all."""
-    if not any(part in version.parts for version in collection.versions()):
-        return requests
-    done = collection.read_log(part).select("request_id")
-    pending = checkpoint(requests.distinct().join(done, "request_id", "left_anti"))
-    return None if pending.isEmpty() else pending
+def log_deletions(draft: Draft, matched: DataFrame) -> dict[str, int]:
+    outcomes = {"removed": F.col("removed"), "not_removed": ~F.col("removed")}
+    return DELETIONS.write(draft, matched, outcomes)
 
 
-def _found_keys(matched: DataFrame) -> DataFrame:
-    return matched.where(F.isnotnull(DOC_ID)).select(NOTICE_KEY)
+def _per_key(reached: DataFrame) -> DataFrame:
+    """Requests reach a key's earliest copies, so the last of them tells which ones they changed."""
+    return reached.groupBy(KEY).agg(F.max(DOC_ID).alias(DOC_ID), F.count(F.lit(1)).alias("n"))
 
 
-def _log_patches(draft: Draft, matched: DataFrame, members: DataFrame) -> dict[str, int]:
-    draft.write(refused(members, "notice_patches", "request_id"), REJECTS)
-    outcomes = {name: F.col("outcome") == name for name in ("found", "not_found", "invalid")}
-    return draft.write(patch_report(matched), PATCH_OUTCOMES, count_by=outcomes)
+def _removed(deleted: DataFrame) -> DataFrame:
+    return deleted.where("removed").select(F.col(NOTICE_KEY).alias(KEY), DOC_ID, "removed")
 
 
-def _log_deletions(draft: Draft, matched: DataFrame) -> dict[str, int]:
-    outcomes = {"removed": F.col("removed"), "not_removed": ~F.col("removed")}
-    return draft.write(deletion_report(matched), DELETION_OUTCOMES, count_by=outcomes)
+def write_changes(
+    store: KeyedTable,
+    draft: Draft,
+    members: DataFrame,
+    deleted: DataFrame | None = None,
+    inserted: DataFrame | None = None,
+) -> None:
+    """Write what the ``patch_members`` of matched updates, and matched deletions, do.
+
+    ``inserted`` are new documents, which these requests may have reached too.
+    """
+    found = members.where(F.isnotnull(DOC_ID)).withColumnRenamed(NOTICE_KEY, KEY)
+    folded = fold_patches(found, [KEY, DOC_ID], NOTICE)
+    if deleted is None:
+        changes = store.keyed(folded.withColumn("removed", F.lit(None).cast("boolean")))
+    else:
+        changes = store.keyed(folded.join(_removed(deleted), [KEY, DOC_ID], "full"))
+    of_stored = changes.table.where(F.col(DOC_ID) <= store.marks[DOC_ID])
+    store.retire(draft, _per_key(of_stored))
+
+    # Of one key, at most one patched copy stays. As an equality, its id would become a second join
+    # key, and the buckets would no longer fit the join.
+    staying = of_stored.where(F.isnull("removed")).select(KEY, F.col(DOC_ID).alias("_id"), *FOLDED)
+    is_reached = F.col(DOC_ID).between(F.col("_id"), F.col("_id"))
+    edited = apply_patches(store.join(changes.narrowed(staying), is_reached).drop("_id"), NOTICE)
+    if inserted is not None:
+        by_id = changes.narrowed(changes.table.drop(KEY), [DOC_ID])
+        joined = by_id.join(inserted, "left", unique=True)
+        inserted = apply_patches(joined.where(F.isnull("removed")).drop("removed"), NOTICE)
+    store.add(draft, inserted, edited)
+
+
+def _in_reach(store: KeyedTable, patches: DataFrame | None, deletions: DataFrame | None) -> DataFrame:
+    wanted = copies_in_reach(patches, deletions)
+    store.fold_if_due(wanted.select(NOTICE_KEY))
+    return store.earliest(wanted)
 
 
 def apply_updates(collection: Table, patches: DataFrame) -> dict[str, int]:
     """Apply partial updates, each to the earliest copy of its key. Returns the counts."""
-    pending = pending_requests(patches, collection, PATCH_OUTCOMES)
+    store = by_key(collection)
+    pending = PATCHES.pending(store.table, patches)
     if pending is None:
         return {}
-    store = by_key(collection)
-    matched = checkpoint(match_patches(store.holding(pending.select(NOTICE_KEY)), pending))
+    matched = checkpoint(match_patches(_in_reach(store, pending, None), pending))
     members = patch_members(matched, NOTICE, KEY)
-    with store.changing(_found_keys(matched)) as change:
-        change.write(patch_documents(change.rows, members, NOTICE))
-        outcomes = _log_patches(change.draft, matched, members)
-    return change.counts | outcomes
+    with store.table.appending(keep_empty=True) as draft:
+        *_, outcomes = together(
+            collection.spark,
+            lambda: write_changes(store, draft, members),
+            lambda: draft.write(refused_members(members), REJECTS),
+            lambda: log_patches(draft, matched),
+        )
+    return store.counts(draft) | outcomes
 
 
 def apply_updates_to_paths(collection: Table, patches: DataFrame, paths: Collection[str]) -> int:
     """Apply only the members named in ``paths``. The requests stay open for ``apply_updates``."""
-    with by_key(collection).changing(patches.select(NOTICE_KEY)) as change:
-        change.write(update_by_key(change.rows, patches, paths=paths))
-    return change.counts[ROWS]
+    store = by_key(collection)
+    members = patch_members(match_patches(_in_reach(store, patches, None), patches), NOTICE, KEY)
+    with store.table.appending() as draft:
+        write_changes(store, draft, members.where(F.col("path").isin(*paths)))
+    return store.counts(draft)[ROWS]
 
 
 def apply_deletions(collection: Table, deletions: DataFrame) -> dict[str, int]:
     """Remove one copy of its key per request, the earliest. Returns the counts."""
-    pending = pending_requests(deletions, collection, DELETION_OUTCOMES)
+    store = by_key(collection)
+    pending = DELETIONS.pending(store.table, deletions)
     if pending is None:
         return {}
-    store = by_key(collection)
-    matched = checkpoint(match_deletions(store.holding(pending.select(NOTICE_KEY)), pending))
-    with store.changing(_found_keys(matched)) as change:
-        change.write(remove_documents(change.rows, matched))
-        outcomes = _log_deletions(change.draft, matched)
-    return change.counts | outcomes
+    matched = checkpoint(match_deletions(_in_reach(store, None, pending), pending))
+    with store.table.appending(keep_empty=True) as draft:
+        _, outcomes = together(
+            collection.spark,
+            lambda: store.retire(draft, _per_key(_removed(matched))),
+            lambda: log_deletions(draft, matched),
+        )
+    return store.counts(draft) | outcomes
 
 
 def apply_change_log(collection: Table, patches: DataFrame, deletions: DataFrame) -> dict[str, int]:
     """Apply updates and deletions together, in request order. Returns the counts."""
-    new_patches = pending_requests(patches, collection, PATCH_OUTCOMES)
-    new_deletions = pending_requests(deletions, collection, DELETION_OUTCOMES)
+    store = by_key(collection)
+    new_patches = PATCHES.pending(store.table, patches)
+    new_deletions = DELETIONS.pending(store.table, deletions)
     if new_patches is None and new_deletions is None:
         return {}
     patches = patches.limit(0) if new_patches is None else new_patches
     deletions = deletions.limit(0) if new_deletions is None else new_deletions
-    store = by_key(collection)
-    documents = store.holding(patches.select(NOTICE_KEY).union(deletions.select(NOTICE_KEY)))
-    patched, deleted = match_in_order(documents, patches, deletions)
+    patched, deleted = match_in_order(_in_reach(store, patches, deletions), patches, deletions)
     members = patch_members(patched, NOTICE, KEY)
-    with store.changing(_found_keys(patched).union(_found_keys(deleted))) as change:
-        change.write(patch_documents(change.rows, members, NOTICE, deleted))
-        outcomes = _log_patches(change.draft, patched, members)
-        outcomes |= _log_deletions(change.draft, deleted)
-    return change.counts | outcomes
+    with store.table.appending(keep_empty=True) as draft:
+        *_, outcomes = together(
+            collection.spark,
+            lambda: write_changes(store, draft, members, deleted),
+            lambda: draft.write(refused_members(members), REJECTS),
+            lambda: log_patches(draft, patched) | log_deletions(draft, deleted),
+        )
+    return store.counts(draft) | outcomes
 
 
 def with_patch_counts(collection: Table) -> DataFrame:
     """The documents, each with ``n_patches``: how many update requests have reached it."""
-    reached = collection.read_log(PATCH_OUTCOMES).where(F.isnotnull(DOC_ID))
+    collection = collection.pinned()
+    reached = collection.read_log(PATCHES.part).where(F.isnotnull(DOC_ID))
     counts = reached.groupBy(DOC_ID).agg(F.count(F.lit(1)).alias("n_patches"))
     return collection.read().join(counts, DOC_ID, "left").fillna(0, ["n_patches"])

@@ -1,21 +1,27 @@
-"""The collection of stored notices: its layout by business key, its ids, and inserts.
+"""The collection of stored notices: its layout by business key, its ids, inserts and reads.
 
 A stored document has an identity, the typed notice fields, and all its other members in
-``extra_json``. Its ``doc_id`` defines the order of insertion, on which keyed changes rely, and
-is never given out twice.
+``extra_json``, as they were sent. Their parsed form is stored beside that text, for searches. Its
+``doc_id`` defines the order of insertion, on which keyed changes rely, and is never given out
+twice: of two jobs that number documents from the same version, only one can commit.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake import schemas
+from tenderlake.functions import json_text
 from tenderlake.functions import json_values as J
+from tenderlake.operators.filters import Scalar, find_documents, limit_documents, with_members
 from tenderlake.operators.ordering import with_position
 from tenderlake.operators.payloads import accepted, normalize_payloads, refused, with_fields
 from tenderlake.plans.loads import SOURCE
-from tenderlake.schemas import DOC_ID, EXTRA, KEY, NOTICE
+from tenderlake.schemas import DOC_ID, EXTRA, KEY, MEMBERS, NOTICE
 from tenderlake.session import checkpoint
 from tenderlake.sources.keyed_table import KeyedTable
 from tenderlake.sources.table import REJECTS, Table
@@ -26,23 +32,29 @@ CONTENT = [*NOTICE.names, EXTRA]
 
 
 def by_key(collection: Table, create: bool = False) -> KeyedTable:
-    """The collection in its buckets. With ``create``, one that does not exist yet is empty."""
+    """The collection as it is now. With ``create``, one that does not exist yet is empty."""
     schema = schemas.STORED_NOTICES if create else None
-    return KeyedTable(collection, KEY, schema, counters=[DOC_ID, "batch_id"])
+    return KeyedTable(collection, KEY, schema, DOC_ID, [DOC_ID, "batch_id"], with_members)
+
 
+@cache
+def _extra() -> Column:
+    return json_text.other_members(F.col("record_json"), NOTICE)
 
-def with_extra(rows: DataFrame) -> DataFrame:
-    """Add ``extra_json``: the members of ``record`` that have no typed column."""
-    return rows.withColumn(EXTRA, F.to_json(J.other_members("record", NOTICE)))
 
+def with_content(rows: DataFrame) -> DataFrame:
+    """Add ``CONTENT``: typed fields from ``record``, and the other members from ``record_json``."""
+    return with_fields(rows, NOTICE).withColumn(EXTRA, _extra())
 
-def as_new_documents(landed: DataFrame, store: KeyedTable) -> DataFrame:
+
+def as_new_documents(landed: DataFrame, store: KeyedTable, *kept: str) -> DataFrame:
     """Number landed notices in order of arrival, as one batch beyond all ids ever given out."""
     return with_position(landed, ARRIVAL, "_number").select(
         (F.col("_number") + store.marks[DOC_ID]).alias(DOC_ID),
         F.lit(store.marks["batch_id"] + 1).cast("long").alias("batch_id"),
         F.col("fetched_at").alias("ingested_at"),
         *CONTENT,
+        *kept,
     )
 
 
@@ -51,10 +63,29 @@ def insert_notices(collection: Table, pages: DataFrame, source: str = SOURCE) ->
 
     The collection is created if absent, and what it holds is not rewritten. Returns the counts.
     """
-    decoded = with_extra(with_fields(normalize_payloads(pages), NOTICE))
+    decoded = with_content(normalize_payloads(pages, keep_text=True))
     rows = checkpoint(decoded.select(*ARRIVAL, *CONTENT, "reason", "content"))
     store = by_key(collection, create=True)
-    with collection.appending() as draft:
+    with store.table.appending() as draft:
         store.add(draft, as_new_documents(accepted(rows), store))
         draft.write(refused(rows, source, "page_id"), REJECTS)
     return draft.counts
+
+
+def find(
+    collection: Table,
+    equals: Mapping[str, Scalar] | None = None,
+    limit: int = 0,
+    promoted: Mapping[str, schemas.DataType] | None = None,
+) -> DataFrame:
+    """The first ``limit`` documents, or all, that have the given values at their dotted paths.
+
+    A filter on the business key opens one bucket. An untyped path is read from the stored variant,
+    of which Spark decodes only that path; just adopted data has to be parsed. ``promoted`` names
+    untyped paths to return as further columns of the given types.
+    """
+    promoted, typed = promoted or {}, schemas.typed_paths(schemas.STORED_NOTICES)
+    needs_members = any(path not in typed for path in [*(equals or {}), *promoted])
+    found = find_documents(by_key(collection).read(hidden=needs_members), equals)
+    columns = {path: J.nested_field(MEMBERS, path, kind) for path, kind in promoted.items()}
+    return limit_documents(found.withColumns(columns).drop(MEMBERS), limit)

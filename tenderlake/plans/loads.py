@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake import schemas
-from tenderlake.operators.filters import NoticeSearch, publication_order, select_page
+from tenderlake.operators.filters import NoticeSearch, publication_order
 from tenderlake.operators.joins import Lookup
+from tenderlake.operators.paging import select_page
 from tenderlake.operators.payloads import (
     accepted,
     normalize_payloads,
@@ -92,6 +93,7 @@ def backfill_refined(pages: DataFrame, target: Table, pages_per_increment: int)
     """
     if pages_per_increment < 1:
         raise ValueError(f"an increment needs at least one page, got {pages_per_increment}")
+    target = target.pinned()
     done = target.read_log(LOADED_PAGES, schemas.struct_of({"page_id": schemas.LONG}))
     pending, measured = checkpoint_measured(
         pages.select("page_id").join(done, "page_id", "left_anti"), n=F.count(F.lit(1))

@@ -1,13 +1,14 @@
 """Merge landed pages into stored notices by business key, so that reprocessing adds no duplicates.
 
-Per key, the last landed record wins and replaces what is stored, whole. Only the buckets of the
-landed keys are rewritten. What a merge did to each row is committed beside the rows, as
-``actions``.
+Per key, the last landed record wins and replaces what is stored, whole. The landed keys are sent to
+their buckets, so no stored row is shuffled or written again: a merge appends its winners and retires
+the rows that they replace. What it did to each is committed beside them, as ``actions``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +17,8 @@ from tenderlake import schemas
 from tenderlake.functions import json_values as J
 from tenderlake.functions.money import exact_part, oversized_part, total_of
 from tenderlake.operators.joins import Lookup
-from tenderlake.operators.keyed import (
-    current_notices,
-    latest_per_key,
-    match_winners,
-    require_unique,
-)
-from tenderlake.operators.payloads import accepted, refuse, refused, unwrap_envelope, with_fields
+from tenderlake.operators.keyed import current_notices, latest_per_key, require_unique
+from tenderlake.operators.payloads import accepted, refuse, refused, unwrap_envelope
 from tenderlake.operators.refine import refine_notices
 from tenderlake.plans.collection import (
     ARRIVAL,
@@ -30,11 +26,12 @@ from tenderlake.plans.collection import (
     IDENTITY,
     as_new_documents,
     by_key,
-    with_extra,
+    with_content,
 )
 from tenderlake.plans.loads import SOURCE, page_notices
-from tenderlake.schemas import DOC_ID, KEY, NOTICE, STATE, VALUE
-from tenderlake.session import checkpoint
+from tenderlake.schemas import DOC_ID, KEY, STATE, VALUE
+from tenderlake.session import checkpoint, together
+from tenderlake.sources.buckets import BUCKET
 from tenderlake.sources.keyed_table import KeyedTable
 from tenderlake.sources.table import REJECTS, ROWS, Draft, Table
 
@@ -44,33 +41,53 @@ REMOVED = "removed"
 _COMPARED = [schemas.DESCRIPTION, VALUE, schemas.STATUS, schemas.LINK, schemas.AGENCY_NAME]
 
 
-def log_merge(
-    draft: Draft, actions: DataFrame, rejects: DataFrame, n_rows: int, *names: str
+def write_merge(
+    draft: Draft, write_rows: Callable[[], int], actions: DataFrame, rejects: DataFrame, *names: str
 ) -> dict[str, int]:
-    """Write a merge's actions and rejects. Returns their counts; all other rows were kept."""
-    counts = draft.write(actions, ACTIONS, count_by={n: F.col("action") == n for n in names})
-    draft.write(rejects, REJECTS)
+    """Write a merge's rows, actions and rejects. Returns their counts; all other rows were kept.
+
+    ``write_rows`` gives the number of rows that the table then has.
+    """
+    n_rows, counts, _ = together(
+        actions.sparkSession,
+        write_rows,
+        lambda: draft.write(actions, ACTIONS, count_by={n: F.col("action") == n for n in names}),
+        lambda: draft.write(rejects, REJECTS),
+    )
     totals = {ROWS: n_rows, REJECTS: draft.counts[REJECTS], "kept": n_rows - sum(counts.values())}
     return totals | counts
 
 
+def _exchange(store: KeyedTable, draft: Draft, replaced: DataFrame, winners: DataFrame) -> int:
+    store.retire(draft, replaced)
+    store.add(draft, winners)
+    return draft.marks[ROWS]
+
+
 def with_actions(table: Table) -> DataFrame:
     """The rows of a table that was just merged into, with the ``action`` taken on each."""
-    actions = table.latest().read(ACTIONS)
-    ids = [name for name in actions.columns if name != "action"]
-    return Lookup(actions, ids).join(table.read(), "left").fillna({"action": "kept"})
+    table = table.pinned()
+    actions = table.latest().read(ACTIONS).drop(DOC_ID)
+    taken = Lookup(actions, [name for name in actions.columns if name != "action"])
+    parts = (share.join(taken, "left").rows.drop(BUCKET) for share in table.shares())
+    return reduce(DataFrame.unionByName, parts).fillna({"action": "kept"})
 
 
 def winners_and_rejects(
-    rows: DataFrame, keys: Sequence[str], arrival: Sequence[str], source: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    arrival: Sequence[str],
+    source: str,
+    record: str = "record",
 ) -> tuple[DataFrame, DataFrame]:
     """The last record of each key, and the rejects, from a single pass over split payloads.
 
     ``arrival`` is the time, the id of the payload and ``pos``. Records without a key are rejected.
+    Of a winner, only these columns and ``record`` are kept.
     """
     has_no_key = F.array_contains(F.array(*map(F.isnull, keys)), True)
     checked = refuse(rows, has_no_key, "no_key").select(
-        *keys, *arrival, "record", "reason", "content"
+        *keys, *arrival, record, "reason", "content"
     )
     # Each refused row is a group of its own, and so survives the reduction.
     grouped = checked.withColumn("_refused", F.when(F.isnotnull("reason"), F.struct(*arrival)))
@@ -78,12 +95,20 @@ def winners_and_rejects(
     return accepted(reduced), refused(reduced, source, arrival[1])
 
 
+def _last_records(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    key = J.nested_field("record", KEY, schemas.TEXT)
+    rows = unwrap_envelope(pages, keep_text=True).withColumn(KEY, key)
+    return winners_and_rejects(rows, [KEY], ARRIVAL, SOURCE, "record_json")
+
+
+def _decoded(winners: DataFrame) -> DataFrame:
+    return with_content(J.with_json(winners, "record_json", "record")).select(*ARRIVAL, *CONTENT)
+
+
 def landed_notices(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The last landed record of each key, as notice fields and ``extra_json``; and the rejects."""
-    rows = unwrap_envelope(pages).withColumn(KEY, J.nested_field("record", KEY, schemas.TEXT))
-    winners, rejects = winners_and_rejects(rows, [KEY], ARRIVAL, SOURCE)
-    others = schemas.struct_of({n: t for n, t in schemas.fields_of(NOTICE).items() if n != KEY})
-    return with_extra(with_fields(winners, others)).select(*ARRIVAL, *CONTENT), rejects
+    winners, rejects = _last_records(pages)
+    return _decoded(winners), rejects
 
 
 def last_landed(pages: DataFrame, *columns: Column | str) -> DataFrame:
@@ -97,18 +122,19 @@ def merge_raw(collection: Table, pages: DataFrame) -> dict[str, int]:
 
     A winner takes over the identity of its key's first copy; a new key gets a new id.
     """
+    landed, rejects = _last_records(pages)
     store = by_key(collection, create=True)
-    landed, rejects = landed_notices(pages)
-    with store.changing(landed.select(KEY)) as change:
-        kept, written = match_winners(change.rows, landed, [KEY], F.min(F.struct(*IDENTITY)))
-        written = checkpoint(written)
-        updated = written.where(F.isnotnull("replaced")).select("replaced.*", *CONTENT)
-        inserted = as_new_documents(written.where(F.isnull("replaced")), store)
-        change.write(kept.select(*IDENTITY, *CONTENT).unionByName(updated).unionByName(inserted))
-        actions = updated.select(DOC_ID, F.lit("updated").alias("action")).union(
-            inserted.select(DOC_ID, F.lit("inserted"))
-        )
-        return log_merge(change.draft, actions, rejects, change.counts[ROWS], "inserted", "updated")
+    store.fold_if_due(landed.select(KEY))
+    replaced = store.summaries(landed.select(KEY), F.struct(*IDENTITY))
+    winners = checkpoint(_decoded(landed).join(replaced.select(KEY, "first"), KEY, "left"))
+    updated = winners.where(F.isnotnull("first")).select("first.*", *CONTENT)
+    inserted = as_new_documents(winners.where(F.isnull("first")), store)
+    actions = updated.select(KEY, DOC_ID, F.lit("updated").alias("action")).union(
+        inserted.select(KEY, DOC_ID, F.lit("inserted"))
+    )
+    with store.table.appending(keep_empty=True) as draft:
+        write_rows = partial(_exchange, store, draft, replaced, updated.unionByName(inserted))
+        return write_merge(draft, write_rows, actions, rejects, "inserted", "updated")
 
 
 def current_refined(stored: DataFrame, *kept: str) -> DataFrame:
@@ -121,18 +147,21 @@ def merge_refined(table: Table, pages: DataFrame) -> dict[str, int]:
     """Merge pages into a refined table that has one row per ``id``. Returns the counts."""
     names = schemas.REFINED.names
     landed, rejects = landed_notices(pages)
+    refined, store = checkpoint(refine_notices(landed)), KeyedTable(table, "id", schemas.REFINED)
+    store.fold_if_due(refined.select("id"))
     action = (
-        F.when(F.isnull("replaced"), "inserted")
-        .when(F.col("replaced") == F.struct(*names), "unchanged")
+        F.when(F.isnull("first"), "inserted")
+        .when(F.col("first") == F.struct(*names), "unchanged")
         .otherwise("updated")
     )
-    with KeyedTable(table, "id", schemas.REFINED).changing(landed.select(KEY)) as change:
-        stored, before = change.rows.select(*names), F.first(F.struct(*names))
-        kept, written = match_winners(stored, refine_notices(landed), ["id"], before, unique=True)
-        written = checkpoint(written.select(*names, action.alias("action")))
-        change.write(kept.unionByName(written.drop("action")))
-        actions, n_rows = written.select("id", "action"), change.counts[ROWS]
-        return log_merge(change.draft, actions, rejects, n_rows, "inserted", "updated", "unchanged")
+    joined = refined.join(store.summaries(refined.select("id"), F.struct(*names)), "id", "left")
+    winners = checkpoint(joined.select(*names, "n", action.alias("action")))
+    replaced = winners.where(F.col("action") == "updated")
+    written = winners.where(F.col("action") != "unchanged").select(*names)
+    actions = winners.select("id", "action")
+    with store.table.appending(keep_empty=True) as draft:
+        write_rows = partial(_exchange, store, draft, replaced, written)
+        return write_merge(draft, write_rows, actions, rejects, "inserted", "updated", "unchanged")
 
 
 def reconcile(stored: DataFrame, pages: DataFrame) -> DataFrame:
@@ -176,11 +205,12 @@ def compact(collection: Table) -> dict[str, int]:
     The part ``removed`` says how many copies each remaining document has lost. The result replaces
     the collection only after its keys have been checked. Returns the counts.
     """
-    documents = collection.read().select(*IDENTITY, *CONTENT)
+    store = by_key(collection)
+    documents = store.read().select(*IDENTITY, *CONTENT)
     copies = documents.where(F.isnotnull(KEY)).groupBy(KEY)
     removed = copies.agg(F.min(DOC_ID).alias(DOC_ID), (F.count(F.lit(1)) - 1).alias("n_removed"))
-    with collection.replacing() as draft:
-        by_key(collection).lay_out(draft, compacted(documents))
+    with store.table.replacing() as draft:
+        store.lay_out(draft, compacted(documents))
         draft.write(removed.where("n_removed > 0").drop(KEY), REMOVED)
         draft.write(documents.where(F.isnull(KEY)), KEYLESS)
         require_unique(draft.read(), [KEY])
@@ -221,6 +251,7 @@ def refresh_state_totals(totals: Table, stored: DataFrame, pages: DataFrame, mer
     ``stored`` is the collection as it was before that merge. ``merge`` names it, so that a restart
     does not count it twice.
     """
+    totals = totals.pinned()
     if totals.find(merge) is not None:
         return
     fields = [F.col(STATE).alias("uf"), VALUE]

@@ -12,6 +12,7 @@ from tenderlake.functions.text import is_blank
 from tenderlake.operators.filters import publication_order
 from tenderlake.operators.keyed import current_notices
 from tenderlake.operators.ordering import with_position
+from tenderlake.operators.paging import sort_keys
 from tenderlake.schemas import CNPJ, DOC_ID, EXTRA, KEY, NOTICE
 from tenderlake.sources.table import Table
 
@@ -66,7 +67,7 @@ def write_pages(stored: DataFrame, folder: str, size: int = 50) -> int:
     if size < 1:
         raise ValueError(f"a page needs room for a notice, got size {size}")
     ordered = with_position(
-        current_notices(stored, schemas.PUBLISHED), publication_order(), "row_no"
+        current_notices(stored, schemas.PUBLISHED), sort_keys(publication_order()), "row_no"
     )
     n_notices = ordered.count()
     page = F.expr(f"(row_no - 1) DIV {size} + 1")

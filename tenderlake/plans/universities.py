@@ -17,7 +17,7 @@ from tenderlake.operators.joins import Lookup
 from tenderlake.operators.keyed import current_notices, upsert_by_key
 from tenderlake.operators.payloads import accepted, bare_array, refused, split_payloads, with_fields
 from tenderlake.operators.refine import flatten_universities
-from tenderlake.plans.merges import log_merge, winners_and_rejects
+from tenderlake.plans.merges import winners_and_rejects, write_merge
 from tenderlake.schemas import AGENCY_NAME, CNPJ, VALUE
 from tenderlake.session import checkpoint, checkpoint_measured
 from tenderlake.sources.relational import append_table, with_row_ids
@@ -36,7 +36,10 @@ def append_universities(universities: DataFrame, database: str, table: str) -> N
 def load_universities(
     responses: DataFrame, database: str, table: str, quarantine: Table, country: str | None = None
 ) -> int:
-    """Append the records of landed answers to a relational table, and return their number."""
+    """Append the records of landed answers to a relational table, and return their number.
+
+    ``database`` is the name of a catalog database, or the JDBC URL of an external one.
+    """
     rows = with_fields(split_payloads(responses, bare_array), schemas.UNIVERSITY_RECORD)
     flat = flatten_universities(rows, "response_id", "pos", "reason", "content")
     is_wanted = (
@@ -55,11 +58,16 @@ def merge_universities(table: Table, responses: DataFrame) -> dict[str, int]:
     rows = with_fields(split_payloads(responses, bare_array), key_fields)
     winners, rejects = winners_and_rejects(rows, INSTITUTION, _ARRIVAL, SOURCE)
     incoming = flatten_universities(with_fields(winners, schemas.UNIVERSITY_RECORD), *_ARRIVAL)
+    table = table.pinned()
     merged = checkpoint(upsert_by_key(table.read(), incoming, INSTITUTION, _ARRIVAL))
     actions = merged.where(F.col("action") != "kept").select(*INSTITUTION, "action")
     with table.replacing() as draft:
-        draft.write(merged.drop("action"))
-        return log_merge(draft, actions, rejects, draft.counts[ROWS], "inserted", "updated")
+
+        def write_rows() -> int:
+            draft.write(merged.drop("action"))
+            return draft.counts[ROWS]
+
+        return write_merge(draft, write_rows, actions, rejects, "inserted", "updated")
 
 
 def _listings(universities: DataFrame) -> DataFrame:

@@ -22,22 +22,28 @@ from tenderlake.operators.joins import Lookup
 from tenderlake.operators.ordering import scan_groups
 from tenderlake.operators.patches import REQUEST_ORDER
 from tenderlake.operators.payloads import refused
-from tenderlake.plans.changes import pending_requests
-from tenderlake.plans.uploads import DOCUMENTS, LAYOUT, TARGET, folder_name
-from tenderlake.schemas import KEY
+from tenderlake.plans.uploads import (
+    ARRIVAL,
+    DOCUMENTS,
+    LAYOUT,
+    TARGET,
+    folder_name,
+    read_with_members,
+)
+from tenderlake.schemas import KEY, MEMBERS
 from tenderlake.session import checkpoint
+from tenderlake.sources.outcomes import OutcomeLog
 from tenderlake.sources.sinks import DOCUMENT_ID
 from tenderlake.sources.table import REJECTS, Table
 
 SOURCE = "collection_changes"
-OUTCOMES = "change_outcomes"
 UPDATE, DELETE = "update", "delete"
 
 _ADDRESS = [*TARGET, NOTICE_KEY]
-_ARRIVAL = ["received_at", "upload_id", "pos", DOCUMENT_ID]
 _OUTCOME = schemas.struct_of(
     {"request_id": schemas.LONG} | dict.fromkeys(["action", "outcome", DOCUMENT_ID], schemas.TEXT)
 )
+OUTCOMES = OutcomeLog("change_outcomes", _OUTCOME.names)
 
 
 def apply_changes(store: Table, requests: DataFrame) -> dict[str, int]:
@@ -47,7 +53,8 @@ def apply_changes(store: Table, requests: DataFrame) -> dict[str, int]:
     members as they were sent. It cannot change the key. Unusable requests and skipped members are
     rejects.
     """
-    pending = pending_requests(requests, store, OUTCOMES)
+    store = store.pinned()
+    pending = OUTCOMES.pending(store, requests)
     if pending is None:
         return {}
     checked = checkpoint(_checked(pending.distinct()))
@@ -60,7 +67,7 @@ def apply_changes(store: Table, requests: DataFrame) -> dict[str, int]:
     touched = [name for name, in found.select(partition).distinct().collect()]
     with store.rewriting(touched) if touched else store.appending() as draft:
         if touched:
-            documents = store.read(DOCUMENTS, partitions=touched)
+            documents = read_with_members(store, touched)
             draft.write(_changed(documents, found, members), partition_by=LAYOUT)
         rejects = members.unionByName(unusable, allowMissingColumns=True)
         draft.write(refused(rejects, SOURCE, "request_id"), REJECTS)
@@ -70,9 +77,8 @@ def apply_changes(store: Table, requests: DataFrame) -> dict[str, int]:
             .otherwise("found")
         )
         every = matched.unionByName(unusable, allowMissingColumns=True)
-        reports = every.withColumn("outcome", outcome).select(*_OUTCOME.names)
         counted = {name: F.col("outcome") == name for name in ("found", "not_found", "invalid")}
-        outcomes = draft.write(reports, OUTCOMES, count_by=counted)
+        outcomes = OUTCOMES.write(draft, every.withColumn("outcome", outcome), counted)
     return draft.counts | outcomes
 
 
@@ -90,7 +96,7 @@ def delete_document(store: Table, db_name: str, collection_name: str, key: str)
 
 def with_update_counts(store: Table) -> DataFrame:
     """The documents of all collections, each with ``n_updates``: how many have reached it."""
-    outcomes = store.read_log(OUTCOMES, _OUTCOME)
+    outcomes = store.read_log(OUTCOMES.part, _OUTCOME)
     updates = outcomes.where((F.col("action") == UPDATE) & F.isnotnull(DOCUMENT_ID))
     counts = Lookup(
         updates.groupBy(DOCUMENT_ID).agg(F.count("*").alias("n_updates")), [DOCUMENT_ID]
@@ -129,10 +135,10 @@ def _match(store: Table, requests: DataFrame) -> DataFrame:
     named = requests.select(folder_name(*map(F.col, TARGET)).alias("name")).distinct()
     named = {name for name, in named.where(F.col("name").isin(*in_collection.values())).collect()}
     partitions = [name for name, collection in in_collection.items() if collection in named]
-    documents = store.read(DOCUMENTS, partitions=partitions).select(*_ADDRESS, *_ARRIVAL, *LAYOUT)
+    documents = store.read(DOCUMENTS, partitions=partitions).select(*_ADDRESS, *ARRIVAL, *LAYOUT)
 
     asked = Lookup(requests.select(*_ADDRESS).distinct(), _ADDRESS).join(documents, "left_semi")
-    copies = scan_groups(asked, _ADDRESS, _ARRIVAL, running={"_copy": F.lit(1)})
+    copies = scan_groups(asked, _ADDRESS, ARRIVAL, running={"_copy": F.lit(1)})
     is_deletion = (F.col("action") == DELETE).cast("long")
     counted = scan_groups(requests, _ADDRESS, REQUEST_ORDER, running={"_deleted": is_deletion})
     turns = counted.withColumn("_copy", F.col("_deleted") + 1 - is_deletion)
@@ -169,9 +175,10 @@ def _changed(documents: DataFrame, found: DataFrame, members: DataFrame) -> Data
     deleted = found.where(F.col("action") == DELETE).select(DOCUMENT_ID, F.lit(True).alias("_gone"))
     changes = Lookup(writes.join(deleted, DOCUMENT_ID, "full"), [DOCUMENT_ID])
     text = F.col("record_json")
+    parsed = F.when(F.isnull("_writes"), F.col(MEMBERS)).otherwise(J.parse_strict("record_json"))
     return (
         changes.join(documents, "left", unique=True)
         .where(F.isnull("_gone"))
         .withColumn("record_json", F.coalesce(json_text.set_members(text, F.col("_writes")), text))
-        .select(*DOCUMENTS.names)
+        .select(*DOCUMENTS.names, parsed.alias(MEMBERS))
     )

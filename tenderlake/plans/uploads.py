@@ -3,18 +3,24 @@
 All collections share one table, partitioned by collection and by range of upload ids. Uploads are
 thus stored in one pass and one commit, without a shuffle, however many collections there are. A
 read opens only its collection's files, and a change rewrites only the ranges that it touches.
+Each document is stored as it was sent, and beside that as a variant, so that no search parses it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake import schemas
 from tenderlake.functions import json_values as J
+from tenderlake.operators.filters import Scalar, has_members, limit_documents, with_members
 from tenderlake.operators.payloads import normalize_payloads, with_fields
 from tenderlake.operators.refine import refined_columns
 from tenderlake.plans.collection import insert_notices
+from tenderlake.schemas import MEMBERS
 from tenderlake.session import limit
 from tenderlake.sources.sinks import DOCUMENT_ID, write_records
 from tenderlake.sources.table import Table
@@ -23,6 +29,7 @@ SOURCE = "upload_payloads"
 RECEIPTS = "receipts"
 TARGET = ["db_name", "collection_name"]
 LAYOUT = ["collection", "id_range"]
+ARRIVAL = ["received_at", "upload_id", "pos", DOCUMENT_ID]
 
 _PLACE = {DOCUMENT_ID: schemas.TEXT, "upload_id": schemas.LONG, "pos": schemas.INT}
 _TARGET = dict.fromkeys(TARGET, schemas.TEXT)
@@ -51,9 +58,10 @@ def store_uploads(uploads: DataFrame, store: Table, label: str = "") -> dict[str
     folder = folder_name(*map(F.col, TARGET))
     routed = uploads.withColumns({"collection": folder, "id_range": id_range})
     key = J.nested_field("record", schemas.KEY, schemas.TEXT)
-    rows = normalize_payloads(routed, keep_text=True).withColumn("notice_key", key)
+    rows = normalize_payloads(routed, keep_text=True)
+    rows = rows.withColumns({"notice_key": key, MEMBERS: F.col("record")})
     with store.appending(label) as draft:
-        write_records(draft, rows, list(_STORED), SOURCE, "upload_id", partition_by=LAYOUT)
+        write_records(draft, rows, [*_STORED, MEMBERS], SOURCE, "upload_id", partition_by=LAYOUT)
         draft.write(uploads.select(*_RECEIPT.names), RECEIPTS)
     return draft.counts
 
@@ -71,13 +79,39 @@ def insert_uploads(
     return insert_notices(collection, as_pages, SOURCE)
 
 
-def read_uploaded(store: Table, db_name: str, collection_name: str) -> DataFrame:
-    """The documents of one collection."""
+def _of_collection(documents: DataFrame, db_name: str, collection_name: str) -> DataFrame:
     folder = folder_name(F.lit(db_name), F.lit(collection_name))
-    in_folder = store.read(DOCUMENTS).where(F.col("collection") == folder)
+    in_folder = documents.where(F.col("collection") == folder)
     return in_folder.where(_is_named(db_name, collection_name)).drop(*LAYOUT, "notice_key")
 
 
+def read_uploaded(store: Table, db_name: str, collection_name: str) -> DataFrame:
+    """The documents of one collection."""
+    return _of_collection(store.read(DOCUMENTS), db_name, collection_name)
+
+
+def read_with_members(store: Table, partitions: Sequence[str] | None = None) -> DataFrame:
+    """The documents of all collections, or of some partitions, with their variant ``MEMBERS``."""
+    shares = store.shares(DOCUMENTS, partitions, hidden=True)
+    return reduce(DataFrame.unionByName, (with_members(s.rows, "record_json") for s in shares))
+
+
+def find_uploaded(
+    store: Table,
+    db_name: str,
+    collection_name: str,
+    equals: Mapping[str, Scalar] | None = None,
+    limit: int = 0,
+) -> DataFrame:
+    """The first ``limit`` documents of a collection, or all, with these values at dotted paths.
+
+    Every path is one into the document, even if a column has its name. The result keeps
+    ``MEMBERS``, from which further paths can be read.
+    """
+    documents = _of_collection(read_with_members(store), db_name, collection_name)
+    return limit_documents(documents.where(has_members(equals or {})), limit, ARRIVAL)
+
+
 def inserted_ids(store: Table) -> DataFrame:
     """The id that each element of each upload was stored under."""
     return store.read(DOCUMENTS).select("upload_id", "pos", DOCUMENT_ID)

@@ -11,6 +11,7 @@ from tenderlake.operators.changes import match_deletions, match_patches
 from tenderlake.operators.refine import flatten_notices, flatten_universities
 from tenderlake.plans import (
     changes,
+    journal,
     merges,
     nightly,
     quality,
@@ -18,6 +19,7 @@ from tenderlake.plans import (
     upload_changes,
     uploads,
 )
+from tenderlake.plans.collection import by_key
 from tenderlake.schemas import CNPJ, DOC_ID, EXTRA, KEY, LINK, STATUS, VALUE
 from tenderlake.sources.landed import read_spread, read_table
 from tenderlake.sources.table import Table
@@ -28,9 +30,14 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _collection(spark: SparkSession, data_dir: str) -> Table:
-    return Table.scratch(
-        spark, "collection", initial=read_spread(spark, data_dir, "stored_notices")
-    )
+    return Table.scratch(spark, "collection", initial=_stored(spark, data_dir))
+
+
+def bucketed_collection(spark: SparkSession, data_dir: str) -> Table:
+    """The stored notices as a collection of its own, with a bucket for each core at least."""
+    collection = _collection(spark, data_dir)
+    by_key(collection).fold(min_buckets=spark.sparkContext.defaultParallelism)
+    return collection
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +76,8 @@ def update_untyped_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each update request finds a document, and which. Nothing is written."""
-    return changes.patch_report(match_patches(_stored(spark, data_dir), _patches(spark, data_dir)))
+    matched = match_patches(_stored(spark, data_dir), _patches(spark, data_dir))
+    return matched.select(*changes.PATCHES.columns)
 
 
 def delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +90,7 @@ def delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def delete_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document each deletion request removes, if any. Nothing is written."""
     matched = match_deletions(_stored(spark, data_dir), _deletions(spark, data_dir))
-    return changes.deletion_report(matched)
+    return matched.select(*changes.DELETIONS.columns)
 
 
 def replay_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +102,20 @@ def replay_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def journal_collection_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change that the pages and both logs make, with status and value before and after."""
+    collection = bucketed_collection(spark, data_dir)
+    events = _pages(spark, data_dir), _patches(spark, data_dir), _deletions(spark, data_dir)
+    journal.apply_events(collection, *events, min_increments=3)
+    values = [
+        F.col(f"{side}.{field}").alias(f"{name}_{side}")
+        for name, field in (("status", STATUS), ("valor", VALUE))
+        for side in ("before", "after")
+    ]
+    changed = journal.read_journal(collection)
+    return changed.select("action", "source_id", "pos", DOC_ID, KEY, *values)
+
+
 def change_uploaded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the uploads, then update and delete documents in the collections that requests name."""
     store = Table.scratch(spark, "uploads")
@@ -120,6 +142,24 @@ def upsert_raw_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_notices(merged, "stored_doc_id", "action")
 
 
+def fold_collection_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete from a bucketed collection and merge into it, then fold both changes into its files."""
+    collection = bucketed_collection(spark, data_dir)
+    changes.apply_deletions(collection, _deletions(spark, data_dir))
+    merges.merge_raw(collection, _pages(spark, data_dir))
+    store = by_key(collection)
+    store.fold(min_buckets=spark.sparkContext.defaultParallelism)
+    return flatten_notices(store.read())
+
+
+def resume_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the deletions of the first two weeks, then the whole log; each request's one outcome."""
+    collection, log = bucketed_collection(spark, data_dir), _deletions(spark, data_dir)
+    changes.apply_deletions(collection, log.where("requested_at < TIMESTAMP_NTZ '2026-02-15'"))
+    changes.apply_deletions(collection, log)
+    return collection.read_log(changes.DELETIONS.part)
+
+
 def upsert_refined_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the refined table of the current notices, then merge the landed pages into it."""
     table = Table.scratch(spark, "refined")

@@ -13,7 +13,9 @@ from tenderlake.queries.shared_sql import (
     UNIVERSITY_RECORDS,
     changed_notices,
     joined,
+    number_at,
     patched,
+    text_at,
 )
 
 _COPIES = """
@@ -140,3 +142,52 @@ FROM (
 
 NIGHTLY_REFINED_NOTICES = f"""
 WITH {STORED}, {LANDED}, {PATCHES}, {_MERGED} {changed_notices("merged")}"""
+
+NOTICES_AFTER_DELETIONS_AND_MERGE = f"""
+WITH {STORED}, {LANDED}, {_COPIES}, {_SURVIVORS}
+SELECT {FIELDS} FROM survivors ANTI JOIN winners USING (numeroControlePNCP)
+UNION ALL SELECT {FIELDS} FROM winners"""
+
+JOURNAL_OF_EVENTS = f"""
+WITH {STORED}, {LANDED}, {PATCHES},
+events AS (
+    SELECT NULL::TIMESTAMP AS happened, -1 AS step, doc_id AS source_id, 0 AS pos, doc_id AS own_id,
+        numeroControlePNCP, [situacaoCompraNome] AS status, [valorTotalEstimado] AS valor
+    FROM stored
+    UNION ALL SELECT fetched_at, 0, page_id, pos,
+        (SELECT greatest(max(doc_id), 0) FROM stored)
+            + row_number() OVER (ORDER BY fetched_at, page_id, pos),
+        numeroControlePNCP, [situacaoCompraNome], [valorTotalEstimado]
+    FROM records
+    UNION ALL SELECT requested_at, 1, request_id, 0, NULL, notice_key,
+        CASE WHEN json_type(patch, '$.situacaoCompraNome') IN ('VARCHAR', 'NULL')
+            THEN [{text_at("patch", ".situacaoCompraNome")}] END,
+        CASE WHEN json_type(patch, '$.valorTotalEstimado') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
+            THEN [{number_at("patch", ".valorTotalEstimado")}] END
+    FROM patches WHERE patch IS NOT NULL AND notice_key IS NOT NULL
+    UNION ALL SELECT DISTINCT requested_at, 2, request_id, 0, NULL, notice_key, NULL, NULL
+    FROM notice_deletions WHERE notice_key IS NOT NULL
+), counted AS (
+    SELECT *, count(own_id) OVER so_far AS n_copies,
+        count(CASE step WHEN 2 THEN 1 END) OVER so_far AS n_asked, row_number() OVER so_far AS turn
+    FROM events
+    WINDOW so_far AS (PARTITION BY numeroControlePNCP
+        ORDER BY happened NULLS FIRST, step, source_id, pos ROWS UNBOUNDED PRECEDING)
+), aimed AS (
+    SELECT *, CASE WHEN step < 1 THEN n_copies
+        ELSE n_asked + 2 - step - greatest(max(n_asked - n_copies) OVER earlier, 0) END AS target
+    FROM counted
+    WINDOW earlier AS (PARTITION BY numeroControlePNCP ORDER BY turn
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT ['insert', 'update', 'delete'][step + 1] AS action, source_id, pos,
+    first(own_id) OVER so_far AS doc_id, numeroControlePNCP,
+    (last(status IGNORE NULLS) OVER earlier)[1] AS status_before,
+    CASE WHEN step < 2 THEN (last(status IGNORE NULLS) OVER so_far)[1] END AS status_after,
+    (last(valor IGNORE NULLS) OVER earlier)[1] AS valor_before,
+    CASE WHEN step < 2 THEN (last(valor IGNORE NULLS) OVER so_far)[1] END AS valor_after
+FROM aimed WHERE target <= n_copies
+WINDOW so_far AS (PARTITION BY numeroControlePNCP, target ORDER BY turn ROWS UNBOUNDED PRECEDING),
+    earlier AS (PARTITION BY numeroControlePNCP, target ORDER BY turn
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+QUALIFY step >= 0"""

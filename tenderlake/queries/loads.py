@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from tenderlake import schemas
 from tenderlake.functions import json_values as J
-from tenderlake.operators.filters import find_documents
-from tenderlake.operators.payloads import decode_json
 from tenderlake.operators.refine import flatten_notices
 from tenderlake.plans import collection, extraction, loads, universities, uploads
 from tenderlake.schemas import KEY, REFINED
@@ -83,10 +81,10 @@ def find_uploaded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the uploads, then search one collection by a nested path, without any schema."""
     store = Table.scratch(spark, "uploads")
     uploads.store_uploads(read_spread(spark, data_dir, "upload_payloads"), store)
-    documents = uploads.read_uploaded(store, "compras", "avisos_bruto")
-    found = find_documents(documents, {schemas.STATE: "PE"}, extra="record_json")
-    shown = schemas.struct_of({KEY: schemas.TEXT, schemas.VALUE: schemas.DOUBLE})
-    return decode_json(found, "record_json", shown).select("upload_id", "pos", *shown.names)
+    found = uploads.find_uploaded(store, "compras", "avisos_bruto", {schemas.STATE: "PE"})
+    shown = {KEY: schemas.TEXT, schemas.VALUE: schemas.DOUBLE}
+    fields = (J.nested_field(schemas.MEMBERS, name, kind).alias(name) for name, kind in shown.items())
+    return found.select("upload_id", "pos", *fields)
 
 
 def unify_raw_and_refined(spark: SparkSession, data_dir: str) -> DataFrame:

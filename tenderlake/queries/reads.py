@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from tenderlake import schemas
 from tenderlake.functions import json_values as J
-from tenderlake.operators import filters
+from tenderlake.operators import filters, paging
 from tenderlake.operators.filters import NoticeSearch, read_documents
 from tenderlake.operators.refine import flatten_notices, flatten_universities
 from tenderlake.operators.saved_filters import answer_filters, refused_filters
-from tenderlake.plans import collection, dashboards, quality
+from tenderlake.plans import collection, dashboards, date_search, quality
+from tenderlake.plans.loads import DEFAULT_SEARCH
+from tenderlake.queries.changes import bucketed_collection
 from tenderlake.schemas import DOC_ID, EXTRA, KEY, PUBLISHED, STATE, STATUS, VALUE
 from tenderlake.sources.landed import read_spread, read_table
 from tenderlake.sources.table import Table
 
 _LISTED = [DOC_ID, KEY, STATE, PUBLISHED, VALUE]
+_SERVED = [*date_search.ORIGIN, KEY, PUBLISHED, STATUS, VALUE]
 
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +33,9 @@ def read_whole_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def look_up_notice_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All copies of one notice. Once the collection is laid out by key, that opens one bucket."""
-    stored = Table.scratch(spark, "collection", initial=_stored(spark, data_dir))
-    copies = collection.by_key(stored).look_up("00900100000180-1-000000000/2024")
+    """Lay the collection out by key, then read all copies of one notice from its bucket alone."""
+    wanted = {KEY: "00900100000180-1-000000000/2024"}
+    copies = collection.find(bucketed_collection(spark, data_dir), wanted)
     return flatten_notices(copies, *collection.IDENTITY, last=(EXTRA,))
 
 
@@ -64,10 +67,37 @@ def select_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page 3, at the default size, of the notices of 2025 with modality 6."""
     search = NoticeSearch("20250101", "20251231", modality=6)
     found = filters.search_notices(_stored(spark, data_dir), search).select(*_LISTED)
-    page = filters.select_page(found, filters.publication_order(DOC_ID), page=3)
+    page = paging.select_page(found, filters.publication_order(DOC_ID), page=3)
     return page.select("row_no", *found.columns)
 
 
+def _dated_notices(spark: SparkSession, data_dir: str) -> Table:
+    table = Table.scratch(spark, "dated-notices")
+    date_search.append_stored(_stored(spark, data_dir), table)
+    date_search.append_landed(read_spread(spark, data_dir, "notice_pages"), table)
+    return table
+
+
+def serve_date_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep stored and landed notices by month, then number all pages of the default search."""
+    found = date_search.number_matches(_dated_notices(spark, data_dir), DEFAULT_SEARCH)
+    return found.select("row_no", "pagina", *_SERVED)
+
+
+def search_one_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notices of March 2025 with modality 6, from that month's files and the malformed dates."""
+    search = NoticeSearch("20250301", "20250331", modality=6)
+    return date_search.find_matches(_dated_notices(spark, data_dir), search).select(*_SERVED)
+
+
+def continue_date_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jump to the middle page of two years of modality 6, and deliver the page after its last row."""
+    table, search = _dated_notices(spark, data_dir), NoticeSearch("20240101", "20251231", modality=6)
+    middle = date_search.find_matches(table, search).count() // 100 + 1
+    last = date_search.search_page(table, search, middle, size=50).orderBy(F.desc("row_no")).first()
+    return date_search.next_page(table, search, last, size=50).select("row_no", *_SERVED)
+
+
 def filter_compound_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standing notices of medium value in three states that lack a link or register prices."""
     found = filters.filter_documents(
@@ -88,6 +118,14 @@ def find_by_untyped_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.promote_fields(found, case_number, DOC_ID, KEY)
 
 
+def find_by_stored_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the collection with its untyped members parsed, then search these without parsing."""
+    wanted = {"srp": False, "amparoLegal.codigo": 18, "orgaoSubRogado": None}
+    promoted = {"processo": schemas.TEXT, "anoCompra": schemas.LONG}
+    found = collection.find(bucketed_collection(spark, data_dir), wanted, promoted=promoted)
+    return found.select(DOC_ID, KEY, *promoted)
+
+
 def filter_array_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that draw on funding source 2, or are tagged as urgent."""
     funds, tags = J.member("extra", "fontesOrcamentarias"), J.member("extra", "etiquetas")

@@ -3,6 +3,7 @@
 from tenderlake.queries.shared_sql import (
     FIELDS,
     IN_2025,
+    LANDED,
     STORED,
     body,
     folded,
@@ -43,6 +44,37 @@ SELECT row_number() OVER (ORDER BY dataPublicacaoPncp, numeroControlePNCP NULLS
     AS row_no, {_LISTED}
 FROM stored WHERE {IN_2025} AND codigoModalidadeContratacao = 6 QUALIFY row_no BETWEEN 21 AND 30"""
 
+_SERVED = """source, source_id, pos, numeroControlePNCP, dataPublicacaoPncp, situacaoCompraNome,
+    valorTotalEstimado"""
+
+_DATED = f"""
+{STORED}, {LANDED},
+dated AS (
+    SELECT 'stored' AS source, doc_id AS source_id, 0 AS pos, {FIELDS} FROM stored
+    UNION ALL SELECT 'landed', page_id, pos, {FIELDS} FROM records
+)"""
+
+_ROW_NO = """row_number() OVER (
+    ORDER BY dataPublicacaoPncp, numeroControlePNCP NULLS LAST, source, source_id, pos) AS row_no"""
+
+NUMBERED_DATE_SEARCH = f"""
+WITH {_DATED}
+SELECT {_ROW_NO}, (row_no - 1) // 50 + 1 AS pagina, {_SERVED}
+FROM dated WHERE {IN_2025} AND codigoModalidadeContratacao = 6 AND ufSigla = 'PE'"""
+
+NOTICES_OF_ONE_MONTH = f"""
+WITH {_DATED}
+SELECT {_SERVED} FROM dated
+WHERE left(dataPublicacaoPncp, 10) BETWEEN '2025-03-01' AND '2025-03-31'
+    AND codigoModalidadeContratacao = 6"""
+
+PAGE_AFTER_THE_MIDDLE = f"""
+WITH {_DATED}
+SELECT {_ROW_NO}, {_SERVED} FROM dated
+WHERE left(dataPublicacaoPncp, 10) BETWEEN '2024-01-01' AND '2025-12-31'
+    AND codigoModalidadeContratacao = 6
+QUALIFY (row_no - 1) // 50 = count(*) OVER () // 100 + 1"""
+
 DOCUMENTS_MEETING_COMPOUND_CONDITION = f"""
 WITH {STORED}
 SELECT {_LISTED}, situacaoCompraNome FROM stored
@@ -58,6 +90,15 @@ SELECT doc_id, numeroControlePNCP, {text_at("extra", ".processo")} AS processo F
 WHERE json_type(extra, '$.srp') = 'BOOLEAN' AND (extra ->> '$.srp') = 'true'
     AND {number_at("extra", ".amparoLegal.codigo")} = 18"""
 
+DOCUMENTS_WITH_AND_WITHOUT_MEMBERS = f"""
+WITH {STORED}
+SELECT doc_id, numeroControlePNCP, {text_at("extra", ".processo")} AS processo,
+    {whole_at("extra", ".anoCompra")} AS anoCompra
+FROM stored
+WHERE json_type(extra, '$.srp') = 'BOOLEAN' AND (extra ->> '$.srp') = 'false'
+    AND {number_at("extra", ".amparoLegal.codigo")} = 18
+    AND coalesce(json_type(extra, '$.orgaoSubRogado'), 'NULL') = 'NULL'"""
+
 DOCUMENTS_WITH_ARRAY_MEMBERS = f"""
 WITH {STORED}
 SELECT * FROM (

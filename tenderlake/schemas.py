@@ -26,6 +26,8 @@ TEXTS = ArrayType(TEXT)
 KEY = "numeroControlePNCP"
 DOC_ID = "doc_id"
 EXTRA = "extra_json"
+# The parsed form of a document's JSON text, which a table may store beside it as a hidden variant.
+MEMBERS = "_members"
 CNPJ = "orgaoEntidade.cnpj"
 AGENCY_NAME = "orgaoEntidade.razaoSocial"
 STATE = "unidadeOrgao.ufSigla"

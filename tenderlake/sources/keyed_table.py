@@ -1,108 +1,170 @@
-"""A table laid out by a hash of its key, so that reads and changes open only their keys' buckets.
+"""Reads and changes by key, at a cost that follows the change and not the table.
 
-Data that was adopted, or written without this layout, reads as one bucket. The first change lays it
-out, as does the first after the table has outgrown its number of buckets.
+The rows lie in Spark buckets of their key. A change is joined to the buckets of its keys where they
+lie, and appends its new rows and a list of the rows that it retires. Once the changes amount to the
+size of the table, they are folded into it.
+
+Adopted data has no buckets. It stays where it is while the changes are few enough to be broadcast.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tenderlake.session import checkpoint_measured, limit
-from tenderlake.sources.table import ROWS, Draft, Table
-
-BUCKET = "_bucket"
-# Buckets may fill to this many times ``rowsPerTask`` before the table is laid out anew.
-_ROOM_TO_GROW = 4
-
-
-def _bucket(key: Column, n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")
-
+from tenderlake.operators.joins import Lookup, size_of
+from tenderlake.operators.ordering import top_per_group
+from tenderlake.session import checkpoint, checkpoint_measured, limit
+from tenderlake.sources.buckets import BUCKET, Buckets, Share, bucket_of_file
+from tenderlake.sources.table import RETIRED, ROWS, Draft, Table, WriteConflict
 
-@dataclass(frozen=True)
-class Change:
-    """A draft, and the ``rows`` that ``write`` must give back in their new state."""
+# The marks that count the rows as last laid out, and those added or retired since.
+_SETTLED, _CHANGED = "settled_rows", "changed_rows"
 
-    store: KeyedTable
-    draft: Draft
-    rows: DataFrame
-    n_buckets: int | None
-    n_untouched: int
 
-    def write(self, rows: DataFrame) -> None:
-        """Does nothing if no bucket is touched."""
-        if self.n_buckets:
-            self.store._write(self.draft, rows, self.n_buckets, self.n_untouched)
-
-    @property
-    def counts(self) -> dict[str, int]:
-        """The rows of each other part, and those of the whole table after the change."""
-        return self.draft.counts | {ROWS: self.n_untouched + self.draft.counts.get(ROWS, 0)}
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
 
 
 class KeyedTable:
-    """One job's view of ``table``. With a ``schema``, a table that was never written is empty.
+    """One job's view of ``table``, pinned to the version that is current now.
 
-    Every version records the highest value that each of the ``counters`` has ever had.
+    Whatever the job reads is of that version, and its commit is refused if another job's came
+    first. With a ``schema``, a table that was never written is empty. ``order`` is the column that
+    orders the copies of a key, if it may have several. Every version records the highest value that
+    each of the ``counters`` has ever had. ``derive`` adds the hidden columns that are stored too.
     """
 
     def __init__(
-        self, table: Table, key: str, schema: StructType | None = None, counters: Sequence[str] = ()
+        self,
+        table: Table,
+        key: str,
+        schema: StructType | None = None,
+        order: str | None = None,
+        counters: Sequence[str] = (),
+        derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
-        self.table, self.key, self.schema, self.counters = table, key, schema, list(counters)
-        latest = table.latest()
-        self._marks = latest.marks if latest else {}
-        was_written = any(ROWS in version.parts for version in table.live_versions())
-        self._is_new = table.initial is None and not was_written
-        layouts = {tuple(version.parts[ROWS]["partition_by"]) for version, _ in table.live_rows()}
-        is_laid_out = layouts <= {(BUCKET,)} and not table.reads_initial()
-        self.n_buckets: int | None = self._marks.get("buckets") if is_laid_out else None
-
-    @cached_property
-    def marks(self) -> dict[str, int]:
-        """The number of ``rows`` and the counters. They are scanned for only without a layout."""
-        if self.n_buckets:
-            return self._marks
-        highest = [F.max(name).alias(name) for name in self.counters]
-        found = self.read().agg(F.count(F.lit(1)).alias(ROWS), *highest).first()
-        counters = {n: max(found[n] or 0, self._marks.get(n, 0)) for n in self.counters}
-        return counters | {ROWS: found[ROWS]}
+        self.table, self.key, self.schema, self.order = table.pinned(), key, schema, order
+        self.counters, self.derive = list(counters), derive
+        self._rows_per_bucket = limit(table.spark, "rowsPerTask")
+        self._scanned: dict[str, int] | None = None
 
     @property
-    def is_outgrown(self) -> bool:
-        return self._buckets_for(self.marks[ROWS]) > _ROOM_TO_GROW * (self.n_buckets or 1)
+    def buckets(self) -> Buckets | None:
+        """The layout of the oldest current rows, which later rows follow."""
+        live = [] if self.table.reads_initial() else self.table.live_rows()
+        return live[0][0].buckets if live else None
 
-    def read(self) -> DataFrame:
-        return self.table.read(self.schema)
+    @property
+    def marks(self) -> dict[str, int]:
+        """The number of ``rows`` and the counters; scanned for only if no version recorded them."""
+        recorded = self.table.marks()
+        if ROWS in recorded:
+            return recorded
+        if self._scanned is None:
+            highest = [F.max(name).alias(name) for name in self.counters]
+            found = self.read().agg(F.count(F.lit(1)).alias(ROWS), *highest).collect()[0]
+            counters = {n: max(found[n] or 0, recorded.get(n, 0)) for n in self.counters}
+            self._scanned = counters | {ROWS: found[ROWS], _SETTLED: found[ROWS], _CHANGED: 0}
+        return self._scanned
+
+    def read(self, hidden: bool = False) -> DataFrame:
+        """The current rows. Spark opens one bucket for a filter on one key."""
+        if not hidden:
+            return self.table.read(self.schema)
+        return _union(self.derive(share.rows.drop(BUCKET)) for share in self._shares(hidden=True))
+
+    def keyed(self, table: DataFrame, **measures: Column) -> Lookup:
+        """Compute a table that has the key column, for the joins below, and find its buckets."""
+        if self.buckets:
+            measures[BUCKET] = F.collect_set(self.buckets.of_key())
+        return Lookup(table, [self.key], **measures)
 
     def holding(self, keys: DataFrame) -> DataFrame:
-        """The rows of every bucket that may hold one of ``keys``, which has one column."""
-        if (self.n_buckets or 1) == 1:
+        """At least the rows that have one of ``keys``, which has one column."""
+        if not self.buckets:
             return self.read()
-        return self.table.read(self.schema, partitions=list(self._partitions_of(keys)))
-
-    def look_up(self, key: str) -> DataFrame:
-        keys = self.table.spark.range(1).select(F.lit(key))
-        return self.holding(keys).where(F.col(self.key) == key)
-
-    def add(self, draft: Draft, rows: DataFrame) -> None:
-        """Write the rows of an appending draft into their buckets."""
-        n_buckets = self._buckets_for(rows.count()) if self._is_new else self.n_buckets
-        self._write(draft, rows, n_buckets, 0 if self._is_new else self.marks[ROWS])
-
-    def lay_out(self, draft: Draft, rows: DataFrame, n_rows: int | None = None) -> None:
+        found = self._joined(self.keyed(keys.toDF(self.key).distinct()), "left_semi")
+        return _union(share.rows for share in found)
+
+    def earliest(self, wanted: DataFrame, *columns: Column | str) -> DataFrame:
+        """Key, order and ``columns`` of at least the first ``n`` copies of each ``(key, n)``."""
+        if not self.buckets:
+            return self.read().select(self.key, self.order, *columns)
+        keys = self.keyed(wanted.toDF(self.key, "_wanted"), most=F.max("_wanted"))
+        in_order = Window.partitionBy(self.key).orderBy(self.order)
+
+        def first_copies(share: Share) -> DataFrame:
+            rows = share.rows.select(self.key, self.order, *columns, "_wanted")
+            if share.is_even:
+                rows = rows.withColumn("_copy", F.row_number().over(in_order))
+            else:
+                most = keys.measured["most"] or 1
+                rows = top_per_group(rows, [self.key], [self.order], most, "_copy")
+            return rows.where("_copy <= _wanted").drop("_copy", "_wanted")
+
+        return checkpoint(_union(map(first_copies, self._joined(keys, "inner"))))
+
+    def summaries(self, keys: DataFrame, first: Column) -> DataFrame:
+        """For each stored one of the distinct ``keys``, the least value of ``first`` as that column.
+
+        The other columns are what ``retire`` needs in order to retire all copies.
+        """
+        last = [F.max(self.order).alias(self.order)] if self.order else []
+        per_share = [
+            share.rows.groupBy(self.key).agg(F.min(first).alias("first"), F.count("*").alias("n"), *last)
+            for share in self._joined(self.keyed(keys.toDF(self.key)), "left_semi")
+        ]
+        found = checkpoint(_union(per_share))
+        if len(per_share) == 1:
+            return found
+        return found.groupBy(self.key).agg(F.min("first").alias("first"), F.sum("n").alias("n"), *last)
+
+    def join(self, changes: Lookup, where: Column | None = None) -> DataFrame:
+        """The rows that match a ``keyed`` table, with its columns, for ``add`` to take as edited."""
+        return self._in_buckets(self._joined(changes, "inner", where), self.buckets)
+
+    def add(self, draft: Draft, new: DataFrame | None, edited: DataFrame | None = None) -> None:
+        """Write the rows of an appending draft. Only the ``new`` ones are shuffled to a bucket."""
+        buckets = self.buckets
+        if new is not None and not self.table.reads_initial() and not self.table.live_rows():
+            buckets = self._buckets_for(n_first := new.count())
+            self._marks_of(draft).update({_SETTLED: n_first, _CHANGED: -n_first})
+        dealt = buckets.deal(new) if buckets and new is not None else new
+        marks = dict(self._marks_of(draft))
+        n = self._write(draft, _union(rows for rows in (dealt, edited) if rows is not None), buckets)
+        draft.marks |= {ROWS: marks[ROWS] + n, _CHANGED: marks[_CHANGED] + n}
+
+    def retire(self, draft: Draft, copies: DataFrame) -> None:
+        """Take stored rows out with an appending draft, by writing one short row for each key.
+
+        ``copies`` has the key, the ``order`` up to which its copies go, and their number ``n``.
+        """
+        listed, taken = [self.key, *filter(None, [self.order])], Observation()
+        size = size_of(copies.select(*listed)).alias("bytes")
+        counted = copies.observe(taken, F.zeroifnull(F.sum("n")).alias("n"), size)
+        marks = self._marks_of(draft)
+        draft.write(counted.select(*listed), RETIRED)
+        draft.parts[RETIRED]["bytes"] = taken.get["bytes"]
+        marks[ROWS] -= taken.get["n"]
+        marks[_CHANGED] += taken.get["n"]
+
+    def counts(self, draft: Draft) -> dict[str, int]:
+        """The rows of each report of a change, and those of the whole table after it."""
+        reports = {part: n for part, n in draft.counts.items() if part != RETIRED}
+        return reports | {ROWS: draft.marks[ROWS]}
+
+    def lay_out(
+        self, draft: Draft, rows: DataFrame, n_rows: int | None = None, min_buckets: int = 1
+    ) -> None:
         """Write the rows of a replacing draft, in buckets for ``n_rows`` or for as many as now."""
-        n_buckets = self._buckets_for(self.marks[ROWS] if n_rows is None else n_rows)
-        self._write(draft, rows, n_buckets, 0)
+        buckets = self._buckets_for(self.marks[ROWS] if n_rows is None else n_rows, min_buckets)
+        self._settle(draft, buckets.deal(rows), buckets)
 
     def replace(self, rows: DataFrame) -> int:
         """Replace all rows, and return their number."""
@@ -111,39 +173,72 @@ class KeyedTable:
             self.lay_out(draft, rows, measured["n"])
         return draft.counts[ROWS]
 
-    @contextmanager
-    def changing(self, keys: DataFrame) -> Iterator[Change]:
-        """A change to the buckets of ``keys``, committed if the block ends without an error."""
-        touched, n_rows = self._partitions_of(keys), self.marks[ROWS]
-        if not touched and not self._is_new:
-            with self.table.appending(keep_empty=True) as draft:
-                yield Change(self, draft, self.read().limit(0), None, n_rows)
-        elif not self.n_buckets or self.is_outgrown or len(touched) == self.n_buckets:
-            n_buckets = self._buckets_for(max(n_rows, sum(touched.values())))
-            with self.table.replacing() as draft:
-                yield Change(self, draft, self.read(), n_buckets, 0)
-        else:
-            rows = self.table.read(self.schema, partitions=list(touched))
-            with self.table.rewriting(list(touched)) as draft:
-                yield Change(self, draft, rows, self.n_buckets, n_rows - rows.count())
-
-    def _buckets_for(self, n_rows: int) -> int:
-        return max(1, math.ceil(n_rows / limit(self.table.spark, "rowsPerTask")))
-
-    def _partitions_of(self, keys: DataFrame) -> dict[str, int]:
-        """The number of keys in each partition that has any."""
-        bucket = _bucket(F.col(keys.columns[0]), self.n_buckets or 1)
-        return {f"{BUCKET}={b}": n for b, n in keys.dropna().groupBy(bucket).count().collect()}
-
-    def _write(self, draft: Draft, rows: DataFrame, n_buckets: int | None, n_others: int) -> None:
-        if n_buckets:
-            rows = rows.withColumn(BUCKET, _bucket(F.col(self.key), n_buckets))
-        if (n_buckets or 1) > 1:
-            # Unlike a repartition, a rebalance splits the bucket of a hot key over several tasks.
-            rows = rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, self.key)
-        written = Observation()
+    def fold(self, min_buckets: int = 1) -> int:
+        """Write the current rows as one version without retired ones, and return their number.
+
+        Each bucket is written where it is read, unless their number is off by more than half.
+        """
+        buckets, before = self._buckets_for(self.marks[ROWS], min_buckets), self.buckets
+        if before and max(buckets.count / 2, min_buckets) <= before.count <= 2 * buckets.count:
+            buckets = before
+        with self.table.replacing() as draft:
+            self._settle(draft, self._in_buckets(self._shares(), buckets), buckets)
+        return draft.counts[ROWS]
+
+    def fold_if_due(self, keys: DataFrame | None = None) -> None:
+        """Fold if the changes have paid for it, or if a change to ``keys`` needs buckets."""
+        marks = self.marks
+        is_due = marks[_CHANGED] > max(marks[_SETTLED], self._rows_per_bucket)
+        if not is_due and not self.buckets and marks[ROWS] > self._rows_per_bucket:
+            asked = None if keys is None else self.keyed(keys.toDF(self.key).distinct())
+            is_due = not all(side.is_small for side in (asked, self.table.retired()) if side)
+        if is_due:
+            self.fold()
+
+    def _shares(self, hidden: bool = False) -> list[Share]:
+        return self.table.shares(self.schema, hidden=hidden)
+
+    def _joined(self, other: Lookup, how: str, where: Column | None = None) -> list[Share]:
+        shares = self._shares()
+        if BUCKET in other.measured:
+            shares = [share.within(other.measured[BUCKET]) for share in shares]
+        joined = (share.join(other, how, where) for share in shares)
+        return [Share(share.rows.drop(BUCKET), share.buckets, share.crowded) for share in joined]
+
+    def _in_buckets(self, shares: list[Share], buckets: Buckets | None) -> DataFrame:
+        """The rows of all shares; only those that do not lie in these buckets yet are dealt."""
+        return _union(
+            (share.rows if buckets in (None, share.buckets) else buckets.deal(share.rows)).drop(BUCKET)
+            for share in shares
+        )
+
+    def _buckets_for(self, n_rows: int, at_least: int = 1) -> Buckets:
+        return Buckets(self.key, max(at_least, math.ceil(n_rows / self._rows_per_bucket)))
+
+    def _marks_of(self, draft: Draft) -> dict[str, int]:
+        if draft.number != self.table.next_number():
+            raise WriteConflict(self.table.path)
+        if ROWS not in draft.marks:
+            draft.marks |= self.marks
+        return draft.marks
+
+    def _settle(self, draft: Draft, rows: DataFrame, buckets: Buckets) -> None:
+        n = self._write(draft, rows, buckets)
+        draft.marks |= {ROWS: n, _SETTLED: n, _CHANGED: 0}
+
+    def _write(self, draft: Draft, rows: DataFrame, buckets: Buckets | None) -> int:
+        marks, rows, written = self._marks_of(draft), self.derive(rows), Observation()
         if self.counters:
             rows = rows.observe(written, *[F.max(name).alias(name) for name in self.counters])
-        draft.write(rows, partition_by=[BUCKET] if n_buckets else [])
-        draft.marks |= {"buckets": n_buckets, ROWS: n_others + draft.counts[ROWS]}
-        draft.marks |= {n: max(self.marks[n], written.get[n] or 0) for n in self.counters}
+        draft.write(rows, buckets=buckets)
+        marks |= {name: max(marks[name], written.get[name] or 0) for name in self.counters}
+        if buckets and draft.counts[ROWS] > 2 * self._rows_per_bucket:
+            draft.parts[ROWS]["crowded"] = self._crowded(draft, buckets)
+        return draft.counts[ROWS]
+
+    def _crowded(self, draft: Draft, buckets: Buckets) -> list[int]:
+        """The buckets that got over twice their due of the rows. No column is read."""
+        due = max(self._rows_per_bucket, draft.counts[ROWS] / buckets.count)
+        files = self.table.spark.read.schema(f"`{self.key}` string").parquet(draft.folder(ROWS))
+        sizes = files.groupBy(bucket_of_file()).count()
+        return sorted(number for number, _ in sizes.where(F.col("count") > 2 * due).collect())

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
+from contextlib import closing
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlake.session import scratch_path
+from tenderlake.session import checkpoint_measured, scratch_path
+
+log = logging.getLogger(__name__)
+
+_ROW = "staged_row_number"
 
 
 def _quoted(*names: str) -> str:
@@ -36,9 +44,15 @@ def scratch_database(spark: SparkSession) -> str:
 
 
 def append_table(df: DataFrame, database: str, table: str) -> None:
-    """Append to a catalog table in one job commit. Even an empty input creates the table."""
-    create_database(df.sparkSession, database)
-    df.write.format("parquet").mode("append").saveAsTable(_quoted(database, table))
+    """Append in one commit, to a catalog database or to the one that a JDBC URL names.
+
+    Even an empty input creates the table.
+    """
+    if database.startswith("jdbc:"):
+        append_jdbc(df, database, table)
+    else:
+        create_database(df.sparkSession, database)
+        df.write.format("parquet").mode("append").saveAsTable(_quoted(database, table))
 
 
 def read_catalog_table(spark: SparkSession, database: str, table: str) -> DataFrame:
@@ -47,9 +61,62 @@ def read_catalog_table(spark: SparkSession, database: str, table: str) -> DataFr
 
 def append_jdbc(
     df: DataFrame, url: str, table: str, connections: int = 8, **properties: str
-) -> None:
-    """Append to a table of an external database, over at most ``connections`` connections.
+) -> int:
+    """Append to a table of an external database, all rows or none, and return their number.
 
-    Each connection commits on its own, so a failed load can leave some of its rows behind.
+    Spark commits each of its ``connections`` on its own, so they fill a new staging table beside
+    the target. One statement then moves the rows over, and is committed only if it has moved each
+    exactly once. The target is created if absent, even for an empty input.
     """
-    df.write.option("numPartitions", connections).jdbc(url, table, "append", properties)
+    numbered = df.withColumn(_ROW, F.monotonically_increasing_id())
+    rows, measured = checkpoint_measured(numbered, n=F.count(F.lit(1)))
+    schema, dot, _ = table.rpartition(".")
+    staging = f"{schema}{dot}staging_{uuid.uuid4().hex[:20]}"
+    dialect = _dialect(df.sparkSession, url)
+    columns = ", ".join(map(dialect.quoteIdentifier, df.columns))
+
+    with closing(_connect(df.sparkSession, url, table, properties)) as connection:
+        connection.setAutoCommit(False)
+        try:
+            rows.write.option("numPartitions", connections).jdbc(url, staging, "error", properties)
+            df.limit(0).write.jdbc(url, table, "append", properties)
+            _move_rows(connection, staging, table, columns, measured["n"])
+        finally:
+            _drop_staging(connection, staging)
+    return measured["n"]
+
+
+def _dialect(spark: SparkSession, url: str) -> JavaObject:
+    return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+
+
+def _connect(spark: SparkSession, url: str, table: str, properties: dict[str, str]) -> JavaObject:
+    """A JDBC connection, opened with the drivers and credentials that Spark's own ones use."""
+    settings = spark._jvm.PythonUtils.toScalaMap(properties)
+    jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+    return _dialect(spark, url).createConnectionFactory(jdbc.JDBCOptions(url, table, settings)).apply(-1)
+
+
+def _move_rows(connection: JavaObject, staging: str, table: str, columns: str, n: int) -> None:
+    with closing(connection.createStatement()) as statement:
+        counted = statement.executeQuery(f"SELECT COUNT(*) FROM {staging}")
+        counted.next()
+        # A task that was lost just after its commit has staged its rows twice, under equal numbers.
+        staged = staging if counted.getLong(1) == n else f"(SELECT DISTINCT * FROM {staging}) staged"
+        moved = statement.executeLargeUpdate(
+            f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staged}"
+        )
+    if moved != n:
+        raise RuntimeError(f"{moved} rows were staged for {table} instead of {n}; none was added")
+    connection.commit()
+
+
+def _drop_staging(connection: JavaObject, staging: str) -> None:
+    """Undo what is not committed, and drop the table. Failing to must not pass for a failed load."""
+    try:
+        connection.rollback()
+        with closing(connection.createStatement()) as statement:
+            statement.executeUpdate(f"DROP TABLE {staging}")
+        connection.commit()
+    except Py4JError as error:
+        log.warning("could not drop the staging table %s: %s", staging, error)

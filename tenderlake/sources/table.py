@@ -12,37 +12,67 @@ behind. So every write goes to a new folder, and readers use only folders that h
       _labels/day-7/00000002
 
 A version adds to the rows, replaces them, or replaces some of their partitions. Its other parts,
-such as rejects and request outcomes, appear together with its rows or not at all. A label names the
-work that a version did, so that a restarted job can skip it. Of two writers that race for a number,
-one is refused. Old versions are kept, but a commit neither lists nor reads them.
+such as rejects and request outcomes, appear together with its rows or not at all. The part
+``retired`` lists keys whose earlier rows every read leaves out. A label names the work that a
+version did, so that a restarted job can skip it. Of two writers that race for a number, one is
+refused. Old versions are kept, but a commit neither lists nor reads them.
 """
 
 from __future__ import annotations
 
+import copy
 import json
 import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
+from dataclasses import asdict, replace
 from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tenderlake import schemas
+from tenderlake.operators.joins import Lookup
 from tenderlake.session import empty_frame, scratch_path
 from tenderlake.sources import storage
+from tenderlake.sources.buckets import BUCKET, Buckets, Share, bucket_of_file, is_among
 
 log = logging.getLogger(__name__)
 
 PART = "part"
 ROWS = "rows"
 REJECTS = "rejects"
+RETIRED = "retired"
 _RECORD = "version.json"
+_VERSION = "_version"
 
 Conditions = dict[str, Column]
+Result = TypeVar("Result")
+
+
+class WriteConflict(RuntimeError):
+    """The table has changed since the job read it. Nothing of the refused write is visible."""
+
+    def __init__(self, path: str):
+        super().__init__(f"another job wrote to {path} in the meantime")
+
+
+def retrying(job: Callable[[], Result], retries: int) -> Result:
+    """Run a job, and up to ``retries`` times again if another writer came first."""
+    for _ in range(retries):
+        try:
+            return job()
+        except WriteConflict as conflict:
+            log.warning("%s; starting over", conflict)
+    return job()
+
+
+def _version_of_file() -> Column:
+    return F.substring_index("_metadata.file_path", "/version=", -1).substr(1, 8).cast("long")
 
 
 def _counting(df: DataFrame, conditions: Conditions) -> tuple[DataFrame, Observation]:
@@ -69,13 +99,21 @@ class Version:
     @property
     def counts(self) -> dict[str, int]:
         """The number of rows in each part."""
-        return {name: part["count"] for name, part in self.parts.items()}
+        return {name: part["count"] for name, part in list(self.parts.items())}
+
+    @property
+    def buckets(self) -> Buckets | None:
+        layout = self.parts[ROWS].get("buckets")
+        return layout and Buckets(**layout)
 
     def folder(self, part: str, partition: str = "") -> str:
         return f"{self.path}/{PART}={part}/{partition}".rstrip("/")
 
     def read(self, part: str = ROWS) -> DataFrame:
-        return self.table._scan([(self, [""])], part)
+        return self.table.read_log(part, versions=[self])
+
+    def empty(self, part: str) -> DataFrame:
+        return empty_frame(self.table.spark, StructType.fromJson(self.parts[part]["schema"]))
 
 
 class Draft(Version):
@@ -87,16 +125,20 @@ class Draft(Version):
         part: str = ROWS,
         partition_by: Sequence[str] = (),
         count_by: Conditions | None = None,
+        buckets: Buckets | None = None,
     ) -> dict[str, int]:
-        """Write one part. Returns how many of its rows meet each condition in ``count_by``.
+        """Write one part, in partitions or in buckets. Returns the counts that ``count_by`` asks.
 
-        A partition column whose name starts with ``_`` only lays the rows out, and is not read
-        back.
+        A column whose name starts with ``_`` is hidden: ``Table.read`` does not give it back.
         """
         observed, observation = _counting(df, {PART: F.lit(True)} | (count_by or {}))
-        observed.write.partitionBy(*partition_by).parquet(self.folder(part))
+        if buckets:
+            buckets.write(observed, storage.qualified(df.sparkSession, self.folder(part)))
+        else:
+            observed.write.partitionBy(*partition_by).parquet(self.folder(part))
         counts = dict(observation.get)
         self._record(part, df.schema, partition_by, counts.pop(PART))
+        self.parts[part]["buckets"] = buckets and asdict(buckets)
         return counts
 
     def write_split(
@@ -122,6 +164,9 @@ class Draft(Version):
 
     def _record(self, part: str, schema: StructType, partition_by: Sequence[str], n: int) -> None:
         shown = [f for f in schema if not (f.name in partition_by and f.name.startswith("_"))]
+        if part == ROWS:
+            # A recorded number of rows no longer holds, unless the writer records it anew.
+            self.marks.pop(ROWS, None)
         self.parts[part] = {
             "schema": StructType(shown).toNullable().jsonValue(),
             "partition_by": list(partition_by),
@@ -145,7 +190,7 @@ class Table:
     """A table at ``path``.
 
     With ``initial``, existing data is adopted without a copy: the table reads as that DataFrame
-    until its rows are first replaced.
+    and the changes to it, and must be opened with it, until its rows are first replaced.
     """
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
@@ -153,47 +198,79 @@ class Table:
         self.path = path.rstrip("/")
         self.initial = initial
         self._known: dict[int, Version] = {}
+        self._pin: int | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str, initial: DataFrame | None = None) -> Table:
         """A new table in the shared folder."""
         return cls(spark, scratch_path(spark, purpose), initial)
 
+    def pinned(self) -> Table:
+        """This table as it is now, for a job that writes what it has worked out from reading it.
+
+        The job sees no later version but its own. Its drafts are the successors of what it saw, so
+        they raise ``WriteConflict`` if another job has written since.
+        """
+        if self._pin is not None:
+            return self
+        view = copy.copy(self)
+        view._pin = self.next_number() - 1
+        return view
+
+    def next_number(self) -> int:
+        latest = self.latest()
+        return latest.number + 1 if latest else 1
+
+    def marks(self) -> dict:
+        latest = self.latest()
+        return latest.marks if latest else {}
+
+    def version(self, number: int) -> Version:
+        if number not in self._known:
+            record = storage.read_file(self.spark, f"{self._marker(number)}/{_RECORD}")
+            self._known[number] = Version(self, json.loads(record))
+        return self._known[number]
+
     def latest(self) -> Version | None:
         """The newest finished version. Numbers have no gaps, so it is found by bisection."""
+        if self._pin is not None:
+            return self.version(self._pin) if self._pin else None
         low, step = max(self._known, default=0), 1
         while storage.exists(self.spark, self._marker(low + step)):
             low, step = low + step, step * 2
         while (step := step // 2) > 0:
             if storage.exists(self.spark, self._marker(low + step)):
                 low += step
-        return self._version(low) if low else None
+        return self.version(low) if low else None
 
-    def versions(self) -> list[Version]:
-        """The finished versions, oldest first."""
-        latest = self.latest()
-        return [self._version(n) for n in range(1, latest.number + 1)] if latest else []
+    def versions(self, after: int = 0) -> list[Version]:
+        """The finished versions beyond a number, oldest first."""
+        return [self.version(number) for number in range(after + 1, self.next_number())]
 
     def live_versions(self) -> list[Version]:
         """The last version that replaced any rows, and all versions since."""
         latest = self.latest()
         numbers = range(latest.base or 1, latest.number + 1) if latest else []
-        return [self._version(number) for number in numbers]
+        return [self.version(number) for number in numbers]
 
     def live_rows(self) -> list[tuple[Version, list[str]]]:
         """Each version that holds current rows, with the partitions that do."""
         live = self.live_versions()
-        kept = [(self._version(int(n)), names) for v in live[:1] for n, names in v.kept.items()]
+        kept = [(self.version(int(n)), names) for v in live[:1] for n, names in v.kept.items()]
         return kept + [(v, v.parts[ROWS]["partitions"]) for v in live if v.counts.get(ROWS)]
 
     def reads_initial(self) -> bool:
         latest = self.latest()
-        return self.initial is not None and not (latest and latest.base)
+        if latest and latest.base:
+            return False
+        if latest and latest.record.get("adopts") and self.initial is None:
+            raise ValueError(f"{self.path} holds only changes to adopted data, which must be given")
+        return self.initial is not None
 
     def find(self, label: str) -> Version | None:
         tried = storage.list_names(self.spark, f"{self.path}/_labels/{label}")
         finished = (int(n) for n in tried if storage.exists(self.spark, self._marker(int(n))))
-        return next((v for v in map(self._version, finished) if v.label == label), None)
+        return next((v for v in map(self.version, finished) if v.label == label), None)
 
     def read(
         self, if_absent: StructType | None = None, partitions: Sequence[str] | None = None
@@ -202,20 +279,54 @@ class Table:
 
         A table that was never written is an error, unless given a schema.
         """
+        rows = (share.rows.drop(BUCKET) for share in self.shares(if_absent, partitions))
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+
+    def shares(
+        self,
+        if_absent: StructType | None = None,
+        partitions: Sequence[str] | None = None,
+        hidden: bool = False,
+    ) -> list[Share]:
+        """The rows of ``read``, apart by how they lie; if asked, with their ``hidden`` columns."""
         live = self.live_rows()
         if partitions is not None:
             wanted = set(partitions)
             live = [(version, [n for n in names if n in wanted]) for version, names in live]
-        if not self.reads_initial():
+        if self.reads_initial():
+            adopted = Share(self.initial.withColumn(_VERSION, F.lit(0)))
+            shares = [adopted, *(self._scan(live, ROWS, None, hidden) if live else [])]
+        else:
             emptied = [(v, []) for v in self.live_versions() if v.counts.get(ROWS) == 0]
-            return self._scan(emptied + live, ROWS, if_absent)
-        if not live:
-            return self.initial
-        return self.initial.unionByName(self._scan(live, ROWS), allowMissingColumns=True)
-
-    def read_log(self, part: str, if_absent: StructType | None = None) -> DataFrame:
-        """One part of all versions, replaced or not."""
-        return self._scan([(version, [""]) for version in self.versions()], part, if_absent)
+            shares = self._scan(emptied + live, ROWS, if_absent, hidden)
+
+        if retired := self.retired():
+            key, *bounds = retired.table.columns
+            limits = retired.narrowed(retired.table.toDF(key, *(f"_last{name}" for name in bounds)))
+            is_retired = F.expr(" AND ".join(f"`{name}` <= `_last{name}`" for name in bounds))
+            shares = [share.join(limits, "left_anti", is_retired) for share in shares]
+        return [replace(share, rows=share.rows.drop(_VERSION)) for share in shares]
+
+    def retired(self) -> Lookup | None:
+        """A key and bounds: the rows that have the key and exceed none of these are retired."""
+        holders = [version for version in self.live_versions() if version.counts.get(RETIRED)]
+        if not holders:
+            return None
+        [listed] = self._scan([(version, [""]) for version in holders], RETIRED)
+        bounded = listed.rows.withColumn(_VERSION, F.col(_VERSION) - 1)
+        size = sum(version.parts[RETIRED]["bytes"] for version in holders)
+        return Lookup(bounded, bounded.columns[:1], size=size)
+
+    def read_log(
+        self,
+        part: str,
+        if_absent: StructType | None = None,
+        versions: Sequence[Version] | None = None,
+    ) -> DataFrame:
+        """One part of some ``versions`` or of all, replaced or not."""
+        folders = [(v, [""]) for v in (self.versions() if versions is None else versions)]
+        shares = self._scan(folders, part, if_absent)
+        return reduce(DataFrame.union, (share.rows.drop(_VERSION, BUCKET) for share in shares))
 
     def rejects(self) -> DataFrame:
         """Everything that writes to this table have set aside."""
@@ -289,41 +400,69 @@ class Table:
             storage.make_folder(self.spark, f"{self.path}/_labels/{draft.label}/{draft.number:08d}")
         storage.make_folder(self.spark, f"{self.path}/_done")
         storage.rename(self.spark, own, marker)
-        if self._version(draft.number).name != draft.name:
-            raise RuntimeError(f"another job wrote to {self.path} in the meantime")
+        if self.version(draft.number).name != draft.name:
+            raise WriteConflict(self.path)
+        if self._pin is not None:
+            self._pin = draft.number
         log.info("wrote %s: %s", draft.path, draft.counts)
 
     def _marker(self, number: int) -> str:
         return f"{self.path}/_done/{number:08d}"
 
-    def _version(self, number: int) -> Version:
-        if number not in self._known:
-            record = storage.read_file(self.spark, f"{self._marker(number)}/{_RECORD}")
-            self._known[number] = Version(self, json.loads(record))
-        return self._known[number]
-
     def _scan(
         self,
         folders: list[tuple[Version, list[str]]],
         part: str,
         if_absent: StructType | None = None,
-    ) -> DataFrame:
+        hidden: bool = False,
+    ) -> list[Share]:
         """Some partitions of one part, with every column that any of their versions has."""
         holders = [(version, names) for version, names in folders if part in version.parts]
         if not holders and if_absent is None:
             raise FileNotFoundError(f"no {part} have been written to {self.path}")
         fields = {f["name"]: f for v, _ in holders for f in v.parts[part]["schema"]["fields"]}
-        schema = StructType.fromJson({"fields": list(fields.values())}) if holders else if_absent
-        layouts: dict[tuple, list[str]] = {}
+        shown = [name for name in fields if not name.startswith("_")]
+
+        def schema_of(names: Sequence[str]) -> StructType:
+            return StructType.fromJson({"fields": [fields[name] for name in names]})
+
+        layouts: dict[tuple, list[tuple[Version, str]]] = {}
         for version, names in holders:
-            if version.counts[part] and names:
-                is_whole = names == version.parts[part]["partitions"]
-                paths = [version.folder(part, name) for name in ([""] if is_whole else names)]
-                layouts.setdefault(tuple(version.parts[part]["partition_by"]), []).extend(paths)
+            record = version.parts[part]
+            if record["count"] and names:
+                own = [f["name"] for f in record["schema"]["fields"] if hidden]
+                columns = tuple(dict.fromkeys(shown + own))
+                layout = columns, part == ROWS and version.buckets, *record["partition_by"]
+                names = [""] if names == record["partitions"] else names
+                layouts.setdefault(layout, []).extend((version, name) for name in names)
+        if not layouts:
+            nothing = empty_frame(self.spark, schema_of(shown) if holders else if_absent)
+            return [Share(nothing.withColumn(_VERSION, F.lit(0)))]
+        return [
+            share
+            for (columns, buckets, *_), alike in layouts.items()
+            for share in self._scan_alike(alike, part, schema_of(columns), buckets)
+        ]
+
+    def _scan_alike(
+        self, folders: list[tuple[Version, str]], part: str, schema: StructType, buckets: Buckets
+    ) -> list[Share]:
+        columns = [*(f"`{name}`" for name in schema.names), _version_of_file().alias(_VERSION)]
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        columns = [f"`{name}`" for name in schema.names]
-        scans = [reader.parquet(*paths).select(*columns) for paths in layouts.values()]
-        return reduce(DataFrame.union, scans) if scans else empty_frame(self.spark, schema)
+        paths = [version.folder(part, name) for version, name in folders]
+        if not buckets:
+            return [Share(reader.parquet(*paths).select(*columns))]
+
+        columns.append(bucket_of_file().alias(BUCKET))
+        names = ",".join(version.name for version, _ in folders)
+        pattern = f"{storage.qualified(self.spark, self.path)}/{{{names}}}/{PART}={part}"
+        rows = buckets.scan(self.spark, pattern, schema).select(*columns)
+        crowded = {n for version, _ in folders for n in version.parts[part].get("crowded", [])}
+        if not crowded:
+            return [Share(rows, buckets)]
+        is_crowded = is_among(F.col(BUCKET), crowded)
+        in_splits = reader.parquet(*paths).select(*columns).where(is_crowded)
+        return [Share(rows.where(~is_crowded), buckets), Share(in_splits, buckets, crowded)]
 
     @contextmanager
     def _drafting(
@@ -335,11 +474,14 @@ class Table:
         latest = self.latest()
         last, base, marks = (latest.number, latest.base, latest.marks) if latest else (0, 0, {})
         number = last + 1
+        if self._pin is not None and storage.exists(self.spark, self._marker(number)):
+            raise WriteConflict(self.path)
         record = {
             "name": f"version={number:08d}.{uuid.uuid4().hex[:12]}",
             "number": number,
             "label": label,
             "base": number if kept else base,
+            "adopts": self.initial is not None or bool(latest and latest.record.get("adopts")),
             "kept": kept() if kept else {},
             "parts": {},
             "marks": dict(marks),

@@ -93,8 +93,7 @@ def start_announcing(
         known = landed.join(keys.union(earlier), "left_semi").distinct()
         with target.appending(label) as draft:
             announced.add(draft, checkpoint(landed.table.join(known, KEY, "left_anti")))
-        if (announced := KeyedTable(target, KEY, ANNOUNCEMENTS)).is_outgrown:
-            announced.replace(announced.read())
+        KeyedTable(target, KEY, ANNOUNCEMENTS).fold_if_due()
 
     return start(pages, target, progress, announce)
 

@@ -123,3 +123,44 @@ def comparable(documents: list[dict]) -> dict[int, dict]:
         return text if parse(text) is INVALID else parse(text)
 
     return {row["doc_id"]: row | {"extra_json": value_of(row["extra_json"])} for row in documents}
+
+
+def run_events(
+    stored: list[dict], pages: list[dict], patches: list[dict], deletions: list[dict]
+) -> tuple[list[dict], list[dict]]:
+    """Insert, update and delete one at a time. Gives each change, and the documents that are left."""
+    copies: dict[str | None, list[dict]] = {}
+    for document in sorted(copy.deepcopy(stored), key=lambda row: row["doc_id"]):
+        copies.setdefault(document[KEY], []).append(document)
+    events = {(p["fetched_at"], 0, p["page_id"], pos): r for p, pos, r in page_records(pages)}
+    for step, rows in enumerate([patches, deletions], 1):
+        events |= {(row["requested_at"], step, row["request_id"], 0): row for row in rows}
+
+    journal, last_id = [], max([0, *(row["doc_id"] for row in stored)])
+    for (_, step, source_id, pos), event in sorted(events.items()):
+        before = after = None
+        if step == 0:
+            last_id += 1
+            after = {"doc_id": last_id, **fitted(event, NOTICE), "extra_json": _others(event)}
+            copies.setdefault(after[KEY], []).append(after)
+        elif event["notice_key"] is None or not copies.get(event["notice_key"]):
+            continue
+        elif step == 2:
+            before = copies[event["notice_key"]].pop(0)
+        elif isinstance(patch := parse(event["new_data"]), dict):
+            before = copy.deepcopy(after := copies[event["notice_key"]][0])
+            _patch(after, patch)
+        else:
+            continue
+        place = {"action": ("insert", "update", "delete")[step], "source_id": source_id, "pos": pos}
+        journal.append(place | {"before": before, "after": copy.deepcopy(after)})
+    return journal, [document for group in copies.values() for document in group]
+
+
+def _others(record: dict) -> str:
+    others = {name: value for name, value in record.items() if name not in NOTICE.names}
+    for name in NOTICE.names:
+        if isinstance(KINDS[name], StructType) and isinstance(record.get(name), dict):
+            if nested := {k: v for k, v in record[name].items() if k not in KINDS[name].names}:
+                others[name] = nested
+    return json.dumps(others)

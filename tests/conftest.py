@@ -6,9 +6,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tenderlake.session import configured
 from tenderlake.sources.table import Table
 from tests import awkward
-from tests.support import CROWDED, configured, write_tables
+from tests.support import CROWDED, write_tables
 
 
 @pytest.fixture(scope="session")

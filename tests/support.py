@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+import re
+from collections.abc import Callable, Iterable
+from contextlib import AbstractContextManager, ExitStack
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tenderlake import schemas
+from tenderlake.session import configured
 
 # Makes a few rows take the paths that large data takes: no broadcasts, salted keys, many slices.
 CROWDED = {
@@ -24,18 +27,7 @@ CROWDED = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
-
-
-@contextmanager
-def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+_WHOLE_PLANS = {"spark.sql.maxMetadataStringLength": "2000"}
 
 
 def at(minutes: float) -> datetime:
@@ -115,5 +107,52 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(rows_of(df), expected)
 
 
+def plans_run_by(job: Callable[[], object]) -> list[str]:
+    """The physical plan of everything that a job checkpoints, collects or writes."""
+    plans = []
+
+    def recording(owner: type, name: str) -> AbstractContextManager:
+        run = getattr(owner, name)
+
+        def record(self, *arguments, **options):
+            plans.append(getattr(self, "_df", self)._jdf.queryExecution().executedPlan().toString())
+            return run(self, *arguments, **options)
+
+        return mock.patch.object(owner, name, record)
+
+    frames = type(SparkSession.active().range(0))
+    with ExitStack() as stack:
+        stack.enter_context(configured(SparkSession.active(), _WHOLE_PLANS))
+        for owner, names in ((frames, "checkpoint collect"), (DataFrameWriter, "parquet saveAsTable")):
+            for name in names.split():
+                stack.enter_context(recording(owner, name))
+        job()
+    return plans
+
+
+def steps_above(plan: str, scan: str) -> list[list[str]]:
+    """For each scan of a plan whose line matches a pattern, the steps that its rows go through."""
+    found, above = [], []
+    for line in plan.splitlines():
+        step = line.lstrip(" :+-")
+        above = [(depth, name) for depth, name in above if depth < len(line) - len(step)]
+        if step.startswith("FileScan") and re.search(scan, step):
+            # The rows of a subquery end in its one value.
+            found.append(" ".join(name for _, name in above).rpartition("Subquery")[2].split())
+        above.append((len(line) - len(step), step.partition(" ")[0]))
+    return found
+
+
+def files_read(df: DataFrame) -> int:
+    """Run a plan that has no exchange but broadcasts, and count the files that its scans open."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    plan = plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+    leaves = plan.collectLeaves()
+    scans = [leaves.apply(i) for i in range(leaves.size())]
+    splits = [p for s in scans if s.nodeName().startswith("Scan parquet") for p in s.inputRDD().partitions()]
+    return len({file.urlEncodedPath() for split in splits for file in split.files()})
+
+
 def plan_of(df: DataFrame) -> str:
     return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")

@@ -15,6 +15,7 @@ from tenderlake.operators.refine import flatten_universities, refine_notices
 from tenderlake.plans import changes, merges, nightly, publishing, quality, universities
 from tenderlake.queries import changes as queries
 from tenderlake.schemas import KEY, STATUS
+from tenderlake.session import configured
 from tenderlake.sources.landed import read_table
 from tenderlake.sources.table import Table
 from tests import brute_force
@@ -22,7 +23,6 @@ from tests.brute_force import comparable
 from tests.support import (
     CROWDED,
     assert_same_rows,
-    configured,
     document,
     frame,
     page,

@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 
 from tenderlake.operators.filters import read_documents
 from tenderlake.plans import changes, collection, merges, uploads
-from tenderlake.schemas import KEY, STATUS
+from tenderlake.schemas import KEY, STATUS, TEXT
+from tenderlake.session import configured
 from tenderlake.sources.landed import read_table
 from tenderlake.sources.table import Table
 from tests.support import (
     assert_same_rows,
     at,
-    configured,
     document,
+    files_read,
     frame,
     page,
+    plan_of,
     request,
     rows_of,
 )
@@ -72,17 +74,18 @@ def bucketed(spark, table):
         yield table
 
 
-def test_a_lookup_opens_one_folder_and_finds_every_copy(spark, crowded, awkward_dir, table):
+def test_a_read_by_key_opens_one_bucket_and_finds_every_copy(spark, crowded, awkward_dir, table):
     stored = read_table(spark, awkward_dir, "stored_notices")
     assert collection.by_key(table, create=True).replace(stored) == stored.count()
     for key in ["00900100000180-1-000000000/2024", "", "a", "unknown"]:
-        copies = collection.by_key(table).look_up(key)
-        assert_same_rows(rows_of(copies), rows_of(stored.where(F.col(KEY) == key)))
-        assert len(folders(copies)) <= 1 < len(folders(table.read()))
+        for copies in (collection.find(table, {KEY: key}), table.read().where(F.col(KEY) == key)):
+            assert_same_rows(rows_of(copies), rows_of(stored.where(F.col(KEY) == key)))
+        assert files_read(collection.find(table, {KEY: key})) <= 1
+    assert files_read(table.read()) > 20
 
 
 @pytest.mark.parametrize("job, n_left", [("update", 60), ("delete", 59), ("merge", 60)])
-def test_a_change_to_one_key_rewrites_one_bucket(spark, bucketed, job, n_left):
+def test_a_change_to_one_key_writes_one_document_at_most(spark, bucketed, job, n_left):
     def run(key):
         if job == "merge":
             landed = frame(spark, "notice_pages", [page(1, [{KEY: key, STATUS: "new"}])])
@@ -94,14 +97,16 @@ def test_a_change_to_one_key_rewrites_one_bucket(spark, bucketed, job, n_left):
             bucketed, frame(spark, "notice_deletions", [request(1, key)])
         )
 
-    before, files = rows_of(bucketed.read()), folders(bucketed.read())
+    before, files = rows_of(bucketed.read()), set(bucketed.read().inputFiles())
     with mock.patch.object(bucketed, "publish", side_effect=OSError), pytest.raises(OSError):
         run("k7")
     assert_same_rows(rows_of(Table(spark, bucketed.path).read()), before)
 
     assert run("k7")["rows"] == n_left
     after = bucketed.read()
-    assert len(files) == 6 and len(folders(after) - files) == len(files - folders(after)) == 1
+    assert len(files) == 6 and files <= set(after.inputFiles())
+    written = bucketed.latest().counts
+    assert (written.get("rows", 0), written["retired"]) == (job != "delete", 1)
     changed = [row | {STATUS: "new"} for row in before if row[KEY] == "k7" and job != "delete"]
     expected = [row for row in before if row[KEY] != "k7"] + changed
     assert_same_rows(
@@ -125,9 +130,9 @@ def test_a_merge_of_nothing_keeps_every_row(spark, bucketed):
 def test_an_outgrown_layout_is_renewed_by_the_next_change(spark, bucketed):
     records = [{KEY: f"new{n}"} for n in range(200)]
     collection.insert_notices(bucketed, frame(spark, "notice_pages", [page(1, records)]))
-    assert collection.by_key(bucketed).n_buckets == 6
+    assert collection.by_key(bucketed).buckets.count == 6
     changes.apply_deletions(bucketed, frame(spark, "notice_deletions", [request(1, "new5")]))
-    assert (collection.by_key(bucketed).n_buckets, bucketed.read().count()) == (26, 259)
+    assert (collection.by_key(bucketed).buckets.count, bucketed.read().count()) == (26, 259)
 
 
 def test_the_id_of_a_deleted_document_is_not_given_out_again(spark, tmp_path):
@@ -141,3 +146,46 @@ def test_the_id_of_a_deleted_document_is_not_given_out_again(spark, tmp_path):
     assert sorted((row.doc_id, row.batch_id, row.n_patches) for row in found) == [
         (1, 1, 0), (4, 3, 0)
     ]
+
+
+LONG = "1234567890123456789012345678901234567890123"
+
+
+@pytest.mark.parametrize("job", [collection.insert_notices, merges.merge_raw])
+def test_numbers_that_no_type_holds_are_stored_and_patched_as_sent(spark, table, job):
+    members = f'"n":{LONG},"far":1e400,"unidadeOrgao":{{"n":0.{LONG}}}'
+    job(table, frame(spark, "notice_pages", [page(1, [], payload=f'{{"data":[{{"{KEY}":"a",{members}}}]}}')]))
+    assert table.read().first().extra_json == f"{{{members}}}"
+    patch = request(1, "a", f'{{"x":1, "lote.n": -{LONG}, "x":[1E-400]}}')
+    changes.apply_updates(table, frame(spark, "notice_patches", [patch]))
+    assert table.read().first().extra_json == f'{{{members},"lote":{{"n":-{LONG}}},"x":[1E-400]}}'
+
+
+def test_untyped_paths_are_searched_in_the_stored_variant(spark, awkward_dir, table):
+    stored = read_table(spark, awkward_dir, "stored_notices")
+    collection.by_key(table, create=True).replace(stored)
+    changes.apply_updates(table, read_table(spark, awkward_dir, "notice_patches"))
+    for wanted in (
+        {"srp": True, "amparoLegal.codigo": 18},
+        {"amparoLegal.codigo": "18"},
+        {"processo": None, "unidadeOrgao.ufSigla": "PE"},
+    ):
+        found = collection.find(table, wanted)
+        plan = plan_of(found)
+        assert "parseJson" not in plan and "_members:struct<0:variant" in plan
+        assert "parseJson" in plan_of(parsed := read_documents(table.read(), wanted))
+        assert_same_rows(rows := rows_of(found), rows_of(parsed))
+        assert rows
+
+
+def test_a_search_spans_adopted_and_changed_documents(spark, tmp_path):
+    rows = [document(n, f"k{n}", extra_json='{"lote":{"numero":3}}') for n in range(1, 4)]
+    table = Table(spark, str(tmp_path), initial=frame(spark, "stored_notices", rows))
+    patches = [request(1, "k1", {"lote.numero": 4}), request(2, "k2", {"nota": "x"})]
+    changes.apply_updates(table, frame(spark, "notice_patches", patches))
+    found = collection.find(table, {"lote.numero": 3}, limit=5, promoted={"nota": TEXT})
+    assert [(row.doc_id, row.nota) for row in found.collect()] == [(2, "x"), (3, None)]
+    with pytest.raises(ValueError, match="adopted"):
+        Table(spark, table.path).read()
+    collection.by_key(table).fold()
+    assert collection.find(Table(spark, table.path), {"lote.numero": 4}).count() == 1

@@ -22,6 +22,11 @@ JSON_VALUES = st.recursive(
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(NAMES, inner, max_size=3),
     max_leaves=8,
 )
+LONG = "1234567890123456789012345678901234567890123"
+
+
+def nested(depth, inner):
+    return "[" * depth + inner + "]" * depth
 
 
 def evaluate(spark, texts, expression):
@@ -75,9 +80,8 @@ def test_other_members_keep_unknown_leaves_under_their_parent(spark):
     record = {
         "objetoCompra": 1, "x": None, "orgaoEntidade": {"cnpj": "1"}, "unidadeOrgao": {"n": [1]}
     }
-    [others] = evaluate(
-        spark, [json.dumps(record)], F.to_json(J.other_members("value", schemas.NOTICE))
-    )
+    others = json_text.other_members(F.col("text"), schemas.NOTICE)
+    [others] = evaluate(spark, [json.dumps(record)], others)
     assert json.loads(others) == {"x": None, "unidadeOrgao": {"n": [1]}}
 
 
@@ -110,6 +114,59 @@ def test_an_edit_keeps_the_spelling_and_depth_of_other_members(spark):
     ]
 
 
+def test_other_members_keep_their_own_text_at_any_depth(spark):
+    kept = f'"n" : {LONG},"deep":{nested(60, "1e400")}'
+    texts = [
+        f'{{ "objeto\\u0043ompra": "x", {kept} ,"orgaoEntidade":{{"cnpj":1,{kept}}}}}',
+        '{"objetoCompraX":"\\"objetoCompra\\":1","unidadeOrgao":"text"}',
+        "{ }",
+    ]
+    assert evaluate(spark, texts, json_text.other_members(F.col("text"), schemas.NOTICE)) == [
+        f'{{{kept},"orgaoEntidade":{{{kept}}}}}', '{"objetoCompraX":"\\"objetoCompra\\":1"}', "{}"
+    ]
+
+
+@pytest.mark.parametrize("depth", [31, 32, 33, 40, 1500])
+def test_an_edit_beside_a_deep_member_changes_no_other_member(spark, depth):
+    kept = f'"n":{LONG},"deep":{nested(depth, LONG)}'
+    df = spark.createDataFrame([(f'{{{kept},"a":{{{kept}}}}}',)], "old string")
+    edited = json_text.set_member(F.col("old"), F.lit(["a", "b"]), F.lit("1"))
+    assert df.select(edited).first()[0] == f'{{{kept},"a":{{{kept},"b":1}}}}'
+
+
+def test_text_beyond_the_limits_of_the_parser_is_read_if_and_only_if_it_is_valid(spark):
+    digits, name = "7" * 1001, "n" * 50_001
+    valid = [
+        digits,
+        f"-0.{digits}e-{digits}",
+        f'{{"{name}\\u00e9":1}}',
+        f'"{digits}"',
+        nested(1001, "1"),
+        nested(3000, '{"s":"]}\\""}, ' + nested(40, "[]")),
+    ]
+    broken = [
+        f"0{digits}",
+        f"{digits}x",
+        f'{{"{name}\\x":1}}',
+        f'{{"{name}\t":1}}',
+        nested(1001, "tru"),
+        nested(1001, "1 2"),
+        nested(1001, "1,"),
+        nested(1001, '"open'),
+        nested(700, nested(700, "1") + nested(700, "1")),
+        nested(700, "{" + nested(700, "1") + "}"),
+        nested(700, nested(700, "1")[:-1] + "}"),
+        nested(1001, "1")[:-1],
+        nested(1001, "1") + "]",
+    ]
+    texts = [f'{{"x":{value},"a":"{digits}"}}' for value in valid + broken]
+    texts += [texts[0] + " 1", texts[4] + ",1"]
+    found = evaluate(spark, texts, J.nested_field("value", "a", schemas.TEXT))
+    assert found == [digits] * len(valid) + [None] * (len(broken) + 2)
+    checked = evaluate(spark, valid + broken[:-2] + ["{'a':1}"], json_text.is_valid(F.col("text")))
+    assert checked == [True] * len(valid) + [False] * (len(broken) - 1)
+
+
 def test_decode_json_keeps_corrupt_text_and_spares_the_other_fields(spark):
     schema = schemas.struct_of({"n": schemas.INT, "tags": schemas.TEXTS})
     df = spark.createDataFrame([('{"n":"1","tags":["a",2]}',), ('{"n":1',), (None,)], "text string")

@@ -16,7 +16,7 @@ from tenderlake.queries import loads as queries
 from tenderlake.schemas import KEY
 from tenderlake.sources.files import read_notice_pages, write_answer_files
 from tenderlake.sources.landed import read_table
-from tenderlake.sources.relational import append_jdbc, read_catalog_table
+from tenderlake.sources.relational import read_catalog_table
 from tenderlake.sources.table import Table
 from tests import brute_force
 from tests.support import assert_same_rows, at, document, frame, page, rows_of, table_rows
@@ -346,7 +346,20 @@ def test_a_load_without_rows_still_creates_the_relational_table(spark, awkward_d
     ] == [("Chile", n_loaded)]
 
 
-def test_an_external_database_is_appended_to(spark):
-    with mock.patch.object(DataFrameWriter, "jdbc") as jdbc:
-        append_jdbc(spark.range(1), "jdbc:made-up:db", "entries", user="made-up")
-    jdbc.assert_called_once_with("jdbc:made-up:db", "entries", "append", {"user": "made-up"})
+def test_a_record_beyond_a_limit_of_the_parser_loads_like_its_neighbours(spark, table):
+    extremes = [f'"n":{"7" * 1001}', f'"{"n" * 50_001}":1', f'"deep":{"[" * 1001}{"]" * 1001}']
+    records = [[f'{{"{KEY}":"a"}}', f'{{{member},"{KEY}":"b"}}', "{}"] for member in extremes]
+    payloads = [f'{{"data":[{",".join(texts)}]}}' for texts in records]
+    payloads += [text.replace("{}", "{,}") for text in payloads]
+    pages = frame(spark, "notice_pages", [page(n, [], payload=p) for n, p in enumerate(payloads)])
+    assert loads.load_raw(pages, table) == {"rows": 9, "rejects": 3}
+    stored = sorted(table.read().select("page_id", "pos", KEY, "record_json").collect())
+    assert [row.record_json for row in stored] == [text for texts in records for text in texts]
+    assert [row[KEY] for row in stored] == ["a", "b", None] * 3
+    assert {row.reason for row in table.rejects().collect()} == {"bad_json"}
+
+
+def test_a_broken_element_is_refused_however_large_it_is(spark):
+    large = F.concat(F.lit('{"data":[{},{"objetoCompra":"'), F.repeat(F.lit("x"), 9 << 20))
+    pages = spark.range(1).select("id", F.concat(large, F.lit('",broken}]}')).alias("payload"))
+    assert [row.reason for row in loads.page_notices(pages).select("reason").collect()] == ["bad_json"]

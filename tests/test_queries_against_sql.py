@@ -18,7 +18,8 @@ from tenderlake.queries import (
     reports,
     reports_sql,
 )
-from tests.support import CROWDED, assert_matches_sql, configured
+from tenderlake.session import configured
+from tests.support import CROWDED, assert_matches_sql
 
 STATEMENTS = {
     loads.ingest_refined: loads_sql.REFINED_SEARCH_RESULTS,
@@ -36,6 +37,10 @@ STATEMENTS = {
     reads.filter_dispute_mode: reads_sql.DOCUMENTS_WITH_DISPUTE_MODE,
     reads.filter_municipality: reads_sql.DOCUMENTS_OF_MUNICIPALITY,
     reads.select_page: reads_sql.THIRD_SEARCH_PAGE,
+    reads.serve_date_search: reads_sql.NUMBERED_DATE_SEARCH,
+    reads.search_one_month: reads_sql.NOTICES_OF_ONE_MONTH,
+    reads.continue_date_search: reads_sql.PAGE_AFTER_THE_MIDDLE,
+    reads.find_by_stored_members: reads_sql.DOCUMENTS_WITH_AND_WITHOUT_MEMBERS,
     reads.filter_compound_condition: reads_sql.DOCUMENTS_MEETING_COMPOUND_CONDITION,
     reads.find_by_untyped_path: reads_sql.DOCUMENTS_WITH_UNTYPED_VALUES,
     reads.filter_array_members: reads_sql.DOCUMENTS_WITH_ARRAY_MEMBERS,
@@ -47,6 +52,9 @@ STATEMENTS = {
     changes.delete_notices: changes_sql.SURVIVORS_OF_DELETIONS,
     changes.delete_outcomes: changes_sql.DELETION_OUTCOMES,
     changes.replay_change_log: changes_sql.SURVIVORS_OF_CHANGE_LOG,
+    changes.journal_collection_changes: changes_sql.JOURNAL_OF_EVENTS,
+    changes.fold_collection_changes: changes_sql.NOTICES_AFTER_DELETIONS_AND_MERGE,
+    changes.resume_deletions: changes_sql.DELETION_OUTCOMES,
     changes.upsert_raw_notices: changes_sql.MERGED_RAW_NOTICES,
     changes.upsert_refined_notices: changes_sql.MERGED_REFINED_NOTICES,
     changes.upsert_universities: changes_sql.MERGED_UNIVERSITIES,

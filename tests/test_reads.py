@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenderlake import schemas
-from tenderlake.operators import filters, saved_filters
+from tenderlake.operators import filters, paging, saved_filters
 from tenderlake.operators.filters import NoticeSearch
 from tenderlake.plans import dashboards, loads
 from tenderlake.queries import reads, reports
@@ -107,11 +107,11 @@ def test_limit_zero_means_all_and_a_negative_limit_is_refused(stored):
 
 def test_pages_default_to_the_first_ten_and_count_from_one(spark):
     assert sorted(
-        row.id for row in filters.select_page(spark.range(25), ["id"]).collect()
+        row.id for row in paging.select_page(spark.range(25), ["id"]).collect()
     ) == list(range(10))
     for wrong in ({"page": 0}, {"size": 0}):
         with pytest.raises(ValueError):
-            filters.select_page(spark.range(25), ["id"], **wrong)
+            paging.select_page(spark.range(25), ["id"], **wrong)
 
 
 def saved(spark, *rows):

@@ -16,7 +16,8 @@ from tenderlake.operators.ordering import (
     with_position,
 )
 from tenderlake.plans.quality import value_outliers
-from tests.support import assert_same_rows, configured, document, frame, plan_of, rows_of
+from tenderlake.session import configured
+from tests.support import assert_same_rows, document, frame, plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("crowded")
 

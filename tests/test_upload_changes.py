@@ -9,8 +9,9 @@ import pytest
 from tenderlake.plans import upload_changes, uploads
 from tenderlake.queries.changes import change_uploaded_documents
 from tenderlake.schemas import KEY
+from tenderlake.session import configured
 from tests import brute_force
-from tests.support import at, configured, frame, request, table_rows, write_tables
+from tests.support import at, frame, plan_of, request, table_rows, write_tables
 
 
 def replayed(sent, requests):
@@ -140,3 +141,18 @@ def test_a_failed_run_changes_nothing_and_a_restart_applies_each_request_once(sp
     assert {row.source_id: row.reason for row in table.rejects().collect()} == {
         2: "key_is_fixed", 3: "not_an_object", 4: "unknown_action"
     }
+
+
+def test_a_search_reads_the_stored_variant_and_sees_updates(spark, table):
+    sent = [{KEY: key, "pos": 7, "lote": {"numero": 3}} for key in "abc"]
+    upload = {"upload_id": 1, "received_at": at(0), "db_name": "d", "collection_name": "c"}
+    uploads.store_uploads(frame(spark, "upload_payloads", [upload | {"payload": json.dumps(sent)}]), table)
+    assert upload_changes.update_document(table, "d", "c", "a", {"lote.numero": "3"})
+
+    def found(wanted, limit=0):
+        documents = uploads.find_uploaded(table, "d", "c", wanted, limit).select("pos")
+        assert "parseJson" not in plan_of(documents)
+        return sorted(row.pos for row in documents.collect())
+
+    assert (found({"lote.numero": 3}), found({"lote.numero": "3"})) == ([1, 2], [0])
+    assert (found({"pos": 7}, limit=2), found({"pos": 0}), found(None)) == ([0, 1], [], [0, 1, 2])
