@@ -4,12 +4,13 @@ A stretch of period ``q`` matches itself at the lag ``q`` in all but ``q`` of it
 therefore sure to overlap itself in ``k = min_length / 2`` words, and in ``q`` if that is more.
 
 1. The k-grams of each text are indexed. Two occurrences of one are a seed on the diagonal of their
-   lag. Lags from ``2k`` on guarantee an overlap of ``2k`` words and use an index of those, and so on.
+   lag. Lags from ``2k`` on guarantee an overlap of ``2k`` words and index those, and so on.
 2. Seeds are extended along their diagonal, word by word, in the order of the text.
 3. A table holds the furthest word that each lag has covered. A run covers every multiple of its
    period, so their seeds are not extended again, and each run is found with its smallest period.
 
-The work is about ``n log n`` even for a text that repeats one word ``n`` times. Nothing is shuffled.
+The work is about ``n log n`` even for a text that repeats one word ``n`` times. Nothing is
+shuffled.
 """
 
 from __future__ import annotations
@@ -45,8 +46,8 @@ Batches = Iterator[pa.RecordBatch]
 def find_runs(docs: DataFrame, min_length: int = 12) -> DataFrame:
     """``doc_id``, ``n_words``, ``runs``, ``n_dropped`` and the ``collapsed`` text of every row.
 
-    Words lie between ASCII white space, count from 0 and are compared exactly. A run is a stretch of
-    at least ``min_length`` words that holds its smallest period twice or more, and that neither
+    Words lie between ASCII white space, count from 0 and are compared exactly. A run is a stretch
+    of at least ``min_length`` words that holds its smallest period twice or more, and that neither
     neighbour continues. ``runs`` has each one's ``start``, ``length`` and ``period``, by start and
     then period; runs may overlap and lie within each other. ``collapsed`` is the words joined by
     spaces, without those that some run holds after its first period.
@@ -157,7 +158,7 @@ def _repeated_grams(hashes: np.ndarray, places: np.ndarray, place_bits: int) ->
 def _occurrence_pairs(
     index: np.ndarray, before: np.ndarray, least_lag: int, most_lag: int
 ) -> np.ndarray:
-    """The pairs of index entries that have one gram, a lag in the range, and other words ``before``.
+    """The pairs of index entries with one gram, a lag in the range, and other words ``before``.
 
     A pair with the same word before it lies on a diagonal that an earlier pair seeds. Entries like
     that follow each other in the index, and are passed over a block at a time.
@@ -165,7 +166,7 @@ def _occurrence_pairs(
     blocks = np.append(run_starts(before), len(index))
     block_ends = np.repeat(blocks[1:], np.diff(blocks))
     first = np.arange(len(index))
-    at, stop = np.searchsorted(index, index + least_lag), np.searchsorted(index, index + most_lag + 1)
+    at, stop = index.searchsorted(index + least_lag), index.searchsorted(index + most_lag + 1)
     pairs = [np.empty((2, 0), np.int64)]
     while (going := at < stop).any():
         first, at, stop = first[going], at[going], stop[going]

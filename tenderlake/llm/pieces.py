@@ -46,7 +46,8 @@ class PieceModel:
             starts[1:-1] |= is_space[1:] & ~is_space[:-1] & ~starts[2:]
         cuts = np.flatnonzero(starts)
         words = binary_array(data, cuts).dictionary_encode()
-        ids = self.processor.encode([w[1:] for w in words.dictionary.to_numpy(False)], num_threads=1)
+        unspaced = [word[1:] for word in words.dictionary.to_numpy(False)]
+        ids = self.processor.encode(unspaced, num_threads=1)
         spelled = flat_lists(pa.array(ids, pa.list_(pa.int32())))
         return spell_out(*spelled, words.indices.to_numpy(), np.searchsorted(cuts, offsets))
 

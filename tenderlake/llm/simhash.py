@@ -43,9 +43,9 @@ Batches = Iterator[pa.RecordBatch]
 def fingerprint_documents(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """``doc_id`` and the 64 bits of ``fingerprint``, as a long, for every row.
 
-    Words lie between ASCII white space, with A to Z in lower case. Each shingle, repeated or not, is
-    joined by spaces and votes with its XXH64. A bit is set if more than half of them have it, so a
-    tie gives 0.
+    Words lie between ASCII white space, with A to Z in lower case. Each shingle, repeated or not,
+    is joined by spaces and votes with its XXH64. A bit is set if more than half of them have it, so
+    a tie gives 0.
 
     A null or blank text has the fingerprint 0, and a text of fewer than ``shingle_words`` words is
     one shingle. Texts are used whole. Every row gives one row, also a repeated one or one without
@@ -82,8 +82,8 @@ def group_fingerprints(fingerprints: DataFrame, radius: int = 4, **index_options
         .withColumn("component", F.coalesce(F.col("component").cast("long"), "fingerprint"))
     )
     least = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = Lookup(least, ["component"]).join(grouped, "inner").select("fingerprint", "component_id")
-    found = Lookup(named, ["fingerprint"]).join(documents, "left")
+    named = Lookup(least, ["component"]).join(grouped.select("fingerprint", "component"), "inner")
+    found = Lookup(named.drop("component"), ["fingerprint"]).join(documents, "left")
     return found.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 

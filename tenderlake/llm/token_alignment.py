@@ -152,7 +152,8 @@ def spell_groups(aligned: DataFrame) -> DataFrame:
 
     A text without tokens gives the empty string.
     """
-    return aligned.select(*TEXT, *SIZES, *_PACKED).mapInArrow(_spell, f"{_DESCRIBED}, groups string")
+    packed = aligned.select(*TEXT, *SIZES, *_PACKED)
+    return packed.mapInArrow(_spell, f"{_DESCRIBED}, groups string")
 
 
 def per_document(docs: DataFrame, per_text: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def aligned_by_bytes(rows):
 
 
 def query_over(spark, folder, rows):
-    ids, texts = (pa.array([row[i] for row in rows], kind) for i, kind in enumerate(["int64", "utf8"]))
+    ids, texts = (pa.array([row[i] for row in rows], t) for i, t in enumerate(["int64", "utf8"]))
     clashes = dict.fromkeys(["copies", "text_key", "n_a", "groups"], ids)
     pq.write_table(pa.table({"doc_id": ids, "text": texts} | clashes), folder / "documents.parquet")
     return rows_of(queries.tokenizer_alignment(spark, str(folder)))
@@ -92,7 +92,8 @@ def query_over(spark, folder, rows):
 
 def test_the_query_equals_an_alignment_of_each_document(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in sample(sample_dir, "documents")]
-    assert_same_rows(rows_of(queries.tokenizer_alignment(spark, sample_dir)), aligned_by_bytes(rows))
+    found = queries.tokenizer_alignment(spark, sample_dir)
+    assert_same_rows(rows_of(found), aligned_by_bytes(rows))
 
 
 def test_odd_repeated_hot_and_very_long_texts_without_broadcasts(spark, crowded, tmp_path):
@@ -128,7 +129,8 @@ def test_pairs_beyond_the_broadcast_table_are_joined(spark):
     assert pairs.count() > 200
     expected = rows_of(token_alignment.weigh_links(aligned, pairs))
     for table_pairs in (0, 100):
-        assert_same_rows(rows_of(token_alignment.weigh_links(aligned, pairs, table_pairs)), expected)
+        found = token_alignment.weigh_links(aligned, pairs, table_pairs)
+        assert_same_rows(rows_of(found), expected)
 
 
 _PARTS = st.sampled_from([" ", "  ", "\n", "\r", "'s", "a", "The", "1", "<|endoftext|>", " "])
