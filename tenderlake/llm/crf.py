@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from tenderlake.llm.batches import bytes_of, offsets_of, owners_of, ranges, sum_lists
+from tenderlake.llm.batches import bytes_of, hashes_of, offsets_of, owners_of, ranges, sum_lists
 
 _FEATURE_BITS = 17
 _STEP = np.uint32(0x9E3779B1)
@@ -16,32 +18,34 @@ _NGRAMS = (1, 2, 3)
 _AFFIXES = (1, 2, 3, 4)
 # The byte that marks both ends of a word; UTF-8 never uses it.
 _EDGE = 0xFF
+# Long sequences run in pieces of at most this many words, in step, and pass their messages on.
+_PIECE_WORDS = 256
 
 
 class Chains:
     """Sequences laid out step by step, the longest first, so that one step serves them all."""
 
     def __init__(self, offsets: np.ndarray):
-        lengths = np.diff(offsets)
+        self.offsets, lengths = offsets, np.diff(offsets)
         by_length = np.argsort(-lengths, kind="stable")
         self.active = len(lengths) - np.cumsum(np.bincount(lengths, minlength=1))[:-1]
         self.starts = offsets_of(self.active)
         rank = ranges(np.zeros_like(self.active), self.active)
         self.order = offsets[by_length][rank] + owners_of(self.starts)
 
+    def last_forward(self, emissions: np.ndarray, moves: np.ndarray) -> np.ndarray:
+        """The label probabilities of each sequence's last word. No sequence may be empty."""
+        steps = np.empty_like(self.order)
+        steps[self.order] = np.arange(len(steps))
+        return self._forward(self._in_steps(emissions), moves)[:, steps[self.offsets[1:] - 1]].T
+
     def marginals(self, emissions: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Forward-backward: each word's label probabilities, and the expected count of each move.
 
         ``emissions`` has one row of label potentials per word, and ``moves`` one per label.
         """
-        emitted = np.ascontiguousarray(emissions.take(self.order, axis=0).T)
-        forward = emitted.copy()
-        for step, (start, n) in enumerate(zip(self.starts, self.active)):
-            here = forward[:, start : start + n]
-            if step:
-                here *= moves.T @ forward[:, self.starts[step - 1] :][:, :n]
-            here /= here.sum(axis=0)
-
+        emitted = self._in_steps(emissions)
+        forward = self._forward(emitted.copy(), moves)
         backward, expected = np.ones_like(forward), np.zeros_like(moves)
         for step in range(len(self.active) - 1, 0, -1):
             n = self.active[step]
@@ -56,12 +60,60 @@ class Chains:
         posterior[self.order] = (forward * backward).T
         return posterior, expected * moves
 
+    def _in_steps(self, emissions: np.ndarray) -> np.ndarray:
+        return np.ascontiguousarray(emissions.take(self.order, axis=0).T)
 
-def word_features(words: pa.Array, lexicon: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    def _forward(self, emitted: np.ndarray, moves: np.ndarray) -> np.ndarray:
+        """Turn the potentials into forward probabilities, in place."""
+        for step, (start, n) in enumerate(zip(self.starts, self.active)):
+            here = emitted[:, start : start + n]
+            if step:
+                here *= moves.T @ emitted[:, self.starts[step - 1] :][:, :n]
+            here /= here.sum(axis=0)
+        return emitted
+
+
+def posteriors(emissions: np.ndarray, offsets: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """What one forward-backward pass over each whole sequence gives, however long it is."""
+    counts = -(-np.diff(offsets) // _PIECE_WORDS)
+    numbers = ranges(np.zeros_like(counts), counts)
+    cuts = np.append(np.repeat(offsets[:-1], counts) + numbers * _PIECE_WORDS, offsets[-1])
+    goes_on = numbers[1:] > 0
+    from_before = _messages(emissions, cuts, goes_on, moves)
+    from_after = _messages(emissions[::-1].copy(), cuts[-1] - cuts[::-1], goes_on[::-1], moves.T)
+    informed = emissions.copy()
+    informed[cuts[:-1]] *= from_before
+    informed[cuts[1:] - 1] *= from_after[::-1]
+    return Chains(cuts).marginals(informed, moves)[0]
+
+
+def _messages(
+    emissions: np.ndarray, cuts: np.ndarray, goes_on: np.ndarray, moves: np.ndarray
+) -> np.ndarray:
+    """What all earlier words of its sequence say about each piece's first label.
+
+    A piece sends anew whenever what it receives has changed beyond rounding. Since a piece mostly
+    forgets its start, that ends after two rounds, but it goes on for as long as it has to.
+    """
+    received = np.ones((len(cuts) - 1, len(moves)), emissions.dtype)
+    stale = senders = np.flatnonzero(goes_on)
+    while len(stale):
+        lengths = cuts[stale + 1] - cuts[stale]
+        own, offsets = emissions.take(ranges(cuts[stale], lengths), axis=0), offsets_of(lengths)
+        own[offsets[:-1]] *= received[stale]
+        sent = Chains(offsets).last_forward(own, moves) @ moves
+        sent /= sent.max(axis=1, keepdims=True)
+        has_changed = ~np.isclose(sent, received[stale + 1], rtol=1e-5, atol=0).all(axis=1)
+        received[stale + 1] = sent
+        stale = np.intersect1d(stale[has_changed] + 1, senders)
+    return received
+
+
+def word_features(words: pa.Array, lexicon: pd.Index) -> list[tuple[np.ndarray, np.ndarray]]:
     """Lists of weight rows for each word: its byte n-grams, and its affixes and lexicon entry.
 
-    N-grams and affixes are hashed. Each lexicon word has a row of its own, and all others share
-    one.
+    N-grams and affixes are hashed. Each word whose hash is in ``lexicon`` has a row of its own, and
+    all others share one.
     """
     data, offsets = bytes_of(words)
     ends = offsets + 2 * np.arange(len(offsets))
@@ -84,7 +136,7 @@ def word_features(words: pa.Array, lexicon: pa.Array) -> list[tuple[np.ndarray,
             fits = lengths - 2 >= n
             whole.append(row(hashes[ends[:-1] + 1], 100 + n) * fits)
             whole.append(row(hashes[np.maximum(ends[1:] - 1 - n, 0)], 200 + n) * fits)
-    entries = pc.index_in(words, lexicon).fill_null(len(lexicon)).to_numpy()
+    entries = lexicon.get_indexer(hashes_of(words)) + 1
     whole.append(entries + (1 << _FEATURE_BITS))
     return [*features, (np.stack(whole, axis=1).ravel(), np.arange(len(words) + 1) * len(whole))]
 
@@ -104,18 +156,17 @@ class WordCrf:
 
     def label(self, vocabulary: pa.Array, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The label probabilities of each word of the sequences."""
-        emissions = self._emissions(word_features(vocabulary, self.lexicon)).take(codes, axis=0)
-        return Chains(offsets).marginals(emissions, np.exp(self.transitions))[0]
+        emissions = self._emissions(word_features(vocabulary, self._entries)).take(codes, axis=0)
+        return posteriors(emissions, offsets, np.exp(self.transitions))
 
-    def fit(self, minibatches: list[tuple], epochs: int, rate: float = 0.1) -> None:
+    def fit(self, minibatches: Iterable[tuple], rate: float = 0.1) -> None:
         """AdaGrad on the conditional likelihood of ``(vocabulary, codes, offsets, labels)``."""
-        n_rows, n_labels = self.weights.shape
-        prepared = [(word_features(b[0], self.lexicon), Chains(b[2]), *b) for b in minibatches]
         # Starting above zero keeps features that were seen once from taking a full step.
         seen = [np.ones_like(self.weights), np.ones_like(self.transitions)]
-        for features, chains, vocabulary, codes, offsets, labels in prepared * epochs:
+        for vocabulary, codes, offsets, labels in minibatches:
+            features = word_features(vocabulary, self._entries)
             emissions = self._emissions(features).take(codes, axis=0)
-            errors, moved = chains.marginals(emissions, np.exp(self.transitions))
+            errors, moved = Chains(offsets).marginals(emissions, np.exp(self.transitions))
             errors[np.arange(len(labels)), labels] -= 1
             inner = np.setdiff1d(np.arange(len(labels)), offsets)
             np.subtract.at(moved, (labels[inner - 1], labels[inner]), 1)
@@ -123,14 +174,18 @@ class WordCrf:
             rows = np.concatenate([rows for rows, _ in features])
             words = np.concatenate([owners_of(bounds) for _, bounds in features])
             by_word = [np.bincount(codes, column, len(vocabulary)) for column in errors.T]
-            gradient = np.stack([np.bincount(rows, e[words], n_rows) for e in by_word], axis=1)
-            gradient[0] = 0
-            for values, slope, squares, step in (
-                (self.weights, gradient, seen[0], rate),
-                (self.transitions, moved, seen[1], 10 * rate),
+            used = np.flatnonzero(np.bincount(rows)[1:]) + 1
+            gradient = np.stack([np.bincount(rows, e[words])[used] for e in by_word], axis=1)
+            for values, touched, slope, squares, step in (
+                (self.weights, used, gradient, seen[0], rate),
+                (self.transitions, slice(None), moved, seen[1], 10 * rate),
             ):
-                squares += slope**2
-                values -= step * slope / np.sqrt(squares)
+                squares[touched] = summed = squares[touched] + slope**2
+                values[touched] -= step * slope / np.sqrt(summed)
+
+    @cached_property
+    def _entries(self) -> pd.Index:
+        return pd.Index(hashes_of(self.lexicon))
 
     def _emissions(self, features: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         scores = sum(sum_lists(self.weights.take(rows, axis=0), ends) for rows, ends in features)

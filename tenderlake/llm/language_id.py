@@ -7,8 +7,10 @@ n-grams and lexicon entries, and how likely each change of language is.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +28,16 @@ from tenderlake.llm.batches import (
     sorted_set,
     split_words,
     sum_lists,
-    uniform,
     whole_texts,
 )
 from tenderlake.llm.crf import WordCrf
+from tenderlake.operators.joins import Lookup
+from tenderlake.operators.ordering import top_per_group
+from tenderlake.session import checkpoint, checkpoint_measured
 
 UNDETERMINED = "und"
-_MAX_LANGUAGES = 256
-_LEXICON_WORDS_PER_LANGUAGE = 500
-# Long texts are labelled in chains of at most this many words, so that all chains run in step.
-_CHAIN_WORDS = 256
+_SAMPLE_BYTES_PER_PART = 4 << 20
+_MIN_STEPS = 40
 _RUN_WORDS, _RUNS_PER_SEQUENCE, _SEQUENCES_PER_BATCH = 12, 4, 128
 
 
@@ -52,33 +54,29 @@ class LanguageModel:
         return pc.match_substring_regex(words, f"[{self.letters}]").to_numpy(zero_copy_only=False)
 
 
-def fit_languages(
-    labelled: DataFrame, max_examples: int = 4000, example_chars: int = 800, epochs: int = 2
-) -> LanguageModel:
+def fit_languages(labelled: DataFrame, max_examples: int = 4000, epochs: int = 2) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows without a language or without a letter teach nothing.
 
-    The model is fitted on at most ``max_examples`` rows, in equal shares per language. Each gives
-    a passage of up to ``example_chars`` characters from anywhere in its text. Both are chosen by a
-    hash of the text, so repeated rows count once and the order of rows does not matter.
+    The model is fitted on at most ``max_examples`` whole texts, in equal shares per language but at
+    least one of each. They are chosen among the distinct texts by their hash, so neither copies nor
+    the order of rows matter, and are read a few megabytes at a time.
     """
-    rows = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), "text")
-    sizes = dict(rows.groupBy("lang").count().limit(_MAX_LANGUAGES + 1).collect())
-    if len(sizes) > _MAX_LANGUAGES:
-        raise ValueError(f"more than {_MAX_LANGUAGES} languages")
-    counts = F.create_map(*(F.lit(part) for pair in sizes.items() for part in pair))
-    rank = uniform("text") * counts.cast("map<string,long>")[F.col("lang")]
-    spare = F.greatest(F.length("text") - example_chars, F.lit(0))
-    start = F.floor(uniform(F.lit(1), "text") * spare).cast("int") + 1
-    passage = F.make_valid_utf8(F.col("text").substr(start, F.lit(example_chars)))
-    sample = (
-        rows.where(F.col("text").isNotNull() & (rank < max_examples / max(len(sizes), 1)))
-        .select(rank.alias("rank"), "lang", passage.alias("text"))
-        .distinct()
-        .orderBy("rank", "lang", "text")
-        .limit(max_examples)
-        .toArrow()
+    rows = labelled.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text"))
+    rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    rows = rows.withColumn("draw", F.xxhash64("text"))
+    distinct, measured = checkpoint_measured(
+        rows.select("lang", "draw").distinct(), languages=F.collect_set("lang")
     )
-    return _train(sample["text"].combine_chunks(), sample["lang"].to_pylist(), epochs)
+    share = max(max_examples // max(len(measured["languages"]), 1), 1)
+    chosen = top_per_group(distinct, ["lang"], ["draw"], share, "rank").drop("rank")
+    sample, size = checkpoint_measured(
+        Lookup(chosen, ["lang", "draw"]).join(rows, "left_semi").drop("draw").distinct(),
+        bytes=F.zeroifnull(F.sum(F.octet_length("text"))),
+    )
+    mixed = F.xxhash64("lang", "text")
+    parts = sample.repartition(size["bytes"] // _SAMPLE_BYTES_PER_PART + 1, mixed)
+    shuffled = checkpoint(parts.sortWithinPartitions(mixed))
+    return _train(shuffled, sorted(measured["languages"]), epochs)
 
 
 def identify_languages(
@@ -103,7 +101,7 @@ def identify_languages(
         for batch in slices(batches):
             words = _letter_words(batch["text"])
             if model.languages:
-                posterior = model.crf.label(words.vocabulary, words.codes, _chains(words.offsets))
+                posterior = model.crf.label(words.vocabulary, words.codes, words.offsets)
             else:
                 words = words.where(np.zeros(len(words.vocabulary), bool))
                 posterior = np.zeros((0, 1))
@@ -136,36 +134,33 @@ def _letter_words(texts: pa.Array) -> Words:
     return words.respelled(pc.utf8_lower(pc.replace_substring_regex(words.vocabulary, r"\PL+", "")))
 
 
-def _chains(offsets: np.ndarray) -> np.ndarray:
-    """Offsets that cut each text into chains of equal length."""
-    lengths = np.diff(offsets)
-    counts = -(-lengths // _CHAIN_WORDS)
-    texts = owners_of(offsets_of(counts))
-    numbers = ranges(np.zeros_like(counts), counts)
-    starts = offsets[texts] + numbers * lengths[texts] // counts[texts]
-    return np.append(starts, offsets[-1])
-
-
-def _train(texts: pa.Array, langs: list[str], epochs: int) -> LanguageModel:
-    words = _letter_words(texts)
-    filled = np.diff(words.offsets) > 0
-    languages = sorted({lang for lang, has_words in zip(langs, filled) if has_words})
-    numbers = np.searchsorted(languages, langs) if languages else np.zeros(len(langs), int)
-    labels = numbers[owners_of(words.offsets)]
-
-    frequent = []
-    for label in range(len(languages)):
-        counts = np.bincount(words.codes[labels == label])
-        best = np.argsort(-counts, kind="stable")[:_LEXICON_WORDS_PER_LANGUAGE]
-        frequent.extend(best[counts[best] > 1])
-    lexicon = words.vocabulary.take(pa.array(frequent, pa.int64())).unique()
+def _train(sample: DataFrame, languages: list[str], epochs: int) -> LanguageModel:
+    """The lexicon has every word that occurs more than once in the sample."""
+    counts = Counter()
+    for words, _ in _read_in_parts(sample, languages):
+        for word, n in zip(words.vocabulary.to_pylist(), np.bincount(words.codes).tolist()):
+            counts[word] += n
+    lexicon = pa.array([word for word, n in counts.items() if n > 1], pa.string())
     crf = WordCrf.untrained(lexicon, len(languages))
-    if languages:
-        batches = list(_spliced(words, labels))
+
+    def one_pass() -> Iterator[tuple]:
+        return (batch for part in _read_in_parts(sample, languages) for batch in _spliced(*part))
+
+    if counts.total() > _MIN_STEPS * _RUN_WORDS * _RUNS_PER_SEQUENCE * _SEQUENCES_PER_BATCH:
+        crf.fit(batch for _ in range(epochs) for batch in one_pass())
+    elif batches := list(one_pass()):
         # A small sample is gone through more often, to take as many steps as the weights need.
-        crf.fit(batches, max(epochs, -(-40 // len(batches))))
-    letters = sorted(set("".join(words.vocabulary.to_pylist())))
-    return LanguageModel(languages, crf, "".join(letters))
+        crf.fit(batches * max(epochs, -(-_MIN_STEPS // len(batches))))
+    return LanguageModel(languages, crf, "".join(sorted(set("".join(counts)))))
+
+
+def _read_in_parts(sample: DataFrame, languages: list[str]) -> Iterator[tuple[Words, np.ndarray]]:
+    """The words of one partition after the other, and the number of each word's language."""
+    rows = sample.select(F.spark_partition_id(), "lang", "text").toLocalIterator()
+    for _, part in groupby(rows, lambda row: row[0]):
+        _, langs, texts = zip(*part)
+        words = _letter_words(pa.array(texts, pa.string()))
+        yield words, np.array([languages.index(lang) for lang in langs])[owners_of(words.offsets)]
 
 
 def _spliced(words: Words, labels: np.ndarray) -> Iterator[tuple]:

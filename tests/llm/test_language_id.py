@@ -1,11 +1,13 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tenderlake.llm import queries
-from tenderlake.llm.crf import Chains
-from tenderlake.llm.language_id import fit_languages, identify_languages
+from tenderlake.llm.crf import Chains, WordCrf, posteriors
+from tenderlake.llm.language_id import LanguageModel, fit_languages, identify_languages
 from tests.llm.corpus import by_id, documents, prose, sample, with_clashes
 
 # Two made-up languages that have some syllables in common.
@@ -39,6 +41,43 @@ def test_forward_backward_equals_enumeration():
     assert np.allclose(found[0], posterior) and np.allclose(found[1], moved)
 
 
+@pytest.mark.parametrize("stickiness, spread", [(3, 0.9), (5000, 0.01)])
+def test_long_sequences_equal_one_plain_pass(stickiness, spread):
+    draw, offsets = np.random.default_rng(1), np.array([0, 1000, 1000, 1003, 1260, 1772, 3500])
+    emissions = draw.uniform(1 - spread, 1, (3500, 3))
+    emissions[offsets[:-1]] *= [1, 0.01, 0.01]
+    moves = draw.uniform(0.1, 1, (3, 3)) + stickiness * np.eye(3)
+    forward, backward = emissions.copy(), np.ones_like(emissions)
+    for start, end in zip(offsets, offsets[1:]):
+        for i in range(start + 1, end):
+            forward[i] *= forward[i - 1] / forward[i - 1].sum() @ moves
+        for i in range(end - 2, start - 1, -1):
+            backward[i] = moves @ (emissions[i + 1] * backward[i + 1] / backward[i + 1].sum())
+    expected = forward * backward / (forward * backward).sum(axis=1, keepdims=True)
+    assert np.allclose(posteriors(emissions, offsets, moves), expected)
+
+
+def test_copies_and_the_order_of_rows_change_no_weight(spark):
+    rows = [(prose(i, 30, parts), lang) for lang, parts in SYLLABLES.items() for i in range(50)]
+    copies = spark.range(500_000).select(*map(F.lit, [*rows[0], "clash", "clash"]))
+    plain = fit_languages(labelled(spark, rows), max_examples=60)
+    crowded = fit_languages(labelled(spark, rows[::-1]).union(copies), max_examples=60)
+    assert plain.languages == crowded.languages == ["aa", "bb"]
+    assert (plain.crf.weights == crowded.crf.weights).all()
+
+
+def test_whole_texts_and_any_number_of_languages_are_learned(spark):
+    rows = [(f"ψ {prose(1, 3000)} ξ", "long"), *((prose(n, 2), f"l{n}") for n in range(260))]
+    model = fit_languages(labelled(spark, rows), epochs=1)
+    assert len(model.languages) == 261 and {"ψ", "ξ"} <= set(model.letters)
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    undecided = LanguageModel(["aa", "bb"], WordCrf.untrained(pa.array(["x"]), 2), "x")
+    [row] = identify_languages(documents(spark, ["x " * 600]), undecided).collect()
+    assert (row.lang_pred, row.score) == ("aa", pytest.approx(0.5))
+
+
 def test_words_of_switched_text_are_labelled_by_their_context(spark, model):
     first, second = prose(90, 30, SYLLABLES["aa"]), prose(91, 10, SYLLABLES["bb"])
     text = f"{first} miso 42 wringux take guxwrin {second}"
