@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.llm.batches import flat_lists, list_array, owners_of, ranges, uniform
@@ -27,6 +27,8 @@ from tenderlake.session import checkpoint, checkpoint_measured
 _ANNULUS_ROWS = 256
 _QUERIES_PER_BLOCK = 512
 _NO_SCORE = np.iinfo(np.int64).min
+# Stands for every score from here on, and its negative for every one as low.
+_OVERFLOW = np.iinfo(np.int64).max
 # Bounds are computed in floating point, and widened by this share to stay on the safe side.
 _SLACK = 1e-6
 _KEYED = "pivot long, distance double, norm double, vec_id long, vector array<long>"
@@ -38,15 +40,19 @@ Batches = Iterator[pa.RecordBatch]
 def quantize(vectors: DataFrame, scale: int = 1024) -> DataFrame:
     """``vec_id`` and the integer ``vector`` ``floor(scale * x)`` of each ``embedding``.
 
-    A row takes no part if its id or vector is null, if a component is null or not finite, or if its
-    scores could overflow 64 bits. Of the rows that share an id, the smallest vector is kept.
+    A row takes no part if its id or vector is null, or if a component is null or not finite. A
+    component beyond 64 bits becomes the largest or smallest long, which ``search`` reads as too
+    large for any score. Of the rows that share an id, the smallest vector is kept.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squares = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) ** 2)
-    # Null, infinite and NaN components all make this test fail.
-    usable = vectors.where(F.col("vec_id").isNotNull() & (squares < 2.0**62))
+    is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
+
+    def whole(x: Column) -> Column:
+        within = F.greatest(F.least(x.cast("double") * scale, F.lit(2.0**63)), F.lit(-(2.0**63)))
+        return F.floor(within)
+
+    usable = vectors.where(F.col("vec_id").isNotNull() & is_finite)
     return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(
-        F.min(F.transform(scaled, lambda x: F.floor(x))).alias("vector")
+        F.min(F.transform("embedding", whole)).alias("vector")
     )
 
 
@@ -123,7 +129,8 @@ def search(index: PivotIndex, queries: DataFrame, k: int = 10) -> DataFrame:
 
     ``queries`` has ``vec_id`` and ``vector``, and the row with a query's own id is no candidate.
     Ties go to the smaller id. A query gets all rows if there are fewer than ``k``, and an empty
-    index or no queries give no rows. Other columns are ignored.
+    index or no queries give no rows. Other columns are ignored. Vectors may have any size, but the
+    job fails if a score that it has to return does not fit a long.
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
@@ -168,7 +175,9 @@ def search(index: PivotIndex, queries: DataFrame, k: int = 10) -> DataFrame:
     bounded = queries.join(floors, "vec_id", "left").withColumn("floor", floor)
     found = first.union(candidates(bounded, at_home=False))
     ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    too_large = F.format_string("the score of %d and %d does not fit a long", "query_id", "vec_id")
+    score = F.when(F.abs("score") < _OVERFLOW, F.col("score")).otherwise(F.raise_error(too_large))
+    return ranked.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def _blocks(batches: Batches) -> Batches:
@@ -218,6 +227,19 @@ def _best_score(squares, distances, inner, outer, norms) -> np.ndarray:
     return (squares + norms - gap**2) / 2 + _SLACK * (squares + norms + distances**2) + 1
 
 
+def _products(queries: np.ndarray, vectors: np.ndarray, at_most: float) -> np.ndarray:
+    """Exact inner products, in the fastest type in which no sum can overflow."""
+    if at_most < 2.0**62:
+        exact = float if at_most < 2.0**52 else np.int64
+        return (queries.astype(exact) @ vectors.astype(exact).T).astype(np.int64)
+    products = queries.astype(object) @ vectors.astype(object).T
+    # A component that was itself beyond a long counts as too large wherever it meets another.
+    cut_query, cut_vector = ((x == _NO_SCORE) | (x == _OVERFLOW) for x in (queries, vectors))
+    is_unknown = cut_query @ (vectors != 0).T | (queries != 0) @ cut_vector.T
+    products[is_unknown & (products > -_OVERFLOW)] = _OVERFLOW
+    return products.clip(-_OVERFLOW, _OVERFLOW).astype(np.int64)
+
+
 def _search_cell(
     pivot: np.ndarray,
     k: int,
@@ -239,8 +261,6 @@ def _search_cell(
         np.maximum.reduceat(distances, starts),
         np.maximum.reduceat(norms, starts),
     )
-    # Doubles are much faster, and exact while no sum can pass 2^53.
-    exact = float if squares.max() * norms.max() < 2.0**104 else np.int64
     best, best_ids = np.full((2, len(queries), k), _NO_SCORE)
 
     # In each step, every query takes the most promising annulus that it has not seen.
@@ -251,8 +271,8 @@ def _search_cell(
         for annulus in np.unique(annuli[going]):
             asking = np.flatnonzero(going & (annuli == annulus))
             ring = slice(starts[annulus], starts[annulus] + _ANNULUS_ROWS)
-            products = queries[asking].astype(exact) @ vectors[ring].astype(exact).T
-            scores = products.astype(np.int64)
+            at_most = math.sqrt(squares[asking].max() * norms[ring].max())
+            scores = _products(queries[asking], vectors[ring], at_most)
             scores[query_ids[asking, None] == ids[ring]] = _NO_SCORE
             better = scores.max(axis=1) >= np.maximum(floors, best[:, -1])[asking]
             asking, scores = asking[better], scores[better]

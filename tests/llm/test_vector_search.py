@@ -30,7 +30,7 @@ def test_search_equals_brute_force(spark, cell_rows):
     rows = [*(clustered * draw.uniform(0.2, 2, (600, 1))).tolist(), *[[2.5, -2, 0, 1, 3]] * 300]
     rows += [[0] * 5, [], [1], [3e5, 1e-3, 3e5, 0, 0], [3e5, 2e-3, 3e5, 0, 0]]
     vectors = {i - 50: list(map(float, row)) for i, row in enumerate(rows)}
-    unusable = [None, [1.0, None], [math.nan], [math.inf, 1.0], [1e300]]
+    unusable = [None, [1.0, None], [math.nan], [math.inf, 1.0]]
     given = [*vectors.items(), *enumerate(unusable, 2000), (None, [9.0]), (0, vectors[0])]
     asking = [i for i in vectors if i % 25 == 0 or i >= 850]
     table = embeddings(spark, given)
@@ -38,6 +38,17 @@ def test_search_equals_brute_force(spark, cell_rows):
     assert sorted(map(tuple, found.collect())) == brute_force(vectors, asking, 10)
 
 
+def test_large_vectors_take_part_and_only_a_returned_overflow_fails(spark):
+    rows = [[1, 0, 0], [0.5, 0.5, 0], [3e6, 0, 0], [-4e12, 4e12, 0], [0.25, 0, 1e300], [0, 0, 1]]
+    vectors = {i: list(map(float, row)) for i, row in enumerate(rows)}
+    table = embeddings(spark, list(vectors.items()))
+    index = build_index(table)
+    found = search(index, table.where("vec_id < 3"), k=4)
+    assert sorted(map(tuple, found.collect())) == brute_force(vectors, range(3), 4)
+    with pytest.raises(Exception, match="score of 5 and 4 does not fit"):
+        search(index, table.where("vec_id = 5"), k=1).collect()
+
+
 def test_far_annuli_are_never_opened():
     opened = []
 
