@@ -42,7 +42,8 @@ CUES = {
     "account number": "id",
     "iban": "id",
 }
-_CONTEXT_CHARS = 48
+# In UTF-32 the bytes of a span are found without walking the text. This mark says their order.
+_WIDE, _WIDE_BYTES, _WIDE_MARK = "UTF-32", 4, b"\x00\x00\xfe\xff"
 _ROW = ["_id", "_text_hash"]
 
 
@@ -81,22 +82,29 @@ def mask_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     """The documents with each span of ``find_personal_data`` replaced by a tag like ``<EMAIL>``.
 
     Overlapping spans share the first one's tag. A null text stays null, and all other columns stay
-    as they are.
+    as they are. The work is linear in a text's length, however many spans it has.
     """
     packed = docs.select("doc_id", "text", F.struct("*").alias("_original"))
     spans, text = F.col("_spans"), F.col("text")
 
-    def masked(reach: Column) -> Column:
+    def masked(given: Column) -> Column:
+        wide, reach = given["wide"], given["reach"]
+
+        def part(start: Column, end: Column) -> Column:
+            cut = F.substr(wide, start * _WIDE_BYTES + 1, (end - start) * _WIDE_BYTES)
+            return F.decode(F.concat(F.lit(_WIDE_MARK), cut), _WIDE)
+
         def piece(span: Column, i: Column) -> Column:
             done = F.coalesce(F.get(reach, i - 1), F.lit(0))
             tag = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-            before = text.substr(done + 1, span["start"] - done)
-            return F.when(span["start"] >= done, F.concat(before, tag))
+            return F.when(span["start"] >= done, F.concat(part(done, span["start"]), tag))
 
-        tail = text.substr(F.element_at(reach, -1) + 1, F.length(text))
+        tail = part(F.element_at(reach, -1), F.octet_length(text))
         return F.concat(F.concat_ws("", F.transform(spans, piece)), tail)
 
-    changed = F.when(F.size(spans) > 0, _let(_running(spans["end"], F.greatest), masked))
+    wide = F.encode(F.make_valid_utf8(text), _WIDE).alias("wide")
+    reach = _running(spans["end"], F.greatest).alias("reach")
+    changed = F.when(F.size(spans) > 0, _let(F.struct(wide, reach), masked))
     original = F.col("_original").withField("text", changed.otherwise(text))
     return _with_spans(packed, bootstrap).select(original.alias("row")).select("row.*")
 
@@ -152,8 +160,8 @@ def _matches(kind: str, pattern: str) -> Column:
                 (end - F.length(found[i])).alias("start"),
                 end.alias("end"),
                 found[i].alias("value"),
-                F.right(gaps[i], F.lit(_CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[i + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
+                gaps[i].alias("before"),
+                gaps[i + 1].alias("after"),
             )
 
         steps = F.transform(found, lambda value, i: F.length(gaps[i]) + F.length(value))
@@ -184,8 +192,10 @@ def _is_valid(kind: Column, value: Column) -> Column:
 
 
 def _patterns(before: Column, after: Column) -> Column:
-    """The one or two words before a mention, and the word on either side."""
+    """The one or two words before a mention, and the word on either side, however far they are."""
+    before = F.reverse(F.regexp_extract(F.reverse(before), r"\A(?:\P{L}*+\p{L}*+){2}", 0))
     left = F.regexp_extract_all(F.lower(before), F.lit(r"\p{L}+"), 0)
+    after = F.regexp_extract(after, r"\p{L}++", 0)
     right = F.regexp_extract_all(F.lower(after), F.lit(r"\p{L}+"), 0)
     last, second_last = F.try_element_at(left, F.lit(-1)), F.try_element_at(left, F.lit(-2))
     return F.array_compact(

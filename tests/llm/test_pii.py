@@ -106,6 +106,17 @@ def test_masking_keeps_all_rows_and_other_columns(spark, tmp_path):
     assert "Python" not in plan_of(masked) and "Arrow" not in plan_of(masked)
 
 
+def test_a_cue_counts_across_any_gap(spark):
+    [row] = find_personal_data(documents(spark, [f"api key {'. ' * 200}= f3ef4d6b27"])).collect()
+    assert [span.kind for span in row.spans] == ["likely_secret"]
+
+
+def test_a_long_text_with_very_many_spans_is_masked(spark):
+    text = "".join(f"\ufeffé😀 user{n}@example.org" for n in range(40_000)) + "\ufeff end"
+    [row] = mask_personal_data(documents(spark, [text]), Bootstrap(iterations=0)).collect()
+    assert row.text == "\ufeffé😀 <EMAIL>" * 40_000 + "\ufeff end"
+
+
 def test_an_empty_table(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
 
