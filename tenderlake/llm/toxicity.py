@@ -1,8 +1,8 @@
 """Score toxicity with a weighted lexicon, matched by Aho-Corasick on folded text.
 
 Folding undoes the usual disguises: compatibility forms, look-alike letters from other scripts,
-invisible characters, and digits or signs in place of letters. A text's weighted hits are divided by
-its length, and a logistic curve turns that density into a probability.
+accents, invisible characters, and digits or signs in place of letters. A text's weighted hits are
+divided by its length, and a logistic curve turns that density into a probability.
 
 The lexicon starts from a few common insults. Labelled documents add the words and stems, in any
 language, that mark toxic texts, and they fit the curve.
@@ -38,7 +38,11 @@ EXCEPTIONS = (
 )
 # Cyrillic and Greek letters, and the Latin ones that they look like.
 _HOMOGLYPHS = dict(zip("авекмнорстухѕіјԁαβεικνορτυχ", "abekmhopctyxsijdabeikvoptux"))
-_SUBSTITUTIONS = str.maketrans("0134578@$!", "oieastbasi")
+# Greek capitals that look like other letters than their small forms do.
+_HOMOGLYPHS |= dict(zip("ΖΗΜΝΥ", "zhmny"))
+# A 1 may be read as i or as l. Folded text has no capitals, so one of those can stand for both.
+_I_OR_L = "I"
+_SUBSTITUTIONS = str.maketrans("0134578@$!", f"o{_I_OR_L}eastbasi")
 # Digits stand for letters next to a letter; signs only before one, and ! only inside a word.
 _SUBSTITUTED = regex.compile(
     r"[0134578@$!](?:(?<=\p{L}\d)\d*|[0134578@$!]{0,3}+(?=\p{L})(?<!(?<!\p{L})!))"
@@ -55,14 +59,16 @@ Batches = Iterator[pa.RecordBatch]
 
 
 class _Letters(dict):
-    """A table for ``str.translate``: letters and digits stay, marks go, and the rest is space."""
+    """A table for ``str.translate``: letters are lowered, marks go, and signs become space."""
 
     def __missing__(self, code: int) -> str:
         char = chr(code)
         if unicodedata.category(char) in ("Cf", "Mn"):
             self[code] = ""
+        elif char.isalnum() or char in "@$!":
+            self[code] = _HOMOGLYPHS.get(char) or _HOMOGLYPHS.get(char.lower(), char.lower())
         else:
-            self[code] = _HOMOGLYPHS.get(char, char) if char.isalnum() or char in "@$!" else " "
+            self[code] = " "
         return self[code]
 
 
@@ -73,9 +79,16 @@ class Folder:
         self._letters = _Letters()
 
     def __call__(self, text: str) -> list[str]:
-        text = unicodedata.normalize("NFKC", text).lower().translate(self._letters)
+        return self._spaced(text).replace(_I_OR_L, "i").split()
+
+    def undecided(self, text: str) -> list[str]:
+        """The words with ``_I_OR_L`` where a digit allows both readings."""
+        return self._spaced(text).split()
+
+    def _spaced(self, text: str) -> str:
+        text = unicodedata.normalize("NFKD", text).translate(self._letters)
         text = _SUBSTITUTED.sub(lambda match: match[0].translate(_SUBSTITUTIONS), text)
-        return text.replace("@", " ").replace("$", " ").replace("!", " ").split()
+        return text.replace("@", " ").replace("$", " ").replace("!", " ")
 
 
 @dataclass(frozen=True)
@@ -88,35 +101,47 @@ class Lexicon:
     intercept: float = 16.0
 
 
+def _outline(folded: str) -> str:
+    return folded.replace(_I_OR_L, "i").replace("l", "i")
+
+
 class _Matcher:
+    """The automaton finds outlines, in which i and l are one; the letters then decide."""
+
     def __init__(self, lexicon: Lexicon):
         self.fold = Folder()
         self.automaton = ahocorasick.Automaton()
         for term, weight in [*lexicon.terms.items(), *((e, None) for e in lexicon.exceptions)]:
             if words := self.fold(term):
                 key = " " + " ".join(words) + ("" if term.endswith("*") else " ")
-                self.automaton.add_word(key, (len(key), term, weight))
+                alike = self.automaton.get(_outline(key), [])
+                self.automaton.add_word(_outline(key), [*alike, (key, term, weight)])
         self.automaton.make_automaton()
 
     def hits(self, text: str) -> tuple[list[tuple[float, str]], int]:
         """The weight and term of each hit, and the number of words.
 
-        Of the terms that start at one word, the heaviest counts.
+        Of the terms that start at one word, the heaviest counts, and of those the last by name.
         """
-        words = self.fold(text)
+        words = self.fold.undecided(text)
         line, best, excused = f" {' '.join(words)} ", {}, set()
-        for end, (length, term, weight) in self.automaton.iter(line) if len(self.automaton) else ():
-            start = end - length + 1
-            if weight is None:
-                excused.update(range(start, end))
-            else:
-                best[start] = max(best.get(start, (0.0, "")), (weight, term))
+        for end, alike in self.automaton.iter(_outline(line)) if len(self.automaton) else ():
+            for key, term, weight in alike:
+                start = end - len(key) + 1
+                if any(seen not in (own, _I_OR_L) for own, seen in zip(key, line[start : end + 1])):
+                    continue
+                if weight is None:
+                    excused.update(range(start, end))
+                else:
+                    best[start] = max(best.get(start, (0.0, "")), (weight, term))
         return [hit for start, hit in best.items() if start not in excused], len(words)
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     """``doc_id``, ``score`` from 0 to 1, ``n_hits``, ``density`` and the distinct ``terms`` found.
 
+    Of the terms that match at one word only the heaviest counts; in a tie, the last by name.
+
     A text without a hit, which includes a null or empty one, gets the lowest score. Texts are
     searched whole. Every row gives one row, also a repeated one or one without an id; other columns
     are ignored, and an empty table gives no rows.

@@ -1,5 +1,8 @@
 """The insults here are test input, and the labelled texts are made up."""
 
+import random
+import re
+
 import pytest
 
 from tenderlake.llm import queries
@@ -13,7 +16,8 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample
         ("1d10t ID!OT $tup1d m0r0n", ["idiot", "idiot", "stupid", "moron"]),
         ("іdіоt ｓｔｕｐｉｄ mo\u200bron", ["idiot", "stupid", "moron"]),
         ("stupid$$$ scum!! !moron", ["stupid", "scum", "moron"]),
-        ("1337 in 2024, café", ["1337", "in", "2024", "café"]),
+        ("1337 in 2024, café", ["1337", "in", "2024", "cafe"]),
+        ("ídiot ΜΟRΟΝ", ["idiot", "moron"]),
     ],
 )
 def test_folding(text, words):
@@ -36,6 +40,32 @@ def test_scores_follow_the_density_of_hits(spark):
     assert {found[i].score for i in range(5, len(texts))} == {found[2].score}
 
 
+def test_a_one_is_read_as_either_letter_but_the_letters_stay_apart(spark):
+    texts = ["assho1e", "imbeci1e", "1mbec11e", "asshoie", "ldlot"]
+    found = by_id(score_toxicity(documents(spark, texts)))
+    assert [found[i].n_hits for i in range(5)] == [1, 1, 1, 0, 0]
+
+
+def test_the_automaton_finds_what_a_scan_of_every_word_does(spark):
+    terms = {"li": 1.0, "li*": 1.0, "ill*": 0.5, "il li": 2.0, "lili": 0.2, "iil*": 3.0}
+    lexicon, draw = Lexicon(terms, ("li ll", "ii il li")), random.Random(1)
+    texts = [prose(n, draw.randint(0, 60), "i l li il l1") for n in range(40)]
+
+    def starts_here(term, rest):
+        letters = "".join("[i1]" if c == "i" else "[l1]" if c == "l" else c for c in term)
+        return re.match(letters[:-1] if term.endswith("*") else rf"{letters}\b", " ".join(rest))
+
+    for doc_id, row in by_id(score_toxicity(documents(spark, texts), lexicon)).items():
+        words, hits, excused_until = texts[doc_id].split(), [], 0
+        for i in range(len(words)):
+            ends = (i + len(e.split()) for e in lexicon.exceptions if starts_here(e, words[i:]))
+            excused_until = max([excused_until, *ends])
+            matching = [(weight, t) for t, weight in terms.items() if starts_here(t, words[i:])]
+            hits += [max(matching)] if matching and i >= excused_until else []
+        assert (row.n_hits, row.terms) == (len(hits), sorted({term for _, term in hits}))
+        assert row.density == pytest.approx(1e-3 + sum(w for w, _ in hits) / (len(words) + 100))
+
+
 def test_labels_teach_words_and_stems(spark):
     rude = [f"{prose(i, 60)} grobnak zwerf{prose(i, 1)} {prose(-i, 30)}" for i in range(1, 13)]
     texts = [*rude, *(prose(i, 90) for i in range(100, 160)), None, rude[0]]
