@@ -77,6 +77,21 @@ def find_contamination(
     return matches.withColumn("containment", F.col("n_shared") / F.col("n_item_shingles"))
 
 
+def common_phrases(
+    matches: DataFrame, n_documents: int, max_share: float = 0.001, min_documents: int = 5
+) -> DataFrame:
+    """``item_id`` and ``n_documents`` of the items among ``matches`` that give nothing away.
+
+    Such an item is a single shingle, and occurs in more than ``max_share`` of all ``n_documents``
+    and in at least ``min_documents``. A longer item is a leak however often it was copied. No
+    matches give no rows.
+    """
+    short = matches.where("n_item_shingles = 1")
+    counts = short.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_documents"))
+    n = F.col("n_documents")
+    return counts.where((n > max_share * n_documents) & (n >= min_documents))
+
+
 def _folded_words(texts: pa.Array) -> Words:
     words = split_words(texts)
     bare = pc.replace_substring_regex(words.vocabulary, r"[^\pL\pN]+", "")
