@@ -9,7 +9,9 @@ From the command line: ``spark-submit corpus_pipeline.py <data folder> <new outp
 
 from __future__ import annotations
 
+import logging
 from argparse import ArgumentParser
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,9 @@ from tenderlake.llm import bpe, decontamination, jaccard_join, language_id, pii
 from tenderlake.llm.queries import read
 from tenderlake.llm.subwords import default_tokenizer_file
 from tenderlake.operators.joins import Lookup
-from tenderlake.session import build_session, scratch_path
+from tenderlake.session import build_session, checkpoint, scratch_path
+
+log = logging.getLogger(__name__)
 
 MIN_LANGUAGE_CONFIDENCE = 0.6
 
@@ -29,24 +33,33 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return ids.join(docs.where(F.col("doc_id").isNotNull()), "left_anti", unique=True)
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents whose words cannot be placed with ``MIN_LANGUAGE_CONFIDENCE``.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, data_dir: str, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Keep the documents in one of ``languages``, by default any, with ``MIN_LANGUAGE_CONFIDENCE``.
+
+    Texts in an unknown script, null texts and texts without a letter go. A text that switches
+    between known languages counts as its main one. The model learns from the documents that have a
+    ``lang``; if none has, there is nothing to judge by and only texts without a letter go. Asking
+    for a language that it has not learned raises ValueError.
 
-    That includes texts in an unknown script, null texts and texts without a letter. A text that
-    switches between known languages stays. The model learns from the documents that have a
-    ``lang``; if none has, there is nothing to judge by and only texts without a letter go.
+    Texts are judged whole, repeated rows fare alike, and other columns stay as they are.
     """
     model = language_id.fit_languages(docs)
+    if unknown := set(languages or ()) - set(model.languages):
+        raise ValueError(f"no document is labelled as {sorted(unknown)}")
     if not model.languages:
         return docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify_languages(docs, model)
-    return _without(docs, found.where(F.col("confidence") < MIN_LANGUAGE_CONFIDENCE))
+    is_wanted = F.col("lang_pred").isin(*(model.languages if languages is None else languages))
+    is_unsure = F.col("confidence") < MIN_LANGUAGE_CONFIDENCE
+    return _without(docs, language_id.identify_languages(docs, model).where(is_unsure | ~is_wanted))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact or near copies.
 
-    Texts without words are no copies of each other. Of rows that share an id, one stays.
+    Texts without words are no copies of each other. Of rows that share an id, one stays. Texts are
+    compared whole, and other columns stay as they are.
     """
     linked = jaccard_join.link_documents(docs)
     kept = _without(docs, linked.where(F.col("doc_id") != F.col("component_id")))
@@ -59,13 +72,25 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of ``benchmark``. Null and empty texts stay."""
+    """Drop the documents that contain an item of ``benchmark``.
+
+    An item that is just a common phrase is logged and set aside. Null and empty texts stay. Texts
+    are searched whole, repeated rows fare alike, and other columns stay as they are.
+    """
     benchmark = read(spark, data_dir, "benchmark")
-    return _without(docs, decontamination.find_contamination(docs, benchmark))
+    matches = checkpoint(decontamination.find_contamination(docs, benchmark))
+    common = Lookup(decontamination.common_phrases(matches, docs.count()), ["item_id"])
+    for item_id, n_documents in common.table.toLocalIterator():
+        log.warning("benchmark item %s is set aside: %d documents have it", item_id, n_documents)
+    return _without(docs, common.join(matches, "left_anti"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by tags, and bring ``n_chars`` up to date. Every row stays."""
+    """Replace personal data by tags, and bring ``n_chars`` up to date.
+
+    Every row stays, a null text stays null, long texts are masked whole, and other columns stay as
+    they are.
+    """
     masked = pii.mask_personal_data(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -73,7 +98,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and packed ``ids`` of every row; a null or empty text has none."""
+    """``doc_id``, ``n_tokens`` and packed ``ids`` of every row; a null or empty text has none.
+
+    Texts are encoded whole, and other columns are ignored.
+    """
     return bpe.encode_documents(docs, bpe.compile_lexicon(docs, default_tokenizer_file()))
 
 
@@ -86,11 +114,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, languages: Collection[str] | None = None) -> DataFrame:
     """Apply all stages to the ``documents`` in ``sf_dir``. An empty table gives no rows."""
     folder, docs = scratch_path(spark, "corpus"), read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        options = {"languages": languages} if stage is keep_known_languages else {}
+        stage(spark, docs, sf_dir, **options).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
@@ -99,9 +128,10 @@ def main() -> None:
     parser = ArgumentParser(description=__doc__)
     parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the token ids")
+    parser.add_argument("--languages", nargs="+", help="keep only these; default: all learned")
     given = parser.parse_args()
     spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
-    run(spark, given.data).write.parquet(given.output)
+    run(spark, given.data, given.languages).write.parquet(given.output)
 
 
 if __name__ == "__main__":
