@@ -56,3 +56,23 @@ def test_a_run_without_documents_or_without_labels(spark, data_dir, monkeypatch,
     monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", data_dir, f"{data_dir}/ids"])
     corpus_pipeline.main()
     assert [row.doc_id for row in spark.read.parquet(f"{data_dir}/ids").collect()] == kept
+
+
+def test_only_the_wanted_languages_stay(spark, data_dir):
+    rows = [(i, prose(i, 60), "aa") for i in range(10)]
+    rows += [(i, prose(i, 60, OTHER), "bb" if i < 20 else None) for i in range(10, 22)]
+    docs = spark.createDataFrame([(*row, None, None) for row in rows], DOCUMENT).coalesce(2)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, data_dir, ["bb"])
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(10, 22))
+    with pytest.raises(ValueError, match="cc"):
+        corpus_pipeline.keep_known_languages(spark, docs, data_dir, ["bb", "cc"])
+
+
+def test_an_item_that_is_a_common_word_removes_no_document(spark, tmp_path, caplog):
+    items = documents(spark, ["The", "zyx wvu", prose(900, 25)]).toDF("item_id", "text")
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = [f"the {prose(i, 30)}" for i in range(20)]
+    texts += ["the zyx wvu", *(f"{prose(i, 9)} {prose(900, 25)}" for i in range(10))]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, documents(spark, texts), str(tmp_path))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(20))
+    assert "item 0 is set aside: 21 documents" in caplog.text
