@@ -59,6 +59,9 @@ _ARGUMENTS = {
     "table": {"help": "relational table; created if absent"},
     "run": {"help": "name of this night; give it again to resume"},
     "countries": {"nargs": "+", "help": "English names of countries"},
+    "log": {"choices": ["patches", "deletions"]},
+    "first_id": {"type": int, "help": "the lowest request id"},
+    "last_id": {"type": int, "help": "the highest request id"},
     "run_id": {"type": int, "help": "number under which the search is landed"},
     "--as-files": {"action": "store_true", "help": "answers are files named <id>[@<time>].json"},
     "--adopt": {"metavar": "PARQUET", "help": "existing data that a new collection starts from"},
@@ -230,6 +233,12 @@ def date_landed(spark: SparkSession, given: Namespace) -> object:
     return date_search.append_landed(_pages(spark, given), Table(spark, given.dated))
 
 
+@_job("dated")
+def gather_months(spark: SparkSession, given: Namespace) -> object:
+    """Rewrite the months that many appends have scattered over small files."""
+    return date_search.gather_months(Table(spark, given.dated))
+
+
 @_job("dated", "target", *_SEARCH, "--page", "--size", "--after")
 def search(spark: SparkSession, given: Namespace) -> object:
     """Write one page of a date search to a table: by its number, or after a given row."""
@@ -262,7 +271,9 @@ def replay(spark: SparkSession, given: Namespace) -> object:
     return changes.apply_change_log(_collection(spark, given), *_requests(spark, given))
 
 
-@_job("pages", "patches", "deletions", "collection", "--as-files", "--adopt", "--increment", "--watch")
+@_job(
+    "pages", "patches", "deletions", "collection", "--as-files", "--adopt", "--increment", "--watch"
+)
 def apply_events(spark: SparkSession, given: Namespace) -> object:
     """Apply inserts, updates and deletions by their time, and keep a journal of every change."""
     events = _pages(spark, given), *_requests(spark, given)
@@ -278,6 +289,14 @@ def read_journal(spark: SparkSession, given: Namespace) -> object:
     return {"rows": n_rows, "version": stored.next_number() - 1}
 
 
+@_job("collection", "log", "first_id", "last_id", "target")
+def outcomes(spark: SparkSession, given: Namespace) -> object:
+    """Write what became of a range of requests to a table."""
+    log = changes.PATCHES if given.log == "patches" else changes.DELETIONS
+    found = log.read(Table(spark, given.collection), given.first_id, given.last_id)
+    return Table(spark, given.target).replace(found)
+
+
 @_job("collection", "--adopt", "--buckets")
 def fold(spark: SparkSession, given: Namespace) -> object:
     """Fold all changes into the collection's buckets, so that reads open fewer files."""

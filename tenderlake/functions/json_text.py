@@ -53,16 +53,18 @@ def _sql(body: str, text: Column) -> Column:
 
 def _swapped(text: str, old: str, new: str) -> str:
     """SQL for ``text`` with each character of ``old`` replaced by its partner in ``new``."""
-    return reduce(lambda inner, pair: "replace({}, '{}', '{}')".format(inner, *pair), zip(old, new), text)
+    for before, after in zip(old, new):
+        text = f"replace({text}, '{before}', '{after}')"
+    return text
 
 
 def _rearranged(opening: str, closing: str) -> str:
     """SQL that cuts a deep text into pieces, and joins what two expressions make of each.
 
     They see a ``piece`` with its number ``i`` and ``text``, and give an array of ``(level, i,
-    text)``, by which the result is ordered. Each piece ends in one bracket. If ``k`` of those before
-    it end in the same kind, ``{depth}`` is ``2k - i`` (opening) or ``i - 2k - 1`` brackets around
-    that one, so no sum has to be carried along.
+    text)``, by which the result is ordered. Each piece ends in one bracket. If ``k`` of those
+    before it end in the same kind, ``{depth}`` is ``2k - i`` (opening) or ``i - 2k - 1`` brackets
+    around that one, so no sum has to be carried along.
     """
     opens = "(endswith(piece.text, '[') OR endswith(piece.text, '{'))"
     return f"""array_join(sort_array(flatten(transform(
@@ -188,11 +190,14 @@ def other_members(text: Column, schema: StructType) -> Column:
 
     def written(members: Column) -> Column:
         starts = {name: rf"\A{_named(name)}{_S}:" for name in nested}
-        parts = [F.filter(members, lambda member: ~member.rlike("|".join([*starts.values(), r"\A\z"])))]
+        left_out = "|".join([*starts.values(), r"\A\z"])
+        parts = [F.filter(members, lambda member: ~member.rlike(left_out))]
         for name, start in starts.items():
-            last = F.try_element_at(F.filter(members, lambda member: member.rlike(start)), F.lit(-1))
+            named = F.filter(members, lambda member: member.rlike(start))
+            last = F.try_element_at(named, F.lit(-1))
             inner = other_members(F.regexp_replace(last, start, ""), nested[name])
-            parts.append(F.array_remove(F.array(F.concat(F.lit(f'"{name}":'), inner)), f'"{name}":{{}}'))
+            kept = F.array(F.concat(F.lit(f'"{name}":'), inner))
+            parts.append(F.array_remove(kept, f'"{name}":{{}}'))
         return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
 
     return given(_matches(text, rf"{_NEXT_MEMBER}(?:{leaves}|({_PAIR})){_S}"), written)

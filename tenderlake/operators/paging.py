@@ -49,8 +49,8 @@ def page_after(
 ) -> DataFrame:
     """The ``size`` rows that follow ``last`` and ``skip`` more, with ``row_no``.
 
-    ``last`` has the columns of the order, and need not be in ``df`` any more. The numbers go on from
-    its ``row_no``, if it has one.
+    ``last`` has the columns of the order, and need not be in ``df`` any more. The numbers go on
+    from its ``row_no``, if it has one.
     """
     if size < 1:
         raise ValueError(f"the page size counts from 1, got {size}")
@@ -84,7 +84,8 @@ def _seek(keys: DataFrame, order: Sequence[str], n_rows: int, position: int) ->
     while position - first > _NEAR:
         drawn = keys.sample(min(1.0, _SAMPLE_ROWS / (end - first)), seed=first)
         sample = drawn.orderBy(*sort_keys(order)).limit(2 * _SAMPLE_ROWS).collect()
-        likely, spread = len(sample) * (position - first) // (end - first), 2 * math.isqrt(len(sample))
+        likely = len(sample) * (position - first) // (end - first)
+        spread = 2 * math.isqrt(len(sample))
         pivots = sample[max(likely - spread, 0) : likely + spread : 2 * spread // _PIVOTS + 1]
         counts = keys.agg(*(F.count_if(~comes_after(order, row)) for row in pivots)).collect()[0]
         numbered = [row.asDict() | {ROW_NO: first + n} for row, n in zip(pivots, counts)]

@@ -59,9 +59,9 @@ def _sent_members() -> Column:
 def patch_members(parsed: DataFrame, schema: StructType, key: str) -> DataFrame:
     """One row per member of a patch, and one per unreadable request.
 
-    A member has its ``path``, its parsed ``value`` and that value's own ``text``. ``reason`` is null
-    if it applies. Otherwise it is not_an_object, key_is_fixed or mistyped, and ``content`` holds the
-    refused text.
+    A member has its ``path``, its parsed ``value`` and that value's own ``text``. ``reason`` is
+    null if it applies. Otherwise it is not_an_object, key_is_fixed or mistyped, and ``content``
+    holds the refused text.
     """
     kept = [name for name in parsed.columns if name not in ("patch", "new_data")]
     is_unreadable = F.isnull("patch")

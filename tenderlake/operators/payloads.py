@@ -87,12 +87,14 @@ def _parsed_in_pieces() -> Column:
     def parse(array: Column) -> Column:
         def checked(text: Column) -> Column:
             def with_verdict(value: Column) -> Column:
-                return F.struct(value.alias("value"), (value.isNotNull() | json_text.is_valid(text)).alias("ok"))
+                is_valid = value.isNotNull() | json_text.is_valid(text)
+                return F.struct(value.alias("value"), is_valid.alias("is_valid"))
 
             return json_text.given(J.parse_strict(text), with_verdict)
 
         def apart(parts: Column) -> Column:
-            values, is_valid = parts["value"], json_text.is_array_text(array) & F.array_min(parts["ok"])
+            is_valid = json_text.is_array_text(array) & F.array_min(parts["is_valid"])
+            values = parts["value"]
             elements = F.slice(values, 2, F.size(values)).alias("elements")
             return F.when(is_valid, F.struct(values[0].alias("body"), elements))
 

@@ -75,7 +75,6 @@ def write_changes(
     else:
         changes = store.keyed(folded.join(_removed(deleted), [KEY, DOC_ID], "full"))
     of_stored = changes.table.where(F.col(DOC_ID) <= store.marks[DOC_ID])
-    store.retire(draft, _per_key(of_stored))
 
     # Of one key, at most one patched copy stays. As an equality, its id would become a second join
     # key, and the buckets would no longer fit the join.
@@ -86,10 +85,12 @@ def write_changes(
         by_id = changes.narrowed(changes.table.drop(KEY), [DOC_ID])
         joined = by_id.join(inserted, "left", unique=True)
         inserted = apply_patches(joined.where(F.isnull("removed")).drop("removed"), NOTICE)
-    store.add(draft, inserted, edited)
+    store.change(draft, _per_key(of_stored), inserted, edited)
 
 
-def _in_reach(store: KeyedTable, patches: DataFrame | None, deletions: DataFrame | None) -> DataFrame:
+def _in_reach(
+    store: KeyedTable, patches: DataFrame | None, deletions: DataFrame | None
+) -> DataFrame:
     wanted = copies_in_reach(patches, deletions)
     store.fold_if_due(wanted.select(NOTICE_KEY))
     return store.earliest(wanted)
@@ -132,7 +133,7 @@ def apply_deletions(collection: Table, deletions: DataFrame) -> dict[str, int]:
     with store.table.appending(keep_empty=True) as draft:
         _, outcomes = together(
             collection.spark,
-            lambda: store.retire(draft, _per_key(_removed(matched))),
+            lambda: store.change(draft, _per_key(_removed(matched))),
             lambda: log_deletions(draft, matched),
         )
     return store.counts(draft) | outcomes

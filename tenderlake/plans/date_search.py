@@ -8,6 +8,7 @@ The layout therefore never changes a result.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -30,7 +31,7 @@ MALFORMED, MISSING = "malformed", "missing"
 ORIGIN = {"source": schemas.TEXT, "source_id": schemas.LONG, "pos": schemas.INT}
 ORDER = publication_order(*ORIGIN)
 
-_FIELDS = {name: kind for name, kind in schemas.fields_of(schemas.STORED_NOTICES).items() if name != DOC_ID}
+_FIELDS = {field.name: field.dataType for field in schemas.STORED_NOTICES if field.name != DOC_ID}
 DATED_NOTICES = schemas.struct_of(ORIGIN | _FIELDS | {MONTH: schemas.TEXT})
 
 
@@ -43,7 +44,7 @@ def append_stored(stored: DataFrame, target: Table) -> dict[str, int]:
     return draft.counts
 
 
-def append_landed(pages: DataFrame, target: Table) -> dict[str, int]:
+def append_landed(pages: DataFrame, target: Table, label: str = "") -> dict[str, int]:
     """Append every record of the pages, and set aside what is none. Returns the counts.
 
     The pages are parsed once, and nothing that the table holds is read or written again.
@@ -58,11 +59,26 @@ def append_landed(pages: DataFrame, target: Table) -> dict[str, int]:
     }
     rows = with_content(unwrap_envelope(pages, keep_text=True)).withColumns(described)
     rows = _by_month(rows.select(PART, *ORIGIN, *_FIELDS, "reason", "content"), PART)
-    with target.appending() as draft:
-        draft.write_split(rows, {ROWS: DATED_NOTICES.names, REJECTS: schemas.REJECTS.names}, [MONTH])
+    parts = {ROWS: DATED_NOTICES.names, REJECTS: schemas.REJECTS.names}
+    with target.appending(label) as draft:
+        draft.write_split(rows, parts, [MONTH])
     return draft.counts
 
 
+def gather_months(table: Table, max_appends: int = 8) -> dict[str, int]:
+    """Rewrite the months that lie in more than ``max_appends`` pieces, and leave all others.
+
+    Frequent appends scatter the latest months over many small files. Returns the counts.
+    """
+    table = table.pinned()
+    scattered = [f"{MONTH}={month}" for month, n in _pieces(table).items() if n > max_appends]
+    if not scattered:
+        return {"months": 0, ROWS: 0}
+    with table.rewriting(scattered) as draft:
+        draft.write(_by_month(table.read(partitions=scattered)), partition_by=[MONTH])
+    return {"months": len(scattered)} | draft.counts
+
+
 def find_matches(table: Table, search: NoticeSearch) -> DataFrame:
     """All notices that match a search, in no order."""
     table = table.pinned()
@@ -117,12 +133,18 @@ def _by_month(rows: DataFrame, *parts: str) -> DataFrame:
     return gathered.sortWithinPartitions(*parts, MONTH, MODALITY, PUBLISHED)
 
 
-def _months(table: Table, search: NoticeSearch) -> list[str]:
-    """The months of a search that hold any notice, in order."""
-    held = {name.removeprefix(f"{MONTH}=") for _, names in table.live_rows() for name in names}
+def _pieces(table: Table) -> Counter[str]:
+    """For each month, how many versions have rows of it."""
+    held = Counter(n.removeprefix(f"{MONTH}=") for _, names in table.live_rows() for n in names)
     if "" in held or table.reads_initial():
         raise ValueError(f"{table.path} is not laid out by publication month")
-    return sorted(m for m in held if iso_day(search.start)[:7] <= m <= iso_day(search.end)[:7])
+    return held
+
+
+def _months(table: Table, search: NoticeSearch) -> list[str]:
+    """The months of a search that hold any notice, in order."""
+    first, last = iso_day(search.start)[:7], iso_day(search.end)[:7]
+    return sorted(month for month in _pieces(table) if first <= month <= last)
 
 
 def _matches_in(table: Table, search: NoticeSearch, months: Sequence[str]) -> DataFrame:

@@ -55,11 +55,11 @@ def apply_events(
     min_increments: int = 1,
     watched: Sequence[str] = WATCHED,
 ) -> list[dict[str, int]]:
-    """Apply the pages and requests that the collection has not seen. Returns each increment's counts.
+    """Apply the pages and requests that are new to the collection. Returns each increment's counts.
 
-    Every record of a page is inserted. A request reaches the earliest copy of its key that exists at
-    its time. An increment has about ``per_increment`` pages and requests, and never parts those of
-    one time. An event that arrives after later ones were applied runs first in the next run.
+    Every record of a page is inserted. A request reaches the earliest copy of its key that exists
+    at its time. An increment has about ``per_increment`` pages and requests, and never parts those
+    of one time. An event that arrives after later ones were applied runs first in the next run.
 
     The journal gets the ``watched`` typed fields before and after each change. A restart goes on
     after the last finished increment, and a run that overlaps another raises ``WriteConflict``.

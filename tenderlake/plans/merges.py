@@ -1,8 +1,8 @@
 """Merge landed pages into stored notices by business key, so that reprocessing adds no duplicates.
 
 Per key, the last landed record wins and replaces what is stored, whole. The landed keys are sent to
-their buckets, so no stored row is shuffled or written again: a merge appends its winners and retires
-the rows that they replace. What it did to each is committed beside them, as ``actions``.
+their buckets, so no stored row is shuffled or written again: a merge appends its winners and
+retires the rows that they replace. What it did to each is committed beside them, as ``actions``.
 """
 
 from __future__ import annotations
@@ -58,12 +58,6 @@ def write_merge(
     return totals | counts
 
 
-def _exchange(store: KeyedTable, draft: Draft, replaced: DataFrame, winners: DataFrame) -> int:
-    store.retire(draft, replaced)
-    store.add(draft, winners)
-    return draft.marks[ROWS]
-
-
 def with_actions(table: Table) -> DataFrame:
     """The rows of a table that was just merged into, with the ``action`` taken on each."""
     table = table.pinned()
@@ -133,7 +127,7 @@ def merge_raw(collection: Table, pages: DataFrame) -> dict[str, int]:
         inserted.select(KEY, DOC_ID, F.lit("inserted"))
     )
     with store.table.appending(keep_empty=True) as draft:
-        write_rows = partial(_exchange, store, draft, replaced, updated.unionByName(inserted))
+        write_rows = partial(store.change, draft, replaced, updated.unionByName(inserted))
         return write_merge(draft, write_rows, actions, rejects, "inserted", "updated")
 
 
@@ -160,7 +154,7 @@ def merge_refined(table: Table, pages: DataFrame) -> dict[str, int]:
     written = winners.where(F.col("action") != "unchanged").select(*names)
     actions = winners.select("id", "action")
     with store.table.appending(keep_empty=True) as draft:
-        write_rows = partial(_exchange, store, draft, replaced, written)
+        write_rows = partial(store.change, draft, replaced, written)
         return write_merge(draft, write_rows, actions, rejects, "inserted", "updated", "unchanged")
 
 

@@ -143,7 +143,7 @@ def upsert_raw_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_collection_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete from a bucketed collection and merge into it, then fold both changes into its files."""
+    """Delete from a bucketed collection and merge into it, then fold both changes in."""
     collection = bucketed_collection(spark, data_dir)
     changes.apply_deletions(collection, _deletions(spark, data_dir))
     merges.merge_raw(collection, _pages(spark, data_dir))
@@ -153,7 +153,7 @@ def fold_collection_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the deletions of the first two weeks, then the whole log; each request's one outcome."""
+    """The outcomes after applying the deletions of two weeks, and then the whole log."""
     collection, log = bucketed_collection(spark, data_dir), _deletions(spark, data_dir)
     changes.apply_deletions(collection, log.where("requested_at < TIMESTAMP_NTZ '2026-02-15'"))
     changes.apply_deletions(collection, log)

@@ -162,7 +162,8 @@ events AS (
     UNION ALL SELECT requested_at, 1, request_id, 0, NULL, notice_key,
         CASE WHEN json_type(patch, '$.situacaoCompraNome') IN ('VARCHAR', 'NULL')
             THEN [{text_at("patch", ".situacaoCompraNome")}] END,
-        CASE WHEN json_type(patch, '$.valorTotalEstimado') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
+        CASE WHEN json_type(patch, '$.valorTotalEstimado')
+                IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
             THEN [{number_at("patch", ".valorTotalEstimado")}] END
     FROM patches WHERE patch IS NOT NULL AND notice_key IS NOT NULL
     UNION ALL SELECT DISTINCT requested_at, 2, request_id, 0, NULL, notice_key, NULL, NULL

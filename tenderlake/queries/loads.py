@@ -83,7 +83,7 @@ def find_uploaded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads.store_uploads(read_spread(spark, data_dir, "upload_payloads"), store)
     found = uploads.find_uploaded(store, "compras", "avisos_bruto", {schemas.STATE: "PE"})
     shown = {KEY: schemas.TEXT, schemas.VALUE: schemas.DOUBLE}
-    fields = (J.nested_field(schemas.MEMBERS, name, kind).alias(name) for name, kind in shown.items())
+    fields = (J.nested_field(schemas.MEMBERS, n, kind).alias(n) for n, kind in shown.items())
     return found.select("upload_id", "pos", *fields)
 
 

@@ -85,14 +85,15 @@ def serve_date_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_one_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The notices of March 2025 with modality 6, from that month's files and the malformed dates."""
+    """The notices of March 2025 with modality 6, without a look at any other month's files."""
     search = NoticeSearch("20250301", "20250331", modality=6)
     return date_search.find_matches(_dated_notices(spark, data_dir), search).select(*_SERVED)
 
 
 def continue_date_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Jump to the middle page of two years of modality 6, and deliver the page after its last row."""
-    table, search = _dated_notices(spark, data_dir), NoticeSearch("20240101", "20251231", modality=6)
+    """Jump to the middle page of two years of modality 6, and deliver the page after it."""
+    table = _dated_notices(spark, data_dir)
+    search = NoticeSearch("20240101", "20251231", modality=6)
     middle = date_search.find_matches(table, search).count() // 100 + 1
     last = date_search.search_page(table, search, middle, size=50).orderBy(F.desc("row_no")).first()
     return date_search.next_page(table, search, last, size=50).select("row_no", *_SERVED)

@@ -27,8 +27,9 @@ def bucket_of_file() -> Column:
     return F.substring_index(name, "_", -1).cast("int")
 
 
-def is_among(number: Column, numbers: Collection[int]) -> Column:
-    return number.isin(sorted(numbers))
+def is_among(numbers: Collection[int]) -> Column:
+    """Whether ``BUCKET`` is one of the numbers. As SQL, even thousands of them take one call."""
+    return F.expr(f"{BUCKET} IN ({', '.join(map(str, sorted(numbers)))})" if numbers else "false")
 
 
 @contextmanager
@@ -92,7 +93,7 @@ class Share:
         """Without the files of the other buckets."""
         if self.buckets is None or len(numbers) == self.buckets.count:
             return self
-        return replace(self, rows=self.rows.where(is_among(F.col(BUCKET), numbers)))
+        return replace(self, rows=self.rows.where(is_among(numbers)))
 
     def join(self, other: Lookup, how: str, where: Column | None = None) -> Share:
         """As ``Lookup.join``, for a table that is keyed like the buckets."""
@@ -100,6 +101,6 @@ class Share:
             hashed = other.table.hint("shuffle_hash")
             return replace(self, rows=join_on(self.rows, hashed, other.keys, how, where))
         if self.crowded and not other.is_small:
-            is_here = is_among(self.buckets.of_key(), self.crowded)
-            other = Lookup(other.table.where(is_here), other.keys)
+            placed = other.table.withColumn(BUCKET, self.buckets.of_key())
+            other = Lookup(placed.where(is_among(self.crowded)).drop(BUCKET), other.keys)
         return replace(self, rows=other.join(self.rows, how, where=where))

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tenderlake.operators.joins import Lookup, size_of
 from tenderlake.operators.ordering import top_per_group
-from tenderlake.session import checkpoint, checkpoint_measured, limit
+from tenderlake.session import checkpoint, checkpoint_measured, limit, together
 from tenderlake.sources.buckets import BUCKET, Buckets, Share, bucket_of_file
 from tenderlake.sources.table import RETIRED, ROWS, Draft, Table, WriteConflict
 
@@ -111,48 +111,54 @@ class KeyedTable:
         return checkpoint(_union(map(first_copies, self._joined(keys, "inner"))))
 
     def summaries(self, keys: DataFrame, first: Column) -> DataFrame:
-        """For each stored one of the distinct ``keys``, the least value of ``first`` as that column.
+        """A row for each of the distinct ``keys`` that is stored, with the least ``first``.
 
-        The other columns are what ``retire`` needs in order to retire all copies.
+        Given to ``change``, such a row retires all copies of its key.
         """
-        last = [F.max(self.order).alias(self.order)] if self.order else []
-        per_share = [
-            share.rows.groupBy(self.key).agg(F.min(first).alias("first"), F.count("*").alias("n"), *last)
-            for share in self._joined(self.keyed(keys.toDF(self.key)), "left_semi")
-        ]
-        found = checkpoint(_union(per_share))
-        if len(per_share) == 1:
-            return found
-        return found.groupBy(self.key).agg(F.min("first").alias("first"), F.sum("n").alias("n"), *last)
+
+        def summed(rows: DataFrame, least: Column, n: Column) -> DataFrame:
+            last = [F.max(self.order).alias(self.order)] if self.order else []
+            return rows.groupBy(self.key).agg(F.min(least).alias("first"), n.alias("n"), *last)
+
+        shares = self._joined(self.keyed(keys.toDF(self.key)), "left_semi")
+        found = checkpoint(_union(summed(share.rows, first, F.count("*")) for share in shares))
+        return found if len(shares) == 1 else summed(found, F.col("first"), F.sum("n"))
 
     def join(self, changes: Lookup, where: Column | None = None) -> DataFrame:
-        """The rows that match a ``keyed`` table, with its columns, for ``add`` to take as edited."""
+        """The rows that match a ``keyed`` table, with its columns, to be edited for ``change``."""
         return self._in_buckets(self._joined(changes, "inner", where), self.buckets)
 
-    def add(self, draft: Draft, new: DataFrame | None, edited: DataFrame | None = None) -> None:
-        """Write the rows of an appending draft. Only the ``new`` ones are shuffled to a bucket."""
-        buckets = self.buckets
-        if new is not None and not self.table.reads_initial() and not self.table.live_rows():
-            buckets = self._buckets_for(n_first := new.count())
-            self._marks_of(draft).update({_SETTLED: n_first, _CHANGED: -n_first})
+    def change(
+        self,
+        draft: Draft,
+        retired: DataFrame | None = None,
+        new: DataFrame | None = None,
+        edited: DataFrame | None = None,
+    ) -> int:
+        """Fill an appending draft, and return the number of rows that the table then has.
+
+        ``retired`` has a key, the ``order`` up to which its stored copies go, and their number
+        ``n``; only that is written. ``new`` rows are shuffled to their buckets, while the
+        ``edited`` ones from ``join`` are written where they were read.
+        """
+        marks, buckets = dict(self._marks_of(draft)), self.buckets
+        is_first = new is not None and not self.table.reads_initial() and not self.table.live_rows()
+        if is_first:
+            buckets = self._buckets_for(new.count())
         dealt = buckets.deal(new) if buckets and new is not None else new
-        marks = dict(self._marks_of(draft))
-        n = self._write(draft, _union(rows for rows in (dealt, edited) if rows is not None), buckets)
-        draft.marks |= {ROWS: marks[ROWS] + n, _CHANGED: marks[_CHANGED] + n}
+        added = [rows for rows in (dealt, edited) if rows is not None]
+        n_retired, n_added = together(
+            self.table.spark,
+            lambda: 0 if retired is None else self._retire(draft, retired),
+            lambda: self._write(draft, _union(added), buckets, marks) if added else 0,
+        )
+        grown = _SETTLED if is_first else _CHANGED
+        draft.marks[grown] = marks[grown] + n_added + n_retired
+        draft.marks[ROWS] = marks[ROWS] + n_added - n_retired
+        return draft.marks[ROWS]
 
-    def retire(self, draft: Draft, copies: DataFrame) -> None:
-        """Take stored rows out with an appending draft, by writing one short row for each key.
-
-        ``copies`` has the key, the ``order`` up to which its copies go, and their number ``n``.
-        """
-        listed, taken = [self.key, *filter(None, [self.order])], Observation()
-        size = size_of(copies.select(*listed)).alias("bytes")
-        counted = copies.observe(taken, F.zeroifnull(F.sum("n")).alias("n"), size)
-        marks = self._marks_of(draft)
-        draft.write(counted.select(*listed), RETIRED)
-        draft.parts[RETIRED]["bytes"] = taken.get["bytes"]
-        marks[ROWS] -= taken.get["n"]
-        marks[_CHANGED] += taken.get["n"]
+    def add(self, draft: Draft, rows: DataFrame) -> None:
+        self.change(draft, new=rows)
 
     def counts(self, draft: Draft) -> dict[str, int]:
         """The rows of each report of a change, and those of the whole table after it."""
@@ -207,10 +213,8 @@ class KeyedTable:
 
     def _in_buckets(self, shares: list[Share], buckets: Buckets | None) -> DataFrame:
         """The rows of all shares; only those that do not lie in these buckets yet are dealt."""
-        return _union(
-            (share.rows if buckets in (None, share.buckets) else buckets.deal(share.rows)).drop(BUCKET)
-            for share in shares
-        )
+        parts = (s.rows if buckets in (None, s.buckets) else buckets.deal(s.rows) for s in shares)
+        return _union(rows.drop(BUCKET) for rows in parts)
 
     def _buckets_for(self, n_rows: int, at_least: int = 1) -> Buckets:
         return Buckets(self.key, max(at_least, math.ceil(n_rows / self._rows_per_bucket)))
@@ -223,15 +227,23 @@ class KeyedTable:
         return draft.marks
 
     def _settle(self, draft: Draft, rows: DataFrame, buckets: Buckets) -> None:
-        n = self._write(draft, rows, buckets)
+        n = self._write(draft, rows, buckets, dict(self._marks_of(draft)))
         draft.marks |= {ROWS: n, _SETTLED: n, _CHANGED: 0}
 
-    def _write(self, draft: Draft, rows: DataFrame, buckets: Buckets | None) -> int:
-        marks, rows, written = self._marks_of(draft), self.derive(rows), Observation()
+    def _retire(self, draft: Draft, copies: DataFrame) -> int:
+        listed, taken = [self.key, self.order] if self.order else [self.key], Observation()
+        size = size_of(copies.select(*listed)).alias("bytes")
+        counted = copies.observe(taken, F.zeroifnull(F.sum("n")).alias("n"), size)
+        draft.write(counted.select(*listed), RETIRED)
+        draft.parts[RETIRED]["bytes"] = taken.get["bytes"]
+        return taken.get["n"]
+
+    def _write(self, draft: Draft, rows: DataFrame, buckets: Buckets | None, marks: dict) -> int:
+        rows, written = self.derive(rows), Observation()
         if self.counters:
             rows = rows.observe(written, *[F.max(name).alias(name) for name in self.counters])
         draft.write(rows, buckets=buckets)
-        marks |= {name: max(marks[name], written.get[name] or 0) for name in self.counters}
+        draft.marks.update({n: max(marks[n], written.get[n] or 0) for n in self.counters})
         if buckets and draft.counts[ROWS] > 2 * self._rows_per_bucket:
             draft.parts[ROWS]["crowded"] = self._crowded(draft, buckets)
         return draft.counts[ROWS]

@@ -59,7 +59,8 @@ class OutcomeLog:
         if logged is None:
             return requests
         suspect = F.when(own_id <= logged["highest"], own_id)
-        is_past = F.coalesce(own_id.isNotNull() & (microseconds(self.time) <= logged["newest"]), F.lit(False))
+        is_in_time = F.coalesce(microseconds(self.time) <= logged["newest"], F.lit(False))
+        is_past = own_id.isNotNull() & is_in_time
         [given] = (
             requests.select(self.id, self.time)
             .distinct()
@@ -88,7 +89,8 @@ class OutcomeLog:
         spans = self._spans(table, first)
         holders = [v for v, span in spans if span["first"] <= last and span["last"] >= first]
         if holders:
-            return table.read_log(self.part, versions=holders).where(F.col(self.id).between(first, last))
+            outcomes = table.read_log(self.part, versions=holders)
+            return outcomes.where(F.col(self.id).between(first, last))
         if self.part not in table.marks():
             raise FileNotFoundError(f"no {self.part} have been written to {table.path}")
         return table.version(table.marks()[self.part]["version"]).empty(self.part)

@@ -94,7 +94,8 @@ def _connect(spark: SparkSession, url: str, table: str, properties: dict[str, st
     """A JDBC connection, opened with the drivers and credentials that Spark's own ones use."""
     settings = spark._jvm.PythonUtils.toScalaMap(properties)
     jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
-    return _dialect(spark, url).createConnectionFactory(jdbc.JDBCOptions(url, table, settings)).apply(-1)
+    options = jdbc.JDBCOptions(url, table, settings)
+    return _dialect(spark, url).createConnectionFactory(options).apply(-1)
 
 
 def _move_rows(connection: JavaObject, staging: str, table: str, columns: str, n: int) -> None:
@@ -102,7 +103,7 @@ def _move_rows(connection: JavaObject, staging: str, table: str, columns: str, n
         counted = statement.executeQuery(f"SELECT COUNT(*) FROM {staging}")
         counted.next()
         # A task that was lost just after its commit has staged its rows twice, under equal numbers.
-        staged = staging if counted.getLong(1) == n else f"(SELECT DISTINCT * FROM {staging}) staged"
+        staged = staging if counted.getLong(1) == n else f"(SELECT DISTINCT * FROM {staging}) once"
         moved = statement.executeLargeUpdate(
             f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staged}"
         )
@@ -112,7 +113,7 @@ def _move_rows(connection: JavaObject, staging: str, table: str, columns: str, n
 
 
 def _drop_staging(connection: JavaObject, staging: str) -> None:
-    """Undo what is not committed, and drop the table. Failing to must not pass for a failed load."""
+    """Undo what is not committed, and drop the table. Failing here is no failure of the load."""
     try:
         connection.rollback()
         with closing(connection.createStatement()) as statement:

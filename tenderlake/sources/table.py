@@ -402,8 +402,6 @@ class Table:
         storage.rename(self.spark, own, marker)
         if self.version(draft.number).name != draft.name:
             raise WriteConflict(self.path)
-        if self._pin is not None:
-            self._pin = draft.number
         log.info("wrote %s: %s", draft.path, draft.counts)
 
     def _marker(self, number: int) -> str:
@@ -460,8 +458,10 @@ class Table:
         crowded = {n for version, _ in folders for n in version.parts[part].get("crowded", [])}
         if not crowded:
             return [Share(rows, buckets)]
-        is_crowded = is_among(F.col(BUCKET), crowded)
-        in_splits = reader.parquet(*paths).select(*columns).where(is_crowded)
+        is_crowded = is_among(crowded)
+        # This always holds, but beside a filter on one key it becomes a filter on the file's name.
+        is_in_place = F.col(BUCKET) == buckets.of_key()
+        in_splits = reader.parquet(*paths).select(*columns).where(is_crowded & is_in_place)
         return [Share(rows.where(~is_crowded), buckets), Share(in_splits, buckets, crowded)]
 
     @contextmanager
@@ -490,5 +490,7 @@ class Table:
         yield draft
         if keep_empty or label or any(draft.counts.values()):
             self.publish(draft)
+            if self._pin is not None:
+                self._pin = number
         else:
             storage.remove_folder(self.spark, draft.path)

@@ -20,6 +20,7 @@ from tenderlake.operators.payloads import (
 )
 from tenderlake.operators.refine import refine_notices
 from tenderlake.plans.collection import ARRIVAL, by_key
+from tenderlake.plans.date_search import append_landed, gather_months
 from tenderlake.plans.loads import load_refined
 from tenderlake.plans.merges import landed_notices
 from tenderlake.plans.uploads import store_uploads
@@ -37,6 +38,7 @@ FETCH_HEALTH = schemas.struct_of(
         ["n_attempts", "n_timeouts", "n_http_errors", "n_unreadable", "n_records"], schemas.LONG
     )
 )
+_MAX_APPENDS_PER_MONTH = 100
 _LATEST_NOTICES = schemas.struct_of(
     schemas.fields_of(schemas.REFINED)
     | {"fetched_at": schemas.TIME, "page_id": schemas.LONG, "pos": schemas.INT}
@@ -52,6 +54,16 @@ def start_refining(
     )
 
 
+def start_dating(pages: DataFrame, target: Table, progress: Progress) -> StreamingQuery:
+    """Append each page's notices to the table by publication month, which stays in few files."""
+
+    def append(batch: DataFrame, label: str) -> None:
+        append_landed(batch, target, label)
+        gather_months(target, _MAX_APPENDS_PER_MONTH)
+
+    return start(pages, target, progress, append)
+
+
 def start_routing(uploads: DataFrame, store: Table, progress: Progress) -> StreamingQuery:
     """Append the records of each upload to the collection that it names."""
     return start(uploads, store, progress, lambda batch, label: store_uploads(batch, store, label))

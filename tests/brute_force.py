@@ -128,7 +128,7 @@ def comparable(documents: list[dict]) -> dict[int, dict]:
 def run_events(
     stored: list[dict], pages: list[dict], patches: list[dict], deletions: list[dict]
 ) -> tuple[list[dict], list[dict]]:
-    """Insert, update and delete one at a time. Gives each change, and the documents that are left."""
+    """Insert, update and delete one at a time. Gives each change, and the documents left."""
     copies: dict[str | None, list[dict]] = {}
     for document in sorted(copy.deepcopy(stored), key=lambda row: row["doc_id"]):
         copies.setdefault(document[KEY], []).append(document)

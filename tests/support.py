@@ -123,7 +123,8 @@ def plans_run_by(job: Callable[[], object]) -> list[str]:
     frames = type(SparkSession.active().range(0))
     with ExitStack() as stack:
         stack.enter_context(configured(SparkSession.active(), _WHOLE_PLANS))
-        for owner, names in ((frames, "checkpoint collect"), (DataFrameWriter, "parquet saveAsTable")):
+        actions = {frames: "checkpoint collect", DataFrameWriter: "parquet saveAsTable"}
+        for owner, names in actions.items():
             for name in names.split():
                 stack.enter_context(recording(owner, name))
         job()
@@ -150,7 +151,8 @@ def files_read(df: DataFrame) -> int:
     plan = plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
     leaves = plan.collectLeaves()
     scans = [leaves.apply(i) for i in range(leaves.size())]
-    splits = [p for s in scans if s.nodeName().startswith("Scan parquet") for p in s.inputRDD().partitions()]
+    scans = [scan for scan in scans if scan.nodeName().startswith("Scan parquet")]
+    splits = [split for scan in scans for split in scan.inputRDD().partitions()]
     return len({file.urlEncodedPath() for split in splits for file in split.files()})
 
 

@@ -52,13 +52,14 @@ def assert_in_place(job):
     assert even and [" ".join(steps) for steps in even if "Exchange" in steps] == []
     # The bucket of the hot key is read in splits, and each is reduced before anything is exchanged.
     for steps in scans:
-        below_exchange = " ".join(steps).rpartition("Exchange")
-        assert not below_exchange[1] or "Aggregate" in below_exchange[2] or "Limit" in below_exchange[2]
+        _, exchange, below = " ".join(steps).rpartition("Exchange")
+        assert not exchange or "Aggregate" in below or "Limit" in below
 
 
 def test_deletions_and_updates_in_every_bucket(spark, large):
     size = storage.size_in_bytes(spark, large.latest().path)
-    assert_in_place(lambda: changes.apply_deletions(large, frame(spark, "notice_deletions", DELETIONS)))
+    deletions = frame(spark, "notice_deletions", DELETIONS)
+    assert_in_place(lambda: changes.apply_deletions(large, deletions))
     assert large.latest().counts == {"retired": 101, "deletion_outcomes": 103}
     assert storage.size_in_bytes(spark, large.latest().path) < size / 20
 
@@ -103,7 +104,8 @@ def test_adopted_data_is_bucketed_only_when_a_change_is_too_large_to_broadcast(s
 def test_rows_appended_without_buckets_are_changed_too_and_not_retired_early(spark, large):
     changes.apply_deletions(large, frame(spark, "notice_deletions", [request(1, "k5")]))
     large.append(frame(spark, "stored_notices", [document(0, "k5"), document(900, "k5")]))
-    assert sorted(row.doc_id for row in collection.find(large, {KEY: "k5"}).collect()) == [0, 11, 900]
+    copies = collection.find(large, {KEY: "k5"}).collect()
+    assert sorted(row.doc_id for row in copies) == [0, 11, 900]
     log = frame(spark, "notice_deletions", [request(n, "k5") for n in (2, 3)])
     assert changes.apply_deletions(large, log)["rows"] == 599
     assert [row.doc_id for row in collection.find(large, {KEY: "k5"}).collect()] == [900]

@@ -63,7 +63,8 @@ def test_a_date_search_is_paged_by_number_and_by_cursor(spark, run, tmp_path):
     assert run("date-stored {stored_notices} {out}/dated") == {"rows": 1200}
     assert run("date-landed {notice_pages} {out}/dated")["rejects"] > 0
     first, second = (run(f"search {{out}}/dated {{out}}/page --size 7 --page {n}") for n in (1, 2))
-    assert run("search {out}/dated {out}/next --size 7 --after", json.dumps(first["last"])) == second
+    cursor = json.dumps(first["last"])
+    assert run("search {out}/dated {out}/next --size 7 --after", cursor) == second
     assert (second["rows"], second["last"]["row_no"]) == (7, 14)
 
 
@@ -71,6 +72,9 @@ def test_events_are_journalled_folded_and_read_since_a_version(run):
     events = "apply-events {notice_pages} {notice_patches} {notice_deletions} {out}/notices"
     [applied] = run(f"--retries 2 {events} --adopt {{stored_notices}}")
     assert run(events) == []
+    asked = run("outcomes {out}/notices deletions -999999 999999999 {out}/outcomes")
+    assert asked == {"rows": applied["deletion_outcomes"]}
     assert run("fold {out}/notices --buckets 3") == {"rows": applied["rows"]}
-    assert run("read-journal {out}/notices {out}/feed") == {"rows": applied["journal"], "version": 3}
+    feed = run("read-journal {out}/notices {out}/feed")
+    assert feed == {"rows": applied["journal"], "version": 3}
     assert run("read-journal {out}/notices {out}/feed --since 3")["rows"] == 0

@@ -154,7 +154,8 @@ LONG = "1234567890123456789012345678901234567890123"
 @pytest.mark.parametrize("job", [collection.insert_notices, merges.merge_raw])
 def test_numbers_that_no_type_holds_are_stored_and_patched_as_sent(spark, table, job):
     members = f'"n":{LONG},"far":1e400,"unidadeOrgao":{{"n":0.{LONG}}}'
-    job(table, frame(spark, "notice_pages", [page(1, [], payload=f'{{"data":[{{"{KEY}":"a",{members}}}]}}')]))
+    payload = f'{{"data":[{{"{KEY}":"a",{members}}}]}}'
+    job(table, frame(spark, "notice_pages", [page(1, [], payload=payload)]))
     assert table.read().first().extra_json == f"{{{members}}}"
     patch = request(1, "a", f'{{"x":1, "lote.n": -{LONG}, "x":[1E-400]}}')
     changes.apply_updates(table, frame(spark, "notice_patches", [patch]))

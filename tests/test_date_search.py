@@ -1,4 +1,4 @@
-"""The table by publication month, and pages by number and by cursor. The dirty dates are made up."""
+"""The table by publication month, and pages by number and cursor. The dirty dates are made up."""
 
 import re
 from unittest import mock
@@ -17,7 +17,8 @@ DIRTY = [
     None, "", "2025", "2025-0", "2025-03", "2025-02-30", "2025-1", "2025-13-01", "2025-00-10",
     "20/03/2025", " 2025-03-05", "2025-03-31T23:59:59-03:00", "2025-03x", "2025-0a", "2025/03/01",
 ]
-DATES = DIRTY + [f"{2024 + n // 12}-{n % 12 + 1:02d}-{day}T08:00:00" for n in range(26) for day in (10, 20)]
+MONTHS = [f"{2024 + n // 12}-{n % 12 + 1:02d}" for n in range(26)]
+DATES = DIRTY + [f"{month}-{day}T08:00:00" for month in MONTHS for day in (10, 20)]
 YEAR = NoticeSearch("20250101", "20251231", modality=6)
 
 
@@ -42,7 +43,8 @@ def in_order(df):
 
 def test_every_notice_is_kept_and_an_append_rewrites_none(dated):
     n_stored, n_landed = 2 * len(DATES), len(range(0, 2 * len(DATES), 3)) + 1
-    assert [v.counts for v in dated.versions()] == [{"rows": n_stored}, {"rows": n_landed, "rejects": 2}]
+    written = [version.counts for version in dated.versions()]
+    assert written == [{"rows": n_stored}, {"rows": n_landed, "rejects": 2}]
     assert dated.read().count() == n_stored + n_landed
     assert dated.read().where(F.col("extra_json") == '{"x": 1}').count() == 1
     assert sorted((r.source, r.source_id, r.reason) for r in dated.rejects().collect()) == [
@@ -53,12 +55,18 @@ def test_every_notice_is_kept_and_an_append_rewrites_none(dated):
 def test_a_search_of_one_month_reads_no_other(dated):
     found = date_search.find_matches(dated, NoticeSearch("20250301", "20250331", modality=6))
     assert months_of(found) == ["2025-03", "malformed"]
-    assert re.search(r"PartitionFilters: \[published_month\S* IN \(2025-03,malformed\)", plan_of(found))
+    pruning = r"PartitionFilters: \[published_month\S* IN \(2025-03,malformed\)"
+    assert re.search(pruning, plan_of(found))
 
 
 @pytest.mark.parametrize(
     "start, end",
-    [("20250101", "20251231"), ("20250215", "20250301"), ("20241231", "20260101"), ("19990101", "19990101")],
+    [
+        ("20250101", "20251231"),
+        ("20250215", "20250301"),
+        ("20241231", "20260101"),
+        ("19990101", "19990101"),
+    ],
 )
 def test_the_layout_changes_no_result(dated, start, end):
     search = NoticeSearch(start, end, modality=6)
@@ -77,7 +85,8 @@ def test_each_page_after_a_row_equals_the_numbered_page(dated):
 
 
 def test_a_late_page_is_a_pushed_filter_and_a_top_k_of_its_month(dated):
-    last = next(r for r in in_order(date_search.number_matches(dated, YEAR)) if r[PUBLISHED] > "2025-11")
+    everything = in_order(date_search.number_matches(dated, YEAR))
+    last = next(row for row in everything if row[PUBLISHED] > "2025-11")
     following = date_search.next_page(dated, YEAR, last, size=2)
     plan = plan_of(following)
     assert months_of(following) == ["2025-11", "malformed"]
@@ -85,6 +94,17 @@ def test_a_late_page_is_a_pushed_filter_and_a_top_k_of_its_month(dated):
     assert re.search(rf"PushedFilters: .*GreaterThan\({PUBLISHED},{last[PUBLISHED]}\)", plan)
 
 
+def test_only_scattered_months_are_gathered(spark, table):
+    for n, days in enumerate([["2025-01-05", "2025-02-05"], ["2025-02-06"], ["2025-02-07"]]):
+        rows = [document(n, "a", **{PUBLISHED: day, MODALITY: 6}) for day in days]
+        date_search.append_stored(frame(spark, "stored_notices", rows), table)
+    before, files = in_order(date_search.number_matches(table, YEAR)), table.read().inputFiles()
+    assert date_search.gather_months(table, max_appends=2) == {"months": 1, "rows": 3}
+    assert date_search.gather_months(table, max_appends=1) == {"months": 0, "rows": 0}
+    assert [path in files for path in sorted(table.read().inputFiles())] == [True, False]
+    assert in_order(date_search.search_page(table, YEAR)) == [row[:-1] for row in before]
+
+
 def test_a_table_of_another_layout_is_refused(spark, table):
     table.append(frame(spark, "stored_notices", [document(1, "a")]))
     with pytest.raises(ValueError, match="publication month"):
@@ -113,5 +133,7 @@ def test_a_deep_page_is_found_without_sorting_the_rows(many, number):
 def test_seeking_takes_more_rounds_with_small_samples_and_ends_among_ties(many):
     rows, _ = many
     with mock.patch.multiple(paging, _NEAR=20, _SAMPLE_ROWS=100):
-        assert [row.id for row in in_order(paging.select_page(rows, ["id"], 20_001, 2))] == [40_000, 40_001]
-        assert [row.group for row in paging.select_page(rows, ["group"], 10_000, 2).collect()] == [1, 1]
+        found = in_order(paging.select_page(rows, ["id"], 20_001, 2))
+        assert [row.id for row in found] == [40_000, 40_001]
+        tied = in_order(paging.select_page(rows, ["group"], 10_000, 2))
+        assert [row.group for row in tied] == [1, 1]

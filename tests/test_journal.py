@@ -55,8 +55,12 @@ def test_a_restart_goes_on_after_the_last_finished_increment(spark, table):
     collection.by_key(table, create=True).replace(frame(spark, "stored_notices", stored))
     rows = [
         [page(1, [{KEY: "a", STATUS: "landed"}, 7, {}], minute=3), page(2, [], 3, payload="{")],
-        [request(2, "a", {STATUS: "lost"}, 2), request(1, "a", {STATUS: "new"}, 3), request(3, "a", "[]", 9)],
-        [request(n, "a", minute=minute) for n, minute in [(7, 1), (6, 1), (5, 9), (4, 9), (3, 9), (2, 9), (1, 9)]],
+        [
+            request(2, "a", {STATUS: "lost"}, minute=2),
+            request(1, "a", {STATUS: "new"}, minute=3),
+            request(3, "a", "[]", minute=9),
+        ],
+        [request(n, "a", minute=1 if n > 5 else 9) for n in range(7, 0, -1)],
     ]
     events = [frame(spark, name, given) for name, given in zip(INPUTS, rows)]
     publish = Table.publish
@@ -68,15 +72,17 @@ def test_a_restart_goes_on_after_the_last_finished_increment(spark, table):
 
     with mock.patch.object(Table, "publish", fail_the_second), pytest.raises(OSError):
         journal.apply_events(table, *events, per_increment=6)
-    assert [(r.doc_id, r[STATUS]) for r in collection.find(table, {KEY: "a"}).collect()] == [(50, "new")]
+    [left] = collection.find(table, {KEY: "a"}).collect()
+    assert (left.doc_id, left[STATUS]) == (50, "new")
     assert (table.latest().counts["rows"], table.latest().counts["retired"]) == (2, 1)
-    assert table.read().where("doc_id >= 50").select("batch_id", "ingested_at").distinct().count() == 1
+    loads = table.read().where("doc_id >= 50").select("batch_id", "ingested_at")
+    assert loads.distinct().count() == 1
 
     with mock.patch.object(OutcomeLog, "read", side_effect=AssertionError):
         [counts] = journal.apply_events(table, *events)
         assert journal.apply_events(table, *events) == []
         assert changes.apply_deletions(table, events[2]) == {}
-    assert (counts["removed"], counts["not_removed"], counts["invalid"], counts["rows"]) == (1, 4, 1, 49)
+    assert [counts[name] for name in ("removed", "not_removed", "invalid", "rows")] == [1, 4, 1, 49]
     listed = journal.read_journal(table).select(
         "increment", "action", "source_id", "doc_id", f"before.{STATUS}", f"after.{STATUS}"
     )

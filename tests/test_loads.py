@@ -6,7 +6,6 @@ import shutil
 from unittest import mock
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tenderlake import schemas
@@ -362,4 +361,4 @@ def test_a_record_beyond_a_limit_of_the_parser_loads_like_its_neighbours(spark,
 def test_a_broken_element_is_refused_however_large_it_is(spark):
     large = F.concat(F.lit('{"data":[{},{"objetoCompra":"'), F.repeat(F.lit("x"), 9 << 20))
     pages = spark.range(1).select("id", F.concat(large, F.lit('",broken}]}')).alias("payload"))
-    assert [row.reason for row in loads.page_notices(pages).select("reason").collect()] == ["bad_json"]
+    assert loads.page_notices(pages).select("reason").collect() == [("bad_json",)]

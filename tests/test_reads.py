@@ -1,6 +1,7 @@
 """Filters, limits and pages, and their plans. The broken JSON is made up for the tests."""
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -203,11 +204,12 @@ def test_dashboards_read_only_the_leaves_that_they_use(spark, sample_dir):
 def test_a_filtered_load_parses_each_page_once_without_shuffle_or_python(spark, sample_dir):
     rows = loads.page_notices(read_table(spark, sample_dir, "notice_pages"))
     plan = plan_of(rows.where(F.isnotnull("reason") | loads.DEFAULT_SEARCH.condition()))
-    # The pieces of an oversized page are parsed inside lambdas, behind a test of its size.
+    # Every further parse involves lambdas, and lies behind a failed first one and a test of size.
     parsed = [call.partition("end of text")[0] for call in plan.split("parseJson")[1:]]
     assert sum("lambda" not in text for text in parsed) == 1
     for line in plan.splitlines():
         if "parseJson" in line and "lambda" in line:
-            assert "> 8388608" in line.partition("lambda")[0]
+            guards = r"> 8388608|coalesce\(.*parseJson.*CASE WHEN .*>= 1000"
+            assert re.search(guards, line.partition("lambda")[0])
     assert "Exchange" not in plan
     assert "Python" not in plan

@@ -18,7 +18,7 @@ URL = "jdbc:made-up:db"
 
 
 class StandIn:
-    """Tables as lists of rows, with one transaction. ``deliver`` says what a write leaves behind."""
+    """Tables as lists of rows, with one transaction. ``deliver`` says what a write stages."""
 
     def __init__(self, **tables):
         self.tables, self.uncommitted = tables, None
@@ -26,7 +26,8 @@ class StandIn:
 
     def write(self, writer, url, table, mode, properties):
         assert mode == "append" or table not in self.tables
-        self.tables.setdefault(table, []).extend(self.deliver(list(map(tuple, writer._df.collect()))))
+        rows = list(map(tuple, writer._df.collect()))
+        self.tables.setdefault(table, []).extend(self.deliver(rows))
         self.check("write")
 
     def check(self, step):

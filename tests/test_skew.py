@@ -35,13 +35,16 @@ def skewed(spark):
 @pytest.mark.parametrize("slices", ["1", "4", "23"])
 def test_scanning_groups_equals_a_plain_window(spark, skewed, slices):
     window, value, weight = Window.partitionBy("key").orderBy("n"), F.col("value"), F.col("n") % 3
+    earlier, swing = window.rowsBetween(Window.unboundedPreceding, -1), F.hash("n") % 4
     expected = skewed.select(
         "*",
         F.sum(weight).over(window).alias("so_far"),
         F.sum(weight).over(Window.partitionBy("key")).alias("in_all"),
         F.lag(value).over(window).alias("before"),
         F.lead(value).over(window).alias("after"),
-    )
+        F.last(value, ignorenulls=True).over(earlier).alias("last_set"),
+        F.sum(swing).over(window).alias("highest"),
+    ).withColumn("highest", F.greatest(F.max("highest").over(earlier), F.lit(0)))
     with configured(spark, {"spark.sql.shuffle.partitions": slices}):
         scanned = scan_groups(
             skewed,
@@ -51,6 +54,8 @@ def test_scanning_groups_equals_a_plain_window(spark, skewed, slices):
             total={"in_all": weight},
             previous={"before": value},
             following={"after": value},
+            latest={"last_set": value},
+            peak={"highest": swing},
         )
         assert_same_rows(rows_of(scanned), rows_of(expected))
 

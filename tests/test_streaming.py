@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tenderlake import schemas
-from tenderlake.plans import loads, merges, uploads
+from tenderlake.plans import date_search, loads, merges, uploads
 from tenderlake.plans.collection import by_key
 from tenderlake.schemas import KEY, STATUS
 from tenderlake.sources.landed import read_table
@@ -88,6 +88,14 @@ def test_upserting_equals_one_merge(spark, awkward_dir, run, table, at_once):
     assert_same_rows(rows_of(table.rejects()), rows_of(at_once.rejects()))
 
 
+def test_streamed_pages_can_be_searched_by_date_like_loaded_ones(spark, awkward_dir, run, table):
+    run(pages.start_dating, ["notice_pages"])
+    at_once = Table.scratch(spark, "dated")
+    date_search.append_landed(read_table(spark, awkward_dir, "notice_pages"), at_once)
+    assert_same_rows(rows_of(table.read()), rows_of(at_once.read()))
+    assert date_search.find_matches(table, loads.DEFAULT_SEARCH).count() > 0
+
+
 def test_each_new_key_is_announced_once(spark, crowded, awkward_dir, run, table):
     stored = Table.scratch(spark, "collection")
     by_key(stored, create=True).replace(read_table(spark, awkward_dir, "stored_notices"))

@@ -146,7 +146,8 @@ def test_a_failed_run_changes_nothing_and_a_restart_applies_each_request_once(sp
 def test_a_search_reads_the_stored_variant_and_sees_updates(spark, table):
     sent = [{KEY: key, "pos": 7, "lote": {"numero": 3}} for key in "abc"]
     upload = {"upload_id": 1, "received_at": at(0), "db_name": "d", "collection_name": "c"}
-    uploads.store_uploads(frame(spark, "upload_payloads", [upload | {"payload": json.dumps(sent)}]), table)
+    upload["payload"] = json.dumps(sent)
+    uploads.store_uploads(frame(spark, "upload_payloads", [upload]), table)
     assert upload_changes.update_document(table, "d", "c", "a", {"lote.numero": "3"})
 
     def found(wanted, limit=0):
