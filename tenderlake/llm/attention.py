@@ -23,9 +23,10 @@ WIDTH = 16
 _HIDDEN = 32
 _SCORE_LIMIT = 30
 # Few enough that all intermediate arrays stay in the processor's cache.
-_WINDOWS_PER_CALL = _BLOCKS_PER_CALL = 512
+_WINDOWS_PER_CALL, _STATES_PER_CALL = 240, 4096
 _WINDOWS_PER_ROUND = 1 << 15
-_BLOCK = 16
+# States per block. A training step has fewer of each target, and would mostly pad large blocks.
+_SCORING_BLOCK, _TRAINING_BLOCK = 32, 16
 # How far each query of a stride lies after each key of its window.
 _DISTANCE = STRIDE + np.arange(STRIDE)[:, None] - np.arange(2 * STRIDE)
 
@@ -128,7 +129,7 @@ class AttentionModel:
             part = windows.take(slice(first, first + _WINDOWS_PER_ROUND))
             states = _padded([self._states(inputs)["state"] for inputs in _calls(part.inputs)])
             losses = np.zeros(len(states), np.float32)
-            for turns in self._turns(states, part.targets.ravel()):
+            for turns in self._turns(states, part.targets.ravel(), _SCORING_BLOCK):
                 by_node = np.log(np.add(turns.odds, 1, out=turns.odds), out=turns.odds)
                 losses[turns.rows.ravel()] = _row_sums(by_node).ravel()
             result[first : first + len(part.targets)] = -losses[:-1].reshape(-1, STRIDE)
@@ -140,8 +141,8 @@ class AttentionModel:
         for first in range(0, len(order), per_step):
             step = windows.take(order[first : first + per_step])
             for name, (rows, slope) in self.gradients(step).items():
-                squares[name][rows] += slope**2
-                self.weights[name][rows] -= rate * slope / np.sqrt(squares[name][rows])
+                squares[name][rows] = summed = squares[name][rows] + slope**2
+                self.weights[name][rows] -= rate * slope / np.sqrt(summed)
 
     def gradients(self, windows: Windows) -> dict[str, tuple]:
         """For each weight: the rows that the windows touch, and the slope of their summed loss."""
@@ -157,9 +158,10 @@ class AttentionModel:
         """The slope of the loss at each state, and at the nodes on the targets' paths."""
         d_states = np.zeros_like(states)
         nodes, d_nodes, d_biases = [targets[:0]], [states[:0]], [states[:0, 0]]
-        for turns in self._turns(states, targets):
+        for turns in self._turns(states, targets, _TRAINING_BLOCK):
             d_logits = turns.odds / (turns.odds + 1)
-            d_states[turns.rows] = d_logits @ turns.vectors.transpose(0, 2, 1)
+            d_blocks = d_logits @ turns.vectors.transpose(0, 2, 1)
+            _as_items(d_states)[turns.rows.ravel()] = _as_items(d_blocks)
             d_logits *= turns.against
             is_real = (turns.rows < len(targets)).astype(states.dtype)
             nodes.append(turns.nodes.ravel())
@@ -177,9 +179,9 @@ class AttentionModel:
         d_hidden *= a["hidden"] > 0
         d_mixed = d_state + d_hidden @ w["up"].T
         d_attended = (d_mixed @ w["value"].T).reshape(-1, STRIDE, WIDTH)
-        shares = a["raw"] * (1 / a["total"])
+        shares = a["shares"]
         d_scores = d_attended @ a["keys"]
-        d_scores -= _row_sums(d_scores * shares)
+        d_scores -= _spread_sums(d_scores * shares)
         d_scores *= shares
         d_probe = (d_scores @ a["x"]).reshape(-1, WIDTH)
         d_product = a["own"].T @ d_probe
@@ -211,30 +213,34 @@ class AttentionModel:
         np.exp(np.clip(raw, -_SCORE_LIMIT, _SCORE_LIMIT, out=raw), out=raw)
         raw *= np.exp(w["distance"])[_DISTANCE] * (_DISTANCE >= 0)
         raw[inputs[:, 0] < 0, :, :STRIDE] = 0
-        total = _row_sums(raw)
-        attended = (raw @ x * (1 / total)).reshape(-1, WIDTH)
-        mixed = own + attended @ w["value"]
-        hidden = np.clip(mixed @ w["up"], 0, np.inf)
-        steps = {"x": x, "keys": keys, "own": own, "probe": probe, "raw": raw, "total": total}
-        later = {"attended": attended, "mixed": mixed, "hidden": hidden}
-        return steps | later | {"state": mixed + hidden @ w["down"]}
-
-    def _turns(self, states: np.ndarray, targets: np.ndarray) -> Iterator[_Turns]:
+        shares = np.divide(raw, _spread_sums(raw), out=raw)
+        attended = (shares @ x).reshape(-1, WIDTH)
+        mixed = attended @ w["value"]
+        mixed += own
+        hidden = mixed @ w["up"]
+        state = hidden.clip(0, np.inf, out=hidden) @ w["down"]
+        state += mixed
+        steps = {"x": x, "keys": keys, "own": own, "probe": probe, "shares": shares}
+        return steps | {"attended": attended, "mixed": mixed, "hidden": hidden, "state": state}
+
+    def _turns(self, states: np.ndarray, targets: np.ndarray, size: int) -> Iterator[_Turns]:
         """The odds of the wrong turn at every node on the targets' paths.
 
         States with equal targets share a path, so a block of them is one small matrix product.
         """
-        tokens, rows = _blocks_of(targets)
+        tokens, rows = _blocks_of(targets, size)
         depths = self.tree.depths[tokens]
         for depth in np.unique(depths):
             equally_deep = np.flatnonzero(depths == depth)
-            for blocks in np.array_split(equally_deep, -(-len(equally_deep) // _BLOCKS_PER_CALL)):
-                distinct, own = np.unique(tokens[blocks], return_inverse=True)
+            for first in range(0, len(equally_deep), _STATES_PER_CALL // size):
+                blocks = equally_deep[first : first + _STATES_PER_CALL // size]
+                distinct = tokens[blocks[run_starts(tokens[blocks])]]
+                own = distinct.searchsorted(tokens[blocks])
                 path = self.tree.offsets[distinct, None] + np.arange(depth)
                 nodes = self.tree.nodes[path]
                 against = -self.tree.turns[path][:, None].astype(states.dtype)
-                vectors = self.weights["node"][nodes].transpose(0, 2, 1) * against
-                vectors = np.ascontiguousarray(vectors)[own]
+                vectors = self.weights["node"].take(nodes, axis=0).transpose(0, 2, 1) * against
+                vectors = np.ascontiguousarray(vectors).take(own, axis=0)
                 taken = states.take(rows[blocks], axis=0)
                 odds = taken @ vectors
                 odds += (self.weights["node_bias"][nodes][:, None] * against)[own]
@@ -257,7 +263,18 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return (values.reshape(-1, width) @ np.ones(width, values.dtype)).reshape(*values.shape[:-1], 1)
 
 
-def _blocks_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _spread_sums(values: np.ndarray) -> np.ndarray:
+    """``_row_sums`` in the place of every value, which is faster than to broadcast them."""
+    width = values.shape[-1]
+    return (values.reshape(-1, width) @ np.ones((width, width), values.dtype)).reshape(values.shape)
+
+
+def _as_items(states: np.ndarray) -> np.ndarray:
+    """A view with one item for each state, so that indexing moves it in one piece."""
+    return states.view(f"V{WIDTH * states.itemsize}").ravel()
+
+
+def _blocks_of(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The places of equal keys in blocks, and each block's key, in order. The key -1 is left out.
 
     A key's last block is filled up with ``len(keys)``.
@@ -265,16 +282,17 @@ def _blocks_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     counts = np.bincount(keys + 1, minlength=1)
     order = np.argsort((keys + 1).astype(np.min_scalar_type(len(counts))), kind="stable")
     present = np.flatnonzero(counts[1:])
-    n_blocks = -(-counts[present + 1] // _BLOCK)
-    starts = offsets_of(n_blocks) * _BLOCK
+    n_blocks = -(-counts[present + 1] // size)
+    starts = offsets_of(n_blocks) * size
     places = np.full(starts[-1], len(keys))
     places[ranges(starts[:-1], counts[present + 1])] = order[counts[0] :]
-    return np.repeat(present, n_blocks), places.reshape(-1, _BLOCK)
+    return np.repeat(present, n_blocks), places.reshape(-1, size)
 
 
 def _sum_by(keys: np.ndarray, parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Each key but -1, and the sum of its rows, which come in ``parts``."""
-    keys, places = _blocks_of(keys)
+    keys, places = _blocks_of(keys, _TRAINING_BLOCK)
     rows, starts = _padded(parts), run_starts(keys)
-    by_block = np.ones(_BLOCK, rows.dtype) @ rows.take(places, axis=0)
+    ones = np.ones(_TRAINING_BLOCK, rows.dtype)
+    by_block = np.concatenate([ones @ rows.take(some, axis=0) for some in _calls(places)])
     return keys[starts], np.add.reduceat(by_block, starts, axis=0)

@@ -6,8 +6,11 @@ subword ids of each word with a space before it. It is built in three steps:
 1. The words of all training texts are counted. That is the baseline, and the subword counts that
    follow from it give the model its output tree and its starting point.
 2. A short warm-up on a fixed number of words brings the weights to a common region.
-3. Every partition goes on from there with one pass over every token of its texts, and the changes
-   are averaged.
+3. The texts are dealt to shards by a hash. Each shard goes on from there with one pass over every
+   token, and each weight takes the mean change of the shards that touched it. How the input is
+   partitioned therefore changes no score.
+
+Texts are spelled into ids once, into a table from which both training and scoring read.
 """
 
 from __future__ import annotations
@@ -16,16 +19,19 @@ import copy
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.llm.attention import AttentionModel, Weights, Windows, windows_of
 from tenderlake.llm.batches import (
     Words,
+    binary_array,
+    bytes_of,
     flat_lists,
     list_array,
     offsets_of,
@@ -40,13 +46,18 @@ from tenderlake.llm.batches import (
 )
 from tenderlake.llm.frequencies import most_frequent
 from tenderlake.llm.subwords import BytePairModel, spell_out, with_fallback
-from tenderlake.session import checkpoint, checkpoint_measured
+from tenderlake.session import checkpoint, checkpoint_measured, scratch_path
 
 _MAX_WORD_BYTES = 64
 _PASSAGE_WORDS = 32
 _PASSAGES_PER_DRAWN = 16
 _SLICE_BYTES = 4 << 20
 _WEIGHTS_PER_BLOCK = 1 << 12
+_SHARD_WORDS, _SHARDS_PER_TASK, _TASKS_PER_SUM = 1_000_000, 16, 16
+# A shard that is larger than this, by very long texts, is learned in several rounds.
+_ROUND_BYTES = 8 << 20
+_ROW_GROUP_BYTES = 16 << 20
+_SUMMED = "slots", "changes", "targets"
 # Windows per step. Small steps learn more from few words; large ones cost far less per token.
 _WARM_UP_STEP, _PASS_STEP = 256, 4096
 
@@ -59,6 +70,7 @@ class _Speller:
     def __init__(self, model: BytePairModel, frequent: pa.Table):
         self.model = model
         self.end_id = model.size
+        self.id_type = np.min_scalar_type(model.size)
         self.words = frequent["word"].combine_chunks()
         self.counts = frequent["n"].to_numpy()
         self.ids = list_array(*self.merged(self.words))
@@ -122,7 +134,37 @@ def fit_scorer(
     tasks, which changes the work but no result. Without any training text, all subwords are equally
     likely.
     """
-    texts = whole_texts(docs, uniform("doc_id").alias("draw")).drop("doc_id")
+    return _fit(docs, F.lit(True), tokenizer_file, warm_up_words, table_words)[0]
+
+
+def fit_and_score(
+    docs: DataFrame,
+    is_training: Column,
+    tokenizer_file: str,
+    warm_up_words: int = 200_000,
+    table_words: int = 250_000,
+) -> DataFrame:
+    """``fit_scorer`` on some rows and ``score_documents`` on all, spelling each only once."""
+    return _scores(*_fit(docs, is_training, tokenizer_file, warm_up_words, table_words))
+
+
+def score_documents(docs: DataFrame, scorer: LanguageScorer) -> DataFrame:
+    """The log10 probability of each text: ``score`` by the model, ``base_score`` by word counts.
+
+    ``n_tokens`` counts the words and the end, and ``n_known`` those seen in training, of
+    ``train_tokens`` in all. ``n_subwords`` is the number of the model's predictions, and
+    ``perplexity`` is per prediction.
+
+    A null or empty text is just its end. Texts are scored whole. Every row gives one row, also a
+    repeated one or one without an id; other columns are ignored, and an empty table gives no rows.
+    """
+    return _scores(scorer, _spelled(docs, F.lit(False), scorer.speller, scorer.n_documents))
+
+
+def _fit(
+    docs: DataFrame, is_training: Column, tokenizer_file: str, warm_up_words: int, table_words: int
+) -> tuple[LanguageScorer, DataFrame]:
+    texts = whole_texts(docs.where(is_training), uniform("doc_id").alias("draw")).drop("doc_id")
     partial_counts = texts.mapInArrow(_count_words, "word string, n long")
     counts, totals = checkpoint_measured(
         partial_counts.groupBy("word").agg(F.sum("n").alias("n")),
@@ -136,56 +178,64 @@ def fit_scorer(
 
     subwords = np.append(_count_subwords(words, speller), totals["documents"])
     model, n_trained = AttentionModel(subwords + 0.5), 0
+    spelled = _spelled(docs, is_training, speller, totals["documents"])
     if totals["documents"]:
         squares = _warm_up(model, speller, texts, warm_up_words, totals["tokens"])
-        n_trained = _train_on_partitions(model, squares, speller, texts.select("text"))
-    return LanguageScorer(
-        model, speller, counts, totals["documents"], totals["tokens"], totals["distinct"], n_trained
-    )
+        n_shards = math.ceil(totals["tokens"] / _SHARD_WORDS)
+        n_trained = _train_on_shards(model, squares, speller, spelled.where("learns"), n_shards)
+    sizes = totals["documents"], totals["tokens"], totals["distinct"], n_trained
+    return LanguageScorer(model, speller, counts, *sizes), spelled
 
 
-def score_documents(docs: DataFrame, scorer: LanguageScorer) -> DataFrame:
-    """The log10 probability of each text: ``score`` by the model, ``base_score`` by word counts.
-
-    ``n_tokens`` counts the words and the end, and ``n_known`` those seen in training, of
-    ``train_tokens`` in all. ``n_subwords`` is the number of the model's predictions, and
-    ``perplexity`` is per prediction.
+def _spelled(docs: DataFrame, is_training: Column, speller: _Speller, n_ends: int) -> DataFrame:
+    """A stored table of each text's ``ids``, what its frequent words add, and the ``others``."""
 
-    A null or empty text is just its end. Texts are scored whole. Every row gives one row, also a
-    repeated one or one without an id; other columns are ignored, and an empty table gives no rows.
-    """
-    model, speller, n_ends = scorer.model, scorer.speller, scorer.n_documents
-
-    def score(batches: Batches) -> Batches:
+    def spell(batches: Batches) -> Batches:
         for batch in slices(batches, _SLICE_BYTES):
             words = split_words(batch["text"])
             ids, offsets, rows = speller.spell(words)
-            windows, bounds = windows_of(ids, offsets, speller.end_id)
-            by_window = model.log_probabilities(windows).sum(axis=1, dtype=np.float64)
             logs = np.log10(np.append(speller.counts, 0)[rows] + 1)[words.codes]
             others = words.where(rows < 0)
             yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "key": batch["key"],
+                {name: batch[name] for name in ("doc_id", "key", "learns")}
+                | {
                     "n_tokens": np.diff(words.offsets) + 1,
                     "n_known": np.diff(words.offsets - others.offsets) + (n_ends > 0),
                     "log_counts": sum_lists(logs, words.offsets) + math.log10(n_ends + 1),
                     "n_subwords": np.diff(offsets) + 1,
-                    "score": sum_lists(by_window, bounds) / math.log(10),
+                    "ids": binary_array(ids.astype(speller.id_type), offsets),
                     "others": list_array(others.vocabulary.take(others.codes), others.offsets),
                 }
             )
 
     schema = (
-        "doc_id long, key binary, n_tokens long, n_known long, log_counts double, "
-        "n_subwords long, score double, others array<string>"
+        "doc_id long, key binary, learns boolean, n_tokens long, n_known long, log_counts double, "
+        "n_subwords long, ids binary, others array<string>"
     )
-    key = F.unhex(F.md5(F.col("text").cast("binary"))).alias("key")
-    scored = checkpoint(whole_texts(docs).withColumn("key", key).mapInArrow(score, schema))
+    key = F.unhex(F.md5(F.col("text").cast("binary")))
+    texts = whole_texts(docs, is_training.alias("learns")).withColumn("key", key)
+    writer = texts.mapInArrow(spell, schema).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.parquet(folder := scratch_path(docs.sparkSession, "spelled"), compression="zstd")
+    return docs.sparkSession.read.schema(schema).parquet(folder)
+
+
+def _scores(scorer: LanguageScorer, spelled: DataFrame) -> DataFrame:
+    model, id_type, end_id = scorer.model, scorer.speller.id_type, scorer.speller.end_id
+
+    def score(batches: Batches) -> Batches:
+        for batch in slices(batches, _SLICE_BYTES, "ids"):
+            data, offsets = bytes_of(batch["ids"])
+            ids = np.frombuffer(data.tobytes(), id_type)
+            windows, bounds = windows_of(ids, offsets // id_type.itemsize, end_id)
+            by_window = model.log_probabilities(windows).sum(axis=1, dtype=np.float64)
+            scores = pa.array(sum_lists(by_window, bounds) / math.log(10))
+            yield batch.drop_columns("ids").append_column("score", scores)
+
+    described = spelled.drop("learns", "others")
+    scored = described.mapInArrow(score, f"{described.drop('ids').schema.toDDL()}, score double")
     # Words outside the table meet their counts in a join, once for each distinct text.
     looked_up = (
-        scored.select("key", "others")
+        spelled.select("key", "others")
         .dropDuplicates(["key"])
         .select("key", F.explode("others").alias("word"))
         .join(scorer.counts, "word")
@@ -194,7 +244,7 @@ def score_documents(docs: DataFrame, scorer: LanguageScorer) -> DataFrame:
     )
     denominator = math.log10(scorer.n_tokens + scorer.n_distinct + 1)
     log_counts = F.col("log_counts") + F.zeroifnull("log_other")
-    return scored.drop("others").join(checkpoint(looked_up), "key", "left").select(
+    return scored.join(checkpoint(looked_up), "key", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.zeroifnull("n_other")).alias("n_known"),
@@ -255,52 +305,88 @@ def _warm_up(
     return squares
 
 
-def _train_on_partitions(
-    model: AttentionModel, squares: Weights, speller: _Speller, texts: DataFrame
+def _train_on_shards(
+    model: AttentionModel, squares: Weights, speller: _Speller, spelled: DataFrame, n_shards: int
 ) -> int:
-    """Add the mean of the partitions' changes, weighted by their targets. Returns those in all."""
+    """Add the shards' mean changes, weighted by their targets. Returns the targets in all."""
+    id_type, end_id = speller.id_type, speller.end_id
 
     def flat(weights: Weights) -> np.ndarray:
         return np.concatenate([values.ravel() for values in weights.values()])
 
-    def train(batches: Batches) -> Batches:
+    def train_shard(texts: Iterator[bytes]) -> tuple[np.ndarray, int]:
         own, own_squares, seen = copy.copy(model), copy.deepcopy(squares), 0
         own.weights = copy.deepcopy(model.weights)
-        for batch in slices(batches, _SLICE_BYTES):
-            ids, offsets, _ = speller.spell(split_words(batch["text"]))
-            windows, _ = windows_of(ids, offsets, speller.end_id)
+        for some in _rounds(texts):
+            offsets = offsets_of([len(text) // id_type.itemsize for text in some])
+            windows, _ = windows_of(np.frombuffer(b"".join(some), id_type), offsets, end_id)
             own.train(windows, own_squares, _PASS_STEP)
             seen += np.count_nonzero(windows.targets >= 0)
-        # The last slot carries the weight of this partition.
-        change = np.append(flat(own.weights) - flat(model.weights), 1) * seen
-        slots = np.flatnonzero(change)
-        starts = run_starts(slots // _WEIGHTS_PER_BLOCK)
-        bounds = np.append(starts, len(slots))
-        yield pa.record_batch(
-            {
-                "block": slots[starts] // _WEIGHTS_PER_BLOCK,
-                "slots": list_array(slots.astype(np.int32), bounds),
-                "change": list_array(change[slots], bounds),
-            }
-        )
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, first = np.zeros(_WEIGHTS_PER_BLOCK), 0
-        for batch in batches:
-            first = batch["block"][0].as_py() * _WEIGHTS_PER_BLOCK
-            slots, change = (batch[name].flatten().to_numpy() for name in ("slots", "change"))
-            total += np.bincount(slots - first, change, len(total))
-        yield pa.record_batch({"slot": first + np.flatnonzero(total), "change": total[total != 0]})
+        # Every shard touches the last slot, which thereby counts all targets.
+        return np.append(flat(own.weights) - flat(model.weights), 1), seen
 
+    def train(batches: Batches) -> Batches:
+        changes, targets = np.zeros((2, len(flat(model.weights)) + 1))
+        rows = (row for b in batches for row in zip(b["shard"].to_pylist(), b["ids"].to_pylist()))
+        group = 0
+        for shard, texts in groupby(rows, lambda row: row[0]):
+            change, seen = train_shard(ids for _, ids in texts)
+            changes += change * seen
+            targets += (change != 0) * seen
+            group = shard % n_tasks // max(_TASKS_PER_SUM, math.isqrt(n_tasks))
+        yield _in_blocks(group, 0, changes, targets)
+
+    spark = spelled.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(n_shards, max(n_partitions, n_shards // _SHARDS_PER_TASK))
+    shard = F.pmod(F.xxhash64("doc_id", "key"), F.lit(n_shards)).alias("shard")
+    schema = (
+        "group long, block long, slots array<long>, changes array<double>, targets array<double>"
+    )
     summed = (
-        texts.mapInArrow(train, "block long, slots array<int>, change array<double>")
+        spelled.select(shard, "key", "ids")
+        .repartitionById(n_tasks, (F.col("shard") % n_tasks).cast("int"))
+        .sortWithinPartitions("shard", "key")
+        .mapInArrow(train, schema)
+        .groupBy("group", "block")
+        .applyInArrow(_add_up, schema)
         .groupBy("block")
-        .applyInArrow(add_up, "slot long, change double")
+        .applyInArrow(_add_up, schema)
         .toArrow()
     )
+    slots, changes, targets = (pc.list_flatten(summed[name]).to_numpy() for name in _SUMMED)
     sizes = [values.size for values in model.weights.values()]
-    change = np.bincount(summed["slot"].to_numpy(), summed["change"].to_numpy(), sum(sizes) + 1)
-    parts = np.split(change[:-1] / max(change[-1], 1), np.cumsum(sizes)[:-1])
-    for values, part in zip(model.weights.values(), parts):
+    mean = np.bincount(slots, changes / targets)
+    for values, part in zip(model.weights.values(), np.split(mean, np.cumsum(sizes))):
         values += part.reshape(values.shape).astype(np.float32)
-    return round(change[-1])
+    return round(targets[slots.argmax()])
+
+
+def _rounds(texts: Iterator[bytes]) -> Iterator[list[bytes]]:
+    some, size = [], 0
+    for text in texts:
+        if size >= _ROUND_BYTES:
+            yield some
+            some, size = [], 0
+        some.append(text)
+        size += len(text) + 16
+    yield some
+
+
+def _in_blocks(group: int, first: int, changes: np.ndarray, targets: np.ndarray) -> pa.RecordBatch:
+    """The touched slots of some sums that start at the slot ``first``, a row for each block."""
+    touched = np.flatnonzero(targets)
+    blocks = (first + touched) // _WEIGHTS_PER_BLOCK
+    starts = run_starts(blocks)
+    values = first + touched, changes[touched], targets[touched]
+    lists = {n: list_array(v, np.append(starts, len(touched))) for n, v in zip(_SUMMED, values)}
+    return pa.record_batch({"group": np.full(len(starts), group), "block": blocks[starts], **lists})
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums, first = np.zeros((2, _WEIGHTS_PER_BLOCK)), 0
+    for batch in batches:
+        first = batch["block"][0].as_py() * _WEIGHTS_PER_BLOCK
+        slots, *values = (batch[name].flatten().to_numpy() for name in _SUMMED)
+        sums += [np.bincount(slots - first, each, _WEIGHTS_PER_BLOCK) for each in values]
+    yield _in_blocks(0, first, *sums)

@@ -71,8 +71,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its probability under models that learned from six sevenths of the corpus."""
     docs, held_out = read(spark, data_dir, "documents"), in_fold("doc_id", 7, 2)
-    scorer = lm_scoring.fit_scorer(docs.where(~held_out), default_tokenizer_file())
-    return _marked(lm_scoring.score_documents(docs, scorer), held_out)
+    return _marked(lm_scoring.fit_and_score(docs, ~held_out, default_tokenizer_file()), held_out)
 
 
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tenderlake.llm import queries
+from tenderlake.llm import lm_scoring, queries
 from tenderlake.llm.attention import STRIDE, AttentionModel, windows_of
 from tenderlake.llm.lm_scoring import fit_scorer, score_documents
 from tenderlake.llm.subwords import default_tokenizer_file
+from tenderlake.session import configured
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample, words_of
 
 END = 11
@@ -116,6 +118,32 @@ def test_gradients_of_many_windows_are_the_sum_of_their_parts(model):
         assert np.allclose(slope, summed[name][rows]), name
 
 
+def test_batched_attention_equals_one_token_at_a_time(model):
+    text = random.Random(3).choices(range(END), k=4 * STRIDE + 5)
+    w, tree = model.weights, model.tree
+    inputs, expected = [END, *text], []
+    for i, target in enumerate([*text, END]):
+        past = np.arange(max(i // STRIDE - 1, 0) * STRIDE, i + 1)
+        x = w["embedding"][np.take(inputs, past)]
+        shares = np.exp(x @ w["key"] @ (x[-1] @ w["query"]) + w["distance"][i - past])
+        mixed = x[-1] + shares / shares.sum() @ (x @ w["value"])
+        state = mixed + np.maximum(mixed @ w["up"], 0) @ w["down"]
+        path = slice(*tree.offsets[target : target + 2])
+        logits = w["node"][tree.nodes[path]] @ state + w["node_bias"][tree.nodes[path]]
+        expected.append(-np.logaddexp(0, -tree.turns[path] * logits).sum())
+    assert np.allclose(log_probabilities(model, text), expected, atol=1e-4)
+
+
+def test_scores_do_not_depend_on_partitions_or_on_spelling_once(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_SHARD_WORDS", 1500)
+    docs, learns = documents(spark, [prose(i, 200) for i in range(50)]), F.col("doc_id") >= 5
+    options = {"tokenizer_file": default_tokenizer_file(), "warm_up_words": 2000}
+    with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
+        whole = by_id(lm_scoring.fit_and_score(docs.coalesce(1), learns, **options))
+    dealt = by_id(score_documents(docs, fit_scorer(docs.repartition(8).where(learns), **options)))
+    assert [dealt[i].score for i in whole] == pytest.approx([row.score for row in whole.values()])
+
+
 def test_empty_tables(spark):
     scorer = fit_scorer(documents(spark, []), default_tokenizer_file())
     assert score_documents(documents(spark, []), scorer).collect() == []
