@@ -176,13 +176,14 @@ def _fit(
     frequent = most_frequent(words.where(F.octet_length("word") <= _MAX_WORD_BYTES), table_words)
     speller = _Speller(BytePairModel(tokenizer_file), frequent.toArrow())
 
-    subwords = np.append(_count_subwords(words, speller), totals["documents"])
-    model, n_trained = AttentionModel(subwords + 0.5), 0
     spelled = _spelled(docs, is_training, speller, totals["documents"])
+    training = spelled.where("learns")
+    subwords = np.append(_count_subwords(training, speller), totals["documents"])
+    model, n_trained = AttentionModel(subwords + 0.5), 0
     if totals["documents"]:
         squares = _warm_up(model, speller, texts, warm_up_words, totals["tokens"])
         n_shards = math.ceil(totals["tokens"] / _SHARD_WORDS)
-        n_trained = _train_on_shards(model, squares, speller, spelled.where("learns"), n_shards)
+        n_trained = _train_on_shards(model, squares, speller, training, n_shards)
     sizes = totals["documents"], totals["tokens"], totals["distinct"], n_trained
     return LanguageScorer(model, speller, counts, *sizes), spelled
 
@@ -265,19 +266,19 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch({"word": [""], "n": [batch.num_rows]})
 
 
-def _count_subwords(words: DataFrame, speller: _Speller) -> np.ndarray:
-    model = speller.model
+def _count_subwords(spelled: DataFrame, speller: _Speller) -> np.ndarray:
+    id_type, size = speller.id_type, speller.model.size
 
     def count(batches: Batches) -> Batches:
-        totals = np.zeros(model.size)
-        for batch in slices(batches):
-            ids, offsets = model.encode(batch["text"])
-            totals += np.bincount(ids, batch["n"].to_numpy()[owners_of(offsets)], model.size)
+        totals = np.zeros(size, np.int64)
+        for batch in batches:
+            ids = np.frombuffer(bytes_of(batch["ids"])[0].tobytes(), id_type)
+            totals += np.bincount(ids, minlength=size)
         yield pa.record_batch({"id": np.flatnonzero(totals), "n": totals[totals > 0]})
 
-    spaced = words.select(F.concat(F.lit(" "), "word").alias("text"), "n")
-    summed = spaced.mapInArrow(count, "id long, n double").groupBy("id").sum("n").toArrow()
-    return np.bincount(summed["id"].to_numpy(), summed["sum(n)"].to_numpy(), model.size)
+    partial_counts = spelled.select("ids").mapInArrow(count, "id long, n long")
+    summed = partial_counts.groupBy("id").sum("n").toArrow()
+    return np.bincount(summed["id"].to_numpy(), summed["sum(n)"].to_numpy(), size)
 
 
 def _warm_up(
