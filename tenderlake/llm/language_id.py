@@ -28,6 +28,7 @@ from tenderlake.llm.batches import (
     sorted_set,
     split_words,
     sum_lists,
+    uniform,
     whole_texts,
 )
 from tenderlake.llm.crf import WordCrf
@@ -63,12 +64,15 @@ def fit_languages(labelled: DataFrame, max_examples: int = 4000, epochs: int = 2
     """
     rows = labelled.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text"))
     rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    rows = rows.withColumn("draw", F.xxhash64("text"))
+    rows = rows.withColumn("draw", uniform("text"))
     distinct, measured = checkpoint_measured(
         rows.select("lang", "draw").distinct(), languages=F.collect_set("lang")
     )
     share = max(max_examples // max(len(measured["languages"]), 1), 1)
-    chosen = top_per_group(distinct, ["lang"], ["draw"], share, "rank").drop("rank")
+    # Only a little more than its share of each language is ranked, however many texts it has.
+    sized = Lookup(distinct.groupBy("lang").count(), ["lang"]).join(distinct, "inner")
+    drawn = sized.where(F.col("draw") * F.col("count") < 1.25 * share + 30)
+    chosen = top_per_group(drawn, ["lang"], ["draw"], share, "rank").select("lang", "draw")
     sample, size = checkpoint_measured(
         Lookup(chosen, ["lang", "draw"]).join(rows, "left_semi").drop("draw").distinct(),
         bytes=F.zeroifnull(F.sum(F.octet_length("text"))),
