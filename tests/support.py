@@ -149,6 +149,7 @@ def files_read(df: DataFrame) -> int:
     df.collect()
     plan = df._jdf.queryExecution().executedPlan()
     plan = plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+    plan = plan.plan() if plan.nodeName() == "ResultQueryStage" else plan
     leaves = plan.collectLeaves()
     scans = [leaves.apply(i) for i in range(leaves.size())]
     scans = [scan for scan in scans if scan.nodeName().startswith("Scan parquet")]
