@@ -20,6 +20,7 @@ from tenderlake.plans import (
     collection,
     date_search,
     extraction,
+    following,
     journal,
     loads,
     merges,
@@ -47,6 +48,8 @@ _ARGUMENTS = {
     "patches": {"help": "table of update requests"},
     "deletions": {"help": "table of deletion requests"},
     "requests": {"help": "table of updates and deletions that name their collection"},
+    "filters": {"help": "table of saved filters"},
+    "label": {"help": "name of this delivery; give it again to get the same ids"},
     "store": {"help": "the uploaded collections"},
     "collection": {"help": "the stored notices"},
     "target": {"help": "table to write; created if absent"},
@@ -81,6 +84,7 @@ _ARGUMENTS = {
     "--where": {"type": json.loads, "metavar": "JSON", "help": "dotted paths and their values"},
     "--limit": {"type": int, "default": 0, "help": "0 means all"},
     "--after": {"type": json.loads, "metavar": "JSON", "help": "the 'last' of the page before"},
+    "--after-id": {"type": int, "help": "the last doc_id of the read before"},
     "--watch": {"nargs": "+", "default": journal.WATCHED, "help": "fields that the journal shows"},
     "--since": {"type": int, "default": 0, "help": "the last version that was read before"},
     "--buckets": {"type": int, "default": 1, "help": "at least this many"},
@@ -125,6 +129,14 @@ def _collection(spark: SparkSession, given: Namespace) -> Table:
     return Table(spark, given.collection)
 
 
+def _readable(spark: SparkSession, given: Namespace) -> Table:
+    """The collection, which may also be plain Parquet."""
+    stored = Table(spark, given.collection)
+    if stored.latest():
+        return stored
+    return Table(spark, given.collection, read_collection(spark, given.collection))
+
+
 @_job(*_SERVICE, "run_id", "target", *_SEARCH, "--page", "--last-page", "--size")
 def fetch_pages(spark: SparkSession, given: Namespace) -> object:
     """Fetch a page range of a notice search, and land the answers."""
@@ -203,13 +215,26 @@ def insert(spark: SparkSession, given: Namespace) -> object:
     return collection.insert_notices(_collection(spark, given), _pages(spark, given))
 
 
-@_job("collection", "target", "--where", "--limit")
+@_job("label", "pages", "collection", "target", "--as-files", "--adopt")
+def insert_once(spark: SparkSession, given: Namespace) -> object:
+    """Insert a named delivery unless it is stored already, and write its ids to a table."""
+    ids = collection.insert_once(_collection(spark, given), _pages(spark, given), given.label)
+    return Table(spark, given.target).replace(ids)
+
+
+@_job("collection", "target", "--where", "--limit", "--after-id")
 def find(spark: SparkSession, given: Namespace) -> object:
     """Write the documents that match a filter to a table."""
-    stored = Table(spark, given.collection)
-    if not stored.latest():
-        stored = Table(spark, given.collection, read_collection(spark, given.collection))
-    return Table(spark, given.target).replace(collection.find(stored, given.where, given.limit))
+    found = collection.find(_readable(spark, given), given.where, given.limit, after=given.after_id)
+    return Table(spark, given.target).replace(found)
+
+
+@_job("filters", "collection", "target")
+def find_many(spark: SparkSession, given: Namespace) -> object:
+    """Write the matches of a whole table of saved filters to a table."""
+    filters = read_collection(spark, given.filters, schemas.SAVED_FILTERS)
+    found = collection.find_many(_readable(spark, given), filters)
+    return Table(spark, given.target).replace(found)
 
 
 @_job("store", "db_name", "collection_name", "target", "--where", "--limit")
@@ -233,6 +258,27 @@ def date_landed(spark: SparkSession, given: Namespace) -> object:
     return date_search.append_landed(_pages(spark, given), Table(spark, given.dated))
 
 
+@_job("collection", "dated")
+def follow_dates(spark: SparkSession, given: Namespace) -> object:
+    """Carry the collection's changes into the table by publication month."""
+    return date_search.follow(Table(spark, given.collection), Table(spark, given.dated))
+
+
+@_job("collection", "target")
+def follow_refined(spark: SparkSession, given: Namespace) -> object:
+    """Carry the collection's changes into a refined table with one row per notice."""
+    return following.follow_refined(Table(spark, given.collection), Table(spark, given.target))
+
+
+@_job("collection", "target", "--since")
+def diff(spark: SparkSession, given: Namespace) -> object:
+    """Write each document that differs from an earlier version, and print the version now."""
+    stored = Table(spark, given.collection).pinned()
+    differing = following.changes_since(stored, given.since).per_document()
+    n_rows = Table(spark, given.target).replace(differing)
+    return {"rows": n_rows, "version": stored.next_number() - 1}
+
+
 @_job("dated")
 def gather_months(spark: SparkSession, given: Namespace) -> object:
     """Rewrite the months that many appends have scattered over small files."""

@@ -13,9 +13,10 @@ from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
 from tenderlake import schemas
 from tenderlake.functions import json_values as J
+from tenderlake.operators.filters import with_members
 from tenderlake.operators.joins import Lookup
 from tenderlake.operators.ordering import MAX_PUSHED_RANK, scan_groups, top_per_group
-from tenderlake.schemas import DOC_ID, EXTRA, KEY
+from tenderlake.schemas import DOC_ID, KEY, MEMBERS
 from tenderlake.session import checkpoint, checkpoint_measured
 
 _NULL = "null"
@@ -111,8 +112,8 @@ def _probes(documents: DataFrame, untyped_depth: int) -> DataFrame:
     kinds = schemas.typed_paths(schemas.NOTICE)
     values = F.array(*[_condition(F.lit(p), _column_token(F.col(p), k)) for p, k in kinds.items()])
     if untyped_depth:
-        documents = J.with_json(documents, EXTRA, "_extra")
-        untyped = _untyped_values(F.col("_extra"), untyped_depth)
+        documents = with_members(documents)
+        untyped = _untyped_values(F.col(MEMBERS), untyped_depth)
         values = F.concat(values, F.filter(untyped, lambda value: ~value["path"].isin(*kinds)))
     described = J.with_once(documents, "held", F.map_from_entries(values))
     any_value = F.struct(F.lit("").alias("key"), F.lit(_ANY).alias("value"))
@@ -123,7 +124,8 @@ def _probes(documents: DataFrame, untyped_depth: int) -> DataFrame:
 def answer_filters(documents: DataFrame, filters: DataFrame) -> DataFrame:
     """One row per filter and document that it selects: ``filter_id``, ``doc_id`` and the key.
 
-    A positive ``max_rows`` keeps that many matches, the earliest stored.
+    A positive ``max_rows`` keeps that many matches, the earliest stored. Untyped paths are looked
+    up in the variant ``MEMBERS``; only documents that lack it are parsed.
     """
     max_rows = F.col("max_rows")
     is_short, is_long = max_rows.between(1, MAX_PUSHED_RANK), max_rows > MAX_PUSHED_RANK

@@ -20,15 +20,17 @@ from tenderlake.functions import json_values as J
 from tenderlake.operators.filters import Scalar, find_documents, limit_documents, with_members
 from tenderlake.operators.ordering import with_position
 from tenderlake.operators.payloads import accepted, normalize_payloads, refused, with_fields
+from tenderlake.operators.saved_filters import answer_filters
 from tenderlake.plans.loads import SOURCE
 from tenderlake.schemas import DOC_ID, EXTRA, KEY, MEMBERS, NOTICE
-from tenderlake.session import checkpoint
+from tenderlake.session import checkpoint, together
 from tenderlake.sources.keyed_table import KeyedTable
 from tenderlake.sources.table import REJECTS, Table
 
 ARRIVAL = ["fetched_at", "page_id", "pos"]
 IDENTITY = [DOC_ID, "batch_id", "ingested_at"]
 CONTENT = [*NOTICE.names, EXTRA]
+RECEIPTS = "receipts"
 
 
 def by_key(collection: Table, create: bool = False) -> KeyedTable:
@@ -63,8 +65,7 @@ def insert_notices(collection: Table, pages: DataFrame, source: str = SOURCE) ->
 
     The collection is created if absent, and what it holds is not rewritten. Returns the counts.
     """
-    decoded = with_content(normalize_payloads(pages, keep_text=True))
-    rows = checkpoint(decoded.select(*ARRIVAL, *CONTENT, "reason", "content"))
+    rows = _records_of(pages)
     store = by_key(collection, create=True)
     with store.table.appending() as draft:
         store.add(draft, as_new_documents(accepted(rows), store))
@@ -72,20 +73,62 @@ def insert_notices(collection: Table, pages: DataFrame, source: str = SOURCE) ->
     return draft.counts
 
 
+def insert_once(collection: Table, pages: DataFrame, label: str, source: str = SOURCE) -> DataFrame:
+    """Insert like ``insert_notices``, and return ``page_id``, ``pos``, ``doc_id`` and key of each.
+
+    ``label`` names the delivery, and its receipts are committed with its documents. A sender that
+    got no answer can thus send it again: nothing is inserted, and the same ids come back.
+    """
+    if not label:
+        raise ValueError("a delivery needs a label, by which it is known again")
+    if done := collection.find(label):
+        return done.read(RECEIPTS)
+    rows = _records_of(pages)
+    store = by_key(collection, create=True)
+    # Whoever stores this delivery from here on makes the commit below fail.
+    if done := store.table.find(label):
+        return done.read(RECEIPTS)
+    documents = as_new_documents(accepted(rows), store, "page_id", "pos")
+    with store.table.appending(label) as draft:
+        together(
+            collection.spark,
+            lambda: store.add(draft, documents.drop("page_id", "pos")),
+            lambda: draft.write(documents.select("page_id", "pos", DOC_ID, KEY), RECEIPTS),
+            lambda: draft.write(refused(rows, source, "page_id"), REJECTS),
+        )
+    return draft.read(RECEIPTS)
+
+
+def _records_of(pages: DataFrame) -> DataFrame:
+    decoded = with_content(normalize_payloads(pages, keep_text=True))
+    return checkpoint(decoded.select(*ARRIVAL, *CONTENT, "reason", "content"))
+
+
 def find(
     collection: Table,
     equals: Mapping[str, Scalar] | None = None,
     limit: int = 0,
     promoted: Mapping[str, schemas.DataType] | None = None,
+    after: int | None = None,
 ) -> DataFrame:
     """The first ``limit`` documents, or all, that have the given values at their dotted paths.
 
     A filter on the business key opens one bucket. An untyped path is read from the stored variant,
     of which Spark decodes only that path; just adopted data has to be parsed. ``promoted`` names
     untyped paths to return as further columns of the given types.
+
+    A limited read goes on ``after`` the last ``doc_id`` that it gave. That filter reaches the scan,
+    and whatever is inserted or deleted in between, no other document is skipped or given twice.
     """
     promoted, typed = promoted or {}, schemas.typed_paths(schemas.STORED_NOTICES)
     needs_members = any(path not in typed for path in [*(equals or {}), *promoted])
     found = find_documents(by_key(collection).read(hidden=needs_members), equals)
+    if after is not None:
+        found = found.where(F.col(DOC_ID) > after)
     columns = {path: J.nested_field(MEMBERS, path, kind) for path, kind in promoted.items()}
     return limit_documents(found.withColumns(columns).drop(MEMBERS), limit)
+
+
+def find_many(collection: Table, filters: DataFrame) -> DataFrame:
+    """``answer_filters`` for a table of saved filters, from one scan of the stored variants."""
+    return answer_filters(by_key(collection).read(hidden=True), filters)

@@ -4,32 +4,44 @@ A search lists and reads only the folders of its months. Within a file the notic
 modality and time, so Parquet skips most of the rest. Dates are compared as text, and one that does
 not start with a month may still sort into a range: those lie in a folder that every search reads.
 The layout therefore never changes a result.
+
+The table can follow the collection. A changed document is then appended to its new month, and a
+short row in its old month withdraws it there. That row has the fields that a search tests, so both
+sides of the join that leaves it out are pruned and filtered alike.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tenderlake import schemas
 from tenderlake.functions.dates import iso_day
 from tenderlake.operators import paging
 from tenderlake.operators.filters import NoticeSearch, publication_order
+from tenderlake.operators.joins import join_on
 from tenderlake.operators.ordering import with_position
 from tenderlake.operators.payloads import unwrap_envelope
 from tenderlake.plans.collection import with_content
+from tenderlake.plans.following import FOLLOWED, Follower
 from tenderlake.plans.loads import DEFAULT_PAGE_SIZE, SOURCE
 from tenderlake.schemas import DOC_ID, MODALITY, PUBLISHED
-from tenderlake.sources.table import PART, REJECTS, ROWS, Table
+from tenderlake.session import together
+from tenderlake.sources.table import PART, REJECTS, ROWS, Draft, Table
 
 MONTH = "published_month"
 # The folders of dates that start with no month, and of null ones, which no search can match.
 MALFORMED, MISSING = "malformed", "missing"
 ORIGIN = {"source": schemas.TEXT, "source_id": schemas.LONG, "pos": schemas.INT}
 ORDER = publication_order(*ORIGIN)
+# The part with the withdrawals, and the mark that lists for each month the versions that have any.
+WITHDRAWN = "withdrawn"
+# The version that copied a row from the collection, or that withdrew its earlier copies.
+_REVISION = "revision"
+_SEARCHED = [PUBLISHED, MODALITY, schemas.DISPUTE_MODE, "unidadeOrgao", schemas.MUNICIPALITY]
 
 _FIELDS = {field.name: field.dataType for field in schemas.STORED_NOTICES if field.name != DOC_ID}
 DATED_NOTICES = schemas.struct_of(ORIGIN | _FIELDS | {MONTH: schemas.TEXT})
@@ -37,10 +49,46 @@ DATED_NOTICES = schemas.struct_of(ORIGIN | _FIELDS | {MONTH: schemas.TEXT})
 
 def append_stored(stored: DataFrame, target: Table) -> dict[str, int]:
     """Append stored documents, with their ``doc_id`` as ``source_id``. Returns the counts."""
-    origin = {"source": F.lit("stored"), "source_id": F.col(DOC_ID), "pos": F.lit(0)}
-    rows = _by_month(stored.withColumns(origin).select(*ORIGIN, *_FIELDS))
+    if FOLLOWED in target.marks():
+        raise ValueError(f"{target.path} gets its stored documents by following a collection")
     with target.appending() as draft:
-        draft.write(rows, partition_by=[MONTH])
+        draft.write(_by_month(_from_stored(stored)), partition_by=[MONTH])
+    return draft.counts
+
+
+def follow(collection: Table, target: Table) -> dict[str, int]:
+    """Make the table's stored notices those of the collection now. Returns the counts.
+
+    Landed notices stay. Only the changed documents are written, and nothing if there are none; but
+    the first run copies all, as does the first after the collection was folded or replaced.
+    """
+    follower = Follower(collection, target)
+    if follower.is_current:
+        return {}
+    table, changes = follower.table, follower.unseen()
+
+    def revised(documents: DataFrame) -> DataFrame:
+        revision = F.lit(table.next_number()).cast("long")
+        return _from_stored(documents).withColumn(_REVISION, revision)
+
+    if changes is None:
+        held = table.read(DATED_NOTICES, _folders(_pieces(table)))
+        landed = held.where(F.col("source") != "stored").drop(MONTH)
+        rows = revised(follower.source.read()).unionByName(landed, allowMissingColumns=True)
+        with table.replacing() as draft:
+            draft.write(_by_month(rows), partition_by=[MONTH])
+            draft.marks.pop(WITHDRAWN, None)
+            follower.record(draft)
+        return draft.counts
+
+    added, removed = revised(changes.added), revised(changes.removed)
+    with table.appending(keep_empty=True) as draft:
+        together(
+            table.spark,
+            lambda: draft.write(_by_month(added), partition_by=[MONTH]),
+            lambda: _withdraw(draft, removed),
+        )
+        follower.record(draft)
     return draft.counts
 
 
@@ -68,14 +116,18 @@ def append_landed(pages: DataFrame, target: Table, label: str = "") -> dict[str,
 def gather_months(table: Table, max_appends: int = 8) -> dict[str, int]:
     """Rewrite the months that lie in more than ``max_appends`` pieces, and leave all others.
 
-    Frequent appends scatter the latest months over many small files. Returns the counts.
+    Frequent appends scatter the latest months over many small files. Withdrawals count as pieces,
+    and are carried out. Returns the counts.
     """
     table = table.pinned()
-    scattered = [f"{MONTH}={month}" for month, n in _pieces(table).items() if n > max_appends]
+    withdrawn = table.marks().get(WITHDRAWN, {})
+    pieces = _pieces(table) + Counter({month: len(held) for month, held in withdrawn.items()})
+    scattered = [month for month, n in pieces.items() if n > max_appends]
     if not scattered:
         return {"months": 0, ROWS: 0}
-    with table.rewriting(scattered) as draft:
-        draft.write(_by_month(table.read(partitions=scattered)), partition_by=[MONTH])
+    with table.rewriting(_folders(scattered)) as draft:
+        draft.write(_by_month(_notices_in(table, scattered, F.lit(True))), partition_by=[MONTH])
+        draft.marks[WITHDRAWN] = {m: held for m, held in withdrawn.items() if m not in scattered}
     return {"months": len(scattered)} | draft.counts
 
 
@@ -121,6 +173,20 @@ def next_page(
     return paging.page_after(_matches_in(table, search, months), ORDER, last, size)
 
 
+def _from_stored(documents: DataFrame) -> DataFrame:
+    origin = {"source": F.lit("stored"), "source_id": F.col(DOC_ID), "pos": F.lit(0)}
+    return documents.withColumns(origin).select(*ORIGIN, *_FIELDS)
+
+
+def _withdraw(draft: Draft, notices: DataFrame) -> None:
+    rows, seen = _by_month(notices.select("source_id", _REVISION, *_SEARCHED)), Observation()
+    draft.write(rows.observe(seen, F.collect_set(MONTH).alias(MONTH)), WITHDRAWN, [MONTH])
+    if draft.counts[WITHDRAWN]:
+        earlier = draft.marks.get(WITHDRAWN, {})
+        own = {month: [*earlier.get(month, []), draft.number] for month in seen.get[MONTH]}
+        draft.marks[WITHDRAWN] = earlier | own
+
+
 def _by_month(rows: DataFrame, *parts: str) -> DataFrame:
     """Add the month, and gather its rows. A rebalance splits a month that holds very many."""
     published = F.col(PUBLISHED)
@@ -133,6 +199,10 @@ def _by_month(rows: DataFrame, *parts: str) -> DataFrame:
     return gathered.sortWithinPartitions(*parts, MONTH, MODALITY, PUBLISHED)
 
 
+def _folders(months: Iterable[str]) -> list[str]:
+    return [f"{MONTH}={month}" for month in months]
+
+
 def _pieces(table: Table) -> Counter[str]:
     """For each month, how many versions have rows of it."""
     held = Counter(n.removeprefix(f"{MONTH}=") for _, names in table.live_rows() for n in names)
@@ -148,6 +218,22 @@ def _months(table: Table, search: NoticeSearch) -> list[str]:
 
 
 def _matches_in(table: Table, search: NoticeSearch, months: Sequence[str]) -> DataFrame:
-    folders = [*months, MALFORMED]
-    notices = table.read(DATED_NOTICES, partitions=[f"{MONTH}={name}" for name in folders])
-    return notices.where(F.col(MONTH).isin(folders) & search.condition()).drop(MONTH)
+    return _notices_in(table, [*months, MALFORMED], search.condition()).drop(MONTH, _REVISION)
+
+
+def _notices_in(table: Table, months: Sequence[str], condition: Column) -> DataFrame:
+    """The notices of some months that meet a condition on ``_SEARCHED`` and are not withdrawn."""
+    wanted = F.col(MONTH).isin(list(months)) & condition
+    notices = table.read(DATED_NOTICES, _folders(months)).where(wanted)
+    listed = table.marks().get(WITHDRAWN, {})
+    folders = [
+        table.version(number).folder(WITHDRAWN, folder)
+        for month, folder in zip(months, _folders(months))
+        for number in listed.get(month, [])
+    ]
+    if not folders:
+        return notices
+    reader = table.spark.read.schema(notices.select("source_id", _REVISION, *_SEARCHED).schema)
+    withdrawals = reader.parquet(*folders).where(condition)
+    gone = withdrawals.select("source_id", F.col(_REVISION).alias("_until"))
+    return join_on(notices, gone, ["source_id"], "left_anti", F.col(_REVISION) < F.col("_until"))

@@ -11,6 +11,8 @@ from tenderlake.operators.changes import match_deletions, match_patches
 from tenderlake.operators.refine import flatten_notices, flatten_universities
 from tenderlake.plans import (
     changes,
+    date_search,
+    following,
     journal,
     merges,
     nightly,
@@ -19,7 +21,8 @@ from tenderlake.plans import (
     upload_changes,
     uploads,
 )
-from tenderlake.plans.collection import by_key
+from tenderlake.plans.collection import by_key, insert_once
+from tenderlake.plans.loads import DEFAULT_SEARCH
 from tenderlake.schemas import CNPJ, DOC_ID, EXTRA, KEY, LINK, STATUS, VALUE
 from tenderlake.sources.landed import read_spread, read_table
 from tenderlake.sources.table import Table
@@ -152,6 +155,50 @@ def fold_collection_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_notices(store.read())
 
 
+def insert_with_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id of every landed record, inserted in two deliveries of which the first comes twice."""
+    collection, pages = _collection(spark, data_dir), _pages(spark, data_dir)
+    is_early = F.expr("fetched_at < TIMESTAMP_NTZ '2026-02-15'")
+    insert_once(collection, pages.where(is_early), "early")
+    late = insert_once(collection, pages.where(~is_early), "late")
+    return insert_once(collection, pages.where(is_early), "early").union(late)
+
+
+def _delete_and_merge(collection: Table, data_dir: str) -> None:
+    changes.apply_deletions(collection, _deletions(collection.spark, data_dir))
+    merges.merge_raw(collection, _pages(collection.spark, data_dir))
+
+
+def diff_collection_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the deletions and a merge together have done to each document, and to which fields."""
+    collection = bucketed_collection(spark, data_dir)
+    before = collection.latest().number
+    _delete_and_merge(collection, data_dir)
+    typed = schemas.leaf_paths(schemas.NOTICE)
+    differing = following.changes_since(collection, before).per_document(typed)
+    return differing.select(DOC_ID, KEY, "action", F.array_join("changed", ",").alias("changed"))
+
+
+def refine_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the refined table, then bring it up to the deletions and a merge by their keys."""
+    collection, refined = bucketed_collection(spark, data_dir), Table.scratch(spark, "refined")
+    following.follow_refined(collection, refined)
+    _delete_and_merge(collection, data_dir)
+    following.follow_refined(collection, refined)
+    return refined.read()
+
+
+def search_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages of the default search, from a table that followed the deletions and a merge."""
+    collection, dated = bucketed_collection(spark, data_dir), Table.scratch(spark, "dated-notices")
+    date_search.follow(collection, dated)
+    _delete_and_merge(collection, data_dir)
+    date_search.follow(collection, dated)
+    return date_search.number_matches(dated, DEFAULT_SEARCH).select(
+        "row_no", "pagina", F.col("source_id").alias(DOC_ID), KEY, schemas.PUBLISHED, STATUS, VALUE
+    )
+
+
 def resume_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcomes after applying the deletions of two weeks, and then the whole log."""
     collection, log = bucketed_collection(spark, data_dir), _deletions(spark, data_dir)

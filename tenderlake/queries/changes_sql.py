@@ -5,6 +5,7 @@ The two queries that set arbitrary paths are tested against a request-by-request
 
 from tenderlake.queries.shared_sql import (
     FIELDS,
+    IN_2025,
     LANDED,
     LAST_SET_FIELDS,
     PATCHES,
@@ -15,8 +16,11 @@ from tenderlake.queries.shared_sql import (
     joined,
     number_at,
     patched,
+    records_of,
     text_at,
+    with_elements,
 )
+from tenderlake.schemas import NOTICE, leaf_paths
 
 _COPIES = """
 copies AS (
@@ -148,6 +152,52 @@ WITH {STORED}, {LANDED}, {_COPIES}, {_SURVIVORS}
 SELECT {FIELDS} FROM survivors ANTI JOIN winners USING (numeroControlePNCP)
 UNION ALL SELECT {FIELDS} FROM winners"""
 
+_NEW_ID = """(SELECT greatest(max(doc_id), 0) FROM stored_notices)
+    + row_number() OVER (ORDER BY fetched_at, page_id, pos)"""
+
+IDS_OF_INSERTED_RECORDS = f"""
+SELECT page_id, pos, {_NEW_ID} AS doc_id,
+    {text_at("record", ".numeroControlePNCP")} AS numeroControlePNCP
+FROM ({records_of(with_elements("notice_pages WHERE http_status = 200"))})"""
+
+# The documents after the deletions and then a merge, with their ids.
+_CHANGED = f"""
+{STORED}, {LANDED}, {_COPIES}, {_SURVIVORS},
+firsts AS (SELECT numeroControlePNCP, min(doc_id) AS doc_id FROM survivors GROUP BY ALL),
+documents AS (
+    SELECT doc_id, {FIELDS} FROM survivors ANTI JOIN winners USING (numeroControlePNCP)
+    UNION ALL SELECT doc_id, {FIELDS} FROM winners JOIN firsts USING (numeroControlePNCP)
+    UNION ALL SELECT {_NEW_ID}, {FIELDS} FROM winners ANTI JOIN firsts USING (numeroControlePNCP)
+)"""
+
+_LEAVES = {path: path.rpartition(".")[2] for path in leaf_paths(NOTICE)}
+_DIFFERING = ", ".join(
+    f"if(b.{leaf} IS DISTINCT FROM a.{leaf}, '{path}', NULL)" for path, leaf in _LEAVES.items()
+)
+
+NET_CHANGES_PER_DOCUMENT = f"""
+WITH {_CHANGED}
+SELECT * FROM (
+    SELECT doc_id, coalesce(a.numeroControlePNCP, b.numeroControlePNCP) AS numeroControlePNCP,
+        CASE WHEN b.doc_id IS NULL THEN 'inserted' WHEN a.doc_id IS NULL THEN 'deleted'
+            ELSE 'updated' END AS action,
+        CASE WHEN action = 'updated' THEN concat_ws(',', {_DIFFERING}) END AS changed
+    FROM stored b FULL JOIN documents a USING (doc_id)
+) WHERE changed IS DISTINCT FROM ''"""
+
+REFINED_AFTER_CHANGES = f"""
+WITH {_CHANGED}
+SELECT {REFINED} FROM documents WHERE numeroControlePNCP IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY numeroControlePNCP ORDER BY doc_id DESC) = 1"""
+
+SEARCH_AFTER_CHANGES = f"""
+WITH {_CHANGED}
+SELECT row_number() OVER (ORDER BY dataPublicacaoPncp, numeroControlePNCP NULLS LAST, doc_id)
+        AS row_no,
+    (row_no - 1) // 50 + 1 AS pagina, doc_id, numeroControlePNCP, dataPublicacaoPncp,
+    situacaoCompraNome, valorTotalEstimado
+FROM documents WHERE {IN_2025} AND codigoModalidadeContratacao = 6 AND ufSigla = 'PE'"""
+
 JOURNAL_OF_EVENTS = f"""
 WITH {STORED}, {LANDED}, {PATCHES},
 events AS (

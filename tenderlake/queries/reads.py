@@ -161,6 +161,12 @@ def answer_saved_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_filters(read_spread(spark, data_dir, "stored_notices"), saved)
 
 
+def answer_filters_from_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the collection with its untyped members parsed, then answer all saved filters."""
+    saved = read_table(spark, data_dir, "saved_filters")
+    return collection.find_many(bucketed_collection(spark, data_dir), saved)
+
+
 def search_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current notices about school purchases, however they spell the two words."""
     stored = read_spread(spark, data_dir, "stored_notices")

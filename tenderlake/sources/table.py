@@ -211,10 +211,12 @@ class Table:
         The job sees no later version but its own. Its drafts are the successors of what it saw, so
         they raise ``WriteConflict`` if another job has written since.
         """
-        if self._pin is not None:
-            return self
+        return self.as_of(self.next_number() - 1) if self._pin is None else self
+
+    def as_of(self, number: int) -> Table:
+        """This table as a version left it, for as long as that version's folders are kept."""
         view = copy.copy(self)
-        view._pin = self.next_number() - 1
+        view._pin = number
         return view
 
     def next_number(self) -> int:
@@ -273,13 +275,18 @@ class Table:
         return next((v for v in map(self.version, finished) if v.label == label), None)
 
     def read(
-        self, if_absent: StructType | None = None, partitions: Sequence[str] | None = None
+        self,
+        if_absent: StructType | None = None,
+        partitions: Sequence[str] | None = None,
+        after: int | None = None,
     ) -> DataFrame:
         """The current rows, or those in some ``partitions``, which are named like ``a=1/b=2``.
 
-        A table that was never written is an error, unless given a schema.
+        With ``after``, only those that later versions wrote. A table that was never written is an
+        error, unless given a schema.
         """
-        rows = (share.rows.drop(BUCKET) for share in self.shares(if_absent, partitions))
+        shares = self.shares(if_absent, partitions, after=after)
+        rows = (share.rows.drop(BUCKET) for share in shares)
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
 
     def shares(
@@ -287,29 +294,30 @@ class Table:
         if_absent: StructType | None = None,
         partitions: Sequence[str] | None = None,
         hidden: bool = False,
+        after: int | None = None,
     ) -> list[Share]:
         """The rows of ``read``, apart by how they lie; if asked, with their ``hidden`` columns."""
-        live = self.live_rows()
+        live = [(v, names if v.number > (after or 0) else []) for v, names in self.live_rows()]
         if partitions is not None:
             wanted = set(partitions)
             live = [(version, [n for n in names if n in wanted]) for version, names in live]
-        if self.reads_initial():
+        if after is None and self.reads_initial():
             adopted = Share(self.initial.withColumn(_VERSION, F.lit(0)))
             shares = [adopted, *(self._scan(live, ROWS, None, hidden) if live else [])]
         else:
             emptied = [(v, []) for v in self.live_versions() if v.counts.get(ROWS) == 0]
             shares = self._scan(emptied + live, ROWS, if_absent, hidden)
 
-        if retired := self.retired():
+        if retired := self.retired(after or 0):
             key, *bounds = retired.table.columns
             limits = retired.narrowed(retired.table.toDF(key, *(f"_last{name}" for name in bounds)))
             is_retired = F.expr(" AND ".join(f"`{name}` <= `_last{name}`" for name in bounds))
             shares = [share.join(limits, "left_anti", is_retired) for share in shares]
         return [replace(share, rows=share.rows.drop(_VERSION)) for share in shares]
 
-    def retired(self) -> Lookup | None:
+    def retired(self, after: int = 0) -> Lookup | None:
         """A key and bounds: the rows that have the key and exceed none of these are retired."""
-        holders = [version for version in self.live_versions() if version.counts.get(RETIRED)]
+        holders = [v for v in self.live_versions() if v.number > after and v.counts.get(RETIRED)]
         if not holders:
             return None
         [listed] = self._scan([(version, [""]) for version in holders], RETIRED)

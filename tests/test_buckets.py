@@ -14,6 +14,7 @@ from tests.support import (
     files_read,
     frame,
     page,
+    plan_of,
     plans_run_by,
     request,
     rows_of,
@@ -88,7 +89,7 @@ def test_a_merge_retires_all_copies_of_a_hot_key_with_one_row(spark, large):
 def test_a_change_to_few_keys_opens_only_their_buckets(spark, large):
     keys = spark.createDataFrame([("k3",), ("k4",)], "key string")
     found = collection.by_key(large).holding(keys)
-    assert files_read(found) <= 2 and found.count() == 4
+    assert 0 < files_read(found) <= 2 and found.count() == 4
 
 
 def test_adopted_data_is_bucketed_only_when_a_change_is_too_large_to_broadcast(spark, tmp_path):
@@ -112,6 +113,23 @@ def test_rows_appended_without_buckets_are_changed_too_and_not_retired_early(spa
     assert collection.by_key(large).marks["doc_id"] == 900
 
 
+def test_a_read_goes_on_after_its_last_document_whatever_went_before_it(spark, large):
+    first = [row.doc_id for row in collection.find(large, {KEY: "hot"}, 3).collect()]
+    changes.apply_deletions(large, frame(spark, "notice_deletions", DELETIONS[:2]))
+    following = collection.find(large, {KEY: "hot"}, 3, after=max(first))
+    assert first + [row.doc_id for row in following.collect()] == list(range(400, 406))
+    assert "GreaterThan(doc_id,402)" in plan_of(following)
+
+
+def test_saved_filters_read_the_stored_variants_and_not_the_text(spark, table):
+    rows = [document(n, "a", extra_json=f'{{"lote": {{"n": {n % 2}}}}}') for n in range(4)]
+    collection.by_key(table, create=True).replace(frame(spark, "stored_notices", rows))
+    saved = frame(spark, "saved_filters", [{"filter_id": 7, "filter_json": '{"lote.n": 1}'}])
+    found = collection.find_many(table, saved)
+    assert sorted(found.collect()) == [(7, 1, "a"), (7, 3, "a")]
+    assert "_members" in plan_of(found) and "extra_json" not in plan_of(found)
+
+
 def test_nothing_is_left_in_the_catalog(spark, large):
     large.read().count()
     assert [t.name for t in spark.catalog.listTables() if t.name.startswith("tenderlake_")] == []

@@ -95,3 +95,22 @@ def test_ids_of_an_old_version_cannot_go_into_a_newer_draft(spark, notices):
     collection.insert_notices(notices, landed(spark, "c"))
     with pytest.raises(WriteConflict), notices.appending() as draft:
         store.add(draft, frame(spark, "stored_notices", [document(store.marks["doc_id"] + 1, "b")]))
+
+
+def test_a_delivery_that_is_sent_twice_at_once_is_stored_once_under_the_same_ids(spark, notices):
+    def deliver():
+        return collection.insert_once(Table(spark, notices.path), landed(spark, "b"), "monday")
+
+    with overtaken(deliver):
+        assert retrying(deliver, retries=1).collect() == [(1, 0, 3, "b")]
+    assert ids_of(notices) == [(1, "a"), (2, "a"), (3, "b")]
+
+
+def test_a_receipt_outlives_its_documents(spark, notices):
+    receipts = collection.insert_once(notices, landed(spark, "b"), "monday").collect()
+    collection.by_key(notices).replace(notices.read().limit(0))
+    assert collection.insert_once(notices, landed(spark, "b"), "monday").collect() == receipts
+    assert collection.insert_once(notices, landed(spark, "b").limit(0), "empty").collect() == []
+    assert ids_of(notices) == []
+    with pytest.raises(ValueError, match="label"):
+        collection.insert_once(notices, landed(spark, "b"), "")

@@ -46,6 +46,7 @@ STATEMENTS = {
     reads.filter_array_members: reads_sql.DOCUMENTS_WITH_ARRAY_MEMBERS,
     reads.extract_untyped_fields: reads_sql.PROMOTED_FIELDS,
     reads.answer_saved_filters: reads_sql.SAVED_FILTER_MATCHES,
+    reads.answer_filters_from_collection: reads_sql.SAVED_FILTER_MATCHES,
     reads.search_descriptions: reads_sql.NOTICES_WITH_SEARCHED_WORDS,
     reads.filter_universities_by_country: reads_sql.UNIVERSITIES_OF_COUNTRY,
     changes.update_outcomes: changes_sql.UPDATE_OUTCOMES,
@@ -55,6 +56,10 @@ STATEMENTS = {
     changes.journal_collection_changes: changes_sql.JOURNAL_OF_EVENTS,
     changes.fold_collection_changes: changes_sql.NOTICES_AFTER_DELETIONS_AND_MERGE,
     changes.resume_deletions: changes_sql.DELETION_OUTCOMES,
+    changes.insert_with_receipts: changes_sql.IDS_OF_INSERTED_RECORDS,
+    changes.diff_collection_versions: changes_sql.NET_CHANGES_PER_DOCUMENT,
+    changes.refine_after_changes: changes_sql.REFINED_AFTER_CHANGES,
+    changes.search_after_changes: changes_sql.SEARCH_AFTER_CHANGES,
     changes.upsert_raw_notices: changes_sql.MERGED_RAW_NOTICES,
     changes.upsert_refined_notices: changes_sql.MERGED_REFINED_NOTICES,
     changes.upsert_universities: changes_sql.MERGED_UNIVERSITIES,
