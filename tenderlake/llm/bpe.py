@@ -39,7 +39,11 @@ class Lexicon:
 
 
 def compile_lexicon(docs: DataFrame, tokenizer_file: str, n_words: int = 100_000) -> Lexicon:
-    """Compile up to ``n_words`` most frequent words of ``docs`` into the shared folder."""
+    """Compile up to ``n_words`` most frequent words of ``docs`` into the shared folder.
+
+    Null texts have no words, repeated rows count again, and an empty table gives an empty lexicon.
+    Which of equally frequent words get in changes the work of encoding, never its ids.
+    """
     spark, model = docs.sparkSession, BytePairModel(tokenizer_file)
 
     def count_words(batches: Batches) -> Batches:

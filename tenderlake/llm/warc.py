@@ -139,7 +139,8 @@ def index_payloads(records: DataFrame) -> DataFrame:
     """One row per record, with the length and SHA-256 of its payload or of the one it revisits.
 
     ``refers_to`` is the page of the response that a revisit points to. ``problem`` may also be
-    ``wrong_digest``, or ``missing_response`` for a revisit that leads nowhere.
+    ``wrong_digest``, or ``missing_response`` for a revisit that leads nowhere. A record that was
+    archived several times has one row.
     """
     measured = checkpoint(
         records.withColumn("payload_bytes", F.length("payload").cast("long"))

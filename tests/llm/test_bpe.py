@@ -90,6 +90,13 @@ def test_documents_round_trip_whatever_the_lexicon_holds(spark, library, n_words
         assert decoded[doc_id].text == (text or "")
 
 
+def test_null_and_empty_ids_decode_to_empty_texts(spark, library):
+    rows = [(1, None), (2, b""), (None, struct.pack("<I", library.token_to_id("a")))]
+    encoded = spark.createDataFrame(rows, "doc_id long, ids binary")
+    decoded = decode_documents(encoded, default_tokenizer_file())
+    assert decoded.collect() == [(1, ""), (2, ""), (None, "a")]
+
+
 def test_an_empty_table(spark):
     none = documents(spark, [])
     assert encode_documents(none, compile_lexicon(none, default_tokenizer_file())).collect() == []

@@ -2,6 +2,10 @@
 
 import gzip
 import hashlib
+import http.client
+import io
+from collections import defaultdict
+from types import SimpleNamespace
 
 import pyarrow as pa
 
@@ -29,6 +33,27 @@ def segments(name, block, total=None):
     ]
 
 
+def read_plainly(archive):
+    """The payload of each page with a response, by the standard library's HTTP client."""
+    stream, blocks, pages = io.BytesIO(archive), defaultdict(dict), {}
+    while stream.readline():
+        head = http.client.parse_headers(stream)
+        origin = head.get("WARC-Segment-Origin-ID", head["WARC-Record-ID"])
+        number = int(head.get("WARC-Segment-Number", 1))
+        blocks[origin][number] = stream.read(int(head["Content-Length"]))
+        assert stream.read(4) == b"\r\n\r\n"
+        if head["WARC-Type"] == "response":
+            pages[origin] = head["WARC-Page-ID"] and int(head["WARC-Page-ID"])
+
+    def payload(origin):
+        block = b"".join(part for _, part in sorted(blocks[origin].items()))
+        answer = http.client.HTTPResponse(SimpleNamespace(makefile=lambda _: io.BytesIO(block)))
+        answer.begin()
+        return answer.read()
+
+    return {page_id: payload(origin) for origin, page_id in pages.items()}
+
+
 def test_pages_come_back_byte_for_byte(spark, crowded, tmp_path):
     tricky = "é😀\r\n\r\nWARC/1.1\r\n0\r\n\r\n\x00" * 30
     htmls = [None, "", "x" * 99, "x" * 99, "y" * 100, "y" * 100, tricky, tricky, prose(1, 40_000)]
@@ -53,6 +78,7 @@ def test_pages_come_back_byte_for_byte(spark, crowded, tmp_path):
         assert found[i][1:3] == (len(data), hashlib.sha256(data).hexdigest())
     written = b"".join(gzip.decompress(f.read_bytes()) for f in (tmp_path / "warc").glob("*.gz"))
     assert written.startswith(b"WARC/1.1\r\n") and b"WARC-Type: continuation" in written
+    assert read_plainly(written) == payloads
 
 
 def test_segments_are_gathered_across_files_and_verified(spark, tmp_path):
