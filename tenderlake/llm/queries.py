@@ -11,6 +11,7 @@ from tenderlake.llm import (
     jaccard_join,
     language_id,
     lm_scoring,
+    page_outcomes,
     pii,
     simhash,
     token_alignment,
@@ -118,8 +119,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: whether to allow its url, by four rules and else by how its host's pages fared."""
-    pages = read(spark, data_dir, "pages")
-    reputation = url_filter.fit_reputation(url_filter.label_pages(pages))
+    pages, docs, labels = (read(spark, data_dir, n) for n in ("pages", "documents", "labels"))
+    outcomes = page_outcomes.label_pages(pages, page_outcomes.fit_judge(docs, labels), TOXIC_FROM)
+    reputation = url_filter.fit_reputation(outcomes)
     return url_filter.judge_urls(pages, reputation, URL_RULES)
 
 

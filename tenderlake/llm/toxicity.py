@@ -137,19 +137,19 @@ class _Matcher:
         return [hit for start, hit in best.items() if start not in excused], len(words)
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
+def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon(), *kept: str) -> DataFrame:
     """``doc_id``, ``score`` from 0 to 1, ``n_hits``, ``density`` and the distinct ``terms`` found.
 
     Of the terms that match at one word only the heaviest counts; in a tie, the last by name.
 
     A text without a hit, which includes a null or empty one, gets the lowest score. Texts are
     searched whole. Every row gives one row, also a repeated one or one without an id; other columns
-    are ignored, and an empty table gives no rows.
+    are ignored unless ``kept`` names them, and an empty table gives no rows.
     """
-    measured = _measure(whole_texts(docs), "doc_id", lexicon)
+    measured = _measure(whole_texts(docs, *kept), lexicon)
     logit = lexicon.intercept + lexicon.slope * F.log("density")
     score = (1 / (1 + F.exp(-logit))).alias("score")
-    return measured.select("doc_id", score, "n_hits", "density", "terms")
+    return measured.select("doc_id", score, "n_hits", "density", "terms", *kept)
 
 
 def fit_lexicon(
@@ -179,13 +179,14 @@ def fit_lexicon(
         return start
     candidates = _candidates(examples, classes["toxic"], classes["clean"])
     lexicon = replace(start, terms=_uncovered(candidates) | dict(start.terms))
-    points = _measure(examples, "toxic", lexicon).select("density", "toxic").toArrow()
+    points = _measure(examples, lexicon).select("density", "toxic").toArrow()
     intercept, slope = _logistic(np.log(points["density"]), points["toxic"].to_numpy(), start)
     return replace(lexicon, intercept=intercept, slope=slope)
 
 
-def _measure(texts: DataFrame, carried: str, lexicon: Lexicon) -> DataFrame:
-    """The hits in each text, beside its whole-number column ``carried``."""
+def _measure(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The hits in each text, beside the other columns."""
+    carried = texts.drop("text").schema
 
     def measure(batches: Batches) -> Batches:
         matcher = _Matcher(lexicon)
@@ -195,14 +196,14 @@ def _measure(texts: DataFrame, carried: str, lexicon: Lexicon) -> DataFrame:
             terms = [sorted({term for _, term in hits}) for hits in found]
             yield pa.record_batch(
                 {
-                    carried: batch[carried].cast(pa.int64()),
+                    **{name: batch[name] for name in carried.names},
                     "n_hits": pa.array(map(len, found), pa.int64()),
                     "density": _LEAST_DENSITY + weights / (np.array(lengths) + _LENGTH_PRIOR),
                     "terms": pa.array(terms, pa.list_(pa.string())),
                 }
             )
 
-    schema = f"{carried} long, n_hits long, density double, terms array<string>"
+    schema = f"{carried.toDDL()}, n_hits long, density double, terms array<string>"
     return texts.mapInArrow(measure, schema)
 
 

@@ -26,10 +26,6 @@ TWO_LABEL_SUFFIXES = (
     "ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br",
     "com.cn", "com.mx", "com.tr", "edu.br", "gov.br", "gov.uk", "org.br", "org.uk",
 )
-# Words of gambling, pharmacy, adult and link spam.
-SPAM_WORDS = (
-    "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx"
-)
 _LEVELS = ("suffix", "domain", "site")
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 2.0, 1000.0
 
@@ -44,26 +40,6 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, "://[^/?#]*+([^?#]*)", 1), F.lit(""))
 
 
-def label_pages(
-    pages: DataFrame, spam_words: Sequence[str] = SPAM_WORDS, max_sign_share: float = 0.1
-) -> DataFrame:
-    """``url`` and ``bad``: weak labels for a crawl that has no reviewed ones.
-
-    A page is bad if its url or title has a spam word, or if too much of its text is signs. A page
-    without html or without text has no outcome, so its label is null.
-    """
-    markup = r"(?is)<(script|style)\b.*?(?:</\1|\z)|<[^<>]*+>|&#?\w{1,8};"
-    text = F.regexp_replace("html", markup, "")
-    title = F.regexp_extract("html", r"(?i)<title[^<>]*+>([^<]*)", 1)
-    words = F.split(F.lower(F.concat_ws(" ", "url", title)), r"\P{L}+")
-    spammy = F.arrays_overlap(words, F.lit(list(spam_words)).cast("array<string>"))
-    signs = F.regexp_count("text", F.lit(r"[!#$%&*|^~]"))
-    measured = pages.select("url", spammy.alias("spammy"), text.alias("text"))
-    noisy = F.try_divide(signs, F.length("text")) > max_sign_share
-    bad = F.when(F.length(F.trim("text")) > 0, F.col("spammy") | noisy)
-    return measured.select("url", bad.alias("bad"))
-
-
 @dataclass(frozen=True)
 class Reputation:
     """Labelled pages ``n`` and ``bad`` ones per site, domain and suffix, and the fitted priors."""

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tenderlake.llm import queries
-from tenderlake.llm.url_filter import fit_reputation, judge_urls, label_pages
+from tenderlake.llm.url_filter import fit_reputation, judge_urls
 from tests.llm.corpus import by_id, sample, with_clashes
 
 
@@ -62,16 +62,30 @@ def test_the_strength_of_the_prior_is_recovered(spark):
     assert reputation(spark, hosts).strengths["site"] == pytest.approx(10, rel=0.25)
 
 
-def test_weak_labels(spark):
-    rows = [
-        ("http://a.org/1", "<script>a&&b||c</script><p>Fine &amp; plain text</p>"),
-        ("http://casino-win.org/", "<p>Plain text</p>"),
-        ("http://a.org/2", "<p>buy$$$ now*** here###</p>"),
-        ("http://a.org/3", "<p> </p>"),
-        (None, None),
-    ]
-    labelled = label_pages(spark.createDataFrame(rows, "url string, html string"))
-    assert [row.bad for row in labelled.collect()] == [False, True, True, None, None]
+def beta_quantile(mean, variance, share):
+    size = mean * (1 - mean) / variance - 1
+    x = (np.arange(200_000) + 0.5) / 200_000
+    logs = (mean * size - 1) * np.log(x) + ((1 - mean) * size - 1) * np.log1p(-x)
+    below = np.cumsum(np.exp(logs - logs.max()))
+    return x[np.searchsorted(below, share * below[-1])]
+
+
+def test_posteriors_equal_a_plain_computation_and_bounds_the_beta_quantile(spark):
+    draw = np.random.default_rng(1)
+    names = [f"h{h}.d{d}.{suffix}" for h in range(3) for d in range(3) for suffix in ("de", "fr")]
+    hosts = {name: (int(draw.integers(4, 27)), 30) for name in names}
+    known = reputation(spark, hosts)
+    for name, row in zip(names, judged(spark, [f"http://{n}/" for n in names], known, {})):
+        rate, variance = (sum(bad for bad, _ in hosts.values()) + 1) / (30 * len(hosts) + 2), 0
+        endings = [name[-2:], name[-5:], name, "none"]
+        for level, own, inner in zip(["suffix", "domain", "site"], endings, endings[1:]):
+            others = [hosts[n] for n in names if n.endswith(own) and not n.endswith(inner)]
+            (bad, n), strength = np.sum(others, axis=0), known.strengths[level]
+            rate = (bad + strength * rate) / (n + strength)
+            variance *= (strength / (n + strength)) ** 2
+            variance += rate * (1 - rate) / (n + strength + 1)
+        assert row.bad_rate == pytest.approx(rate)
+        assert row.lower_bound == pytest.approx(beta_quantile(rate, variance, 0.05), abs=0.025)
 
 
 def test_repeated_rows_and_an_empty_table(spark):
