@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,10 +24,11 @@ WIDTH = 16
 _HIDDEN = 32
 _SCORE_LIMIT = 30
 # Few enough that all intermediate arrays stay in the processor's cache.
-_WINDOWS_PER_CALL, _STATES_PER_CALL = 240, 4096
-_WINDOWS_PER_ROUND = 1 << 15
-# States per block. A training step has fewer of each target, and would mostly pad large blocks.
-_SCORING_BLOCK, _TRAINING_BLOCK = 32, 16
+_WINDOWS_PER_CALL, _STATES_PER_CALL = 480, 4096
+_WINDOWS_PER_ROUND = 1 << 14
+# A further block of states costs as much as about this many rows that only fill one up.
+_BLOCK_COST = 12
+_SUMMED_AT_ONCE = 16
 # How far each query of a stride lies after each key of its window.
 _DISTANCE = STRIDE + np.arange(STRIDE)[:, None] - np.arange(2 * STRIDE)
 
@@ -44,7 +46,10 @@ class Windows(NamedTuple):
 
 
 class _Turns(NamedTuple):
-    """Blocks of states whose targets are equal within a block, and equally deep in all blocks."""
+    """Blocks of states whose targets are equal within a block, and equally deep in all blocks.
+
+    A block of ``odds`` has a row for each node of the path, and a column for each state.
+    """
 
     rows: np.ndarray
     states: np.ndarray
@@ -127,11 +132,11 @@ class AttentionModel:
         result = np.zeros(windows.targets.shape, np.float32)
         for first in range(0, len(result), _WINDOWS_PER_ROUND):
             part = windows.take(slice(first, first + _WINDOWS_PER_ROUND))
-            states = _padded([self._states(inputs)["state"] for inputs in _calls(part.inputs)])
+            states = self._states(part.inputs, self._prepared(part.inputs))
             losses = np.zeros(len(states), np.float32)
-            for turns in self._turns(states, part.targets.ravel(), _SCORING_BLOCK):
+            for turns in self._turns(states, part.targets.ravel()):
                 by_node = np.log(np.add(turns.odds, 1, out=turns.odds), out=turns.odds)
-                losses[turns.rows.ravel()] = _row_sums(by_node).ravel()
+                losses[turns.rows] = by_node.sum(axis=1)
             result[first : first + len(part.targets)] = -losses[:-1].reshape(-1, STRIDE)
         return result
 
@@ -146,153 +151,199 @@ class AttentionModel:
 
     def gradients(self, windows: Windows) -> dict[str, tuple]:
         """For each weight: the rows that the windows touch, and the slope of their summed loss."""
-        passes = [self._states(inputs) for inputs in _calls(windows.inputs)]
-        states = _padded([steps["state"] for steps in passes])
-        d_states, slopes = self._output_slopes(states, windows.targets.ravel())
-        by_call = _calls(d_states.reshape(-1, STRIDE, WIDTH))
-        d_inputs, dense = zip(*map(self._block_slopes, passes, by_call))
-        slopes["embedding"] = _sum_by(windows.inputs.ravel(), d_inputs)
-        return slopes | {name: (slice(None), sum(d[name] for d in dense)) for name in dense[0]}
-
-    def _output_slopes(self, states: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, dict]:
-        """The slope of the loss at each state, and at the nodes on the targets' paths."""
-        d_states = np.zeros_like(states)
+        w, passes = self._prepared(windows.inputs), []
+        states = self._states(windows.inputs, w, passes)
+        slopes = self._output_slopes(states, windows.targets.ravel())
+        by_token, dense = _Sums(windows.inputs.ravel(), states.dtype), []
+        calls = zip(
+            _calls(windows.inputs),
+            _calls(states[:-1].reshape(-1, STRIDE, WIDTH)),
+            _calls(by_token.slots.reshape(windows.inputs.shape)),
+        )
+        # The last steps come first, while they are still in the cache.
+        for inputs, d_state, slots in reversed(list(calls)):
+            d_inputs, own = _backward(w, inputs, passes.pop(), d_state.reshape(-1, WIDTH))
+            by_token.put(slots.ravel(), d_inputs)
+            dense.append(own)
+        summed = {name: sum(own[name] for own in dense) for name in dense[0]}
+        d_product, d_scores = summed.pop("product"), summed.pop("scores")
+        summed["query"], summed["key"] = d_product @ w["key"], d_product.T @ w["query"]
+        summed["distance"] = np.bincount(_DISTANCE.clip(0).ravel(), d_scores.ravel())
+        slopes["embedding"] = by_token.totals()
+        return slopes | {name: (slice(None), slope) for name, slope in summed.items()}
+
+    def _prepared(self, inputs: np.ndarray) -> Weights:
+        """The weights and what follows from them alone, such as the probe of each given token.
+
+        The key and value projections are applied on the side of the queries, of which a window has
+        half as many. A probe is a query that has gone through the key projection.
+        """
+        w, is_used = self.weights, np.zeros(len(self.weights["embedding"]), bool)
+        is_used[inputs[:, STRIDE:]] = True
+        used, product = np.flatnonzero(is_used), w["query"] @ w["key"].T
+        probes = np.empty_like(w["embedding"])
+        probes[used] = w["embedding"].take(used, axis=0) @ product
+        mask = np.exp(w["distance"])[_DISTANCE] * (_DISTANCE >= 0)
+        return w | {"product": product, "probes": probes, "mask": mask}
+
+    def _states(self, inputs: np.ndarray, w: Weights, passes: list | None = None) -> np.ndarray:
+        """The state after each token of the windows' second halves, and then a row of zeros.
+
+        ``passes`` gets the steps towards them, for each of the ``_calls``.
+        """
+        states = np.empty((len(inputs) * STRIDE + 1, WIDTH), w["embedding"].dtype)
+        states[-1] = 0
+        for some, out in zip(_calls(inputs), _calls(states[:-1].reshape(-1, STRIDE, WIDTH))):
+            steps = _forward(w, some, out.reshape(-1, WIDTH))
+            if passes is not None:
+                passes.append(steps)
+        return states
+
+    def _output_slopes(self, states: np.ndarray, targets: np.ndarray) -> dict:
+        """The slopes at the nodes on the targets' paths. Each state is replaced by its slope."""
         nodes, d_nodes, d_biases = [targets[:0]], [states[:0]], [states[:0, 0]]
-        for turns in self._turns(states, targets, _TRAINING_BLOCK):
-            d_logits = turns.odds / (turns.odds + 1)
-            d_blocks = d_logits @ turns.vectors.transpose(0, 2, 1)
-            _as_items(d_states)[turns.rows.ravel()] = _as_items(d_blocks)
+        for turns in self._turns(states, targets):
+            d_logits = np.divide(turns.odds, turns.odds + 1, out=turns.odds)
+            d_blocks = d_logits.transpose(0, 2, 1) @ turns.vectors
+            _as_items(states)[turns.rows.ravel()] = _as_items(d_blocks)
+            states[-1] = 0
             d_logits *= turns.against
             is_real = (turns.rows < len(targets)).astype(states.dtype)
             nodes.append(turns.nodes.ravel())
-            d_nodes.append((d_logits.transpose(0, 2, 1) @ turns.states).reshape(-1, WIDTH))
-            d_biases.append((is_real[:, None] @ d_logits).ravel())
+            d_nodes.append((d_logits @ turns.states).reshape(-1, WIDTH))
+            d_biases.append((d_logits @ is_real[:, :, None]).ravel())
+        states[np.flatnonzero(targets < 0)] = 0
         nodes = np.concatenate(nodes)
-        used, d_node = _sum_by(nodes, d_nodes)
+        by_node = _Sums(nodes, states.dtype)
+        by_node.put(by_node.slots, np.concatenate(d_nodes))
+        used, d_node = by_node.totals()
         d_bias = np.bincount(nodes, np.concatenate(d_biases))[used]
-        return d_states[:-1], {"node": (used, d_node), "node_bias": (used, d_bias)}
-
-    def _block_slopes(self, a: Weights, d_state: np.ndarray) -> tuple[np.ndarray, Weights]:
-        """Back through the steps of ``_states``: the slopes at its inputs and its own weights."""
-        w, d_state = self.weights, d_state.reshape(-1, WIDTH)
-        d_hidden = d_state @ w["down"].T
-        d_hidden *= a["hidden"] > 0
-        d_mixed = d_state + d_hidden @ w["up"].T
-        d_attended = (d_mixed @ w["value"].T).reshape(-1, STRIDE, WIDTH)
-        shares = a["shares"]
-        d_scores = d_attended @ a["keys"]
-        d_scores -= _spread_sums(d_scores * shares)
-        d_scores *= shares
-        d_probe = (d_scores @ a["x"]).reshape(-1, WIDTH)
-        d_product = a["own"].T @ d_probe
-        d_x = shares.transpose(0, 2, 1) @ d_attended
-        d_x += d_scores.transpose(0, 2, 1) @ a["probe"]
-        d_own = d_mixed + d_probe @ (w["key"] @ w["query"].T)
-        d_x[:, STRIDE:] += d_own.reshape(-1, STRIDE, WIDTH)
-        return d_x.reshape(-1, WIDTH), {
-            "query": d_product @ w["key"],
-            "key": d_product.T @ w["query"],
-            "value": a["attended"].T @ d_mixed,
-            "distance": np.bincount(_DISTANCE.clip(0).ravel(), d_scores.sum(axis=0).ravel()),
-            "up": a["mixed"].T @ d_hidden,
-            "down": a["hidden"].T @ d_state,
-        }
+        return {"node": (used, d_node), "node_bias": (used, d_bias)}
 
-    def _states(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
-        """The state after each token of the windows' second halves, and the steps towards it.
-
-        The key and value projections are applied on the side of the queries, of which a window has
-        half as many. Padding follows a text's last token, so the causal mask hides it.
-        """
-        w = self.weights
-        x = w["embedding"].take(inputs, axis=0)
-        own = x[:, STRIDE:].reshape(-1, WIDTH)
-        probe = (own @ (w["query"] @ w["key"].T)).reshape(-1, STRIDE, WIDTH)
-        keys = x.transpose(0, 2, 1).copy()
-        raw = probe @ keys
-        np.exp(np.clip(raw, -_SCORE_LIMIT, _SCORE_LIMIT, out=raw), out=raw)
-        raw *= np.exp(w["distance"])[_DISTANCE] * (_DISTANCE >= 0)
-        raw[inputs[:, 0] < 0, :, :STRIDE] = 0
-        shares = np.divide(raw, _spread_sums(raw), out=raw)
-        attended = (shares @ x).reshape(-1, WIDTH)
-        mixed = attended @ w["value"]
-        mixed += own
-        hidden = mixed @ w["up"]
-        state = hidden.clip(0, np.inf, out=hidden) @ w["down"]
-        state += mixed
-        steps = {"x": x, "keys": keys, "own": own, "probe": probe, "shares": shares}
-        return steps | {"attended": attended, "mixed": mixed, "hidden": hidden, "state": state}
-
-    def _turns(self, states: np.ndarray, targets: np.ndarray, size: int) -> Iterator[_Turns]:
+    def _turns(self, states: np.ndarray, targets: np.ndarray) -> Iterator[_Turns]:
         """The odds of the wrong turn at every node on the targets' paths.
 
         States with equal targets share a path, so a block of them is one small matrix product.
+        Equally deep targets are about equally frequent, and get blocks of a size that suits them.
         """
-        tokens, rows = _blocks_of(targets, size)
+        order, tokens, counts = _sorted_places(targets)
+        by_depth = np.argsort(self.tree.depths[tokens], kind="stable")
+        order = order[ranges(offsets_of(counts)[by_depth], counts[by_depth])]
+        tokens, counts = tokens[by_depth], counts[by_depth]
         depths = self.tree.depths[tokens]
-        for depth in np.unique(depths):
-            equally_deep = np.flatnonzero(depths == depth)
-            for first in range(0, len(equally_deep), _STATES_PER_CALL // size):
-                blocks = equally_deep[first : first + _STATES_PER_CALL // size]
-                distinct = tokens[blocks[run_starts(tokens[blocks])]]
-                own = distinct.searchsorted(tokens[blocks])
-                path = self.tree.offsets[distinct, None] + np.arange(depth)
-                nodes = self.tree.nodes[path]
-                against = -self.tree.turns[path][:, None].astype(states.dtype)
-                vectors = self.weights["node"].take(nodes, axis=0).transpose(0, 2, 1) * against
-                vectors = np.ascontiguousarray(vectors).take(own, axis=0)
-                taken = states.take(rows[blocks], axis=0)
-                odds = taken @ vectors
-                odds += (self.weights["node_bias"][nodes][:, None] * against)[own]
-                np.exp(np.clip(odds, -80, 80, out=odds), out=odds)
-                yield _Turns(rows[blocks], taken, nodes[own], against[own], vectors, odds)
+        usual = np.bincount(depths, counts)[depths] / np.bincount(depths)[depths]
+        sizes = np.ceil(np.minimum(2 * usual, np.sqrt(2 * _BLOCK_COST * usual))).astype(np.int64)
+        n_blocks = -(-counts // sizes)
+        starts = offsets_of(n_blocks * sizes)
+        places = np.full(starts[-1], len(targets))
+        places[ranges(starts[:-1], counts)] = order
+
+        for first, end in pairwise([*run_starts(depths), len(depths)]):
+            blocks = places[starts[first] : starts[end]].reshape(-1, sizes[first])
+            paths = np.repeat(self.tree.offsets[tokens[first:end]], n_blocks[first:end])
+            per_call = max(_STATES_PER_CALL // sizes[first], 1)
+            for at in range(0, len(blocks), per_call):
+                path = paths[at : at + per_call, None] + np.arange(depths[first])
+                yield self._turns_of(states, blocks[at : at + per_call], path)
+
+    def _turns_of(self, states: np.ndarray, rows: np.ndarray, path: np.ndarray) -> _Turns:
+        nodes = self.tree.nodes[path]
+        against = -self.tree.turns[path][:, :, None].astype(states.dtype)
+        vectors = self.weights["node"].take(nodes, axis=0)
+        vectors *= against
+        taken = states.take(rows, axis=0)
+        odds = vectors @ taken.transpose(0, 2, 1)
+        odds += self.weights["node_bias"][nodes][:, :, None] * against
+        np.exp(odds.clip(-80, 80, out=odds), out=odds)
+        return _Turns(rows, taken, nodes, against, vectors, odds)
+
+
+def _forward(w: Weights, inputs: np.ndarray, state: np.ndarray) -> Weights:
+    """Fill ``state`` for some windows, and return the steps towards it.
+
+    Padding follows a text's last token, so the causal mask hides it.
+    """
+    x = w["embedding"].take(inputs, axis=0)
+    shares = w["probes"].take(inputs[:, STRIDE:], axis=0) @ x.transpose(0, 2, 1)
+    np.exp(shares.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=shares), out=shares)
+    shares *= w["mask"]
+    shares[inputs[:, 0] < 0, :, :STRIDE] = 0
+    shares *= 1 / _row_sums(shares)
+    attended = (shares @ x).reshape(-1, WIDTH)
+    mixed = attended @ w["value"]
+    mixed += x[:, STRIDE:].reshape(-1, WIDTH)
+    hidden = mixed @ w["up"]
+    np.matmul(hidden.clip(0, np.inf, out=hidden), w["down"], out=state)
+    state += mixed
+    return {"shares": shares, "attended": attended, "mixed": mixed, "hidden": hidden}
+
+
+def _backward(
+    w: Weights, inputs: np.ndarray, steps: Weights, d_state: np.ndarray
+) -> tuple[np.ndarray, Weights]:
+    """Back through ``_forward``: the slopes at its inputs, and at its own weights."""
+    slopes = {"down": steps["hidden"].T @ d_state}
+    d_hidden = d_state @ w["down"].T
+    d_hidden *= steps["hidden"] > 0
+    slopes["up"] = steps["mixed"].T @ d_hidden
+    d_mixed = d_hidden @ w["up"].T
+    d_mixed += d_state
+    slopes["value"] = steps["attended"].T @ d_mixed
+    d_attended = (d_mixed @ w["value"].T).reshape(-1, STRIDE, WIDTH)
+
+    x, shares = w["embedding"].take(inputs, axis=0), steps["shares"]
+    d_scores = d_attended @ x.transpose(0, 2, 1)
+    d_scores -= np.einsum("wqk,wqk->wq", d_scores, shares)[:, :, None]
+    d_scores *= shares
+    d_probe = (d_scores @ x).reshape(-1, WIDTH)
+    slopes["scores"] = d_scores.sum(axis=0)
+    slopes["product"] = x[:, STRIDE:].reshape(-1, WIDTH).T @ d_probe
+    d_mixed += d_probe @ w["product"].T
+    # An input is both a value and a key. One product adds up its slopes in the two roles.
+    by_role = np.hstack([d_attended, w["probes"].take(inputs[:, STRIDE:], axis=0)])
+    d_x = np.matmul(np.hstack([shares, d_scores]).transpose(0, 2, 1), by_role, out=x)
+    d_x[:, STRIDE:] += d_mixed.reshape(-1, STRIDE, WIDTH)
+    return d_x, slopes
+
+
+class _Sums:
+    """Adds up rows by their keys. Each row is ``put`` into its slot, in a block of its key."""
+
+    def __init__(self, keys: np.ndarray, dtype: np.dtype):
+        order, self._keys, counts = _sorted_places(keys)
+        self._starts = offsets_of(-(-counts // _SUMMED_AT_ONCE))
+        # The rows of the key -1 go to a last block, which is not added up.
+        self._blocks = np.zeros((self._starts[-1] + 1, _SUMMED_AT_ONCE, WIDTH), dtype)
+        self.slots = np.full(len(keys), -1)
+        self.slots[order] = ranges(self._starts[:-1] * _SUMMED_AT_ONCE, counts)
+
+    def put(self, slots: np.ndarray, rows: np.ndarray) -> None:
+        _as_items(self._blocks)[slots] = _as_items(rows)
+
+    def totals(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each key but -1, and the sum of its rows."""
+        by_block = np.ones(_SUMMED_AT_ONCE, self._blocks.dtype) @ self._blocks[:-1]
+        return self._keys, np.add.reduceat(by_block, self._starts[:-1], axis=0)
 
 
 def _calls(windows: np.ndarray) -> list[np.ndarray]:
     return np.split(windows, range(_WINDOWS_PER_CALL, len(windows), _WINDOWS_PER_CALL))
 
 
-def _padded(parts: list[np.ndarray]) -> np.ndarray:
-    """The rows of all parts, and then the row of zeros that fills up blocks."""
-    return np.concatenate([*parts, np.zeros((1, WIDTH), parts[0].dtype)])
-
-
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums over a short last axis, for which a product is much faster than ``sum``."""
     width = values.shape[-1]
     return (values.reshape(-1, width) @ np.ones(width, values.dtype)).reshape(*values.shape[:-1], 1)
 
 
-def _spread_sums(values: np.ndarray) -> np.ndarray:
-    """``_row_sums`` in the place of every value, which is faster than to broadcast them."""
-    width = values.shape[-1]
-    return (values.reshape(-1, width) @ np.ones((width, width), values.dtype)).reshape(values.shape)
-
-
 def _as_items(states: np.ndarray) -> np.ndarray:
     """A view with one item for each state, so that indexing moves it in one piece."""
     return states.view(f"V{WIDTH * states.itemsize}").ravel()
 
 
-def _blocks_of(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of equal keys in blocks, and each block's key, in order. The key -1 is left out.
-
-    A key's last block is filled up with ``len(keys)``.
-    """
+def _sorted_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of all keys but -1 in the order of the keys; each distinct key; and its count."""
     counts = np.bincount(keys + 1, minlength=1)
     order = np.argsort((keys + 1).astype(np.min_scalar_type(len(counts))), kind="stable")
-    present = np.flatnonzero(counts[1:])
-    n_blocks = -(-counts[present + 1] // size)
-    starts = offsets_of(n_blocks) * size
-    places = np.full(starts[-1], len(keys))
-    places[ranges(starts[:-1], counts[present + 1])] = order[counts[0] :]
-    return np.repeat(present, n_blocks), places.reshape(-1, size)
-
-
-def _sum_by(keys: np.ndarray, parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Each key but -1, and the sum of its rows, which come in ``parts``."""
-    keys, places = _blocks_of(keys, _TRAINING_BLOCK)
-    rows, starts = _padded(parts), run_starts(keys)
-    ones = np.ones(_TRAINING_BLOCK, rows.dtype)
-    by_block = np.concatenate([ones @ rows.take(some, axis=0) for some in _calls(places)])
-    return keys[starts], np.add.reduceat(by_block, starts, axis=0)
+    present = np.flatnonzero(counts[1:] > 0)
+    return order[counts[0] :], present, counts[present + 1]
