@@ -10,6 +10,10 @@
    bound reaches the threshold is the group opened and compared member by member.
 
 An opened group reports link counts and a spanning forest, never its pairs.
+
+Counting links compares all groups of a family of near copies with each other. Components need far
+less: each group of a large family is first compared with two neighbours, and the matrix then passes
+over the groups that this has connected.
 """
 
 from __future__ import annotations
@@ -37,24 +41,34 @@ from tenderlake.llm.batches import (
 )
 from tenderlake.operators.components import connected_components
 from tenderlake.operators.joins import Lookup
+from tenderlake.operators.ordering import scan_groups, top_per_group
 from tenderlake.session import checkpoint, checkpoint_measured
 
 # The owner of a shingle that is known to occur in several classes.
 _MANY = 0
 _ENTRIES_PER_BUCKET = 1_000_000
+_NEIGHBOURS = 2
+# A smaller component is cheaper to compare again than to give groups of its own.
+_LEAST_FAMILY = 32
 
 Batches = Iterator[pa.RecordBatch]
 
 
 def link_documents(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 75, group_shingles: int = 50_000
+    docs: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 75,
+    group_shingles: int = 50_000,
+    count_links: bool = True,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` of every document.
 
     Two documents link if their shingle sets overlap in at least ``percent`` of their union.
     ``component_id`` is the smallest id that links lead to, and ``n_links`` the number of other
     documents linked directly. Shingles are compared by their 64-bit hashes. ``group_shingles`` is
-    the size at which groups are split; it changes the work, never the result.
+    the size at which groups are split; it changes the work, never the result. Without
+    ``count_links`` there is no ``n_links``, and the same components cost about linear work in the
+    size of a family of near copies.
 
     A null or blank text has no shingles and no links. A text of fewer than ``shingle_words`` words
     is one shingle. Texts are used whole. Rows that share an id count as one document, rows without
@@ -84,11 +98,12 @@ def link_documents(
     )
     sets = _shingle_sets(texts, hopeful, shingle_words)
     members = _grouped(_by_rarity(sets, percent), group_shingles)
-    found = checkpoint(
-        _tiles(members, percent).mapInArrow(
-            partial(_open_groups, percent=percent), "class_id long, other long, links long"
-        )
-    )
+    crowded = members.where(F.isnotnull("shares"))
+    if count_links or crowded.isEmpty():
+        found = _opened(_tiles(members, percent), percent)
+    else:
+        found = _opened(_neighbour_tiles(crowded), percent)
+        found = found.union(_opened(_tiles(_with_families(members, found), percent), percent))
 
     links = found.groupBy("class_id").agg(F.sum("links").alias("links"))
     per_class = classes.join(links, "class_id", "left").join(_components(found), "class_id", "left")
@@ -99,12 +114,13 @@ def link_documents(
         (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
     )
     linked = Lookup(outcomes.where("n_links > 0"), ["owner", "rest"]).join(documents, "left")
-    return linked.select(
+    result = linked.select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.zeroifnull("n_links").alias("n_links"),
     )
+    return result if count_links else result.drop("n_links")
 
 
 def _least_overlap(size: Column, percent: int) -> Column:
@@ -240,17 +256,63 @@ def _grouped(classes: DataFrame, group_shingles: int) -> DataFrame:
     return marked.withColumn("group", F.xxhash64("anchor", share))
 
 
-def _tiles(members: DataFrame, percent: int) -> DataFrame:
-    """A group's ``union`` and ``members`` with some ``queries``; null ones mean its own members."""
+def _gathered(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``group`` with its ``members``; and the same with the ``union`` of their shingles."""
     member = F.struct("class_id", "copies", "size", "shingles")
     groups = checkpoint(members.groupBy("group").agg(F.collect_list(member).alias("members")))
-    targets = groups.withColumn("union", F.array_distinct(F.flatten("members.shingles")))
+    return groups, groups.withColumn("union", F.array_distinct(F.flatten("members.shingles")))
+
 
-    rarest = F.explode(F.slice("shingles", 1, "n_rarest")).alias("shingle")
+def _rarest() -> Column:
+    return F.explode(F.slice("shingles", 1, "n_rarest")).alias("shingle")
+
+
+def _neighbour_tiles(members: DataFrame) -> DataFrame:
+    """Each group against itself, and against those that most often precede it in the matrix."""
+    groups, targets = _gathered(members)
+    entries = members.select("group", _rarest()).groupBy("shingle", "group").count()
+    chained = scan_groups(entries, ["shingle"], ["group"], previous={"target": F.col("group")})
+    votes = chained.dropna().groupBy("group", "target").agg(F.sum("count").alias("votes"))
+    across = (
+        top_per_group(votes, ["group"], [F.desc("votes"), "target"], _NEIGHBOURS, "rank")
+        .join(groups, "group")
+        .select(F.col("target").alias("group"), F.col("members").alias("queries"))
+        .join(targets, "group")
+    )
+    return across.unionByName(targets, allowMissingColumns=True).drop("group")
+
+
+def _with_families(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Add ``family``, a class's large component so far if it has one, and split groups by it."""
+    components = _components(found).withColumnRenamed("component_id", "family")
+    large = components.groupBy("family").count().where(F.col("count") >= _LEAST_FAMILY)
+    known = Lookup(large.drop("count"), ["family"]).join(components, "left_semi")
+    marked = Lookup(known, ["class_id"]).join(members, "left", unique=True)
+    return marked.withColumn("group", F.xxhash64("group", "family"))
+
+
+def _meetings(matrix: DataFrame) -> DataFrame:
+    """The entries ``q`` and ``g`` of one shingle in two groups, unless these are of one family."""
+    is_new = F.col("q.group") < F.col("g.group")
+    if "family" not in matrix.columns:
+        return matrix.alias("q").join(matrix.alias("g"), "shingle").where(is_new)
+    # The family with most of a shingle's entries asks nothing, so its own pairs are never formed.
+    by_shingle = matrix.where(F.isnotnull("family")).groupBy("shingle")
+    leaders = Lookup(by_shingle.agg(F.mode("family").alias("leader")), ["shingle"])
+    marked = leaders.join(matrix, "left").withColumn("leads", F.expr("(family = leader) IS TRUE"))
+    are_apart = F.expr("(q.family = g.family) IS NOT TRUE")
+    pairs = marked.where("NOT leads").alias("q").join(marked.alias("g"), "shingle")
+    return pairs.where(F.col("g.leads") | (is_new & are_apart))
+
+
+def _tiles(members: DataFrame, percent: int) -> DataFrame:
+    """A group's ``union`` and ``members`` with some ``queries``; null ones mean its own members."""
+    groups, targets = _gathered(members)
+    group = [name for name in ("group", "family") if name in members.columns]
     matrix = checkpoint(
-        members.select("group", "class_id", "size", rarest)
+        members.select(*group, "class_id", "size", _rarest())
         .repartition("group", "shingle")
-        .groupBy("group", "shingle")
+        .groupBy(*group, "shingle")
         .agg(
             F.collect_list("class_id").alias("ids"),
             F.min("size").alias("least"),
@@ -258,11 +320,9 @@ def _tiles(members: DataFrame, percent: int) -> DataFrame:
         )
     )
     candidates = (
-        matrix.alias("q")
-        .join(matrix.alias("g"), "shingle")
+        _meetings(matrix)
         .where(
-            (F.col("q.group") < F.col("g.group"))
-            & (F.col("q.most") * 100 >= F.col("g.least") * percent)
+            (F.col("q.most") * 100 >= F.col("g.least") * percent)
             & (F.col("g.most") * 100 >= F.col("q.least") * percent)
         )
         .groupBy(F.col("q.group").alias("group"), F.col("g.group").alias("target"))
@@ -288,6 +348,11 @@ class _Classes:
         self.shingles, self.offsets = flat_lists(structs.field("shingles"))
 
 
+def _opened(tiles: DataFrame, percent: int) -> DataFrame:
+    schema = "class_id long, other long, links long"
+    return checkpoint(tiles.mapInArrow(partial(_open_groups, percent=percent), schema))
+
+
 def _open_groups(batches: Batches, percent: int) -> Batches:
     for batch in batches:
         rows = []

@@ -65,8 +65,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its component of near copies, and its number of links."""
-    return jaccard_join.link_documents(read(spark, data_dir, "documents"))
+    """Per document: its number of shingles, and its component of near copies."""
+    return jaccard_join.link_documents(read(spark, data_dir, "documents"), count_links=False)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

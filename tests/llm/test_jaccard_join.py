@@ -1,8 +1,9 @@
 import random
+from unittest import mock
 
 import pytest
 
-from tenderlake.llm import queries, queries_sql
+from tenderlake.llm import jaccard_join, queries, queries_sql
 from tenderlake.llm.jaccard_join import link_documents
 from tests.llm.corpus import ODD_TEXTS, assert_matches_sql, documents, prose, words_of
 
@@ -52,6 +53,18 @@ def test_links_and_components_equal_brute_force(spark, request, percent, group_s
     assert sorted(map(tuple, found.collect())) == brute_force(texts, percent)
 
 
+def test_components_alone_equal_brute_force_and_open_few_groups_of_a_family(spark, crowded):
+    draw = random.Random(6)
+    texts = corpus() + [edited(draw, prose(6, 120), 2) for _ in range(1200)]
+    docs = documents(spark, texts, "family", "leader", "shares")
+    with mock.patch.object(jaccard_join, "_opened", wraps=jaccard_join._opened) as opened:
+        found = link_documents(docs, percent=60, group_shingles=500, count_links=False)
+    assert sorted(map(tuple, found.collect())) == [row[:3] for row in brute_force(texts, 60)]
+    # The family fills over 300 groups, which make some 50,000 pairs.
+    assert opened.call_count == 2
+    assert sum(call.args[0].count() for call in opened.call_args_list) < 5000
+
+
 def test_repeated_and_missing_ids(spark):
     text = prose(1, 50)
     rows = [(-4, text), (-4, text), (None, text), (2**62, f"{text} more"), (3, None)]
