@@ -61,7 +61,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Texts without words are no copies of each other. Of rows that share an id, one stays. Texts are
     compared whole, and other columns stay as they are.
     """
-    linked = jaccard_join.link_documents(docs)
+    linked = jaccard_join.link_documents(docs, count_links=False)
     kept = _without(docs, linked.where(F.col("doc_id") != F.col("component_id")))
     # Only the rows with a repeated id need to be shuffled.
     repeated = Lookup(docs.groupBy("doc_id").count().where("count > 1").drop("count"), ["doc_id"])
