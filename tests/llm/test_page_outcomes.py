@@ -29,7 +29,7 @@ def judge(spark):
 
 def test_hosts_are_blocked_for_their_text_and_not_for_their_name(spark, judge):
     hosts = {"flowers.org": junk, "kittens.com": rude, "casino-spam.com": lambda i: prose(i, 40)}
-    rows = [(i, f"http://{h}/", f"<p>{text(i)}</p>") for h, text in hosts.items() for i in range(30)]
+    rows = [(i, f"http://{h}/", f"<p>{own(i)}</p>") for h, own in hosts.items() for i in range(30)]
     pages = spark.createDataFrame(rows, PAGES)
     judged = judge_urls(pages, fit_reputation(label_pages(pages, judge)), {}).collect()
     assert {(row.host, row.verdict) for row in judged} == {
