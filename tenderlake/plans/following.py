@@ -40,7 +40,7 @@ class Changes:
         return self.removed.select(KEY).union(self.added.select(KEY)).dropna().distinct()
 
     def per_document(self, paths: Sequence[str] = ALL_PATHS) -> DataFrame:
-        """``doc_id``, key, ``action``, the ``changed`` paths, and each whole document on both sides.
+        """``doc_id``, key, ``action``, the ``changed`` paths, and the document before and after.
 
         A document that is as it was in all ``paths`` has no row, nor has one that came and went.
         """
