@@ -21,8 +21,9 @@ from tenderlake.session import checkpoint, checkpoint_measured, limit
 
 # What a row of a broadcast table takes beside its values.
 _ROW_OVERHEAD_BYTES = 48
-# At most this many keys are split, so any other key holds less than a thousandth of the rows.
-_MAX_HOT_KEYS = 1000
+# Hot keys are known by their hash among this many slots, so any number of them can be broadcast.
+# A key that shares its slot with a hot one is split too, which only repeats its rows of the table.
+_SLOTS = 1 << 18
 
 
 def _bytes(value: Column, kind: DataType) -> Column:
@@ -38,6 +39,10 @@ def _bytes(value: Column, kind: DataType) -> Column:
     return F.zeroifnull(inner).cast("long") + 8
 
 
+def _slot(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(_SLOTS))
+
+
 def size_of(table: DataFrame) -> Column:
     """An aggregate: about how many bytes ``table`` takes when it is broadcast."""
     row_bytes = sum((_bytes(F.col(f"`{f.name}`"), f.dataType) for f in table.schema), F.lit(0))
@@ -103,21 +108,22 @@ class Lookup:
 
     def _salted_join(self, rows: DataFrame, how: str, where: Column | None) -> DataFrame:
         per_task = limit(rows.sparkSession, "rowsPerTask")
-        key = F.struct(*self.keys)
+        # Equal values hash alike only if they are of one type.
+        fields = rows.select(*self.keys).schema
+        key = F.struct(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields))
         loads = rows.groupBy(key.alias("_hot")).count().withColumn("_load", F.col("count"))
         if self.fans_out:
             partners = self.table.groupBy(key.alias("_hot")).agg(F.count("*").alias("_partners"))
             loads = loads.join(partners, "_hot").withColumn("_load", F.expr("count * _partners"))
-        hot_keys = checkpoint(
+        hot_slots = checkpoint(
             loads.where(F.col("_load") > per_task)
-            .orderBy(F.desc("_load"))
-            .limit(_MAX_HOT_KEYS)
-            .select("_hot", F.least("count", F.ceil(F.col("_load") / per_task)).alias("_shares"))
+            .groupBy(_slot(F.col("_hot")).alias("_slot"))
+            .agg(F.max(F.least("count", F.ceil(F.col("_load") / per_task))).alias("_shares"))
         )
 
         def with_shares(df: DataFrame) -> DataFrame:
-            marked = df.join(F.broadcast(hot_keys), key == F.col("_hot"), "left")
-            return marked.withColumn("_shares", F.coalesce("_shares", F.lit(1))).drop("_hot")
+            marked = df.join(F.broadcast(hot_slots), _slot(key) == F.col("_slot"), "left")
+            return marked.withColumn("_shares", F.coalesce("_shares", F.lit(1))).drop("_slot")
 
         # A retried task must deal its rows out as before, so the salt is a hash and not random.
         # The partition number spreads rows that are equal in every column.

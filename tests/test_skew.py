@@ -77,6 +77,16 @@ def test_a_scanned_hot_key_spans_several_tasks(spark, skewed):
         ) > 3
 
 
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    rows = spark.range(150_000).select((F.col("id") % 1500).alias("key"), "id")
+    lookup = Lookup(spark.range(3000).selectExpr("int(id) AS key", "-id AS n"), ["key"])
+    with configured(spark, {"spark.sql.shuffle.partitions": "32"}):
+        joined = lookup.join(rows, "left").withColumn("task", F.spark_partition_id())
+        found = joined.groupBy("key", "n").agg(F.count("*"), F.count_distinct("task")).collect()
+    assert sorted(row[:3] for row in found) == [(key, -key, 100) for key in range(1500)]
+    assert min(row[3] for row in found) > 1
+
+
 def test_positions_are_dense_across_slices_and_empty_slices(spark, skewed):
     with configured(spark, {"spark.sql.shuffle.partitions": "9"}):
         for rows in (skewed, skewed.where("n < 3"), skewed.where("n < 0")):
