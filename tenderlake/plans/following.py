@@ -72,11 +72,13 @@ def changes_since(collection: Table, version: int) -> Changes:
     if _was_rewritten(now, version):
         return Changes(before.read(), now.read())
     added = now.read(schemas.STORED_NOTICES, after=version)
-    retired = now.retired(after=version)
-    if retired is None:
-        return Changes(added.limit(0), added)
-    bounds = before.keyed(retired.table.groupBy(KEY).agg(F.max(DOC_ID).alias("_last")))
-    return Changes(before.join(bounds, F.col(DOC_ID) <= F.col("_last")).drop("_last"), added)
+    removed = added.limit(0)
+    if retired := now.retired(after=version):
+        bounds = before.keyed(retired.table.groupBy(KEY).agg(F.max(DOC_ID).alias("_last")))
+        removed = before.join(bounds, F.col(DOC_ID) <= F.col("_last")).drop("_last")
+    if now.keyless_retired(after=version):
+        removed = removed.unionByName(before.read().where(F.isnull(KEY)))
+    return Changes(removed, added)
 
 
 class Follower:
@@ -108,7 +110,7 @@ class Follower:
         draft.marks[FOLLOWED] = _position(self.source.table)
 
 
-def follow_refined(collection: Table, refined: Table) -> dict[str, int]:
+def follow_refined(collection: Table, refined: Table, label: str = "") -> dict[str, int]:
     """Keep one refined row for the newest copy of each key. Returns the counts.
 
     Only the keys that have changed are refined again, and only rows that then differ are written.
@@ -119,7 +121,7 @@ def follow_refined(collection: Table, refined: Table) -> dict[str, int]:
         return {}
     source, target = follower.source, KeyedTable(follower.table, "id", schemas.REFINED)
     if (changes := follower.unseen()) is None:
-        with target.table.replacing() as draft:
+        with target.table.replacing(label) as draft:
             target.lay_out(draft, current_refined(source.read()), source.marks[ROWS])
             follower.record(draft)
         return draft.counts
@@ -133,7 +135,7 @@ def follow_refined(collection: Table, refined: Table) -> dict[str, int]:
     retired = differing.where(F.isnotnull("n"))
     written = differing.where(F.isnotnull("after")).select("after.*")
     per_action = {name: F.col("action") == name for name in _ACTIONS}
-    with target.table.appending(keep_empty=True) as draft:
+    with target.table.appending(label, keep_empty=True) as draft:
         n_rows, counts = together(
             collection.spark,
             lambda: target.change(draft, retired, written),

@@ -28,6 +28,7 @@ from tenderlake.plans.collection import (
     by_key,
     with_content,
 )
+from tenderlake.plans.compaction import Compaction, compacted
 from tenderlake.plans.loads import SOURCE, page_notices
 from tenderlake.schemas import DOC_ID, KEY, STATE, VALUE
 from tenderlake.session import checkpoint, together
@@ -35,7 +36,6 @@ from tenderlake.sources.buckets import BUCKET
 from tenderlake.sources.keyed_table import KeyedTable
 from tenderlake.sources.table import REJECTS, ROWS, Draft, Table
 
-KEYLESS = "keyless"
 ACTIONS = "actions"
 REMOVED = "removed"
 _COMPARED = [schemas.DESCRIPTION, VALUE, schemas.STATUS, schemas.LINK, schemas.AGENCY_NAME]
@@ -179,36 +179,22 @@ def reconcile(stored: DataFrame, pages: DataFrame) -> DataFrame:
     return both.withColumn("changed", changed).select(KEY, state.alias("state"), "changed")
 
 
-def compacted(documents: DataFrame) -> DataFrame:
-    """One row per key: the first copy's identity and the last copy's content."""
-    content = [name for name in CONTENT if name != KEY]
-    return (
-        documents.where(F.isnotnull(KEY))
-        .groupBy(KEY)
-        .agg(
-            F.min(F.struct(*IDENTITY)).alias("first"),
-            F.max_by(F.struct(*content), DOC_ID).alias("last"),
-        )
-        .select("first.*", KEY, "last.*")
-    )
-
-
 def compact(collection: Table) -> dict[str, int]:
     """Leave one row per key, and move the rows without a key to the part ``keyless``.
 
-    The part ``removed`` says how many copies each remaining document has lost. The result replaces
-    the collection only after its keys have been checked. Returns the counts.
+    After the first time, only the keys that have got copies since are written again. The part
+    ``removed`` says how many copies each remaining document has lost. The result is committed only
+    after its keys have been checked. Returns the counts.
     """
     store = by_key(collection)
-    documents = store.read().select(*IDENTITY, *CONTENT)
-    copies = documents.where(F.isnotnull(KEY)).groupBy(KEY)
+    compaction = Compaction(store)
+    copies = compaction.documents.groupBy(KEY)
     removed = copies.agg(F.min(DOC_ID).alias(DOC_ID), (F.count(F.lit(1)) - 1).alias("n_removed"))
-    with store.table.replacing() as draft:
-        store.lay_out(draft, compacted(documents))
+    with compaction.drafting() as draft:
+        compaction.write(draft, compacted(compaction.documents))
         draft.write(removed.where("n_removed > 0").drop(KEY), REMOVED)
-        draft.write(documents.where(F.isnull(KEY)), KEYLESS)
         require_unique(draft.read(), [KEY])
-    return draft.counts
+    return store.counts(draft)
 
 
 def with_removed_counts(collection: Table) -> DataFrame:

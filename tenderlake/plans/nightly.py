@@ -1,46 +1,47 @@
 """The nightly run: merge new pages, apply updates and deletions, and publish the refined table.
 
-The three inputs are first reduced to one row per key, so that the large collection is rewritten
-only once. Every stage commits under a label made from the run's name, and is skipped when the same
-run is started again.
+The three inputs are first reduced to one row per key. The first night then rewrites the collection
+once, to make its keys unique. Later nights read the buckets of their keys, and write only those
+notices, to the collection and to the refined table alike. Every stage commits under a label made
+from the run's name, and is skipped when the same run is started again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake import schemas
 from tenderlake.operators.changes import NOTICE_KEY
 from tenderlake.operators.patches import apply_patches, fold_patches, parse_patches, patch_members
 from tenderlake.operators.payloads import refused
-from tenderlake.operators.refine import refine_notices
 from tenderlake.plans.collection import as_new_documents, by_key
-from tenderlake.plans.merges import KEYLESS, compacted, landed_notices
+from tenderlake.plans.compaction import Compaction, compacted
+from tenderlake.plans.following import follow_refined
+from tenderlake.plans.merges import landed_notices
 from tenderlake.schemas import KEY, NOTICE
-from tenderlake.sources.table import REJECTS, ROWS, Draft, Table, Version
+from tenderlake.sources.table import REJECTS, ROWS, Table
 
 
-def _stage(table: Table, label: str, replaces: bool, work: Callable[[Draft], object]) -> Version:
-    finished = table.find(label)
-    if finished is not None:
-        return finished
-    with table.replacing(label) if replaces else table.appending(label) as draft:
-        work(draft)
-    return draft
+def _stage(table: Table, label: str, work: Callable[[str], object]) -> dict[str, int]:
+    """Do the work unless its label is committed. Returns its counts; ``rows`` is the table's."""
+    if table.find(label) is None:
+        work(label)
+    version = table.find(label) or table.latest()
+    counts = version.counts
+    return counts | {ROWS: version.marks.get(ROWS, counts[ROWS])} if ROWS in counts else counts
 
 
 def _maintained(
     stored: DataFrame, landed: DataFrame, patched: DataFrame, deleted: DataFrame
 ) -> DataFrame:
     """The notices after the night; ``landed`` are documents already."""
-    keyed = stored.where(F.isnotnull(KEY))
     # Landed notices are numbered as the newest copies, so compacting merges them. The joins reuse
     # its partitioning by key.
     changed = (
-        compacted(keyed.unionByName(landed))
+        compacted(stored.unionByName(landed))
         .join(deleted, KEY, "left_anti")
         .join(patched, KEY, "left")
     )
@@ -61,36 +62,35 @@ def run_nightly(
     if the same night's pages bring it again.
     """
 
-    def reduce_pages(draft: Draft) -> None:
+    def reduce_pages(label: str) -> None:
         landed, rejects = landed_notices(pages)
-        draft.write(landed, "landed")
-        draft.write(rejects, REJECTS)
+        with raw.appending(label) as draft:
+            draft.write(landed, "landed")
+            draft.write(rejects, REJECTS)
 
-    def reduce_requests(draft: Draft) -> None:
+    def reduce_requests(label: str) -> None:
         members = patch_members(parse_patches(patches.distinct()), NOTICE, KEY)
         folded = fold_patches(members.where(F.isnotnull(NOTICE_KEY)), [NOTICE_KEY], NOTICE)
-        draft.write(folded.withColumnRenamed(NOTICE_KEY, KEY), "patched")
-        draft.write(deletions.select(F.col(NOTICE_KEY).alias(KEY)).dropna().distinct(), "deleted")
-        draft.write(refused(members, "notice_patches", "request_id"), REJECTS)
-
-    def maintain(draft: Draft) -> None:
+        deleted = deletions.select(F.col(NOTICE_KEY).alias(KEY)).dropna().distinct()
+        with raw.appending(label) as draft:
+            draft.write(folded.withColumnRenamed(NOTICE_KEY, KEY), "patched")
+            draft.write(deleted, "deleted")
+            draft.write(refused(members, "notice_patches", "request_id"), REJECTS)
+
+    def maintain(label: str) -> None:
+        arrived, requested = raw.find(f"{run}-pages"), raw.find(f"{run}-requests")
+        landed = arrived.read("landed")
+        patched, deleted = requested.read("patched"), requested.read("deleted")
         store = by_key(raw, create=True)
-        stored = store.read().select(*schemas.STORED_NOTICES.names)
-        landed = as_new_documents(stages["pages"].read("landed"), store)
-        patched, deleted = stages["requests"].read("patched"), stages["requests"].read("deleted")
-        at_most = store.marks[ROWS] + stages["pages"].counts["landed"]
-        store.lay_out(draft, _maintained(stored, landed, patched, deleted), at_most)
-        draft.write(stored.where(F.isnull(KEY)), KEYLESS)
-
-    def publish(draft: Draft) -> None:
-        draft.write(refine_notices(stages["raw"].read()))
-
-    stages: dict[str, Version] = {}
-    for name, table, replaces, work in (
-        ("pages", raw, False, reduce_pages),
-        ("requests", raw, False, reduce_requests),
-        ("raw", raw, True, maintain),
-        ("refined", refined, True, publish),
-    ):
-        stages[name] = _stage(table, f"{run}-{name}", replaces, work)
-    return {name: version.counts for name, version in stages.items()}
+        compaction = Compaction(store, landed.select(KEY).union(patched.select(KEY)).union(deleted))
+        rows = _maintained(compaction.documents, as_new_documents(landed, store), patched, deleted)
+        with compaction.drafting(label) as draft:
+            compaction.write(draft, rows, arrived.counts["landed"])
+
+    stages = (
+        ("pages", raw, reduce_pages),
+        ("requests", raw, reduce_requests),
+        ("raw", raw, maintain),
+        ("refined", refined, partial(follow_refined, raw, refined)),
+    )
+    return {name: _stage(table, f"{run}-{name}", work) for name, table, work in stages}

@@ -21,7 +21,7 @@ from tenderlake.plans import (
     upload_changes,
     uploads,
 )
-from tenderlake.plans.collection import by_key, insert_once
+from tenderlake.plans.collection import by_key, insert_notices, insert_once
 from tenderlake.plans.loads import DEFAULT_SEARCH
 from tenderlake.schemas import CNPJ, DOC_ID, EXTRA, KEY, LINK, STATUS, VALUE
 from tenderlake.sources.landed import read_spread, read_table
@@ -231,6 +231,15 @@ def compact_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_notices(documents, DOC_ID, last=(EXTRA, "n_removed"))
 
 
+def compact_after_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert the landed records into a compacted collection, then compact only their keys."""
+    collection = _collection(spark, data_dir)
+    merges.compact(collection)
+    insert_notices(collection, _pages(spark, data_dir))
+    merges.compact(collection)
+    return flatten_notices(merges.with_removed_counts(collection), DOC_ID, last=("n_removed",))
+
+
 def reconcile_pages_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a merge of the landed pages would find: new, changed, equal and unseen notices."""
     return merges.reconcile(_stored(spark, data_dir), _pages(spark, data_dir))
@@ -260,3 +269,19 @@ def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         _deletions(spark, data_dir),
     )
     return refined.read().select("id", "status", "valor", "linkOrigem")
+
+
+def refresh_over_nights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refined table after two nights, of which the second writes only the keys it changes."""
+    collection, refined = _collection(spark, data_dir), Table.scratch(spark, "refined")
+    for run, comparison in (("first", "<"), ("second", ">=")):
+        in_night = f"{comparison} TIMESTAMP_NTZ '2026-02-15'"
+        nightly.run_nightly(
+            run,
+            collection,
+            refined,
+            _pages(spark, data_dir).where(f"fetched_at {in_night}"),
+            _patches(spark, data_dir).where(f"requested_at {in_night}"),
+            _deletions(spark, data_dir).where(f"requested_at {in_night}"),
+        )
+    return refined.read().select("id", "status", "valor", "linkOrigem")

@@ -14,6 +14,7 @@ from tenderlake.queries.shared_sql import (
     UNIVERSITY_RECORDS,
     changed_notices,
     joined,
+    notice_fields,
     number_at,
     patched,
     records_of,
@@ -147,6 +148,28 @@ FROM (
 NIGHTLY_REFINED_NOTICES = f"""
 WITH {STORED}, {LANDED}, {PATCHES}, {_MERGED} {changed_notices("merged")}"""
 
+
+def _after_night(refined: str, comparison: str) -> str:
+    """The ``refined`` notices after the pages and requests on one side of 15 February."""
+    in_night = f"{comparison} TIMESTAMP '2026-02-15'"
+    return f"""
+WITH notice_pages AS (FROM main.notice_pages WHERE fetched_at {in_night}),
+notice_patches AS (FROM main.notice_patches WHERE requested_at {in_night}),
+notice_deletions AS (FROM main.notice_deletions WHERE requested_at {in_night}),
+{LANDED}, {PATCHES},
+merged AS (
+    SELECT numeroControlePNCP, situacaoCompraNome, valorTotalEstimado, linkSistemaOrigem
+    FROM winners
+    UNION ALL SELECT id, status, valor, linkOrigem
+    FROM {refined} ANTI JOIN winners ON id = numeroControlePNCP
+) {changed_notices("merged")}"""
+
+
+REFINED_AFTER_TWO_NIGHTS = f"""
+WITH {STORED}, at_first AS (SELECT {REFINED} FROM current),
+in_between AS ({_after_night("at_first", "<")})
+FROM ({_after_night("in_between", ">=")})"""
+
 NOTICES_AFTER_DELETIONS_AND_MERGE = f"""
 WITH {STORED}, {LANDED}, {_COPIES}, {_SURVIVORS}
 SELECT {FIELDS} FROM survivors ANTI JOIN winners USING (numeroControlePNCP)
@@ -160,6 +183,18 @@ SELECT page_id, pos, {_NEW_ID} AS doc_id,
     {text_at("record", ".numeroControlePNCP")} AS numeroControlePNCP
 FROM ({records_of(with_elements("notice_pages WHERE http_status = 200"))})"""
 
+COMPACTED_AFTER_INSERT = f"""
+WITH {STORED},
+firsts AS (SELECT numeroControlePNCP, min(doc_id) AS id FROM stored GROUP BY ALL),
+documents AS (
+    SELECT id, {FIELDS} FROM current JOIN firsts USING (numeroControlePNCP)
+    UNION ALL SELECT {_NEW_ID}, {notice_fields("record")}
+    FROM ({records_of(with_elements("notice_pages WHERE http_status = 200"))})
+)
+SELECT min(id) OVER copies AS doc_id, {FIELDS}, count(*) OVER copies - 1 AS n_removed
+FROM documents WHERE numeroControlePNCP IS NOT NULL
+WINDOW copies AS (PARTITION BY numeroControlePNCP) QUALIFY id = max(id) OVER copies"""
+
 # The documents after the deletions and then a merge, with their ids.
 _CHANGED = f"""
 {STORED}, {LANDED}, {_COPIES}, {_SURVIVORS},

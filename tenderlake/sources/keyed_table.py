@@ -21,7 +21,7 @@ from tenderlake.operators.joins import Lookup, size_of
 from tenderlake.operators.ordering import top_per_group
 from tenderlake.session import checkpoint, checkpoint_measured, limit, together
 from tenderlake.sources.buckets import BUCKET, Buckets, Share, bucket_of_file
-from tenderlake.sources.table import RETIRED, ROWS, Draft, Table, WriteConflict
+from tenderlake.sources.table import KEYLESS_RETIRED, RETIRED, ROWS, Draft, Table, WriteConflict
 
 # The marks that count the rows as last laid out, and those added or retired since.
 _SETTLED, _CHANGED = "settled_rows", "changed_rows"
@@ -73,6 +73,11 @@ class KeyedTable:
             self._scanned = counters | {ROWS: found[ROWS], _SETTLED: found[ROWS], _CHANGED: 0}
         return self._scanned
 
+    @property
+    def is_due_to_fold(self) -> bool:
+        """Whether the changes amount to the table, and so have paid for rewriting it."""
+        return self.marks[_CHANGED] > max(self.marks[_SETTLED], self._rows_per_bucket)
+
     def read(self, hidden: bool = False) -> DataFrame:
         """The current rows. Spark opens one bucket for a filter on one key."""
         if not hidden:
@@ -160,6 +165,12 @@ class KeyedTable:
     def add(self, draft: Draft, rows: DataFrame) -> None:
         self.change(draft, new=rows)
 
+    def retire_keyless(self, draft: Draft, n: int) -> None:
+        """After ``change``, retire the ``n`` stored rows without a key, which no join finds."""
+        draft.marks[KEYLESS_RETIRED] = {"key": self.key, "version": draft.number}
+        draft.marks[ROWS] -= n
+        draft.marks[_CHANGED] += n
+
     def counts(self, draft: Draft) -> dict[str, int]:
         """The rows of each report of a change, and those of the whole table after it."""
         reports = {part: n for part, n in draft.counts.items() if part != RETIRED}
@@ -193,9 +204,8 @@ class KeyedTable:
 
     def fold_if_due(self, keys: DataFrame | None = None) -> None:
         """Fold if the changes have paid for it, or if a change to ``keys`` needs buckets."""
-        marks = self.marks
-        is_due = marks[_CHANGED] > max(marks[_SETTLED], self._rows_per_bucket)
-        if not is_due and not self.buckets and marks[ROWS] > self._rows_per_bucket:
+        is_due = self.is_due_to_fold
+        if not is_due and not self.buckets and self.marks[ROWS] > self._rows_per_bucket:
             asked = None if keys is None else self.keyed(keys.toDF(self.key).distinct())
             is_due = not all(side.is_small for side in (asked, self.table.retired()) if side)
         if is_due:

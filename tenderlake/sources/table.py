@@ -47,6 +47,7 @@ PART = "part"
 ROWS = "rows"
 REJECTS = "rejects"
 RETIRED = "retired"
+KEYLESS_RETIRED = "keyless_retired"
 _RECORD = "version.json"
 _VERSION = "_version"
 
@@ -313,8 +314,16 @@ class Table:
             limits = retired.narrowed(retired.table.toDF(key, *(f"_last{name}" for name in bounds)))
             is_retired = F.expr(" AND ".join(f"`{name}` <= `_last{name}`" for name in bounds))
             shares = [share.join(limits, "left_anti", is_retired) for share in shares]
+        if keyless := self.keyless_retired(after or 0):
+            stays = F.isnotnull(keyless["key"]) | (F.col(_VERSION) >= keyless["version"])
+            shares = [replace(share, rows=share.rows.where(stays)) for share in shares]
         return [replace(share, rows=share.rows.drop(_VERSION)) for share in shares]
 
+    def keyless_retired(self, after: int = 0) -> dict | None:
+        """The live ``version`` beyond ``after`` that retired all earlier rows without ``key``."""
+        mark = self.marks().get(KEYLESS_RETIRED)
+        return mark if mark and mark["version"] > max(after, self.latest().base) else None
+
     def retired(self, after: int = 0) -> Lookup | None:
         """A key and bounds: the rows that have the key and exceed none of these are retired."""
         holders = [v for v in self.live_versions() if v.number > after and v.counts.get(RETIRED)]

@@ -13,6 +13,7 @@ from tenderlake.operators.changes import change_outcomes, delete_by_key, update_
 from tenderlake.operators.keyed import upsert_by_key
 from tenderlake.operators.refine import flatten_universities, refine_notices
 from tenderlake.plans import changes, merges, nightly, publishing, quality, universities
+from tenderlake.plans.compaction import KEYLESS
 from tenderlake.queries import changes as queries
 from tenderlake.schemas import KEY, STATUS
 from tenderlake.session import configured
@@ -270,7 +271,7 @@ def test_compacting_sets_keyless_rows_aside_and_is_stable(spark, collection):
     merges.compact(table)
     assert rows_of(merges.with_removed_counts(table)) == [once[0] | {"n_removed": 0}]
     assert table.read().columns == schemas.STORED_NOTICES.names
-    assert [row.doc_id for row in table.read_log(merges.KEYLESS).collect()] == [3]
+    assert [row.doc_id for row in table.read_log(KEYLESS).collect()] == [3]
 
 
 def test_every_checked_document_lands_in_exactly_one_part(spark, awkward_dir, table):

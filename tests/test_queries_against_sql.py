@@ -67,6 +67,8 @@ STATEMENTS = {
     changes.reconcile_pages_with_store: changes_sql.LANDED_AGAINST_STORED,
     changes.refresh_totals_after_upsert: changes_sql.STATE_TOTALS_AROUND_MERGE,
     changes.nightly_refresh: changes_sql.NIGHTLY_REFINED_NOTICES,
+    changes.refresh_over_nights: changes_sql.REFINED_AFTER_TWO_NIGHTS,
+    changes.compact_after_insert: changes_sql.COMPACTED_AFTER_INSERT,
     audits.validate_pages: audits_sql.PAGE_VERDICTS,
     audits.find_missing_pages: audits_sql.MISSING_PAGE_RANGES,
     audits.build_retry_requests: audits_sql.UNANSWERED_REQUESTS,
