@@ -4,9 +4,10 @@ Every vector is keyed by its nearest pivot and its distance from it. By the tria
 query at distance ``d`` from the pivot is at least ``|d - r|`` away from a vector at distance ``r``,
 and since ``2 q.x = |q|^2 + |x|^2 - |q - x|^2``, that bounds their score from above.
 
-A query first searches a cell of its own pivot. Its k-th score there decides which other pivots it
-must visit. In each cell it expands the annuli outwards from its own distance, and stops where the
-bound falls below its k-th score. Queries travel in blocks, so neither side needs to be small.
+A pivot's vectors are cut into cells in order of distance. A query first searches a cell of its own
+pivot, and its k-th score there decides which other cells it must visit. In each it expands the
+annuli outwards from its own distance, and stops where the bound falls below its k-th score. Queries
+travel in blocks, so neither side needs to be small.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlake.llm.batches import flat_lists, list_array, owners_of, ranges, uniform
-from tenderlake.operators.ordering import top_per_group
+from tenderlake.operators.ordering import scan_groups, top_per_group
 from tenderlake.session import checkpoint, checkpoint_measured
 
 _ANNULUS_ROWS = 256
+_BANDS_PER_PIVOT = 16
 _QUERIES_PER_BLOCK = 512
 _NO_SCORE = np.iinfo(np.int64).min
 # Stands for every score from here on, and its negative for every one as low.
@@ -56,15 +60,21 @@ def quantize(vectors: DataFrame, scale: int = 1024) -> DataFrame:
     )
 
 
+class Band(NamedTuple):
+    """Neighbouring cells of a pivot, the range of their distances and their top squared norm."""
+
+    shares: range
+    inner: float
+    outer: float
+    norm: float
+
+
 @dataclass(frozen=True)
 class Pivots:
-    """The pivots, and for each its number of cells, the range of its distances and its top norm."""
+    """The pivots, and at most ``_BANDS_PER_PIVOT`` bands of each, by which queries are routed."""
 
     points: np.ndarray
-    shares: np.ndarray
-    inner: np.ndarray
-    outer: np.ndarray
-    norms: np.ndarray
+    bands: list[list[Band]]
 
 
 @dataclass(frozen=True)
@@ -82,7 +92,7 @@ def build_index(
 
     There is a pivot per ``cell_rows`` rows, up to ``max_pivots``, fitted by k-means on at most
     ``sample_per_pivot`` rows each. They affect the work, never the result. A crowded pivot, such as
-    that of a vector with many copies, is split into several cells.
+    that of a vector with many copies, is cut into cells of ``cell_rows``.
     """
     vectors, size = checkpoint_measured(
         vectors.select("vec_id", "vector"), n=F.count(F.lit(1)), width=F.max(F.size("vector"))
@@ -102,26 +112,24 @@ def build_index(
             )
 
     keyed = checkpoint(vectors.mapInArrow(key, _KEYED))
-    summary = np.zeros((4, len(points)))
-    extent = F.ceil(F.count("*") / cell_rows), F.min("distance"), F.max("distance"), F.max("norm")
-    for pivot, *values in keyed.groupBy("pivot").agg(*extent).collect():
-        summary[:, pivot] = values
-    pivots = Pivots(points, summary[0].astype(np.int64), *summary[1:])
-
-    shares = F.get(F.lit(pivots.shares), F.col("pivot").cast("int"))
+    placed = scan_groups(
+        keyed, ["pivot"], ["distance", "vec_id"], running={"place": F.lit(1)}, total={"n": F.lit(1)}
+    )
     members = F.sort_array(F.collect_list(F.struct("distance", "vec_id", "vector")))
-    cells = (
-        keyed.groupBy("pivot", F.pmod(F.xxhash64("vec_id"), shares).alias("share"))
-        .agg(members.alias("members"))
+    cells = checkpoint(
+        placed.groupBy("pivot", F.expr(f"(place - 1) div {cell_rows}").alias("share"))
+        .agg(members.alias("members"), F.max("norm").alias("norm"), F.max("n").alias("n"))
         .select(
             "pivot",
             "share",
+            F.expr(f"share * {cell_rows * _BANDS_PER_PIVOT} div n").alias("band"),
+            "norm",
             F.col("members.distance").alias("distances"),
             F.col("members.vec_id").alias("ids"),
             F.flatten("members.vector").alias("vectors"),
         )
     )
-    return PivotIndex(pivots, checkpoint(cells))
+    return PivotIndex(Pivots(points, _bands(cells, len(points))), cells.drop("band", "norm"))
 
 
 def search(index: PivotIndex, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -134,26 +142,7 @@ def search(index: PivotIndex, queries: DataFrame, k: int = 10) -> DataFrame:
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
-    pivots, width = index.pivots, index.pivots.points.shape[1]
-    queries = queries.select("vec_id", "vector")
-
-    def route(batches: Batches, at_home: bool) -> Batches:
-        for batch in _blocks(batches):
-            ids, rows = batch["vec_id"].to_numpy(), _matrix(batch["vector"], width)
-            floors, distances = batch["floor"].to_numpy(), _distances(rows, pivots.points)
-            home = np.where(pivots.shares > 0, distances, np.inf).argmin(axis=1)
-            home_share = ids % np.maximum(pivots.shares[home], 1)
-            reach = _best_score(
-                _squares(rows)[:, None], distances, pivots.inner, pivots.outer, pivots.norms
-            )
-            block = {"query_ids": ids, "queries": rows, "floors": floors}
-            for pivot, n_shares in enumerate(pivots.shares):
-                for share in range(n_shares):
-                    is_home = (home == pivot) & (home_share == share)
-                    chosen = is_home if at_home else ~is_home & (reach[:, pivot] >= floors)
-                    if chosen.any():
-                        lists = {n: _lists(v[chosen].reshape(1, -1)) for n, v in block.items()}
-                        yield pa.record_batch({"pivot": [pivot], "share": [share], **lists})
+    pivots, queries = index.pivots, queries.select("vec_id", "vector")
 
     def visit(batches: Batches) -> Batches:
         for batch in batches:
@@ -162,7 +151,7 @@ def search(index: PivotIndex, queries: DataFrame, k: int = 10) -> DataFrame:
                 yield _search_cell(pivots.points[batch["pivot"][row].as_py()], k, **arrays)
 
     def candidates(asking: DataFrame, at_home: bool) -> DataFrame:
-        blocks = asking.mapInArrow(lambda batches: route(batches, at_home), _BLOCK)
+        blocks = asking.mapInArrow(partial(_route, pivots=pivots, at_home=at_home), _BLOCK)
         tiles = blocks.join(index.cells.hint("merge"), ["pivot", "share"])
         return tiles.mapInArrow(visit, "query_id long, vec_id long, score long")
 
@@ -180,6 +169,45 @@ def search(index: PivotIndex, queries: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
+def _bands(cells: DataFrame, n_pivots: int) -> list[list[Band]]:
+    extents = cells.groupBy("pivot", "band").agg(
+        F.min("share"),
+        F.max("share"),
+        F.min(F.array_min("distances")),
+        F.max(F.array_max("distances")),
+        F.max("norm"),
+    )
+    bands = [[] for _ in range(n_pivots)]
+    for pivot, _, first, last, *bounds in sorted(extents.collect()):
+        bands[pivot].append(Band(range(first, last + 1), *bounds))
+    return bands
+
+
+def _route(batches: Batches, pivots: Pivots, at_home: bool) -> Batches:
+    """A block of queries for each cell that is their home, or else that may reach their floors.
+
+    A query's home lies in the most promising band of its nearest pivot.
+    """
+    filled = np.flatnonzero([len(bands) for bands in pivots.bands])
+    for batch in _blocks(batches if len(filled) else []):
+        ids, rows = batch["vec_id"].to_numpy(), _matrix(batch["vector"], pivots.points.shape[1])
+        floors, distances = batch["floor"].to_numpy(), _distances(rows, pivots.points)
+        nearest, squares = filled[distances[:, filled].argmin(axis=1)], _squares(rows)
+        block = {"query_ids": ids, "queries": rows, "floors": floors}
+        for pivot in filled:
+            bands, away = pivots.bands[pivot], distances[:, pivot]
+            reach = np.stack([_best_score(squares, away, b.inner, b.outer, b.norm) for b in bands])
+            home_band = np.where(nearest == pivot, reach.argmax(axis=0), -1)
+            for number, (shares, *_) in enumerate(bands):
+                home = np.where(home_band == number, shares.start + ids % len(shares), -1)
+                wanted = home >= 0 if at_home else reach[number] >= floors
+                for share in shares if wanted.any() else ():
+                    chosen = wanted & ((home == share) == at_home)
+                    if chosen.any():
+                        lists = {n: _lists(v[chosen].reshape(1, -1)) for n, v in block.items()}
+                        yield pa.record_batch({"pivot": [pivot], "share": [share], **lists})
+
+
 def _blocks(batches: Batches) -> Batches:
     for batch in batches:
         for first in range(0, batch.num_rows, _QUERIES_PER_BLOCK):

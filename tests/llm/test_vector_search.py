@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tenderlake.llm import queries, queries_sql, vector_search
@@ -67,6 +68,21 @@ def test_far_annuli_are_never_opened():
     assert len(found) == 2 and 0 < sum(opened) < 1000
 
 
+def test_a_crowded_pivot_is_cut_by_distance_and_its_far_cells_get_no_query(spark):
+    vectors = {i: [100 * math.cos(i / 1000), 100 * math.sin(i / 1000)] for i in range(1600)}
+    table = embeddings(spark, list(vectors.items()))
+    index = build_index(table, cell_rows=50, max_pivots=1)
+    [bands] = index.pivots.bands
+    assert [band.shares for band in bands] == [range(n, n + 2) for n in range(0, 32, 2)]
+    assert all(near.outer <= far.inner for near, far in zip(bands, bands[1:]))
+
+    expected = brute_force(vectors, [300], 10)
+    asking = table.where("vec_id = 300")
+    assert sorted(map(tuple, search(index, asking).collect())) == expected
+    bounded = asking.toArrow().append_column("floor", pa.array([expected[-1][-1]]))
+    assert 0 < len(list(vector_search._route(bounded.to_batches(), index.pivots, False))) <= 3
+
+
 def test_fewer_rows_than_asked_for_and_none(spark):
     table = embeddings(spark, [(0, [1.0]), (1, [-1.0])])
     assert search(build_index(table), table.where("vec_id = 0")).collect() == [
