@@ -19,11 +19,13 @@ MAX_DEPTH = 32
 # Well within what the parser takes: 1,000 levels, numbers of 1,000 digits and names of 50,000.
 _PARSED_DEPTH, _PARSED_DIGITS, _PARSED_NAME = 500, 320, 10_000
 
-# Every loop is possessive, so a search takes linear time and no stack however long the text is.
+# Every loop over a group is possessive, so a search takes linear time and no stack however long the
+# text is. Long runs of one class are greedy, which Java scans much faster; what follows such a run
+# can never match inside it.
 _S = r"[ \t\r\n]*+"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
 _CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
-_PLAIN = rf'[^"\[\]{{}}]++|{_STRING}'
+_PLAIN = rf'[^"\[\]{{}}]+|{_STRING}'
 _SHALLOW = reduce(
     lambda inner, _: rf"[\[{{](?:{_PLAIN}|{inner})*+[\]}}]", range(MAX_DEPTH - 1), "(?!)"
 )
@@ -101,13 +103,23 @@ def _restored(text: Column) -> Column:
     return _sql(_swapped("text", _HIDDEN, _BRACKETS), text)
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """The first group of every match of a pattern that is made of values, at any depth."""
+def _matches(text: Column, pattern: str, end: str | None = None) -> Column:
+    """The first group of every match of a pattern that is made of values, at any depth.
+
+    If the last one is ``end``, the pattern has got through the text, and no depth is measured.
+    """
 
     def find(own: Column) -> Column:
         shallow = F.regexp_extract_all(own, F.lit(pattern), 1)
         deep = F.transform(F.regexp_extract_all(_flattened(own), F.lit(pattern), 1), _restored)
-        return F.when(_is_shallow(own), shallow).otherwise(deep)
+        if end is None:
+            return F.when(_is_shallow(own), shallow).otherwise(deep)
+
+        def checked(found: Column) -> Column:
+            is_complete = F.try_element_at(found, F.lit(-1)) == end
+            return F.when(is_complete | _is_shallow(own), found).otherwise(deep)
+
+        return given(shallow, checked)
 
     return given(text, find)
 
@@ -157,6 +169,13 @@ def _named(*names: str) -> str:
     return rf'"(?:{"|".join(names)}|(?=[^"\\]*+\\)(?:{"|".join(spelled)}))"'
 
 
+def _has_name(member: Column, *names: str) -> Column:
+    """Whether a member has one of the ``_named`` names. Only an escaped one needs the pattern."""
+    name = F.substring_index(member, '"', 2)
+    is_plain = name.isin(*(f'"{own}' for own in names))
+    return is_plain | (name.contains("\\") & member.rlike(rf"\A{_named(*names)}"))
+
+
 def member_text(text: Column, name: str) -> Column:
     """The text of the last member with a name of ASCII letters; null if absent."""
     member = rf"{_named(name)}{_S}:{_S}({_VALUE})|{_STRING}{_S}:{_S}{_VALUE}"
@@ -168,6 +187,24 @@ def member_text(text: Column, name: str) -> Column:
     return F.coalesce(find(text), F.when(~_is_shallow(text), _restored(find(_flattened(text)))))
 
 
+def member_element_texts(text: Column, name: str) -> Column:
+    """``element_texts`` of a member of a valid object, in a single pass over the text.
+
+    Null unless the name occurs once and holds an array of elements, and the text is not deep.
+    """
+    other = rf"(?!{_named(name)}){_PAIR}{_S}"
+    before = rf"\A{_S}\{{{_S}(?:{other},{_S})*+{_named(name)}{_S}:{_S}\["
+    after = rf"\G(?!\A)\]{_S}(?:,{_S}{other})*+\}}{_S}\z"
+    pattern = rf"(?:{before}|\G(?!\A),){_S}({_VALUE}){_S}|{after}"
+
+    def if_complete(found: Column) -> Column:
+        # Only the match that reaches the end of the object has no element.
+        is_complete = F.try_element_at(found, F.lit(-1)) == ""
+        return F.when(is_complete, F.slice(found, 1, F.size(found) - 1))
+
+    return given(F.regexp_extract_all(text, F.lit(pattern), 1), if_complete)
+
+
 def member_texts(text: Column) -> Column:
     """``name`` and ``text`` of each member of a valid value, in order; only an object has any."""
 
@@ -186,21 +223,19 @@ def other_members(text: Column, schema: StructType) -> Column:
     Unknown members of a known nested object are kept under that object's name.
     """
     nested = {f.name: f.dataType for f in schema if isinstance(f.dataType, StructType)}
-    leaves = rf"{_named(*(name for name in schema.names if name not in nested))}{_S}:{_S}{_VALUE}"
+    leaf = rf"{_named(*(name for name in schema.names if name not in nested))}{_S}:{_S}{_VALUE}"
+    pattern = rf"(?:\A{_S}\{{|\G(?!\A),?){_S}(?:{leaf}{_S},?{_S})*+({_PAIR}|\}}){_S}"
 
     def written(members: Column) -> Column:
-        starts = {name: rf"\A{_named(name)}{_S}:" for name in nested}
-        left_out = "|".join([*starts.values(), r"\A\z"])
-        parts = [F.filter(members, lambda member: ~member.rlike(left_out))]
-        for name, start in starts.items():
-            named = F.filter(members, lambda member: member.rlike(start))
-            last = F.try_element_at(named, F.lit(-1))
-            inner = other_members(F.regexp_replace(last, start, ""), nested[name])
-            kept = F.array(F.concat(F.lit(f'"{name}":'), inner))
+        parts = [F.filter(members, lambda m: ~_has_name(m, *nested)) if nested else members]
+        for name, kind in nested.items():
+            last = F.try_element_at(F.filter(members, lambda m: _has_name(m, name)), F.lit(-1))
+            value = given(last, lambda m: F.substr(m, F.instr(m, ":") + 1))
+            kept = F.array(F.concat(F.lit(f'"{name}":'), other_members(value, kind)))
             parts.append(F.array_remove(kept, f'"{name}":{{}}'))
         return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
 
-    return given(_matches(text, rf"{_NEXT_MEMBER}(?:{leaves}|({_PAIR})){_S}"), written)
+    return given(F.array_remove(_matches(text, pattern, end="}"), "}"), written)
 
 
 def set_member(text: Column, steps: Column, new_text: Column) -> Column:

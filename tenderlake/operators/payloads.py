@@ -27,9 +27,13 @@ def _has_data(body: Column) -> Column:
     return F.isnotnull(F.try_variant_get(body, "$", "struct<data:variant>")["data"])
 
 
+def _data_array(body: Column) -> Column:
+    return F.try_variant_get(body, "$.data", "array<variant>")
+
+
 def _data_elements(body: Column) -> Column:
     none = F.when(J.is_missing(J.member(body, "data")), F.expr("CAST(array() AS array<variant>)"))
-    return F.coalesce(F.try_variant_get(body, "$.data", "array<variant>"), none)
+    return F.coalesce(_data_array(body), none)
 
 
 def envelope(body: Column) -> Column:
@@ -44,10 +48,11 @@ def bare_array(body: Column) -> Column:
 
 def any_shape(body: Column) -> Column:
     """An envelope, an array of records, or a single record."""
-    return (
+    return F.coalesce(
+        _data_array(body),
         F.when(_has_data(body), _data_elements(body))
         .when(J.is_object(body), F.array(body))
-        .otherwise(J.as_elements(body))
+        .otherwise(J.as_elements(body)),
     )
 
 
@@ -74,7 +79,14 @@ def _array_text() -> Column:
 
 @cache
 def _element_texts() -> Column:
-    return json_text.element_texts(_array_text())
+    """The text of each element of an opened payload. An ordinary envelope is scanned only once."""
+    payload, body = F.col("payload"), F.col("body")
+    is_record = J.is_object(body) & ~_has_data(body)
+    return F.coalesce(
+        F.when(J.is_object(body), json_text.member_element_texts(payload, "data")),
+        F.when(is_record, F.array(payload)).otherwise(json_text.element_texts(_array_text())),
+        F.array(),
+    )
 
 
 @cache
@@ -140,14 +152,10 @@ def split_payloads(payloads: DataFrame, shape: Shape, keep_text: bool = False) -
     With ``keep_text``, ``record_json`` has each record as it was sent.
     """
     kept = [*(name for name in payloads.columns if name != "payload"), "reason", "content"]
-    is_refused, payload, body = F.isnotnull("reason"), F.col("payload"), F.col("body")
+    is_refused, payload = F.isnotnull("reason"), F.col("payload")
     opened = open_payloads(payloads, shape).withColumn("content", F.when(is_refused, payload))
     if keep_text:
-        is_record = J.is_object(body) & ~_has_data(body)
-        texts = F.when(is_record, F.array(payload)).otherwise(_element_texts())
-        pairs = F.arrays_zip(
-            F.col("elements").alias("record"), F.coalesce(texts, F.array()).alias("text")
-        )
+        pairs = F.arrays_zip(F.col("elements").alias("record"), _element_texts().alias("text"))
         text = F.when(J.is_object("pair.record"), F.coalesce("pair.text", F.to_json("pair.record")))
         exploded = opened.select(*kept, F.posexplode_outer(pairs).alias("pos", "pair")).select(
             *kept, "pos", "pair.record", text.alias("record_json")

@@ -137,7 +137,7 @@ def _apply_increment(
     events = checkpoint(trace_events(stored, inserted, patches, deletions, watched))
     patched = with_patch_outcome(parse_patches(as_requests(events, UPDATE)))
     deleted = as_requests(events, DELETE).withColumn("removed", F.isnotnull(DOC_ID))
-    members = patch_members(patched, NOTICE, KEY)
+    members = checkpoint(patch_members(patched, NOTICE, KEY))
     rejects = refused(records, SOURCE, "page_id").union(changes.refused_members(members))
     per_action = {action: F.col("action") == action for action in ACTIONS}
 

@@ -12,7 +12,16 @@ from tenderlake.sources.outcomes import OutcomeLog
 from tenderlake.sources.table import Table
 from tests import brute_force
 from tests.brute_force import comparable
-from tests.support import assert_same_rows, document, frame, page, request, rows_of, table_rows
+from tests.support import (
+    assert_same_rows,
+    document,
+    frame,
+    page,
+    plans_run_by,
+    request,
+    rows_of,
+    table_rows,
+)
 
 INPUTS = ["notice_pages", "notice_patches", "notice_deletions"]
 WATCHED = [STATUS, schemas.AGENCY_NAME, schemas.DISPUTE_MODE]
@@ -106,3 +115,12 @@ def test_a_restart_goes_on_after_the_last_finished_increment(spark, table):
 def test_unusable_parameters_are_refused(spark, table, wrong):
     with pytest.raises(ValueError):
         journal.apply_events(table, *(frame(spark, name, []) for name in INPUTS), **wrong)
+
+
+def test_the_members_of_an_update_are_taken_apart_once(spark, table):
+    rows = [[page(1, [{KEY: "a"}])], [request(1, "a", {STATUS: "new", KEY: "b"})], []]
+    events = [frame(spark, name, given) for name, given in zip(INPUTS, rows)]
+    plans = plans_run_by(lambda: journal.apply_events(table, *events))
+    assert sum("_member#" in plan for plan in plans) == 1
+    assert [row[STATUS] for row in table.read().collect()] == ["new"]
+    assert [row.reason for row in table.rejects().collect()] == ["key_is_fixed"]

@@ -175,3 +175,32 @@ def test_decode_json_keeps_corrupt_text_and_spares_the_other_fields(spark):
         {"corrupt_text": '{"n":1', "n": None, "tags": None},
         {"corrupt_text": None, "n": None, "tags": None},
     ]
+
+
+def test_the_elements_of_a_member_are_found_in_one_pass_or_not_at_all(spark):
+    found = {
+        '{"data":[{"a":"]\\"}"}, 7 ,"",[]]}': ['{"a":"]\\"}"}', "7", '""', "[]"],
+        ' { "x" : {"data":[1]} , "d\\u0061ta" : [ 2 ] , "y" : [3,4] }\n': ["2"],
+        '{"data":[1,2],"data":[3]}': None,
+        '{"data":null,"data":[3]}': None,
+        f'{{"data":[1,{nested(40, "2")},3]}}': None,
+        f'{{"data":[1],"x":{nested(40, "2")}}}': None,
+        '{"data":{"a":1,"b":2}}': None,
+        '{"x":[1,2]}': None,
+    }
+    elements = json_text.member_element_texts(F.col("text"), "data")
+    assert evaluate(spark, list(found), elements) == list(found.values())
+
+
+def test_other_members_follow_the_last_of_a_repeated_or_escaped_parent(spark):
+    deep = nested(40, "1")
+    kept = {
+        '{"unidadeOrgao":{"a":1},"x":"}","unidade\\u004frgao" : {"b":2}}': (
+            '{"x":"}","unidadeOrgao":{"b":2}}'
+        ),
+        '{"unidadeOrgao":{"a":1},"unidadeOrgao":null,"objetoCompra":"x"}': "{}",
+        '{"unidadeOrgao\\"":{"ufSigla":1},"":0}': '{"unidadeOrgao\\"":{"ufSigla":1},"":0}',
+        f'{{"a":1,"objetoCompra":{deep},"b":2}}': '{"a":1,"b":2}',
+    }
+    others = json_text.other_members(F.col("text"), schemas.NOTICE)
+    assert evaluate(spark, list(kept), others) == list(kept.values())
