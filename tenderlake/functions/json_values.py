@@ -37,9 +37,13 @@ _JSON_TYPES = {"OB": "object", "AR": "array", "ST": "string", "BO": "boolean", "
 _JSON_TYPES |= dict.fromkeys(_NUMBER_PREFIXES, "number")
 
 
-def _parse_with_marker(text: Column | str, spark: SparkSession) -> Column:
+def _allow_repeated_names(spark: SparkSession) -> None:
     # JSON allows a member name to repeat, and the last value counts. Spark refuses that by default.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def _parse_with_marker(text: Column | str, spark: SparkSession) -> Column:
+    _allow_repeated_names(spark)
     text = F.col(text) if isinstance(text, str) else text
 
     def parse(*parts: Column) -> Column:
@@ -80,6 +84,13 @@ def with_json(df: DataFrame, text: Column | str, name: str) -> DataFrame:
     return with_once(pairs, name, _before_marker(name))
 
 
+def with_valid_json(df: DataFrame, text: str, name: str) -> DataFrame:
+    """``with_json`` for texts that were found valid before, and so need no marker and no copy."""
+    _allow_repeated_names(df.sparkSession)
+    parsed = F.coalesce(F.try_parse_json(text), parse_strict(text))
+    return with_once(df, name, parsed)
+
+
 def member(value: Column | str, *steps: str | int) -> Column:
     """The value below ``value``, by member names (case matters) and array positions."""
     path = "$"

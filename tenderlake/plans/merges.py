@@ -96,7 +96,8 @@ def _last_records(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _decoded(winners: DataFrame) -> DataFrame:
-    return with_content(J.with_json(winners, "record_json", "record")).select(*ARRIVAL, *CONTENT)
+    records = J.with_valid_json(winners, "record_json", "record")
+    return with_content(records).select(*ARRIVAL, *CONTENT)
 
 
 def landed_notices(pages: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -204,3 +204,12 @@ def test_other_members_follow_the_last_of_a_repeated_or_escaped_parent(spark):
     }
     others = json_text.other_members(F.col("text"), schemas.NOTICE)
     assert evaluate(spark, list(kept), others) == list(kept.values())
+
+
+def test_valid_text_is_read_alike_with_and_without_the_check(spark):
+    texts = ['{"a":1,"a":2}', " [1.50] ", f'{{"n":{"7" * 1001}}}', nested(1001, "1"), None]
+    df = spark.createDataFrame([(text,) for text in texts], "text string")
+    both = J.with_valid_json(J.with_json(df, "text", "checked"), "text", "trusted")
+    rows = both.select(F.to_json("checked"), F.to_json("trusted")).collect()
+    assert [trusted for _, trusted in rows] == [checked for checked, _ in rows]
+    assert [trusted is None for _, trusted in rows] == [False] * 4 + [True]
