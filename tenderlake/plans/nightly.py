@@ -22,6 +22,7 @@ from tenderlake.plans.compaction import Compaction, compacted
 from tenderlake.plans.following import follow_refined
 from tenderlake.plans.merges import landed_notices
 from tenderlake.schemas import KEY, NOTICE
+from tenderlake.session import checkpoint
 from tenderlake.sources.table import REJECTS, ROWS, Table
 
 
@@ -69,7 +70,7 @@ def run_nightly(
             draft.write(rejects, REJECTS)
 
     def reduce_requests(label: str) -> None:
-        members = patch_members(parse_patches(patches.distinct()), NOTICE, KEY)
+        members = checkpoint(patch_members(parse_patches(patches.distinct()), NOTICE, KEY))
         folded = fold_patches(members.where(F.isnotnull(NOTICE_KEY)), [NOTICE_KEY], NOTICE)
         deleted = deletions.select(F.col(NOTICE_KEY).alias(KEY)).dropna().distinct()
         with raw.appending(label) as draft:

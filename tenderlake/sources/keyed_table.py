@@ -25,6 +25,7 @@ from tenderlake.sources.table import KEYLESS_RETIRED, RETIRED, ROWS, Draft, Tabl
 
 # The marks that count the rows as last laid out, and those added or retired since.
 _SETTLED, _CHANGED = "settled_rows", "changed_rows"
+_ROWS_WORTH_A_TASK = 25_000
 
 
 def _union(parts: Iterable[DataFrame]) -> DataFrame:
@@ -227,7 +228,9 @@ class KeyedTable:
         return _union(rows.drop(BUCKET) for rows in parts)
 
     def _buckets_for(self, n_rows: int, at_least: int = 1) -> Buckets:
-        return Buckets(self.key, max(at_least, math.ceil(n_rows / self._rows_per_bucket)))
+        """A task takes a whole bucket, so each core gets one as soon as the rows are worth it."""
+        busy = min(self.table.spark.sparkContext.defaultParallelism, n_rows // _ROWS_WORTH_A_TASK)
+        return Buckets(self.key, max(at_least, busy, math.ceil(n_rows / self._rows_per_bucket)))
 
     def _marks_of(self, draft: Draft) -> dict[str, int]:
         if draft.number != self.table.next_number():

@@ -12,7 +12,16 @@ from tenderlake.session import configured
 from tenderlake.sources.keyed_table import KeyedTable
 from tenderlake.sources.table import Table, WriteConflict
 from tests.brute_force import comparable
-from tests.support import CROWDED, document, files_read, frame, page, request, rows_of
+from tests.support import (
+    CROWDED,
+    document,
+    files_read,
+    frame,
+    page,
+    plans_run_by,
+    request,
+    rows_of,
+)
 
 STORED = [document(n, f"k{n // 2}", **{STATUS: f"s{n}"}) for n in range(2, 202)]
 
@@ -102,3 +111,16 @@ def test_a_later_night_writes_only_its_keys_and_equals_a_rewrite(spark, notices,
     assert stages["raw"]["rows"] == stages["refined"]["rows"] == len(expected)
     refined = merges.current_refined(rewritten.read())
     assert sorted(table.read().collect()) == sorted(refined.collect())
+
+
+def test_a_night_takes_the_members_of_its_updates_apart_once(spark, notices, table):
+    inputs = night(spark, ["new"], ["k3"], ["k4"])
+    plans = plans_run_by(lambda: nightly.run_nightly("monday", notices, table, *inputs))
+    assert sum("_member#" in plan for plan in plans) == 1
+    assert [row.id for row in table.read().where("status = 'patched'").collect()] == ["k3"]
+
+
+def test_a_collection_below_one_full_bucket_still_keeps_several_cores_busy(spark, table):
+    rows = spark.range(100_000).selectExpr("CAST(id AS string) AS key")
+    assert KeyedTable(table, "key", rows.schema).replace(rows) == 100_000
+    assert table.latest().buckets.count == 4
