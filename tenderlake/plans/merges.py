@@ -193,15 +193,21 @@ def compact(collection: Table) -> dict[str, int]:
     removed = copies.agg(F.min(DOC_ID).alias(DOC_ID), (F.count(F.lit(1)) - 1).alias("n_removed"))
     with compaction.drafting() as draft:
         compaction.write(draft, compacted(compaction.documents))
-        draft.write(removed.where("n_removed > 0").drop(KEY), REMOVED)
+        draft.write(removed.where("n_removed > 0"), REMOVED)
         require_unique(draft.read(), [KEY])
     return store.counts(draft)
 
 
 def with_removed_counts(collection: Table) -> DataFrame:
-    """The documents of a collection that was just compacted, with ``n_removed``."""
-    removed = Lookup(collection.latest().read(REMOVED), [DOC_ID])
-    return removed.join(collection.read(), "left", unique=True).fillna(0, ["n_removed"])
+    """The documents of a collection that was just compacted, with ``n_removed``.
+
+    The counts are sent to the buckets of their keys, so no document is shuffled.
+    """
+    collection = collection.pinned()
+    removed = Lookup(collection.latest().read(REMOVED).drop(DOC_ID), [KEY])
+    parts = (share.join(removed, "left").rows.drop(BUCKET) for share in collection.shares())
+    documents = reduce(DataFrame.unionByName, parts).fillna(0, ["n_removed"])
+    return documents.select(*IDENTITY, *CONTENT, "n_removed")
 
 
 def _contributions(notices: DataFrame, sign: int) -> DataFrame:

@@ -21,6 +21,7 @@ from tests.support import (
     plans_run_by,
     request,
     rows_of,
+    steps_above,
 )
 
 STORED = [document(n, f"k{n // 2}", **{STATUS: f"s{n}"}) for n in range(2, 202)]
@@ -120,6 +121,15 @@ def test_a_night_takes_the_members_of_its_updates_apart_once(spark, notices, tab
     assert [row.id for row in table.read().where("status = 'patched'").collect()] == ["k3"]
 
 
+def test_counts_that_are_too_many_to_broadcast_go_to_the_documents(spark, notices):
+    with configured(spark, CROWDED):
+        documents = merges.with_removed_counts(notices)
+        [plan] = plans_run_by(lambda: documents.collect())
+        [steps] = steps_above(plan, "part=rows")
+        assert "Exchange" not in steps
+        assert [row.n_removed for row in documents.collect()] == [1] * 100
+
+
 def test_a_collection_below_one_full_bucket_still_keeps_several_cores_busy(spark, table):
     rows = spark.range(100_000).selectExpr("CAST(id AS string) AS key")
     assert KeyedTable(table, "key", rows.schema).replace(rows) == 100_000
